@@ -1,0 +1,126 @@
+"""Atomic, repeatable upserts on plain Parquet.
+
+Each update is a new, numbered folder that holds only the changed rows, and counts once its write is
+complete. Readers merge the folders by key. So an update costs what it changes, a stop leaves the
+old table whole, and a micro-batch that runs again finds its number taken and adds nothing.
+"""
+
+import re
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from corate.operators.skew import lookup_join
+from corate.storage import Folder
+
+Merge = Callable[[DataFrame], DataFrame]
+
+# The merged table is written out at every so many versions, which bounds what a reader merges.
+SNAPSHOT_INTERVAL = 16
+
+_FOLDER_NAME = re.compile(r"(\d{10})-(update|snapshot)-[0-9a-f]+")
+
+
+def summing(keys: Sequence[str], values: Sequence[str]) -> Merge:
+    """A merge for tables whose updates are increments."""
+    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in values])
+
+
+class VersionedTable:
+    """A table with one writer at a time.
+
+    ``merge`` reduces the rows of all versions to one per key; by default the latest version wins.
+    A table without ``keys`` is only appended to. To delete a key, store a null value for it and
+    filter that out when reading.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        keys: Sequence[str] = (),
+        merge: Merge | None = None,
+    ):
+        self._spark = spark
+        self._path = path
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.keys = list(keys)
+        self._merge = merge or self._latest_wins
+
+    def next_version(self) -> int:
+        return next((version + 1 for version, _, _ in self._newest_first()), 0)
+
+    def commit(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Store ``rows``, at most one per key, unless the version exists. Returns what it holds."""
+        version = self.next_version() if version is None else version
+        stored = self._find(version, "update") or self._write(rows, version, "update")
+        is_due = self.keys and version and version % SNAPSHOT_INTERVAL == 0
+        if is_due and not self._find(version, "snapshot"):
+            self._write(self.read(before=version + 1), version, "snapshot")
+        return self._scan(stored)
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` a version.
+
+        ``matching`` holds distinct values of some key columns. Only their rows are merged.
+        """
+        parts = {}
+        for version, kind, path in self._newest_first(before):
+            if kind == "snapshot":
+                parts[version] = path
+                break
+            parts.setdefault(version, path)
+        if len(parts) <= 1 or not self.keys:
+            return self._restrict(self._scan(*parts.values()), matching)
+        versions = [self._scan(path).selectExpr("*", f"{n} AS _version") for n, path in parts.items()]
+        rows = self._restrict(reduce(DataFrame.union, versions), matching)
+        return self._merge(rows).select(*self._schema.names)
+
+    def unknown(self, rows: DataFrame, before: int) -> DataFrame:
+        """Those of ``rows``, at most one per key, whose key is in no version ``before`` this one."""
+        known = self.read(before, matching=rows.select(*self.keys))
+        return rows.join(known, self.keys, "left_anti")
+
+    def _restrict(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+        if matching is None:
+            return rows
+        is_unique = set(matching.columns) == set(self.keys)
+        found = lookup_join(rows, matching, matching.columns, "left_semi", [] if is_unique else None)
+        return found.select(*rows.columns)
+
+    def _latest_wins(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in self._schema.names if name not in self.keys]
+        if not values:
+            return rows.select(*self.keys).distinct()
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_version").alias("_row"))
+        return latest.select(*self.keys, "_row.*")
+
+    def _newest_first(self, before: int | None = None) -> Iterator[tuple[int, str, str]]:
+        """(version, kind, path) of the complete folders."""
+        for name in reversed(Folder(self._spark, self._path).names()):
+            match, path = _FOLDER_NAME.fullmatch(name), f"{self._path}/{name}"
+            is_wanted = match and (before is None or int(match[1]) < before)
+            if is_wanted and Folder(self._spark, path).is_complete():
+                yield int(match[1]), match[2], path
+
+    def _find(self, version: int, kind: str) -> str | None:
+        for found, found_kind, path in self._newest_first(before=version + 1):
+            if found < version:
+                break
+            if found_kind == kind:
+                return path
+        return None
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
+        path = f"{self._path}/{version:010d}-{kind}-{uuid4().hex}"
+        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
+        typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        return path
+
+    def _scan(self, *paths: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*paths)
