@@ -19,6 +19,8 @@ MAX_HOT_KEYS = 1_000
 # The sample holds about this many rows of a key that is just large enough to be split.
 _SAMPLED_ROWS = 32
 
+_SCATTER_COLUMNS = 5
+
 
 def hot_keys_by_column(rows: DataFrame, *columns: str) -> dict[str, list]:
     """The values that are frequent enough to overload a task, for columns of one type."""
@@ -67,9 +69,11 @@ def lookup_join(
         hot = hot_keys(rows, keys[0])
     if not hot:
         return rows.join(lookup, keys, how)
-    salts = F.when(is_hot(keys[0], hot), SHUFFLE_PARTITIONS.of(rows)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(_row_hash(rows), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    n_salts, is_salted = SHUFFLE_PARTITIONS.of(rows), is_hot(keys[0], hot)
+    one_salt = F.when(is_salted, _scatter(rows, keys, str(n_salts))).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(is_salted, n_salts - 1).otherwise(0))
+    salted = rows.withColumn("_salt", one_salt)
+    copied = lookup.withColumn("_salt", F.explode(all_salts))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -82,8 +86,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     key_hash = F.xxhash64(*keys)
     grids = _largest_grids(left.select(key_hash.alias("key")), right.select(key_hash.alias("key")))
     if grids is not None:
-        left = _assign_tiles(left, grids, key_hash, own="_down", other="_across")
-        right = _assign_tiles(right, grids, key_hash, own="_across", other="_down")
+        left = _assign_tiles(left, grids, keys, own="_down", other="_across")
+        right = _assign_tiles(right, grids, keys, own="_across", other="_down")
         keys = [*keys, "_down", "_across"]
     # A fixed width keeps a small input with a large output from being coalesced into few tasks.
     width = SHUFFLE_PARTITIONS.of(left)
@@ -119,16 +123,21 @@ def _largest_grids(left: DataFrame, right: DataFrame) -> DataFrame | None:
 
 
 def _assign_tiles(
-    rows: DataFrame, grids: DataFrame, key_hash: Column, own: str, other: str
+    rows: DataFrame, grids: DataFrame, keys: list[str], own: str, other: str
 ) -> DataFrame:
     """Put each row in one strip of its key's grid, with a copy for every tile of that strip."""
-    return rows.join(F.broadcast(grids), key_hash == F.col("_key"), "left").select(
+    return rows.join(F.broadcast(grids), F.xxhash64(*keys) == F.col("_key"), "left").select(
         *rows.columns,
-        F.pmod(_row_hash(rows), F.expr(f"coalesce({own}_tiles, 1)")).alias(own),
+        _scatter(rows, keys, f"{own}_tiles").alias(own),
         F.expr(f"explode(sequence(0, coalesce({other}_tiles, 1) - 1)) AS {other}"),
     )
 
 
-def _row_hash(rows: DataFrame) -> Column:
-    """Derived from content, so a task that is run again sends each row to the same place."""
-    return F.expr(f"hash({', '.join(f'`{name}`' for name in rows.columns)})")
+def _scatter(rows: DataFrame, keys: list[str], n_places: str) -> Column:
+    """A place for each row, from 0. It follows from the content, so a retried task picks the same.
+
+    Only the leading columns are hashed, which are a row's ids: the time that Catalyst takes to
+    infer constraints doubles with every column of an expression that is renamed afterwards.
+    """
+    leading = [f"`{name}`" for name in rows.columns if name not in keys][:_SCATTER_COLUMNS]
+    return F.expr(f"coalesce(pmod(hash({', '.join(['0', *leading])}), {n_places}), 0)")
