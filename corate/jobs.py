@@ -5,13 +5,14 @@ go to its ``quarantine`` subfolder; with ``strict`` they fail the job before any
 """
 
 from collections.abc import Callable
-from functools import cached_property, partial
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.functions.minhash import MinHashScheme
+from corate.functions.structure import list_in_order
 from corate.operators import als, lsh, lsh_quality
 from corate.operators.cleaning import canonical_pairs, interactions, mean_ratings
 from corate.operators.evaluation import accuracy
@@ -20,6 +21,7 @@ from corate.operators.jaccard import SIMILARITY_THRESHOLD
 from corate.operators.matrix import KEY, RatingMatrix
 from corate.operators.pairs import ITEM_PAIR
 from corate.operators.user_cf import predict_user_based
+from corate.session import concurrently
 from corate.sources.csv_files import INTERACTIONS, PAIRS, RATINGS, read_csv
 from corate.sources.sinks import publish, write_predictions, write_similar_pairs, write_table
 from corate.sources.text_files import read_lines
@@ -33,10 +35,7 @@ class Holdout:
     def __init__(self, ratings: DataFrame, test: DataFrame):
         self.ratings = RatingMatrix(mean_ratings(ratings))
         self.truth = materialize(mean_ratings(test))
-
-    @cached_property
-    def train(self) -> RatingMatrix:
-        return RatingMatrix(self.ratings.cells.join(self.truth, KEY, "left_anti"))
+        self.train = RatingMatrix(self.ratings.cells.join(self.truth, KEY, "left_anti"))
 
     def fingerprint(self) -> int:
         """A checksum of both inputs that does not depend on their order."""
@@ -59,11 +58,13 @@ def _user_based(holdout: Holdout) -> DataFrame:
 
 def _item_based(holdout: Holdout) -> DataFrame:
     """Neighbours come from all ratings: that a key is rated is known, its held-out value is not."""
-    neighbors = materialize(lsh.hashed_neighbors(holdout.ratings))
-    predictions = ItemBasedPredictor(holdout.train, neighbors).predict(holdout.truth)
-    lists = neighbors.groupBy("item_id").agg(
-        F.expr("sort_array(collect_list(struct(position, neighbor_id))).neighbor_id AS neighbors")
+    predictor, neighbors = concurrently(
+        holdout.truth.sparkSession,
+        lambda: ItemBasedPredictor(holdout.train),
+        lambda: materialize(lsh.hashed_neighbors(holdout.ratings)),
     )
+    predictions = predictor.predict(holdout.truth, neighbors)
+    lists = neighbors.groupBy("item_id").agg(list_in_order("neighbor_id").alias("neighbors"))
     return holdout.ratings.attach(predictions, lists, "item", "left").selectExpr(
         *KEY, "prediction", "coalesce(neighbors, array()) AS neighbors"
     )
@@ -146,11 +147,14 @@ def compare_predictors(
         labels = [F.lit(name).alias("predictor"), F.expr(f"{fingerprint}L AS fingerprint")]
         accuracy(predictions, holdout.truth).select(*labels, "*").write.parquet(f"{folder}/report")
 
-    reports = {name: f"{output_path}/{name}/report" for name in PREDICTORS}
-    for name, report in reports.items():
-        if not is_finished(report):
-            publish(spark, f"{output_path}/{name}", partial(run, name))
-    return spark.read.parquet(*reports.values()).drop("fingerprint")
+    def report_of(name: str) -> str:
+        folder = f"{output_path}/{name}"
+        if not is_finished(f"{folder}/report"):
+            publish(spark, folder, partial(run, name))
+        return f"{folder}/report"
+
+    reports = concurrently(spark, *[partial(report_of, name) for name in PREDICTORS])
+    return spark.read.parquet(*reports).drop("fingerprint")
 
 
 def load_rating_files(
@@ -172,10 +176,10 @@ def load_pair_files(
 def _read_holdout(
     spark: SparkSession, ratings_path: str, test_path: str, output_path: str, strict: bool
 ) -> Holdout:
-    return Holdout(
-        read_csv(spark, ratings_path, RATINGS, _quarantine(output_path, "ratings", strict)),
-        read_csv(spark, test_path, RATINGS, _quarantine(output_path, "test", strict)),
-    )
+    def reader(path: str, name: str) -> Callable[[], DataFrame]:
+        return partial(read_csv, spark, path, RATINGS, _quarantine(output_path, name, strict))
+
+    return Holdout(*concurrently(spark, reader(ratings_path, "ratings"), reader(test_path, "test")))
 
 
 def _quarantine(output_path: str, name: str, strict: bool) -> str | None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from corate.functions.numeric import clamp, root_mean_square, rounded
 from corate.operators.cleaning import interactions
 from corate.operators.matrix import KEY, SIDES, RatingMatrix, Side, opposite
-from corate.operators.skew import hot_keys_by_column, lookup_join
+from corate.operators.skew import HotKeys
 from corate.storage import materialize
 
 # Within one plan the sweeps share their shuffles of the ratings. Between plans, lineage is cut.
@@ -19,9 +19,9 @@ def predict_from_means(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     The score is user mean + item mean - global mean; an unknown or null id has the global mean.
     """
     rows = requests
-    hot = hot_keys_by_column(requests, *KEY)
+    hot = HotKeys(requests, *KEY)
     for side, column in zip(SIDES, KEY):
-        rows = lookup_join(rows, matrix.means(side), [column], "left", hot[column])
+        rows = hot.join(rows, matrix.means(side), [column], "left")
     basis = """CASE WHEN user_count > 0 AND item_count > 0 THEN 'both'
                     WHEN user_count > 0 THEN 'user'
                     WHEN item_count > 0 THEN 'item'

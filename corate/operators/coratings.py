@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from corate.operators.matrix import RatingMatrix, Side, opposite
 from corate.operators.ordering import top_k
 from corate.operators.pairs import PAIR, suffixed
-from corate.operators.skew import hot_keys_by_column, lookup_join, tiled_join
+from corate.operators.skew import HotKeys, balanced_join
 from corate.storage import materialize
 
 
@@ -48,7 +48,8 @@ def pair_up(left: DataFrame, right: DataFrame) -> DataFrame:
     partners = "explode(IF(in_tail_a, array(false), array(false, true))) AS in_tail_b"
     left = suffixed(left, "a", keep=["via"]).selectExpr("*", partners)
     right = suffixed(right, "b", keep=["via"])
-    return tiled_join(left, right, ["via", "in_tail_b"]).where("id_a != id_b")
+    paired = balanced_join(left, right, ["via", "in_tail_b"], cluster_by=["id_a"])
+    return paired.where("id_a != id_b")
 
 
 def with_sizes(pairs: DataFrame, matrix: RatingMatrix, side: Side) -> DataFrame:
@@ -59,9 +60,9 @@ def with_sizes(pairs: DataFrame, matrix: RatingMatrix, side: Side) -> DataFrame:
 
 def attach_to_both(pairs: DataFrame, per_id: DataFrame, how: str = "inner") -> DataFrame:
     """Join the row that ``per_id`` has for either partner, with the suffixes ``_a`` and ``_b``."""
-    hot = hot_keys_by_column(pairs, *PAIR)
+    hot = HotKeys(pairs, *PAIR)
     for end, key in zip("ab", PAIR):
-        pairs = lookup_join(pairs, suffixed(per_id, end), [key], how, hot[key])
+        pairs = hot.join(pairs, suffixed(per_id, end), [key], how)
     return pairs
 
 
@@ -77,7 +78,8 @@ def probe_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
         "IF(size_a <= size_b, id_a, id_b) AS id_small",
         "IF(size_a <= size_b, id_b, id_a) AS id_large",
     )
-    probes = tiled_join(oriented, suffixed(entries, "small", keep=["via"]), ["id_small"])
+    sources = suffixed(entries, "small", keep=["via"])
+    probes = balanced_join(oriented, sources, ["id_small"], cluster_by=PAIR)
     targets = suffixed(entries, "large", keep=["via"]).selectExpr("*", "true AS shared")
     columns = [*pairs.columns, "via", "shared IS NOT NULL AS shared"]
     if "rating" in entries.columns:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from corate.functions.bitmaps import bitmap_agg, max_overlap, may_intersect
 from corate.functions.pearson import moments_agg, moments_with, pearson_weight
+from corate.functions.structure import computed_once
 from corate.operators.coratings import index_entries, pair_up, probe_pairs, with_sizes, with_tails
 from corate.operators.matrix import RatingMatrix, Side, opposite
 from corate.operators.pairs import PAIR, named_for
-from corate.operators.skew import tiled_join
+from corate.operators.skew import balanced_join
 from corate.storage import materialize
 
 # Every tail entry widens the joined rows, and each further one saves less.
@@ -115,7 +116,7 @@ class CorrelationIndex:
             "NOT by_weight AS by_weight", "start AS goal", "neighbor_id", "walked AS checked"
         )
         return (
-            tiled_join(routes, lists, ["start", "by_weight"])
+            balanced_join(routes, lists, ["start", "by_weight"])
             .join(checks, ["neighbor_id", "goal", "by_weight"])
             .selectExpr(
                 "id",
@@ -128,4 +129,5 @@ class CorrelationIndex:
 
 
 def _with_weight(moments: DataFrame, pair: list[str]) -> DataFrame:
-    return moments.select(*pair, "n_common", "mean_a", "mean_b", pearson_weight().alias("weight"))
+    weight = computed_once({"weight": pearson_weight()})
+    return moments.select(*pair, "n_common", "mean_a", "mean_b", weight)

@@ -10,7 +10,7 @@ from corate.operators.matrix import RatingMatrix, Side, opposite
 from corate.operators.ordering import top_k
 from corate.operators.pairs import ITEM_PAIR, PAIR, mirrored, named_for, suffixed
 from corate.operators.profiles import DistinctProfiles
-from corate.operators.skew import tiled_join
+from corate.operators.skew import balanced_join
 from corate.storage import materialize
 
 SIMILARITY_THRESHOLD = 0.5
@@ -67,7 +67,7 @@ def similar_profiles(
     prefixes = _prefixes(profiles, min_common, as_smaller=2 * share, as_larger=threshold)
     needed = f"greatest({min_common}, {share}D * (size_a + size_b) * {1 - TOLERANCE}D)"
     candidates = (
-        tiled_join(
+        balanced_join(
             suffixed(prefixes.where("in_short_prefix"), "a", keep=["via"]),
             suffixed(prefixes, "b", keep=["via"]),
             ["via"],
@@ -151,7 +151,7 @@ def overlap_histogram(profiles: DistinctProfiles) -> DataFrame:
     # Every two members with the same tail are first counted as if they shared nothing else.
     classes = index.where("in_tail").groupBy("via", "size").agg(F.expr("sum(copies) AS n"))
     assumed = (
-        tiled_join(suffixed(classes, "a", ["via"]), suffixed(classes, "b", ["via"]), ["via"])
+        balanced_join(suffixed(classes, "a", ["via"]), suffixed(classes, "b", ["via"]), ["via"])
         .where("size_a <= size_b")
         .selectExpr(
             "1L AS n_common",

@@ -1,12 +1,11 @@
 """The sparse user-item matrix that the similarity and prediction operators work on."""
 
-from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.operators.skew import hot_keys_by_column, lookup_join
+from corate.operators.skew import HotKeys
 from corate.storage import materialize
 
 Side = Literal["user", "item"]
@@ -30,14 +29,11 @@ class RatingMatrix:
 
     def __init__(self, cells: DataFrame):
         self.cells = materialize(cells)
-
-    @cached_property
-    def _hot(self) -> dict[str, list[int]]:
-        return hot_keys_by_column(self.cells, *KEY)
+        self._hot = HotKeys(self.cells, *KEY)
 
     def hot(self, side: Side) -> list[int]:
         """The users or items that have too many cells for one task."""
-        return self._hot[f"{side}_id"]
+        return self._hot.of(f"{side}_id")
 
     def entries(self, side: Side) -> DataFrame:
         """The cells seen from one side, as ``id`` and ``via``.
@@ -64,8 +60,9 @@ class RatingMatrix:
     def attach(
         self, rows: DataFrame, lookup: DataFrame, side: Side, how: str = "inner"
     ) -> DataFrame:
-        """Join ``rows`` to ``lookup`` on the first column of ``lookup``, an id of ``side``."""
-        return lookup_join(rows, lookup, lookup.columns[:1], how, self.hot(side))
+        """``lookup_join`` on the columns in common. The first of ``lookup`` is an id of ``side``."""
+        keys = [name for name in lookup.columns if name in rows.columns]
+        return self._hot.join(rows, lookup, keys, how, like=f"{side}_id")
 
     def with_means(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the count and mean of each row's user and item. ``inner`` drops unknown ids."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from corate.operators.matrix import Side
-from corate.operators.skew import hot_keys_by_column, lookup_join
+from corate.operators.skew import HotKeys
 from corate.storage import materialize
 
 PAIR = ["id_a", "id_b"]
@@ -35,8 +35,8 @@ def named_for(pairs: DataFrame, side: Side) -> DataFrame:
 def involving(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """The item pairs with at least one partner among the distinct ids of ``items``."""
     marked = materialize(pairs)
-    hot = hot_keys_by_column(marked, *ITEM_PAIR)
+    hot = HotKeys(marked, *ITEM_PAIR)
     for name in ITEM_PAIR:
         marks = items.toDF(name).selectExpr("*", f"true AS has_{name}")
-        marked = lookup_join(marked, marks, [name], "left", hot[name])
+        marked = hot.join(marked, marks, [name], "left")
     return marked.where("has_item_a OR has_item_b").select(*pairs.columns)

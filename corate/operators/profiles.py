@@ -11,7 +11,7 @@ from corate.functions.bitmaps import bitmap_agg
 from corate.operators.matrix import RatingMatrix, Side
 from corate.operators.ordering import top_k
 from corate.operators.pairs import PAIR, suffixed
-from corate.operators.skew import hot_keys, lookup_join, tiled_join
+from corate.operators.skew import balanced_join, lookup_join
 from corate.storage import materialize
 
 # A profile is identified by 128 bits that do not depend on the order of its entries.
@@ -42,12 +42,9 @@ class DistinctProfiles:
         groups = prints.groupBy(*_FINGERPRINT).agg(
             F.expr("max(member) AS id"), F.expr("count(*) AS copies")
         )
-        hot_prints = hot_keys(prints, "print_1")
-        table = lookup_join(prints, groups, _FINGERPRINT, hot=hot_prints)
-        table = materialize(table.drop(*_FINGERPRINT))
+        table = materialize(lookup_join(prints, groups, _FINGERPRINT).drop(*_FINGERPRINT))
         self.summary = table.where("member = id").drop("member")
         self.members = table.select("id", "member")
-        self._hot = hot_keys(self.members, "id") if hot_prints else []
 
     def entries(self, *columns: str) -> DataFrame:
         """The entries of the distinct profiles, with the given ``summary`` columns."""
@@ -56,7 +53,7 @@ class DistinctProfiles:
 
     def to_members(self, per_profile: DataFrame, how: str = "inner") -> DataFrame:
         """Give each ``member`` the row that ``per_profile`` has for its profile ``id``."""
-        return lookup_join(self.members, per_profile, ["id"], how, self._hot)
+        return lookup_join(self.members, per_profile, ["id"], how)
 
     def expand_pairs(self, pairs: DataFrame, among_copies: dict[str, Column]) -> DataFrame:
         """Turn pairs of profiles into pairs of members with id_a < id_b, and add the copies' pairs.
@@ -69,7 +66,7 @@ class DistinctProfiles:
         )
         expanded = materialize(pairs.select(*PAIR, *among_copies).union(own))
         for end in "ab":
-            expanded = tiled_join(expanded, suffixed(self.members, end), [f"id_{end}"])
+            expanded = balanced_join(expanded, suffixed(self.members, end), [f"id_{end}"])
         return expanded.where("id_a != id_b OR member_a < member_b").selectExpr(
             "least(member_a, member_b) AS id_a",
             "greatest(member_a, member_b) AS id_b",

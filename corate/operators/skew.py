@@ -1,13 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Hot keys are found in a sample. The sample only decides where rows are sent; every row is joined.
-Adaptive execution alone is not enough here: it leaves a join against an aggregate unsplit, and it
-judges skew by input bytes, while the cost of a pair join lies in its output.
+A side that is within Spark's broadcast threshold is broadcast, which skew cannot harm. Beyond it,
+hot keys are found in a sample and split. The sample only decides where rows are sent; every row is
+joined. Adaptive execution alone is not enough here: it leaves a join against an aggregate unsplit,
+and it judges skew by input bytes, while the cost of a pair join lies in its output.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from corate.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS, TILE_ROWS
@@ -19,29 +21,59 @@ MAX_HOT_KEYS = 1_000
 # The sample holds about this many rows of a key that is just large enough to be split.
 _SAMPLED_ROWS = 32
 
+# Rows are scattered by a hash of their leading columns, which are their ids. The time that Catalyst
+# takes to infer constraints doubles with every hashed column that is renamed afterwards.
 _SCATTER_COLUMNS = 5
 
 
-def hot_keys_by_column(rows: DataFrame, *columns: str) -> dict[str, list]:
-    """The values that are frequent enough to overload a task, for columns of one type."""
-    threshold = HOT_KEY_ROWS.of(rows)
-    fraction = min(1.0, _SAMPLED_ROWS / threshold)
-    largest = (
-        rows.select(*columns)
-        .sample(fraction, seed=0)
-        .unpivot([], list(columns), "name", "key")
-        .groupBy("name", "key")
-        .count()
-        .where(f"count >= {threshold * fraction}")
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
-    return {name: [row.key for row in largest if row.name == name] for name in columns}
+class HotKeys:
+    """The values that would overload a task, in some columns of one type. Found on first use."""
+
+    def __init__(self, rows: DataFrame, *columns: str):
+        self._keys = rows.select(*columns)
+
+    @cached_property
+    def _largest(self) -> list[Row]:
+        threshold = HOT_KEY_ROWS.of(self._keys)
+        fraction = min(1.0, _SAMPLED_ROWS / threshold)
+        return (
+            self._keys.sample(fraction, seed=0)
+            .unpivot([], self._keys.columns, "name", "key")
+            .groupBy("name", "key")
+            .count()
+            .where(f"count >= {threshold * fraction}")
+            .orderBy(F.desc("count"))
+            .limit(MAX_HOT_KEYS)
+            .collect()
+        )
+
+    def of(self, column: str) -> list:
+        return [row.key for row in self._largest if row.name == column]
+
+    def join(
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        keys: list[str],
+        how: str = "inner",
+        like: str | None = None,
+    ) -> DataFrame:
+        """``lookup_join`` for rows whose ``keys[0]`` is skewed like one of this table's columns."""
+        if can_broadcast(lookup):
+            return rows.join(F.broadcast(lookup), keys, how)
+        hot = self.of(like or keys[0])
+        if not hot:
+            return rows.join(lookup, keys, how)
+        n_salts, is_salted = SHUFFLE_PARTITIONS.of(rows), is_hot(keys[0], hot)
+        one_salt = F.when(is_salted, _scatter(rows, keys, str(n_salts))).otherwise(0)
+        all_salts = F.sequence(F.lit(0), F.when(is_salted, n_salts - 1).otherwise(0))
+        salted = rows.withColumn("_salt", one_salt)
+        copied = lookup.withColumn("_salt", F.explode(all_salts))
+        return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def hot_keys(rows: DataFrame, column: str) -> list:
-    return hot_keys_by_column(rows, column)[column]
+    return HotKeys(rows, column).of(column)
 
 
 def is_hot(column: str, hot: Sequence) -> Column:
@@ -50,52 +82,58 @@ def is_hot(column: str, hot: Sequence) -> Column:
     return F.when(F.isnull(column), None in hot).otherwise(F.col(column).isin(values))
 
 
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether the stored bytes behind ``rows`` are within ``autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if limit < 0:
+        return False
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: list[str],
-    how: str = "inner",
-    hot: Sequence | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a table with a few rows per key, salting the keys that are hot in ``rows``.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``hot`` lists the hot values of
-    ``keys[0]``. If they are not known, ``rows`` is read one more time to find them.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Finding the hot keys reads
+    ``rows`` once more, so it should be stored or cheap to compute.
     """
-    if hot is None and len(keys) > 1:
-        rows, lookup = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, lookup))
-        return lookup_join(rows, lookup, ["_key", *keys], how, hot_keys(rows, "_key")).drop("_key")
-    if hot is None:
-        hot = hot_keys(rows, keys[0])
-    if not hot:
-        return rows.join(lookup, keys, how)
-    n_salts, is_salted = SHUFFLE_PARTITIONS.of(rows), is_hot(keys[0], hot)
-    one_salt = F.when(is_salted, _scatter(rows, keys, str(n_salts))).otherwise(0)
-    all_salts = F.sequence(F.lit(0), F.when(is_salted, n_salts - 1).otherwise(0))
-    salted = rows.withColumn("_salt", one_salt)
-    copied = lookup.withColumn("_salt", F.explode(all_salts))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    if len(keys) == 1:
+        return HotKeys(rows, *keys).join(rows, lookup, keys, how)
+    rows, lookup = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, lookup))
+    return HotKeys(rows, "_key").join(rows, lookup, ["_key", *keys], how).drop("_key")
+
+
+def balanced_join(
+    left: DataFrame, right: DataFrame, keys: list[str], cluster_by: Sequence[str] = ()
+) -> DataFrame:
+    """Inner join for keys that may have many rows on both sides: broadcast, or else tiled.
+
+    With a broadcast, ``left`` is dealt out by ``cluster_by``, so that a grouping by those columns
+    needs no shuffle of the much larger result.
+    """
+    if not can_broadcast(right):
+        return tiled_join(left, right, keys)
+    dealt = left.repartition(SHUFFLE_PARTITIONS.of(left), *cluster_by)
+    return dealt.join(F.broadcast(right), keys)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join for keys that may have many rows on both sides.
+    """Inner shuffle join that cuts the rows of a large key into a grid of tiles.
 
-    The rows of a large key are cut into a grid of tiles, which go to different tasks. Both inputs
-    are read twice, so they should be stored or cheap to compute.
+    Both inputs are read twice, so they should be stored or cheap to compute.
     """
-    key_hash = F.xxhash64(*keys)
-    grids = _largest_grids(left.select(key_hash.alias("key")), right.select(key_hash.alias("key")))
+    grids = _largest_grids(left, right, keys)
     if grids is not None:
         left = _assign_tiles(left, grids, keys, own="_down", other="_across")
         right = _assign_tiles(right, grids, keys, own="_across", other="_down")
         keys = [*keys, "_down", "_across"]
     # A fixed width keeps a small input with a large output from being coalesced into few tasks.
-    width = SHUFFLE_PARTITIONS.of(left)
-    joined = left.repartition(width, *keys).join(right.repartition(width, *keys).hint("merge"), keys)
-    return joined.drop("_down", "_across")
+    left, right = (side.repartition(SHUFFLE_PARTITIONS.of(left), *keys) for side in (left, right))
+    return left.join(right.hint("merge"), keys).drop("_down", "_across")
 
 
-def _largest_grids(left: DataFrame, right: DataFrame) -> DataFrame | None:
+def _largest_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
     """Grid sizes for at most MAX_HOT_KEYS keys, or None if every key fits in one tile."""
     tile_rows = TILE_ROWS.of(left)
     fraction = min(1.0, _SAMPLED_ROWS / tile_rows)
@@ -104,9 +142,10 @@ def _largest_grids(left: DataFrame, right: DataFrame) -> DataFrame | None:
     def tiles(count: str) -> str:
         return f"least(greatest(ceil({count} / {tile_rows * fraction}), 1), {most_tiles})"
 
+    key = F.xxhash64(*keys).alias("key")
     largest = (
-        left.selectExpr("key", "true AS is_left")
-        .union(right.selectExpr("key", "false"))
+        left.select(key, F.expr("true AS is_left"))
+        .union(right.select(key, F.expr("false")))
         .sample(fraction, seed=0)
         .groupBy("key")
         .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
@@ -118,7 +157,7 @@ def _largest_grids(left: DataFrame, right: DataFrame) -> DataFrame | None:
     )
     if not largest:
         return None
-    values = ", ".join(f"({key}L, {down}, {across})" for key, down, across in largest)
+    values = ", ".join(f"({hashed}L, {down}, {across})" for hashed, down, across in largest)
     return left.sparkSession.sql(f"VALUES {values} AS grids(_key, _down_tiles, _across_tiles)")
 
 
@@ -134,10 +173,6 @@ def _assign_tiles(
 
 
 def _scatter(rows: DataFrame, keys: list[str], n_places: str) -> Column:
-    """A place for each row, from 0. It follows from the content, so a retried task picks the same.
-
-    Only the leading columns are hashed, which are a row's ids: the time that Catalyst takes to
-    infer constraints doubles with every column of an expression that is renamed afterwards.
-    """
+    """A place for each row, from 0. It follows from the content, so a retry picks the same."""
     leading = [f"`{name}`" for name in rows.columns if name not in keys][:_SCATTER_COLUMNS]
     return F.expr(f"coalesce(pmod(hash({', '.join(['0', *leading])}), {n_places}), 0)")

@@ -1,7 +1,14 @@
-"""A Spark session for command-line runs. Library functions use whichever session they are given."""
+"""Starting and sharing a Spark session. Library functions use whichever they are given."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_CONCURRENT = 4
+
 
 def get_session(app_name: str = "corate") -> SparkSession:
     """The active session, or a new one that takes master and sizing from ``spark-submit``."""
@@ -12,3 +19,10 @@ def get_session(app_name: str = "corate") -> SparkSession:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .getOrCreate()
     )
+
+
+def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> tuple[Any, ...]:
+    """Run independent chains of Spark jobs side by side, so that each fills the others' gaps."""
+    with ThreadPoolExecutor(max_workers=min(len(tasks), _MAX_CONCURRENT) or 1) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        return tuple(future.result() for future in futures)

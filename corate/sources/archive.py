@@ -17,7 +17,7 @@ from corate.sources.text_files import read_lines, scan_text
 from corate.storage import Folder, scratch_folder
 
 # A replay is cut into about this many micro-batches.
-REPLAY_BATCHES = 3
+REPLAY_BATCHES = 2
 
 _PART = ["file_id", "part"]
 

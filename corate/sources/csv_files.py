@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from corate.functions.parsing import parse_id, parse_rating
+from corate.functions.structure import computed_once
 from corate.sources.sinks import write_table
 from corate.sources.text_files import read_lines
 
@@ -53,8 +54,8 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         status = status.when(F.isnull(field.name), fault)
     return (
         lines.withColumn("fields", F.split("line", ",", len(layout.schema) + 1))
-        .withColumns(values)
-        .withColumn("status", status.otherwise(GOOD))
+        .select("*", computed_once(values))
+        .select("*", computed_once({"status": status.otherwise(GOOD)}))
         .drop("fields", "first_line")
     )
 

@@ -89,9 +89,8 @@ class VersionedTable:
     def _restrict(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
         if matching is None:
             return rows
-        is_unique = set(matching.columns) == set(self.keys)
-        found = lookup_join(rows, matching, matching.columns, "left_semi", [] if is_unique else None)
-        return found.select(*rows.columns)
+        join = DataFrame.join if set(matching.columns) == set(self.keys) else lookup_join
+        return join(rows, matching, matching.columns, "left_semi").select(*rows.columns)
 
     def _latest_wins(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self._schema.names if name not in self.keys]

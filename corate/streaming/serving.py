@@ -10,7 +10,7 @@ from corate.operators.cleaning import usable_ratings
 from corate.operators.item_cf import ItemBasedPredictor
 from corate.operators.matrix import KEY, SIDES, RatingMatrix
 from corate.operators.scores import usable_scores
-from corate.operators.skew import lookup_join, tiled_join
+from corate.operators.skew import balanced_join, lookup_join
 from corate.storage import materialize
 from corate.stores.models import ModelStore
 from corate.stores.parameters import has_parameters
@@ -122,7 +122,7 @@ def _matches(scores: DataFrame, ratings: DataFrame) -> DataFrame:
     own = f"unix_micros(scored_at) DIV {span}"
     scores = scores.selectExpr("*", f"explode(array({own}, {own} + 1)) AS week")
     ratings = ratings.selectExpr("*", f"unix_micros(rated_at) DIV {span} AS week")
-    joined = tiled_join(materialize(scores), materialize(ratings), [*KEY, "week", "score_is_new"])
+    joined = balanced_join(materialize(scores), materialize(ratings), [*KEY, "week", "score_is_new"])
     return joined.where(micros_between("scored_at", "rated_at").between(0, span))
 
 
