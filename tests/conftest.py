@@ -3,7 +3,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from corate.plans.dataset import Dataset
 from tests import odd_tables
+from tests.support import DATASETS
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +64,18 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def datasets(spark, strained, sample_dir, odd_dir, empty_dir):
+    return {
+        "sample": Dataset(spark, sample_dir),
+        "odd": Dataset(strained, odd_dir),
+        "empty": Dataset(spark, empty_dir),
+    }
+
+
+@pytest.fixture(params=DATASETS)
+def tables(request, datasets):
+    """Each set of input tables in turn."""
+    return datasets[request.param]

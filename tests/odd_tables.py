@@ -140,7 +140,7 @@ def _archive(draw, rows, has_header):
     """Files with gaps in their line numbers, repeated headers and one lost header."""
     lines = [",".join(map(str, row)) for row in rows] + MALFORMED_LINES + UNUSUAL_LINES
     draw.shuffle(lines)
-    firsts = {-1: "user,item,rating", 2: "﻿8,9,1.0", 3: "8,9,1.0", 2**40: ""}
+    firsts = {-1: "user,item,rating", 2: "\ufeff8,9,1.0", 3: "8,9,1.0", 2**40: ""}
     archive = []
     for offset, (file_id, first) in enumerate(firsts.items()):
         body = lines[offset :: len(firsts)]

@@ -11,6 +11,7 @@ from corate.operators.matrix import RatingMatrix
 from corate.sources.tables import SCHEMAS
 
 CELLS = "user_id bigint, item_id bigint, rating double"
+DATASETS = ["sample", "odd", "empty"]
 
 
 def frame(spark, rows, schema=CELLS):

@@ -11,13 +11,6 @@ from tests.support import assert_same_table, in_background, run_sql
 
 QUERIES = named_queries()
 
-# Each set of tables, and the fixtures for its session and its folder.
-SETUPS = {
-    "sample": ("spark", "sample_dir"),
-    "odd": ("strained", "odd_dir"),
-    "empty": ("spark", "empty_dir"),
-}
-
 
 def statement_of(name):
     module = f"{QUERIES[name].__module__}_sql"
@@ -25,24 +18,17 @@ def statement_of(name):
 
 
 @pytest.fixture(scope="module")
-def results(request):
-    def run(name, session, folder):
-        return QUERIES[name](session, folder).toArrow()
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    yield from in_background(
-        {
-            (case["name"], case["tables"]): partial(
-                run, case["name"], *map(request.getfixturevalue, SETUPS[case["tables"]])
-            )
-            for case in selected
-        }
-    )
-
-
-@pytest.mark.parametrize("tables", SETUPS)
+def results(request, datasets):
+    def run(name, tables):
+        return QUERIES[name](tables.spark, tables.folder).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    cases = [(case["name"], datasets[case["tables"]]) for case in selected]
+    yield from in_background({case: partial(run, *case) for case in cases})
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_sql(request, results, name, tables):
-    expected = run_sql(request.getfixturevalue(SETUPS[tables][1]), statement_of(name))
-    assert tables == "empty" or expected.num_rows > 0
+def test_query_matches_its_sql(results, name, tables, empty_dir):
+    expected = run_sql(tables.folder, statement_of(name))
+    assert expected.num_rows > 0 or tables.folder == empty_dir
     assert_same_table(results[name, tables].result(), expected)
