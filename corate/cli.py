@@ -7,7 +7,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from corate import jobs
-from corate.plans import evaluation, factors, files, hashing, prediction, ratings, similarity, streams
+from corate.plans import (
+    evaluation,
+    factors,
+    files,
+    hashing,
+    prediction,
+    ratings,
+    similarity,
+    streams,
+)
 from corate.session import get_session
 from corate.sources.sinks import write_table
 from corate.sources.text_files import scan_text
@@ -44,7 +53,9 @@ def _predict(spark: SparkSession, **arguments: str | bool) -> DataFrame:
     return jobs.predict_ratings(spark, **arguments).report
 
 
-def _watch(spark: SparkSession, ratings_path: str, output_path: str, every: str | None) -> DataFrame:
+def _watch(
+    spark: SparkSession, ratings_path: str, output_path: str, every: str | None
+) -> DataFrame:
     """Fold the rating files that arrive in a folder into a table of one rating per key."""
     job, feed = RatingFiles(spark, output_path), scan_text(spark.readStream, ratings_path)
     if every is None:

@@ -37,3 +37,14 @@ class MinHashScheme:
     def collision_probability(self, similarity: str) -> Column:
         """The chance that two sets of this Jaccard similarity agree in some whole band."""
         return F.expr(f"1 - pow(1 - pow({similarity}, {self.rows}), {self.bands})")
+
+    def collide(self, signature_a: str, signature_b: str) -> Column:
+        """Whether two signatures agree in some whole band."""
+        band = f"band * {self.rows} + 1, {self.rows}"
+        agree = f"slice({signature_a}, {band}) = slice({signature_b}, {band})"
+        return F.expr(f"exists(sequence(0, {self.bands - 1}), band -> {agree})")
+
+
+# The banding of the similar-item search, and that of the item-based predictor's neighbours.
+SEARCH_SCHEME = MinHashScheme(bands=36, rows=5)
+NEIGHBOR_SCHEME = MinHashScheme(bands=35, rows=5)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.functions.minhash import MinHashScheme
+from corate.functions.minhash import SEARCH_SCHEME, MinHashScheme
 from corate.functions.structure import list_in_order
 from corate.operators import als, lsh, lsh_quality
 from corate.operators.cleaning import canonical_pairs, interactions, mean_ratings
@@ -39,7 +39,8 @@ class Holdout:
 
     def fingerprint(self) -> int:
         """A checksum of both inputs that does not depend on their order."""
-        rows = self.ratings.cells.selectExpr("*", "0 AS held").union(self.truth.selectExpr("*", "1"))
+        held = self.truth.selectExpr("*", "true AS held")
+        rows = held.union(self.ratings.cells.selectExpr("*", "false"))
         checksum = "coalesce(bit_xor(xxhash64(held, user_id, item_id, float(rating))), 0)"
         return rows.selectExpr(checksum).first()[0]
 
@@ -87,7 +88,7 @@ def find_similar_items(
     output_path: str,
     strict: bool = False,
     threshold: float = SIMILARITY_THRESHOLD,
-    scheme: MinHashScheme = lsh.SEARCH_SCHEME,
+    scheme: MinHashScheme = SEARCH_SCHEME,
 ) -> DataFrame:
     """Write the item pairs with similar audiences to ``pairs``, and return them."""
     rows = read_csv(spark, ratings_path, INTERACTIONS, _quarantine(output_path, "ratings", strict))
@@ -101,7 +102,7 @@ def measure_candidates(
     pairs_path: str,
     output_path: str,
     strict: bool = False,
-    scheme: MinHashScheme = lsh.SEARCH_SCHEME,
+    scheme: MinHashScheme = SEARCH_SCHEME,
 ) -> DataFrame:
     """Write the precision and recall of the hashed candidates against known pairs to ``report``."""
     rows = read_csv(spark, ratings_path, INTERACTIONS, _quarantine(output_path, "ratings", strict))

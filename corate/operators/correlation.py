@@ -34,7 +34,7 @@ def weigh_pairs(pairs: DataFrame, matrix: RatingMatrix, side: Side) -> DataFrame
 
 
 def pearson_pairs(matrix: RatingMatrix, side: Side, min_common: int = 2) -> DataFrame:
-    """n_common, mean_a, mean_b and weight for every pair with at least ``min_common`` co-ratings."""
+    """n_common, mean_a, mean_b and weight of all pairs with at least ``min_common`` co-ratings."""
     if min_common < 2:
         raise ValueError("A correlation needs at least two co-ratings")
     index = CorrelationIndex(matrix, side, min_common)

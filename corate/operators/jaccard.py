@@ -117,7 +117,9 @@ def _prefixes(
     return materialize(
         matrix.attach(entries.where("degree > 1"), profiles.summary.join(ends, "id"), side)
         .where("degree <= long_end")
-        .selectExpr("* EXCEPT (degree, short_end, long_end)", "degree <= short_end AS in_short_prefix")
+        .selectExpr(
+            "* EXCEPT (degree, short_end, long_end)", "degree <= short_end AS in_short_prefix"
+        )
     )
 
 
@@ -129,54 +131,63 @@ def nearest_items(matrix: RatingMatrix, k: int = N_NEIGHBORS) -> DataFrame:
     # Two items that share nothing but their tail user are the more similar the smaller they are.
     # So of all the items with one tail, only the k + 1 smallest can be anyone's neighbour that
     # way. These give up their tail, and the join pairs them with all the others.
-    smallest = top_k(summary, ["tail_via_1"], ["size", F.desc("id")], k + 1).select("id", "position")
-    summary = summary.join(smallest, "id", "left").selectExpr(
+    smallest = top_k(summary, ["tail_via_1"], ["size", F.desc("id")], k + 1)
+    summary = summary.join(smallest.select("id", "position"), "id", "left").selectExpr(
         "id", "size", "IF(position IS NULL, tail_via_1, NULL) AS tail_via_1"
     )
     index = index_entries(summary, matrix, "item")
-    scored = _overlaps(index, "size").select(*PAIR, "n_common", jaccard().alias("jaccard"))
+    scored = overlaps(index, "size").select(*PAIR, "n_common", jaccard().alias("jaccard"))
     return profiles.top_neighbors(mirrored(scored), k).withColumnRenamed("id", "item_id")
 
 
-def overlap_histogram(profiles: DistinctProfiles) -> DataFrame:
-    """(n_common, n_either, n_pairs) over all pairs of members that share an entry.
+def overlap_histogram(profiles: DistinctProfiles, kinds: DataFrame) -> DataFrame:
+    """(n_common, n_either, kind_a, kind_b, n_pairs) over all pairs of members that overlap.
 
-    Pairs that share only their tail are counted from the sizes of the profiles with that tail,
-    without being listed.
+    ``kinds`` sorts the profiles into a few classes, as (id, kind). Pairs that share only their tail
+    are counted from the sizes of the profiles with that tail, without being listed.
     """
     matrix, side = profiles.matrix, profiles.side
-    summary = profiles.summary.select("id", "size", "copies")
-    index = index_entries(with_tails(summary, matrix, side), matrix, side)
+    summary = profiles.summary.select("id", "size", "copies").join(kinds, "id")
+    index = index_entries(materialize(with_tails(summary, matrix, side)), matrix, side)
+    cell = [
+        "size_a + size_b AS sizes",
+        "least(kind_a, kind_b) AS low",
+        "greatest(kind_a, kind_b) AS high",
+    ]
 
     # Every two members with the same tail are first counted as if they shared nothing else.
-    classes = index.where("in_tail").groupBy("via", "size").agg(F.expr("sum(copies) AS n"))
+    classes = index.where("in_tail").groupBy("via", "size", "kind").agg(F.expr("sum(copies) AS n"))
+    in_one_class = "size_a = size_b AND kind_a = kind_b"
     assumed = (
         balanced_join(suffixed(classes, "a", ["via"]), suffixed(classes, "b", ["via"]), ["via"])
-        .where("size_a <= size_b")
+        .where("size_a < size_b OR size_a = size_b AND kind_a <= kind_b")
         .selectExpr(
-            "1L AS n_common",
-            "size_a + size_b AS sizes",
-            "IF(size_a = size_b, n_a * (n_a - 1) DIV 2, n_a * n_b) AS n_pairs",
+            *cell, "1L AS n_common", f"IF({in_one_class}, n_a * (n_a - 1) DIV 2, n_a * n_b) AS n"
         )
     )
 
     # Those that turn out to share more move from that count to their true one.
-    listed = _overlaps(index, "size", "copies").selectExpr(
-        "n_common", "size_a + size_b AS sizes", "copies_a * copies_b AS n_pairs", "same_tail"
+    listed = overlaps(index, "size", "copies", "kind").selectExpr(
+        *cell, "n_common", "copies_a * copies_b AS n", "same_tail"
+    )
+    copies = summary.selectExpr(
+        "2 * size", "kind", "kind AS high", "size", "copies * (copies - 1) DIV 2", "true"
     )
-    copies = summary.selectExpr("size", "2 * size", "copies * (copies - 1) DIV 2", "true")
     corrections = listed.union(copies).selectExpr(
-        "stack(2, n_common, sizes, n_pairs, 1L, sizes, IF(same_tail, -n_pairs, 0L))"
+        "sizes", "low", "high", "stack(2, n_common, n, 1L, IF(same_tail, -n, 0L))"
     )
     return (
         assumed.union(corrections)
-        .groupBy("n_common", F.expr("sizes - n_common AS n_either"))
-        .agg(F.expr("sum(n_pairs) AS n_pairs"))
+        .selectExpr(
+            "n_common", "sizes - n_common AS n_either", "low AS kind_a", "high AS kind_b", "n"
+        )
+        .groupBy("n_common", "n_either", "kind_a", "kind_b")
+        .agg(F.expr("sum(n) AS n_pairs"))
         .where("n_pairs > 0")
     )
 
 
-def _overlaps(index: DataFrame, *carried: str) -> DataFrame:
+def overlaps(index: DataFrame, *carried: str) -> DataFrame:
     """``n_common`` and ``same_tail`` of the pairs that share more than a one-entry tail."""
     columns = [f"{name}_{end}" for name in carried for end in "ab"]
     same_tail = F.expr("coalesce(tail_via_1_a = tail_via_1_b, false) AS same_tail")

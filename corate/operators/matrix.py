@@ -60,7 +60,7 @@ class RatingMatrix:
     def attach(
         self, rows: DataFrame, lookup: DataFrame, side: Side, how: str = "inner"
     ) -> DataFrame:
-        """``lookup_join`` on the columns in common. The first of ``lookup`` is an id of ``side``."""
+        """``lookup_join`` on the common columns; ``lookup`` starts with an id of ``side``."""
         keys = [name for name in lookup.columns if name in rows.columns]
         return self._hot.join(rows, lookup, keys, how, like=f"{side}_id")
 

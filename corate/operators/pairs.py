@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from corate.operators.matrix import Side
 from corate.operators.skew import HotKeys
-from corate.storage import materialize
 
 PAIR = ["id_a", "id_b"]
 ITEM_PAIR = ["item_a", "item_b"]
@@ -33,9 +32,8 @@ def named_for(pairs: DataFrame, side: Side) -> DataFrame:
 
 
 def involving(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """The item pairs with at least one partner among the distinct ids of ``items``."""
-    marked = materialize(pairs)
-    hot = HotKeys(marked, *ITEM_PAIR)
+    """The stored item pairs with at least one partner among the distinct ids of ``items``."""
+    marked, hot = pairs, HotKeys(pairs, *ITEM_PAIR)
     for name in ITEM_PAIR:
         marks = items.toDF(name).selectExpr("*", f"true AS has_{name}")
         marked = hot.join(marked, marks, [name], "left")

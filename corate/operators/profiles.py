@@ -4,6 +4,8 @@ The episodes of a box set have the same audience, and so do all the items that o
 Similarity is worked out between the distinct profiles and carried over to their members last.
 """
 
+from copy import copy
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,10 +48,16 @@ class DistinctProfiles:
         self.summary = table.where("member = id").drop("member")
         self.members = table.select("id", "member")
 
-    def entries(self, *columns: str) -> DataFrame:
-        """The entries of the distinct profiles, with the given ``summary`` columns."""
+    def only(self, rows: DataFrame) -> "DistinctProfiles":
+        """The profiles whose ``id`` occurs in ``rows``."""
+        subset = copy(self)
+        subset.summary = self.summary.join(rows.select("id"), "id", "left_semi")
+        return subset
+
+    def entries(self) -> DataFrame:
+        """(id, via) for the distinct profiles."""
         entries = self.matrix.entries(self.side).select("id", "via")
-        return self.matrix.attach(entries, self.summary.select("id", *columns), self.side)
+        return self.matrix.attach(entries, self.summary.select("id"), self.side, "left_semi")
 
     def to_members(self, per_profile: DataFrame, how: str = "inner") -> DataFrame:
         """Give each ``member`` the row that ``per_profile`` has for its profile ``id``."""
@@ -97,5 +105,7 @@ class DistinctProfiles:
         return (
             self.to_members(lists)
             .selectExpr("member AS id", f"posexplode({others})")
-            .selectExpr("id", "pos + 1 AS position", "col.neighbor_id", "col.n_common", "col.jaccard")
+            .selectExpr(
+                "id", "pos + 1 AS position", "col.neighbor_id", "col.n_common", "col.jaccard"
+            )
         )

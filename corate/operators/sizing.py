@@ -46,7 +46,7 @@ def monthly_sketches(ratings: DataFrame) -> DataFrame:
 
 
 def estimate_cardinalities(sketches: DataFrame) -> DataFrame:
-    """Distinct users and items per period and for ``all``, from the sketches of any number of loads."""
+    """Distinct users and items per period and for ``all``, from sketches of one or more loads."""
     return (
         sketches.withColumn("period", F.expr("explode(array(period, 'all'))"))
         .groupBy("period")

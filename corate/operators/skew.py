@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from corate.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS, TILE_ROWS
+from corate.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS, TILE_ROWS, Setting
 
 # Bounds what is collected and broadcast. Any further key is joined unsplit, and has less than
 # 1/MAX_HOT_KEYS of the work.
@@ -29,12 +29,13 @@ _SCATTER_COLUMNS = 5
 class HotKeys:
     """The values that would overload a task, in some columns of one type. Found on first use."""
 
-    def __init__(self, rows: DataFrame, *columns: str):
+    def __init__(self, rows: DataFrame, *columns: str, threshold: Setting = HOT_KEY_ROWS):
         self._keys = rows.select(*columns)
+        self._threshold = threshold
 
     @cached_property
     def _largest(self) -> list[Row]:
-        threshold = HOT_KEY_ROWS.of(self._keys)
+        threshold = self._threshold.of(self._keys)
         fraction = min(1.0, _SAMPLED_ROWS / threshold)
         return (
             self._keys.sample(fraction, seed=0)

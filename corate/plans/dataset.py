@@ -1,6 +1,7 @@
 """The folder of tables that the named queries read, and the views of it that they share."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,7 @@ from corate.operators.cleaning import canonical_pairs, interactions, mean_rating
 from corate.operators.holdout import training_ratings
 from corate.operators.matrix import RatingMatrix
 from corate.operators.scores import mean_scores
+from corate.session import concurrently
 from corate.sources.archive import restore_files
 from corate.sources.tables import read_table
 from corate.storage import new_folder
@@ -48,9 +50,13 @@ class Dataset:
         """The editors' distinct pairs, smaller id first."""
         return canonical_pairs(self.table("listed_pairs")).distinct()
 
-    def files(self, archive: str) -> str:
-        """A folder with the CSV files that the table ``archive`` holds."""
-        return restore_files(self.table(archive), has_header=archive != "pair_lines")
+    def files(self, *archives: str) -> tuple[str, ...]:
+        """For each of the ``*_lines`` tables, a folder with the CSV files that it holds."""
+        restores = [
+            partial(restore_files, self.table(name), has_header=name != "pair_lines")
+            for name in archives
+        ]
+        return concurrently(self.spark, *restores)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> str:

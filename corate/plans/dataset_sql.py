@@ -138,7 +138,8 @@ def parsed(archive: str) -> str:
 
     def field(number: int, pattern: str, kind: str) -> str:
         text = f"split_part(line, ',', {number})"
-        return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {kind}) END"
+        is_valid = f"regexp_full_match({text}, '{pattern}')"
+        return f"CASE WHEN {is_valid} THEN try_cast({text} AS {kind}) END"
 
     number = field(3, r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", "DOUBLE")
     return f"""

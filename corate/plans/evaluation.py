@@ -23,7 +23,10 @@ def score_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescale_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each system's scores brought onto the rating scale, by clamping and by stretching."""
     return rescale(Dataset(spark, data_dir).scores(), "score", by="scorer").select(
-        "scorer", *KEY, rounded("prediction").alias("clamped"), rounded("rescaled").alias("rescaled")
+        "scorer",
+        *KEY,
+        rounded("prediction").alias("clamped"),
+        rounded("rescaled").alias("rescaled"),
     )
 
 

@@ -11,49 +11,65 @@ from corate.sources.sinks import read_scorer_folders, write_scorer_folders
 from corate.stores.landing import load_rating_lines
 
 
-def similar_items_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def similar_items_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Item pairs whose audiences have Jaccard >= 0.5, found by hashing and verified exactly."""
     output = output_folder(spark, output_dir, "similar_items")
-    return jobs.find_similar_items(spark, Dataset(spark, data_dir).files("rating_lines"), output)
+    return jobs.find_similar_items(spark, *Dataset(spark, data_dir).files("rating_lines"), output)
 
 
-def candidate_quality_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def candidate_quality_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Precision and recall of the hashed candidates, before verification, against known pairs."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir, "candidate_quality")
-    return jobs.measure_candidates(spark, data.files("rating_lines"), data.files("pair_lines"), output)
+    return jobs.measure_candidates(spark, *data.files("rating_lines", "pair_lines"), output)
 
 
-def user_based_cf_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def user_based_cf_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Predict the test files from all correlated users, scaled by the item's rarity."""
     return _predict(spark, data_dir, output_dir, "user_based")
 
 
-def item_based_cf_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def item_based_cf_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Predict the test files from the two best correlated of each item's hashed neighbours."""
     return _predict(spark, data_dir, output_dir, "item_based")
 
 
-def model_based_cf_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_based_cf_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Predict the test files by matrix factorisation, stretched over the rating scale."""
     return _predict(spark, data_dir, output_dir, "model_based")
 
 
-def predictor_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predictor_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The accuracy reports of the three predictors on the same files."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir, "comparison")
-    return jobs.compare_predictors(spark, data.files("rating_lines"), data.files("test_lines"), output)
+    return jobs.compare_predictors(spark, *data.files("rating_lines", "test_lines"), output)
 
 
-def ingest_rating_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_rating_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the rating files into a typed table, one row per good line, and quarantine the rest."""
     lines = read_restored(Dataset(spark, data_dir).table("rating_lines"))
     return load_rating_lines(lines, output_folder(spark, output_dir, "landing"), file="file_id")
 
 
-def ingest_pair_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_pair_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the files of known pairs into a table of distinct pairs, smaller id first."""
     output = output_folder(spark, output_dir, "known_pairs")
-    return jobs.load_pair_files(spark, Dataset(spark, data_dir).files("pair_lines"), output)
+    return jobs.load_pair_files(spark, *Dataset(spark, data_dir).files("pair_lines"), output)
 
 
 def audit_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +82,18 @@ def audit_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit("rating_lines").union(audit("test_lines"))
 
 
-def export_prediction_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_prediction_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Deliver each logged system's clamped predictions as sorted CSV, and read them back."""
     path = f"{output_folder(spark, output_dir, 'export')}/predictions"
     write_scorer_folders(Dataset(spark, data_dir).scores(), path)
     return read_scorer_folders(spark, path)
 
 
-def _predict(spark: SparkSession, data_dir: str, output_dir: str | None, predictor: str) -> DataFrame:
+def _predict(
+    spark: SparkSession, data_dir: str, output_dir: str | None, predictor: str
+) -> DataFrame:
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir, predictor)
-    ratings, test = data.files("rating_lines"), data.files("test_lines")
+    ratings, test = data.files("rating_lines", "test_lines")
     return jobs.predict_ratings(spark, predictor, ratings, test, output).predictions

@@ -13,7 +13,9 @@ from corate.storage import materialize
 from corate.stores.ratings import RatingStore
 
 
-def canonical_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def canonical_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store one rating per key, showing where repeats disagree, and quarantine unusable rows."""
     ratings = Dataset(spark, data_dir).table("ratings")
     output = output_folder(spark, output_dir, "canonical")
@@ -27,7 +29,9 @@ def canonical_ratings(spark: SparkSession, data_dir: str, output_dir: str | None
     return write_table(table, f"{output}/ratings")
 
 
-def merge_rating_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_rating_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the ratings, merge the change feed into them and return the resulting table."""
     data = Dataset(spark, data_dir)
     store = RatingStore(spark, output_folder(spark, output_dir, "merged"))
@@ -82,7 +86,9 @@ def random_holdout(spark: SparkSession, data_dir: str, output_dir: str | None =
     return drawn
 
 
-def latest_rating_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def latest_rating_holdout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write each user's latest rating as test files, to test on what the user did next."""
     latest = materialize(holdout.latest_ratings(Dataset(spark, data_dir).table("ratings")))
     write_rating_files(latest, f"{output_folder(spark, output_dir, 'latest')}/test")
@@ -99,7 +105,9 @@ def rating_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizing.matrix_profile(cleaning.interactions(Dataset(spark, data_dir).table("ratings")))
 
 
-def approx_cardinalities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_cardinalities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Distinct users and items per month and overall, from stored sketches that can be merged."""
     sketches = sizing.monthly_sketches(Dataset(spark, data_dir).table("ratings"))
     stored = write_table(sketches, f"{output_folder(spark, output_dir, 'cardinalities')}/sketches")
@@ -118,7 +126,9 @@ def user_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return write_table(records, f"{output_folder(spark, output_dir, 'user_profiles')}/profiles")
 
 
-def user_profile_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def user_profile_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each user's items and ratings in pages, which stay small for the most active user."""
     pages = statistics.rating_pages(Dataset(spark, data_dir).matrix(), "user")
     pages = pages.toDF("user_id", "page", "n_items", "item_ids", "item_ratings")

@@ -19,64 +19,84 @@ _ARRIVAL_TIME = {
 }
 
 
-def stream_rating_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_rating_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Watch a folder for rating files, and keep a table of one rating per key."""
     output = output_folder(spark, output_dir, "rating_files")
     feed = replay_files(Dataset(spark, data_dir).table("rating_lines"), f"{output}/inbox")
     return RatingFiles(spark, output).catch_up(feed)
 
 
-def stream_rating_upserts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_rating_upserts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the latest state of every edited rating, withdrawals included."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir, "upserts")
     return RatingUpserts(spark, output).catch_up(_replay(data, "rating_changes", output))
 
 
-def stream_item_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_item_means(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep each item's rater count and mean current as ratings are added, edited and withdrawn."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir, "item_means")
     return ItemMeans(data.cells(), output).catch_up(_replay(data, "rating_changes", output))
 
 
-def stream_daily_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count edits per item and day, setting aside those that arrive over a day late."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir, "daily_changes")
     return DailyChanges(spark, output).catch_up(_replay(data, "rating_changes", output))
 
 
-def stream_signatures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_signatures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the MinHash index current as ratings arrive."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir, "live_signatures")
     return Signatures(spark, output).catch_up(_replay(data, "ratings", output))
 
 
-def stream_similar_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_similar_items(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the table of item pairs with similar audiences current as ratings arrive."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir, "live_pairs")
     return SimilarItems(spark, output).catch_up(_replay(data, "ratings", output))
 
 
-def stream_pair_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_pair_weights(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the Pearson weights of the listed item pairs current as ratings change."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir, "pair_weights")
     job = PairWeights(data.cells(), data.table("listed_pairs"), output)
     return job.catch_up(_replay(data, "rating_changes", output))
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Answer each arriving score request exactly once, with an item-based prediction."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir, "answers")
     return RequestScorer(data.matrix(), output).catch_up(_replay(data, "score_requests", output))
 
 
-def stream_online_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_online_accuracy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Track each system's daily error against the ratings given within a week of its scores."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir, "online_accuracy")
     scores, ratings = _replay(data, "logged_scores", output), _replay(data, "ratings", output)
     return OnlineAccuracy(spark, output).catch_up(OnlineAccuracy.feed(scores, ratings))
 
 
-def stream_als_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_als_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a saved factor model in step with the change feed, and return its vectors."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir, "live_factors")
     return ModelRefresh(data.cells(), output).catch_up(_replay(data, "rating_changes", output))

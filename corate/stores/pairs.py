@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from corate.operators.jaccard import SIMILARITY_THRESHOLD, similar_pairs
-from corate.operators.matrix import RatingMatrix
+from corate.operators.matrix import RatingMatrix, Side
 from corate.operators.pairs import ITEM_PAIR, involving
+from corate.storage import materialize
 from corate.stores.versioned import VersionedTable
 
 _SCHEMA = "item_a bigint, item_b bigint, old_jaccard double, new_jaccard double"
@@ -21,7 +22,9 @@ class SimilarPairStore:
         """Write the exact pairs of ``matrix`` as the starting table, unless there is one."""
         if self._table.next_version() == 0:
             pairs = similar_pairs(matrix, "item", self.threshold)
-            self._table.commit(pairs.selectExpr("*", "NULL AS old_jaccard", "jaccard AS new_jaccard"))
+            self._table.commit(
+                pairs.selectExpr("*", "NULL AS old_jaccard", "jaccard AS new_jaccard")
+            )
 
     def read(self, before: int | None = None) -> DataFrame:
         """(item_a, item_b, jaccard)."""
@@ -29,13 +32,18 @@ class SimilarPairStore:
         return pairs.selectExpr(*ITEM_PAIR, "new_jaccard AS jaccard")
 
     def refresh(self, matrix: RatingMatrix, touched: DataFrame) -> DataFrame:
-        """Find the exact pairs of the ``touched`` items in the current matrix, and ``replace``."""
-        users = matrix.attach(matrix.cells, touched, "item", "left_semi").select("user_id").distinct()
-        items = matrix.attach(matrix.cells, users, "user", "left_semi").select("item_id").distinct()
-        nearby = RatingMatrix(matrix.attach(matrix.cells, items, "item", "left_semi"))
+        """Search exactly among the items that share a user with a ``touched`` one; ``replace``."""
+
+        def cells_of(ids: DataFrame, side: Side) -> DataFrame:
+            distinct = ids.select(f"{side}_id").distinct()
+            return matrix.attach(matrix.cells, distinct, side, "left_semi")
+
+        nearby = RatingMatrix(cells_of(cells_of(cells_of(touched, "item"), "user"), "item"))
         return self.replace(similar_pairs(nearby, "item", self.threshold), touched)
 
-    def replace(self, pairs: DataFrame, touched: DataFrame, version: int | None = None) -> DataFrame:
+    def replace(
+        self, pairs: DataFrame, touched: DataFrame, version: int | None = None
+    ) -> DataFrame:
         """Make the table agree with ``pairs`` on every pair with a ``touched`` item.
 
         Returns the differences: (item_a, item_b, status, old_jaccard, new_jaccard).
@@ -46,5 +54,5 @@ class SimilarPairStore:
         status = """CASE WHEN old_jaccard IS NULL THEN 'added'
                          WHEN new_jaccard IS NULL THEN 'removed'
                          ELSE 'changed' END AS status"""
-        written = self._table.commit(involving(differing, touched), version)
+        written = self._table.commit(involving(materialize(differing), touched), version)
         return written.selectExpr(*ITEM_PAIR, status, "old_jaccard", "new_jaccard")

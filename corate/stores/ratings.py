@@ -24,7 +24,9 @@ class RatingStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._states = VersionedTable(spark, f"{folder}/ratings", _STATES, KEY)
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", REJECTED_CHANGES, ["change_id"])
+        self.quarantine = VersionedTable(
+            spark, f"{folder}/quarantine", REJECTED_CHANGES, ["change_id"]
+        )
 
     def start_from(self, cells: DataFrame) -> DataFrame:
         """Write the starting table, unless there is one, and return its cells."""
@@ -57,4 +59,5 @@ class RatingStore:
 
     def cells(self, matching: DataFrame | None = None) -> DataFrame:
         """The current (user_id, item_id, rating) rows, or those of the ``matching`` ids."""
-        return self._states.read(matching=matching).where("rating IS NOT NULL").select(*KEY, "rating")
+        states = self._states.read(matching=matching)
+        return states.where("rating IS NOT NULL").select(*KEY, "rating")

@@ -1,12 +1,15 @@
 """A stored MinHash index of item audiences."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from corate.functions.minhash import MinHashScheme
-from corate.operators import lsh
+from corate.functions.minhash import SEARCH_SCHEME, MinHashScheme
+from corate.operators.buckets import band_buckets, bucket_key
 from corate.operators.matrix import RatingMatrix
+from corate.operators.signatures import item_signatures, signatures
 from corate.operators.skew import hot_keys, lookup_join
 from corate.sources.sinks import publish
+from corate.storage import materialize
 from corate.stores.parameters import load_parameters, save_parameters
 from corate.stores.versioned import VersionedTable
 
@@ -26,13 +29,13 @@ class SignatureIndex:
         spark: SparkSession,
         folder: str,
         matrix: RatingMatrix | None = None,
-        scheme: MinHashScheme = lsh.SEARCH_SCHEME,
+        scheme: MinHashScheme = SEARCH_SCHEME,
     ) -> "SignatureIndex":
         """Publish the index of ``matrix``, or an empty one, in place of any earlier index."""
 
         def write(path: str) -> None:
             if matrix is not None:
-                signed = lsh.item_signatures(matrix, scheme).selectExpr("*", "'added' AS status")
+                signed = item_signatures(matrix, scheme).selectExpr("*", "'added' AS status")
                 _table(spark, path).commit(signed, version=0)
             save_parameters(spark, path, scheme)
 
@@ -46,7 +49,7 @@ class SignatureIndex:
     def extend(self, cells: DataFrame, version: int | None = None) -> DataFrame:
         """Take in more (user_id, item_id) rows. Known ones do no harm, as minima only fall."""
         entries = cells.selectExpr("item_id AS id", "user_id AS via")
-        signed = lsh.signatures(entries, self.scheme, hot_keys(entries, "id"))
+        signed = signatures(entries, self.scheme, hot_keys(entries, "id"))
         stored = self._stored(cells.select("item_id").distinct(), version)
         lowest = "coalesce(zip_with(stored, signature, (x, y) -> least(x, y)), signature)"
         merged = signed.withColumnRenamed("id", "item_id").join(stored, "item_id", "left")
@@ -63,10 +66,20 @@ class SignatureIndex:
         Returns (item_id, status, signature) of the signatures that were added, changed or removed.
         """
         audiences = RatingMatrix(lookup_join(cells, touched, ["item_id"], "left_semi"))
-        signed = lsh.item_signatures(audiences, self.scheme)
+        signed = item_signatures(audiences, self.scheme)
         compared = signed.join(self._stored(touched, None), "item_id", "full")
         return self._commit(compared, "NOT (signature <=> stored AND n_users <=> n_stored)", None)
 
+    def colliding_with(self, items: DataFrame) -> DataFrame:
+        """The ``item_id`` of both partners of every candidate pair with one of the ``items``."""
+        marks = items.selectExpr("item_id", "true AS is_asked")
+        rows = band_buckets(self.read().join(marks, "item_id", "left"), self.scheme)
+        bucket = F.xxhash64(*bucket_key(self.scheme)).alias("bucket")
+        rows = materialize(rows.select("item_id", "is_asked", bucket))
+        shared = rows.groupBy("bucket").agg(F.expr("count(*) > 1 AND bool_or(is_asked) AS matters"))
+        shared = materialize(shared.where("matters"))
+        return lookup_join(rows, shared, ["bucket"], "left_semi").select("item_id").distinct()
+
     def _stored(self, items: DataFrame, before: int | None) -> DataFrame:
         rows = self._table.read(before, matching=items)
         return rows.selectExpr("item_id", "n_users AS n_stored", "signature AS stored")

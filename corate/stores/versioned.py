@@ -77,12 +77,14 @@ class VersionedTable:
             parts.setdefault(version, path)
         if len(parts) <= 1 or not self.keys:
             return self._restrict(self._scan(*parts.values()), matching)
-        versions = [self._scan(path).selectExpr("*", f"{n} AS _version") for n, path in parts.items()]
+        versions = [
+            self._scan(path).selectExpr("*", f"{n} AS _version") for n, path in parts.items()
+        ]
         rows = self._restrict(reduce(DataFrame.union, versions), matching)
         return self._merge(rows).select(*self._schema.names)
 
     def unknown(self, rows: DataFrame, before: int) -> DataFrame:
-        """Those of ``rows``, at most one per key, whose key is in no version ``before`` this one."""
+        """The ``rows``, at most one per key, whose key is in no version ``before`` this one."""
         known = self.read(before, matching=rows.select(*self.keys))
         return rows.join(known, self.keys, "left_anti")
 

@@ -109,7 +109,8 @@ class DailyChanges(StreamingJob):
         self.set_aside = VersionedTable(spark, f"{folder}/set_aside", REJECTED_CHANGES)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        is_late = micros_between("changed_at", "received_at") > ALLOWED_DELAY_HOURS * MICROS_PER_HOUR
+        delay = micros_between("changed_at", "received_at")
+        is_late = delay > ALLOWED_DELAY_HOURS * MICROS_PER_HOUR
         reason = F.coalesce(invalid_reason(), F.when(is_late, "late"))
         fresh = self._seen.unknown(batch.distinct(), version).withColumn("reason", reason)
         counts = (
@@ -126,4 +127,6 @@ class DailyChanges(StreamingJob):
         self._seen.commit(fresh, version)
 
     def result(self) -> DataFrame:
-        return self._days.read().selectExpr("* EXCEPT (total)", "try_divide(total, n_puts) AS mean_put")
+        return self._days.read().selectExpr(
+            "* EXCEPT (total)", "try_divide(total, n_puts) AS mean_put"
+        )

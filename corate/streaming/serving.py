@@ -25,7 +25,7 @@ MATCH_HOURS = 168
 class RequestScorer(StreamingJob):
     """Answers each score request once, from the user's best correlated items in ``matrix``.
 
-    ``basis`` is ``neighbors``, or ``item_mean`` without such items, or ``none`` for an unknown item.
+    ``basis`` is ``neighbors``, ``item_mean`` without such items, or ``none`` for an unknown item.
     """
 
     def __init__(self, matrix: RatingMatrix, folder: str):
@@ -99,12 +99,9 @@ class OnlineAccuracy(StreamingJob):
 
         scores = add_new(self._scores, usable_scores(batch))
         ratings = add_new(self._ratings, usable_ratings(batch))
-        all_ratings = self._ratings.read(matching=keys_of(scores))
-        older_scores = self._scores.read(before=version, matching=keys_of(ratings))
-        matches = _matches(
-            scores.selectExpr("*", "true AS score_is_new").union(older_scores.selectExpr("*", "false")),
-            all_ratings.selectExpr("*", "true AS score_is_new").union(ratings.selectExpr("*", "false")),
-        )
+        all_ratings = materialize(self._ratings.read(matching=keys_of(scores)))
+        older_scores = materialize(self._scores.read(before=version, matching=keys_of(ratings)))
+        matches = _matches(scores, all_ratings).unionByName(_matches(older_scores, ratings))
         days = matches.groupBy("scorer", utc_day("scored_at").alias("day")).agg(
             F.expr("count(*) AS n_matches"),
             F.sum((F.col("rating") - clamp("score")) ** 2).alias("squared_error"),
@@ -122,7 +119,7 @@ def _matches(scores: DataFrame, ratings: DataFrame) -> DataFrame:
     own = f"unix_micros(scored_at) DIV {span}"
     scores = scores.selectExpr("*", f"explode(array({own}, {own} + 1)) AS week")
     ratings = ratings.selectExpr("*", f"unix_micros(rated_at) DIV {span} AS week")
-    joined = balanced_join(materialize(scores), materialize(ratings), [*KEY, "week", "score_is_new"])
+    joined = balanced_join(scores, ratings, [*KEY, "week"])
     return joined.where(micros_between("scored_at", "rated_at").between(0, span))
 
 
@@ -134,7 +131,9 @@ class ModelRefresh(StreamingJob):
     without such a rating loses its vector. Other vectors stay, so fit afresh now and then.
     """
 
-    def __init__(self, cells: DataFrame, folder: str, settings: als.AlsSettings = als.AlsSettings()):
+    def __init__(
+        self, cells: DataFrame, folder: str, settings: als.AlsSettings = als.AlsSettings()
+    ):
         super().__init__(folder)
         spark, model_folder = cells.sparkSession, f"{folder}/model"
         self._store = RatingStore(spark, folder)

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from corate.operators import lsh
 from corate.operators.cleaning import HAS_KEY, canonical_pairs, interactions
 from corate.operators.correlation import weigh_pairs
-from corate.operators.jaccard import jaccard_scores
 from corate.operators.matrix import KEY, RatingMatrix
 from corate.operators.pairs import ITEM_PAIR, involving
 from corate.storage import materialize
@@ -34,13 +33,15 @@ class Signatures(StreamingJob):
 class SimilarItems(StreamingJob):
     """From arriving ratings to the item pairs that the hashed search finds similar.
 
-    A batch searches again only for the items that gained a user. The table is at all times the one
-    that ``lsh.similar_items`` would give for the ratings so far.
+    A batch searches again only among the items that gained a user and those in their buckets. The
+    table is at all times the one that ``lsh.similar_items`` would give for the ratings so far.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._cells = VersionedTable(spark, f"{folder}/cells", "user_id bigint, item_id bigint", KEY)
+        self._cells = VersionedTable(
+            spark, f"{folder}/cells", "user_id bigint, item_id bigint", KEY
+        )
         self._index = _open_index(spark, f"{folder}/index")
         self._pairs = SimilarPairStore(spark, folder)
 
@@ -48,15 +49,8 @@ class SimilarItems(StreamingJob):
         added = self._cells.commit(self._cells.unknown(interactions(batch), version), version)
         touched = materialize(added.select("item_id").distinct())
         self._index.extend(added, version)
-
-        signed = materialize(self._index.read().selectExpr("item_id AS id", "signature"))
-        searching = signed.join(touched.toDF("id"), "id", "left_semi")
-        collisions = lsh.band_collisions(searching, signed, self._index.scheme)
-        candidates = canonical_pairs(collisions.select("id_a", "id_b").toDF(*ITEM_PAIR))
-        candidates = materialize(candidates.distinct())
-
-        audiences = RatingMatrix(self._cells.read(matching=_items_of(candidates)))
-        similar = jaccard_scores(candidates, audiences).where(f"jaccard >= {self._pairs.threshold}D")
+        nearby = self._cells.read(matching=materialize(self._index.colliding_with(touched)))
+        similar = lsh.similar_items(RatingMatrix(nearby), self._pairs.threshold, self._index.scheme)
         self._pairs.replace(similar, touched, version)
 
     def result(self) -> DataFrame:
@@ -86,10 +80,12 @@ class PairWeights(StreamingJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         edits = self._store.merge(batch, version).where("NOT rating <=> previous_rating")
-        self._weigh(materialize(involving(self._pairs, edits.select("item_id").distinct())), version)
+        affected = involving(self._pairs, edits.select("item_id").distinct())
+        self._weigh(materialize(affected), version)
 
     def _weigh(self, pairs: DataFrame, version: int) -> None:
-        matrix = RatingMatrix(self._store.cells(matching=_items_of(pairs)))
+        items = pairs.selectExpr("explode(array(item_a, item_b)) AS item_id").distinct()
+        matrix = RatingMatrix(self._store.cells(matching=items))
         weights = pairs.join(weigh_pairs(pairs, matrix, "item"), ITEM_PAIR, "left")
         self._weights.commit(weights.fillna(0, ["n_common", "weight"]), version)
 
@@ -101,7 +97,3 @@ def _open_index(spark: SparkSession, folder: str) -> SignatureIndex:
     if has_parameters(spark, folder):
         return SignatureIndex(spark, folder)
     return SignatureIndex.build(spark, folder)
-
-
-def _items_of(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("explode(array(item_a, item_b)) AS item_id").distinct()

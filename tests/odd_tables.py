@@ -86,7 +86,8 @@ def invent(seed=1):
         made = instant()
         kind = mostly(draw.choice(["put", "put", "delete"]), "PUT", "delete ", "", None)
         received = made + timedelta(hours=draw.choice([0, 0, 23.5, 24, 24.5, 200]))
-        return change_id, *any_key(), kind, mostly(stars(), *BAD_NUMBERS), mostly(made, None), received
+        key, value = any_key(), mostly(stars(), *BAD_NUMBERS)
+        return change_id, *key, kind, value, mostly(made, None), received
 
     def score_row(key):
         scorer = mostly(draw.choice(["a", "a", "b", "flat", "A"]), "a ", "", "é/%=~+", "7", None)
@@ -101,7 +102,9 @@ def invent(seed=1):
     ratings = with_repeats([rating_row(*key) for key in keys + odd_keys])
     tests = with_repeats(draw.sample(ratings, 130) + [rating_row(*any_key()) for _ in range(30)])
     changes = [change(change_id) for change_id in range(200)]
-    changes += [(900, 1, 300, "delete", None, START, START), (901, 77, 78, "put", 2.0, START, START)]
+    changes += [
+        (900, 1, 300, "delete", None, START, START), (901, 77, 78, "put", 2.0, START, START)
+    ]
     changes += [(910 + item, 9005, item, "put", stars(), START, START) for item in range(5)]
     listed = [(any_key()[1], any_key()[1]) for _ in range(90)]
     listed = with_repeats(listed + [(100, 101), (101, 100), (5, 5), (9003, 9004), (201, 200)])
@@ -128,7 +131,10 @@ def _keys(draw):
     keys += [(user, 1) for user in users[::2]]
     keys += [(1, item) for item in items + list(range(300, 315))]  # a user who has rated all
     keys += [(2, item) for item in items[::2]]
-    keys += [(user, item) for item in range(320, 345) for user in (1, 1000 + item)]
+    keys += [(user, item) for item in range(320, 400) for user in (1, 1000 + item)]
+    keys += [(2000 + item // 3, item) for item in range(320, 345)]
+    keys += [(user, item) for item in range(400, 420) for user in (1, 900 + item, 901 + item)]
+    keys += [(1 + PRIME, 420)]  # in the same buckets as these, with no user in common
     keys += [(user, item) for user in range(4, 10) for item in range(100, 114)]  # a box set
     keys += [(600 + n + k, 200 + n) for n in range(25) for k in range(4)]  # a serial
     keys += [(user, item) for user in (700, 701) for item in (700, 701, 702)]  # an island

@@ -115,7 +115,9 @@ def test_grid_search_saves_the_model_that_tests_best(runs, tables):
     users, items = vectors_of(store.load())
     truth = sql_rows(tables.folder, f"WITH {TRUTH} FROM truths")
     errors = [r - users[u] @ items[i] for u, i, r in truth if u in users and i in items]
-    assert [row[:3] for row in rows] == [(n, p, len(errors)) for n in (3, 6) for p in (0.25, 0.5, 1)]
+    assert [row[:3] for row in rows] == [
+        (n, p, len(errors)) for n in (3, 6) for p in (0.25, 0.5, 1)
+    ]
     (best,) = [row for row in rows if row[5]]
     assert best[:2] == (store.settings.n_factors, store.settings.penalty)
     if errors:
@@ -151,7 +153,9 @@ def test_fold_in_adds_new_users_and_moves_nothing_else(runs, tables):
     rows, store = runs[factors.als_fold_in, tables].result()
     users, items = vectors_of(store.load(before=1))
     puts = f"WITH {WINNERS} SELECT user_id, item_id, rating FROM winners WHERE kind = 'put'"
-    used = sorted((u, i, r) for u, i, r in sql_rows(tables.folder, puts) if u not in users and i in items)
+    used = sorted(
+        (u, i, r) for u, i, r in sql_rows(tables.folder, puts) if u not in users and i in items
+    )
     added = least_squares(used, items)
     assert rows == [(u, i, r, list(items[i]), approx(list(added[u]))) for u, i, r in used]
     for actual, expected in zip(vectors_of(store.load()), (users | added, items)):

@@ -38,7 +38,7 @@ def output(tmp_path):
     return tmp_path / "output"
 
 
-@pytest.mark.parametrize("mark", ["", "﻿"])
+@pytest.mark.parametrize("mark", ["", "\ufeff"])
 @pytest.mark.parametrize("separator, ending", [("\n", "\n"), ("\n", ""), ("\r\n", "\r\n")])
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, mark, separator, ending):
     session = spark.newSession()
@@ -72,7 +72,9 @@ def test_output_ascends_by_number_through_its_files(spark, output):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = [(user, item, 0.5) for user in range(-3, 12) for item in (2, 10)]
-    write_predictions(frame(session, rows[::-1]).toDF("user_id", "item_id", "prediction"), str(output))
+    write_predictions(
+        frame(session, rows[::-1]).toDF("user_id", "item_id", "prediction"), str(output)
+    )
     assert len(list(output.glob("part-*"))) > 1
     assert written_lines(output) == [f"{user},{item},0.5" for user, item, _ in rows]
 
@@ -117,7 +119,9 @@ def test_loading_a_file_again_adds_no_rows(spark, tmp_path, ratings_path, test_p
     assert spark.read.parquet(f"{output}/quarantine/*").count() == 1
 
 
-def test_comparison_agrees_with_its_files_and_resumes(spark, ratings_path, test_path, output, monkeypatch):
+def test_comparison_agrees_with_its_files_and_resumes(
+    spark, ratings_path, test_path, output, monkeypatch
+):
     def compare():
         return tuples(jobs.compare_predictors(spark, ratings_path, test_path, str(output)))
 
@@ -157,6 +161,8 @@ def test_predict_command(spark, ratings_path, test_path, output, capsys):
 
 def test_query_command(spark, odd_dir, output):
     cli.main(["query", "canonical_ratings", odd_dir, str(output)])
-    result, quarantine = (spark.read.parquet(f"{output}/{name}") for name in ("result", "quarantine"))
+    result, quarantine = (
+        spark.read.parquet(f"{output}/{name}") for name in ("result", "quarantine")
+    )
     n_kept = result.selectExpr("sum(n_rows)").first()[0]
     assert n_kept + quarantine.count() == spark.read.parquet(f"{odd_dir}/ratings.parquet").count()

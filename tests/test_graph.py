@@ -38,12 +38,15 @@ def test_similar_item_groups(tables):
 
 
 def test_rating_graph_components(tables):
-    links = [(("user", u), ("item", i)) for u, i in sql_rows(tables.folder, f"WITH {SEEN} FROM seen")]
+    links = [
+        (("user", u), ("item", i)) for u, i in sql_rows(tables.folder, f"WITH {SEEN} FROM seen")
+    ]
     expected = []
     for node, group in components({node for link in links for node in link}, links).items():
         items = [number for side, number in group if side == "item"]
         expected.append((*node, min(items), len(group) - len(items), len(items)))
-    assert tuples(similarity.rating_graph_components(tables.spark, tables.folder)) == sorted(expected)
+    found = similarity.rating_graph_components(tables.spark, tables.folder)
+    assert tuples(found) == sorted(expected)
 
 
 def test_dense_rating_core(tables):

@@ -95,9 +95,13 @@ def test_raters_of_the_hottest_item_are_not_paired_through_it(unbroadcast):
 
 def test_billions_of_pairs_through_one_user_are_counted_without_listing_them(unbroadcast):
     n = 50_000
-    with_own_user = unbroadcast.range(n).selectExpr("explode(array(-1, id)) AS user_id", "id AS item_id")
+    with_own_user = unbroadcast.range(n).selectExpr(
+        "explode(array(-1, id)) AS user_id", "id AS item_id"
+    )
     copies = unbroadcast.range(n, 2 * n).selectExpr("-1", "id")
-    histogram = overlap_histogram(DistinctProfiles(RatingMatrix(with_own_user.union(copies))))
+    profiles = DistinctProfiles(RatingMatrix(with_own_user.union(copies)))
+    one_kind = profiles.summary.selectExpr("id", "0 AS kind")
+    histogram = overlap_histogram(profiles, one_kind).drop("kind_a", "kind_b")
     within = n * (n - 1) // 2
     assert tuples(histogram) == [(1, 1, within), (1, 2, n * n), (1, 3, within)]
 

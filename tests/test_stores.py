@@ -5,10 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from corate.functions.minhash import MinHashScheme
-from corate.operators import lsh
 from corate.operators.changes import apply_changes, invalid_changes, winning_changes
 from corate.operators.jaccard import similar_pairs
 from corate.operators.matrix import KEY, RatingMatrix
+from corate.operators.signatures import item_signatures
 from corate.plans.dataset import Dataset
 from corate.plans.ratings_sql import MERGE_RATING_CHANGES
 from corate.storage import materialize, shared_folder
@@ -82,7 +82,7 @@ def test_a_refreshed_index_equals_a_rebuilt_one(spark, edit, tmp_path):
     statuses = {row.status for row in index.refresh(edit.after.cells, edit.items).collect()}
     assert statuses == {"added", "changed", "removed"}
     assert index.refresh(edit.after.cells, edit.items).isEmpty()
-    assert tuples(index.read()) == tuples(lsh.item_signatures(edit.after, scheme))
+    assert tuples(index.read()) == tuples(item_signatures(edit.after, scheme))
 
 
 def test_refreshed_pairs_equal_rebuilt_ones(spark, edit, tmp_path):

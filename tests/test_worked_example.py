@@ -7,13 +7,13 @@ import pytest
 from pytest import approx
 
 from corate.functions.minhash import MinHashScheme
-from corate.operators import lsh
 from corate.operators.cleaning import as_ratings, mean_ratings
 from corate.operators.correlation import pearson_pairs, weigh_pairs
 from corate.operators.evaluation import accuracy
 from corate.operators.item_cf import ItemBasedPredictor
 from corate.operators.jaccard import nearest_items, similar_pairs
 from corate.operators.scores import rescale
+from corate.operators.signatures import item_signatures
 from corate.operators.user_cf import predict_user_based
 from corate.storage import materialize
 from tests.support import frame, matrix_of, tuples
@@ -115,7 +115,7 @@ def test_rounding_noise_does_not_reach_a_weight(spark, first, second, weight):
 
 def test_signatures_are_the_published_ones(spark):
     assert MinHashScheme().coefficients(0) == (1432885918, 1222348878)
-    row = lsh.item_signatures(matrix_of(spark, [(user, 9, 1.0) for user in range(3)])).first()
+    row = item_signatures(matrix_of(spark, [(user, 9, 1.0) for user in range(3)])).first()
     assert row.signature[:5] == [507751149, 758777338, 595950061, 616265765, 823285793]
 
 
