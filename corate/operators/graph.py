@@ -1,6 +1,8 @@
 """Connected components and dense cores. Both iterate to their fixed point, without a limit."""
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -8,13 +10,18 @@ from pyspark.sql import functions as F
 
 from corate.operators.coratings import attach_to_both
 from corate.operators.jaccard import SIMILARITY_THRESHOLD, similar_profiles
-from corate.operators.matrix import BOTH_ENDS, SIDES, RatingMatrix
+from corate.operators.matrix import BOTH_ENDS, SIDES, RatingMatrix, Side, opposite
 from corate.operators.pairs import PAIR, mirrored
 from corate.operators.profiles import DistinctProfiles
 from corate.operators.skew import lookup_join
 from corate.settings import LINKS_PER_TASK
 from corate.storage import materialize
 
+_NODE = ["side", "id"]
+
+# Peeling that has not ended after this many passes is probably following a chain.
+_PASSES_PER_SHORTCUT = 12
+
 
 def connected_labels(links: DataFrame) -> DataFrame:
     """(id, label) for each node that (id_a, id_b) ``links`` to another; one label per component.
@@ -107,14 +114,51 @@ def _describe_components(nodes: DataFrame, *aggregates: str) -> DataFrame:
 
 
 def dense_core(matrix: RatingMatrix, min_degree: int = 5) -> DataFrame:
-    """The largest set of cells in which every user and every item has ``min_degree`` cells."""
+    """The largest set of cells in which every user and every item has ``min_degree`` cells.
+
+    Nodes below that degree are peeled off until none is left. A pass rewrites only the table of
+    degrees, and shuffles only the cells of the nodes that it removes.
+    """
+    nodes = matrix.cells.selectExpr(BOTH_ENDS).groupBy(*_NODE).agg(F.expr("count(*) AS degree"))
+    for passes in count(1):
+        nodes = materialize(nodes)
+        doomed = nodes.where(f"degree < {min_degree}")
+        if doomed.isEmpty():
+            return _cells_among(matrix, nodes)
+        survivors = nodes.where(f"degree >= {min_degree}")
+        if passes % _PASSES_PER_SHORTCUT == 0:
+            doomed = _with_dominoes(matrix, nodes, min_degree)
+            survivors = nodes.join(doomed, _NODE, "left_anti")
+        losses = [
+            matrix.attach(matrix.cells, _ids(doomed, side), side, "left_semi").selectExpr(
+                f"'{opposite(side)}'", f"{opposite(side)}_id", "-1L"
+            )
+            for side in SIDES
+        ]
+        # A node that was removed earlier can only reappear with a negative total.
+        changed = reduce(DataFrame.union, losses, survivors).groupBy(*_NODE)
+        nodes = changed.agg(F.expr("sum(degree) AS degree")).where("degree > 0")
+
+
+def _with_dominoes(matrix: RatingMatrix, nodes: DataFrame, min_degree: int) -> DataFrame:
+    """The nodes below the degree, and all that are tied to one through nodes with none to spare.
+
+    Peeling alone would take one pass for each link of such a chain.
+    """
+    tight = RatingMatrix(_cells_among(matrix, nodes.where(f"degree <= {min_degree}")))
+    components = materialize(rating_components(tight))
+    weak = nodes.where(f"degree < {min_degree}").select(*_NODE)
+    falling = components.join(weak, _NODE, "left_semi").select("component").distinct()
+    fallen = lookup_join(components, falling, ["component"], "left_semi").select(*_NODE)
+    return materialize(fallen.union(weak).distinct())
+
+
+def _cells_among(matrix: RatingMatrix, nodes: DataFrame) -> DataFrame:
     cells = matrix.cells
-    while True:
-        degrees = cells.selectExpr(BOTH_ENDS).groupBy("side", "id").count()
-        weak = materialize(degrees.where(f"count < {min_degree}"))
-        if weak.isEmpty():
-            return cells.select(*matrix.cells.columns)
-        for side in SIDES:
-            ids = weak.where(f"side = '{side}'").selectExpr(f"id AS {side}_id")
-            cells = matrix.attach(cells, ids, side, "left_anti")
-        cells = materialize(cells)
+    for side in SIDES:
+        cells = matrix.attach(cells, _ids(nodes, side), side, "left_semi")
+    return cells.select(*matrix.cells.columns)
+
+
+def _ids(nodes: DataFrame, side: Side) -> DataFrame:
+    return nodes.where(f"side = '{side}'").selectExpr(f"id AS {side}_id")

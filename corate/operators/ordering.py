@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corate.operators.skew import is_hot
-from corate.settings import SHUFFLE_PARTITIONS
+from corate.operators.skew import is_hot, task_count
 from corate.storage import materialize
 
 Order = Sequence[Column | str]
@@ -75,7 +74,7 @@ def with_prior_totals(
 
 def _cut_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """Add ``_range``. It is stored, because Spark draws new boundaries for every evaluation."""
-    ranged = rows.repartitionByRange(SHUFFLE_PARTITIONS.of(rows), *order)
+    ranged = rows.repartitionByRange(task_count(rows), *order)
     return materialize(ranged.withColumn("_range", F.spark_partition_id()))
 
 

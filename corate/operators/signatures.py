@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from corate.functions.minhash import PRIME, SEARCH_SCHEME, MinHashScheme
 from corate.operators.matrix import RatingMatrix
 from corate.operators.profiles import DistinctProfiles
-from corate.operators.skew import is_hot
-from corate.settings import SHUFFLE_PARTITIONS
+from corate.operators.skew import is_hot, task_count
 from corate.storage import materialize
 
 # Hashes per aggregate row. A whole signature is too wide for whole-stage code generation.
@@ -19,7 +18,7 @@ _CHUNK = 18
 def signatures(entries: DataFrame, scheme: MinHashScheme, hot: Sequence[int]) -> DataFrame:
     """(id, size, signature) from (id, via) rows. Repeated rows alter only the size."""
     entries = entries.selectExpr("id", f"pmod(via, {PRIME}) AS x")
-    width = SHUFFLE_PARTITIONS.of(entries)
+    width = task_count(entries)
     # A partial signature is far larger than the few entries behind it, so ordinary profiles are
     # shuffled first and hashed in one place. Hot ones are hashed in parts and merged.
     minima = _minima(entries.where(~is_hot("id", hot)).repartition(width, "id"), scheme)

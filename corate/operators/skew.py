@@ -91,6 +91,16 @@ def can_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def task_count(*inputs: DataFrame) -> int:
+    """How widely to deal out costly work: over all shuffle partitions, unless it is tiny.
+
+    A fixed number keeps adaptive execution from coalescing a small input with a large output.
+    """
+    partitions = SHUFFLE_PARTITIONS.of(inputs[0])
+    cores = inputs[0].sparkSession.sparkContext.defaultParallelism
+    return cores if cores < partitions and all(map(can_broadcast, inputs)) else partitions
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
 ) -> DataFrame:
@@ -110,13 +120,14 @@ def balanced_join(
 ) -> DataFrame:
     """Inner join for keys that may have many rows on both sides: broadcast, or else tiled.
 
-    With a broadcast, ``left`` is dealt out by ``cluster_by``, so that a grouping by those columns
-    needs no shuffle of the much larger result.
+    If ``right`` is broadcast, ``left`` is dealt out by ``cluster_by``, so that a grouping by those
+    columns needs no shuffle of the much larger result.
     """
-    if not can_broadcast(right):
-        return tiled_join(left, right, keys)
-    dealt = left.repartition(SHUFFLE_PARTITIONS.of(left), *cluster_by)
-    return dealt.join(F.broadcast(right), keys)
+    if can_broadcast(right):
+        return left.repartition(task_count(left), *cluster_by).join(F.broadcast(right), keys)
+    if can_broadcast(left):
+        return F.broadcast(left).join(right, keys)
+    return tiled_join(left, right, keys)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -124,13 +135,12 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 
     Both inputs are read twice, so they should be stored or cheap to compute.
     """
-    grids = _largest_grids(left, right, keys)
+    grids, width = _largest_grids(left, right, keys), task_count(left, right)
     if grids is not None:
         left = _assign_tiles(left, grids, keys, own="_down", other="_across")
         right = _assign_tiles(right, grids, keys, own="_across", other="_down")
         keys = [*keys, "_down", "_across"]
-    # A fixed width keeps a small input with a large output from being coalesced into few tasks.
-    left, right = (side.repartition(SHUFFLE_PARTITIONS.of(left), *keys) for side in (left, right))
+    left, right = (side.repartition(width, *keys) for side in (left, right))
     return left.join(right.hint("merge"), keys).drop("_down", "_across")
 
 

@@ -86,7 +86,7 @@ def export_prediction_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Deliver each logged system's clamped predictions as sorted CSV, and read them back."""
-    path = f"{output_folder(spark, output_dir, 'export')}/predictions"
+    path = f"{output_folder(spark, output_dir, 'export')}/delivery"
     write_scorer_folders(Dataset(spark, data_dir).scores(), path)
     return read_scorer_folders(spark, path)
 

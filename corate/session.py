@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -24,5 +25,8 @@ def get_session(app_name: str = "corate") -> SparkSession:
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent chains of Spark jobs side by side, so that each fills the others' gaps."""
     with ThreadPoolExecutor(max_workers=min(len(tasks), _MAX_CONCURRENT) or 1) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
+            for task in tasks
+        ]
         return tuple(future.result() for future in futures)

@@ -14,7 +14,7 @@ from corate.operators.skew import lookup_join
 from corate.settings import LINES_PER_PART
 from corate.sources.sinks import publish
 from corate.sources.text_files import read_lines, scan_text
-from corate.storage import Folder, scratch_folder
+from corate.storage import Folder, materialize, scratch_folder
 
 # A replay is cut into about this many micro-batches.
 REPLAY_BATCHES = 2
@@ -51,7 +51,7 @@ def read_restored(archive: DataFrame, has_header: bool = True) -> DataFrame:
         "first_line",
     )
     archived = lines.join(places.where("line_no IS NOT NULL"), [*_PART, "index"])
-    return archived.select("file_id", "line_no", "line", "first_line")
+    return materialize(archived.select("file_id", "line_no", "line", "first_line"))
 
 
 def _parts(archive: DataFrame, has_header: bool) -> DataFrame:

@@ -63,25 +63,33 @@ def write_rating_files(ratings: DataFrame, path: str) -> None:
 def write_scorer_folders(predictions: DataFrame, path: str) -> None:
     """Publish one folder of sorted, headerless prediction CSV for each ``scorer``.
 
-    A folder is called ``scorer=<escaped name>.<checksum>``. The checksum keeps names apart that
-    differ only in case, and gives an empty name a folder too.
+    A name may be empty, very long, or differ from another only in case. So a folder is called
+    ``predictions/scorer=<label>-<checksum>``, and the table ``scorers`` has the true names.
     """
-    folder = F.expr("replace(url_encode(scorer), '%', '~') || '.' || hex(crc32(scorer)) AS scorer")
-    rows = predictions.select(folder, *KEY, "prediction").orderBy("scorer", *KEY)
-    publish(predictions.sparkSession, path, rows.write.partitionBy("scorer").csv)
+    predictions = materialize(predictions.select("scorer", *KEY, "prediction"))
+    folder = "left(regexp_replace(scorer, '[^A-Za-z0-9]', '_'), 40) || '-' || hex(xxhash64(scorer))"
+
+    def write(target: str) -> None:
+        rows = predictions.withColumn("scorer", F.expr(folder)).orderBy("scorer", *KEY)
+        rows.write.partitionBy("scorer").csv(f"{target}/predictions")
+        names = predictions.select("scorer").distinct().selectExpr("*", f"{folder} AS folder")
+        names.write.parquet(f"{target}/scorers")
+
+    publish(predictions.sparkSession, path, write)
 
 
 def read_scorer_folders(spark: SparkSession, path: str) -> DataFrame:
     """(scorer, user_id, item_id, prediction, line_no); lines count through a scorer's files."""
-    lines = read_lines(spark, path)
-    escaped = r"regexp_extract(file, r'/scorer=([^/]*)\.[0-9A-F]+/[^/]+$')"
-    through_file = F.sum("count").over(Window.partitionBy("scorer").orderBy("file"))
+    lines = read_lines(spark, f"{path}/predictions")
+    names = spark.read.schema("scorer string, folder string").parquet(f"{path}/scorers")
+    through_file = F.sum("count").over(Window.partitionBy("folder").orderBy("file"))
     files = (
         lines.groupBy("file")
         .count()
-        .withColumn("scorer", F.expr(f"url_decode(replace({escaped}, '~', '%'))"))
+        .withColumn("folder", F.regexp_extract("file", r"/scorer=([^/]*)/[^/]+$", 1))
         .withColumn("lines_before", through_file - F.col("count"))
     )
+    files = materialize(files.join(names, "folder"))
     return (
         lines.join(files, "file")
         .withColumn("fields", F.from_csv("line", PREDICTION_SCHEMA, {"mode": "FAILFAST"}))

@@ -1,11 +1,15 @@
 """Access to the cluster's shared storage, where intermediate results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-_scratch_roots: dict[str, str] = {}
+_application_scratch: dict[str, str] = {}
+_scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 
 
 class Folder:
@@ -39,8 +43,19 @@ class Folder:
         if not self._fs.rename(self._path, target):
             raise OSError(f"Could not move {self._path.toString()} to {path}")
 
-    def _create_until_exit(self) -> None:
+
+class _OwnFolder(Folder):
+    """A scratch folder that this run has just made: the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = new_folder(spark, "scratch")
+        super().__init__(spark, self.path)
         self._fs.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
 
 
@@ -62,17 +77,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder, whose contents are removed when the application ends."""
+    """An unused path whose contents go when the ``scratch_scope``, or the application, ends."""
     application = spark.sparkContext.applicationId
-    if application not in _scratch_roots:
-        root = new_folder(spark, "scratch")
-        Folder(spark, root)._create_until_exit()
-        _scratch_roots[application] = root
-    return f"{_scratch_roots[application]}/{uuid4().hex}"
+    if application not in _application_scratch:
+        root = _OwnFolder(spark)
+        root.remove_at_exit()
+        _application_scratch[application] = root.path
+    return f"{_scoped_scratch.get() or _application_scratch[application]}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block at its end, for applications that run on and on."""
+    root = _OwnFolder(spark)
+    token = _scoped_scratch.set(root.path)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        root.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, into a Parquet table that lasts as long as the application.
+    """Compute ``frame`` once, into a Parquet table in a ``scratch_folder``.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size of
     the result, so that it broadcasts only what really is small.

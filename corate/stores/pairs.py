@@ -1,6 +1,7 @@
 """A stored table of similar item pairs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corate.operators.jaccard import SIMILARITY_THRESHOLD, similar_pairs
 from corate.operators.matrix import RatingMatrix, Side
@@ -49,10 +50,15 @@ class SimilarPairStore:
         Returns the differences: (item_a, item_b, status, old_jaccard, new_jaccard).
         """
         old = self.read(version).withColumnRenamed("jaccard", "old_jaccard")
-        new = pairs.selectExpr(*ITEM_PAIR, "jaccard AS new_jaccard")
-        differing = old.join(new, ITEM_PAIR, "full").where("NOT old_jaccard <=> new_jaccard")
+        new = materialize(pairs.selectExpr(*ITEM_PAIR, "jaccard AS new_jaccard"))
+        differing = (
+            involving(old.unionByName(new, allowMissingColumns=True), touched)
+            .groupBy(*ITEM_PAIR)
+            .agg(*[F.max(name).alias(name) for name in ("old_jaccard", "new_jaccard")])
+            .where("NOT old_jaccard <=> new_jaccard")
+        )
         status = """CASE WHEN old_jaccard IS NULL THEN 'added'
                          WHEN new_jaccard IS NULL THEN 'removed'
                          ELSE 'changed' END AS status"""
-        written = self._table.commit(involving(materialize(differing), touched), version)
+        written = self._table.commit(differing, version)
         return written.selectExpr(*ITEM_PAIR, status, "old_jaccard", "new_jaccard")

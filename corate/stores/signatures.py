@@ -42,9 +42,9 @@ class SignatureIndex:
         publish(spark, folder, write)
         return cls(spark, folder)
 
-    def read(self) -> DataFrame:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
         """(item_id, n_users, signature). ``extend`` cannot count users, and leaves that null."""
-        return self._table.read().where("signature IS NOT NULL").drop("status")
+        return self._table.read(matching=matching).where("signature IS NOT NULL").drop("status")
 
     def extend(self, cells: DataFrame, version: int | None = None) -> DataFrame:
         """Take in more (user_id, item_id) rows. Known ones do no harm, as minima only fall."""
@@ -72,12 +72,14 @@ class SignatureIndex:
 
     def colliding_with(self, items: DataFrame) -> DataFrame:
         """The ``item_id`` of both partners of every candidate pair with one of the ``items``."""
-        marks = items.selectExpr("item_id", "true AS is_asked")
-        rows = band_buckets(self.read().join(marks, "item_id", "left"), self.scheme)
-        bucket = F.xxhash64(*bucket_key(self.scheme)).alias("bucket")
-        rows = materialize(rows.select("item_id", "is_asked", bucket))
-        shared = rows.groupBy("bucket").agg(F.expr("count(*) > 1 AND bool_or(is_asked) AS matters"))
-        shared = materialize(shared.where("matters"))
+
+        def buckets(signed: DataFrame) -> DataFrame:
+            bucket = F.xxhash64(*bucket_key(self.scheme)).alias("bucket")
+            return band_buckets(signed, self.scheme).select(bucket, "item_id")
+
+        asked = materialize(buckets(self.read(matching=items)).select("bucket").distinct())
+        rows = materialize(lookup_join(buckets(self.read()), asked, ["bucket"], "left_semi"))
+        shared = materialize(rows.groupBy("bucket").count().where("count > 1"))
         return lookup_join(rows, shared, ["bucket"], "left_semi").select("item_id").distinct()
 
     def _stored(self, items: DataFrame, before: int | None) -> DataFrame:

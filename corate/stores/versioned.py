@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corate.operators.skew import lookup_join
+from corate.operators.skew import can_broadcast, lookup_join
 from corate.storage import Folder
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -77,17 +77,26 @@ class VersionedTable:
             parts.setdefault(version, path)
         if len(parts) <= 1 or not self.keys:
             return self._restrict(self._scan(*parts.values()), matching)
-        versions = [
-            self._scan(path).selectExpr("*", f"{n} AS _version") for n, path in parts.items()
+        *updates, base = [
+            self._scan(path).selectExpr("*", f"{version} AS _version")
+            for version, path in parts.items()
         ]
-        rows = self._restrict(reduce(DataFrame.union, versions), matching)
-        return self._merge(rows).select(*self._schema.names)
+        updated = reduce(DataFrame.union, updates)
+        if matching is None and can_broadcast(updated):
+            # The bulk of the table is then only scanned, and never shuffled.
+            keys = F.broadcast(updated.select(*self.keys))
+            merged = self._merged(updated.unionByName(base.join(keys, self.keys, "left_semi")))
+            return merged.unionByName(base.join(keys, self.keys, "left_anti").drop("_version"))
+        return self._merged(self._restrict(updated.union(base), matching))
 
     def unknown(self, rows: DataFrame, before: int) -> DataFrame:
         """The ``rows``, at most one per key, whose key is in no version ``before`` this one."""
         known = self.read(before, matching=rows.select(*self.keys))
         return rows.join(known, self.keys, "left_anti")
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows).select(*self._schema.names)
+
     def _restrict(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
         if matching is None:
             return rows

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from corate.storage import scratch_scope
+
 
 class StreamingJob(ABC):
     """A job that keeps its checkpoint and its tables in one folder, and resumes from there.
@@ -30,9 +32,13 @@ class StreamingJob(ABC):
         writer = feed.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.foreachBatch(lambda batch, number: self.absorb(batch, number + 1)).start()
+        return writer.foreachBatch(self._process).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Absorb whatever has arrived since the last run, stop, and return the result."""
         self.start(feed, availableNow=True).awaitTermination()
         return self.result()
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            self.absorb(batch, version=number + 1)

@@ -173,7 +173,8 @@ def test_live_refresh_refits_what_was_edited_and_nothing_else(runs, tables):
     cells = sql_rows(tables.folder, f"WITH {MERGED} SELECT user_id, item_id, rating FROM merged")
     assert users.keys() <= {row[0] for row in cells} and items.keys() <= {row[1] for row in cells}
     if rows:
-        both = [(u, i, r) for u, i, r in cells if u in users.keys() & old_users and i in items.keys() & old_items]
+        kept_users, kept_items = users.keys() & old_users, items.keys() & old_items
+        both = [(u, i, r) for u, i, r in cells if u in kept_users and i in kept_items]
         assert users.keys() - old_users.keys()
         assert loss(both, users, items) < loss(both, old_users, old_items)
 

@@ -95,7 +95,7 @@ def test_a_rerun_replaces_the_output_and_a_failed_one_leaves_it(spark, output):
 
 def test_every_scorer_gets_a_folder_even_without_case(spark, odd_dir, output):
     scorers = export_prediction_files(spark, odd_dir, str(output)).select("scorer").distinct()
-    folders = {folder.name.lower() for folder in (output / "predictions").glob("scorer=*")}
+    folders = {folder.name.lower() for folder in output.glob("delivery/predictions/scorer=*")}
     assert len(folders) == scorers.count() == 8
 
 

@@ -63,7 +63,7 @@ def test_long_chains_are_not_left_split(strained):
     assert [len({labels[node] for node in chain}) for chain in (*chains, ids)] == [1, 1, 2]
 
 
-def test_one_missing_cell_unravels_a_whole_chain_but_no_ring(strained):
+def test_one_missing_cell_unravels_a_whole_chain_but_no_ring(spark):
     ring = [(n, (n + step) % 6, 1.0) for n in range(6) for step in (0, 1)]
-    chain = [(0, 10, 1.0)] + [(n, n + step, 1.0) for n in range(10, 16) for step in (0, 1)]
-    assert tuples(dense_core(matrix_of(strained, ring + chain), min_degree=2)) == sorted(ring)
+    chain = [(0, 10, 1.0)] + [(n, n + step, 1.0) for n in range(10, 400) for step in (0, 1)]
+    assert tuples(dense_core(matrix_of(spark, ring + chain), min_degree=2)) == sorted(ring)

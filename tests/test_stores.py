@@ -11,7 +11,8 @@ from corate.operators.matrix import KEY, RatingMatrix
 from corate.operators.signatures import item_signatures
 from corate.plans.dataset import Dataset
 from corate.plans.ratings_sql import MERGE_RATING_CHANGES
-from corate.storage import materialize, shared_folder
+from corate.session import concurrently
+from corate.storage import Folder, materialize, scratch_scope, shared_folder
 from corate.stores import versioned
 from corate.stores.pairs import SimilarPairStore
 from corate.stores.ratings import RatingStore
@@ -98,6 +99,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
+    def folder_of(table):
+        return Folder(spark, table.inputFiles()[0].rsplit("/", 1)[0])
+
+    outer = folder_of(materialize(spark.range(3)))
+    with scratch_scope(spark):
+        (inner,) = concurrently(spark, lambda: folder_of(materialize(spark.range(3))))
+        assert inner.exists()
+    assert outer.exists() and not inner.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})
