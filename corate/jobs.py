@@ -16,7 +16,7 @@ from corate.functions.structure import list_in_order
 from corate.operators import als, lsh, lsh_quality
 from corate.operators.cleaning import canonical_pairs, interactions, mean_ratings
 from corate.operators.evaluation import accuracy
-from corate.operators.item_cf import ItemBasedPredictor
+from corate.operators.item_cf import predict_item_based
 from corate.operators.jaccard import SIMILARITY_THRESHOLD
 from corate.operators.matrix import KEY, RatingMatrix
 from corate.operators.pairs import ITEM_PAIR
@@ -59,12 +59,8 @@ def _user_based(holdout: Holdout) -> DataFrame:
 
 def _item_based(holdout: Holdout) -> DataFrame:
     """Neighbours come from all ratings: that a key is rated is known, its held-out value is not."""
-    predictor, neighbors = concurrently(
-        holdout.truth.sparkSession,
-        lambda: ItemBasedPredictor(holdout.train),
-        lambda: materialize(lsh.hashed_neighbors(holdout.ratings)),
-    )
-    predictions = predictor.predict(holdout.truth, neighbors)
+    neighbors = materialize(lsh.hashed_neighbors(holdout.ratings))
+    predictions = predict_item_based(holdout.train, holdout.truth, neighbors)
     lists = neighbors.groupBy("item_id").agg(list_in_order("neighbor_id").alias("neighbors"))
     return holdout.ratings.attach(predictions, lists, "item", "left").selectExpr(
         *KEY, "prediction", "coalesce(neighbors, array()) AS neighbors"

@@ -26,13 +26,17 @@ def invalid_changes(changes: DataFrame) -> DataFrame:
 def winning_changes(changes: DataFrame) -> DataFrame:
     """The last valid change of each key: (user_id, item_id, rating, change_id, changed_at).
 
-    The greatest (changed_at, change_id) wins. A withdrawal has a null rating.
+    A withdrawal has a null rating.
     """
-    change = "struct(changed_at, change_id, IF(kind = 'put', rating, NULL) AS rating)"
+    valid = changes.where(invalid_reason().isNull())
+    return latest_per_key(valid.withColumn("rating", F.expr("IF(kind = 'put', rating, NULL)")))
+
+
+def latest_per_key(states: DataFrame) -> DataFrame:
+    """Each key's row with the greatest (changed_at, change_id). A row without these loses."""
     return (
-        changes.where(invalid_reason().isNull())
-        .groupBy(*KEY)
-        .agg(F.expr(f"max({change}) AS latest"))
+        states.groupBy(*KEY)
+        .agg(F.expr("max(struct(changed_at, change_id, rating)) AS latest"))
         .select(*KEY, "latest.rating", "latest.change_id", "latest.changed_at")
     )
 

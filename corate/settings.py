@@ -25,6 +25,9 @@ HOT_KEY_ROWS = Setting("spark.corate.hotKeyRows", 2_000)
 # Rows on each side of one tile of a many-to-many join.
 TILE_ROWS = Setting("spark.corate.tileRows", 512)
 
+# Item-based prediction tries so many of a user's items one by one before it builds an index.
+PROBED_ITEMS = Setting("spark.corate.probedItems", 1_000)
+
 # Graph contraction ends, and one task labels what is left, at this many links.
 LINKS_PER_TASK = Setting("spark.corate.linksPerTask", 200_000)
 

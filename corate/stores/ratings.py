@@ -2,17 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corate.operators.changes import invalid_changes, winning_changes
+from corate.operators.changes import invalid_changes, latest_per_key, winning_changes
 from corate.operators.matrix import KEY
 from corate.sources.tables import SCHEMAS
 from corate.stores.versioned import VersionedTable
 
 REJECTED_CHANGES = f"{SCHEMAS['rating_changes']}, reason string"
 
-_STATES = (
-    "user_id bigint, item_id bigint, rating double, previous_rating double, "
-    "change_id bigint, changed_at timestamp"
-)
+_STATES = "user_id bigint, item_id bigint, rating double, change_id bigint, changed_at timestamp"
 
 
 class RatingStore:
@@ -23,33 +20,36 @@ class RatingStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._states = VersionedTable(spark, f"{folder}/ratings", _STATES, KEY)
+        self._states = VersionedTable(spark, f"{folder}/ratings", _STATES, KEY, latest_per_key)
         self.quarantine = VersionedTable(
             spark, f"{folder}/quarantine", REJECTED_CHANGES, ["change_id"]
         )
 
     def start_from(self, cells: DataFrame) -> DataFrame:
         """Write the starting table, unless there is one, and return its cells."""
-        unchanged = ["NULL AS previous_rating", "NULL AS change_id", "NULL AS changed_at"]
-        stored = self._states.commit(cells.selectExpr(*KEY, "rating", *unchanged), version=0)
-        return stored.select(*KEY, "rating")
+        states = cells.selectExpr(*KEY, "rating", "NULL AS change_id", "NULL AS changed_at")
+        return self._states.commit(states, version=0).select(*KEY, "rating")
 
     def merge(self, changes: DataFrame, version: int | None = None) -> DataFrame:
-        """Apply the valid changes and quarantine the others.
+        """Apply the valid changes and quarantine the others, without reading the stored ratings.
 
-        Returns the *edits*: the keys that took a newer change, with ``rating`` and
-        ``previous_rating``. Either is null where the key had no rating.
+        Returns the ``winning_changes`` among them.
         """
         version = max(self._states.next_version(), 1) if version is None else version
         self.quarantine.commit(invalid_changes(changes), version)
-        winners = winning_changes(changes)
+        return self._states.commit(winning_changes(changes), version)
+
+    def effects(self, winners: DataFrame, version: int) -> DataFrame:
+        """Those of a version's winners that were newer than what the table held.
+
+        Each has its ``rating`` and the ``previous_rating``; either is null where there is none.
+        """
         stored = self._states.read(before=version, matching=winners.select(*KEY)).selectExpr(
             *KEY, "rating AS previous_rating", "struct(changed_at, change_id) AS previous_change"
         )
-        edits = winners.join(stored, KEY, "left").where(
+        return winners.join(stored, KEY, "left").where(
             "previous_change IS NULL OR previous_change < struct(changed_at, change_id)"
         )
-        return self._states.commit(edits, version)
 
     def states(self) -> DataFrame:
         """(user_id, item_id, rating, is_deleted, change_id, changed_at), with withdrawn keys."""

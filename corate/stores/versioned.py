@@ -19,7 +19,8 @@ from corate.storage import Folder
 
 Merge = Callable[[DataFrame], DataFrame]
 
-# The merged table is written out at every so many versions, which bounds what a reader merges.
+# At every so many versions, all updates so far are merged into one snapshot, which bounds what a
+# reader merges. Version 0, the bulk of most tables, is left out and never rewritten.
 SNAPSHOT_INTERVAL = 16
 
 _FOLDER_NAME = re.compile(r"(\d{10})-(update|snapshot)-[0-9a-f]+")
@@ -61,7 +62,8 @@ class VersionedTable:
         stored = self._find(version, "update") or self._write(rows, version, "update")
         is_due = self.keys and version and version % SNAPSHOT_INTERVAL == 0
         if is_due and not self._find(version, "snapshot"):
-            self._write(self.read(before=version + 1), version, "snapshot")
+            updates = {n: path for n, path in self._parts(before=version + 1).items() if n > 0}
+            self._write(self._combined(updates), version, "snapshot")
         return self._scan(stored)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -69,12 +71,23 @@ class VersionedTable:
 
         ``matching`` holds distinct values of some key columns. Only their rows are merged.
         """
+        return self._combined(self._parts(before), matching)
+
+    def unknown(self, rows: DataFrame, before: int) -> DataFrame:
+        """The ``rows``, at most one per key, whose key is in no version ``before`` this one."""
+        known = self.read(before, matching=rows.select(*self.keys))
+        return rows.join(known, self.keys, "left_anti")
+
+    def _parts(self, before: int | None) -> dict[int, str]:
+        """The folders that make up the table, by version and newest first."""
         parts = {}
         for version, kind, path in self._newest_first(before):
             if kind == "snapshot":
-                parts[version] = path
-                break
+                return parts | {version: path} | self._parts(before=1)
             parts.setdefault(version, path)
+        return parts
+
+    def _combined(self, parts: dict[int, str], matching: DataFrame | None = None) -> DataFrame:
         if len(parts) <= 1 or not self.keys:
             return self._restrict(self._scan(*parts.values()), matching)
         *updates, base = [
@@ -89,11 +102,6 @@ class VersionedTable:
             return merged.unionByName(base.join(keys, self.keys, "left_anti").drop("_version"))
         return self._merged(self._restrict(updated.union(base), matching))
 
-    def unknown(self, rows: DataFrame, before: int) -> DataFrame:
-        """The ``rows``, at most one per key, whose key is in no version ``before`` this one."""
-        known = self.read(before, matching=rows.select(*self.keys))
-        return rows.join(known, self.keys, "left_anti")
-
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows).select(*self._schema.names)
 

@@ -76,7 +76,8 @@ class ItemMeans(StreamingJob):
         self._add(start, version=0)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        self._add(self._store.merge(batch, version), version)
+        winners = self._store.merge(batch, version)
+        self._add(self._store.effects(winners, version), version)
 
     def _add(self, edits: DataFrame, version: int) -> None:
         differences = edits.groupBy("item_id").agg(

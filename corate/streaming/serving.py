@@ -7,7 +7,7 @@ from corate.functions.calendar import MICROS_PER_HOUR, micros_between, utc_day
 from corate.functions.numeric import clamp, rounded
 from corate.operators import als
 from corate.operators.cleaning import usable_ratings
-from corate.operators.item_cf import ItemBasedPredictor
+from corate.operators.item_cf import link_index, predict_ungated
 from corate.operators.matrix import KEY, SIDES, RatingMatrix
 from corate.operators.scores import usable_scores
 from corate.operators.skew import balanced_join, lookup_join
@@ -30,7 +30,7 @@ class RequestScorer(StreamingJob):
 
     def __init__(self, matrix: RatingMatrix, folder: str):
         super().__init__(folder)
-        self._predictor = ItemBasedPredictor(matrix)
+        self._index = link_index(matrix)
         self._item_means = materialize(matrix.means("item"))
         self._answers = VersionedTable(
             matrix.cells.sparkSession,
@@ -42,7 +42,7 @@ class RequestScorer(StreamingJob):
     def absorb(self, batch: DataFrame, version: int) -> None:
         requests = batch.select("request_id", *KEY).distinct()
         requests = materialize(self._answers.unknown(requests, version))
-        scores = self._predictor.predict(requests).where("NOT used_fallback")
+        scores = predict_ungated(self._index, requests).where("NOT used_fallback")
         rows = lookup_join(requests, self._item_means, ["item_id"], "left")
         rows = lookup_join(rows, scores.select(*KEY, "raw_score"), KEY, "left")
         basis = """CASE WHEN raw_score IS NOT NULL THEN 'neighbors'
@@ -143,7 +143,7 @@ class ModelRefresh(StreamingJob):
         self.models = ModelStore(spark, model_folder)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        edits = self._store.merge(batch, version).where("NOT rating <=> previous_rating")
+        edits = self._store.merge(batch, version)
         for step, side in enumerate(SIDES, start=2 * version - 1):
             touched = edits.select(f"{side}_id").distinct()
             cells = materialize(self._store.cells(matching=touched))

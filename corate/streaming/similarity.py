@@ -79,7 +79,7 @@ class PairWeights(StreamingJob):
             self._weigh(self._pairs, version=0)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        edits = self._store.merge(batch, version).where("NOT rating <=> previous_rating")
+        edits = self._store.merge(batch, version)
         affected = involving(self._pairs, edits.select("item_id").distinct())
         self._weigh(materialize(affected), version)
 

@@ -40,6 +40,7 @@ def strained(spark):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.corate.hotKeyRows": 12,
         "spark.corate.tileRows": 8,
+        "spark.corate.probedItems": 5,
         "spark.corate.linksPerTask": 5,
         "spark.corate.ratingsPerShard": 30,
         "spark.corate.vectorsPerLeaf": 4,

@@ -62,7 +62,8 @@ def test_snapshots_bound_what_is_read_and_count_nothing_twice(spark, tmp_path, m
     for _ in range(8):
         table.commit(frame(spark, [(1, 1)], COUNTS))
     assert [table.read(before).first().n for before in range(1, 9)] == list(range(1, 9))
-    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 2
+    folders = {file.split("/")[-2].rsplit("-", 1)[0] for file in table.read().inputFiles()}
+    assert folders == {"0000000000-update", "0000000006-snapshot", "0000000007-update"}
 
 
 def test_merging_newest_first_and_twice_gives_the_same_table(data, tmp_path):

@@ -10,7 +10,7 @@ from corate.functions.minhash import MinHashScheme
 from corate.operators.cleaning import as_ratings, mean_ratings
 from corate.operators.correlation import pearson_pairs, weigh_pairs
 from corate.operators.evaluation import accuracy
-from corate.operators.item_cf import ItemBasedPredictor
+from corate.operators.item_cf import predict_item_based
 from corate.operators.jaccard import nearest_items, similar_pairs
 from corate.operators.scores import rescale
 from corate.operators.signatures import item_signatures
@@ -41,11 +41,6 @@ def truth(spark):
     return frame(spark, [row for row in RATINGS if row[:2] in HELD_OUT])
 
 
-@pytest.fixture(scope="module")
-def item_predictor(train):
-    return ItemBasedPredictor(train)
-
-
 def by_key(predictions, column):
     return [row[-1] for row in tuples(predictions.select("user_id", "item_id", column))]
 
@@ -87,15 +82,15 @@ def test_user_based_scores_without_the_popularity_factor(train, truth):
     assert by_key(predictions, "raw_score") == approx(expected, abs=1e-6)
 
 
-def test_item_based_zero_weights_keep_negative_ones_out(spark, item_predictor, truth):
+def test_item_based_zero_weights_keep_negative_ones_out(spark, train, truth):
     open_gate = frame(spark, list(permutations(range(5), 2)), TWO_IDS)
-    predictions = materialize(item_predictor.predict(truth, open_gate))
+    predictions = materialize(predict_item_based(train, truth, open_gate))
     assert by_key(predictions, "raw_score") == approx([-5, 4.366025, 2.5, 2, 2], abs=1e-6)
     assert tuples(accuracy(predictions, truth)) == [(5, 5, 1, 1, 2, 1, 0, approx(1.968958))]
 
 
-def test_item_based_falls_back_behind_a_closed_gate(spark, item_predictor, truth):
-    predictions = item_predictor.predict(truth, frame(spark, [], TWO_IDS))
+def test_item_based_falls_back_behind_a_closed_gate(spark, train, truth):
+    predictions = predict_item_based(train, truth, frame(spark, [], TWO_IDS))
     assert by_key(predictions, "prediction") == [2, 2.75, 2.5, 2, 2]
 
 
