@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +49,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     run(get_session(), **arguments).show()
 
 
-def _predict(spark: SparkSession, **arguments: str | bool) -> DataFrame:
+def _predict(spark: SparkSession, options: dict, **arguments: str | bool) -> DataFrame:
     """Predict the test ratings; write sorted predictions and an accuracy report."""
-    return jobs.predict_ratings(spark, **arguments).report
+    return jobs.predict_ratings(spark, **arguments, **options).report
 
 
 def _watch(
@@ -95,6 +96,9 @@ def _parser() -> argparse.ArgumentParser:
     predict = command("predict", _predict)
     predict.add_argument("predictor", choices=list(jobs.PREDICTORS))
     add_paths(predict, "ratings_path", "test_path")
+    predict.add_argument(
+        "--options", type=json.loads, default={}, help='such as {"population": null} or {"k": 5}'
+    )
 
     add_paths(command("compare", jobs.compare_predictors), "ratings_path", "test_path")
     add_paths(command("candidate-quality", jobs.measure_candidates), "ratings_path", "pairs_path")

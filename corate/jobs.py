@@ -16,8 +16,8 @@ from corate.functions.structure import list_in_order
 from corate.operators import als, lsh, lsh_quality
 from corate.operators.cleaning import canonical_pairs, interactions, mean_ratings
 from corate.operators.evaluation import accuracy
-from corate.operators.item_cf import predict_item_based
-from corate.operators.jaccard import SIMILARITY_THRESHOLD
+from corate.operators.item_cf import N_KEPT, predict_item_based
+from corate.operators.jaccard import N_NEIGHBORS, SIMILARITY_THRESHOLD
 from corate.operators.matrix import KEY, RatingMatrix
 from corate.operators.pairs import ITEM_PAIR
 from corate.operators.user_cf import predict_user_based
@@ -52,26 +52,26 @@ class Outcome(NamedTuple):
     report: DataFrame
 
 
-def _user_based(holdout: Holdout) -> DataFrame:
-    predictions = predict_user_based(holdout.train, holdout.truth)
+def _user_based(holdout: Holdout, **options: float | None) -> DataFrame:
+    predictions = predict_user_based(holdout.train, holdout.truth, **options)
     return predictions.select(*KEY, "raw_score", "prediction", "used_fallback")
 
 
-def _item_based(holdout: Holdout) -> DataFrame:
+def _item_based(holdout: Holdout, n_neighbors: int = N_NEIGHBORS, k: int = N_KEPT) -> DataFrame:
     """Neighbours come from all ratings: that a key is rated is known, its held-out value is not."""
-    neighbors = materialize(lsh.hashed_neighbors(holdout.ratings))
-    predictions = predict_item_based(holdout.train, holdout.truth, neighbors)
+    neighbors = materialize(lsh.hashed_neighbors(holdout.ratings, n_neighbors))
+    predictions = predict_item_based(holdout.train, holdout.truth, neighbors, k)
     lists = neighbors.groupBy("item_id").agg(list_in_order("neighbor_id").alias("neighbors"))
     return holdout.ratings.attach(predictions, lists, "item", "left").selectExpr(
         *KEY, "prediction", "coalesce(neighbors, array()) AS neighbors"
     )
 
 
-def _model_based(holdout: Holdout) -> DataFrame:
-    return als.predict_model_based(holdout.train, holdout.truth)
+def _model_based(holdout: Holdout, **settings: float) -> DataFrame:
+    return als.predict_model_based(holdout.train, holdout.truth, als.AlsSettings(**settings))
 
 
-PREDICTORS: dict[str, Callable[[Holdout], DataFrame]] = {
+PREDICTORS: dict[str, Callable[..., DataFrame]] = {
     "user_based": _user_based,
     "item_based": _item_based,
     "model_based": _model_based,
@@ -86,7 +86,7 @@ def find_similar_items(
     threshold: float = SIMILARITY_THRESHOLD,
     scheme: MinHashScheme = SEARCH_SCHEME,
 ) -> DataFrame:
-    """Write the item pairs with similar audiences to ``pairs``, and return them."""
+    """Write the item pairs with similar audiences to ``pairs``."""
     rows = read_csv(spark, ratings_path, INTERACTIONS, _quarantine(output_path, "ratings", strict))
     pairs = lsh.similar_items(RatingMatrix(interactions(rows)), threshold, scheme)
     return write_similar_pairs(pairs, f"{output_path}/pairs")
@@ -116,10 +116,16 @@ def predict_ratings(
     test_path: str,
     output_path: str,
     strict: bool = False,
+    **options: float | None,
 ) -> Outcome:
-    """Predict the test ratings with one of ``PREDICTORS``; write ``predictions`` and ``report``."""
+    """Write one predictor's sorted ``predictions`` of the test ratings, and its ``report``.
+
+    The ``options`` are population, amplification and n_nearest for ``user_based``; n_neighbors and
+    k for ``item_based``; and n_factors, iterations, penalty and seed for ``model_based``.
+    """
     holdout = _read_holdout(spark, ratings_path, test_path, output_path, strict)
-    predictions = write_predictions(PREDICTORS[predictor](holdout), f"{output_path}/predictions")
+    predictions = PREDICTORS[predictor](holdout, **options)
+    predictions = write_predictions(predictions, f"{output_path}/predictions")
     report = write_table(accuracy(predictions, holdout.truth), f"{output_path}/report")
     return Outcome(predictions, report)
 
@@ -127,7 +133,7 @@ def predict_ratings(
 def compare_predictors(
     spark: SparkSession, ratings_path: str, test_path: str, output_path: str, strict: bool = False
 ) -> DataFrame:
-    """Run every predictor into a subfolder of its name, and return their reports side by side.
+    """Run every predictor into a subfolder of its name, and put their reports side by side.
 
     A restart skips the predictors that have finished, provided that the input is still the same.
     """
@@ -157,7 +163,7 @@ def compare_predictors(
 def load_rating_files(
     spark: SparkSession, ratings_path: str, output_path: str, strict: bool = False
 ) -> DataFrame:
-    """Add the files that are not loaded yet to the typed table ``ratings``, and return it."""
+    """Add the files that are not loaded yet to the typed table ``ratings``."""
     return load_rating_lines(read_lines(spark, ratings_path), output_path, strict=strict)
 
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import clamp, root_mean_square, rounded
 from corate.operators.cleaning import interactions
-from corate.operators.matrix import KEY, SIDES, RatingMatrix, Side, opposite
-from corate.operators.skew import HotKeys
+from corate.operators.matrix import KEY, SIDES, RatingMatrix, Side, attach_to_key, opposite
 from corate.storage import materialize
 
 # Within one plan the sweeps share their shuffles of the ratings. Between plans, lineage is cut.
@@ -18,10 +17,7 @@ def predict_from_means(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
 
     The score is user mean + item mean - global mean; an unknown or null id has the global mean.
     """
-    rows = requests
-    hot = HotKeys(requests, *KEY)
-    for side, column in zip(SIDES, KEY):
-        rows = hot.join(rows, matrix.means(side), [column], "left")
+    rows = matrix.with_means(requests, "left")
     basis = """CASE WHEN user_count > 0 AND item_count > 0 THEN 'both'
                     WHEN user_count > 0 THEN 'user'
                     WHEN item_count > 0 THEN 'item'
@@ -62,7 +58,7 @@ def predict_from_biases(
         users = fit("user", items)
 
     rows = interactions(requests).withColumn("mean", mean).where("mean IS NOT NULL")
-    rows = train.attach(train.attach(rows, users, "user", "left"), items, "item", "left")
+    rows = attach_to_key(rows, users, items, "left")
     return rows.fillna(0.0, ["user_bias", "item_bias"]).select(
         *KEY,
         rounded("user_bias").alias("user_bias"),

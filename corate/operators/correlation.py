@@ -9,7 +9,7 @@ from corate.functions.structure import computed_once
 from corate.operators.coratings import index_entries, pair_up, probe_pairs, with_sizes, with_tails
 from corate.operators.matrix import RatingMatrix, Side, opposite
 from corate.operators.pairs import PAIR, named_for
-from corate.operators.skew import balanced_join
+from corate.operators.skew import balanced_join, lookup_join
 from corate.storage import materialize
 
 # Every tail entry widens the joined rows, and each further one saves less.
@@ -105,7 +105,7 @@ class CorrelationIndex:
         """
         n_partners = weights.groupBy(F.expr("id_a AS id")).agg(F.expr("count(*) AS n_partners"))
         routes = materialize(
-            self.matrix.attach(asked, n_partners, self.side)
+            lookup_join(asked, n_partners, ["id"])
             .selectExpr("id", "via", "n_partners <= degree AS by_weight")
             .selectExpr("*", "IF(by_weight, id, via) AS start", "IF(by_weight, via, id) AS goal")
         )

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import TOLERANCE, finite_or_null
 from corate.operators.cleaning import HAS_KEY, interactions, mean_ratings, usable_ratings
-from corate.operators.matrix import KEY, SIDES
-from corate.operators.skew import HotKeys
+from corate.operators.matrix import KEY, SIDES, attach_to_key
 from corate.storage import materialize
 
 _DRAW_RANGE = 2**32
@@ -64,11 +63,10 @@ def audit_holdout(ratings: DataFrame, test: DataFrame) -> DataFrame:
 
     keys = materialize(per_key(ratings, "given").join(per_key(test, "test"), KEY, "full"))
     train = keys.where("given_rating IS NOT NULL AND n_test_rows IS NULL")
-    audit = keys.where("n_test_rows IS NOT NULL")
-    hot = HotKeys(audit, *KEY)
-    for side, column in zip(SIDES, KEY):
-        known = train.selectExpr(column, f"true AS {side}_in_train").distinct()
-        audit = hot.join(audit, known, [column], "left")
+    known = [
+        train.selectExpr(f"{side}_id", f"true AS {side}_in_train").distinct() for side in SIDES
+    ]
+    audit = attach_to_key(keys.where("n_test_rows IS NOT NULL"), *known, "left")
     return audit.selectExpr(
         *KEY,
         "n_test_rows",

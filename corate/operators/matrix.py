@@ -60,12 +60,21 @@ class RatingMatrix:
     def attach(
         self, rows: DataFrame, lookup: DataFrame, side: Side, how: str = "inner"
     ) -> DataFrame:
-        """``lookup_join`` on the common columns; ``lookup`` starts with an id of ``side``."""
+        """``lookup_join`` on the common columns, for rows that are skewed as the cells are.
+
+        The first column of ``lookup`` is an id of ``side``.
+        """
         keys = [name for name in lookup.columns if name in rows.columns]
         return self._hot.join(rows, lookup, keys, how, like=f"{side}_id")
 
     def with_means(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the count and mean of each row's user and item. ``inner`` drops unknown ids."""
-        for side in SIDES:
-            rows = self.attach(rows, self.means(side), side, how)
-        return rows
+        return attach_to_key(rows, self.means("user"), self.means("item"), how)
+
+
+def attach_to_key(
+    rows: DataFrame, per_user: DataFrame, per_item: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """``lookup_join`` on the user and on the item, for rows with a skew of their own."""
+    hot = HotKeys(rows, *KEY)
+    return hot.join(hot.join(rows, per_user, ["user_id"], how), per_item, ["item_id"], how)

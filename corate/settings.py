@@ -31,8 +31,8 @@ PROBED_ITEMS = Setting("spark.corate.probedItems", 1_000)
 # Graph contraction ends, and one task labels what is left, at this many links.
 LINKS_PER_TASK = Setting("spark.corate.linksPerTask", 200_000)
 
-# A user or item with more ratings is cut into shards while the factor model is fitted.
-RATINGS_PER_SHARD = Setting("spark.corate.ratingsPerShard", 250_000)
+# The ratings that one task of Spark's ALS may hold, and so the most that one id may have for it.
+RATINGS_PER_TASK = Setting("spark.corate.ratingsPerTask", 10_000_000)
 
 # Vectors in one leaf of the nearest-vector search.
 VECTORS_PER_LEAF = Setting("spark.corate.vectorsPerLeaf", 512)

@@ -25,3 +25,8 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def watch_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A stream of the Parquet files that arrive in ``path``, with the schema of table ``name``."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(path)

@@ -146,8 +146,8 @@ class ModelRefresh(StreamingJob):
         edits = self._store.merge(batch, version)
         for step, side in enumerate(SIDES, start=2 * version - 1):
             touched = edits.select(f"{side}_id").distinct()
-            cells = materialize(self._store.cells(matching=touched))
-            solved = self.models.load(before=step).solve(cells, side)
+            matrix = RatingMatrix(self._store.cells(matching=touched))
+            solved = self.models.load(before=step).solve(matrix, side)
             wanted = touched.selectExpr(f"'{side}' AS side", f"{side}_id AS id")
             self.models.upsert(wanted.join(solved, ["side", "id"], "left"), step)
 

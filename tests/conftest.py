@@ -7,6 +7,8 @@ from corate.plans.dataset import Dataset
 from tests import odd_tables
 from tests.support import DATASETS
 
+SHORT_RUN_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,10 +18,8 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.driver.memory", "6g")
-        .config(
-            "spark.driver.extraJavaOptions",
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        )
+        .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM)
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.ui.retainedExecutions", "20")
         .config("spark.ui.enabled", "false")
@@ -42,7 +42,7 @@ def strained(spark):
         "spark.corate.tileRows": 8,
         "spark.corate.probedItems": 5,
         "spark.corate.linksPerTask": 5,
-        "spark.corate.ratingsPerShard": 30,
+        "spark.corate.ratingsPerTask": 30,
         "spark.corate.vectorsPerLeaf": 4,
         "spark.corate.linesPerPart": 300,
     }.items():

@@ -159,6 +159,12 @@ def test_predict_command(spark, ratings_path, test_path, output, capsys):
     assert "3.0311" in capsys.readouterr().out
 
 
+def test_predict_command_takes_options(spark, ratings_path, test_path, output):
+    options = ["--options", '{"population": null}']
+    cli.main(["predict", "user_based", ratings_path, test_path, str(output), *options])
+    assert written_lines(output / "predictions")[0] == "1,0,1.666666667"
+
+
 def test_query_command(spark, odd_dir, output):
     cli.main(["query", "canonical_ratings", odd_dir, str(output)])
     result, quarantine = (

@@ -71,7 +71,7 @@ def test_merging_newest_first_and_twice_gives_the_same_table(data, tmp_path):
     store.start_from(data.cells())
     store.merge(changes.where("changed_at >= '2024-03-13'"))
     store.merge(changes)
-    assert store.merge(changes).isEmpty()
+    assert store.effects(store.merge(changes, version=3), version=3).isEmpty()
     table = store.states().where("NOT is_deleted").select(*KEY, "rating", "change_id")
     assert_same_table(table.toArrow(), run_sql(data.folder, MERGE_RATING_CHANGES))
     assert store.quarantine.read().count() == invalid_changes(changes).count() > 0

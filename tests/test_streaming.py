@@ -11,10 +11,11 @@ from corate import cli
 from corate.plans import streams, streams_sql
 from corate.plans.dataset import Dataset
 from corate.plans.dataset_sql import WINNERS
+from corate.sources.tables import watch_table
 from corate.stores.versioned import VersionedTable
 from corate.streaming.ratings import DailyChanges, RatingFiles
 from corate.streaming.similarity import SimilarItems
-from tests.support import CELLS, assert_same_table, frame, in_background, run_sql, sql_rows, tuples
+from tests.support import assert_same_table, frame, in_background, run_sql, sql_rows, tuples
 
 # For each job, a write of the last micro-batch. The job is stopped just after it, which is before
 # the batch's other writes and before Spark has marked the batch as done.
@@ -72,7 +73,7 @@ def test_a_resumed_model_equals_one_that_never_stopped(spark, resumed, odd_dir,
 def test_a_pair_leaves_the_table_when_audiences_drift_apart(spark, tmp_path):
     def deliver(*keys):
         frame(spark, [(*key, 3.0) for key in keys]).write.mode("append").parquet(f"{tmp_path}/in")
-        feed = spark.readStream.schema(CELLS).parquet(f"{tmp_path}/in")
+        feed = watch_table(spark, f"{tmp_path}/in", "ratings")
         return tuples(SimilarItems(spark, f"{tmp_path}/job").catch_up(feed))
 
     assert deliver((1, 10), (1, 11), (2, 12)) == [(10, 11, 1.0)]
