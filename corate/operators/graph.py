@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +55,7 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _label_in_one_task(links: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent: dict[int, int] = {}
 
         def root(node: int) -> int:
@@ -65,12 +65,12 @@ def _label_in_one_task(links: DataFrame) -> DataFrame:
             return node
 
         for batch in batches:
-            for a, b in batch.itertuples(index=False):
+            for a, b in zip(*batch.to_pydict().values()):
                 parent[root(a)] = root(b)
         if parent:
-            yield pd.DataFrame({"id": list(parent), "label": [root(node) for node in parent]})
+            yield pa.record_batch({"id": list(parent), "label": [root(node) for node in parent]})
 
-    return links.coalesce(1).mapInPandas(union_find, "id bigint, label bigint")
+    return links.coalesce(1).mapInArrow(union_find, "id bigint, label bigint")
 
 
 def similarity_groups(matrix: RatingMatrix, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:

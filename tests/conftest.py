@@ -37,6 +37,7 @@ def strained(spark):
     for key, value in {
         "spark.sql.shuffle.partitions": 4,
         "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.enabled": "false",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.corate.hotKeyRows": 12,
         "spark.corate.tileRows": 8,

@@ -2,14 +2,25 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 
 from corate.operators.graph import connected_labels, dense_core
-from corate.plans import similarity
 from corate.plans.dataset_sql import CELLS, SEEN
+from corate.plans.similarity import dense_rating_core, rating_graph_components, similar_item_groups
 from corate.plans.similarity_sql import SIMILAR_ITEMS_EXACT
-from tests.support import frame, matrix_of, sql_rows, tuples
+from tests.support import frame, in_background, matrix_of, sql_rows, tuples
+
+
+@pytest.fixture(scope="module")
+def runs(datasets):
+    def run(query, tables):
+        return tuples(query(tables.spark, tables.folder))
+
+    queries = (similar_item_groups, rating_graph_components, dense_rating_core)
+    cases = [(query, tables) for query in queries for tables in datasets.values()]
+    yield from in_background({case: partial(run, *case) for case in cases})
 
 
 def components(nodes, links):
@@ -30,14 +41,14 @@ def peeled(cells, min_degree):
         cells = kept
 
 
-def test_similar_item_groups(tables):
+def test_similar_item_groups(runs, tables):
     items = {item for _, item in sql_rows(tables.folder, f"WITH {SEEN} FROM seen")}
     groups = components(items, [row[:2] for row in sql_rows(tables.folder, SIMILAR_ITEMS_EXACT)])
     expected = sorted((item, min(group), len(group)) for item, group in groups.items())
-    assert tuples(similarity.similar_item_groups(tables.spark, tables.folder)) == expected
+    assert runs[similar_item_groups, tables].result() == expected
 
 
-def test_rating_graph_components(tables):
+def test_rating_graph_components(runs, tables):
     links = [
         (("user", u), ("item", i)) for u, i in sql_rows(tables.folder, f"WITH {SEEN} FROM seen")
     ]
@@ -45,13 +56,12 @@ def test_rating_graph_components(tables):
     for node, group in components({node for link in links for node in link}, links).items():
         items = [number for side, number in group if side == "item"]
         expected.append((*node, min(items), len(group) - len(items), len(items)))
-    found = similarity.rating_graph_components(tables.spark, tables.folder)
-    assert tuples(found) == sorted(expected)
+    assert runs[rating_graph_components, tables].result() == sorted(expected)
 
 
-def test_dense_rating_core(tables):
+def test_dense_rating_core(runs, tables):
     expected = peeled(sql_rows(tables.folder, f"WITH {CELLS} FROM cells"), 5)
-    found = tuples(similarity.dense_rating_core(tables.spark, tables.folder))
+    found = runs[dense_rating_core, tables].result()
     assert found == [(user, item, pytest.approx(rating)) for user, item, rating in expected]
 
 
