@@ -102,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add_paths(command("compare", jobs.compare_predictors), "ratings_path", "test_path")
     add_paths(command("candidate-quality", jobs.measure_candidates), "ratings_path", "pairs_path")
+    add_paths(command("audit", jobs.audit_files), "ratings_path", strict=False)
     add_paths(command("load-ratings", jobs.load_rating_files), "ratings_path")
     add_paths(command("load-pairs", jobs.load_pair_files), "pairs_path")
 

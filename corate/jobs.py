@@ -22,7 +22,7 @@ from corate.operators.matrix import KEY, RatingMatrix
 from corate.operators.pairs import ITEM_PAIR
 from corate.operators.user_cf import predict_user_based
 from corate.session import concurrently
-from corate.sources.csv_files import INTERACTIONS, PAIRS, RATINGS, read_csv
+from corate.sources.csv_files import INTERACTIONS, PAIRS, RATINGS, audit_lines, read_csv
 from corate.sources.sinks import publish, write_predictions, write_similar_pairs, write_table
 from corate.sources.text_files import read_lines
 from corate.storage import Folder, materialize
@@ -160,6 +160,12 @@ def compare_predictors(
     return spark.read.parquet(*reports).drop("fingerprint")
 
 
+def audit_files(spark: SparkSession, ratings_path: str, output_path: str) -> DataFrame:
+    """Write each rating file's counts of good and of malformed lines to ``audit``."""
+    audit = audit_lines(read_lines(spark, ratings_path), ["file"])
+    return write_table(audit, f"{output_path}/audit")
+
+
 def load_rating_files(
     spark: SparkSession, ratings_path: str, output_path: str, strict: bool = False
 ) -> DataFrame:

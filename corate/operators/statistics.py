@@ -44,13 +44,14 @@ def prior_means(matrix: RatingMatrix) -> DataFrame:
     The cells need a ``rated_at``.
     """
     rows = matrix.cells.withColumn("_time", F.unix_micros("rated_at"))
-    results = []
-    for side in SIDES:
+    results = {}
+    # A side with hot ids reads its input three times, so it goes first, straight from storage.
+    for side in sorted(SIDES, key=lambda side: not matrix.hot(side)):
         count, total = f"{side}_prior_n", f"{side}_total"
         totals = {count: "1", total: "rating"}
         rows = with_prior_totals(rows, f"{side}_id", "_time", totals, matrix.hot(side))
-        results += [count, f"try_divide({total}, {count}) AS {side}_prior_mean"]
-    return rows.selectExpr(*KEY, "rating", "rated_at", *results)
+        results[side] = [count, f"try_divide({total}, {count}) AS {side}_prior_mean"]
+    return rows.selectExpr(*KEY, "rating", "rated_at", *results["user"], *results["item"])
 
 
 def user_records(cells: DataFrame) -> DataFrame:

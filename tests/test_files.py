@@ -153,6 +153,12 @@ def test_similar_items_command(spark, ratings_path, output):
     assert written_lines(output / "pairs") == [f"0,1,{5 / 6}", "1,2,0.8", "1,3,0.8"]
 
 
+def test_audit_command(spark, ratings_path, output):
+    cli.main(["audit", ratings_path, str(output)])
+    audit = spark.read.parquet(f"{output}/audit").drop("file")
+    assert tuples(audit) == [(len(EXAMPLE) + 3, 2, 0, 1, 0, len(EXAMPLE), False)]
+
+
 def test_predict_command(spark, ratings_path, test_path, output, capsys):
     cli.main(["predict", "user_based", ratings_path, test_path, str(output)])
     assert written_lines(output / "predictions")[:4] == ["1,0,5.0", "1,1,5.0", "2,4,3.0", "4,0,0.0"]
