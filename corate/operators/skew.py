@@ -9,6 +9,7 @@ and it judges skew by input bytes, while the cost of a pair join lies in its out
 from collections.abc import Sequence
 from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -84,11 +85,18 @@ def is_hot(column: str, hot: Sequence) -> Column:
 
 
 def can_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from small input, and no generator has multiplied them since."""
+    return _has_small_input(rows) and "Generate " not in _optimized_plan(rows).toString()
+
+
+def _has_small_input(rows: DataFrame) -> bool:
     """Whether the stored bytes behind ``rows`` are within ``autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit < 0:
-        return False
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return limit >= 0 and int(str(_optimized_plan(rows).stats().sizeInBytes())) <= limit
+
+
+def _optimized_plan(rows: DataFrame) -> JavaObject:
+    return rows._jdf.queryExecution().optimizedPlan()
 
 
 def task_count(*inputs: DataFrame) -> int:
@@ -98,7 +106,7 @@ def task_count(*inputs: DataFrame) -> int:
     """
     partitions = SHUFFLE_PARTITIONS.of(inputs[0])
     cores = inputs[0].sparkSession.sparkContext.defaultParallelism
-    return cores if cores < partitions and all(map(can_broadcast, inputs)) else partitions
+    return cores if cores < partitions and all(map(_has_small_input, inputs)) else partitions
 
 
 def lookup_join(

@@ -84,7 +84,7 @@ class PairWeights(StreamingJob):
         self._weigh(materialize(affected), version)
 
     def _weigh(self, pairs: DataFrame, version: int) -> None:
-        items = pairs.selectExpr("explode(array(item_a, item_b)) AS item_id").distinct()
+        items = pairs.selectExpr("item_a AS item_id").union(pairs.select("item_b")).distinct()
         matrix = RatingMatrix(self._store.cells(matching=items))
         weights = pairs.join(weigh_pairs(pairs, matrix, "item"), ITEM_PAIR, "left")
         self._weights.commit(weights.fillna(0, ["n_common", "weight"]), version)

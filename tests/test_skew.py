@@ -61,6 +61,7 @@ def test_broadcasting_follows_the_sessions_threshold(spark):
     session = spark.newSession()
     table = materialize(session.range(100_000))
     assert can_broadcast(table)
+    assert not can_broadcast(table.selectExpr("explode(sequence(0L, id))"))
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1kb")
     assert not can_broadcast(table)
 
