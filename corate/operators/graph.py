@@ -1,10 +1,8 @@
 """Connected components and dense cores. Both iterate to their fixed point, without a limit."""
 
-from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from corate.operators.matrix import BOTH_ENDS, SIDES, RatingMatrix, Side, opposi
 from corate.operators.pairs import PAIR, mirrored
 from corate.operators.profiles import DistinctProfiles
 from corate.operators.skew import lookup_join
-from corate.settings import LINKS_PER_TASK
 from corate.storage import materialize
 
 _NODE = ["side", "id"]
@@ -24,27 +21,25 @@ _PASSES_PER_SHORTCUT = 12
 
 
 def connected_labels(links: DataFrame) -> DataFrame:
-    """(id, label) for each node that (id_a, id_b) ``links`` to another; one label per component.
+    """(id, label) for each node that (id_a, id_b) ``links`` to another; a label is one of the ids.
 
-    The graph is contracted at random (Boegeholz et al., 2020): every node takes the name of
-    whichever of itself and its neighbours hashes lowest. That shrinks even a long chain by a
-    constant factor, so the steps are logarithmic in number. Once the remaining links fit one
-    task, that task labels them.
+    The graph is contracted until no link is left (Boegeholz et al., 2020): every node takes the
+    name of whichever of itself and its neighbours ranks lowest. The first step ranks by id, which
+    collapses stars around their smallest node. Later steps rank by a fresh hash, which shrinks
+    even a long chain by a constant factor, so the steps are logarithmic in number.
     """
     links = _simplified(links)
     renamings = []
-    while links.count() > LINKS_PER_TASK.of(links):
-        salt = len(renamings)
-        lowest = f"min_by(id_b, xxhash64({salt}, id_b))"
-        own_is_lower = f"xxhash64({salt}, id_a) < min(xxhash64({salt}, id_b))"
-        names = mirrored(links).groupBy("id_a").agg(F.expr(f"IF({own_is_lower}, id_a, {lowest})"))
-        renamings.append(materialize(names.toDF("id", "name")))
-        links = _simplified(attach_to_both(links, renamings[-1]).select("name_a", "name_b"))
-
-    labels = materialize(_label_in_one_task(links))
+    while not links.isEmpty():
+        rank = f"xxhash64({len(renamings)}, name)" if renamings else "name"
+        choices = mirrored(links).selectExpr("id_a AS id", "explode(array(id_a, id_b)) AS name")
+        names = materialize(choices.groupBy("id").agg(F.expr(f"min_by(name, {rank}) AS name")))
+        links = _simplified(attach_to_both(links, names).select("name_a", "name_b"))
+        renamings.append(names)
+
+    labels = (renamings.pop() if renamings else links).toDF("id", "label")
     for names in reversed(renamings):
-        known = labels.withColumnRenamed("id", "name")
-        labelled = lookup_join(names, known, ["name"], "left")
+        labelled = lookup_join(names, labels.toDF("name", "label"), ["name"], "left")
         labels = materialize(labelled.selectExpr("id", "coalesce(label, name) AS label"))
     return labels
 
@@ -54,25 +49,6 @@ def _simplified(links: DataFrame) -> DataFrame:
     return materialize(proper.selectExpr("least(x, y)", "greatest(x, y)").toDF(*PAIR).distinct())
 
 
-def _label_in_one_task(links: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(*batch.to_pydict().values()):
-                parent[root(a)] = root(b)
-        if parent:
-            yield pa.record_batch({"id": list(parent), "label": [root(node) for node in parent]})
-
-    return links.coalesce(1).mapInArrow(union_find, "id bigint, label bigint")
-
-
 def similarity_groups(matrix: RatingMatrix, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """(item_id, group_id, group_size): items joined by any chain of similar audiences."""
     profiles = DistinctProfiles(matrix)
@@ -80,7 +56,7 @@ def similarity_groups(matrix: RatingMatrix, threshold: float = SIMILARITY_THRESH
     items = profiles.to_members(labels, "left").selectExpr(
         "member AS item_id", "coalesce(label, id) AS label"
     )
-    return _describe_components(items, "min(item_id) AS group_id", "count(*) AS group_size")
+    return describe_components(items, "min(item_id) AS group_id", "count(*) AS group_size")
 
 
 def rating_components(matrix: RatingMatrix) -> DataFrame:
@@ -98,7 +74,7 @@ def rating_components(matrix: RatingMatrix) -> DataFrame:
         sizes.selectExpr("'item'", "item_id", "item_id AS anchor")
     )
     nodes = matrix.attach(nodes, labels, "item", "left")
-    return _describe_components(
+    return describe_components(
         nodes.selectExpr("side", "id", "coalesce(label, anchor) AS label"),
         "min(id) FILTER (WHERE side = 'item') AS component",
         "count_if(side = 'user') AS n_users",
@@ -106,7 +82,7 @@ def rating_components(matrix: RatingMatrix) -> DataFrame:
     )
 
 
-def _describe_components(nodes: DataFrame, *aggregates: str) -> DataFrame:
+def describe_components(nodes: DataFrame, *aggregates: str) -> DataFrame:
     """Replace each node's ``label`` by aggregates over its component, which may be a giant."""
     nodes = materialize(nodes)
     components = nodes.groupBy("label").agg(*map(F.expr, aggregates))

@@ -28,9 +28,6 @@ TILE_ROWS = Setting("spark.corate.tileRows", 512)
 # Item-based prediction tries so many of a user's items one by one before it builds an index.
 PROBED_ITEMS = Setting("spark.corate.probedItems", 1_000)
 
-# Graph contraction ends, and one task labels what is left, at this many links.
-LINKS_PER_TASK = Setting("spark.corate.linksPerTask", 200_000)
-
 # The ratings that one task of Spark's ALS may hold, and so the most that one id may have for it.
 RATINGS_PER_TASK = Setting("spark.corate.ratingsPerTask", 10_000_000)
 

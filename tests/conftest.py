@@ -42,7 +42,6 @@ def strained(spark):
         "spark.corate.hotKeyRows": 12,
         "spark.corate.tileRows": 8,
         "spark.corate.probedItems": 5,
-        "spark.corate.linksPerTask": 5,
         "spark.corate.ratingsPerTask": 30,
         "spark.corate.vectorsPerLeaf": 4,
         "spark.corate.linesPerPart": 300,
