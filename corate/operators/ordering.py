@@ -39,7 +39,7 @@ def with_index(
     if hot is not None and not hot:
         return numbered(rows, keys)
     large = rows if hot is None else rows.where(is_hot(keys[0], hot))
-    ranged = _cut_into_ranges(large, [*keys, *order])
+    ranged = cut_into_ranges(large, [*keys, *order])
     indexed = _shift(numbered(ranged, [*keys, "_range"]), ranged, keys, {"index": "1"})
     indexed = indexed.select(*rows.columns, "index")
     if hot is None:
@@ -65,14 +65,14 @@ def with_prior_totals(
         return summed(rows, [key])
     # The hash lets a range end amid rows of equal time. Those must not count for each other,
     # so their part of the shift is taken back.
-    ranged = _cut_into_ranges(rows.where(is_hot(key, hot)), [key, time, F.hash(*rows.columns)])
+    ranged = cut_into_ranges(rows.where(is_hot(key, hot)), [key, time, F.hash(*rows.columns)])
     shifted = _shift(summed(ranged, [key, "_range"]), ranged, [key], totals)
     taken_back = {name: f"-({value})" for name, value in totals.items()}
     large = _shift(shifted, ranged, [key, time], taken_back).drop("_range")
     return summed(rows.where(~is_hot(key, hot)), [key]).unionByName(large)
 
 
-def _cut_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def cut_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """Add ``_range``. It is stored, because Spark draws new boundaries for every evaluation."""
     ranged = rows.repartitionByRange(task_count(rows), *order)
     return materialize(ranged.withColumn("_range", F.spark_partition_id()))

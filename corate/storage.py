@@ -98,6 +98,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         root.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files at its end, not at some later garbage collection.
+
+    Meant for a block whose results are stored, so that its shuffles are never read again.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(key, before)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a Parquet table in a ``scratch_folder``.
 
