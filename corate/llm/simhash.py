@@ -4,13 +4,15 @@ Copies collapse into one fingerprint before anything is compared, so a group of
 search one row.
 """
 
+from itertools import islice, repeat
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from corate.llm.batches import each_list
-from corate.llm.corpus import DOC_KEY, keyed, plain_words, whole_rows
+from corate.llm.corpus import DOC_KEY, keyed, whole_rows
 from corate.llm.hamming import spanning_links
 from corate.operators.graph import connected_labels, describe_components
 from corate.operators.skew import lookup_join
@@ -18,6 +20,7 @@ from corate.storage import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
+HASH_SEED = 42
 
 _SHINGLES_AT_ONCE = 1 << 15
 
@@ -25,17 +28,17 @@ _SHINGLES_AT_ONCE = 1 << 15
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The key, ``doc_id`` and 64-bit ``fingerprint`` of each row.
 
-    A bit is set if it is set in over half of the XXH64 hashes of the shingles, repeats included. A
-    text that is too short for a shingle is one shingle. A text without words has fingerprint 0.
+    Words are parted by ASCII white space, and have A to Z in lower case. A bit is set if it is set
+    in over half of the XXH64 hashes of the shingles, repeats included. A text that is too short for
+    a shingle is one shingle. A text without words has fingerprint 0.
     """
-    starts = f"sequence(1, greatest(size(words) - {shingle_words - 1}, 1))"
-    shingle = f"concat_ws(' ', slice(words, start, {shingle_words}))"
-    hashes = F.expr(f"transform({starts}, start -> IF(size(words) = 0, 0L, xxhash64({shingle})))")
-    return (
-        keyed(docs)
-        .withColumn("words", plain_words("text"))
-        .select(*DOC_KEY, "doc_id", F.arrow_udf(_majorities, "bigint")(hashes).alias("fingerprint"))
-    )
+
+    @F.arrow_udf("bigint")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return pa.array((_fingerprint(text.as_py(), shingle_words) for text in texts), pa.int64())
+
+    printed = fingerprint(F.col("text").cast("binary")).alias("fingerprint")
+    return keyed(docs).select(*DOC_KEY, "doc_id", printed)
 
 
 def near_duplicate_groups(
@@ -68,11 +71,11 @@ def drop_near_duplicates(
     return kept.dropDuplicates(DOC_KEY).select("row.*")
 
 
-def _majorities(hashes: pa.Array) -> pa.Array:
-    return pa.array(map(_majority, each_list(hashes)), pa.int64())
-
-
-def _majority(hashes: np.ndarray) -> int:
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    words = text.lower().split()
+    width = min(shingle_words, len(words))
+    shingles = map(b" ".join, zip(*(islice(words, place, None) for place in range(width))))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
     votes = np.zeros(64, np.int64)
     for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
         bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
