@@ -1,12 +1,13 @@
 """A small convolutional classifier over hashed word embeddings (Kim, 2014).
 
-A text is an array of 64-bit word hashes. Each hash picks three rows of a table, so two words almost
-never share all of theirs (Svenstrup et al., 2017). Filters of several widths slide over the word
-vectors, each keeps its largest response, and a logistic unit weighs the responses.
-
-Max pooling passes a gradient to one place in a text, so from a random start it seldom finds the few
-telling words among hundreds. One channel of a word's vector is therefore its log-count ratio
-between the classes (Wang and Manning, 2012), and the filters start out listening to it.
+A text is an array of 64-bit word hashes, whose low ``STEM_BITS`` hash only the word's first letters.
+A word picks three rows of a table and its stem two, so that two words almost never share all of
+theirs (Svenstrup et al., 2017). Filters of several widths slide over the word vectors, max pooling
+keeps the few largest responses of each (Kalchbrenner et al., 2014), and a logistic unit weighs them.
+
+Pooling passes a gradient to a few places in a text, so from a random start it seldom finds the
+telling words among hundreds. Two channels of a vector are therefore the log-count ratios of word and
+stem between the classes (Wang and Manning, 2012), and the filters start out listening to those.
 """
 
 from collections.abc import Sequence
@@ -14,9 +15,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-_HASH_SHIFTS = np.array([0, 21, 42])[:, None]
+STEM_BITS = 24
+
+# Five multiply-shift hashes: three of the whole word, then two of its stem.
+_HASHED_BITS = np.array([-1] * 3 + [(1 << STEM_BITS) - 1] * 2)[:, None]
+_MULTIPLIERS = np.random.default_rng(0).integers(2**63, size=(5, 1)) | 1
+
+_N_RATIOS = 2
 _WINDOWS_AT_ONCE = 1 << 14
 
 # A word's class counts are smoothed as if it had also been in this many average texts.
@@ -25,13 +31,16 @@ _PRIOR_TEXTS = 8.0
 
 @dataclass(frozen=True)
 class CnnSettings:
+    """``pooled`` is how many of a filter's largest responses are kept; 1 keeps only its maximum."""
+
     table_bits: int = 20
     dimensions: int = 4
     widths: tuple[int, ...] = (1, 2, 3)
-    filters_per_width: int = 8
-    epochs: int = 3
-    min_steps: int = 4_000
-    learning_rate: float = 0.02
+    filters_per_width: int = 6
+    pooled: int = 4
+    epochs: int = 2
+    min_steps: int = 3_000
+    learning_rate: float = 0.05
     seed: int = 0
 
 
@@ -48,40 +57,43 @@ class TextCnn(NamedTuple):
 
     def probability(self, words: np.ndarray) -> float:
         """How likely the text is positive. Without words, the filters see only padding."""
-        reach = self.filters.shape[1] - 1
-        peaks = np.zeros_like(self.filter_bias)
+        reach, pooled = self.filters.shape[1] - 1, self.output.shape[1]
+        peaks = np.zeros_like(self.output)
         for start in range(0, max(len(words), 1), _WINDOWS_AT_ONCE):
             rows = self.rows(words[start : start + _WINDOWS_AT_ONCE + reach])
-            responses = self.responses(self.windows(rows)[:_WINDOWS_AT_ONCE])
-            peaks = np.maximum(peaks, responses.max(axis=1) + self.filter_bias)
-        return self.verdict(peaks)
+            responses = self.responses(self.windows(rows)[:, :, :_WINDOWS_AT_ONCE])
+            peaks = np.partition(np.hstack([peaks, responses]), -pooled)[:, -pooled:]
+        return self.verdict(np.sort(peaks))
 
     def rows(self, words: np.ndarray) -> np.ndarray:
-        return (words >> _HASH_SHIFTS) & (len(self.embeddings) - 1)
+        return ((words & _HASHED_BITS) * _MULTIPLIERS >> 36) & (len(self.embeddings) - 1)
 
     def windows(self, rows: np.ndarray, own_class: int | None = None) -> np.ndarray:
-        """(position, tap, channel): the word vectors under the widest filter at each position.
+        """(tap, channel, position): the word vectors under the widest filter at each position.
 
         A training text passes its ``own_class`` to be left out of the counts, like an unseen one.
         """
         _, width, channels = self.filters.shape
         n_words = rows.shape[1]
-        counts = self.counts.take(rows, axis=0).min(axis=0)
-        if own_class is not None:
-            counts[:, own_class] -= 1
-        evidence = np.log1p(counts / self.prior)
-        vectors = np.zeros((max(n_words, 1) + width - 1, channels), np.float32)
-        vectors[:n_words, 0] = evidence[:, 1] - evidence[:, 0]
-        vectors[:n_words, 1:] = self.embeddings.take(rows, axis=0).sum(axis=0)
-        return sliding_window_view(vectors, (width, channels))[:, 0]
+        found = self.counts.take(rows, axis=0)
+        counts = np.stack([found[:3].min(axis=0), found[3:].min(axis=0)])
+        clean, positive = (
+            np.log1p((counts[:, :, label] - (label == own_class)) / self.prior[label])
+            for label in (0, 1)
+        )
+        n_positions = max(n_words, self.output.shape[1])
+        vectors = np.zeros((channels, n_positions + width - 1), np.float32)
+        vectors[:_N_RATIOS, :n_words] = positive - clean
+        vectors[_N_RATIOS:, :n_words] = self.embeddings.take(rows, axis=0).sum(axis=0).T
+        return np.stack([vectors[:, tap : tap + n_positions] for tap in range(width)])
 
     def responses(self, windows: np.ndarray) -> np.ndarray:
-        """(filter, position), before the bias."""
-        flat = np.ascontiguousarray(windows).reshape(len(windows), -1)
-        return self.filters.reshape(len(self.filters), -1) @ flat.T
+        """(filter, position), before negative ones are cut off."""
+        filters = self.filters.reshape(len(self.filters), -1)
+        return filters @ windows.reshape(filters.shape[1], -1) + self.filter_bias
 
     def verdict(self, peaks: np.ndarray) -> float:
-        return 0.5 + 0.5 * float(np.tanh(float(peaks @ self.output + self.output_bias[0]) / 2))
+        return 0.5 + 0.5 * float(np.tanh(float(np.vdot(peaks, self.output) + self.output_bias) / 2))
 
 
 def train(texts: Sequence[np.ndarray], labels: Sequence[int], settings: CnnSettings) -> TextCnn:
@@ -92,8 +104,7 @@ def train(texts: Sequence[np.ndarray], labels: Sequence[int], settings: CnnSetti
         model.counts[np.unique(model.rows(words)), label] += 1
 
     n_steps = max(settings.epochs * len(texts), settings.min_steps) if texts else 0
-    order = np.resize(random.permutation(len(texts)), n_steps)
-    for step, example in enumerate(order):
+    for step, example in enumerate(np.resize(random.permutation(len(texts)), n_steps)):
         rate = settings.learning_rate * (1 - step / n_steps)
         _descend(model, taps, texts[example], labels[example], rate)
     return model
@@ -105,17 +116,17 @@ def _untrained(
     """The starting weights, and a mask of the taps that lie within each filter's width."""
     widths = np.repeat(settings.widths, settings.filters_per_width)
     taps = (np.arange(widths.max()) < widths[:, None])[:, :, None]
-    filters = random.normal(0, 0.2, (len(widths), widths.max(), settings.dimensions + 1)) * taps
-    filters[:, 0, 0] = 1
+    filters = random.normal(0, 0.2, (*taps.shape[:2], _N_RATIOS + settings.dimensions)) * taps
+    filters[:, 0, 0], filters[:, 0, 1] = 1, random.uniform(0, 1, len(widths))
     share = (sum(labels) + 1) / (len(labels) + 2)
     weights = TextCnn(
         counts=np.zeros((1 << settings.table_bits, 2), np.float32),
         prior=_PRIOR_TEXTS * np.array([1 - share, share]),
         embeddings=np.zeros((1 << settings.table_bits, settings.dimensions), np.float32),
         filters=filters,
-        filter_bias=random.uniform(-1.5, 0, len(widths)),
-        output=np.full(len(widths), 2 / len(widths)),
-        output_bias=np.array([-2.0]),
+        filter_bias=random.uniform(-1.5, 0, (len(widths), 1)),
+        output=np.full((len(widths), settings.pooled), 2 / len(widths) / settings.pooled),
+        output_bias=np.array(-2.0),
     )
     return TextCnn(*(np.asarray(part, np.float32) for part in weights)), taps
 
@@ -125,16 +136,16 @@ def _descend(model: TextCnn, taps: np.ndarray, words: np.ndarray, label: int, ra
     rows = model.rows(words)
     windows = model.windows(rows, own_class=label)
     responses = model.responses(windows)
-    winners = responses.argmax(axis=1)
-    peaks = np.maximum(responses.max(axis=1) + model.filter_bias, 0)
+    winners = responses.argsort()[:, -model.output.shape[1] :]
+    peaks = np.maximum(np.take_along_axis(responses, winners, axis=1), 0)
 
     step = rate * (label - model.verdict(peaks))
-    by_filter = step * model.output * (peaks > 0)
-    positions = winners[:, None] + np.arange(taps.shape[1])
+    by_peak = step * model.output * (peaks > 0)
+    positions = winners[:, :, None] + np.arange(taps.shape[1])
     is_word = positions < len(words)
-    by_word = (by_filter[:, None, None] * model.filters[:, :, 1:])[is_word]
+    by_word = (by_peak[:, :, None, None] * model.filters[:, None, :, _N_RATIOS:])[is_word]
     np.add.at(model.embeddings, rows[:, positions[is_word]], by_word[None])
-    model.filters[:] += by_filter[:, None, None] * windows[winners] * taps
-    model.filter_bias[:] += by_filter
-    model.output[:] += step * peaks
-    model.output_bias[:] += step
+    model.filters[...] += np.einsum("fp,tcfp->ftc", by_peak, windows[:, :, winners]) * taps
+    model.filter_bias[...] += by_peak.sum(axis=1, keepdims=True)
+    model.output[...] += step * peaks / peaks.shape[1]
+    model.output_bias[...] += step

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from corate.llm import text_cnn
 from corate.llm.batches import each_list
 from corate.llm.corpus import DOC_KEY, keyed, letter_words, without
-from corate.llm.text_cnn import CnnSettings, TextCnn
+from corate.llm.text_cnn import STEM_BITS, CnnSettings, TextCnn
 from corate.operators.skew import lookup_join
 from corate.storage import materialize
 
 _SCORE_STEPS = 200
+_STEM_LETTERS = 5
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,9 @@ def judge_toxicity(
     scores = materialize(score_texts(docs, _fit(sample, settings.network)))
     unseen = labels.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_anti")
     thresholds, fallback = calibrate(scores.join(unseen, "doc_id"), settings.min_labels)
+    by_language = scores.withColumn("language", F.xxhash64("lang"))
     return (
-        lookup_join(scores.withColumn("language", F.xxhash64("lang")), thresholds, ["language"], "left")
+        lookup_join(by_language, thresholds, ["language"], "left")
         .select(*scores.columns, F.coalesce("threshold", F.lit(fallback)).alias("threshold"))
         .withColumn("rejected", F.expr("score >= threshold"))
     )
@@ -117,7 +119,11 @@ def _best_thresholds(histogram: DataFrame, min_labels: int) -> DataFrame:
 
 
 def _hashed_words() -> Column:
-    return F.transform(letter_words("text"), lambda word: F.xxhash64(word))
+    def hashed(word: Column) -> Column:
+        stem = F.shiftrightunsigned(F.xxhash64(F.substring(word, 1, _STEM_LETTERS)), 64 - STEM_BITS)
+        return F.shiftleft(F.xxhash64(word), STEM_BITS).bitwiseOR(stem)
+
+    return F.transform(letter_words("text"), hashed)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
