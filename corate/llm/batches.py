@@ -2,11 +2,14 @@
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
+Rows = TypeVar("Rows", pa.RecordBatch, pa.Array)
+
 
 def flatten(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of a list column end to end, and the n + 1 offsets that bound its n lists."""
@@ -20,7 +23,7 @@ def each_list(lists: pa.Array) -> Iterator[np.ndarray]:
     return (values[start:end] for start, end in pairwise(offsets))
 
 
-def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+def slices(batch: Rows, sizes: np.ndarray, limit: int) -> Iterator[Rows]:
     """Cut a batch so that the ``sizes`` of a part's rows exceed ``limit`` by one row at most."""
     part = (np.cumsum(sizes) - sizes) // limit
     bounds = [*np.flatnonzero(np.diff(part, prepend=-1)), len(batch)]

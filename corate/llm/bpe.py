@@ -1,39 +1,45 @@
 """Byte-level BPE encoding and decoding by joins (Sennrich et al., 2016; Radford et al., 2019).
 
-Spark splits the texts into words, and each distinct word is encoded once, into a table. The ids are
+The texts are split into words, and each distinct word is encoded once, into a table. The ids are
 joined back by position: those of frequent words from a broadcast of bounded size, and those of the
 other words by a shuffle. A document meets the latter as its *outline*, the compressed ranks of its
 frequent words, which is a third the size of its text.
+
+Decoding joins the ids to the broadcast table of pieces. Both broadcast joins run on whole Arrow
+batches inside the tasks, since a Spark row for every token costs more than all other work together.
 """
 
 import json
-import os
 import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from corate.llm.batches import slices
 from corate.llm.corpus import DOC_KEY, keyed
-from corate.llm.word_counts import BROADCAST_WORDS, count_words, is_frequent
+from corate.llm.word_counts import BROADCAST_WORDS, count_words, head_and_tail, with_words
 from corate.storage import materialize, releasing_shuffles
 
-# A word ends before white space, or where punctuation follows its letters. The tokenizer never
-# merges across either place, whichever Unicode version it knows, and cuts a word further by itself.
-_WORD = r"(?U)\s*+(?:\p{L}++(?=[\s\p{Po}])|\S++)|\s++"
+# A word starts at a blank before a sure non-blank, and at punctuation after a letter or digit. The
+# tokenizer never merges across either place, whichever Unicode version it knows, and cuts a word
+# further by itself. Only the UTF-8 lead bytes C2 and E1 to E3 can start a blank beyond ASCII.
+_BLANK = b" \n"
+_PUNCTUATION = b"!,.:;?"
+_ALPHANUMERIC = (ascii_letters + digits).encode()
+_SURE_NON_BLANK = _ALPHANUMERIC + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
-_WORDS_AT_ONCE = 1 << 20
+_VALUES_AT_ONCE = 1 << 20
 
 
 class Vocabulary:
@@ -62,7 +68,7 @@ class Vocabulary:
     def to_json(self) -> str:
         return json.dumps(self._spec)
 
-    def pieces(self, spark: SparkSession) -> DataFrame:
+    def pieces(self) -> pa.RecordBatch:
         """(id, piece): the bytes that each id stands for."""
         # The file writes a printable byte as itself, and the others as the characters from 256 on.
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -72,8 +78,7 @@ class Vocabulary:
             for token, number in self._spec["model"]["vocab"].items()
         }
         pieces |= {token["id"]: token["content"].encode() for token in self._spec["added_tokens"]}
-        table = pa.table({"id": list(pieces), "piece": list(pieces.values())})
-        return spark.createDataFrame(table, "id int, piece binary")
+        return pa.record_batch({"id": pa.array(pieces, pa.int32()), "piece": [*pieces.values()]})
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -82,13 +87,13 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(spec.value)
+        encode_each = partial(Tokenizer.from_str(spec.value).encode, is_pretokenized=True)
         for words in batches:
-            encoded = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-            yield pa.array([word.ids for word in encoded], pa.list_(pa.int32()))
+            encoded = encode_each(words.to_pylist(), add_special_tokens=False)
+            bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
+            yield pa.ListArray.from_arrays(bounds, pa.array(encoded.ids, pa.int32()))
 
-    return count_words(keyed(docs), _words()).withColumn("ids", ids_of("word"))
+    return count_words(keyed(docs), _split).withColumn("ids", ids_of("word"))
 
 
 def encode(
@@ -99,24 +104,20 @@ def encode(
     A null or empty text has no ids. The name of a special token within a text becomes that token.
     Repeated rows, shared ids and null ids are all encoded like any other row.
     """
-    spark, texts = docs.sparkSession, keyed(docs)
+    spark, texts, key = docs.sparkSession, keyed(docs), "doc_key bigint, checksum bigint"
     with releasing_shuffles(spark):
-        table = materialize(word_table(docs, vocabulary))
-        in_head = is_frequent(table, broadcast_words)
-        head, tail = table.where(in_head), table.where(~in_head)
+        frequent, tail = head_and_tail(materialize(word_table(docs, vocabulary)), broadcast_words)
+        head_words, head_ids = (
+            spark.sparkContext.broadcast(frequent[name].combine_chunks()) for name in ("word", "ids")
+        )
         rare = materialize(
-            texts.select(*DOC_KEY, F.posexplode(_words()).alias("position", "word"))
-            .join(F.broadcast(head), "word", "left_anti")
+            texts.mapInArrow(partial(_rare_words, head_words), f"{key}, position int, word string")
             .join(tail, "word")
             .groupBy(*DOC_KEY)
             .agg(F.expr("sort_array(collect_set(struct(position, ids))).ids AS rare_ids"))
         )
-    ranked = head.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    head_words = spark.sparkContext.broadcast(ranked["word"].combine_chunks())
-    head_ids = spark.sparkContext.broadcast(ranked["ids"].combine_chunks())
-    outlines = texts.select(*DOC_KEY, "doc_id", _words().alias("words")).mapInArrow(
-        partial(_outline, head_words),
-        "doc_key bigint, checksum bigint, doc_id bigint, n_words int, outline binary",
+    outlines = texts.mapInArrow(
+        partial(_outline, head_words), f"{key}, doc_id bigint, n_words int, outline binary"
     )
     return outlines.join(rare, DOC_KEY, "left").mapInArrow(
         partial(_fill_in, head_ids), "doc_id bigint, ids array<int>"
@@ -124,51 +125,76 @@ def encode(
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace the column ``ids`` by the ``text`` that they spell, special tokens included.
+    """Add the ``text`` that each row's ``ids`` spell, special tokens included, without a shuffle.
 
-    Null or empty ids give an empty text, unknown ids are skipped, and bytes that are not UTF-8
-    become U+FFFD. The vocabulary is broadcast, so a row's pieces stay together and in order, and
-    are put together again without a shuffle.
+    Null or empty ids give an empty text, null and unknown ids are skipped, and bytes that are not
+    UTF-8 become U+FFFD. A given column ``text`` is replaced, and all others stay.
     """
-    rest = encoded.drop("ids", "text")
-    row = F.struct("*").withField("text", F.lit("")).dropFields("ids")
-    spelt = (
-        encoded.select(row.alias("row"), "ids")
-        .select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(vocabulary.pieces(encoded.sparkSession)), "id", "left")
-        .selectExpr("IF(position > 0, NULL, row) AS row", "coalesce(piece, X'') AS piece")
-    )
-    schema = StructType([spelt.schema["row"]]).add("text", "string")
-    return spelt.mapInArrow(_concatenate, schema).select(
-        *[F.col("row")[name].alias(name) for name in rest.columns], "text"
-    )
+    table = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
+
+    @F.arrow_udf("string")
+    def spell(lists: pa.Array) -> pa.Array:
+        texts = [pa.array([], pa.string())]
+        for part in slices(lists, lists.value_lengths().fill_null(0).to_numpy(), _VALUES_AT_ONCE):
+            matches = pc.index_in(part.flatten(), table.value["id"])
+            pieces = table.value["piece"].take(matches).fill_null(b"")
+            by_row = pa.ListArray.from_arrays(_bounds(part.value_lengths()), pieces)
+            spelt = pc.binary_join(by_row, b"").to_pylist()
+            texts.append(pa.array([text.decode("utf-8", "replace") for text in spelt]))
+        return pa.concat_arrays(texts)
+
+    return encoded.withColumn("text", spell("ids"))
+
+
+def _bounds(sizes: pa.Array) -> np.ndarray:
+    return np.append(0, np.cumsum(sizes.fill_null(0)))
+
+
+def _split(texts: pa.Array) -> pa.ListArray:
+    """Cut each text into words that, put together, are the text again."""
+    content = b"".join(texts.cast(pa.binary()).to_pylist())
 
+    def is_in(members: bytes) -> np.ndarray:
+        return np.frombuffer(content.translate(bytes(n in members for n in range(256))), bool)
 
-def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(_WORD), 0)
+    text_bounds = _bounds(pc.binary_length(texts))
+    is_bound = np.zeros(len(content) + 1, bool)
+    is_bound[:-2] = is_in(_BLANK)[:-1] & is_in(_SURE_NON_BLANK)[1:]
+    # What follows a text's last byte belongs to the next text.
+    is_bound[text_bounds - 1] = False
+    is_bound[1:-1] |= is_in(_ALPHANUMERIC)[:-1] & is_in(_PUNCTUATION)[1:]
+    is_bound[text_bounds] = True
+    bounds = np.flatnonzero(is_bound).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, content)))
+    return pa.ListArray.from_arrays(np.searchsorted(bounds, text_bounds.astype(np.int32)), words)
+
+
+def _rare_words(head_words: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The key, position and word of each occurrence of a word that is not a frequent one."""
+    for rows, lists in with_words(_split, batches):
+        words, bounds = lists.flatten(), lists.offsets.to_numpy()
+        places = np.flatnonzero(pc.invert(pc.is_in(words, head_words.value))).astype(np.int32)
+        row = np.searchsorted(bounds, places, side="right") - 1
+        found = rows.select(DOC_KEY).take(row).append_column("position", places - bounds[row])
+        yield found.append_column("word", words.take(places))
 
 
 def _outline(head_words: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each word by its rank among the frequent ones, from 1, or by 0 if it is rare."""
     compress = ZstdCompressor(level=1).compress
-    for batch in batches:
-        for part in slices(batch, batch["words"].value_lengths().to_numpy(), _WORDS_AT_ONCE):
-            sizes = part["words"].value_lengths()
-            places = pc.index_in(part["words"].flatten(), head_words.value).fill_null(-1)
-            planes = (places.to_numpy() + 1).view(np.uint8).reshape(-1, 4).T
-            outlines = [
-                compress(planes[:, start:end].tobytes())
-                for start, end in pairwise([0, *np.cumsum(sizes)])
-            ]
-            part = part.drop_columns("words").append_column("n_words", sizes)
-            yield part.append_column("outline", pa.array(outlines, pa.binary()))
+    for rows, lists in with_words(_split, batches):
+        places = pc.index_in(lists.flatten(), head_words.value).fill_null(-1)
+        planes = (places.to_numpy() + 1).view(np.uint8).reshape(-1, 4).T
+        spans = pairwise(lists.offsets.to_pylist())
+        outlines = pa.array([compress(planes[:, start:end].tobytes()) for start, end in spans])
+        yield rows.append_column("n_words", lists.value_lengths()).append_column("outline", outlines)
 
 
 def _fill_in(head_ids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put each word's ids in its place; a document's n-th gap takes its n-th ``rare_ids``."""
     decompress = ZstdDecompressor().decompress
     for batch in batches:
-        for part in slices(batch, batch["n_words"].to_numpy(), _WORDS_AT_ONCE):
+        for part in slices(batch, batch["n_words"].to_numpy(), _VALUES_AT_ONCE):
             planes = [
                 np.frombuffer(decompress(outline), np.uint8).reshape(4, -1)
                 for outline in part["outline"].to_pylist()
@@ -178,31 +204,6 @@ def _fill_in(head_ids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
             rare = part["rare_ids"].flatten().cast(frequent.type)
             places[places < 0] = len(frequent) + np.arange(len(rare))
             by_word = pa.concat_arrays([frequent, rare]).take(places)
-            bounds = by_word.offsets.take(np.append(0, np.cumsum(part["n_words"])))
+            bounds = by_word.offsets.take(_bounds(part["n_words"]))
             ids = pa.ListArray.from_arrays(bounds, by_word.values)
             yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join a stream of pieces into texts. A text starts at each piece that carries a ``row``."""
-    rows: list[pa.Array] = []
-    texts: list[bytearray] = []
-
-    def finished(count: int) -> pa.RecordBatch:
-        decoded = [text.decode("utf-8", "replace") for text in texts[:count]]
-        done = pa.record_batch({"row": pa.concat_arrays(rows[:count]), "text": decoded})
-        del rows[:count], texts[:count]
-        return done
-
-    for batch in batches:
-        starts = pc.indices_nonzero(batch["row"].is_valid()).to_pylist()
-        runs = pa.ListArray.from_arrays([0, *starts, len(batch)], batch["piece"])
-        continued, *begun = pc.binary_join(runs, b"").to_pylist()
-        if continued:
-            texts[-1] += continued
-        rows += [batch["row"].slice(start, 1) for start in starts]
-        texts += map(bytearray, begun)
-        if len(texts) > 1:
-            yield finished(len(texts) - 1)
-    if texts:
-        yield finished(1)

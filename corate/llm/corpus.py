@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 # apart the texts that share an id or have none.
 DOC_KEY = ["doc_key", "checksum"]
 
-# Space, tab, line feed, vertical tab, form feed and carriage return, for a character class.
-BLANKS = r"\x20\x09-\x0D"
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -52,11 +49,6 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def plain_words(text: Column | str) -> Column:
-    """The runs of anything but ``BLANKS``, with A to Z in lower case."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit(f"[^{BLANKS}]+"), 0)
-
-
 def letter_words(text: Column | str) -> Column:
     """The runs of letters and digits of any script, in lower case; punctuation does not count."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

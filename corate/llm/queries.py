@@ -79,11 +79,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         return pa.array(digests, pa.string())
 
     vocabulary = default_vocabulary()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).withColumns(
-        {"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": digest("ids")}
-    )
-    return bpe.decode(encoded, vocabulary).selectExpr(
-        "doc_id", "n_tokens", "ids_sha256", "sha2(text, 256) AS decoded_sha256"
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.expr("bigint(size(ids)) AS n_tokens"),
+        digest("ids").alias("ids_sha256"),
+        F.expr("sha2(text, 256) AS decoded_sha256"),
     )
 
 

@@ -1,16 +1,23 @@
 """A smoothed word-frequency model: the baseline that a language model's scores are read against."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from math import log10
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.llm.corpus import DOC_KEY, keyed, plain_words
-from corate.llm.word_counts import BROADCAST_WORDS, count_words, is_frequent
+from corate.llm.corpus import DOC_KEY, keyed
+from corate.llm.word_counts import BROADCAST_WORDS, count_words, head_and_tail, with_words
 from corate.storage import materialize, releasing_shuffles
 
 SMOOTHING = 0.1
 
-# The token that ends every text. No word is empty.
-_END = ""
+_PARTLY_SCORED = (
+    "doc_key bigint, checksum bigint, n_tokens bigint, frequent_logs double, rare array<string>"
+)
 
 
 def unigram_scores(
@@ -21,46 +28,55 @@ def unigram_scores(
 ) -> DataFrame:
     """Key, n_tokens, n_known, train_tokens and base_score of each distinct document of ``docs``.
 
-    Tokens are a text's words and one end; a null or empty text has the end alone. With N tokens of
-    V kinds in ``training``, a token seen c times has the probability (c + s) / (N + s (V + 1)), and
-    ``base_score`` is the sum of their decimal logarithms. A repeated training row counts each time.
+    Tokens are a text's words, with A to Z in lower case, and one end; a null or empty text has the
+    end alone. With N tokens of V kinds in ``training``, one seen c times has the probability
+    (c + s) / (N + s (V + 1)), and ``base_score`` is the sum of their decimal logarithms. A repeated
+    training row counts each time.
     """
-    with releasing_shuffles(docs.sparkSession):
-        counts = materialize(count_words(keyed(training), _tokens()))
-    n_tokens, n_kinds = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    in_head = is_frequent(counts, broadcast_words) | (F.col("word") == _END)
-    all_mass = n_tokens + smoothing * (n_kinds + 1)
-    log_chance = f"log10((coalesce(count, 0) + {smoothing}D) / {all_mass}D)"
+    spark = docs.sparkSession
 
-    # Frequent tokens are summed where the text lies. Only the other words are shuffled, and the
-    # row with a document's sums travels among them, spread by a salt.
-    is_rare = f"count IS NULL AND word != '{_END}'"
-    partly_scored = (
-        keyed(docs)
-        .select(*DOC_KEY, F.explode(_tokens()).alias("word"))
-        .join(F.broadcast(counts.where(in_head)), "word", "left")
-        .groupBy(*DOC_KEY, F.expr(f"IF({is_rare}, word, NULL) AS rare"))
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("count(count) AS n_frequent"),
-            F.expr(f"count_if(word = '{_END}') AS n_rows"),
-            F.expr(f"sum(IF({is_rare}, 0, {log_chance})) AS frequent_score"),
-        )
-        .withColumn("salt", F.expr("IF(rare IS NULL, doc_key, 0)"))
-    )
-    tail = counts.where(~in_head).selectExpr("word AS rare", "0L AS salt", "count")
-    score = f"IF(rare IS NULL, frequent_score, n * {log_chance})"
-    return (
-        partly_scored.join(tail, ["rare", "salt"], "left")
+    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Frequent tokens are summed where the text lies; only the others go on to a join."""
+        for keys, lists in with_words(_tokens, batches):
+            tokens, bounds = lists.flatten(), lists.offsets.to_numpy()
+            found = head.value["count"].take(pc.index_in(tokens, head.value["word"]))
+            logs = pc.log10(pc.add(found, smoothing)).fill_null(0).to_numpy()
+            rare = np.flatnonzero(found.is_null())
+            columns = {
+                "n_tokens": np.diff(bounds).astype(np.int64),
+                "frequent_logs": np.add.reduceat(logs, bounds[:-1]),
+                "rare": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), tokens.take(rare)),
+            }
+            yield pa.record_batch({name: keys[name] for name in DOC_KEY} | columns)
+
+    with releasing_shuffles(spark):
+        counts = materialize(count_words(keyed(training), _tokens))
+        frequent, tail = head_and_tail(counts, broadcast_words)
+        head = spark.sparkContext.broadcast(frequent)
+        scored = keyed(docs).mapInArrow(score_frequent, _PARTLY_SCORED)
+        scored = materialize(scored.dropDuplicates(DOC_KEY))
+    rare_sums = (
+        scored.select(*DOC_KEY, F.explode("rare").alias("word"))
+        .join(tail, "word", "left")
         .groupBy(*DOC_KEY)
         .agg(
-            F.expr("sum(n) DIV sum(n_rows) AS n_tokens"),
-            F.expr("sum(IF(count IS NULL, n_frequent, n)) DIV sum(n_rows) AS n_known"),
-            F.expr(f"{n_tokens}L AS train_tokens"),
-            F.expr(f"sum({score}) / sum(n_rows) AS base_score"),
+            F.expr("count_if(count IS NULL) AS n_unknown"),
+            F.expr(f"sum(log10(coalesce(count, 0) + {smoothing}D)) AS rare_logs"),
         )
     )
+    n_tokens, n_kinds = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    log_mass = log10(n_tokens + smoothing * (n_kinds + 1))
+    return scored.join(rare_sums, DOC_KEY, "left").selectExpr(
+        *DOC_KEY,
+        "n_tokens",
+        "n_tokens - coalesce(n_unknown, 0) AS n_known",
+        f"{n_tokens}L AS train_tokens",
+        f"frequent_logs + coalesce(rare_logs, 0) - n_tokens * ({log_mass}D) AS base_score",
+    )
 
 
-def _tokens() -> Column:
-    return F.concat(plain_words("text"), F.array(F.lit(_END)))
+def _tokens(texts: pa.Array) -> pa.ListArray:
+    """Each text's words and then its end, which is the empty string."""
+    words = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(words, "", " "))
+    return pc.ascii_split_whitespace(ended)

@@ -1,25 +1,50 @@
 """Tables of distinct words. They grow with the corpus, so only their head may be broadcast."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.llm.batches import slices
+
+# Cuts a column of texts into a column of lists of words.
+Splitter = Callable[[pa.Array], pa.ListArray]
+
 # At most so many of the most frequent words are broadcast. They include every word that is hot
 # enough to skew a join, and make up nine tenths or more of ordinary text.
-BROADCAST_WORDS = 300_000
+BROADCAST_WORDS = 500_000
 
 _BROADCAST_WORD_BYTES = 64
+_BYTES_AT_ONCE = 1 << 24
+
+
+def with_words(
+    split: Splitter, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+    """A task's rows in parts of bounded size: their other columns, and the words of ``text``."""
+    for batch in batches:
+        for part in slices(batch, pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
+            yield part.drop_columns("text"), split(part["text"])
+
+
+def count_words(texts: DataFrame, split: Splitter) -> DataFrame:
+    """(word, count) over the ``text`` of all rows, which must not be null."""
 
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words in with_words(split, batches):
+            yield pa.record_batch(words.flatten().value_counts().flatten(), ["word", "count"])
 
-def count_words(docs: DataFrame, words: Column) -> DataFrame:
-    """(word, count) over the array ``words`` of all rows."""
-    return docs.select(F.explode(words).alias("word")).groupBy("word").count()
+    tallies = texts.select("text").mapInArrow(tally, "word string, count bigint")
+    return tallies.groupBy("word").agg(F.expr("sum(count) AS count"))
 
 
-def is_frequent(counts: DataFrame, max_words: int) -> Column:
-    """A condition that picks up to ``max_words`` short words from the top of stored ``counts``."""
-    is_short = F.octet_length("word") <= _BROADCAST_WORD_BYTES
+def head_and_tail(counts: DataFrame, max_words: int) -> tuple[pa.Table, DataFrame]:
+    """Up to ``max_words`` short words of stored ``counts``, most frequent first, and the rest."""
+    in_head = F.octet_length("word") <= _BROADCAST_WORD_BYTES
     classes = (
-        counts.where(is_short)
+        counts.where(in_head)
         .groupBy(F.expr("floor(8 * log2(count))"))
         .agg(F.expr("max(count) AS highest"), F.expr("count(*) AS n_words"))
     )
@@ -27,5 +52,7 @@ def is_frequent(counts: DataFrame, max_words: int) -> Column:
     for row in sorted(classes.collect(), key=lambda row: -row.highest):
         n_words += row.n_words
         if n_words > max_words:
-            return is_short & (F.col("count") > row.highest)
-    return is_short
+            in_head &= F.col("count") > row.highest
+            break
+    head = counts.where(in_head).toArrow().sort_by([("count", "descending")])
+    return head, counts.where(~in_head)
