@@ -72,6 +72,10 @@ def text_events(text: bytes) -> Iterator[np.ndarray]:
         yield (word & ~_LAST_BYTES[5] | eights[9:] & _LAST_BYTES[5]).view(np.int64)
 
 
+def hashed(values: np.ndarray, n_bits: int) -> np.ndarray:
+    return (_scrambled(values.view(np.uint64)) >> np.uint64(64 - n_bits)).view(np.int64)
+
+
 def n_slots(table_bits: int) -> int:
     return sum(1 << table_bits - shrink for shrink in _TABLE_SHRINK)
 
@@ -84,8 +88,8 @@ def bit_slots(events: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarr
     table_start = 0
     for context, (mask, shrink) in enumerate(zip(_CONTEXT_MASKS, _TABLE_SHRINK)):
         size = table_bits - shrink
-        hashed = _scrambled(events.view(np.uint64) & np.uint64(mask)) >> np.uint64(64 - size)
-        np.bitwise_xor(hashed.view(np.int64) + table_start, unfinished, out=slots[context])
+        place = hashed(events.view(np.uint64) & np.uint64(mask), size)
+        np.bitwise_xor(table_start + place, unfinished, out=slots[context])
         table_start += 1 << size
     return bits, unfinished, slots
 

@@ -7,7 +7,7 @@ doubling size, and each batch is predicted by the model so far before it moves t
 step. Tasks only add up gradients, so the model does not depend on how the corpus is partitioned.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations_with_replacement, pairwise
@@ -26,6 +26,7 @@ from corate.llm.bit_predictors import (
     Prediction,
     bit_slots,
     code_lengths,
+    hashed,
     n_slots,
     predict,
     text_events,
@@ -39,8 +40,10 @@ TABLE_BITS = 22
 # The shares of the corpus that have been learnt from after each batch.
 _PROGRESS = (0, *(2.0**-n for n in range(7, -1, -1)))
 
-_EVENTS_PER_GROUP = 1 << 22
+_EVENTS_PER_SORT = 1 << 22
+_EVENTS_PER_LOOKUP = 1 << 17
 _EVENTS_AT_ONCE = 1 << 11
+_MEMO_BITS = 22
 _PAGE = 1 << 15
 
 # Newton steps are damped by this curvature and cut to this length. Curvature from earlier batches
@@ -100,10 +103,10 @@ def _texts(docs: DataFrame) -> DataFrame:
     return keyed(docs).select(*DOC_KEY, "doc_id", F.col("text").cast("binary"))
 
 
-def _event_groups(texts: Iterable[pa.Scalar]) -> Iterator[tuple[list[int], list[int], np.ndarray]]:
-    """A few million events at a time, with the row and the start of each piece among them."""
+def _event_groups(texts: pa.Array, limit: int) -> Iterator[tuple[list[int], list[int], np.ndarray]]:
+    """Up to ``limit`` events at a time, with the row and the start of each piece among them."""
     rows, starts, size = [], [], 0
-    events = np.empty(_EVENTS_PER_GROUP, np.int64)
+    events = np.empty(limit, np.int64)
     for row, text in enumerate(texts):
         for piece in text_events(text.as_py()):
             if size + len(piece) > len(events):
@@ -118,31 +121,61 @@ def _event_groups(texts: Iterable[pa.Scalar]) -> Iterator[tuple[list[int], list[
 
 
 def _tally_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, _, events in _event_groups(text for batch in batches for text in batch["text"]):
-        yield pa.record_batch(list(np.unique(events, return_counts=True)), ["event", "count"])
+    """The distinct events of each batch, with their counts."""
+    for batch in batches:
+        groups = _event_groups(batch["text"], _EVENTS_PER_SORT)
+        tallies = [np.unique(events, return_counts=True) for _, _, events in groups]
+        events, counts = map(np.concatenate, zip(*tallies))
+        del tallies
+        order = events.argsort(kind="stable")
+        events, counts = events[order], counts[order]
+        firsts = np.flatnonzero(np.append(True, events[1:] != events[:-1]))
+        yield pa.record_batch({"event": events[firsts], "count": np.add.reduceat(counts, firsts)})
+
+
+class _CostMemo:
+    """The code lengths of recent events. Over nine in ten of a task's events have come before."""
+
+    def __init__(self, model: MixingModel):
+        self._model = model
+        self._events = np.zeros(1 << _MEMO_BITS, np.int64)
+        self._costs = np.zeros(1 << _MEMO_BITS)
+        self._remember(self._events[:1])
+
+    def costs(self, events: np.ndarray) -> np.ndarray:
+        places = hashed(events, _MEMO_BITS)
+        costs = self._costs.take(places)
+        missing = np.flatnonzero(self._events.take(places) != events)
+        new, which = np.unique(events[missing], return_inverse=True)
+        costs[missing] = self._remember(new)[which]
+        return costs
+
+    def _remember(self, events: np.ndarray) -> np.ndarray:
+        costs = np.concatenate([code_lengths(self._model.predict(part)) for part in _parts(events)])
+        places = hashed(events, _MEMO_BITS)
+        self._events[places], self._costs[places] = events, costs
+        return costs
 
 
 def _score(model: MixingModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    memo = _CostMemo(model)
     for batch in batches:
         n_bytes, bits = np.zeros(len(batch), np.int64), np.zeros(len(batch))
-        for rows, starts, events in _event_groups(batch["text"]):
-            encoded = pa.array(events).dictionary_encode()
-            costs = [code_lengths(model.predict(part)) for part in _parts(encoded.dictionary)]
-            by_byte = np.concatenate(costs)[encoded.indices.to_numpy()]
-            np.add.at(bits, rows, np.add.reduceat(by_byte, starts))
+        for rows, starts, events in _event_groups(batch["text"], _EVENTS_PER_LOOKUP):
+            np.add.at(bits, rows, np.add.reduceat(memo.costs(events), starts))
             np.add.at(n_bytes, rows, np.diff(starts, append=len(events)))
-        scored = batch.drop_columns("text").append_column("n_bytes", pa.array(n_bytes))
-        yield scored.append_column("bits", pa.array(bits))
+        scored = batch.drop_columns("text").append_column("n_bytes", n_bytes)
+        yield scored.append_column("bits", bits)
 
 
-def _parts(column: pa.Array) -> list[np.ndarray]:
-    """A column in parts whose bit-level arrays stay within the processor's cache."""
-    return np.split(column.to_numpy(), range(_EVENTS_AT_ONCE, len(column), _EVENTS_AT_ONCE))
+def _parts(values: np.ndarray) -> list[np.ndarray]:
+    """An array in parts whose bit-level arrays stay within the processor's cache."""
+    return np.split(values, range(_EVENTS_AT_ONCE, len(values), _EVENTS_AT_ONCE))
 
 
 def _counted_events(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
-        yield from zip(_parts(batch["event"]), _parts(batch["count"].cast(pa.float64())))
+        yield from zip(_parts(batch["event"].to_numpy()), _parts(np.float64(batch["count"])))
 
 
 def _bit_counts(events: DataFrame, table_bits: int) -> np.ndarray:
