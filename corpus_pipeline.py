@@ -43,10 +43,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, token_ids, n_tokens, text), where the text is decoded from the ids."""
     vocabulary = default_vocabulary()
-    encoded = bpe.encode(docs, vocabulary)
-    return bpe.decode(
-        encoded.selectExpr("*", "ids AS token_ids", "bigint(size(ids)) AS n_tokens"), vocabulary
-    )
+    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    return decoded.selectExpr("doc_id", "ids AS token_ids", "bigint(size(ids)) AS n_tokens", "text")
 
 
 STAGES = [
