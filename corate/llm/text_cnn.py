@@ -118,13 +118,13 @@ def _untrained(
     taps = (np.arange(widths.max()) < widths[:, None])[:, :, None]
     filters = random.normal(0, 0.2, (*taps.shape[:2], _N_RATIOS + settings.dimensions)) * taps
     filters[:, 0, 0], filters[:, 0, 1] = 1, random.uniform(0, 1, len(widths))
-    share = (sum(labels) + 1) / (len(labels) + 2)
+    n_rows, share = 1 << settings.table_bits, (sum(labels) + 1) / (len(labels) + 2)
     weights = TextCnn(
-        counts=np.zeros((1 << settings.table_bits, 2), np.float32),
+        counts=np.zeros((n_rows, 2), np.float32),
         prior=_PRIOR_TEXTS * np.array([1 - share, share]),
-        embeddings=np.zeros((1 << settings.table_bits, settings.dimensions), np.float32),
+        embeddings=(random.random((n_rows, settings.dimensions), np.float32) - 0.5) / 10,
         filters=filters,
-        filter_bias=random.uniform(-1.5, 0, (len(widths), 1)),
+        filter_bias=np.resize(np.linspace(0, -1.5, settings.filters_per_width), (len(widths), 1)),
         output=np.full((len(widths), settings.pooled), 2 / len(widths) / settings.pooled),
         output_bias=np.array(-2.0),
     )
