@@ -61,6 +61,8 @@ def test_runs_are_compacted_and_settled_lines_add_nothing(spark, tmp_path):
 
     index = add((b"a", 11), (b"b", 0))
     assert [run[:3] for run in index.runs()] == [(0, 4, 2)]
+    merged = spark.read.parquet(str(tmp_path / index.runs()[0].name)).where("line_hash = X'61'")
+    assert tuples(merged) == [(b"a", 7, 3), (b"a", 9, 2), (b"a", 11, 1)]
     assert tuples(index.repeated()) == [(b"a", 11), (b"b", 2)]
     assert not [table for table in spark.catalog.listTables() if "line_run" in table.name]
     with pytest.raises(ValueError, match="another min_docs"):
