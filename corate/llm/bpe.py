@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from corate.llm.batches import slices
+from corate.llm.batches import Batches, slices, use_small_batches
 from corate.llm.corpus import DOC_KEY, keyed
 from corate.llm.word_counts import BROADCAST_WORDS, count_words, head_and_tail, with_words
 from corate.storage import materialize, releasing_shuffles
@@ -39,7 +39,7 @@ _PUNCTUATION = b"!,.:;?"
 _ALPHANUMERIC = (ascii_letters + digits).encode()
 _SURE_NON_BLANK = _ALPHANUMERIC + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
-_VALUES_AT_ONCE = 1 << 20
+_VALUES_AT_ONCE = 1 << 19
 
 
 class Vocabulary:
@@ -130,6 +130,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null or empty ids give an empty text, null and unknown ids are skipped, and bytes that are not
     UTF-8 become U+FFFD. A given column ``text`` is replaced, and all others stay.
     """
+    use_small_batches(encoded.sparkSession)
     table = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
 
     @F.arrow_udf("string")
@@ -169,7 +170,7 @@ def _split(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(bounds, text_bounds.astype(np.int32)), words)
 
 
-def _rare_words(head_words: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rare_words(head_words: Broadcast, batches: Batches) -> Batches:
     """The key, position and word of each occurrence of a word that is not a frequent one."""
     for rows, lists in with_words(_split, batches):
         words, bounds = lists.flatten(), lists.offsets.to_numpy()
@@ -179,7 +180,7 @@ def _rare_words(head_words: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
         yield found.append_column("word", words.take(places))
 
 
-def _outline(head_words: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _outline(head_words: Broadcast, batches: Batches) -> Batches:
     """Replace each word by its rank among the frequent ones, from 1, or by 0 if it is rare."""
     compress = ZstdCompressor(level=1).compress
     for rows, lists in with_words(_split, batches):
@@ -190,7 +191,7 @@ def _outline(head_words: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield rows.append_column("n_words", lists.value_lengths()).append_column("outline", outlines)
 
 
-def _fill_in(head_ids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fill_in(head_ids: Broadcast, batches: Batches) -> Batches:
     """Put each word's ids in its place; a document's n-th gap takes its n-th ``rare_ids``."""
     decompress = ZstdDecompressor().decompress
     for batch in batches:

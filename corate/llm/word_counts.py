@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.llm.batches import slices
+from corate.llm.batches import Batches, slices, use_small_batches
 
 # Cuts a column of texts into a column of lists of words.
 Splitter = Callable[[pa.Array], pa.ListArray]
@@ -21,7 +21,7 @@ _BYTES_AT_ONCE = 1 << 24
 
 
 def with_words(
-    split: Splitter, batches: Iterator[pa.RecordBatch]
+    split: Splitter, batches: Batches
 ) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
     """A task's rows in parts of bounded size: their other columns, and the words of ``text``."""
     for batch in batches:
@@ -32,10 +32,11 @@ def with_words(
 def count_words(texts: DataFrame, split: Splitter) -> DataFrame:
     """(word, count) over the ``text`` of all rows, which must not be null."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Batches) -> Batches:
         for _, words in with_words(split, batches):
             yield pa.record_batch(words.flatten().value_counts().flatten(), ["word", "count"])
 
+    use_small_batches(texts.sparkSession)
     tallies = texts.select("text").mapInArrow(tally, "word string, count bigint")
     return tallies.groupBy("word").agg(F.expr("sum(count) AS count"))
 
