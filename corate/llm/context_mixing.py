@@ -7,7 +7,7 @@ doubling size, and each batch is predicted by the model so far before it moves t
 step. Tasks only add up gradients, so the model does not depend on how the corpus is partitioned.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations_with_replacement, pairwise
@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.llm.batches import Batches, use_small_batches
 from corate.llm.bit_predictors import (
     MAX_COUNT,
     N_GATES,
@@ -40,7 +41,7 @@ TABLE_BITS = 22
 # The shares of the corpus that have been learnt from after each batch.
 _PROGRESS = (0, *(2.0**-n for n in range(7, -1, -1)))
 
-_EVENTS_PER_SORT = 1 << 22
+_EVENTS_PER_SORT = 3 << 20
 _EVENTS_PER_LOOKUP = 1 << 17
 _EVENTS_AT_ONCE = 1 << 11
 _MEMO_BITS = 22
@@ -100,10 +101,13 @@ def score_bits(docs: DataFrame, model: MixingModel) -> DataFrame:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     return keyed(docs).select(*DOC_KEY, "doc_id", F.col("text").cast("binary"))
 
 
-def _event_groups(texts: pa.Array, limit: int) -> Iterator[tuple[list[int], list[int], np.ndarray]]:
+def _event_groups(
+    texts: Iterable[pa.Scalar], limit: int
+) -> Iterator[tuple[list[int], list[int], np.ndarray]]:
     """Up to ``limit`` events at a time, with the row and the start of each piece among them."""
     rows, starts, size = [], [], 0
     events = np.empty(limit, np.int64)
@@ -120,17 +124,20 @@ def _event_groups(texts: pa.Array, limit: int) -> Iterator[tuple[list[int], list
         yield rows, starts, events[:size]
 
 
-def _tally_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct events of each batch, with their counts."""
-    for batch in batches:
-        groups = _event_groups(batch["text"], _EVENTS_PER_SORT)
-        tallies = [np.unique(events, return_counts=True) for _, _, events in groups]
-        events, counts = map(np.concatenate, zip(*tallies))
-        del tallies
+def _tally_events(batches: Batches) -> Batches:
+    """A task's distinct events with their counts, handed on whenever a few million have gathered."""
+    events = counts = np.zeros(0, np.int64)
+    texts = (text for batch in batches for text in batch["text"])
+    for _, _, group in _event_groups(texts, _EVENTS_PER_SORT):
+        if len(events) > _EVENTS_PER_SORT:
+            yield pa.record_batch({"event": events, "count": counts})
+            events = counts = np.zeros(0, np.int64)
+        events, counts = map(np.append, (events, counts), np.unique(group, return_counts=True))
         order = events.argsort(kind="stable")
         events, counts = events[order], counts[order]
         firsts = np.flatnonzero(np.append(True, events[1:] != events[:-1]))
-        yield pa.record_batch({"event": events[firsts], "count": np.add.reduceat(counts, firsts)})
+        events, counts = events[firsts], np.add.reduceat(counts, firsts)
+    yield pa.record_batch({"event": events, "count": counts})
 
 
 class _CostMemo:
@@ -157,7 +164,7 @@ class _CostMemo:
         return costs
 
 
-def _score(model: MixingModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(model: MixingModel, batches: Batches) -> Batches:
     memo = _CostMemo(model)
     for batch in batches:
         n_bytes, bits = np.zeros(len(batch), np.int64), np.zeros(len(batch))
@@ -173,7 +180,7 @@ def _parts(values: np.ndarray) -> list[np.ndarray]:
     return np.split(values, range(_EVENTS_AT_ONCE, len(values), _EVENTS_AT_ONCE))
 
 
-def _counted_events(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _counted_events(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
         yield from zip(_parts(batch["event"].to_numpy()), _parts(np.float64(batch["count"])))
 
@@ -181,7 +188,7 @@ def _counted_events(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndar
 def _bit_counts(events: DataFrame, table_bits: int) -> np.ndarray:
     """How often a 0 and a 1 fell into each slot; a pair too large for 16 bits keeps its ratio."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         totals = np.zeros(2 * n_slots(table_bits))
         for part, counts in _counted_events(batches):
             bits, _, slots = bit_slots(part, table_bits)
@@ -246,8 +253,8 @@ class _Derivatives:
 
 
 def _sum_derivatives(
-    model: MixingModel, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    model: MixingModel, batches: Batches
+) -> Batches:
     sums = np.zeros(_Derivatives.SIZE)
     derivatives = _Derivatives(sums)
     for events, counts in _counted_events(batches):
@@ -255,21 +262,26 @@ def _sum_derivatives(
     yield from _pages(sums)
 
 
-def _pages(vector: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _pages(vector: np.ndarray) -> Batches:
     for start in range(0, len(vector), _PAGE):
         page = vector[start : start + _PAGE]
         if page.any():
             yield pa.record_batch({"start": [start], "page": [page.tobytes()]})
 
 
-def _add_up(rows: DataFrame, paged_sums, total: np.ndarray, finish=np.asarray) -> np.ndarray:
+def _add_up(
+    rows: DataFrame,
+    paged_sums: Callable[[Batches], Batches],
+    total: np.ndarray,
+    finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> np.ndarray:
     """Fill ``total`` with the sum of the vectors that tasks make of their rows, as ``_pages``.
 
     Each page is added up, as a stream, and ``finish``ed in a task of its own. So only one vector is
     ever collected, however many tasks there are.
     """
 
-    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         pages = (np.frombuffer(page.as_buffer()) for batch in batches for page in batch["page"])
         yield pa.record_batch({"start": [key[0]], "page": [finish(sum(pages)).tobytes()]})
 
