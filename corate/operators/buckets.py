@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from corate.functions.minhash import PRIME, MinHashScheme
 from corate.operators.coratings import attach_to_both
 from corate.operators.pairs import PAIR, suffixed
-from corate.operators.skew import HotKeys, balanced_join, is_hot, lookup_join, tiled_join
+from corate.operators.skew import balanced_join, lookup_join, sampled_fraction, tiled_join
 from corate.settings import TILE_ROWS
 from corate.storage import materialize
 
@@ -51,15 +51,18 @@ class Buckets:
         self._signed = signed
         self._key = bucket_key(scheme)
         self._rows = band_buckets(signed, scheme).withColumn("hashed", F.xxhash64(*self._key))
-        crowds = HotKeys(self._rows, "hashed", threshold=TILE_ROWS).of("hashed")
-        self.has_crowds = bool(crowds)
-        self._in_crowd = is_hot("hashed", crowds)
+        fraction = sampled_fraction(TILE_ROWS.of(signed))
+        sizes = self._rows.select("hashed").sample(fraction, seed=0).groupBy("hashed").count()
+        crowds = sizes.where(f"count >= {TILE_ROWS.of(signed) * fraction}").select("hashed")
+        self.has_crowds = not crowds.isEmpty()
+        self._crowds = materialize(crowds) if self.has_crowds else crowds.limit(0)
 
     @cached_property
     def crowd_members(self) -> DataFrame:
         """(crowd, id) for every profile in a crowd."""
         crowd = F.concat_ws("/", *self._key).alias("crowd")
-        return materialize(self._rows.where(self._in_crowd).select(crowd, "id"))
+        rows = lookup_join(self._rows, self._crowds, ["hashed"], "left_semi")
+        return materialize(rows.select(crowd, "id"))
 
     @cached_property
     def kinds(self) -> DataFrame:
@@ -84,7 +87,8 @@ class Buckets:
     def pairs_outside_crowds(self) -> DataFrame:
         """The pairs, with sizes and copies, that share a bucket but no crowd."""
         columns = [*PAIR, "size_a", "size_b", "copies_a", "copies_b"]
-        pairs = self._collisions(self._rows.where(~self._in_crowd)).select(*columns).distinct()
+        rows = lookup_join(self._rows, self._crowds, ["hashed"], "left_anti")
+        pairs = self._collisions(rows).select(*columns).distinct()
         return self._by_crowd(pairs, "left_anti") if self.has_crowds else pairs
 
     def sharing_a_crowd(self, pairs: DataFrame) -> DataFrame:

@@ -13,11 +13,11 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from corate.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS, TILE_ROWS, Setting
+from corate.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS, TILE_ROWS
 
-# Bounds what is collected and broadcast. Any further key is joined unsplit, and has less than
-# 1/MAX_HOT_KEYS of the work.
-MAX_HOT_KEYS = 1_000
+# A key is split if it brings more than one part in this many of an average task's work. So there
+# are at most this many hot keys for each shuffle partition, which bounds what is collected.
+_PARTS_OF_A_TASK = 8
 
 # The sample holds about this many rows of a key that is just large enough to be split.
 _SAMPLED_ROWS = 32
@@ -30,27 +30,20 @@ _SCATTER_COLUMNS = 5
 class HotKeys:
     """The values that would overload a task, in some columns of one type. Found on first use."""
 
-    def __init__(self, rows: DataFrame, *columns: str, threshold: Setting = HOT_KEY_ROWS):
+    def __init__(self, rows: DataFrame, *columns: str):
         self._keys = rows.select(*columns)
-        self._threshold = threshold
 
     @cached_property
-    def _largest(self) -> list[Row]:
-        threshold = self._threshold.of(self._keys)
-        fraction = min(1.0, _SAMPLED_ROWS / threshold)
-        return (
-            self._keys.sample(fraction, seed=0)
-            .unpivot([], self._keys.columns, "name", "key")
-            .groupBy("name", "key")
-            .count()
-            .where(f"count >= {threshold * fraction}")
-            .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
-            .collect()
-        )
+    def _found(self) -> list[Row]:
+        least_rows, names = HOT_KEY_ROWS.of(self._keys), self._keys.columns
+        fraction = sampled_fraction(least_rows)
+        sample = self._keys.sample(fraction, seed=0).unpivot([], names, "name", "key")
+        counts = sample.groupBy("name", "key").count()
+        large = counts.where(f"count >= {least_rows * fraction}")
+        return large.where(F.col("count") >= _task_part(counts, "count") / len(names)).collect()
 
     def of(self, column: str) -> list:
-        return [row.key for row in self._largest if row.name == column]
+        return [row.key for row in self._found if row.name == column]
 
     def join(
         self,
@@ -74,6 +67,17 @@ class HotKeys:
         return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def sampled_fraction(least_rows: int) -> float:
+    """How much of a table to sample in order to see the keys that have ``least_rows``."""
+    return min(1.0, _SAMPLED_ROWS / least_rows)
+
+
+def _task_part(keys: DataFrame, work: str) -> Column:
+    """The ``work`` from which a key is worth splitting, given that of all ``keys``."""
+    n_parts = _PARTS_OF_A_TASK * SHUFFLE_PARTITIONS.of(keys)
+    return keys.selectExpr(f"sum({work}) / {n_parts}").scalar()
+
+
 def hot_keys(rows: DataFrame, column: str) -> list:
     return HotKeys(rows, column).of(column)
 
@@ -153,24 +157,29 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _largest_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
-    """Grid sizes for at most MAX_HOT_KEYS keys, or None if every key fits in one tile."""
+    """Grid sizes for the keys that exceed a tile and would overload a task, or None."""
     tile_rows = TILE_ROWS.of(left)
-    fraction = min(1.0, _SAMPLED_ROWS / tile_rows)
+    fraction = sampled_fraction(tile_rows)
     most_tiles = 4 * SHUFFLE_PARTITIONS.of(left)
 
     def tiles(count: str) -> str:
         return f"least(greatest(ceil({count} / {tile_rows * fraction}), 1), {most_tiles})"
 
     key = F.xxhash64(*keys).alias("key")
-    largest = (
+    counts = (
         left.select(key, F.expr("true AS is_left"))
         .union(right.select(key, F.expr("false")))
         .sample(fraction, seed=0)
         .groupBy("key")
         .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
-        .where(f"greatest(n_left, n_right) > {tile_rows * fraction}")
-        .orderBy(F.expr("-(n_left + 1D) * (n_right + 1D)"))
-        .limit(MAX_HOT_KEYS)
+    )
+    reads_much, writes_much = (
+        F.expr(work) > _task_part(counts, work)
+        for work in ("n_left + n_right", "double(n_left) * n_right")
+    )
+    largest = (
+        counts.where(f"greatest(n_left, n_right) > {tile_rows * fraction}")
+        .where(reads_much | writes_much)
         .selectExpr("key", tiles("n_left"), tiles("n_right"))
         .collect()
     )
