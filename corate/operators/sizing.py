@@ -7,7 +7,8 @@ from corate.functions.calendar import utc_month
 from corate.operators.cleaning import HAS_KEY
 from corate.operators.matrix import BOTH_ENDS, KEY
 
-# 2^14 HyperLogLog registers give a standard error of 0.8%.
+# A theta sketch keeps the 2^14 smallest hashes, for a standard error of 0.8%. Unlike a HyperLogLog
+# estimate, those do not depend on repeats or on the order in which partial sketches are merged.
 SKETCH_PRECISION = 14
 
 
@@ -39,8 +40,8 @@ def monthly_sketches(ratings: DataFrame) -> DataFrame:
         .groupBy(F.coalesce(utc_month("rated_at"), F.lit("unknown")).alias("period"))
         .agg(
             F.expr("count(*) AS n_rows"),
-            F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("users"),
-            F.hll_sketch_agg("item_id", SKETCH_PRECISION).alias("items"),
+            F.theta_sketch_agg("user_id", SKETCH_PRECISION).alias("users"),
+            F.theta_sketch_agg("item_id", SKETCH_PRECISION).alias("items"),
         )
     )
 
@@ -52,8 +53,8 @@ def estimate_cardinalities(sketches: DataFrame) -> DataFrame:
         .groupBy("period")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
-            F.expr("hll_sketch_estimate(hll_union_agg(users)) AS approx_users"),
-            F.expr("hll_sketch_estimate(hll_union_agg(items)) AS approx_items"),
+            F.expr("theta_sketch_estimate(theta_union_agg(users)) AS approx_users"),
+            F.expr("theta_sketch_estimate(theta_union_agg(items)) AS approx_items"),
         )
     )
 

@@ -38,6 +38,19 @@ def test_sketches_of_separate_loads_merge(datasets):
     assert tuples(merged.drop("n_rows")) == tuples(whole.drop("n_rows"))
 
 
+def test_estimates_of_large_counts_ignore_repeats_and_partitioning(spark):
+    rows = spark.range(300_000).selectExpr(
+        "id AS user_id", "id DIV 2 AS item_id", "timestamp_seconds(id % 2 * 3000000) AS rated_at"
+    )
+    once, repeated, dealt, whole = (
+        tuples(estimate_cardinalities(monthly_sketches(each)).drop("n_rows"))
+        for each in (rows, rows.union(rows), rows.repartition(13), rows.repartition(1))
+    )
+    assert once == repeated == dealt == whole
+    counts = {"1970-01": 150_000, "1970-02": 150_000, "all": 300_000}
+    assert once == [(name, approx(n, 0.05), approx(150_000, 0.05)) for name, n in counts.items()]
+
+
 def test_listed_pairs_are_estimated_closely(tables):
     exact = sql_rows(tables.folder, LISTED_PAIR_JACCARD)
     expected = [(a, b, j) for a, b, n_a, n_b, _, j in exact if a < b and n_a and n_b]
