@@ -93,7 +93,8 @@ def dense_core(matrix: RatingMatrix, min_degree: int = 5) -> DataFrame:
     """The largest set of cells in which every user and every item has ``min_degree`` cells.
 
     Nodes below that degree are peeled off until none is left. A pass rewrites only the table of
-    degrees, and shuffles only the cells of the nodes that it removes.
+    degrees, and shuffles only the cells of the nodes that it removes. The cells that are left are
+    stored afresh at passes 2, 4, 8 and so on, since the early passes remove the most.
     """
     nodes = matrix.cells.selectExpr(BOTH_ENDS).groupBy(*_NODE).agg(F.expr("count(*) AS degree"))
     for passes in count(1):
@@ -101,6 +102,8 @@ def dense_core(matrix: RatingMatrix, min_degree: int = 5) -> DataFrame:
         doomed = nodes.where(f"degree < {min_degree}")
         if doomed.isEmpty():
             return _cells_among(matrix, nodes)
+        if passes > 1 and passes.bit_count() == 1:
+            matrix = RatingMatrix(_cells_among(matrix, nodes))
         survivors = nodes.where(f"degree >= {min_degree}")
         if passes % _PASSES_PER_SHORTCUT == 0:
             doomed = _with_dominoes(matrix, nodes, min_degree)
