@@ -1,7 +1,7 @@
 """Access to the cluster's shared storage, where intermediate results outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -20,6 +20,10 @@ class Folder:
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -120,7 +124,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors and tells the planner the true size of
     the result, so that it broadcasts only what really is small.
     """
-    spark = frame.sparkSession
+    return _store(frame, scratch_folder(frame.sparkSession))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and remove the tables that it made on the way."""
     path = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _store(compute(), path)
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
