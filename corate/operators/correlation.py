@@ -1,5 +1,7 @@
 """Pearson weights between users or between items, with means taken over their co-ratings only."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,13 +10,16 @@ from corate.functions.pearson import moments_agg, moments_with, pearson_weight
 from corate.functions.structure import computed_once
 from corate.operators.coratings import index_entries, pair_up, probe_pairs, with_sizes, with_tails
 from corate.operators.matrix import RatingMatrix, Side, opposite
-from corate.operators.pairs import PAIR, named_for
+from corate.operators.pairs import PAIR, named_for, suffixed
 from corate.operators.skew import balanced_join, lookup_join
 from corate.storage import materialize
 
 # Every tail entry widens the joined rows, and each further one saves less.
 _LONGEST_TAIL = 4
 
+# A probe is shuffled, whereas most rows of the index join are discarded where they are made.
+_INDEX_ROWS_PER_PROBE = 4
+
 
 def coratings(pairs: DataFrame, matrix: RatingMatrix, side: Side) -> DataFrame:
     """Both partners' ratings wherever they overlap, for a two-column table of distinct pairs.
@@ -28,9 +33,14 @@ def coratings(pairs: DataFrame, matrix: RatingMatrix, side: Side) -> DataFrame:
 
 def weigh_pairs(pairs: DataFrame, matrix: RatingMatrix, side: Side) -> DataFrame:
     """n_common, mean_a, mean_b and weight for those of the given distinct pairs that overlap."""
-    names = [f"{side}_a", f"{side}_b"]
-    moments = coratings(pairs, matrix, side).groupBy(*names).agg(*moments_agg())
-    return _with_weight(moments, names)
+    sized = with_sizes(pairs.toDF(*PAIR), matrix, side)
+    return named_for(weigh_sized_pairs(sized, matrix, side), side)
+
+
+def weigh_sized_pairs(pairs: DataFrame, matrix: RatingMatrix, side: Side) -> DataFrame:
+    """``weigh_pairs`` for (id_a, id_b, size_a, size_b), which should be stored or cheap."""
+    shared = probe_pairs(pairs, matrix.entries(side)).where("shared")
+    return _with_weight(shared.groupBy(*PAIR).agg(*moments_agg()))
 
 
 def pearson_pairs(matrix: RatingMatrix, side: Side, min_common: int = 2) -> DataFrame:
@@ -76,7 +86,7 @@ class CorrelationIndex:
         )
         for p in places:
             moments = moments.withColumns(moments_with(f"x{p}", f"y{p}"))
-        return _with_weight(moments.where(f"n_common >= {self.min_common}"), PAIR)
+        return _with_weight(moments.where(f"n_common >= {self.min_common}"))
 
     def neighbor_rows(self, requests: DataFrame, keep_zeros: bool) -> DataFrame:
         """(user_id, item_id, neighbor_id, weight, rating): the evidence on each request.
@@ -86,17 +96,62 @@ class CorrelationIndex:
         table of distinct keys with the counts of ``RatingMatrix.with_means``.
         """
         side, other = self.side, opposite(self.side)
-        asked = requests.selectExpr(
-            f"{side}_id AS id", f"{other}_id AS via", f"{other}_count AS degree"
-        )
-        wanted = asked.groupBy("id").agg(*bitmap_agg("via", "wanted"))
-        paired = pair_up(self.matrix.attach(self.entries, wanted, side), self.entries)
-        weights = self.weigh(paired.where(may_intersect("wanted", "bits"))).select(*PAIR, "weight")
+        asked = requests.select(f"{side}_id", f"{other}_id", f"{side}_count", f"{other}_count")
+        asked = asked.toDF("id", "via", "size", "degree")
+        paired, listed = self.partners(asked)
+        weights = self.weigh(paired.where(may_intersect("wanted", "bits")))
+        weights = weights.union(weigh_sized_pairs(listed, self.matrix, side))
+        weights = weights.where(f"n_common >= {self.min_common}").select(*PAIR, "weight")
         weights = materialize(weights if keep_zeros else weights.where("weight != 0"))
         return self._common_neighbors(asked, weights).selectExpr(
             f"id AS {side}_id", f"via AS {other}_id", "neighbor_id", "weight", "rating"
         )
 
+    def partners(self, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Whom to weigh the ids of (id, via, size) requests against, each by its cheaper way.
+
+        An id that shares entries with few others is paired through the index; these rows of
+        ``pair_up`` come first. One whose requested vias have few holders is listed with just those,
+        as sized pairs. The choice is made from degrees, before either join.
+        """
+        matrix, side, other = self.matrix, self.side, opposite(self.side)
+        wishes = (
+            lookup_join(asked, self._holders, ["via"])
+            .groupBy("id")
+            .agg(
+                F.expr("sum(least(double(size) * n_holders, their_entries)) AS n_probes"),
+                *bitmap_agg("via", "wanted"),
+            )
+        )
+        reach = (
+            matrix.attach(self.entries, self._holders, other)
+            .groupBy("id")
+            .agg(F.expr("sum(IF(in_tail, n_outside_tails, n_holders)) AS n_rows"))
+        )
+        routes = materialize(
+            wishes.join(reach, "id").selectExpr(
+                "* EXCEPT (n_probes, n_rows)",
+                f"n_rows <= {_INDEX_ROWS_PER_PROBE} * n_probes AS by_index",
+            )
+        )
+        indexed = matrix.attach(self.entries, routes.where("by_index").drop("by_index"), side)
+        direct = lookup_join(asked, routes.where("NOT by_index").select("id"), ["id"], "left_semi")
+        ends = (
+            suffixed(rows.select("via", "id", "size"), end, keep=["via"])
+            for rows, end in ((direct, "a"), (self.entries, "b"))
+        )
+        listed = balanced_join(*ends, ["via"], ["id_a"]).where("id_a != id_b").drop("via")
+        return pair_up(indexed, self.entries), listed.distinct()
+
+    @cached_property
+    def _holders(self) -> DataFrame:
+        """For each via, how many profiles hold it, how many outside their tail, and their sizes."""
+        return self.entries.groupBy("via").agg(
+            F.expr("count(*) AS n_holders"),
+            F.expr("count_if(NOT in_tail) AS n_outside_tails"),
+            F.expr("sum(size) AS their_entries"),
+        )
+
     def _common_neighbors(self, asked: DataFrame, weights: DataFrame) -> DataFrame:
         """The profiles that both have a weight with a request's ``id`` and hold its ``via``.
 
@@ -128,6 +183,6 @@ class CorrelationIndex:
         )
 
 
-def _with_weight(moments: DataFrame, pair: list[str]) -> DataFrame:
+def _with_weight(moments: DataFrame) -> DataFrame:
     weight = computed_once({"weight": pearson_weight()})
-    return moments.select(*pair, "n_common", "mean_a", "mean_b", weight)
+    return moments.select(*PAIR, "n_common", "mean_a", "mean_b", weight)

@@ -8,6 +8,7 @@ from corate.operators.matrix import Side
 from corate.operators.skew import HotKeys
 
 PAIR = ["id_a", "id_b"]
+SIZED_PAIR = [*PAIR, "size_a", "size_b"]
 ITEM_PAIR = ["item_a", "item_b"]
 
 
@@ -31,10 +32,10 @@ def named_for(pairs: DataFrame, side: Side) -> DataFrame:
     return pairs.withColumnsRenamed({"id_a": f"{side}_a", "id_b": f"{side}_b"})
 
 
-def involving(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """The stored item pairs with at least one partner among the distinct ids of ``items``."""
-    marked, hot = pairs, HotKeys(pairs, *ITEM_PAIR)
-    for name in ITEM_PAIR:
-        marks = items.toDF(name).selectExpr("*", f"true AS has_{name}")
+def involving(pairs: DataFrame, ids: DataFrame, ends: Sequence[str] = ITEM_PAIR) -> DataFrame:
+    """The stored pairs with at least one of their ``ends`` among the distinct ``ids``."""
+    marked, hot = pairs, HotKeys(pairs, *ends)
+    for name in ends:
+        marks = ids.toDF(name).selectExpr("*", f"true AS has_{name}")
         marked = hot.join(marked, marks, [name], "left")
-    return marked.where("has_item_a OR has_item_b").select(*pairs.columns)
+    return marked.where(" OR ".join(f"has_{name}" for name in ends)).select(*pairs.columns)

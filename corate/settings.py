@@ -19,18 +19,12 @@ class Setting:
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
-# A key with about this many rows or more is spread over several tasks.
+# A key with fewer rows than about this is never spread over several tasks, nor kept out of a join.
 HOT_KEY_ROWS = Setting("spark.corate.hotKeyRows", 2_000)
 
 # Rows on each side of one tile of a many-to-many join.
 TILE_ROWS = Setting("spark.corate.tileRows", 512)
 
-# Item-based prediction tries so many of a user's items one by one before it builds an index.
-PROBED_ITEMS = Setting("spark.corate.probedItems", 1_000)
-
-# The ratings that one task of Spark's ALS may hold, and so the most that one id may have for it.
-RATINGS_PER_TASK = Setting("spark.corate.ratingsPerTask", 10_000_000)
-
 # Vectors in one leaf of the nearest-vector search.
 VECTORS_PER_LEAF = Setting("spark.corate.vectorsPerLeaf", 512)
 

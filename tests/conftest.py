@@ -41,8 +41,6 @@ def strained(spark):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.corate.hotKeyRows": 12,
         "spark.corate.tileRows": 8,
-        "spark.corate.probedItems": 5,
-        "spark.corate.ratingsPerTask": 30,
         "spark.corate.vectorsPerLeaf": 4,
         "spark.corate.linesPerPart": 300,
     }.items():
