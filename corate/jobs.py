@@ -14,18 +14,32 @@ from pyspark.sql import functions as F
 from corate.functions.minhash import SEARCH_SCHEME, MinHashScheme
 from corate.functions.structure import list_in_order
 from corate.operators import als, lsh, lsh_quality
-from corate.operators.cleaning import canonical_pairs, interactions, mean_ratings
+from corate.operators.cleaning import canonical_pairs, interactions, usable_ratings
 from corate.operators.evaluation import accuracy
 from corate.operators.item_cf import N_KEPT, predict_item_based
-from corate.operators.jaccard import N_NEIGHBORS, SIMILARITY_THRESHOLD
+from corate.operators.jaccard import SIMILARITY_THRESHOLD
 from corate.operators.matrix import KEY, RatingMatrix
+from corate.operators.neighbors import N_NEIGHBORS
 from corate.operators.pairs import ITEM_PAIR
 from corate.operators.user_cf import predict_user_based
 from corate.session import concurrently
-from corate.sources.csv_files import INTERACTIONS, PAIRS, RATINGS, audit_lines, read_csv
-from corate.sources.sinks import publish, write_predictions, write_similar_pairs, write_table
-from corate.sources.text_files import read_lines
-from corate.storage import Folder, materialize
+from corate.sources.csv_files import (
+    INTERACTIONS,
+    PAIRS,
+    RATINGS,
+    audit_lines,
+    parse_files,
+    read_csv,
+)
+from corate.sources.sinks import (
+    finish_publishing,
+    publish,
+    write_predictions,
+    write_similar_pairs,
+    write_table,
+)
+from corate.sources.text_files import scan_text
+from corate.storage import Folder, materialize, materialize_result, scratch_scope
 from corate.stores.landing import load_rating_lines
 
 
@@ -33,9 +47,21 @@ class Holdout:
     """All ratings, the held-out ``truth``, and the ``train`` matrix that is left without it."""
 
     def __init__(self, ratings: DataFrame, test: DataFrame):
-        self.ratings = RatingMatrix(mean_ratings(ratings))
-        self.truth = materialize(mean_ratings(test))
-        self.train = RatingMatrix(self.ratings.cells.join(self.truth, KEY, "left_anti"))
+        known, held = (
+            usable_ratings(rows).selectExpr(*KEY, "rating", f"{is_test} AS is_test")
+            for rows, is_test in ((ratings, False), (test, True))
+        )
+        both = RatingMatrix(
+            known.union(held)
+            .groupBy(*KEY)
+            .agg(
+                F.expr("avg(rating) FILTER (WHERE NOT is_test) AS rating"),
+                F.expr("avg(rating) FILTER (WHERE is_test) AS truth"),
+            )
+        )
+        self.ratings = both.where("rating IS NOT NULL")
+        self.train = both.where("truth IS NULL")
+        self.truth = both.cells.where("truth IS NOT NULL").selectExpr(*KEY, "truth AS rating")
 
     def fingerprint(self) -> int:
         """A checksum of both inputs that does not depend on their order."""
@@ -59,7 +85,7 @@ def _user_based(holdout: Holdout, **options: float | None) -> DataFrame:
 
 def _item_based(holdout: Holdout, n_neighbors: int = N_NEIGHBORS, k: int = N_KEPT) -> DataFrame:
     """Neighbours come from all ratings: that a key is rated is known, its held-out value is not."""
-    neighbors = materialize(lsh.hashed_neighbors(holdout.ratings, n_neighbors))
+    neighbors = lsh.hashed_neighbors(holdout.ratings, n_neighbors)
     predictions = predict_item_based(holdout.train, holdout.truth, neighbors, k)
     lists = neighbors.groupBy("item_id").agg(list_in_order("neighbor_id").alias("neighbors"))
     return holdout.ratings.attach(predictions, lists, "item", "left").selectExpr(
@@ -87,9 +113,13 @@ def find_similar_items(
     scheme: MinHashScheme = SEARCH_SCHEME,
 ) -> DataFrame:
     """Write the item pairs with similar audiences to ``pairs``."""
-    rows = read_csv(spark, ratings_path, INTERACTIONS, _quarantine(output_path, "ratings", strict))
-    pairs = lsh.similar_items(RatingMatrix(interactions(rows)), threshold, scheme)
-    return write_similar_pairs(pairs, f"{output_path}/pairs")
+    quarantine = _quarantine(output_path, "ratings", strict)
+
+    def search() -> DataFrame:
+        rows = read_csv(spark, ratings_path, INTERACTIONS, quarantine)
+        return lsh.similar_items(RatingMatrix(interactions(rows)), threshold, scheme)
+
+    return write_similar_pairs(materialize_result(spark, search), f"{output_path}/pairs")
 
 
 def measure_candidates(
@@ -101,12 +131,14 @@ def measure_candidates(
     scheme: MinHashScheme = SEARCH_SCHEME,
 ) -> DataFrame:
     """Write the precision and recall of the hashed candidates against known pairs to ``report``."""
-    rows = read_csv(spark, ratings_path, INTERACTIONS, _quarantine(output_path, "ratings", strict))
-    known = read_csv(spark, pairs_path, PAIRS, _quarantine(output_path, "pairs", strict))
-    report = lsh_quality.candidate_quality(
-        RatingMatrix(interactions(rows)), materialize(canonical_pairs(known).distinct()), scheme
-    )
-    return write_table(report, f"{output_path}/report")
+    quarantine = partial(_quarantine, output_path, strict=strict)
+    with scratch_scope(spark):
+        rows = read_csv(spark, ratings_path, INTERACTIONS, quarantine("ratings"))
+        known = canonical_pairs(read_csv(spark, pairs_path, PAIRS, quarantine("pairs")))
+        report = lsh_quality.candidate_quality(
+            RatingMatrix(interactions(rows)), materialize(known.distinct()), scheme
+        )
+        return write_table(report, f"{output_path}/report")
 
 
 def predict_ratings(
@@ -124,7 +156,7 @@ def predict_ratings(
     k for ``item_based``; and n_factors, iterations, penalty and seed for ``model_based``.
     """
     holdout = _read_holdout(spark, ratings_path, test_path, output_path, strict)
-    predictions = PREDICTORS[predictor](holdout, **options)
+    predictions = materialize_result(spark, partial(PREDICTORS[predictor], holdout, **options))
     predictions = write_predictions(predictions, f"{output_path}/predictions")
     report = write_table(accuracy(predictions, holdout.truth), f"{output_path}/report")
     return Outcome(predictions, report)
@@ -146,12 +178,14 @@ def compare_predictors(
         return spark.read.parquet(report).first().fingerprint == fingerprint
 
     def run(name: str, folder: str) -> None:
-        predictions = write_predictions(PREDICTORS[name](holdout), f"{folder}/predictions")
+        predictions = materialize_result(spark, partial(PREDICTORS[name], holdout))
+        write_predictions(predictions, f"{folder}/predictions")
         labels = [F.lit(name).alias("predictor"), F.expr(f"{fingerprint}L AS fingerprint")]
         accuracy(predictions, holdout.truth).select(*labels, "*").write.parquet(f"{folder}/report")
 
     def report_of(name: str) -> str:
         folder = f"{output_path}/{name}"
+        finish_publishing(spark, folder)
         if not is_finished(f"{folder}/report"):
             publish(spark, folder, partial(run, name))
         return f"{folder}/report"
@@ -162,7 +196,7 @@ def compare_predictors(
 
 def audit_files(spark: SparkSession, ratings_path: str, output_path: str) -> DataFrame:
     """Write each rating file's counts of good and of malformed lines to ``audit``."""
-    audit = audit_lines(read_lines(spark, ratings_path), ["file"])
+    audit = audit_lines(parse_files(scan_text(spark.read, ratings_path), RATINGS), ["file"])
     return write_table(audit, f"{output_path}/audit")
 
 
@@ -170,7 +204,8 @@ def load_rating_files(
     spark: SparkSession, ratings_path: str, output_path: str, strict: bool = False
 ) -> DataFrame:
     """Add the files that are not loaded yet to the typed table ``ratings``."""
-    return load_rating_lines(read_lines(spark, ratings_path), output_path, strict=strict)
+    parsed = parse_files(scan_text(spark.read, ratings_path), RATINGS)
+    return load_rating_lines(parsed, output_path, strict=strict)
 
 
 def load_pair_files(

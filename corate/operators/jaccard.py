@@ -1,4 +1,4 @@
-"""Exact Jaccard similarity: of given pairs, above a threshold, and each item's nearest."""
+"""Exact Jaccard similarity: of given pairs, above a threshold, and as a histogram."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from corate.functions.bitmaps import max_overlap
 from corate.functions.numeric import TOLERANCE, jaccard
 from corate.operators.coratings import index_entries, pair_up, probe_pairs, with_sizes, with_tails
-from corate.operators.matrix import RatingMatrix, Side, opposite
-from corate.operators.ordering import top_k
-from corate.operators.pairs import ITEM_PAIR, PAIR, mirrored, named_for, suffixed
+from corate.operators.matrix import KEY, RatingMatrix, Side, opposite
+from corate.operators.pairs import ITEM_PAIR, PAIR, named_for, suffixed
 from corate.operators.profiles import DistinctProfiles
-from corate.operators.skew import balanced_join
+from corate.operators.skew import HotKeys, balanced_join
 from corate.storage import materialize
 
 SIMILARITY_THRESHOLD = 0.5
-N_NEIGHBORS = 10
 
 
 def verify(pairs: DataFrame, entries: DataFrame) -> DataFrame:
@@ -40,10 +38,34 @@ def similar_pairs(
     side: Side = "item",
     threshold: float = SIMILARITY_THRESHOLD,
     min_common: int = 1,
+    touched: DataFrame | None = None,
 ) -> DataFrame:
-    """Every pair of items, or of users, whose Jaccard similarity reaches ``threshold``."""
+    """Every pair of items, or of users, whose Jaccard similarity reaches ``threshold``.
+
+    Given a column of ``touched`` ids, pairs without any of them may be left out.
+    """
     profiles = DistinctProfiles(matrix, side, min_size=min_common)
-    return member_pairs(profiles, similar_profiles(profiles, threshold, min_common))
+    return member_pairs(profiles, similar_profiles(profiles, threshold, min_common, touched))
+
+
+def surroundings(cells: DataFrame, touched: DataFrame, threshold: float) -> RatingMatrix:
+    """The part of the stored ``cells`` that holds all items similar to the ``touched`` ones.
+
+    Such an item shares a user with a touched one, and is not too much smaller or larger than it.
+    """
+
+    def cells_of(items: DataFrame) -> DataFrame:
+        return hot.join(cells, items.select("item_id"), ["item_id"], "left_semi")
+
+    hot, ratio = HotKeys(cells, *KEY), threshold * (1 - TOLERANCE)
+    sizes = cells_of(touched).groupBy("item_id").count()
+    bounds = sizes.selectExpr("item_id", f"count * {ratio}D AS low", f"count / {ratio}D AS high")
+    widest = [F.expr("min(low) AS low"), F.expr("max(high) AS high")]
+    for known, reached in (("item_id", "user_id"), ("user_id", "item_id")):
+        bounds = hot.join(cells, materialize(bounds), [known]).groupBy(reached).agg(*widest)
+    bounds = materialize(bounds)
+    sizes = cells_of(bounds).groupBy("item_id").count().join(bounds, "item_id")
+    return RatingMatrix(cells_of(materialize(sizes.where("count BETWEEN low AND high"))))
 
 
 def member_pairs(profiles: DistinctProfiles, scored: DataFrame) -> DataFrame:
@@ -53,25 +75,32 @@ def member_pairs(profiles: DistinctProfiles, scored: DataFrame) -> DataFrame:
 
 
 def similar_profiles(
-    profiles: DistinctProfiles, threshold: float = SIMILARITY_THRESHOLD, min_common: int = 1
+    profiles: DistinctProfiles,
+    threshold: float = SIMILARITY_THRESHOLD,
+    min_common: int = 1,
+    touched: DataFrame | None = None,
 ) -> DataFrame:
     """The similar pairs of distinct profiles, by prefix filtering (Xiao et al., 2008).
 
     Two profiles that share ``n`` entries share one that is among the ``size - n + 1`` rarest of
     each. Only those prefixes are joined, which keeps popular entries out of the join. Bitmaps
-    discard most of the matches, and the rest are verified.
+    discard most of the matches, and the rest are verified. Given ``touched`` members, two profiles
+    that have none are never joined.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     share = threshold / (1 + threshold)
     prefixes = _prefixes(profiles, min_common, as_smaller=2 * share, as_larger=threshold)
     needed = f"greatest({min_common}, {share}D * (size_a + size_b) * {1 - TOLERANCE}D)"
+    smaller, larger, keys = prefixes.where("in_short_prefix"), prefixes, ["via"]
+    if touched is not None:
+        marks = profiles.ids_of(touched).selectExpr("id", "true AS touched")
+        larger = profiles.matrix.attach(prefixes, marks, profiles.side, "left").fillna(False)
+        partners = F.expr("explode(IF(touched, array(true, false), array(true)))")
+        smaller = larger.where("in_short_prefix").withColumn("touched", partners)
+        keys.append("touched")
     candidates = (
-        balanced_join(
-            suffixed(prefixes.where("in_short_prefix"), "a", keep=["via"]),
-            suffixed(prefixes, "b", keep=["via"]),
-            ["via"],
-        )
+        balanced_join(suffixed(smaller, "a", keep=keys), suffixed(larger, "b", keep=keys), keys)
         .where("size_a < size_b OR size_a = size_b AND id_a < id_b")
         .where(max_overlap() >= F.expr(needed))
         .select(*PAIR, "size_a", "size_b", "copies_a", "copies_b")
@@ -123,23 +152,6 @@ def _prefixes(
     )
 
 
-def nearest_items(matrix: RatingMatrix, k: int = N_NEIGHBORS) -> DataFrame:
-    """(item_id, position, neighbor_id, n_common, jaccard): each item's ``k`` most similar items."""
-    profiles = DistinctProfiles(matrix)
-    summary = materialize(with_tails(profiles.summary.select("id", "size"), matrix, "item"))
-
-    # Two items that share nothing but their tail user are the more similar the smaller they are.
-    # So of all the items with one tail, only the k + 1 smallest can be anyone's neighbour that
-    # way. These give up their tail, and the join pairs them with all the others.
-    smallest = top_k(summary, ["tail_via_1"], ["size", F.desc("id")], k + 1)
-    summary = summary.join(smallest.select("id", "position"), "id", "left").selectExpr(
-        "id", "size", "IF(position IS NULL, tail_via_1, NULL) AS tail_via_1"
-    )
-    index = index_entries(summary, matrix, "item")
-    scored = overlaps(index, "size").select(*PAIR, "n_common", jaccard().alias("jaccard"))
-    return profiles.top_neighbors(mirrored(scored), k).withColumnRenamed("id", "item_id")
-
-
 def overlap_histogram(profiles: DistinctProfiles, kinds: DataFrame) -> DataFrame:
     """(n_common, n_either, kind_a, kind_b, n_pairs) over all pairs of members that overlap.
 
@@ -167,7 +179,7 @@ def overlap_histogram(profiles: DistinctProfiles, kinds: DataFrame) -> DataFrame
     )
 
     # Those that turn out to share more move from that count to their true one.
-    listed = overlaps(index, "size", "copies", "kind").selectExpr(
+    listed = _overlaps(index, "size", "copies", "kind").selectExpr(
         *cell, "n_common", "copies_a * copies_b AS n", "same_tail"
     )
     copies = summary.selectExpr(
@@ -187,7 +199,7 @@ def overlap_histogram(profiles: DistinctProfiles, kinds: DataFrame) -> DataFrame
     )
 
 
-def overlaps(index: DataFrame, *carried: str) -> DataFrame:
+def _overlaps(index: DataFrame, *carried: str) -> DataFrame:
     """``n_common`` and ``same_tail`` of the pairs that share more than a one-entry tail."""
     columns = [f"{name}_{end}" for name in carried for end in "ab"]
     same_tail = F.expr("coalesce(tail_via_1_a = tail_via_1_b, false) AS same_tail")

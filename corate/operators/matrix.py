@@ -1,5 +1,6 @@
 """The sparse user-item matrix that the similarity and prediction operators work on."""
 
+from copy import copy
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,12 @@ class RatingMatrix:
         self.cells = materialize(cells)
         self._hot = HotKeys(self.cells, *KEY)
 
+    def where(self, condition: str) -> "RatingMatrix":
+        """The keys and ratings of the cells that meet a condition, without storing them again."""
+        part = copy(self)
+        part.cells = self.cells.where(condition).select(*KEY, "rating")
+        return part
+
     def hot(self, side: Side) -> list[int]:
         """The users or items that have too many cells for one task."""
         return self._hot.of(f"{side}_id")

@@ -5,6 +5,7 @@ Similarity is worked out between the distinct profiles and carried over to their
 """
 
 from copy import copy
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,12 +42,22 @@ class DistinctProfiles:
             )
             .where(f"size >= {min_size}")
         )
-        groups = prints.groupBy(*_FINGERPRINT).agg(
-            F.expr("max(member) AS id"), F.expr("count(*) AS copies")
+        self.summary = (
+            prints.groupBy(*prints.drop("member").columns)
+            .agg(F.expr("max(member) AS id"), F.expr("count(*) AS copies"))
+            .drop(*_FINGERPRINT)
         )
-        table = materialize(lookup_join(prints, groups, _FINGERPRINT).drop(*_FINGERPRINT))
-        self.summary = table.where("member = id").drop("member")
-        self.members = table.select("id", "member")
+        ids = prints.groupBy(*_FINGERPRINT).agg(F.expr("max(member) AS id"))
+        self._find_members = partial(lookup_join, prints, ids, _FINGERPRINT)
+
+    @cached_property
+    def members(self) -> DataFrame:
+        return self._find_members().select("id", "member")
+
+    def ids_of(self, members: DataFrame) -> DataFrame:
+        """The distinct ``id`` of the profiles of a one-column table of members."""
+        own = self.members.join(members.toDF("member"), "member", "left_semi")
+        return materialize(own.select("id").distinct())
 
     def only(self, rows: DataFrame) -> "DistinctProfiles":
         """The profiles whose ``id`` occurs in ``rows``."""

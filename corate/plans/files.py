@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from corate import jobs
 from corate.plans.dataset import Dataset, output_folder
-from corate.sources.archive import read_restored, with_first_lines
-from corate.sources.csv_files import audit_lines
+from corate.sources.archive import read_restored, with_header_flags
+from corate.sources.csv_files import RATINGS, audit_lines, parse_lines
 from corate.sources.sinks import read_scorer_folders, write_scorer_folders
 from corate.stores.landing import load_rating_lines
 
@@ -60,7 +60,7 @@ def ingest_rating_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the rating files into a typed table, one row per good line, and quarantine the rest."""
-    lines = read_restored(Dataset(spark, data_dir).table("rating_lines"))
+    lines = read_restored(Dataset(spark, data_dir).table("rating_lines"), RATINGS)
     return load_rating_lines(lines, output_folder(spark, output_dir, "landing"), file="file_id")
 
 
@@ -76,8 +76,9 @@ def audit_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating and test file's lines by status, and whether the file has lost its header."""
 
     def audit(source: str) -> DataFrame:
-        lines = with_first_lines(Dataset(spark, data_dir).table(source))
-        return audit_lines(lines, ["file_id"]).select(F.lit(source).alias("source"), "*")
+        lines = with_header_flags(Dataset(spark, data_dir).table(source))
+        counts = audit_lines(parse_lines(lines, RATINGS), ["file_id"])
+        return counts.select(F.lit(source).alias("source"), "*")
 
     return audit("rating_lines").union(audit("test_lines"))
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from corate.operators.ordering import with_index
 from corate.operators.skew import lookup_join
 from corate.settings import LINES_PER_PART
+from corate.sources.csv_files import Layout, parse_files
 from corate.sources.sinks import publish
-from corate.sources.text_files import read_lines, scan_text
+from corate.sources.text_files import scan_text
 from corate.storage import Folder, materialize, scratch_folder
 
 # A replay is cut into about this many micro-batches.
@@ -22,10 +23,11 @@ REPLAY_BATCHES = 2
 _PART = ["file_id", "part"]
 
 
-def with_first_lines(archive: DataFrame) -> DataFrame:
-    """Add to every archived line the ``first_line`` of its file."""
+def with_header_flags(archive: DataFrame) -> DataFrame:
+    """Add to every archived line whether it ``is_header``: equal to the first line of its file."""
     firsts = archive.groupBy("file_id").agg(F.expr("min_by(line, line_no) AS first_line"))
-    return lookup_join(archive, firsts, ["file_id"])
+    lines = lookup_join(archive, firsts, ["file_id"])
+    return lines.selectExpr(*archive.columns, "line = first_line AS is_header")
 
 
 def restore_files(archive: DataFrame, has_header: bool = True, folder: str | None = None) -> str:
@@ -39,19 +41,21 @@ def restore_files(archive: DataFrame, has_header: bool = True, folder: str | Non
     return folder
 
 
-def read_restored(archive: DataFrame, has_header: bool = True) -> DataFrame:
-    """Restore and read the files: (file_id, line_no, line, first_line), numbered as archived."""
-    places = with_index(_parts(archive, has_header).drop("line"), _PART, ["line_no"], hot=[])
+def read_restored(archive: DataFrame, layout: Layout) -> DataFrame:
+    """Restore the files and ``parse_files``, with the ``file_id`` and ``line_no`` of the archive."""
+    parts = _parts(archive, layout.has_header).drop("line")
+    places = with_index(parts, _PART, ["line_no"], hot=[]).where("line_no IS NOT NULL")
+    folder = restore_files(archive, layout.has_header)
+    parsed = parse_files(scan_text(archive.sparkSession.read, folder), layout)
+    content = parsed.drop("file", "line_no").columns
     pattern = r"/file_id=(-?\d+)/part=(-?\d+)/[^/]+$"
-    lines = read_lines(archive.sparkSession, restore_files(archive, has_header)).select(
+    lines = parsed.select(
         F.regexp_extract("file", pattern, 1).cast("bigint").alias("file_id"),
         F.regexp_extract("file", pattern, 2).cast("bigint").alias("part"),
         F.expr("line_no - 1 AS index"),
-        "line",
-        "first_line",
+        *content,
     )
-    archived = lines.join(places.where("line_no IS NOT NULL"), [*_PART, "index"])
-    return materialize(archived.select("file_id", "line_no", "line", "first_line"))
+    return materialize(lines.join(places, [*_PART, "index"]).select("file_id", "line_no", *content))
 
 
 def _parts(archive: DataFrame, has_header: bool) -> DataFrame:

@@ -13,9 +13,8 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 from corate.functions.parsing import parse_id, parse_rating
 from corate.functions.structure import computed_once
 from corate.sources.sinks import write_table
-from corate.sources.text_files import read_lines
+from corate.sources.text_files import number_lines, scan_text
 
-HEADER = "header"
 GOOD = "good"
 SHORT = "too few fields"
 BAD_ID = "invalid id"
@@ -44,9 +43,8 @@ PAIRS = Layout(StructType().add("item_a", "long").add("item_b", "long"), False)
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add the layout's columns and a ``status``: HEADER, GOOD, or the first fault of the line."""
-    status = F.when(F.expr("line = first_line") & layout.has_header, HEADER)
-    status = status.when(F.expr(f"size(fields) < {len(layout.schema)}"), SHORT)
+    """Add the layout's columns and a ``status``: GOOD, or the first fault of the ``line``."""
+    status = F.when(F.expr(f"size(fields) < {len(layout.schema)}"), SHORT)
     values = {}
     for position, field in enumerate(layout.schema):
         parse, fault = _FIELD_RULES[field.dataType]
@@ -56,18 +54,44 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         lines.withColumn("fields", F.split("line", ",", len(layout.schema) + 1))
         .select("*", computed_once(values))
         .select("*", computed_once({"status": status.otherwise(GOOD)}))
-        .drop("fields", "first_line")
+        .drop("fields")
+    )
+
+
+def parse_files(scanned: DataFrame, layout: Layout) -> DataFrame:
+    """file, line_no, line, the layout's columns, status and is_header, from ``scan_text`` rows.
+
+    Lines are parsed once, in the scan. A good one keeps no text, only a digest for the header test.
+    So if a byte order mark alone spoils a headerless file's first line, just its fields are shown.
+    """
+
+    def condense(lines: DataFrame) -> DataFrame:
+        return parse_lines(lines, layout).withColumns(
+            {"digest": F.xxhash64("line"), "line": F.expr(f"IF(status = '{GOOD}', NULL, line)")}
+        )
+
+    fields, is_marked = layout.schema.names, "line_no = 1 AND mark != ''"
+    past_mark = "IF(startswith(line, mark), xxhash64(substr(line, 2)), NULL)"
+    is_header = f"line_no = 1 OR IF(mark = '', digest, {past_mark}) <=> opening.digest"
+    return number_lines(scanned, condense).selectExpr(
+        "file",
+        "line_no",
+        f"IF({is_marked}, mark || coalesce(line, concat_ws(',', {', '.join(fields)})), line) AS line",
+        *fields,
+        f"IF({is_marked} AND status != '{SHORT}', '{BAD_ID}', status) AS status",
+        f"{is_header if layout.has_header else 'false'} AS is_header",
     )
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status") == GOOD).drop("status", "line")
+    good = parsed.where(f"status = '{GOOD}' AND NOT is_header")
+    return good.drop("line", "status", "is_header")
 
 
 def malformed_lines(parsed: DataFrame, layout: Layout) -> DataFrame:
     """The lines that are neither header nor good, with their place and the ``reason``."""
-    malformed = parsed.where(~F.col("status").isin(HEADER, GOOD))
-    return malformed.drop(*layout.schema.names).withColumnRenamed("status", "reason")
+    malformed = parsed.where(f"status != '{GOOD}' AND NOT is_header")
+    return malformed.drop(*layout.schema.names, "is_header").withColumnRenamed("status", "reason")
 
 
 def fail_on_any(malformed: DataFrame) -> None:
@@ -82,7 +106,7 @@ def read_csv(spark: SparkSession, path: str, layout: Layout, quarantine: str | N
     Malformed lines are written to the ``quarantine`` folder. Without one, reading is strict and
     raises ``MalformedInputError``.
     """
-    parsed = parse_lines(read_lines(spark, path), layout)
+    parsed = parse_files(scan_text(spark.read, path), layout)
     if quarantine is None:
         fail_on_any(malformed_lines(parsed, layout))
     else:
@@ -90,23 +114,18 @@ def read_csv(spark: SparkSession, path: str, layout: Layout, quarantine: str | N
     return good_rows(parsed).select(*layout.schema.names)
 
 
-def audit_lines(lines: DataFrame, file: list[str]) -> DataFrame:
+def audit_lines(parsed: DataFrame, file: list[str]) -> DataFrame:
     """For each rating file, identified by the ``file`` columns, its lines counted by status.
 
     ``header_lost`` marks a file whose first line is a rating, which gets dropped as its header.
     """
     counts = {"n_short": SHORT, "n_bad_id": BAD_ID, "n_bad_rating": BAD_RATING, "n_good": GOOD}
-    flagged = lines.selectExpr("*", "line = first_line AS is_header")
-    return (
-        parse_lines(flagged, Layout(RATINGS.schema, has_header=False))
-        .groupBy(*file)
-        .agg(
-            F.expr("count(*) AS n_lines"),
-            F.expr("count_if(is_header) AS n_header"),
-            *[
-                F.expr(f"count_if(NOT is_header AND status = '{status}') AS {name}")
-                for name, status in counts.items()
-            ],
-            F.expr(f"bool_or(is_header AND status = '{GOOD}') AS header_lost"),
-        )
+    return parsed.groupBy(*file).agg(
+        F.expr("count(*) AS n_lines"),
+        F.expr("count_if(is_header) AS n_header"),
+        *[
+            F.expr(f"count_if(NOT is_header AND status = '{status}') AS {name}")
+            for name, status in counts.items()
+        ],
+        F.expr(f"bool_or(is_header AND status = '{GOOD}') AS header_lost"),
     )

@@ -1,6 +1,7 @@
 """Publishing results. A rerun replaces an output, and a failed rerun leaves it as it was."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,17 +18,32 @@ PREDICTION_SCHEMA = "user_id bigint, item_id bigint, prediction double"
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Have ``write`` fill a new folder, which then takes the place of ``path``.
 
-    Nothing is deleted: what was at ``path`` is kept in the folder ``_replaced`` beside it.
+    ``path`` never holds part of an output. One rename marks the new folder as ready, and two more
+    swap it in. A stop before the mark leaves the old output, and after it ``finish_publishing``
+    completes the swap, as the next run does by itself. Nothing is deleted: what was at ``path`` is
+    kept in the folder ``_replaced`` beside it.
     """
+    finish_publishing(spark, path)
     target = Folder(spark, path)
-    if not target.exists():
-        write(path)
-        return
-    label = f"{path.rstrip('/').rsplit('/', 1)[-1]}-{uuid4().hex}"
-    incoming = target.sibling(f"_incoming-{label}")
+    incoming = target.sibling(f"_incoming-{target.name}-{uuid4().hex}")
     write(incoming)
-    target.move_to(target.sibling(f"_replaced/{label}"))
-    Folder(spark, incoming).move_to(path)
+    Folder(spark, incoming).move_to(target.sibling(f"_ready-{target.name}"))
+    finish_publishing(spark, path)
+
+
+def finish_publishing(spark: SparkSession, path: str) -> None:
+    """Swap in the output that is ready for ``path``, if any. If that fails, put the old one back."""
+    target = Folder(spark, path)
+    ready = Folder(spark, target.sibling(f"_ready-{target.name}"))
+    if not ready.exists():
+        return
+    with ExitStack() as on_failure:
+        if target.exists():
+            replaced = target.sibling(f"_replaced/{target.name}-{uuid4().hex}")
+            target.move_to(replaced)
+            on_failure.callback(Folder(spark, replaced).move_to, path)
+        ready.move_to(path)
+        on_failure.pop_all()
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -39,9 +55,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def write_sorted_csv(rows: DataFrame, path: str, columns: list[str]) -> DataFrame:
     """Publish headerless CSV files that, taken in name order, ascend by ``columns``.
 
-    Returns all of ``rows``, stored, since a global sort reads its input twice.
+    Returns ``rows``, which should be stored, since a global sort reads its input twice.
     """
-    rows = materialize(rows)
     publish(rows.sparkSession, path, rows.select(*columns).orderBy(*columns).write.csv)
     return rows
 

@@ -1,11 +1,16 @@
 """Reading text files as numbered lines, while large files are still split across tasks."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from corate.operators.skew import can_broadcast
 from corate.storage import materialize
 
+_PLACE = ["file", "file_size", "block", "n_bytes", "sequence"]
+
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The raw lines of all files under ``path``, each with its file and its block in that file."""
@@ -19,28 +24,46 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return number_lines(scan_text(spark.read, path))
+    """(file, line_no, line, first_line) for the files under ``path``."""
+    return number_lines(scan_text(spark.read, path)).selectExpr(
+        "file",
+        "line_no",
+        "IF(line_no = 1, mark, '') || line AS line",
+        "mark || opening.line AS first_line",
+    )
+
 
+def number_lines(
+    scanned: DataFrame, condense: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
+    """(file, line_no, mark, opening, line) from the rows of ``scan_text``. Lines count from 1.
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """(file, line_no, line, first_line) from the rows of ``scan_text``. Lines count from 1.
+    ``condense`` may change ``line`` and add columns within the scan, so that only what is needed is
+    stored. ``opening`` holds those columns for the file's first line.
 
     A task numbers the lines of its own block, and a summary with one row per block says where each
-    block starts. The same summary puts back a byte order mark, which the scan drops from the start
+    block starts. The same summary finds the byte order ``mark``, which the scan drops from the start
     of a file but from no later line: the mark was there if three bytes are unaccounted for, or two
     if the last line has no line break.
     """
-    staged = materialize(scanned.withColumn("sequence", F.monotonically_increasing_id()))
+    lines = scanned.selectExpr(
+        "* EXCEPT (value)",
+        "octet_length(value) + 1 AS n_bytes",
+        "monotonically_increasing_id() AS sequence",
+        "IF(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line",
+    )
+    staged = materialize(condense(lines))
+    content = staged.drop(*_PLACE).columns
     whole_file = Window.partitionBy("file")
     so_far = whole_file.orderBy("block")
     unaccounted = F.col("file_size") - F.sum("n_bytes").over(whole_file)
-    blocks = materialize(
+    blocks = (
         staged.groupBy("file", "block", "file_size")
         .agg(
             F.expr("count(*) AS n_lines"),
-            F.expr("sum(octet_length(value) + 1) AS n_bytes"),
+            F.expr("sum(n_bytes) AS n_bytes"),
             F.expr("min(sequence) AS start"),
-            F.expr("min_by(value, sequence) AS opening"),
+            F.expr(f"min_by(struct({', '.join(content)}), sequence) AS opening"),
         )
         .select(
             "file",
@@ -50,13 +73,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
             F.when(unaccounted.isin(2, 3), "\ufeff").otherwise("").alias("mark"),
         )
     )
-
-    def without_carriage_return(text: str) -> str:
-        return f"IF(endswith({text}, '\\r'), left({text}, length({text}) - 1), {text})"
-
+    # The planner takes the summary to be as large as the lines until it is stored.
+    blocks = blocks if can_broadcast(staged) else materialize(blocks)
     return staged.join(blocks, ["block", "file"]).selectExpr(
-        "file",
-        "sequence + shift AS line_no",
-        f"IF(sequence + shift = 1, mark, '') || {without_carriage_return('value')} AS line",
-        f"mark || {without_carriage_return('opening')} AS first_line",
+        "file", "sequence + shift AS line_no", "mark", "opening", *content
     )

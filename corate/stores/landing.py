@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame
 
 from corate.operators.skew import lookup_join
-from corate.sources.csv_files import RATINGS, fail_on_any, good_rows, malformed_lines, parse_lines
+from corate.sources.csv_files import RATINGS, fail_on_any, good_rows, malformed_lines
 from corate.stores.versioned import VersionedTable
 
 
 def load_rating_lines(
-    lines: DataFrame, folder: str, file: str = "file", strict: bool = False
+    parsed: DataFrame, folder: str, file: str = "file", strict: bool = False
 ) -> DataFrame:
-    """Add the numbered ``lines`` of new files to ``<folder>/ratings``, and return that table.
+    """Add the ``parsed`` lines of new files to ``<folder>/ratings``, and return that table.
 
     Malformed lines go to ``<folder>/quarantine``; with ``strict`` they fail the load before
     anything is written. A file, as told by the column ``file``, is loaded only once.
     """
-    parsed = parse_lines(lines, RATINGS)
     malformed = malformed_lines(parsed, RATINGS)
     if strict:
         fail_on_any(malformed)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.operators.jaccard import SIMILARITY_THRESHOLD, similar_pairs
-from corate.operators.matrix import RatingMatrix, Side
+from corate.operators.jaccard import SIMILARITY_THRESHOLD, similar_pairs, surroundings
+from corate.operators.matrix import RatingMatrix
 from corate.operators.pairs import ITEM_PAIR, involving
 from corate.storage import materialize
 from corate.stores.versioned import VersionedTable
@@ -33,14 +33,9 @@ class SimilarPairStore:
         return pairs.selectExpr(*ITEM_PAIR, "new_jaccard AS jaccard")
 
     def refresh(self, matrix: RatingMatrix, touched: DataFrame) -> DataFrame:
-        """Search exactly among the items that share a user with a ``touched`` one; ``replace``."""
-
-        def cells_of(ids: DataFrame, side: Side) -> DataFrame:
-            distinct = ids.select(f"{side}_id").distinct()
-            return matrix.attach(matrix.cells, distinct, side, "left_semi")
-
-        nearby = RatingMatrix(cells_of(cells_of(cells_of(touched, "item"), "user"), "item"))
-        return self.replace(similar_pairs(nearby, "item", self.threshold), touched)
+        """Search exactly for the pairs of the distinct ``touched`` items, and ``replace`` them."""
+        nearby = surroundings(matrix.cells, touched, self.threshold)
+        return self.replace(similar_pairs(nearby, "item", self.threshold, touched=touched), touched)
 
     def replace(
         self, pairs: DataFrame, touched: DataFrame, version: int | None = None

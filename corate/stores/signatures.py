@@ -1,15 +1,12 @@
 """A stored MinHash index of item audiences."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from corate.functions.minhash import SEARCH_SCHEME, MinHashScheme
-from corate.operators.buckets import band_buckets, bucket_key
 from corate.operators.matrix import RatingMatrix
 from corate.operators.signatures import item_signatures, signatures
 from corate.operators.skew import hot_keys, lookup_join
 from corate.sources.sinks import publish
-from corate.storage import materialize
 from corate.stores.parameters import load_parameters, save_parameters
 from corate.stores.versioned import VersionedTable
 
@@ -70,18 +67,6 @@ class SignatureIndex:
         compared = signed.join(self._stored(touched, None), "item_id", "full")
         return self._commit(compared, "NOT (signature <=> stored AND n_users <=> n_stored)", None)
 
-    def colliding_with(self, items: DataFrame) -> DataFrame:
-        """The ``item_id`` of both partners of every candidate pair with one of the ``items``."""
-
-        def buckets(signed: DataFrame) -> DataFrame:
-            bucket = F.xxhash64(*bucket_key(self.scheme)).alias("bucket")
-            return band_buckets(signed, self.scheme).select(bucket, "item_id")
-
-        asked = materialize(buckets(self.read(matching=items)).select("bucket").distinct())
-        rows = materialize(lookup_join(buckets(self.read()), asked, ["bucket"], "left_semi"))
-        shared = materialize(rows.groupBy("bucket").count().where("count > 1"))
-        return lookup_join(rows, shared, ["bucket"], "left_semi").select("item_id").distinct()
-
     def _stored(self, items: DataFrame, before: int | None) -> DataFrame:
         rows = self._table.read(before, matching=items)
         return rows.selectExpr("item_id", "n_users AS n_stored", "signature AS stored")

@@ -19,6 +19,13 @@ class StreamingJob(ABC):
     def __init__(self, folder: str):
         self.folder = folder
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        """What Spark does to the feed with its own state, such as dropping rows seen before.
+
+        The state moves on only as a batch is read, so ``absorb`` must then store the batch first.
+        """
+        return feed
+
     @abstractmethod
     def absorb(self, batch: DataFrame, version: int) -> None:
         """Apply one micro-batch. Versions count from 1; 0 is kept for a starting table."""
@@ -29,7 +36,8 @@ class StreamingJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run in the background; ``trigger`` is, for example, ``processingTime="5 minutes"``."""
-        writer = feed.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        checkpoint = f"{self.folder}/checkpoint"
+        writer = self.prepare(feed).writeStream.option("checkpointLocation", checkpoint)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.foreachBatch(self._process).start()

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from corate.functions.calendar import MICROS_PER_HOUR, micros_between, utc_day
 from corate.operators.changes import invalid_reason
 from corate.operators.matrix import KEY
-from corate.sources.csv_files import RATINGS, good_rows, malformed_lines, parse_lines
-from corate.sources.text_files import number_lines
+from corate.sources.csv_files import RATINGS, good_rows, malformed_lines, parse_files
+from corate.storage import materialize
 from corate.stores.ratings import REJECTED_CHANGES, RatingStore
 from corate.stores.versioned import VersionedTable, summing
 from corate.streaming.job import StreamingJob
@@ -33,7 +33,7 @@ class RatingFiles(StreamingJob):
         )
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        parsed = parse_lines(number_lines(batch), RATINGS)
+        parsed = parse_files(batch, RATINGS)
         self.quarantine.commit(malformed_lines(parsed, RATINGS), version)
         sums = [F.expr("sum(rating) AS total"), F.expr("count(*) AS n_lines")]
         self._totals.commit(good_rows(parsed).groupBy(*KEY).agg(*sums), version)
@@ -99,7 +99,6 @@ class DailyChanges(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._seen = VersionedTable(spark, f"{folder}/seen", "change_id bigint", ["change_id"])
         self._days = VersionedTable(
             spark,
             f"{folder}/days",
@@ -109,11 +108,14 @@ class DailyChanges(StreamingJob):
         )
         self.set_aside = VersionedTable(spark, f"{folder}/set_aside", REJECTED_CHANGES)
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed.dropDuplicates(["change_id"])
+
     def absorb(self, batch: DataFrame, version: int) -> None:
         delay = micros_between("changed_at", "received_at")
         is_late = delay > ALLOWED_DELAY_HOURS * MICROS_PER_HOUR
         reason = F.coalesce(invalid_reason(), F.when(is_late, "late"))
-        fresh = self._seen.unknown(batch.distinct(), version).withColumn("reason", reason)
+        fresh = materialize(batch).withColumn("reason", reason)
         counts = (
             fresh.where("reason IS NULL")
             .groupBy("item_id", utc_day("changed_at").alias("day"))
@@ -125,7 +127,6 @@ class DailyChanges(StreamingJob):
         )
         self._days.commit(counts, version)
         self.set_aside.commit(fresh.where("reason IS NOT NULL"), version)
-        self._seen.commit(fresh, version)
 
     def result(self) -> DataFrame:
         return self._days.read().selectExpr(

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from corate.operators import lsh
 from corate.operators.cleaning import HAS_KEY, canonical_pairs, interactions
 from corate.operators.correlation import weigh_pairs
-from corate.operators.matrix import KEY, RatingMatrix
+from corate.operators.jaccard import surroundings
+from corate.operators.matrix import RatingMatrix
 from corate.operators.pairs import ITEM_PAIR, involving
 from corate.storage import materialize
 from corate.stores.pairs import SimilarPairStore
@@ -33,24 +34,27 @@ class Signatures(StreamingJob):
 class SimilarItems(StreamingJob):
     """From arriving ratings to the item pairs that the hashed search finds similar.
 
-    A batch searches again only among the items that gained a user and those in their buckets. The
+    A batch verifies only the candidates of the items that gained a user, by stored signatures. The
     table is at all times the one that ``lsh.similar_items`` would give for the ratings so far.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._cells = VersionedTable(
-            spark, f"{folder}/cells", "user_id bigint, item_id bigint", KEY
-        )
+        self._cells = VersionedTable(spark, f"{folder}/cells", "user_id bigint, item_id bigint")
         self._index = _open_index(spark, f"{folder}/index")
         self._pairs = SimilarPairStore(spark, folder)
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return interactions(feed)
+
     def absorb(self, batch: DataFrame, version: int) -> None:
-        added = self._cells.commit(self._cells.unknown(interactions(batch), version), version)
+        added = self._cells.commit(materialize(batch), version)
         touched = materialize(added.select("item_id").distinct())
         self._index.extend(added, version)
-        nearby = self._cells.read(matching=materialize(self._index.colliding_with(touched)))
-        similar = lsh.similar_items(RatingMatrix(nearby), self._pairs.threshold, self._index.scheme)
+        threshold, scheme = self._pairs.threshold, self._index.scheme
+        nearby = surroundings(self._cells.read(), touched, threshold)
+        signed = self._index.read(matching=nearby.cells.select("item_id").distinct())
+        similar = lsh.similar_items(nearby, threshold, scheme, signed, touched)
         self._pairs.replace(similar, touched, version)
 
     def result(self) -> DataFrame:

@@ -6,12 +6,14 @@ from math import sqrt
 import pytest
 from pytest import approx
 
-from corate import cli, jobs
-from corate.plans.files import export_prediction_files
+from corate import cli, jobs, storage
+from corate.plans import files, ratings, similarity
+from corate.plans.files_sql import FILE_SPLIT
 from corate.sources.csv_files import INTERACTIONS, PAIRS, RATINGS, MalformedInputError, read_csv
-from corate.sources.sinks import publish, write_predictions, write_table
+from corate.sources.sinks import finish_publishing, publish, write_predictions, write_table
 from corate.sources.text_files import read_lines
-from tests.support import frame, tuples, written_lines
+from corate.storage import Folder
+from tests.support import frame, sql_rows, tuples, written_lines
 from tests.test_worked_example import HELD_OUT
 from tests.test_worked_example import RATINGS as EXAMPLE
 
@@ -93,8 +95,83 @@ def test_a_rerun_replaces_the_output_and_a_failed_one_leaves_it(spark, output):
     assert spark.read.parquet(str(replaced)).count() == 1
 
 
+@pytest.mark.parametrize("n_moves, n_stopped", [(0, 9), (1, 9), (2, 1), (2, 9)])
+def test_a_stop_at_any_step_leaves_a_whole_output(spark, output, monkeypatch, n_moves, n_stopped):
+    move_to, moves = Folder.move_to, iter([True] * n_moves + [False] * n_stopped)
+
+    def move_or_stop(folder, path):
+        if not next(moves, True):
+            raise InterruptedError("made-up stop")
+        move_to(folder, path)
+
+    write_table(spark.range(1), str(output))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", move_or_stop)
+        write_table(spark.range(2), str(output))
+    if (n_moves, n_stopped) != (2, 9):
+        assert spark.read.parquet(str(output)).count() == 1
+    finish_publishing(spark, str(output))
+    assert spark.read.parquet(str(output)).count() == (2 if n_moves else 1)
+
+
+def test_a_first_write_that_fails_leaves_nothing_at_the_path(spark, output):
+    def failing(path):
+        spark.range(9).write.parquet(path)
+        raise OSError("made-up failure")
+
+    with pytest.raises(OSError):
+        publish(spark, str(output), failing)
+    assert not output.exists()
+
+
+def test_a_job_stores_few_tables_and_no_text_of_good_lines(spark, tmp_path, test_path, monkeypatch):
+    store, stored = storage._store, {}
+
+    def store_and_note(rows, path):
+        table = store(rows, path)
+        stored[path] = str(table.collect())
+        return table
+
+    monkeypatch.setattr(storage, "_store", store_and_note)
+    reviewed = csv_file(tmp_path / "ratings.csv", [(*row, "a made-up review") for row in EXAMPLE])
+    jobs.predict_ratings(spark, "item_based", reviewed, test_path, f"{tmp_path}/output")
+    assert len(stored) <= 12 and not any("review" in rows for rows in stored.values())
+    assert sum(Folder(spark, path).exists() for path in stored) <= 4
+
+
+def test_renumbered_ratings_lead_back_to_their_ids(spark, odd_dir, output):
+    rows = tuples(ratings.renumber_ids(spark, odd_dir, str(output)))
+    users, items, cells = (
+        tuples(spark.read.parquet(f"{output}/{name}")) for name in ("users", "items", "ratings")
+    )
+    assert cells == rows and [index for _, index in users] == list(range(len(users)))
+    assert {row[0:3:2] for row in rows} == set(users) and {row[1:4:2] for row in rows} == set(items)
+
+
+def test_the_latest_ratings_are_written_as_test_files(spark, odd_dir, output):
+    latest = ratings.latest_rating_holdout(spark, odd_dir, str(output))
+    written = read_csv(spark, f"{output}/test", RATINGS, quarantine=None)
+    assert tuples(written) == tuples(latest.select(*written.columns)) != []
+
+
+def test_exact_pairs_are_written_as_the_ground_truth(spark, odd_dir, output):
+    pairs = tuples(similarity.similar_items_exact(spark, odd_dir, str(output)))
+    assert written_lines(output / "pairs") == [f"{a},{b},{jaccard}" for a, b, _, jaccard in pairs]
+
+
+def test_comparison_of_the_archived_files_agrees_with_what_it_wrote(spark, sample_dir, output):
+    reports = tuples(files.predictor_comparison(spark, sample_dir, str(output)))
+    truth = {row[:2]: row[2] for row in sql_rows(sample_dir, f"WITH {FILE_SPLIT} FROM held")}
+    assert [report[0] for report in reports] == sorted(jobs.PREDICTORS)
+    for name, n_test, n_scored, *counts, rmse in reports:
+        lines = [line.split(",") for line in written_lines(output / name / "predictions")]
+        squares = [(truth[int(user), int(item)] - float(value)) ** 2 for user, item, value in lines]
+        assert (n_test, n_scored, sum(counts)) == (len(truth), len(lines), len(lines))
+        assert rmse == approx(sqrt(sum(squares) / len(lines)))
+
+
 def test_every_scorer_gets_a_folder_even_without_case(spark, odd_dir, output):
-    scorers = export_prediction_files(spark, odd_dir, str(output)).select("scorer").distinct()
+    scorers = files.export_prediction_files(spark, odd_dir, str(output)).select("scorer").distinct()
     folders = {folder.name.lower() for folder in output.glob("delivery/predictions/scorer=*")}
     assert len(folders) == scorers.count() == 8
 

@@ -6,10 +6,13 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from corate.functions.minhash import MinHashScheme
+from corate.operators.buckets import Buckets
 from corate.operators.coratings import pair_up
 from corate.operators.correlation import CorrelationIndex
 from corate.operators.jaccard import overlap_histogram, similar_pairs
 from corate.operators.matrix import RatingMatrix
+from corate.operators.neighbors import nearest_items
 from corate.operators.ordering import top_k, with_index, with_prior_totals
 from corate.operators.profiles import DistinctProfiles
 from corate.operators.skew import can_broadcast, hot_keys, lookup_join, tiled_join
@@ -41,6 +44,23 @@ def test_only_the_frequent_key_is_hot(spark):
     assert hot_keys(skewed(spark), "key") == [7]
 
 
+def test_a_hot_user_is_found_beside_over_a_thousand_hotter_items(spark):
+    session = spark.newSession()
+    session.conf.set("spark.corate.hotKeyRows", "20")
+    session.conf.set("spark.sql.shuffle.partitions", "400")
+    cells = session.range(1_100 * 50).selectExpr("id AS user_id", "id DIV 50 AS item_id")
+    matrix = RatingMatrix(cells.union(session.range(30).selectExpr("-1", "-1 - id")))
+    assert matrix.hot("user") == [-1] and len(matrix.hot("item")) == 1_100
+
+
+def test_every_crowded_bucket_is_set_apart_however_many_there_are(strained):
+    signed = strained.range(1_100 * 10).selectExpr(
+        "id", "1 AS size", "1 AS copies", "array(id DIV 10) AS signature"
+    )
+    buckets = Buckets(signed, MinHashScheme(bands=1, rows=1))
+    assert buckets.crowd_members.count() == 11_000 and buckets.pairs_outside_crowds().isEmpty()
+
+
 @pytest.mark.parametrize("hot", ["7", "NULL"])
 def test_lookup_join_spreads_a_third_of_the_rows(unbroadcast, hot):
     lookup = unbroadcast.range(40_000).selectExpr("id AS key", "-id AS looked_up")
@@ -94,6 +114,27 @@ def test_raters_of_the_hottest_item_are_not_paired_through_it(unbroadcast):
     assert pair_up(entries, entries).count() == 100_000
 
 
+@pytest.mark.parametrize("side, other, min_common", [("user", "item", 2), ("item", "user", 1)])
+def test_with_two_hot_keys_the_joined_rows_follow_the_requests(spark, side, other, min_common):
+    def joined_rows(n):
+        cells = spark.range(n).selectExpr(
+            f"id AS {side}_id", f"explode(array(-1, -2, id DIV 5)) AS {other}_id", "1D AS rating"
+        )
+        asked = spark.range(n).selectExpr("id", f"(id DIV 5 + 1) % {n // 5} AS via", "3L AS size")
+        index = CorrelationIndex(RatingMatrix(cells), side, min_common)
+        return sum(rows.count() for rows in index.partners(asked))
+
+    assert [joined_rows(n) for n in (4_000, 8_000)] == [20_000, 40_000]
+
+
+def test_nearest_items_of_two_users_who_rated_everything_are_found_without_all_pairs(spark):
+    n = 20_000
+    cells = spark.range(n).selectExpr("explode(array(-1, -2, id)) AS user_id", "id AS item_id")
+    found = nearest_items(RatingMatrix(cells), k=2).where(f"item_id < {n - 2}")
+    tally = found.groupBy("position", "neighbor_id", "n_common", "jaccard").count()
+    assert tuples(tally) == [(1, n - 1, 2, 0.5, n - 2), (2, n - 2, 2, 0.5, n - 2)]
+
+
 def test_billions_of_pairs_through_one_user_are_counted_without_listing_them(unbroadcast):
     n = 50_000
     with_own_user = unbroadcast.range(n).selectExpr(

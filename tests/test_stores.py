@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from corate.functions.minhash import MinHashScheme
+from corate.operators import jaccard
 from corate.operators.changes import apply_changes, invalid_changes, winning_changes
 from corate.operators.jaccard import similar_pairs
 from corate.operators.matrix import KEY, RatingMatrix
@@ -18,7 +19,7 @@ from corate.stores.pairs import SimilarPairStore
 from corate.stores.ratings import RatingStore
 from corate.stores.signatures import SignatureIndex
 from corate.stores.versioned import VersionedTable, summing
-from tests.support import assert_same_table, frame, run_sql, tuples
+from tests.support import assert_same_table, frame, matrix_of, run_sql, tuples
 
 COUNTS = "key bigint, n bigint"
 
@@ -96,6 +97,22 @@ def test_refreshed_pairs_equal_rebuilt_ones(spark, edit, tmp_path):
     assert tuples(store.read()) == tuples(similar_pairs(edit.after).drop("n_common"))
 
 
+def test_a_change_to_one_item_verifies_only_pairs_with_that_item(spark, tmp_path, monkeypatch):
+    serial = [(item + n, item, 1.0) for item in range(40) for n in range(6)]
+    store, after = SimilarPairStore(spark, str(tmp_path)), matrix_of(spark, [*serial, (26, 20, 1.0)])
+    store.start_from(matrix_of(spark, serial))
+    verify, verified = jaccard.verify, []
+
+    def verify_and_note(pairs, entries):
+        verified.extend(tuples(pairs.select("id_a", "id_b")))
+        return verify(pairs, entries)
+
+    monkeypatch.setattr(jaccard, "verify", verify_and_note)
+    store.refresh(after, frame(spark, [(20,)], "item_id bigint"))
+    assert verified and all(20 in pair for pair in verified)
+    assert tuples(store.read()) == tuples(similar_pairs(after).drop("n_common"))
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(spark.range(3)).inputFiles())
 

@@ -82,9 +82,10 @@ def test_a_pair_leaves_the_table_when_audiences_drift_apart(spark, tmp_path):
 
 def test_a_change_delivered_again_in_a_later_batch_counts_once(spark, odd_dir, tmp_path):
     changes = Dataset(spark, odd_dir).table("rating_changes")
-    job = DailyChanges(spark, str(tmp_path))
-    for version, batch in enumerate([changes.where("change_id % 2 = 0"), changes, changes], 1):
-        job.absorb(batch, version)
+    for batch in (changes.where("change_id % 2 = 0"), changes, changes):
+        batch.write.mode("append").parquet(f"{tmp_path}/in")
+        job = DailyChanges(spark, f"{tmp_path}/job")
+        job.catch_up(watch_table(spark, f"{tmp_path}/in", "rating_changes"))
     expected = run_sql(odd_dir, streams_sql.STREAM_DAILY_CHANGES)
     assert_same_table(job.result().toArrow(), expected)
 

@@ -11,7 +11,8 @@ from corate.operators.cleaning import as_ratings, mean_ratings
 from corate.operators.correlation import pearson_pairs, weigh_pairs
 from corate.operators.evaluation import accuracy
 from corate.operators.item_cf import predict_item_based
-from corate.operators.jaccard import nearest_items, similar_pairs
+from corate.operators.jaccard import similar_pairs
+from corate.operators.neighbors import nearest_items
 from corate.operators.scores import rescale
 from corate.operators.signatures import item_signatures
 from corate.operators.user_cf import predict_user_based
