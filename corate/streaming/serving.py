@@ -1,5 +1,7 @@
 """Live predictions, their accuracy, and the model behind them."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from corate.functions.numeric import clamp, rounded
 from corate.operators import als
 from corate.operators.cleaning import usable_ratings
 from corate.operators.item_cf import link_index, predict_ungated
-from corate.operators.matrix import KEY, SIDES, RatingMatrix
+from corate.operators.matrix import KEY, SIDES, RatingMatrix, opposite
 from corate.operators.scores import usable_scores
 from corate.operators.skew import balanced_join, lookup_join
 from corate.storage import materialize
@@ -21,6 +23,8 @@ from corate.streaming.job import StreamingJob
 # A score is judged by the ratings that follow within this many hours.
 MATCH_HOURS = 168
 
+_NODE = ["side", "id"]
+
 
 class RequestScorer(StreamingJob):
     """Answers each score request once, from the user's best correlated items in ``matrix``.
@@ -36,12 +40,13 @@ class RequestScorer(StreamingJob):
             matrix.cells.sparkSession,
             f"{folder}/answers",
             "request_id bigint, basis string, prediction double",
-            ["request_id"],
         )
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed.select("request_id", *KEY).dropDuplicates(["request_id"])
+
     def absorb(self, batch: DataFrame, version: int) -> None:
-        requests = batch.select("request_id", *KEY).distinct()
-        requests = materialize(self._answers.unknown(requests, version))
+        requests = materialize(batch)
         scores = predict_ungated(self._index, requests).where("NOT used_fallback")
         rows = lookup_join(requests, self._item_means, ["item_id"], "left")
         rows = lookup_join(rows, scores.select(*KEY, "raw_score"), KEY, "left")
@@ -127,8 +132,9 @@ class ModelRefresh(StreamingJob):
     """Keeps a factor model, first fitted to ``cells``, in step with the change feed.
 
     A batch does one alternation of least squares for just the edited users and items, over all
-    their current ratings. New ids get a vector as soon as they touch an id that has one, and an id
-    without such a rating loses its vector. Other vectors stay, so fit afresh now and then.
+    their current ratings. Whenever an id gains a vector, its partners are solved again, until none
+    is gained. So every id that touches an id with a vector has one, fitted to all its ratings, and
+    an id without such a rating loses its vector. Other vectors stay, so fit afresh now and then.
     """
 
     def __init__(
@@ -144,12 +150,31 @@ class ModelRefresh(StreamingJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         edits = self._store.merge(batch, version)
-        for step, side in enumerate(SIDES, start=2 * version - 1):
-            touched = edits.select(f"{side}_id").distinct()
-            matrix = RatingMatrix(self._store.cells(matching=touched))
-            solved = self.models.load(before=step).solve(matrix, side)
-            wanted = touched.selectExpr(f"'{side}' AS side", f"{side}_id AS id")
-            self.models.upsert(wanted.join(solved, ["side", "id"], "left"), step)
+        due = {side: edits.select(f"{side}_id") for side in SIDES}
+        model = start = self.models.load(before=version)
+        changed = start.vectors.limit(0)
+        for side in cycle(SIDES):
+            if due[side].isEmpty():
+                break
+            own, other = f"{side}_id", opposite(side)
+            ids, due[side] = due[side].distinct(), due[side].limit(0)
+            matrix = RatingMatrix(self._store.cells(matching=ids))
+            wanted = ids.selectExpr(f"'{side}' AS side", f"{own} AS id")
+            solved = wanted.join(model.solve(matrix, side), _NODE, "left")
+            changed = materialize(changed.join(wanted, _NODE, "left_anti").union(solved))
+
+            before, model = model, _overlaid(start, changed)
+            gained = als.FactorModel(changed.dropna(), start.settings).of(side).select(own)
+            gained = gained.join(before.of(side), own, "left_anti")
+            partners = matrix.attach(matrix.cells, gained, side, "left_semi").select(f"{other}_id")
+            due[other] = materialize(due[other].union(partners))
+        self.models.upsert(changed, version)
 
     def result(self) -> DataFrame:
         return self.models.load().vectors
+
+
+def _overlaid(model: als.FactorModel, changed: DataFrame) -> als.FactorModel:
+    """The model with the ``changed`` vectors, of which those without features are removed."""
+    vectors = model.vectors.join(changed, _NODE, "left_anti").union(changed.dropna())
+    return als.FactorModel(vectors, model.settings)

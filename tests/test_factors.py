@@ -1,6 +1,6 @@
 """The factor model against least squares and exhaustive search in numpy."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import partial
 from inspect import signature
 
@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from corate.operators import vector_search
 from corate.operators.als import AlsSettings
 from corate.operators.vector_search import best_matches
 from corate.plans import factors, files, streams
@@ -65,12 +66,12 @@ def transposed(cells):
     return [(item, user, rating) for user, item, rating in cells]
 
 
-def independent_fit(cells):
+def independent_fit(cells, n_factors=3, penalty=0.5):
     draw = np.random.default_rng(0)
-    users = {user: draw.normal(size=3) for user, _, _ in sorted(cells)}
+    users = {user: draw.normal(size=n_factors) for user, _, _ in sorted(cells)}
     for _ in range(10):
-        items = least_squares(transposed(cells), users)
-        users = least_squares(cells, items)
+        items = least_squares(transposed(cells), users, penalty)
+        users = least_squares(cells, items, penalty)
     return users, items
 
 
@@ -97,6 +98,12 @@ def test_factors_minimise_the_loss(runs, tables):
     assert loss(train, users, items) == approx(loss(train, *independent_fit(train)), rel=0.02)
 
 
+def test_vectors_depend_neither_on_partitions_nor_on_hot_keys(runs, datasets, spark, odd_dir):
+    salted, _ = runs[factors.als_factors, datasets["odd"]].result()
+    broadcast = tuples(factors.als_factors(spark, odd_dir))
+    assert salted == [(*row[:3], approx(row[3], abs=1e-9)) for row in broadcast]
+
+
 def test_requests_get_the_dot_product_of_the_saved_vectors(runs, tables):
     rows, store = runs[factors.als_score_requests, tables].result()
     users, items = vectors_of(store.load())
@@ -172,6 +179,9 @@ def test_live_refresh_refits_what_was_edited_and_nothing_else(runs, tables):
 
     cells = sql_rows(tables.folder, f"WITH {MERGED} SELECT user_id, item_id, rating FROM merged")
     assert users.keys() <= {row[0] for row in cells} and items.keys() <= {row[1] for row in cells}
+    assert all((user in users) == (item in items) for user, item, _ in cells)
+    n_keys = Counter(end for user, item, _ in cells for end in (("user", user), ("item", item)))
+    assert [row[2] for row in rows] == [n_keys[row[:2]] for row in rows]
     if rows:
         kept_users, kept_items = users.keys() & old_users, items.keys() & old_items
         both = [(u, i, r) for u, i, r in cells if u in kept_users and i in kept_items]
@@ -194,8 +204,62 @@ def test_model_based_job_predicts_held_out_ratings(spark, larger_sample_dir):
     assert rmse(truth - raw) < 1.1 * rmse(truth - np.mean([row[2] for row in train]))
 
 
-@pytest.mark.parametrize("n_numbers", [1, 3, 8])
-def test_search_is_exact_among_copies_zeros_and_opposites(strained, n_numbers):
+@pytest.fixture(scope="module")
+def larger_runs(spark, larger_sample_dir):
+    def run(query):
+        return tuples(query(spark, larger_sample_dir))
+
+    yield from in_background({query: partial(run, query) for query in QUERIES[:5]})
+
+
+@pytest.fixture(scope="module")
+def larger_cells(larger_sample_dir):
+    return sql_rows(larger_sample_dir, f"WITH {CELLS} FROM cells")
+
+
+def test_on_the_larger_sample_the_fits_match_independent_ones(larger_runs, larger_sample_dir):
+    train = sql_rows(larger_sample_dir, f"WITH {TRAIN} FROM train")
+    rows = larger_runs[factors.als_factors].result()
+    users, items = ({r[1]: np.array(r[3]) for r in rows if r[0] == end} for end in ("user", "item"))
+    assert loss(train, users, items) == approx(loss(train, *independent_fit(train)), rel=0.02)
+
+    grid = larger_runs[factors.als_grid_search].result()
+    assert grid[0][3] < grid[1][3] < grid[2][3] and grid[3][3] < grid[4][3] < grid[5][3]
+    for n_factors, penalty, _, train_rmse, _, _ in (row for row in grid if row[1] >= 0.5):
+        x, y = independent_fit(train, n_factors, penalty)
+        assert train_rmse == approx(rmse([r - x[u] @ y[i] for u, i, r in train]), rel=0.05)
+    truth = sql_rows(larger_sample_dir, f"WITH {TRUTH} FROM truths")
+    scored = np.array([r for u, i, r in truth if u in users and i in items])
+    assert min(row[4] for row in grid) < rmse(scored - np.mean([row[2] for row in train]))
+
+
+def test_on_the_larger_sample_scores_follow_the_known_ratings(larger_runs, larger_cells):
+    rated = {row[:2]: row[2] for row in larger_cells}
+    rows = larger_runs[factors.als_score_requests].result()
+    known = [(row[4], rated[row[1:3]]) for row in rows if row[1:3] in rated]
+    assert np.corrcoef(np.transpose(known))[0, 1] >= 0.6
+
+
+def test_on_the_larger_sample_recommended_items_are_well_rated(larger_runs, larger_cells):
+    ratings = defaultdict(list)
+    for _, item, rating in larger_cells:
+        ratings[item].append(rating)
+    means = {item: np.mean(given) for item, given in ratings.items()}
+    offered = [means[row[2]] for row in larger_runs[factors.als_recommendations].result()]
+    assert np.mean(offered) >= np.mean([row[2] for row in larger_cells]) + 0.5
+
+
+def test_on_the_larger_sample_similar_items_come_from_a_good_fit(larger_runs, larger_cells):
+    items = {row[0]: np.array(row[2]) for row in larger_runs[factors.als_similar_items].result()}
+    own = loss(larger_cells, least_squares(larger_cells, items), items)
+    assert own <= 1.02 * loss(larger_cells, *independent_fit(larger_cells))
+
+
+@pytest.mark.parametrize("n_numbers, max_depth", [(1, 16), (3, 16), (8, 16), (3, 2)])
+def test_search_is_exact_among_copies_zeros_and_opposites(
+    strained, monkeypatch, n_numbers, max_depth
+):
+    monkeypatch.setattr(vector_search, "_MAX_DEPTH", max_depth)
     draw = np.random.default_rng(n_numbers)
     targets = np.abs(draw.normal(size=(200, n_numbers))) * draw.uniform(0.1, 3, size=(200, 1))
     targets[:60], targets[60:63] = targets[0], 0
