@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corate import jobs
 from corate.plans import (
+    ensembles,
     evaluation,
     factors,
     files,
@@ -23,7 +24,17 @@ from corate.sources.sinks import write_table
 from corate.sources.text_files import scan_text
 from corate.streaming.ratings import RatingFiles
 
-QUERY_MODULES = (files, ratings, hashing, similarity, prediction, evaluation, factors, streams)
+QUERY_MODULES = (
+    files,
+    ratings,
+    hashing,
+    similarity,
+    prediction,
+    evaluation,
+    factors,
+    ensembles,
+    streams,
+)
 
 _PATH_HELP = {
     "ratings_path": "file or folder of user,item,rating lines, each file with a header",
