@@ -40,7 +40,10 @@ def slices(batch: Rows, sizes: np.ndarray, limit: int) -> Iterator[Rows]:
     """Cut a batch so that the ``sizes`` of a part's rows exceed ``limit`` by one row at most."""
     part = (np.cumsum(sizes) - sizes) // limit
     bounds = [*np.flatnonzero(np.diff(part, prepend=-1)), len(batch)]
-    return (batch.slice(start, end - start) for start, end in pairwise(bounds))
+    for start, end in pairwise(bounds):
+        yield batch.slice(start, end - start)
+    # Arrow would keep what the parts needed, also while the worker idles beside busy ones.
+    pa.default_memory_pool().release_unused()
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
