@@ -107,9 +107,8 @@ def encode(
     spark, texts, key = docs.sparkSession, keyed(docs), "doc_key bigint, checksum bigint"
     with releasing_shuffles(spark):
         frequent, tail = head_and_tail(materialize(word_table(docs, vocabulary)), broadcast_words)
-        head_words, head_ids = (
-            spark.sparkContext.broadcast(frequent[name].combine_chunks()) for name in ("word", "ids")
-        )
+        head_words = spark.sparkContext.broadcast(frequent["word"].combine_chunks())
+        head_ids = spark.sparkContext.broadcast(frequent["ids"].combine_chunks())
         rare = materialize(
             texts.mapInArrow(partial(_rare_words, head_words), f"{key}, position int, word string")
             .join(tail, "word")
@@ -188,7 +187,8 @@ def _outline(head_words: Broadcast, batches: Batches) -> Batches:
         planes = (places.to_numpy() + 1).view(np.uint8).reshape(-1, 4).T
         spans = pairwise(lists.offsets.to_pylist())
         outlines = pa.array([compress(planes[:, start:end].tobytes()) for start, end in spans])
-        yield rows.append_column("n_words", lists.value_lengths()).append_column("outline", outlines)
+        counted = rows.append_column("n_words", lists.value_lengths())
+        yield counted.append_column("outline", outlines)
 
 
 def _fill_in(head_ids: Broadcast, batches: Batches) -> Batches:

@@ -54,7 +54,7 @@ _DAMPING, _MAX_STEP, _MEMORY = 20.0, 0.4, 0.5
 
 @dataclass(frozen=True)
 class MixingModel:
-    """Broadcast (slots x 2) bit ``counts``, the mixer's ``weights`` and the map's ``corrections``."""
+    """Broadcast (slots x 2) bit ``counts``, the mixer's ``weights``, the map's ``corrections``."""
 
     counts: Broadcast
     table_bits: int
@@ -125,7 +125,7 @@ def _event_groups(
 
 
 def _tally_events(batches: Batches) -> Batches:
-    """A task's distinct events with their counts, handed on whenever a few million have gathered."""
+    """A task's distinct events with their counts, handed on every few million."""
     events = counts = np.zeros(0, np.int64)
     texts = (text for batch in batches for text in batch["text"])
     for _, _, group in _event_groups(texts, _EVENTS_PER_SORT):
@@ -242,8 +242,9 @@ class _Derivatives:
         for i in range(N_INPUTS):
             self.mixer_slope[i] += np.bincount(gates, error * inputs[i], N_GATES)
         for i, j in combinations_with_replacement(range(N_INPUTS), 2):
-            bend = np.bincount(gates, variance * inputs[i] * inputs[j], N_GATES)
-            self.mixer_curvature[i, j] = self.mixer_curvature[j, i] = self.mixer_curvature[i, j] + bend
+            bend = variance * inputs[i] * inputs[j]
+            self.mixer_curvature[i, j] += np.bincount(gates, bend, N_GATES)
+            self.mixer_curvature[j, i] = self.mixer_curvature[i, j]
 
         error, variance = errors(made.refined)
         knots, past = made.knots.ravel(), made.past_knot.ravel()
@@ -252,9 +253,7 @@ class _Derivatives:
             self.map_curvature += np.bincount(knot, nearness * variance, N_KNOTS)
 
 
-def _sum_derivatives(
-    model: MixingModel, batches: Batches
-) -> Batches:
+def _sum_derivatives(model: MixingModel, batches: Batches) -> Batches:
     sums = np.zeros(_Derivatives.SIZE)
     derivatives = _Derivatives(sums)
     for events, counts in _counted_events(batches):

@@ -30,7 +30,7 @@ INDEX_BROADCAST_ROWS = Setting("spark.corate.llm.indexBroadcastRows", 1_000_000)
 # The benchmark's shingles form a Bloom filter of at most 2^20 rows of 64 bits, however many they
 # are. A shingle that passes it by chance adds one stray vote, and nothing to the similarity.
 _FILTER_SLOT = "shiftrightunsigned(shingle, 44)"
-_FILTER_BITS = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {at}) & 63))" for at in (0, 6, 12))
+_FILTER_BITS = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {n}) & 63))" for n in (0, 6, 12))
 
 # One 64-bit sum counts the votes for two bits, one in either half.
 _LANES = range(32)
@@ -144,7 +144,7 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
     return (
         texts.withColumn("words", letter_words("text"))
         .withColumn("doc_size", F.expr(f"array_size(words) - {width - 1}"))
-        .withColumn("position", F.expr("explode(IF(doc_size > 0, sequence(0, doc_size - 1), NULL))"))
+        .selectExpr("*", "explode(IF(doc_size > 0, sequence(0, doc_size - 1), NULL)) AS position")
         .withColumn("shingle", F.expr(f"xxhash64({words})"))
         .drop("text", "words")
     )
@@ -208,7 +208,8 @@ def _passages(
     )
     is_known = F.expr(f"slot = {_FILTER_SLOT} AND (({_FILTER_BITS}) & ~bits) = 0")
     stride = _passage_starts(sizes)
-    reached = f"sequence(greatest(position - {sizes[-1] - 1}, 0) DIV {stride}, position DIV {stride})"
+    earliest_start = f"greatest(position - {sizes[-1] - 1}, 0)"
+    reached = f"sequence({earliest_start} DIV {stride}, position DIV {stride})"
     return (
         _shingles(keyed(docs), settings.shingle_words)
         .join(F.broadcast(known), is_known, "left_semi")

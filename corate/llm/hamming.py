@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.llm.batches import flatten
+from corate.llm.batches import Batches, flatten
 from corate.operators.skew import lookup_join
 from corate.storage import materialize
 
@@ -83,7 +83,7 @@ def _small_buckets(
         )
 
 
-def _link_members(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_members(max_distance: int, batches: Batches) -> Batches:
     """Compare the members of each bucket, and link each to the lowest that it is connected to."""
     for batch in batches:
         members, offsets = flatten(batch["members"])

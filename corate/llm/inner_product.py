@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from corate.llm.batches import flatten
+from corate.llm.batches import Batches, flatten
 from corate.operators.ordering import top_k, with_index
 from corate.settings import SHUFFLE_PARTITIONS
 from corate.storage import materialize
@@ -132,11 +132,13 @@ def _blocks(queries: DataFrame, n_blocks: int, last_bucket: list[int], wave: ran
 
 
 def _tiles(blocks: DataFrame, buckets: DataFrame, n_blocks: int, wave: range) -> DataFrame:
-    """Each block with each bucket that it needs. A short wave's buckets are copied to fill tasks."""
+    """Each block with each bucket that it needs. The buckets of a short wave are copied."""
     width = SHUFFLE_PARTITIONS.of(blocks)
     n_copies = min(ceil(width / len(wave)), n_blocks)
     asking = blocks.selectExpr(
-        "queries", f"explode(sequence({wave.start}L, reach)) AS bucket", f"block % {n_copies} AS copy"
+        "queries",
+        f"explode(sequence({wave.start}L, reach)) AS bucket",
+        f"block % {n_copies} AS copy",
     )
     asked = buckets.where(f"bucket BETWEEN {wave.start} AND {wave[-1]}").selectExpr(
         "candidates", "bucket", f"explode(sequence(0L, {n_copies - 1})) AS copy"
@@ -169,7 +171,7 @@ def _unpacked(packed: pa.Scalar) -> _Vectors:
     return _Vectors(*(np.load(parts) for _ in _Vectors._fields))
 
 
-def _search(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(k: int, batches: Batches) -> Batches:
     for batch in batches:
         for tile in zip(batch["queries"], batch["candidates"]):
             queries, bucket = map(_unpacked, tile)

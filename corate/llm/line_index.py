@@ -98,8 +98,8 @@ class LineIndex:
     def _merged(self, runs: list[Run]) -> DataFrame:
         if not runs:
             return self._spark.createDataFrame([], _SCHEMA)
-        # Spark 4.1 plans a union of bare bucketed scans as if it kept the buckets together, but runs
-        # it columnar and does not. Behind a filter it goes row by row, and does.
+        # Spark 4.1 plans a union of bare bucketed scans as if it kept the buckets together, but
+        # runs it columnar and does not. Behind a filter it goes row by row, and does.
         parts = (self._read(run).where("position > 0") for run in runs)
         return self._largest_holders(reduce(DataFrame.union, parts))
 

@@ -97,9 +97,8 @@ def with_payloads(revisits: DataFrame, records: DataFrame) -> DataFrame:
 def _with_latest_response(captures: DataFrame) -> DataFrame:
     """The revisits, each with the last ``response`` before it if that has the same URL."""
     order = ["url", "warc_date", "is_full", "record_id"]
-    ranged = cut_into_ranges(captures, order).withColumn(
-        "own", F.expr(f"IF(is_full AND warc_date IS NOT NULL, struct({', '.join(captures.columns)}), NULL)")
-    )
+    own = F.when(F.expr("is_full AND warc_date IS NOT NULL"), F.struct(*captures.columns))
+    ranged = cut_into_ranges(captures, order).withColumn("own", own)
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy("_range")

@@ -1,13 +1,14 @@
 """A small convolutional classifier over hashed word embeddings (Kim, 2014).
 
-A text is an array of 64-bit word hashes, whose low ``STEM_BITS`` hash only the word's first letters.
+A text is an array of 64-bit word hashes, whose low ``STEM_BITS`` hash only a word's first letters.
 A word picks three rows of a table and its stem two, so that two words almost never share all of
 theirs (Svenstrup et al., 2017). Filters of several widths slide over the word vectors, max pooling
-keeps the few largest responses of each (Kalchbrenner et al., 2014), and a logistic unit weighs them.
+keeps the few largest responses of each (Kalchbrenner et al., 2014), and a logistic unit weighs
+them.
 
 Pooling passes a gradient to a few places in a text, so from a random start it seldom finds the
-telling words among hundreds. Two channels of a vector are therefore the log-count ratios of word and
-stem between the classes (Wang and Manning, 2012), and the filters start out listening to those.
+telling words among hundreds. Two channels of a vector are therefore the log-count ratios of word
+and stem between the classes (Wang and Manning, 2012), and the filters start out listening to those.
 """
 
 from collections.abc import Sequence
@@ -63,7 +64,7 @@ class TextCnn(NamedTuple):
             rows = self.rows(words[start : start + _WINDOWS_AT_ONCE + reach])
             responses = self.responses(self.windows(rows)[:, :, :_WINDOWS_AT_ONCE])
             peaks = np.partition(np.hstack([peaks, responses]), -pooled)[:, -pooled:]
-        return self.verdict(np.sort(peaks))
+        return self.chance(np.sort(peaks))
 
     def rows(self, words: np.ndarray) -> np.ndarray:
         return ((words & _HASHED_BITS) * _MULTIPLIERS >> 36) & (len(self.embeddings) - 1)
@@ -92,7 +93,7 @@ class TextCnn(NamedTuple):
         filters = self.filters.reshape(len(self.filters), -1)
         return filters @ windows.reshape(filters.shape[1], -1) + self.filter_bias
 
-    def verdict(self, peaks: np.ndarray) -> float:
+    def chance(self, peaks: np.ndarray) -> float:
         return 0.5 + 0.5 * float(np.tanh(float(np.vdot(peaks, self.output) + self.output_bias) / 2))
 
 
@@ -139,7 +140,7 @@ def _descend(model: TextCnn, taps: np.ndarray, words: np.ndarray, label: int, ra
     winners = responses.argsort()[:, -model.output.shape[1] :]
     peaks = np.maximum(np.take_along_axis(responses, winners, axis=1), 0)
 
-    step = rate * (label - model.verdict(peaks))
+    step = rate * (label - model.chance(peaks))
     by_peak = step * model.output * (peaks > 0)
     positions = winners[:, :, None] + np.arange(taps.shape[1])
     is_word = positions < len(words)

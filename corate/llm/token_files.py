@@ -5,7 +5,6 @@ into blocks, however large it is, and each task searches its blocks for the sepa
 over one summary row per block then says where a block's first document began, and which it is.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -13,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corate.llm.batches import file_system
+from corate.llm.batches import Batches, file_system
 from corate.settings import SHUFFLE_PARTITIONS
 from corate.storage import materialize
 
@@ -37,7 +36,7 @@ def count_tokens(
     and final bytes too few for a token are ignored. Executors read the files with ``pyarrow.fs``.
     """
     if token_bytes not in (1, 2, 4) or not 0 <= separator < 256**token_bytes or block_tokens < 1:
-        raise ValueError("The separator must fit a token of 1, 2 or 4 bytes, in blocks of 1 or more")
+        raise ValueError("The separator must fit a token of 1, 2 or 4 bytes, and a token a block")
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     blocks = (
         files.selectExpr("_metadata.file_path AS file", f"length DIV {token_bytes} AS file_tokens")
@@ -72,9 +71,7 @@ def count_tokens(
     )
 
 
-def _find_ends(
-    separator: int, token: np.dtype, block_tokens: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _find_ends(separator: int, token: np.dtype, block_tokens: int, batches: Batches) -> Batches:
     """Add each block's ``ends``: its separators' places, and the file's end if that is open."""
     for batch in batches:
         for row, block in enumerate(batch.to_pylist()):

@@ -1,6 +1,5 @@
 """A smoothed word-frequency model: the baseline that a language model's scores are read against."""
 
-from collections.abc import Iterator
 from math import log10
 
 import numpy as np
@@ -9,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.llm.batches import Batches
 from corate.llm.corpus import DOC_KEY, keyed
 from corate.llm.word_counts import BROADCAST_WORDS, count_words, head_and_tail, with_words
 from corate.storage import materialize, releasing_shuffles
@@ -35,7 +35,7 @@ def unigram_scores(
     """
     spark = docs.sparkSession
 
-    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score_frequent(batches: Batches) -> Batches:
         """Frequent tokens are summed where the text lies; only the others go on to a join."""
         for keys, lists in with_words(_tokens, batches):
             tokens, bounds = lists.flatten(), lists.offsets.to_numpy()

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.llm.batches import file_system
+from corate.llm.batches import Batches, file_system
 from corate.settings import SHUFFLE_PARTITIONS
 
 RECORD_SCHEMA = (
@@ -69,7 +69,7 @@ def _named_fields(head: str) -> Column:
     )
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(batches: Batches) -> Batches:
     frames, size = [], 0
     for uri in (uri for batch in batches for uri in batch["file"].to_pylist()):
         system, path = file_system(uri)

@@ -20,9 +20,7 @@ _BROADCAST_WORD_BYTES = 64
 _BYTES_AT_ONCE = 1 << 24
 
 
-def with_words(
-    split: Splitter, batches: Batches
-) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+def with_words(split: Splitter, batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
     """A task's rows in parts of bounded size: their other columns, and the words of ``text``."""
     for batch in batches:
         for part in slices(batch, pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):

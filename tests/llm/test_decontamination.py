@@ -11,8 +11,15 @@ from corate.llm.decontamination import (
     decontaminate,
 )
 from corate.llm.queries import benchmark_contamination
-from tests.llm.support import CLASHING, ODD_DOCS, best_windows, documents, nulls_first, prose
-from tests.llm.support import table_rows
+from tests.llm.support import (
+    CLASHING,
+    ODD_DOCS,
+    best_windows,
+    documents,
+    nulls_first,
+    prose,
+    table_rows,
+)
 from tests.support import frame, tuples
 
 ITEMS = "item_id bigint, text string"

@@ -73,4 +73,5 @@ def test_the_local_threshold_chooses_the_pruning():
 
 def test_empty_tables(spark):
     none, some = frame(spark, [], VECTORS), frame(spark, [(1, [1])], VECTORS)
-    assert top_inner_products(none, some, 3).count() == top_inner_products(some, none, 3).count() == 0
+    assert top_inner_products(none, some, 3).count() == 0
+    assert top_inner_products(some, none, 3).count() == 0

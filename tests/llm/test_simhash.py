@@ -26,7 +26,7 @@ def expected_groups(rows):
     groups = close_groups(value for _, value in printed)
 
     def smallest(value):
-        return min((n for n, own in printed if own in groups[value] and n is not None), default=None)
+        return min({n for n, own in printed if own in groups[value]} - {None}, default=None)
 
     return nulls_first((doc_id, value, smallest(value)) for doc_id, value in printed)
 
@@ -59,7 +59,7 @@ def test_near_copies_odd_rows_and_a_very_long_text(strained):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(None, "same text"), (7, "Same   TEXT"), (7, "Same   TEXT"), (8, "same text"), *ODD_DOCS]
+    rows = [(None, "same text"), *[(7, "Same   TEXT")] * 2, (8, "same text"), *ODD_DOCS]
     kept = tuples(drop_near_duplicates(documents(spark, rows)))
     expected = {(7, "Same   TEXT"), *ODD_DOCS} - set(ODD_DOCS[1:3])
     assert kept == [(*row, *CLASHING) for row in nulls_first(expected)]

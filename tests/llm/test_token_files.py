@@ -10,7 +10,7 @@ from tests.support import tuples
 @pytest.mark.parametrize(
     "token_bytes, separator, block_tokens", [(2, 0x0101, 1), (2, 0, 7), (4, 100_257, 1 << 20)]
 )
-def test_documents_are_stitched_across_blocks(spark, tmp_path, token_bytes, separator, block_tokens):
+def test_documents_run_on_across_blocks(spark, tmp_path, token_bytes, separator, block_tokens):
     # The bytes of neighbouring filler tokens spell the first two separators, out of step.
     filler = np.array([0x0100, 0x0001])
     files = {
