@@ -42,7 +42,7 @@ def restore_files(archive: DataFrame, has_header: bool = True, folder: str | Non
 
 
 def read_restored(archive: DataFrame, layout: Layout) -> DataFrame:
-    """Restore the files and ``parse_files``, with the ``file_id`` and ``line_no`` of the archive."""
+    """Restore the files and ``parse_files``, with ``file_id`` and ``line_no`` as archived."""
     parts = _parts(archive, layout.has_header).drop("line")
     places = with_index(parts, _PART, ["line_no"], hot=[]).where("line_no IS NOT NULL")
     folder = restore_files(archive, layout.has_header)

@@ -73,10 +73,11 @@ def parse_files(scanned: DataFrame, layout: Layout) -> DataFrame:
     fields, is_marked = layout.schema.names, "line_no = 1 AND mark != ''"
     past_mark = "IF(startswith(line, mark), xxhash64(substr(line, 2)), NULL)"
     is_header = f"line_no = 1 OR IF(mark = '', digest, {past_mark}) <=> opening.digest"
+    rebuilt = f"concat_ws(',', {', '.join(fields)})"
     return number_lines(scanned, condense).selectExpr(
         "file",
         "line_no",
-        f"IF({is_marked}, mark || coalesce(line, concat_ws(',', {', '.join(fields)})), line) AS line",
+        f"IF({is_marked}, mark || coalesce(line, {rebuilt}), line) AS line",
         *fields,
         f"IF({is_marked} AND status != '{SHORT}', '{BAD_ID}', status) AS status",
         f"{is_header if layout.has_header else 'false'} AS is_header",

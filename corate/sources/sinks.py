@@ -32,7 +32,7 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
 
 
 def finish_publishing(spark: SparkSession, path: str) -> None:
-    """Swap in the output that is ready for ``path``, if any. If that fails, put the old one back."""
+    """Swap in the output that is ready for ``path``, if any. On failure, put the old one back."""
     target = Folder(spark, path)
     ready = Folder(spark, target.sibling(f"_ready-{target.name}"))
     if not ready.exists():

@@ -42,9 +42,9 @@ def number_lines(
     stored. ``opening`` holds those columns for the file's first line.
 
     A task numbers the lines of its own block, and a summary with one row per block says where each
-    block starts. The same summary finds the byte order ``mark``, which the scan drops from the start
-    of a file but from no later line: the mark was there if three bytes are unaccounted for, or two
-    if the last line has no line break.
+    block starts. The same summary finds the byte order ``mark``, which the scan drops from the
+    start of a file but from no later line: the mark was there if three bytes are unaccounted for,
+    or two if the last line has no line break.
     """
     lines = scanned.selectExpr(
         "* EXCEPT (value)",

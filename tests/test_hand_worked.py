@@ -70,7 +70,10 @@ def test_errors_are_grouped_by_powers_of_ten_of_the_training_keys(run):
     tables = SCORED | {"ratings": known, "logged_scores": of_a + [(5, 2, 4.0, "a")]}
     tables["test_ratings"] = SCORED["test_ratings"] + [(5, 2, 1.0)]
     assert run(evaluation.error_by_support, tables) == close(
-        ("a", 0, 0, 2, 2, sqrt(5)), ("a", 0, 1, 1, 0, 0), ("a", 10, 0, 1, 2, 2), ("a", 10, 1, 1, 1, 1)
+        ("a", 0, 0, 2, 2, sqrt(5)),
+        ("a", 0, 1, 1, 0, 0),
+        ("a", 10, 0, 1, 2, 2),
+        ("a", 10, 1, 1, 1, 1),
     )
 
 
@@ -101,7 +104,7 @@ def test_cross_validation_predicts_each_fold_from_the_others(run):
 def test_holdout_audit(run):
     tables = {
         "ratings": [(1, 1, 2.0), (1, 1, 4.0), (1, 2, 5.0), (2, 1, 1.0), (2, 3, None), (3, 2, 1.0)],
-        "test_ratings": [(1, 1, 3.0), (1, 1, NAN), (2, 3, 1.0), (3, 2, 2.0), (4, 4, 1.0), (None, 1)],
+        "test_ratings": [(1, 1, 3.0), (1, 1, NAN), (2, 3, 1.0), (3, 2, 2.0), (4, 4), (None, 1)],
     }
     assert run(ratings.holdout_audit, tables) == [
         (1, 1, 2, True, True, True, True),

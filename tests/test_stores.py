@@ -99,7 +99,8 @@ def test_refreshed_pairs_equal_rebuilt_ones(spark, edit, tmp_path):
 
 def test_a_change_to_one_item_verifies_only_pairs_with_that_item(spark, tmp_path, monkeypatch):
     serial = [(item + n, item, 1.0) for item in range(40) for n in range(6)]
-    store, after = SimilarPairStore(spark, str(tmp_path)), matrix_of(spark, [*serial, (26, 20, 1.0)])
+    after = matrix_of(spark, [*serial, (26, 20, 1.0)])
+    store = SimilarPairStore(spark, str(tmp_path))
     store.start_from(matrix_of(spark, serial))
     verify, verified = jaccard.verify, []
 
