@@ -6,8 +6,8 @@ cost the same, so the bit-level work is done once for each distinct one.
 
 Each bit of the byte is predicted from five contexts: the last one to four bytes, and the word so
 far. Each context has a hashed table of how often a 0 and a 1 followed. A weight set, chosen by the
-bit's place and by how much the two longest contexts have seen, adds up their log-odds. An adaptive
-probability map then corrects the sum, given the bits of the byte so far.
+place in the word and by how much the two longest contexts have seen, adds up their log-odds. An
+adaptive probability map then corrects the sum, given the bits of the byte so far.
 """
 
 from collections.abc import Iterator
@@ -37,7 +37,7 @@ _COMMONER_CLASS = np.digitize(np.arange(65), [1, 3, 12, 64])
 _N_CLASSES = 15
 
 N_INPUTS = len(_CONTEXT_MASKS) + 1
-N_GATES = 8 * _N_CLASSES**2
+N_GATES = 5 * _N_CLASSES**2
 
 # The probability map has a knot at each whole log-odds up to this, for each unfinished byte.
 _MAP_REACH = 12
@@ -113,7 +113,8 @@ def predict(
     np.log((ones.astype(np.float32) + 0.3) / (zeros.astype(np.float32) + 0.3), out=inputs[:-1])
     classes = _RARER_CLASS.take(np.minimum(zeros[-2:], ones[-2:]), mode="clip")
     classes += _COMMONER_CLASS.take(np.maximum(zeros[-2:], ones[-2:]), mode="clip")
-    gates = (classes[0] * _N_CLASSES + classes[1]) * 8 + _BIT_PLACES
+    in_word = np.cumprod((events >> 8 * _BIT_PLACES[1:5] & 0xFF) > 0x20, axis=0).sum(axis=0)
+    gates = (in_word * _N_CLASSES + classes[0]) * _N_CLASSES + classes[1]
     mixed = (inputs * weights.take(gates, axis=1)).sum(axis=0)
 
     place = mixed.clip(-_MAP_REACH, _MAP_REACH) + _MAP_REACH
