@@ -29,11 +29,20 @@ _BYTES_AT_ONCE = 1 << 16
 _LAST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 MAX_COUNT = 65_535
-_BIT_PLACES = np.arange(8)[:, None]
+_PRIOR_COUNT = np.float32(0.15)
 
-# A context's confidence class: by its rarer bit (never, up to 3 times, more) and by the other one.
-_RARER_CLASS = np.array([0, 5, 5, 5, 10])
-_COMMONER_CLASS = np.digitize(np.arange(65), [1, 3, 12, 64])
+# For each of 8 places in each byte: the bit, and the bits before it behind a leading 1.
+_MARKED = (np.arange(256) | 0x100) >> np.arange(7, -1, -1)[:, None]
+_BITS, _UNFINISHED = (_MARKED & 1).astype(bool), _MARKED >> 1
+
+# Where a context counts each of those bits. The four of a half byte share one cache line.
+_NODES = np.vstack([_UNFINISHED[:4], (_MARKED[3] << 4) + _UNFINISHED[:4, np.arange(256) % 16 * 16]])
+
+# A context's confidence class, from its two counts up to _SURE: by how often it saw its rarer bit,
+# and how often the other.
+_SURE = 64
+_RARER, _COMMONER = np.sort(np.indices((_SURE + 1, _SURE + 1)), axis=0).reshape(2, -1)
+_CLASSES = 5 * np.digitize(_RARER, [1, 4]) + np.digitize(_COMMONER, [1, 3, 12, _SURE])
 _N_CLASSES = 15
 
 N_INPUTS = len(_CONTEXT_MASKS) + 1
@@ -48,7 +57,7 @@ class Prediction(NamedTuple):
     """For 8 x n bits: what the mixer saw, and its log-odds of a 1 before and after the map."""
 
     bits: np.ndarray
-    inputs: np.ndarray
+    inputs: list[np.ndarray]
     gates: np.ndarray
     mixed: np.ndarray
     knots: np.ndarray
@@ -68,30 +77,31 @@ def text_events(text: bytes) -> Iterator[np.ndarray]:
         eights = np.ndarray(len(piece) - 7, ">u8", piece, strides=1).astype(np.uint64)
         near = eights[8:-1] & _LAST_BYTES.take(in_word, mode="clip")
         far = eights[:-9] & _LAST_BYTES.take(in_word - 8, mode="clip")
-        word = _scrambled(near + far * _SCRAMBLE[1])
+        word = near * _SCRAMBLE[0] + far * _SCRAMBLE[1]
         yield (word & ~_LAST_BYTES[5] | eights[9:] & _LAST_BYTES[5]).view(np.int64)
 
 
 def hashed(values: np.ndarray, n_bits: int) -> np.ndarray:
-    return (_scrambled(values.view(np.uint64)) >> np.uint64(64 - n_bits)).view(np.int64)
+    values = values.view(np.uint64) * _SCRAMBLE[0]
+    return ((values ^ values >> 32) * _SCRAMBLE[1] >> 64 - n_bits).view(np.int64)
 
 
 def n_slots(table_bits: int) -> int:
     return sum(1 << table_bits - shrink for shrink in _TABLE_SHRINK)
 
 
-def bit_slots(events: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(8 x n) bits, (8 x n) unfinished bytes with a leading 1, and (contexts x 8 x n) slots."""
-    marked = (events & 0xFF | 0x100) >> 7 - _BIT_PLACES
-    bits, unfinished = marked & 1, marked >> 1
-    slots = np.empty((len(_CONTEXT_MASKS), *bits.shape), np.int64)
-    table_start = 0
-    for context, (mask, shrink) in enumerate(zip(_CONTEXT_MASKS, _TABLE_SHRINK)):
+def bits_of(events: np.ndarray) -> np.ndarray:
+    """The (8 x n) bits of the events' bytes, from the highest."""
+    return _BITS.take(events & 0xFF, axis=1)
+
+
+def bit_slots(events: np.ndarray, table_bits: int) -> Iterator[np.ndarray]:
+    """For each context in turn, the (8 x n) slots in which it counts those bits."""
+    nodes, table_start = _NODES.take(events & 0xFF, axis=1), 0
+    for mask, shrink in zip(_CONTEXT_MASKS, _TABLE_SHRINK):
         size = table_bits - shrink
-        place = hashed(events.view(np.uint64) & np.uint64(mask), size)
-        np.bitwise_xor(table_start + place, unfinished, out=slots[context])
+        yield (table_start + hashed(events.view(np.uint64) & np.uint64(mask), size)) ^ nodes
         table_start += 1 << size
-    return bits, unfinished, slots
 
 
 def predict(
@@ -103,19 +113,21 @@ def predict(
     counted: bool = False,
 ) -> Prediction:
     """Predict every bit. Events that were ``counted`` are first taken out, as if unseen."""
-    bits, unfinished, slots = bit_slots(events, table_bits)
-    seen = counts.view(np.uint32).ravel().take(slots)
-    zeros, ones = (seen & MAX_COUNT).view(np.int32), (seen >> 16).view(np.int32)
-    if counted:
-        zeros, ones = np.maximum(zeros - (bits == 0), 0), np.maximum(ones - (bits == 1), 0)
-
-    inputs = np.ones((N_INPUTS, *bits.shape), np.float32)
-    np.log((ones.astype(np.float32) + 0.3) / (zeros.astype(np.float32) + 0.3), out=inputs[:-1])
-    classes = _RARER_CLASS.take(np.minimum(zeros[-2:], ones[-2:]), mode="clip")
-    classes += _COMMONER_CLASS.take(np.maximum(zeros[-2:], ones[-2:]), mode="clip")
-    in_word = np.cumprod((events >> 8 * _BIT_PLACES[1:5] & 0xFF) > 0x20, axis=0).sum(axis=0)
-    gates = (in_word * _N_CLASSES + classes[0]) * _N_CLASSES + classes[1]
-    mixed = (inputs * weights.take(gates, axis=1)).sum(axis=0)
+    bits, unfinished = bits_of(events), _UNFINISHED.take(events & 0xFF, axis=1)
+    last_bytes = events >> np.arange(8, 40, 8)[:, None] & 0xFF
+    inputs, gates = [], np.cumprod(last_bytes > 0x20, axis=0).sum(axis=0)
+    for slots in bit_slots(events, table_bits):
+        seen = counts.view(np.uint32).take(slots)
+        zeros, ones = seen & MAX_COUNT, seen >> 16
+        if counted:
+            zeros, ones = zeros - (~bits & (zeros > 0)), ones - (bits & (ones > 0))
+        odds = (np.float32(ones) + _PRIOR_COUNT) / (np.float32(zeros) + _PRIOR_COUNT)
+        inputs.append(np.log(odds))
+        if len(inputs) > len(_CONTEXT_MASKS) - 2:
+            pair = np.minimum(zeros, _SURE) * (_SURE + 1) + np.minimum(ones, _SURE)
+            gates = gates * _N_CLASSES + _CLASSES.take(pair)
+    inputs.append(np.ones_like(inputs[0]))
+    mixed = sum(given * by_gate.take(gates) for given, by_gate in zip(inputs, weights))
 
     place = mixed.clip(-_MAP_REACH, _MAP_REACH) + _MAP_REACH
     past_knot = place - np.floor(place)
@@ -127,10 +139,5 @@ def predict(
 
 def code_lengths(prediction: Prediction) -> np.ndarray:
     """The bits that each event's byte costs."""
-    against = np.where(prediction.bits, -prediction.refined, prediction.refined)
+    against = prediction.refined * (1 - 2 * np.float32(prediction.bits))
     return np.log1p(np.exp(against.clip(-30, 30))).sum(axis=0, dtype=np.float64) / np.log(2)
-
-
-def _scrambled(values: np.ndarray) -> np.ndarray:
-    values = values * _SCRAMBLE[0]
-    return (values ^ values >> np.uint64(32)) * _SCRAMBLE[1]

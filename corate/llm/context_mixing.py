@@ -26,6 +26,7 @@ from corate.llm.bit_predictors import (
     N_KNOTS,
     Prediction,
     bit_slots,
+    bits_of,
     code_lengths,
     hashed,
     n_slots,
@@ -43,7 +44,7 @@ _PROGRESS = (0, *(2.0**-n for n in range(7, -1, -1)))
 
 _EVENTS_PER_SORT = 3 << 20
 _EVENTS_PER_LOOKUP = 1 << 17
-_EVENTS_AT_ONCE = 1 << 11
+_EVENTS_AT_ONCE = 2_000
 _MEMO_BITS = 22
 _PAGE = 1 << 15
 
@@ -68,8 +69,8 @@ class MixingModel:
 
 def fit_mixer(docs: DataFrame, table_bits: int = TABLE_BITS) -> MixingModel:
     """Learn from every byte of every row. Without rows, the model charges 8 bits for each byte."""
-    if not 13 <= table_bits <= 26:
-        raise ValueError("table_bits must be from 13 to 26")
+    if not 14 <= table_bits <= 26:
+        raise ValueError("table_bits must be from 14 to 26")
     spark = docs.sparkSession
     with releasing_shuffles(spark):
         tallies = _texts(docs).mapInArrow(_tally_events, "event bigint, count bigint")
@@ -191,8 +192,9 @@ def _bit_counts(events: DataFrame, table_bits: int) -> np.ndarray:
     def count(batches: Batches) -> Batches:
         totals = np.zeros(2 * n_slots(table_bits))
         for part, counts in _counted_events(batches):
-            bits, _, slots = bit_slots(part, table_bits)
-            np.add.at(totals, (2 * slots + bits).ravel(), np.resize(counts, slots.size))
+            bits, by_bit = bits_of(part), np.tile(counts, 8)
+            for slots in bit_slots(part, table_bits):
+                np.add.at(totals, (2 * slots + bits).ravel(), by_bit)
         yield from _pages(totals)
 
     def narrowed(totals: np.ndarray) -> np.ndarray:
@@ -237,7 +239,7 @@ class _Derivatives:
             chance = 0.5 + 0.5 * np.tanh(log_odds / 2)
             return (counts * (made.bits - chance)).ravel(), (counts * chance * (1 - chance)).ravel()
 
-        gates, inputs = made.gates.ravel(), made.inputs.reshape(N_INPUTS, -1).astype(np.float64)
+        gates, inputs = made.gates.ravel(), np.array(made.inputs, np.float64).reshape(N_INPUTS, -1)
         error, variance = errors(made.mixed)
         for i in range(N_INPUTS):
             self.mixer_slope[i] += np.bincount(gates, error * inputs[i], N_GATES)

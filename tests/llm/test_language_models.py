@@ -101,7 +101,7 @@ def test_the_model_does_not_depend_on_the_partitioning(strained, model):
 
 def test_without_training_rows(spark):
     none, one = documents(spark, []), documents(spark, [(1, "abc")])
-    untrained = fit_mixer(none, table_bits=13)
+    untrained = fit_mixer(none, table_bits=14)
     assert score_bits(one, untrained).first().bits_per_byte == approx(8)
     assert score_bits(none, untrained).count() == 0
     assert tuples(unigram_scores(one, none).drop(*DOC_KEY)) == [(2, 0, 0, approx(0))]
