@@ -88,6 +88,14 @@ def assert_same_vectors(actual, expected):
     assert actual == {number: approx(vector, abs=1e-4) for number, vector in expected.items()}
 
 
+def assert_complete(rows, cells):
+    """Whoever touches an id with a vector has one, and it counts all of their ratings."""
+    n_ratings = {row[:2]: row[2] for row in rows}
+    ends = [(("user", user), ("item", item)) for user, item, *_ in cells]
+    assert all((user in n_ratings) == (item in n_ratings) for user, item in ends)
+    assert n_ratings == Counter(end for pair in ends for end in pair if end in n_ratings)
+
+
 def test_factors_minimise_the_loss(runs, tables):
     rows, store = runs[factors.als_factors, tables].result()
     train = sql_rows(tables.folder, f"WITH {TRAIN} FROM train")
@@ -179,9 +187,7 @@ def test_live_refresh_refits_what_was_edited_and_nothing_else(runs, tables):
 
     cells = sql_rows(tables.folder, f"WITH {MERGED} SELECT user_id, item_id, rating FROM merged")
     assert users.keys() <= {row[0] for row in cells} and items.keys() <= {row[1] for row in cells}
-    assert all((user in users) == (item in items) for user, item, _ in cells)
-    n_keys = Counter(end for user, item, _ in cells for end in (("user", user), ("item", item)))
-    assert [row[2] for row in rows] == [n_keys[row[:2]] for row in rows]
+    assert_complete(rows, cells)
     if rows:
         kept_users, kept_items = users.keys() & old_users, items.keys() & old_items
         both = [(u, i, r) for u, i, r in cells if u in kept_users and i in kept_items]
@@ -209,7 +215,8 @@ def larger_runs(spark, larger_sample_dir):
     def run(query):
         return tuples(query(spark, larger_sample_dir))
 
-    yield from in_background({query: partial(run, query) for query in QUERIES[:5]})
+    queries = [query for query in QUERIES if query is not factors.als_fold_in]
+    yield from in_background({query: partial(run, query) for query in queries})
 
 
 @pytest.fixture(scope="module")
@@ -255,6 +262,11 @@ def test_on_the_larger_sample_similar_items_come_from_a_good_fit(larger_runs, la
     assert own <= 1.02 * loss(larger_cells, *independent_fit(larger_cells))
 
 
+def test_on_the_larger_sample_the_live_refresh_leaves_nobody_out(larger_runs, larger_sample_dir):
+    cells = sql_rows(larger_sample_dir, f"WITH {MERGED} FROM merged")
+    assert_complete(larger_runs[streams.stream_als_refresh].result(), cells)
+
+
 @pytest.mark.parametrize("n_numbers, max_depth", [(1, 16), (3, 16), (8, 16), (3, 2)])
 def test_search_is_exact_among_copies_zeros_and_opposites(
     strained, monkeypatch, n_numbers, max_depth
