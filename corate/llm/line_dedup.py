@@ -67,9 +67,10 @@ def strip_repeated(docs: DataFrame, lines: DataFrame, index: LineIndex) -> DataF
     )
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), n -> lines[n])"
     text = F.expr(f"IF(dropped IS NULL, row.text, array_join({kept}, '\\n'))")
+    # Many documents lose a line, too many to broadcast. A hash join sorts no text.
     return (
         whole_rows(docs)
-        .join(dropped, DOC_KEY, "left")
+        .join(dropped.hint("shuffle_hash"), DOC_KEY, "left")
         .withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
         .select(
             F.col("row").withField("text", text).alias("row"),

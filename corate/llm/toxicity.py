@@ -69,7 +69,8 @@ def drop_toxic(
 ) -> DataFrame:
     """The rows of ``docs`` that ``judge_toxicity`` does not reject."""
     rejected = judge_toxicity(docs, labels, settings).where("rejected")
-    return without(docs, materialize(rejected.select(*DOC_KEY)))
+    # The rejected are a share of the corpus, too many to broadcast. A hash join sorts no text.
+    return without(docs, materialize(rejected.select(*DOC_KEY)).hint("shuffle_hash"))
 
 
 def score_texts(docs: DataFrame, model: TextCnn) -> DataFrame:
