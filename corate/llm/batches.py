@@ -1,6 +1,7 @@
 """Small helpers for code that works on Arrow batches inside a task."""
 
-from collections.abc import Iterator
+import io
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import TypeVar
 
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
+from zstandard import compress, decompress
 
 Batches = Iterator[pa.RecordBatch]
 Rows = TypeVar("Rows", pa.RecordBatch, pa.Array)
@@ -46,6 +48,20 @@ def slices(batch: Rows, sizes: np.ndarray, limit: int) -> Iterator[Rows]:
     pa.default_memory_pool().release_unused()
 
 
+def pack(arrays: Iterable[np.ndarray]) -> bytes:
+    """Arrays of any shape and type as one compressed binary value."""
+    packed = io.BytesIO()
+    for array in arrays:
+        np.save(packed, array)
+    return compress(packed.getvalue())
+
+
+def unpack(packed: bytes) -> Iterator[np.ndarray]:
+    parts = io.BytesIO(content := decompress(packed))
+    while parts.tell() < len(content):
+        yield np.load(parts)
+
+
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and the path for a location as Spark names it."""
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

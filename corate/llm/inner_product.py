@@ -10,7 +10,6 @@ A task meets one block of queries and one bucket at a time, and both have a boun
 most vectors are equal.
 """
 
-import io
 from collections.abc import Iterator
 from functools import partial
 from math import ceil
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from corate.llm.batches import Batches, flatten
+from corate.llm.batches import Batches, flatten, pack, unpack
 from corate.operators.ordering import top_k, with_index
 from corate.settings import SHUFFLE_PARTITIONS
 from corate.storage import materialize
@@ -151,30 +150,23 @@ def _packed(groups: GroupedData, schema: str) -> DataFrame:
     """One row for each group: its key, its greatest length and its ``_Vectors`` as bytes."""
     names = [field.split()[0] for field in schema.split(", ")]
 
-    def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    def to_row(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("length", "descending")])
         values, offsets = flatten(rows["vector"].combine_chunks())
         sizes = np.diff(offsets)
         narrowest = np.min_scalar_type(-np.abs(values).max(initial=0) - 1)
         matrix = np.zeros((len(rows), sizes.max(initial=1)), narrowest)
         matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
-        packed = io.BytesIO()
-        for part in (*(rows[name].to_numpy() for name in ("id", "floor", "length")), matrix):
-            np.save(packed, part)
-        return pa.table([[value] for value in (*key, rows["length"][0], packed.getvalue())], names)
+        packed = pack([*(rows[name].to_numpy() for name in ("id", "floor", "length")), matrix])
+        return pa.table([[value] for value in (*key, rows["length"][0], packed)], names)
 
-    return groups.applyInArrow(pack, schema)
-
-
-def _unpacked(packed: pa.Scalar) -> _Vectors:
-    parts = io.BytesIO(packed.as_py())
-    return _Vectors(*(np.load(parts) for _ in _Vectors._fields))
+    return groups.applyInArrow(to_row, schema)
 
 
 def _search(k: int, batches: Batches) -> Batches:
     for batch in batches:
         for tile in zip(batch["queries"], batch["candidates"]):
-            queries, bucket = map(_unpacked, tile)
+            queries, bucket = (_Vectors(*unpack(side.as_py())) for side in tile)
             for rows, columns in _prune(queries, bucket):
                 if len(columns):
                     yield _verify(queries, rows, bucket, columns, k)

@@ -35,6 +35,7 @@ class CnnSettings:
     """``pooled`` is how many of a filter's largest responses are kept; 1 keeps only its maximum."""
 
     table_bits: int = 20
+    embedding_bits: int = 16
     dimensions: int = 4
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 6
@@ -67,7 +68,7 @@ class TextCnn(NamedTuple):
         return self.chance(np.sort(peaks))
 
     def rows(self, words: np.ndarray) -> np.ndarray:
-        return ((words & _HASHED_BITS) * _MULTIPLIERS >> 36) & (len(self.embeddings) - 1)
+        return ((words & _HASHED_BITS) * _MULTIPLIERS >> 36) & (len(self.counts) - 1)
 
     def windows(self, rows: np.ndarray, own_class: int | None = None) -> np.ndarray:
         """(tap, channel, position): the word vectors under the widest filter at each position.
@@ -77,7 +78,7 @@ class TextCnn(NamedTuple):
         _, width, channels = self.filters.shape
         n_words = rows.shape[1]
         found = self.counts.take(rows, axis=0)
-        counts = np.stack([found[:3].min(axis=0), found[3:].min(axis=0)])
+        counts = np.stack([found[:3].min(axis=0), found[3:].min(axis=0)], dtype=np.float32)
         clean, positive = (
             np.log1p((counts[:, :, label] - (label == own_class)) / self.prior[label])
             for label in (0, 1)
@@ -85,7 +86,8 @@ class TextCnn(NamedTuple):
         n_positions = max(n_words, self.output.shape[1])
         vectors = np.zeros((channels, n_positions + width - 1), np.float32)
         vectors[:_N_RATIOS, :n_words] = positive - clean
-        vectors[_N_RATIOS:, :n_words] = self.embeddings.take(rows, axis=0).sum(axis=0).T
+        embedded = self.embeddings.take(rows & len(self.embeddings) - 1, axis=0)
+        vectors[_N_RATIOS:, :n_words] = embedded.sum(axis=0).T
         return np.stack([vectors[:, tap : tap + n_positions] for tap in range(width)])
 
     def responses(self, windows: np.ndarray) -> np.ndarray:
@@ -119,17 +121,19 @@ def _untrained(
     taps = (np.arange(widths.max()) < widths[:, None])[:, :, None]
     filters = random.normal(0, 0.2, (*taps.shape[:2], _N_RATIOS + settings.dimensions)) * taps
     filters[:, 0, 0], filters[:, 0, 1] = 1, random.uniform(0, 1, len(widths))
-    n_rows, share = 1 << settings.table_bits, (sum(labels) + 1) / (len(labels) + 2)
-    weights = TextCnn(
-        counts=np.zeros((n_rows, 2), np.float32),
-        prior=_PRIOR_TEXTS * np.array([1 - share, share]),
-        embeddings=(random.random((n_rows, settings.dimensions), np.float32) - 0.5) / 10,
-        filters=filters,
-        filter_bias=np.resize(np.linspace(0, -1.5, settings.filters_per_width), (len(widths), 1)),
-        output=np.full((len(widths), settings.pooled), 2 / len(widths) / settings.pooled),
-        output_bias=np.array(-2.0),
+    filter_bias = np.tile(np.linspace(0, -1.5, settings.filters_per_width), len(settings.widths))
+    embeddings = random.uniform(-0.05, 0.05, (1 << settings.embedding_bits, settings.dimensions))
+    share, n_peaks = (sum(labels) + 1) / (len(labels) + 2), len(widths) * settings.pooled
+    model = TextCnn(
+        counts=np.zeros((1 << settings.table_bits, 2), np.min_scalar_type(len(labels))),
+        prior=_PRIOR_TEXTS * np.float32([1 - share, share]),
+        embeddings=np.float32(embeddings),
+        filters=np.float32(filters),
+        filter_bias=np.float32(filter_bias[:, None]),
+        output=np.full((len(widths), settings.pooled), 2 / n_peaks, np.float32),
+        output_bias=np.array(-2, np.float32),
     )
-    return TextCnn(*(np.asarray(part, np.float32) for part in weights)), taps
+    return model, taps
 
 
 def _descend(model: TextCnn, taps: np.ndarray, words: np.ndarray, label: int, rate: float) -> None:
@@ -145,7 +149,8 @@ def _descend(model: TextCnn, taps: np.ndarray, words: np.ndarray, label: int, ra
     positions = winners[:, :, None] + np.arange(taps.shape[1])
     is_word = positions < len(words)
     by_word = (by_peak[:, :, None, None] * model.filters[:, None, :, _N_RATIOS:])[is_word]
-    np.add.at(model.embeddings, rows[:, positions[is_word]], by_word[None])
+    moved = rows[:, positions[is_word]] & len(model.embeddings) - 1
+    np.add.at(model.embeddings, moved, by_word[None])
     model.filters[...] += np.einsum("fp,tcfp->ftc", by_peak, windows[:, :, winners]) * taps
     model.filter_bias[...] += by_peak.sum(axis=1, keepdims=True)
     model.output[...] += step * peaks / peaks.shape[1]

@@ -5,15 +5,15 @@ score every whole text where it lies. The thresholds come from all the other lab
 A score depends on the text alone.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.llm import text_cnn
-from corate.llm.batches import each_list
+from corate.llm.batches import Batches, each_list, pack, unpack, use_small_batches
 from corate.llm.corpus import DOC_KEY, keyed, letter_words, without
 from corate.llm.text_cnn import STEM_BITS, CnnSettings, TextCnn
 from corate.operators.skew import lookup_join
@@ -75,11 +75,14 @@ def drop_toxic(
 
 def score_texts(docs: DataFrame, model: TextCnn) -> DataFrame:
     """Key, doc_id, lang and the model's ``score``, from 0 to 1, for each row."""
-    weights = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    use_small_batches(docs.sparkSession)
+    weights = docs.sparkSession.sparkContext.broadcast(pack(model))
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(map(TextCnn(*weights.value).probability, each_list(texts)), pa.float64())
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        probability = TextCnn(*unpack(weights.value)).probability
+        for texts in batches:
+            yield pa.array(map(probability, each_list(texts)), pa.float64())
 
     return keyed(docs, "lang").withColumn("score", score(_hashed_words())).drop("text")
 
@@ -152,11 +155,20 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> D
 
 
 def _fit(sample: DataFrame, network: CnnSettings) -> TextCnn:
-    """Train on the sample. Copies count once, or their words would all seem to mark their class."""
-    rows = sample.withColumn("content", F.xxhash64("toxic", "words")).toArrow()
-    order = np.argsort(rows["draw"].to_numpy())
-    _, firsts = np.unique(rows["content"].to_numpy()[order], return_index=True)
-    texts = [words for chunk in rows["words"].chunks for words in each_list(chunk)]
-    labels = rows["toxic"].to_pylist()
-    chosen = order[firsts]
-    return text_cnn.train([texts[n] for n in chosen], [labels[n] for n in chosen], network)
+    """Train in one task, which the sample's bounds allow, and fetch only the weights."""
+
+    def train(batches: Batches) -> Batches:
+        # Copies count once, or their words would all seem to mark their class.
+        examples = {
+            content.as_py(): (words, toxic.as_py())
+            for batch in batches
+            for content, toxic, words in zip(batch[0], batch[1], each_list(batch[2]))
+        }
+        texts, labels = zip(*examples.values()) if examples else ((), ())
+        yield pa.record_batch({"weights": [pack(text_cnn.train(texts, labels, network))]})
+
+    use_small_batches(sample.sparkSession)
+    rows = sample.repartition(1).sortWithinPartitions("draw")
+    rows = rows.select(F.xxhash64("toxic", "words"), "toxic", "words")
+    fitted = rows.mapInArrow(train, "weights binary").collect()
+    return TextCnn(*unpack(fitted[0].weights)) if fitted else text_cnn.train([], [], network)
