@@ -20,13 +20,15 @@ import numpy as np
 _CONTEXT_MASKS = (0xFF00, 0xFFFF00, 0xFFFFFF00, 0xFFFFFFFF00, 0xFFFFFF000000FF00)
 _TABLE_SHRINK = (5, 3, 2, 1, 0)
 
-# Odd 64-bit multipliers for hashing.
+# Odd multipliers for hashing.
 _SCRAMBLE = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+_WORD_BASE = np.uint32(0x85EBCA6B)
 
 _END = b"\n"
 _HISTORY = 16
 _BYTES_AT_ONCE = 1 << 16
-_LAST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_FIVE_BYTES = np.uint64((1 << 40) - 1)
+_PLAIN_BYTES = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 
 MAX_COUNT = 65_535
 _PRIOR_COUNT = np.float32(0.15)
@@ -67,18 +69,29 @@ class Prediction(NamedTuple):
 
 def text_events(text: bytes) -> Iterator[np.ndarray]:
     """The events of a text, in pieces: its words in ASCII lower case, spaced, and an end mark."""
-    spelt = _END * _HISTORY + b" ".join(text.lower().split()) + _END
+    spaced = text.translate(_PLAIN_BYTES).strip()
+    while len(shorter := spaced.replace(b"  ", b" ")) < len(spaced):
+        spaced = shorter
+    spelt = _END * _HISTORY + spaced + _END
     for start in range(_HISTORY, len(spelt), _BYTES_AT_ONCE):
         piece = spelt[start - _HISTORY : start + _BYTES_AT_ONCE]
-        places = np.arange(len(piece) - 1)
-        values = np.frombuffer(piece, np.uint8)[:-1]
-        last_blank = np.maximum.accumulate(places * ((values == 0x20) | (values == _END[0])))
-        in_word = (places - last_blank)[_HISTORY - 1 :]
-        eights = np.ndarray(len(piece) - 7, ">u8", piece, strides=1).astype(np.uint64)
-        near = eights[8:-1] & _LAST_BYTES.take(in_word, mode="clip")
-        far = eights[:-9] & _LAST_BYTES.take(in_word - 8, mode="clip")
-        word = near * _SCRAMBLE[0] + far * _SCRAMBLE[1]
-        yield (word & ~_LAST_BYTES[5] | eights[9:] & _LAST_BYTES[5]).view(np.int64)
+        words = _word_hashes(np.frombuffer(piece, np.uint8)[:-1])
+        eights = np.ndarray(len(words), ">u8", piece, _HISTORY - 7, strides=1).astype(np.uint64)
+        yield ((words >> 8).astype(np.uint64) << 40 | eights & _FIVE_BYTES).view(np.int64)
+
+
+def _word_hashes(values: np.ndarray) -> np.ndarray:
+    """For each window of ``_HISTORY`` bytes, a polynomial hash of those after its last blank.
+
+    Every step joins two windows into one twice as wide. A blank's factor 0 cuts off all before it.
+    """
+    factors = ((values != 0x20) & (values != _END[0])) * _WORD_BASE
+    hashes, width = factors * values, 1
+    while width < _HISTORY:
+        hashes = hashes[width:] + factors[width:] * hashes[:-width]
+        factors = factors[width:] * factors[:-width]
+        width *= 2
+    return hashes
 
 
 def hashed(values: np.ndarray, n_bits: int) -> np.ndarray:

@@ -1,5 +1,6 @@
 """The word baseline against counting, and context mixing by its laws and its held-out loss."""
 
+import re
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -75,6 +76,18 @@ def test_events_do_not_depend_on_where_a_long_text_is_cut():
     assert (events[len(period) :] == events[: -len(period)]).all()
 
 
+def test_an_event_holds_five_bytes_and_tells_the_word_so_far():
+    text = " Tea\t\t \r\n steam   TEAM 'tea' é a-word-of-over-sixteen b-word-of-over-sixteen\f"
+    spelt = b"\n" * 16 + " ".join(plain_words(text)).encode() + b"\n"
+    events, places = events_of(text).tolist(), range(16, len(spelt))
+    assert [event % 256**5 for event in events] == [
+        int.from_bytes(spelt[place - 4 : place + 1], "big") for place in places
+    ]
+    words = [re.split(rb"\s", spelt[place - 16 : place])[-1] for place in places]
+    hashes = [event >> 40 for event in events]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes)))
+
+
 def test_each_row_costs_the_sum_of_its_bytes(spark, model):
     rows = [(1, " ".join(prose(-1, 60_000))), *ODD_DOCS]
     found = tuples(score_bits(documents(spark, rows), model).select("doc_id", "n_bytes", "bits"))
