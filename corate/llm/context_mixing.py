@@ -74,7 +74,9 @@ def fit_mixer(docs: DataFrame, table_bits: int = TABLE_BITS) -> MixingModel:
     spark = docs.sparkSession
     with releasing_shuffles(spark):
         tallies = _texts(docs).mapInArrow(_tally_events, "event bigint, count bigint")
-        events = materialize(tallies.groupBy("event").agg(F.expr("sum(count) AS count")))
+        # Each task has already summed its own events, so Spark need not try before the shuffle.
+        by_event = tallies.repartition("event").groupBy("event")
+        events = materialize(by_event.agg(F.expr("sum(count) AS count")))
     model = MixingModel(
         spark.sparkContext.broadcast(_bit_counts(events, table_bits)),
         table_bits,
