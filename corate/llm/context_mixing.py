@@ -144,26 +144,27 @@ def _tally_events(batches: Batches) -> Batches:
 
 
 class _CostMemo:
-    """The code lengths of recent events. Over nine in ten of a task's events have come before."""
+    """The code lengths of recent events. Over nine in ten of a task's events have come before.
+
+    An event lies beside its cost, so that a lookup reads one cache line.
+    """
 
     def __init__(self, model: MixingModel):
         self._model = model
-        self._events = np.zeros(1 << _MEMO_BITS, np.int64)
-        self._costs = np.zeros(1 << _MEMO_BITS)
-        self._remember(self._events[:1])
+        self._entries = np.zeros(1 << _MEMO_BITS, [("event", np.int64), ("cost", np.float64)])
+        self._remember(np.zeros(1, np.int64))
 
     def costs(self, events: np.ndarray) -> np.ndarray:
-        places = hashed(events, _MEMO_BITS)
-        costs = self._costs.take(places)
-        missing = np.flatnonzero(self._events.take(places) != events)
+        found = self._entries.take(hashed(events, _MEMO_BITS))
+        missing = np.flatnonzero(found["event"] != events)
         new, which = np.unique(events[missing], return_inverse=True)
-        costs[missing] = self._remember(new)[which]
-        return costs
+        found["cost"][missing] = self._remember(new)[which]
+        return found["cost"]
 
     def _remember(self, events: np.ndarray) -> np.ndarray:
         costs = np.concatenate([code_lengths(self._model.predict(part)) for part in _parts(events)])
         places = hashed(events, _MEMO_BITS)
-        self._events[places], self._costs[places] = events, costs
+        self._entries["event"][places], self._entries["cost"][places] = events, costs
         return costs
 
 
