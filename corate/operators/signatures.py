@@ -1,6 +1,7 @@
 """MinHash signatures (Broder, 1997): for each of many hash functions, a profile's lowest value."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,33 +18,38 @@ _CHUNK = 18
 
 def signatures(entries: DataFrame, scheme: MinHashScheme, hot: Sequence[int]) -> DataFrame:
     """(id, size, signature) from (id, via) rows. Repeated rows alter only the size."""
-    entries = entries.selectExpr("id", f"pmod(via, {PRIME}) AS x")
+    entries = entries.select("id", "via")
     width = task_count(entries)
     # A partial signature is far larger than the few entries behind it, so ordinary profiles are
     # shuffled first and hashed in one place. Hot ones are hashed in parts and merged.
-    minima = _minima(entries.where(~is_hot("id", hot)).repartition(width, "id"), scheme)
+    parts = [entries.where(~is_hot("id", hot)).repartition(width, "id")]
     if hot:
-        minima = minima.union(_minima(entries.where(is_hot("id", hot)), scheme))
-    return minima
+        parts.append(entries.where(is_hot("id", hot)))
+    signed = (join_chunks(chunk_minima(part, scheme), scheme) for part in parts)
+    return reduce(DataFrame.union, signed)
 
 
-def _minima(entries: DataFrame, scheme: MinHashScheme) -> DataFrame:
+def chunk_minima(entries: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """(id, start, size, minima): signatures in chunks, by one aggregate that a stream can keep."""
     chunks = []
     for start in range(0, scheme.length, _CHUNK):
         coefficients = [scheme.coefficients(start + i) for i in range(_CHUNK)]
         fields = ", ".join(f"{a}L AS a{i}, {b}L AS b{i}" for i, (a, b) in enumerate(coefficients))
         chunks.append(f"struct({start} AS start, {fields})")
     minima = ", ".join(f"min((a{i} * x + b{i}) % {PRIME}L)" for i in range(_CHUNK))
-    in_order = "flatten(sort_array(collect_list(struct(start, minima))).minima)"
     return (
-        entries.selectExpr("id", "x", f"inline(array({', '.join(chunks)}))")
+        entries.selectExpr("id", f"pmod(via, {PRIME}) AS x")
+        .selectExpr("id", "x", f"inline(array({', '.join(chunks)}))")
         .groupBy("id", "start")
         .agg(F.expr("count(*) AS size"), F.expr(f"array({minima}) AS minima"))
-        .groupBy("id")
-        .agg(
-            F.expr("max(size) AS size"),
-            F.expr(f"slice({in_order}, 1, {scheme.length}) AS signature"),
-        )
+    )
+
+
+def join_chunks(chunks: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """(id, size, signature) from all ``chunk_minima`` of each id."""
+    in_order = "flatten(sort_array(collect_list(struct(start, minima))).minima)"
+    return chunks.groupBy("id").agg(
+        F.expr("max(size) AS size"), F.expr(f"slice({in_order}, 1, {scheme.length}) AS signature")
     )
 
 

@@ -40,7 +40,7 @@ class SignatureIndex:
         return cls(spark, folder)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """(item_id, n_users, signature). ``extend`` cannot count users, and leaves that null."""
+        """(item_id, n_users, signature). ``extend`` and ``upsert`` leave the count null."""
         return self._table.read(matching=matching).where("signature IS NOT NULL").drop("status")
 
     def extend(self, cells: DataFrame, version: int | None = None) -> DataFrame:
@@ -48,13 +48,14 @@ class SignatureIndex:
         entries = cells.selectExpr("item_id AS id", "user_id AS via")
         signed = signatures(entries, self.scheme, hot_keys(entries, "id"))
         stored = self._stored(cells.select("item_id").distinct(), version)
-        lowest = "coalesce(zip_with(stored, signature, (x, y) -> least(x, y)), signature)"
-        merged = signed.withColumnRenamed("id", "item_id").join(stored, "item_id", "left")
-        return self._commit(
-            merged.selectExpr("item_id", "NULL AS n_users", "stored", f"{lowest} AS signature"),
-            "NOT signature <=> stored",
-            version,
-        )
+        return self._lower(stored, signed, version)
+
+    def upsert(self, signed: DataFrame, version: int) -> None:
+        """Take in (id, signature) rows that cover all users their items gained since ``build``.
+
+        Unlike ``extend``, this reads none of the updates in between.
+        """
+        self._lower(self._stored(signed.selectExpr("id AS item_id"), before=1), signed, version)
 
     def refresh(self, cells: DataFrame, touched: DataFrame) -> DataFrame:
         """Hash the distinct ``touched`` items again from the current ``cells``.
@@ -71,6 +72,15 @@ class SignatureIndex:
         rows = self._table.read(before, matching=items)
         return rows.selectExpr("item_id", "n_users AS n_stored", "signature AS stored")
 
+    def _lower(self, stored: DataFrame, signed: DataFrame, version: int | None) -> DataFrame:
+        lowest = "coalesce(zip_with(stored, signature, (x, y) -> least(x, y)), signature)"
+        merged = signed.withColumnRenamed("id", "item_id").join(stored, "item_id", "left")
+        return self._commit(
+            merged.selectExpr("item_id", "NULL AS n_users", "stored", f"{lowest} AS signature"),
+            "NOT signature <=> stored",
+            version,
+        )
+
     def _commit(self, compared: DataFrame, differs: str, version: int | None) -> DataFrame:
         status = """CASE WHEN stored IS NULL THEN 'added'
                          WHEN signature IS NULL THEN 'removed'

@@ -73,11 +73,6 @@ class VersionedTable:
         """
         return self._combined(self._parts(before), matching)
 
-    def unknown(self, rows: DataFrame, before: int) -> DataFrame:
-        """The ``rows``, at most one per key, whose key is in no version ``before`` this one."""
-        known = self.read(before, matching=rows.select(*self.keys))
-        return rows.join(known, self.keys, "left_anti")
-
     def _parts(self, before: int | None) -> dict[int, str]:
         """The folders that make up the table, by version and newest first."""
         parts = {}

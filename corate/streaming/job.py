@@ -22,6 +22,8 @@ class StreamingJob(ABC):
     def prepare(self, feed: DataFrame) -> DataFrame:
         """What Spark does to the feed with its own state, such as dropping rows seen before.
 
+        An aggregate hands on the groups that a batch touched, with their values so far.
+
         The state moves on only as a batch is read, so ``absorb`` must then store the batch first.
         """
         return feed
@@ -40,7 +42,7 @@ class StreamingJob(ABC):
         writer = self.prepare(feed).writeStream.option("checkpointLocation", checkpoint)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.foreachBatch(self._process).start()
+        return writer.outputMode("update").foreachBatch(self._process).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Absorb whatever has arrived since the last run, stop, and return the result."""

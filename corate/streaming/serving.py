@@ -94,16 +94,21 @@ class OnlineAccuracy(StreamingJob):
         """The two streams as the one that this job takes."""
         return scores.unionByName(ratings, allowMissingColumns=True)
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        # The state compares bytes, so adding zero is needed to make -0.0 a repeat of 0.0.
+        values = ["score + 0D AS score", "rating + 0D AS rating"]
+        return feed.selectExpr(*KEY, "scorer", "scored_at", "rated_at", *values).dropDuplicates()
+
     def absorb(self, batch: DataFrame, version: int) -> None:
-        def add_new(table: VersionedTable, rows: DataFrame) -> DataFrame:
-            rows = rows.select(*table.keys).dropna().distinct()
-            return table.commit(table.unknown(rows, version), version)
+        def add(table: VersionedTable, rows: DataFrame) -> DataFrame:
+            return table.commit(rows.select(*table.keys).dropna(), version)
 
         def keys_of(rows: DataFrame) -> DataFrame:
             return rows.select(*KEY).distinct()
 
-        scores = add_new(self._scores, usable_scores(batch))
-        ratings = add_new(self._ratings, usable_ratings(batch))
+        fresh = materialize(batch)
+        scores = add(self._scores, usable_scores(fresh))
+        ratings = add(self._ratings, usable_ratings(fresh))
         all_ratings = materialize(self._ratings.read(matching=keys_of(scores)))
         older_scores = materialize(self._scores.read(before=version, matching=keys_of(ratings)))
         matches = _matches(scores, all_ratings).unionByName(_matches(older_scores, ratings))

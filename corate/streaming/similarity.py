@@ -8,6 +8,7 @@ from corate.operators.correlation import weigh_pairs
 from corate.operators.jaccard import surroundings
 from corate.operators.matrix import RatingMatrix
 from corate.operators.pairs import ITEM_PAIR, involving
+from corate.operators.signatures import chunk_minima, join_chunks
 from corate.storage import materialize
 from corate.stores.pairs import SimilarPairStore
 from corate.stores.parameters import has_parameters
@@ -18,14 +19,21 @@ from corate.streaming.job import StreamingJob
 
 
 class Signatures(StreamingJob):
-    """From arriving ratings to the MinHash signature of every item."""
+    """From arriving ratings to the MinHash signature of every item.
+
+    Spark keeps the running minima in its state, so a batch reads nothing that earlier ones wrote.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         self._index = _open_index(spark, f"{folder}/index")
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        entries = feed.where(HAS_KEY).selectExpr("item_id AS id", "user_id AS via")
+        return chunk_minima(entries, self._index.scheme)
+
     def absorb(self, batch: DataFrame, version: int) -> None:
-        self._index.extend(batch.where(HAS_KEY), version)
+        self._index.upsert(materialize(join_chunks(batch, self._index.scheme)), version)
 
     def result(self) -> DataFrame:
         return self._index.read().select("item_id", "signature")

@@ -8,14 +8,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from corate import cli
+from corate.functions.minhash import MinHashScheme
+from corate.operators.signatures import item_signatures
 from corate.plans import streams, streams_sql
 from corate.plans.dataset import Dataset
 from corate.plans.dataset_sql import WINNERS
 from corate.sources.tables import watch_table
+from corate.stores.signatures import SignatureIndex
 from corate.stores.versioned import VersionedTable
 from corate.streaming.ratings import DailyChanges, RatingFiles
-from corate.streaming.similarity import SimilarItems
-from tests.support import assert_same_table, frame, in_background, run_sql, sql_rows, tuples
+from corate.streaming.serving import OnlineAccuracy
+from corate.streaming.similarity import Signatures, SimilarItems
+from tests.support import (
+    assert_same_table,
+    frame,
+    in_background,
+    matrix_of,
+    run_sql,
+    sql_rows,
+    tuples,
+)
 
 # For each job, a write of the last micro-batch. The job is stopped just after it, which is before
 # the batch's other writes and before Spark has marked the batch as done.
@@ -80,6 +92,43 @@ def test_a_pair_leaves_the_table_when_audiences_drift_apart(spark, tmp_path):
     assert deliver((1, 10), (3, 11), (4, 11), (2, 13)) == [(12, 13, 1.0)]
 
 
+def test_live_signatures_lower_a_built_index_and_read_no_earlier_batch(
+    spark, tmp_path, monkeypatch
+):
+    scheme, scan, scanned = MinHashScheme(bands=4, rows=5), VersionedTable._scan, []
+
+    def scan_and_note(table, *paths):
+        scanned.extend(int(Path(path).name.split("-")[0]) for path in paths)
+        return scan(table, *paths)
+
+    start, *batches = [[(1, 10, 3.0), (1, 11, 3.0)], [(2, 10, 3.0), (2, 12, 3.0)], [(3, 10, 3.0)]]
+    SignatureIndex.build(spark, f"{tmp_path}/job/index", matrix_of(spark, start), scheme)
+    monkeypatch.setattr(VersionedTable, "_scan", scan_and_note)
+    for batch in batches:
+        scanned.clear()
+        frame(spark, batch).write.mode("append").parquet(f"{tmp_path}/in")
+        job = Signatures(spark, f"{tmp_path}/job")
+        feed = watch_table(spark, f"{tmp_path}/in", "ratings")
+        job.start(feed, availableNow=True).awaitTermination()
+    assert scanned == [0, 2]
+    rebuilt = item_signatures(matrix_of(spark, sum(batches, start)), scheme)
+    assert tuples(job.result()) == tuples(rebuilt.drop("n_users"))
+
+
+def test_scores_and_ratings_delivered_again_match_once(spark, tmp_path):
+    noon = "TIMESTAMP '2024-03-01 12:00:00Z'"
+    for zero in ("0D", "double('-0.0')"):
+        key = spark.range(1).selectExpr("1L AS user_id", "2L AS item_id")
+        score = key.selectExpr("*", "2D AS score", "'a' AS scorer", f"{noon} AS scored_at")
+        rating = key.selectExpr("*", f"{zero} AS rating", f"{noon} AS rated_at")
+        feeds = []
+        for name, rows in (("logged_scores", score), ("ratings", rating)):
+            rows.write.mode("append").parquet(f"{tmp_path}/{name}")
+            feeds.append(watch_table(spark, f"{tmp_path}/{name}", name))
+        days = OnlineAccuracy(spark, f"{tmp_path}/job").catch_up(OnlineAccuracy.feed(*feeds))
+        assert tuples(days.drop("day")) == [("a", 1, 2.0)]
+
+
 def test_a_change_delivered_again_in_a_later_batch_counts_once(spark, odd_dir, tmp_path):
     changes = Dataset(spark, odd_dir).table("rating_changes")
     for batch in (changes.where("change_id % 2 = 0"), changes, changes):
