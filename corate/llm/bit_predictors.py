@@ -5,7 +5,7 @@ top, 24 bits of a hash of the word so far, the four bytes before, and the byte i
 cost the same, so the bit-level work is done once for each distinct one.
 
 Each bit of the byte is predicted from five contexts: the last one to four bytes, and the word so
-far. Each context has a hashed table of how often a 0 and a 1 followed. A weight set, chosen by the
+far. Each context has its own counts of how often a 0 and a 1 followed. A weight set, chosen by the
 place in the word and by how much the two longest contexts have seen, adds up their log-odds. An
 adaptive probability map then corrects the sum, given the bits of the byte so far.
 """
@@ -15,10 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The part of an event that each context sees, and how many bits smaller than the largest its table
-# is: orders 1 to 4, then the word so far with its last byte.
-_CONTEXT_MASKS = (0xFF00, 0xFFFF00, 0xFFFFFF00, 0xFFFFFFFF00, 0xFFFFFF000000FF00)
-_TABLE_SHRINK = (5, 3, 2, 1, 0)
+_N_CONTEXTS = 5
 
 # Odd multipliers for hashing.
 _SCRAMBLE = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -30,16 +27,12 @@ _BYTES_AT_ONCE = 1 << 16
 _FIVE_BYTES = np.uint64((1 << 40) - 1)
 _PLAIN_BYTES = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 
-MAX_COUNT = 65_535
 _PRIOR_COUNT = np.float32(0.15)
 
 # For each of 8 places in each byte: the bit, and the bits before it behind a leading 1.
 _MARKED = (np.arange(256) | 0x100) >> np.arange(7, -1, -1)[:, None]
 _BITS, _UNFINISHED = (_MARKED & 1).astype(bool), _MARKED >> 1
 
-# Where a context counts each of those bits. The four of a half byte share one cache line.
-_NODES = np.vstack([_UNFINISHED[:4], (_MARKED[3] << 4) + _UNFINISHED[:4, np.arange(256) % 16 * 16]])
-
 # A context's confidence class, from its two counts up to _SURE: by how often it saw its rarer bit,
 # and how often the other.
 _SURE = 64
@@ -47,7 +40,7 @@ _RARER, _COMMONER = np.sort(np.indices((_SURE + 1, _SURE + 1)), axis=0).reshape(
 _CLASSES = 5 * np.digitize(_RARER, [1, 4]) + np.digitize(_COMMONER, [1, 3, 12, _SURE])
 _N_CLASSES = 15
 
-N_INPUTS = len(_CONTEXT_MASKS) + 1
+N_INPUTS = _N_CONTEXTS + 1
 N_GATES = 5 * _N_CLASSES**2
 
 # The probability map has a knot at each whole log-odds up to this, for each unfinished byte.
@@ -99,46 +92,35 @@ def hashed(values: np.ndarray, n_bits: int) -> np.ndarray:
     return ((values ^ values >> 32) * _SCRAMBLE[1] >> 64 - n_bits).view(np.int64)
 
 
-def n_slots(table_bits: int) -> int:
-    return sum(1 << table_bits - shrink for shrink in _TABLE_SHRINK)
-
-
 def bits_of(events: np.ndarray) -> np.ndarray:
     """The (8 x n) bits of the events' bytes, from the highest."""
     return _BITS.take(events & 0xFF, axis=1)
 
 
-def bit_slots(events: np.ndarray, table_bits: int) -> Iterator[np.ndarray]:
-    """For each context in turn, the (8 x n) slots in which it counts those bits."""
-    nodes, table_start = _NODES.take(events & 0xFF, axis=1), 0
-    for mask, shrink in zip(_CONTEXT_MASKS, _TABLE_SHRINK):
-        size = table_bits - shrink
-        yield (table_start + hashed(events.view(np.uint64) & np.uint64(mask), size)) ^ nodes
-        table_start += 1 << size
-
-
 def predict(
     events: np.ndarray,
-    counts: np.ndarray,
-    table_bits: int,
+    counts: list[np.ndarray],
     weights: np.ndarray,
     corrections: np.ndarray,
     counted: bool = False,
 ) -> Prediction:
-    """Predict every bit. Events that were ``counted`` are first taken out, as if unseen."""
+    """Predict every bit. Events that were ``counted`` are first taken out, as if unseen.
+
+    ``counts`` are (n x 8 x 2), for orders 1 to 4 and for all that an event knows. A word of up to
+    three bytes is told by the order that reaches the blank before it.
+    """
     bits, unfinished = bits_of(events), _UNFINISHED.take(events & 0xFF, axis=1)
     last_bytes = events >> np.arange(8, 40, 8)[:, None] & 0xFF
+    in_word = np.cumprod((last_bytes != 0x20) & (last_bytes != _END[0]), axis=0).sum(axis=0)
     inputs, gates = [], np.cumprod(last_bytes > 0x20, axis=0).sum(axis=0)
-    for slots in bit_slots(events, table_bits):
-        seen = counts.view(np.uint32).take(slots)
-        zeros, ones = seen & MAX_COUNT, seen >> 16
+    for seen in (*counts[:-1], np.stack(counts)[in_word, np.arange(len(events))]):
+        zeros, ones = np.ascontiguousarray(seen.T)
         if counted:
             zeros, ones = zeros - (~bits & (zeros > 0)), ones - (bits & (ones > 0))
-        odds = (np.float32(ones) + _PRIOR_COUNT) / (np.float32(zeros) + _PRIOR_COUNT)
-        inputs.append(np.log(odds))
-        if len(inputs) > len(_CONTEXT_MASKS) - 2:
+        inputs.append(np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)))
+        if len(inputs) > _N_CONTEXTS - 2:
             pair = np.minimum(zeros, _SURE) * (_SURE + 1) + np.minimum(ones, _SURE)
-            gates = gates * _N_CLASSES + _CLASSES.take(pair)
+            gates = gates * _N_CLASSES + _CLASSES.take(pair.astype(np.intp))
     inputs.append(np.ones_like(inputs[0]))
     mixed = sum(given * by_gate.take(gates) for given, by_gate in zip(inputs, weights))
 

@@ -5,104 +5,189 @@ says what those are. The contexts' bit counts are sums over that table. The mixe
 probability map are then learnt online, in one pass: all occurrences are dealt into batches of
 doubling size, and each batch is predicted by the model so far before it moves the model by a Newton
 step. Tasks only add up gradients, so the model does not depend on how the corpus is partitioned.
+
+No two contexts share their counts, so the table grows with the corpus and stays in Spark, in the
+shards of ``context_counts``. Only the costs of the most frequent events are broadcast. All other
+events of a text are sent to their shards to be priced.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import combinations_with_replacement, pairwise
+from functools import cached_property, partial
+from itertools import chain, combinations_with_replacement, groupby, pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from corate.llm.batches import Batches, use_small_batches
+from corate.llm.batches import Batches, pack, unpack, use_small_batches
 from corate.llm.bit_predictors import (
-    MAX_COUNT,
     N_GATES,
     N_INPUTS,
     N_KNOTS,
     Prediction,
-    bit_slots,
-    bits_of,
     code_lengths,
     hashed,
-    n_slots,
     predict,
     text_events,
 )
+from corate.llm.context_counts import (
+    dealt,
+    evidence,
+    gathered,
+    pairs_of,
+    shard_of,
+    shortened,
+    tally,
+)
 from corate.llm.corpus import DOC_KEY, keyed
-from corate.storage import materialize, releasing_shuffles
+from corate.settings import SHUFFLE_PARTITIONS, Setting
+from corate.storage import materialize, materialize_result, releasing_shuffles
 
-# The largest context table has 2^22 slots, which makes a model of 32 MB.
+# The broadcast costs have 2^22 places, or 48 MB. Their number decides speed, and never a score.
 TABLE_BITS = 22
 
+# The counts get one shard for so many bytes of training text.
+BYTES_PER_SHARD = Setting("spark.corate.llm.bytesPerShard", 4 << 20)
+
 # The shares of the corpus that have been learnt from after each batch.
 _PROGRESS = (0, *(2.0**-n for n in range(7, -1, -1)))
 
 _EVENTS_PER_SORT = 3 << 20
 _EVENTS_PER_LOOKUP = 1 << 17
-_EVENTS_AT_ONCE = 2_000
-_MEMO_BITS = 22
 _PAGE = 1 << 15
 
 # Newton steps are damped by this curvature and cut to this length. Curvature from earlier batches
 # was measured on an earlier model, and fades by this factor.
 _DAMPING, _MAX_STEP, _MEMORY = 20.0, 0.4, 0.5
 
+_PRICED = np.dtype([("event", np.int64), ("cost", np.float32)])
+
+# A row is either a document with the cost of its frequent events, or a piece of the other events.
+_PARTLY_SCORED = pa.schema(
+    dict.fromkeys([*DOC_KEY, "doc_id", "row", "n_bytes", "shard"], pa.int64())
+    | {"bits": pa.float64(), "piece": pa.binary()}
+)
+
 
 @dataclass(frozen=True)
-class MixingModel:
-    """Broadcast (slots x 2) bit ``counts``, the mixer's ``weights``, the map's ``corrections``."""
+class Mixer:
+    """What every task gets: the tally of order 2, the ``weights`` and the map's ``corrections``."""
 
     counts: Broadcast
-    table_bits: int
     weights: np.ndarray
     corrections: np.ndarray
 
+    def tallies(self, shard: bytes) -> list[np.ndarray]:
+        """The five tallies that the events of a shard need."""
+        return [self._first_order, self.counts.value, *unpack(shard)]
+
+    def costs(self, events: np.ndarray, tallies: list[np.ndarray]) -> np.ndarray:
+        costs = np.empty(len(events), np.float32)
+        for part, seen in evidence(events, tallies):
+            costs[part] = code_lengths(predict(events[part], seen, self.weights, self.corrections))
+        return costs
+
+    @cached_property
+    def _first_order(self) -> np.ndarray:
+        return shortened(self.counts.value, 1)
+
+
+@dataclass(frozen=True)
+class MixingModel(Mixer):
+    """A mixer with its table of (shard, tallies): those of orders 3 and 4 and of whole events."""
+
+    shards: DataFrame
+    n_shards: int
+    table_bits: int
+
+    @property
+    def mixer(self) -> Mixer:
+        return Mixer(self.counts, self.weights, self.corrections)
+
     def predict(self, events: np.ndarray, counted: bool = False) -> Prediction:
-        counts = self.counts.value
-        return predict(events, counts, self.table_bits, self.weights, self.corrections, counted)
+        """Inspect a few events outside Spark, fetching their shards one at a time."""
+        homes = shard_of(events, self.n_shards)
+        counts = np.zeros((N_INPUTS - 1, len(events), 8, 2), np.float32)
+        for shard in np.unique(homes):
+            stored = self.shards.where(f"shard = {shard}").first()
+            tallies = self.tallies(stored.tallies if stored else _packed_tallies([]))
+            places = np.flatnonzero(homes == shard)
+            for part, seen in evidence(events[places], tallies):
+                counts[:, places[part]] = seen
+        return predict(events, list(counts), self.weights, self.corrections, counted)
 
 
 def fit_mixer(docs: DataFrame, table_bits: int = TABLE_BITS) -> MixingModel:
-    """Learn from every byte of every row. Without rows, the model charges 8 bits for each byte."""
+    """Learn from every byte of every row. Without rows, the model charges 8 bits for each byte.
+
+    The model's counts are a scratch table, so it lasts as long as its ``scratch_scope``.
+    """
     if not 14 <= table_bits <= 26:
         raise ValueError("table_bits must be from 14 to 26")
-    spark = docs.sparkSession
+    spark, texts = docs.sparkSession, _texts(docs).select("text")
+    n_bytes = texts.selectExpr("coalesce(sum(octet_length(text) + 1L), 1)").first()[0]
+    n_shards = ceil(n_bytes / BYTES_PER_SHARD.of(docs))
     with releasing_shuffles(spark):
-        tallies = _texts(docs).mapInArrow(_tally_events, "event bigint, count bigint")
-        # Each task has already summed its own events, so Spark need not try before the shuffle.
-        by_event = tallies.repartition("event").groupBy("event")
-        events = materialize(by_event.agg(F.expr("sum(count) AS count")))
+        pieces = texts.mapInArrow(partial(_tally_events, n_shards), "shard bigint, piece binary")
+        by_shard = _by_shard(pieces).groupBy("shard")
+        shards = materialize(by_shard.applyInArrow(_count_shard, "shard bigint, tallies binary"))
     model = MixingModel(
-        spark.sparkContext.broadcast(_bit_counts(events, table_bits)),
-        table_bits,
+        spark.sparkContext.broadcast(_second_order(shards)),
         weights=np.repeat(np.float32([[0.25]] * (N_INPUTS - 1) + [[0]]), N_GATES, axis=1),
         corrections=np.zeros(N_KNOTS, np.float32),
+        shards=shards,
+        n_shards=n_shards,
+        table_bits=table_bits,
     )
     curvature = (0.0, 0.0)
-    draw = f"shiftrightunsigned(xxhash64(event), 44) / {1 << 20}"
-    for before, after in pairwise(_PROGRESS):
-        share = f"floor(count * {after}D + {draw}) - floor(count * {before}D + {draw})"
-        batch = events.withColumn("count", F.expr(share)).where("count > 0")
+    for batch in pairwise(_PROGRESS):
         model, curvature = _learn(model, curvature, batch)
     return model
 
 
 def score_bits(docs: DataFrame, model: MixingModel) -> DataFrame:
-    """Key, doc_id, n_bytes, bits and bits_per_byte for each row, without a shuffle.
+    """Key, doc_id, n_bytes, bits and bits_per_byte for each row. Only rare events are shuffled.
 
     What is coded is the text's words in ASCII lower case with single spaces, and then an end mark.
     A null or empty text is thus one byte. Each row is scored alone, whatever its id.
     """
-    schema = "doc_key bigint, checksum bigint, doc_id bigint, n_bytes bigint, bits double"
-    scored = _texts(docs).mapInArrow(partial(_score, model), schema)
+    spark = docs.sparkSession
+    head = spark.sparkContext.broadcast(_frequent_costs(model))
+
+    def score() -> DataFrame:
+        texts = _texts(docs).withColumn("row", F.monotonically_increasing_id())
+        score_frequent = partial(_score_frequent, head, model.n_shards)
+        partly = materialize(texts.mapInArrow(score_frequent, from_arrow_schema(_PARTLY_SCORED)))
+        pieces = partly.where("row IS NULL").select("shard", "piece")
+        rare = (
+            _by_shard(pieces.unionByName(model.shards, allowMissingColumns=True))
+            .sortWithinPartitions("shard", F.isnull("tallies"))
+            .mapInArrow(partial(_score_rare, model.mixer), "row bigint, bits double")
+            .groupBy("row")
+            .agg(F.expr("sum(bits) AS rare_bits"))
+        )
+        return (
+            partly.where("row IS NOT NULL")
+            .join(rare, "row", "left")
+            .selectExpr(*DOC_KEY, "doc_id", "n_bytes", "bits + coalesce(rare_bits, 0) AS bits")
+        )
+
+    with releasing_shuffles(spark):
+        scored = materialize_result(spark, score)
+    head.destroy()
     return scored.withColumn("bits_per_byte", F.expr("bits / n_bytes"))
 
 
+def _by_shard(rows: DataFrame) -> DataFrame:
+    """The rows are few for the work that they hold, so Spark must not merge their partitions."""
+    return rows.repartition(SHUFFLE_PARTITIONS.of(rows), "shard")
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     use_small_batches(docs.sparkSession)
     return keyed(docs).select(*DOC_KEY, "doc_id", F.col("text").cast("binary"))
@@ -127,90 +212,141 @@ def _event_groups(
         yield rows, starts, events[:size]
 
 
-def _tally_events(batches: Batches) -> Batches:
-    """A task's distinct events with their counts, handed on every few million."""
-    events = counts = np.zeros(0, np.int64)
+def _tally_events(n_shards: int, batches: Batches) -> Batches:
+    """A task's distinct events with their counts, handed on every million or two."""
+    counted = tally([])
     texts = (text for batch in batches for text in batch["text"])
     for _, _, group in _event_groups(texts, _EVENTS_PER_SORT):
-        if len(events) > _EVENTS_PER_SORT:
-            yield pa.record_batch({"event": events, "count": counts})
-            events = counts = np.zeros(0, np.int64)
-        events, counts = map(np.append, (events, counts), np.unique(group, return_counts=True))
-        order = events.argsort(kind="stable")
-        events, counts = events[order], counts[order]
-        firsts = np.flatnonzero(np.append(True, events[1:] != events[:-1]))
-        events, counts = events[firsts], np.add.reduceat(counts, firsts)
-    yield pa.record_batch({"event": events, "count": counts})
+        if counted.size > _EVENTS_PER_SORT:
+            yield dealt(counted, n_shards)
+            counted = tally([])
+        counted = tally([counted, np.stack(np.unique(group, return_counts=True))])
+    yield dealt(counted, n_shards)
 
 
-class _CostMemo:
-    """The code lengths of recent events. Over nine in ten of a task's events have come before.
+def _packed_tallies(pieces: Iterable[np.ndarray]) -> bytes:
+    events = tally(pieces)
+    fourth_order = shortened(events, 4)
+    return pack([shortened(fourth_order, 3), fourth_order, events])
 
-    An event lies beside its cost, so that a lookup reads one cache line.
-    """
 
-    def __init__(self, model: MixingModel):
-        self._model = model
-        self._entries = np.zeros(1 << _MEMO_BITS, [("event", np.int64), ("cost", np.float64)])
-        self._remember(np.zeros(1, np.int64))
-
-    def costs(self, events: np.ndarray) -> np.ndarray:
-        found = self._entries.take(hashed(events, _MEMO_BITS))
-        missing = np.flatnonzero(found["event"] != events)
-        new, which = np.unique(events[missing], return_inverse=True)
-        found["cost"][missing] = self._remember(new)[which]
-        return found["cost"]
-
-    def _remember(self, events: np.ndarray) -> np.ndarray:
-        costs = np.concatenate([code_lengths(self._model.predict(part)) for part in _parts(events)])
-        places = hashed(events, _MEMO_BITS)
-        self._entries["event"][places], self._entries["cost"][places] = events, costs
-        return costs
+def _count_shard(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+    pieces = (pairs_of(piece) for batch in batches for piece in batch["piece"])
+    yield pa.record_batch({"shard": [key[0]], "tallies": [_packed_tallies(pieces)]})
 
 
-def _score(model: MixingModel, batches: Batches) -> Batches:
-    memo = _CostMemo(model)
-    for batch in batches:
-        n_bytes, bits = np.zeros(len(batch), np.int64), np.zeros(len(batch))
-        for rows, starts, events in _event_groups(batch["text"], _EVENTS_PER_LOOKUP):
-            np.add.at(bits, rows, np.add.reduceat(memo.costs(events), starts))
-            np.add.at(n_bytes, rows, np.diff(starts, append=len(events)))
-        scored = batch.drop_columns("text").append_column("n_bytes", n_bytes)
-        yield scored.append_column("bits", bits)
+def _each_shard(batches: Batches) -> Iterator[bytes]:
+    return (shard.as_py() for batch in batches for shard in batch["tallies"])
+
+
+def _second_order(shards: DataFrame) -> np.ndarray:
+    """The tally of order 2. Its keys have three bytes, so there are 2^24 at the very most."""
 
+    def shorten(batches: Batches) -> Batches:
+        total = tally(shortened(next(unpack(shard)), 2) for shard in _each_shard(batches))
+        yield pa.record_batch(list(total), ["key", "count"])
 
-def _parts(values: np.ndarray) -> list[np.ndarray]:
-    """An array in parts whose bit-level arrays stay within the processor's cache."""
-    return np.split(values, range(_EVENTS_AT_ONCE, len(values), _EVENTS_AT_ONCE))
+    summed = shards.mapInArrow(shorten, "key bigint, count bigint").groupBy("key").sum("count")
+    return tally([np.stack([column.to_numpy() for column in summed.toArrow().columns])])
 
 
-def _counted_events(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
-        yield from zip(_parts(batch["event"].to_numpy()), _parts(np.float64(batch["count"])))
+def _least_frequent(shards: DataFrame, max_events: int) -> int:
+    """The lowest ``_frequency_class`` that holds at most ``max_events`` with all above it."""
 
+    def classify(batches: Batches) -> Batches:
+        for shard in _each_shard(batches):
+            *_, (_, counts) = unpack(shard)
+            sizes = np.unique(_frequency_class(counts), return_counts=True)
+            yield pa.record_batch(list(sizes), ["class", "size"])
 
-def _bit_counts(events: DataFrame, table_bits: int) -> np.ndarray:
-    """How often a 0 and a 1 fell into each slot; a pair too large for 16 bits keeps its ratio."""
+    sizes = shards.mapInArrow(classify, "class smallint, size bigint").groupBy("class").sum("size")
+    for found, size in sorted(sizes.collect(), reverse=True):
+        max_events -= size
+        if max_events < 0:
+            return found + 1
+    return 0
 
-    def count(batches: Batches) -> Batches:
-        totals = np.zeros(2 * n_slots(table_bits))
-        for part, counts in _counted_events(batches):
-            bits, by_bit = bits_of(part), np.tile(counts, 8)
-            for slots in bit_slots(part, table_bits):
-                np.add.at(totals, (2 * slots + bits).ravel(), by_bit)
-        yield from _pages(totals)
 
-    def narrowed(totals: np.ndarray) -> np.ndarray:
-        pairs = totals.reshape(-1, 2)
-        excess = np.maximum(pairs.max(axis=1, keepdims=True) / MAX_COUNT, 1)
-        return np.rint(pairs / excess).astype(np.uint16)
+def _frequency_class(counts: np.ndarray) -> np.ndarray:
+    return (8 * np.log2(counts)).astype(np.int16)
 
-    return _add_up(events, count, np.zeros(2 * n_slots(table_bits), np.uint16), narrowed)
 
+def _frequent_costs(model: MixingModel) -> np.ndarray:
+    """The most frequent events beside their costs, two for each hash; a free place costs NaN."""
+    mixer, n_hashes = model.mixer, 1 << model.table_bits - 1
+    least = _least_frequent(model.shards, n_hashes)
 
-def _learn(model: MixingModel, curvature: tuple, batch: DataFrame) -> tuple[MixingModel, tuple]:
-    """Predict a batch of counted events, and move the weights and the map against their errors."""
-    sums = _add_up(batch, partial(_sum_derivatives, model), np.zeros(_Derivatives.SIZE))
+    def price(batches: Batches) -> Batches:
+        for tallies in map(mixer.tallies, _each_shard(batches)):
+            classes = _frequency_class(tallies[-1][1])
+            events, classes = tallies[-1][0][classes >= least], classes[classes >= least]
+            columns = {"event": events, "cost": mixer.costs(events, tallies), "class": classes}
+            yield pa.record_batch(columns)
+
+    head = model.shards.mapInArrow(price, "event bigint, cost float, class smallint").toArrow()
+    waiting, order = np.empty(len(head), _PRICED), head["class"].to_numpy().argsort(kind="stable")
+    for name in _PRICED.names:
+        waiting[name] = head[name].to_numpy()[order]
+    del head, order
+    pa.default_memory_pool().release_unused()
+    table = np.full((2, n_hashes), np.array((0, np.nan), _PRICED))
+    for entries in table:
+        places = hashed(waiting["event"], model.table_bits - 1)
+        entries[places] = waiting
+        waiting = waiting[entries["event"][places] != waiting["event"]]
+    return table
+
+
+def _known_costs(table: np.ndarray, events: np.ndarray) -> np.ndarray:
+    """Each event's cost in the table of ``_frequent_costs``, or NaN."""
+    places = hashed(events, table.shape[1].bit_length() - 1)
+    first = table[0].take(places)
+    missing = np.flatnonzero(first["event"] != events)
+    second, costs = table[1].take(places[missing]), first["cost"].astype(np.float64)
+    costs[missing] = np.where(second["event"] == events[missing], second["cost"], np.nan)
+    return costs
+
+
+def _score_frequent(head: Broadcast, n_shards: int, batches: Batches) -> Batches:
+    """Frequent events are summed where the text lies; the others go on with their ``row``."""
+
+    def widened(part: pa.RecordBatch) -> pa.RecordBatch:
+        nulls = {field.name: pa.nulls(len(part), field.type) for field in _PARTLY_SCORED}
+        return pa.record_batch(nulls | dict(zip(part.column_names, part.columns)))
+
+    for batch in filter(len, batches):
+        n_bytes, bits, rare = np.zeros(len(batch), np.int64), np.zeros(len(batch)), []
+        for rows, starts, events in _event_groups(batch["text"], _EVENTS_PER_LOOKUP):
+            costs = _known_costs(head.value, events)
+            missing = np.flatnonzero(np.isnan(costs))
+            costs[missing] = 0
+            owners = batch["row"].to_numpy()[rows][np.searchsorted(starts, missing, "right") - 1]
+            rare.append(np.stack([events[missing], owners]))
+            np.add.at(bits, rows, np.add.reduceat(costs, starts))
+            np.add.at(n_bytes, rows, np.diff(starts, append=len(events)))
+        scored = batch.drop_columns("text").append_column("n_bytes", n_bytes)
+        yield widened(scored.append_column("bits", bits))
+        yield from (widened(dealt(pairs, n_shards)) for pairs in gathered(rare))
+
+
+def _score_rare(mixer: Mixer, batches: Batches) -> Batches:
+    """(row, bits) from a stream in which a shard's tallies, if any, come before its pieces."""
+    rows = (row for part in batches for row in zip(part["shard"], part["tallies"], part["piece"]))
+    for _, shard in groupby(rows, key=lambda row: row[0].as_py()):
+        first = next(shard)
+        tallies = mixer.tallies(first[1].as_py() or _packed_tallies([]))
+        pieces = (pairs_of(piece) for *_, piece in chain([first], shard) if piece.is_valid)
+        for events, owners in gathered(pieces):
+            events, which = np.unique(events, return_inverse=True)
+            firsts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
+            bits = np.add.reduceat(mixer.costs(events, tallies)[which], firsts, dtype=np.float64)
+            yield pa.record_batch({"row": owners[firsts], "bits": bits})
+
+
+def _learn(model: MixingModel, curvature: tuple, batch: tuple) -> tuple[MixingModel, tuple]:
+    """Predict the ``batch`` between two shares of the corpus, and move against its errors."""
+    derive = partial(_sum_derivatives, model.mixer, batch)
+    sums = _add_up(model.shards, derive, np.zeros(_Derivatives.SIZE))
     found = _Derivatives(sums)
     mixer_curvature = _MEMORY * curvature[0] + found.mixer_curvature
     map_curvature = _MEMORY * curvature[1] + found.map_curvature
@@ -258,11 +394,17 @@ class _Derivatives:
             self.map_curvature += np.bincount(knot, nearness * variance, N_KNOTS)
 
 
-def _sum_derivatives(model: MixingModel, batches: Batches) -> Batches:
+def _sum_derivatives(mixer: Mixer, shares: tuple, batches: Batches) -> Batches:
     sums = np.zeros(_Derivatives.SIZE)
     derivatives = _Derivatives(sums)
-    for events, counts in _counted_events(batches):
-        derivatives.add(model.predict(events, counted=True), counts)
+    for tallies in map(mixer.tallies, _each_shard(batches)):
+        events, counts = tallies[-1]
+        draw = hashed(events, 20) / (1 << 20)
+        before, after = (np.floor(counts * share + draw) for share in shares)
+        events, counts = events[after > before], (after - before)[after > before]
+        for part, seen in evidence(events, tallies):
+            made = predict(events[part], seen, mixer.weights, mixer.corrections, counted=True)
+            derivatives.add(made, counts[part])
     yield from _pages(sums)
 
 
@@ -274,20 +416,17 @@ def _pages(vector: np.ndarray) -> Batches:
 
 
 def _add_up(
-    rows: DataFrame,
-    paged_sums: Callable[[Batches], Batches],
-    total: np.ndarray,
-    finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
+    rows: DataFrame, paged_sums: Callable[[Batches], Batches], total: np.ndarray
 ) -> np.ndarray:
     """Fill ``total`` with the sum of the vectors that tasks make of their rows, as ``_pages``.
 
-    Each page is added up, as a stream, and ``finish``ed in a task of its own. So only one vector is
-    ever collected, however many tasks there are.
+    Each page is added up, as a stream, in a task of its own. So only one vector is ever collected,
+    however many tasks there are.
     """
 
     def add(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         pages = (np.frombuffer(page.as_buffer()) for batch in batches for page in batch["page"])
-        yield pa.record_batch({"start": [key[0]], "page": [finish(sum(pages)).tobytes()]})
+        yield pa.record_batch({"start": [key[0]], "page": [sum(pages).tobytes()]})
 
     schema = "start bigint, page binary"
     summed = rows.mapInArrow(paged_sums, schema).groupBy("start").applyInArrow(add, schema)

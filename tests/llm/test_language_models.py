@@ -112,6 +112,39 @@ def test_the_model_does_not_depend_on_the_partitioning(strained, model):
     assert other.weights == approx(model.weights, abs=1e-4)
 
 
+def test_every_context_reads_its_own_counts_and_no_others(model):
+    def nodes(text):
+        spelt = b"\n" * 16 + " ".join(plain_words(text)).encode() + b"\n"
+        for place in range(16, len(spelt)):
+            word = re.split(rb"\s", spelt[place - 16 : place])[-1]
+            contexts = [spelt[place - order : place] for order in (1, 2, 3, 4)]
+            contexts.append(contexts[len(word)] if len(word) < 4 else word)
+            for kind, context in enumerate(contexts):
+                yield from ((kind, context, f"{spelt[place]:08b}"[: n + 1]) for n in range(8))
+
+    seen = Counter(node for _, text in TRAINING + ODD_DOCS for node in nodes(text))
+    text = " ".join(prose(-3, 100)) + " the quick zebra, never seen: ÉCOLE 漢字"
+    expected = [
+        np.log((seen[kind, at, bits[:-1] + "1"] + 0.15) / (seen[kind, at, bits[:-1] + "0"] + 0.15))
+        for kind, at, bits in nodes(text)
+    ]
+    found = np.transpose(model.predict(events_of(text)).inputs[:5], (2, 0, 1))
+    assert np.allclose(found.ravel(), expected, atol=1e-4)
+
+
+def test_scores_depend_on_neither_the_shards_nor_the_broadcast_share(spark):
+    session = spark.newSession()
+    session.conf.set("spark.corate.llm.bytesPerShard", "200")
+    training = TRAINING + [(200, " ".join(str(n**5) for n in range(2_000)))]
+    rows = training[100:] + ODD_DOCS + [(201, "\x00" * 30)]
+
+    def scores(session, table_bits):
+        model = fit_mixer(documents(session, training), table_bits)
+        return tuples(score_bits(documents(session, rows), model).select("doc_id", "bits"))
+
+    assert scores(session, 14) == [(doc_id, approx(bits)) for doc_id, bits in scores(spark, 20)]
+
+
 def test_without_training_rows(spark):
     none, one = documents(spark, []), documents(spark, [(1, "abc")])
     untrained = fit_mixer(none, table_bits=14)
