@@ -1,11 +1,11 @@
 """Scoring documents for toxicity, and rejecting them by a threshold for each language.
 
 A convolutional classifier is fitted on a bounded sample of the labelled texts, then broadcast to
-score every whole text where it lies. The thresholds come from all the other labelled documents.
-A score depends on the text alone.
+score every whole text where it lies. The thresholds come from all labelled documents, each scored
+by a network that was fitted without it. A score depends on the text alone.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -27,9 +27,9 @@ _STEM_LETTERS = 5
 class ToxicitySettings:
     """The fit sees at most ``sample_texts`` texts and ``sample_words`` words of either class.
 
-    One labelled document in ``calibration_folds`` is never fitted, so that there are unseen scores
-    to calibrate on however few the labels are. A language needs ``min_labels`` of those in either
-    class for a threshold of its own.
+    The fitted texts are scored for calibration in ``calibration_folds`` folds, each by a network
+    fitted on the others. A language needs ``min_labels`` labelled documents of either class for a
+    threshold of its own.
     """
 
     sample_texts: int = 6_000
@@ -54,8 +54,12 @@ def judge_toxicity(
     labels = materialize(labels.join(docs.select("doc_id"), "doc_id", "left_semi"))
     sample = _sample(docs, labels, settings)
     scores = materialize(score_texts(docs, _fit(sample, settings.network)))
-    unseen = labels.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_anti")
-    thresholds, fallback = calibrate(scores.join(unseen, "doc_id"), settings.min_labels)
+    unseen = (
+        scores.join(labels, "doc_id")
+        .join(F.broadcast(materialize(_out_of_fold(sample, settings))), "doc_id", "left")
+        .withColumn("score", F.coalesce("fold_score", "score"))
+    )
+    thresholds, fallback = calibrate(unseen, settings.min_labels)
     by_language = scores.withColumn("language", F.xxhash64("lang"))
     return (
         lookup_join(by_language, thresholds, ["language"], "left")
@@ -133,7 +137,6 @@ def _hashed_words() -> Column:
 def _sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """(doc_id, draw, toxic, words): whole texts in a fixed random order, within both bounds."""
     drawn = labels.withColumn("draw", F.xxhash64("doc_id"))
-    drawn = drawn.where(f"pmod(draw, {settings.calibration_folds}) != 0")
     clean, toxic = (
         drawn.where(f"toxic = {label}").orderBy("draw").limit(settings.sample_texts)
         for label in (0, 1)
@@ -154,21 +157,46 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> D
     return texts.join(F.broadcast(affordable), "draw", "left_semi")
 
 
+def _train(batches: Iterable[pa.RecordBatch], network: CnnSettings) -> TextCnn:
+    # Copies count once, or their words would all seem to mark their class.
+    examples = {
+        (content.as_py(), toxic.as_py()): words
+        for part in batches
+        for content, toxic, words in zip(part["content"], part["toxic"], each_list(part["words"]))
+    }
+    return text_cnn.train(list(examples.values()), [toxic for _, toxic in examples], network)
+
+
 def _fit(sample: DataFrame, network: CnnSettings) -> TextCnn:
     """Train in one task, which the sample's bounds allow, and fetch only the weights."""
 
     def train(batches: Batches) -> Batches:
-        # Copies count once, or their words would all seem to mark their class.
-        examples = {
-            content.as_py(): (words, toxic.as_py())
-            for batch in batches
-            for content, toxic, words in zip(batch[0], batch[1], each_list(batch[2]))
-        }
-        texts, labels = zip(*examples.values()) if examples else ((), ())
-        yield pa.record_batch({"weights": [pack(text_cnn.train(texts, labels, network))]})
+        yield pa.record_batch({"weights": [pack(_train(batches, network))]})
 
     use_small_batches(sample.sparkSession)
     rows = sample.repartition(1).sortWithinPartitions("draw")
-    rows = rows.select(F.xxhash64("toxic", "words"), "toxic", "words")
+    rows = rows.select(F.xxhash64("words").alias("content"), "toxic", "words")
     fitted = rows.mapInArrow(train, "weights binary").collect()
     return TextCnn(*unpack(fitted[0].weights)) if fitted else text_cnn.train([], [], network)
+
+
+def _out_of_fold(sample: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """(doc_id, fold_score) for the whole sample, one task to a fold. Copies share their fold."""
+
+    def score(batches: Batches) -> Batches:
+        parts = [(part.filter(part["fitted"]), part.filter(part["scored"])) for part in batches]
+        model = _train((fitted for fitted, _ in parts), settings.network)
+        for _, scored in parts:
+            scores = pa.array(map(model.probability, each_list(scored["words"])), pa.float64())
+            yield pa.record_batch({"doc_id": scored["doc_id"], "fold_score": scores})
+
+    n_folds = settings.calibration_folds
+    is_scored = F.expr(f"pmod(content, {n_folds}) = fold")
+    return (
+        sample.withColumn("content", F.xxhash64("words"))
+        .withColumn("fold", F.expr(f"explode(sequence(0, {n_folds - 1}))"))
+        .repartitionById(n_folds, "fold")
+        .sortWithinPartitions("draw")
+        .withColumns({"scored": is_scored, "fitted": ~is_scored})
+        .mapInArrow(score, "doc_id bigint, fold_score double")
+    )

@@ -73,6 +73,23 @@ def test_each_language_with_enough_labels_gets_its_own_threshold(spark):
     assert tuples(thresholds.select("threshold")) == [(0.3,), (0.705,)] and fallback == 0.3
 
 
+def test_every_label_calibrates_with_a_score_that_was_not_fitted_on_it(spark, monkeypatch):
+    rows = [(n, marked_text(n), "en" if n < 48 else "de") for n in range(96)]
+    labels = frame(spark, [(n, int(n % 4 == 0)) for n in range(96)], LABELS)
+    given = []
+
+    def calibrate_and_note(scored, min_labels):
+        given.append(scored)
+        return calibrate(scored, min_labels)
+
+    monkeypatch.setattr(toxicity, "calibrate", calibrate_and_note)
+    judged = judge_toxicity(frame(spark, rows, DOCS), labels, QUICK)
+    fitted, unseen = (tuples(scored.select("doc_id", "score")) for scored in (judged, *given))
+    assert [doc_id for doc_id, _ in unseen] == list(range(96))
+    assert set(fitted).isdisjoint(unseen)
+    assert calibrate(given[0], QUICK.min_labels)[0].count() == 2
+
+
 def test_filters_learn_word_order_and_see_across_the_pieces_of_a_long_text():
     draw = np.random.default_rng(0)
     first, second, *others = draw.integers(-(2**63), 2**63, 12)
