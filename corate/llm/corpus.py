@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 # apart the texts that share an id or have none.
 DOC_KEY = ["doc_key", "checksum"]
 
+_LETTERS = r"\p{L}\p{M}\p{N}"
+
+# Scripts without spaces between words: Thai, Lao, Burmese, Khmer, Tai, kana, Bopomofo, Han and Yi.
+_UNSPACED = (
+    r"฀-໿က-႟ក-៿ᥐ-᧟ᨠ-᪯々-ㄯㆠ-ㇿ"
+    r"㐀-꒏豈-﫿ｦ-ﾟ\x{1B000}-\x{1B16F}\x{20000}-\x{3FFFF}"
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -50,5 +58,10 @@ def ascii_lower(text: Column | str) -> Column:
 
 
 def letter_words(text: Column | str) -> Column:
-    """The runs of letters and digits of any script, in lower case; punctuation does not count."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """The runs of letters and digits of any script, in lower case; punctuation does not count.
+
+    In a script that is written without spaces, each character with its marks is a word.
+    """
+    # Naming a-z first spares most letters the slower tests.
+    word = rf"[a-z[{_LETTERS}&&[^{_UNSPACED}]]]+|[{_LETTERS}]\p{{M}}*"
+    return F.regexp_extract_all(F.lower(text), F.lit(word), 0)

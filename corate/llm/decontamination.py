@@ -9,7 +9,10 @@
    lists each block of an item with all such variants.
 3. The weighted Jaccard similarity of the shingles, each weighing as often as it occurs, decides.
 
-Words are runs of letters and digits in lower case, so layout and punctuation hide nothing.
+An item that is shorter than one shingle matches where a document has all its words in a row.
+
+Words are runs of letters and digits in lower case, so layout and punctuation hide nothing. In
+scripts without spaces they are single characters.
 """
 
 from dataclasses import dataclass
@@ -64,9 +67,9 @@ def benchmark_matches(
     """Key, doc_id, item_id, similarity and first_word of each item's best window in a document.
 
     ``benchmark`` has ``item_id`` and ``text``. Words count from 0, and the earlier window wins a
-    tie. A document that is shorter than an item is compared whole. A text that is null or too short
-    for one shingle matches nothing, on either side. Null ids are carried like others, and repeated
-    rows are reported once.
+    tie. A document that is shorter than an item is compared whole. An item that is too short for one
+    shingle matches only exactly, and a text without words matches nothing. Null ids are carried
+    like others, and repeated rows are reported once.
     """
     items = materialize(_items(benchmark, settings))
     # Items of n different sizes hold n^2 / 2 words or more, so the sizes are few.
@@ -88,11 +91,15 @@ def benchmark_matches(
         "aggregate(repeats, bigint(size(array_intersect(found, shingles))), "
         f"(total, r) -> total + greatest(least(r.weight, {times_found}) - 1, 0))"
     )
-    return (
+    similar = (
         lookup_join(compared, items, ["item"])
         .withColumn("common", F.expr(common))
         .withColumn("similarity", F.expr("common / (size + least(size, doc_size) - common)"))
-        .groupBy(*DOC_KEY, "doc_id", "item_id")
+    )
+    if (exact := _short_matches(docs, benchmark, settings)) is not None:
+        similar = similar.select(*exact.columns).union(exact)
+    return (
+        similar.groupBy(*DOC_KEY, "doc_id", "item_id")
         .agg(
             F.expr("max(similarity) AS similarity"),
             F.expr("min(struct(-similarity, first_word)).first_word AS first_word"),
@@ -150,6 +157,45 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``shingle`` passes a Bloom filter of the ``wanted`` ones."""
+    by_slot = wanted.groupBy(F.expr(f"{_FILTER_SLOT} AS slot"))
+    known = by_slot.agg(F.expr(f"bit_or({_FILTER_BITS}) AS bits"))
+    is_known = F.expr(f"slot = {_FILTER_SLOT} AND (({_FILTER_BITS}) & ~bits) = 0")
+    return rows.join(F.broadcast(known), is_known, "left_semi")
+
+
+def _short_matches(
+    docs: DataFrame, benchmark: DataFrame, settings: MatchSettings
+) -> DataFrame | None:
+    """The first copy in each document of the items under one shingle; None without such items."""
+    items = materialize(
+        benchmark.select("item_id", letter_words("text").alias("phrase"))
+        .where(f"array_size(phrase) BETWEEN 1 AND {settings.shingle_words - 1}")
+        .distinct()
+        .withColumn("shingle", F.xxhash64("phrase"))
+    )
+    widths = [width for (width,) in items.select(F.size("phrase")).distinct().collect()]
+    if not widths:
+        return None
+    phrases = (
+        keyed(docs)
+        .withColumn("words", letter_words("text"))
+        .withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("position", F.expr("explode(sequence(0, greatest(size(words) - width, 0)))"))
+        .withColumn("phrase", F.expr("slice(words, position + 1, width)"))
+        .withColumn("shingle", F.xxhash64("phrase"))
+    )
+    firsts = materialize(
+        _probably_among(phrases, items)
+        .groupBy(*DOC_KEY, "doc_id", "shingle", "phrase")
+        .agg(F.expr("min(position) AS first_word"))
+    )
+    return lookup_join(firsts, items, ["shingle", "phrase"]).selectExpr(
+        *DOC_KEY, "doc_id", "item_id", "1D AS similarity", "first_word"
+    )
+
+
 def _votes(weight: str = "1", over: str = "") -> str:
     """Aggregate: for each bit, the weight of the shingles that have it set."""
     sums = (
@@ -201,18 +247,12 @@ def _passages(
     docs: DataFrame, items: DataFrame, sizes: list[int], settings: MatchSettings
 ) -> DataFrame:
     """The passages with enough ``hits``: (position, shingle) of the shingles that some item has."""
-    known = (
-        items.selectExpr("explode(shingles) AS shingle")
-        .groupBy(F.expr(f"{_FILTER_SLOT} AS slot"))
-        .agg(F.expr(f"bit_or({_FILTER_BITS}) AS bits"))
-    )
-    is_known = F.expr(f"slot = {_FILTER_SLOT} AND (({_FILTER_BITS}) & ~bits) = 0")
     stride = _passage_starts(sizes)
     earliest_start = f"greatest(position - {sizes[-1] - 1}, 0)"
     reached = f"sequence({earliest_start} DIV {stride}, position DIV {stride})"
+    wanted = items.selectExpr("explode(shingles) AS shingle")
     return (
-        _shingles(keyed(docs), settings.shingle_words)
-        .join(F.broadcast(known), is_known, "left_semi")
+        _probably_among(_shingles(keyed(docs), settings.shingle_words), wanted)
         .withColumn("passage", F.expr(f"explode({reached})"))
         .groupBy(*_PASSAGE, "doc_id", "doc_size")
         .agg(F.expr("sort_array(collect_set(struct(position, shingle))) AS hits"))

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations
 from pathlib import Path
 
@@ -112,15 +113,19 @@ def without_repeated_lines(rows):
 def best_windows(rows, items):
     """(doc_id, item_id, similarity) wherever some item-sized window reaches 0.8."""
 
-    def shingles(text):
-        words = re.findall(r"[^\W_]+", (text or "").lower())
-        return list(zip(*(words[n:] for n in range(5))))
+    def words_of(text):
+        return re.findall(r"[^\W_]+", (text or "").lower())
 
-    wanted = [(item_id, Counter(shingles(text))) for item_id, text in set(items)]
+    @cache
+    def shingles(text, width):
+        return list(zip(*(words_of(text)[n:] for n in range(width))))
+
+    widths = {text: min(len(words_of(text)), 5) for _, text in items}
+    wanted = [(n, widths[text], Counter(shingles(text, widths[text]))) for n, text in set(items)]
     found = []
     for doc_id, text in set(rows):
-        own = shingles(text)
-        for item_id, item in wanted:
+        for item_id, width, item in wanted:
+            own = shingles(text, width)
             if item.keys().isdisjoint(own):
                 continue
             size = item.total()

@@ -65,7 +65,35 @@ def test_edits_repeats_passage_borders_and_odd_rows_without_a_broadcast(spark):
     found = benchmark_matches(documents(session, rows), frame(session, items, ITEMS))
     expected = [(doc, item, approx(best)) for doc, item, best in best_windows(rows, items)]
     assert tuples(found.select("doc_id", "item_id", "similarity")) == expected
-    assert {2, 4, 8}.isdisjoint(row[0] for row in expected) and len(expected) == 15
+    shingled = [row for row in expected if row[1] != 4]
+    assert {2, 4, 8}.isdisjoint(row[0] for row in shingled) and len(shingled) == 15
+    holders = {doc_id for doc_id, text in rows if "w1" in (text or "").split()}
+    assert {row[0] for row in expected if row[1] == 4} == holders
+
+
+def test_short_items_and_unspaced_scripts_are_found(spark):
+    # These items and documents are made up for the test.
+    chinese, thai = "小明有三个苹果和五个橙子，他把一半送给了朋友，还剩下多少水果", "แมวสีดำนอนอยู่บนโต๊ะ"
+    items = [(1, "Name three moons."), (2, chinese), (3, thai), (4, "ねこ"), (5, "?!")]
+    rows = [
+        (1, "Now NAME three\nmoons, name three moons"),
+        (2, "name three moons"),
+        (3, "name three large moons or three moons name"),
+        (4, f"请问{chinese}呢"),
+        (5, f"请问{chinese[:-1]}梨呢"),
+        (6, f"มี{thai}ไม้"),
+        (7, "くろいねこがいる"),
+        (8, "name three"),
+    ]
+    found = benchmark_matches(documents(spark, rows), frame(spark, items, ITEMS))
+    assert tuples(found.select("doc_id", "item_id", "similarity", "first_word")) == [
+        (1, 1, 1.0, 1),
+        (2, 1, 1.0, 0),
+        (4, 2, 1.0, 2),
+        (5, 2, approx(23 / 25), 2),
+        (6, 3, 1.0, 1),
+        (7, 4, 1.0, 3),
+    ]
 
 
 def test_the_radius_bounds_the_candidates(spark):
