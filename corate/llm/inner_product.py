@@ -29,11 +29,10 @@ _FOUND = "query_id bigint, vec_id bigint, score bigint"
 _WAVE_GROWTH = 8
 _QUERIES_AT_ONCE = 128
 _NO_FLOOR = -(2**63) + 1
+_MAX_SCORE = 2**63 - 1
+_OVERFLOW = "An inner product among the best does not fit 64 bits"
 
-# The product of two vectors shorter than this fits 64 bits.
-_MAX_LENGTH = 3e9
-
-# Lengths fall into classes of a quarter of an octave; there are this many up to _MAX_LENGTH.
+# Lengths fall into classes of a quarter of an octave; the last of them has no upper end.
 _N_CLASSES = 128
 
 # Bounds are loosened by this much, so that rounding never prunes a tie.
@@ -50,8 +49,9 @@ class _Vectors(NamedTuple):
 
 
 def quantize(vector: str, scale: int) -> Column:
-    """Each component x as floor(scale * x), or as null if it is not finite."""
-    whole = f"floor({scale} * double(x))"
+    """Each component x as floor(scale * x), which must fit 64 bits; null if x is not finite."""
+    scaled, error = f"{scale} * double(x)", "raise_error('A component does not fit 64 bits')"
+    whole = f"IF(abs({scaled}) < {2**63}D, floor({scaled}), {error})"
     return F.expr(f"transform({vector}, x -> IF(abs(x) < double('inf'), {whole}, NULL))")
 
 
@@ -66,9 +66,9 @@ def top_inner_products(
 
     Both tables have ``vec_id`` and an integer ``vector``. Ties go to the smaller id, and a query
     never finds its own id. A shorter vector counts as padded with zeros. A row takes no part if its
-    id, its vector or a component is null, or if it is so long that a score might not fit 64 bits.
-    A repeated candidate takes a place each time. A repeated query id is searched once, with its
-    greatest vector.
+    id, its vector or a component is null. A repeated candidate takes a place each time. A repeated
+    query id is searched once, with its greatest vector. The search fails if a score that belongs in
+    the result does not fit 64 bits, whose two lowest values are reserved.
     """
     if min(k, bucket_rows, block_rows) < 1:
         raise ValueError("k, bucket_rows and block_rows must be positive")
@@ -95,13 +95,14 @@ def top_inner_products(
         merged = best.drop("position").union(found)
         best = materialize(top_k(merged, ["query_id"], [F.desc("score"), "vec_id"], k))
         wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, last_bucket[0] + 1))
-    return best.selectExpr("query_id", "position AS rank", "vec_id", "score")
+    score = f"IF(score = {_NO_FLOOR}L, raise_error('{_OVERFLOW}'), score) AS score"
+    return best.selectExpr("query_id", "position AS rank", "vec_id", score)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     length = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS length"
     rows = vectors.selectExpr("bigint(vec_id) AS id", "CAST(vector AS array<bigint>) AS vector")
-    return materialize(rows).selectExpr("*", length).dropna().where(f"length < {_MAX_LENGTH}")
+    return materialize(rows).selectExpr("*", length).dropna()
 
 
 def _length_class(length: str) -> str:
@@ -154,7 +155,8 @@ def _packed(groups: GroupedData, schema: str) -> DataFrame:
         rows = rows.sort_by([("length", "descending")])
         values, offsets = flatten(rows["vector"].combine_chunks())
         sizes = np.diff(offsets)
-        narrowest = np.min_scalar_type(-np.abs(values).max(initial=0) - 1)
+        largest = max(int(values.max(initial=0)), -int(values.min(initial=0)))
+        narrowest = np.min_scalar_type(-min(largest, _MAX_SCORE) - 1)
         matrix = np.zeros((len(rows), sizes.max(initial=1)), narrowest)
         matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
         packed = pack([*(rows[name].to_numpy() for name in ("id", "floor", "length")), matrix])
@@ -212,7 +214,12 @@ def _verify(
     kind = np.float64 if queries.lengths[0] * bucket.lengths[0] < 2**52 else np.int64
     left, right = queries.matrix[rows, :width], bucket.matrix[columns, :width]
     scores = (left.astype(kind) @ right.astype(kind).T).astype(np.int64)
-    scores[queries.ids[rows, None] == bucket.ids[columns]] = _NO_FLOOR - 1
+    is_own = queries.ids[rows, None] == bucket.ids[columns]
+    scores[is_own] = _NO_FLOOR - 1
+    if kind is np.int64:
+        bounds = np.outer(queries.lengths[rows], bucket.lengths[columns])
+        for row, column in np.argwhere((bounds > _MAX_SCORE * (1 - _SLACK)) & ~is_own):
+            scores[row, column] = _checked_product(left[row], right[column])
 
     floors = queries.floors[rows, None]
     if len(columns) > k:
@@ -221,3 +228,11 @@ def _verify(
     row, column = np.nonzero((scores > floors) | tied & (tied.cumsum(axis=1, dtype=np.int32) <= k))
     found = [queries.ids[rows[row]], bucket.ids[columns[column]], scores[row, column]]
     return pa.record_batch(found, ["query_id", "vec_id", "score"])
+
+
+def _checked_product(query: np.ndarray, candidate: np.ndarray) -> int:
+    """A score that is too low becomes ``_NO_FLOOR``, since better ones may yet displace it."""
+    score = query.astype(object) @ candidate.astype(object)
+    if score > _MAX_SCORE:
+        raise OverflowError(_OVERFLOW)
+    return max(score, _NO_FLOOR)

@@ -49,12 +49,31 @@ def test_exact_over_several_waves_among_copies_zeros_and_opposites(strained, n_n
 def test_odd_vectors(spark):
     large = 2_000_000_001
     usable = [(1, [large, 1]), (2, [large]), (3, []), (4, [-128, 2, 3]), (5, [1, 1]), (5, [1, 1])]
-    unusable = [(None, [1]), (6, None), (7, [1, None]), (8, [2**62])]
+    unusable = [(None, [1]), (6, None), (7, [1, None])]
     table = frame(spark, usable + unusable, VECTORS).selectExpr("*", "0 AS length", "'x' AS id")
     found = top_inner_products(table, table, 10, bucket_rows=2)
     assert tuples(found) == brute_force(usable[:-1], usable, 10)
 
 
+def test_very_long_vectors_take_part_while_the_best_scores_fit(spark):
+    rows = [(1, [2**62]), (2, [1, 1]), (3, [0, 2**40 + 1]), (4, [-(2**63), 3]), (5, [0, -7])]
+    table = frame(spark, rows, VECTORS)
+    assert tuples(top_inner_products(table, table, 2, bucket_rows=2)) == brute_force(rows, rows, 2)
+
+
+@pytest.mark.parametrize("component", [2_000_000_001, -128])
+def test_a_best_score_beyond_64_bits_is_an_error(spark, component):
+    query, candidate = (frame(spark, [row], VECTORS) for row in [(1, [component]), (8, [2**62])])
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        top_inner_products(query, candidate, 1).collect()
+
+
+def test_a_component_beyond_64_bits_is_an_error(spark):
+    table = frame(spark, [([1e30],)], "embedding array<float>")
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        table.select(quantize("embedding", 64)).collect()
+
+
 def test_quantizing_floors_and_marks_what_is_not_finite(spark):
     rows = [([0.999, -0.001, float("nan"), float("-inf"), None],)]
     table = frame(spark, rows, "embedding array<float>").select(quantize("embedding", 64))
