@@ -17,6 +17,7 @@ from corate.llm.batches import each_list
 from corate.llm.context_mixing import fit_mixer, score_bits
 from corate.llm.corpus import DOC_KEY, is_held_out, read_table
 from corate.llm.decontamination import contamination_report
+from corate.llm.exact_dedup import exact_duplicate_groups
 from corate.llm.inner_product import quantize, top_inner_products
 from corate.llm.line_dedup import dedup_lines
 from corate.llm.sharding import assign_shards
@@ -128,3 +129,10 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "CAST(NULL AS int) AS grown_shard",
         "offset AS byte_offset",
     )
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the largest id with the very same text, and how many have that text."""
+    return exact_duplicate_groups(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256"
+    )
