@@ -4,7 +4,7 @@ The moments are centred, so they stay accurate where a rater's values hardly dif
 ``corr`` is no substitute: it fails on a constant side, and takes no further pairs afterwards.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import DECIMALS
@@ -25,22 +25,38 @@ def moments_agg(x: str = "rating_a", y: str = "rating_b") -> list[Column]:
     ]
 
 
-def moments_with(x: str, y: str) -> dict[str, Column]:
-    """The moment columns after one more pair of values; unchanged if either value is null."""
-    dx, dy = f"({x} - mean_a)", f"({y} - mean_b)"
-    share = "n_common / (n_common + 1)"
-    steps = {
-        "n_common": "1",
-        "mean_a": f"{dx} / (n_common + 1)",
-        "mean_b": f"{dy} / (n_common + 1)",
-        "spread_a": f"{dx} * {dx} * {share}",
-        "spread_b": f"{dy} * {dy} * {share}",
-        "co_spread": f"{dx} * {dy} * {share}",
+def no_moments() -> dict[str, Column]:
+    """The moment columns before any pair of values."""
+    sums = ["mean_a", "mean_b", "spread_a", "spread_b", "co_spread"]
+    return {"n_common": F.expr("0L")} | dict.fromkeys(sums, F.lit(0.0))
+
+
+def with_pairs(moments: DataFrame, n_pairs: int) -> DataFrame:
+    """The moments with the pairs of columns (x1, y1), (x2, y2) and so on, unless y is null."""
+    places = range(1, n_pairs + 1)
+
+    def plus(term: str) -> str:
+        return "".join(f" + IF(y{p} IS NULL, 0, {term.format(p=p)})" for p in places)
+
+    def recentred(name: str, left: str, right: str) -> Column:
+        own = {"a": "(x{p} - new_a)", "b": "(y{p} - new_b)"}
+        moved = f"n_common * (mean_{left} - new_{left}) * (mean_{right} - new_{right})"
+        return F.expr(f"{name} + {moved}{plus(f'{own[left]} * {own[right]}')}")
+
+    means = {
+        "new_a": F.expr(f"(n_common * mean_a{plus('x{p}')}) / new_n"),
+        "new_b": F.expr(f"(n_common * mean_b{plus('y{p}')}) / new_n"),
     }
-    return {
-        name: F.expr(f"IF({x} IS NULL OR {y} IS NULL, {name}, {name} + {step})")
-        for name, step in steps.items()
+    updated = {
+        "n_common": F.col("new_n"),
+        "mean_a": F.col("new_a"),
+        "mean_b": F.col("new_b"),
+        "spread_a": recentred("spread_a", "a", "a"),
+        "spread_b": recentred("spread_b", "b", "b"),
+        "co_spread": recentred("co_spread", "a", "b"),
     }
+    counted = moments.withColumn("new_n", F.expr(f"n_common{plus('1')}"))
+    return counted.withColumns(means).withColumns(updated).select(*moments.columns)
 
 
 def pearson_weight() -> Column:

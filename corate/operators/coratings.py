@@ -9,7 +9,7 @@ profile's other entries as columns. Whatever a pair shares in both tails is then
 columns, and counts stay exact. A pair that shares more entries than a tail holds is always found.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.matrix import RatingMatrix, Side, opposite
@@ -52,6 +52,14 @@ def pair_up(left: DataFrame, right: DataFrame) -> DataFrame:
     return paired.where("id_a != id_b")
 
 
+def tail_coratings(length: int) -> dict[str, Column]:
+    """For each place of the ``_a`` tail: its rating ``x<n>``, and ``y<n>`` from the other or null."""
+    places = range(1, length + 1)
+    matches = " ".join(f"WHEN tail_via_{p}_b THEN tail_rating_{p}_b" for p in places)
+    own = {f"x{p}": F.col(f"tail_rating_{p}_a") for p in places}
+    return own | {f"y{p}": F.expr(f"CASE tail_via_{p}_a {matches} END") for p in places}
+
+
 def with_sizes(pairs: DataFrame, matrix: RatingMatrix, side: Side) -> DataFrame:
     """Store ``pairs`` with ``size_a`` and ``size_b``, which are 0 for an unknown id."""
     pairs = attach_to_both(pairs, matrix.sizes(side), "left")

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.bitmaps import bitmap_agg, max_overlap, may_intersect
-from corate.functions.pearson import moments_agg, moments_with, pearson_weight
+from corate.functions.pearson import moments_agg, pearson_weight, with_pairs
 from corate.functions.structure import computed_once
-from corate.operators.coratings import index_entries, pair_up, probe_pairs, with_sizes, with_tails
+from corate.operators.coratings import (
+    index_entries,
+    pair_up,
+    probe_pairs,
+    tail_coratings,
+    with_sizes,
+    with_tails,
+)
 from corate.operators.matrix import RatingMatrix, Side, opposite
 from corate.operators.pairs import PAIR, named_for, suffixed
 from corate.operators.skew import balanced_join, lookup_join
@@ -40,7 +47,7 @@ def weigh_pairs(pairs: DataFrame, matrix: RatingMatrix, side: Side) -> DataFrame
 def weigh_sized_pairs(pairs: DataFrame, matrix: RatingMatrix, side: Side) -> DataFrame:
     """``weigh_pairs`` for (id_a, id_b, size_a, size_b), which should be stored or cheap."""
     shared = probe_pairs(pairs, matrix.entries(side)).where("shared")
-    return _with_weight(shared.groupBy(*PAIR).agg(*moments_agg()))
+    return with_weight(shared.groupBy(*PAIR).agg(*moments_agg()))
 
 
 def pearson_pairs(matrix: RatingMatrix, side: Side, min_common: int = 2) -> DataFrame:
@@ -56,37 +63,36 @@ class CorrelationIndex:
     """One side of a matrix, prepared for finding the pairs with ``min_common`` co-ratings.
 
     With ``min_common`` 1, pairs that share only their one tail entry are not listed. Their weight
-    is 0, and they are recognised by having the same ``tail_via_1``.
+    is 0, and they are recognised by having the same ``tail_via_1``. A caller who brings longer
+    ``tails`` must likewise account for the pairs that share nothing else.
     """
 
-    def __init__(self, matrix: RatingMatrix, side: Side, min_common: int):
+    def __init__(
+        self, matrix: RatingMatrix, side: Side, min_common: int, tails: DataFrame | None = None
+    ):
         self.matrix = matrix
         self.side = side
         self.min_common = min_common
-        self._tail_places = range(1, min(max(min_common - 1, 1), _LONGEST_TAIL) + 1)
         summary = (
             matrix.entries(side)
             .groupBy("id")
             .agg(F.expr("count(*) AS size"), *bitmap_agg("via"))
             .where(f"size >= {min_common}")
         )
-        summary = with_tails(summary, matrix, side, len(self._tail_places))
+        if tails is None:
+            summary = with_tails(summary, matrix, side, min(max(min_common - 1, 1), _LONGEST_TAIL))
+        else:
+            summary = summary.join(tails, "id")
+        self._tail_length = sum(name.startswith("tail_via") for name in summary.columns)
         self.entries = index_entries(summary, matrix, side)
 
     def weigh(self, paired: DataFrame) -> DataFrame:
         """Reduce the rows of ``pair_up`` to one weighted row per pair with enough co-ratings."""
         if self.min_common > 1:
             paired = paired.where(max_overlap() >= self.min_common)
-        places = self._tail_places
-        matches = " ".join(f"WHEN tail_via_{p}_b THEN tail_rating_{p}_b" for p in places)
-        moments = paired.groupBy(*PAIR).agg(
-            *moments_agg(),
-            *[F.expr(f"max(tail_rating_{p}_a) AS x{p}") for p in places],
-            *[F.expr(f"max(CASE tail_via_{p}_a {matches} END) AS y{p}") for p in places],
-        )
-        for p in places:
-            moments = moments.withColumns(moments_with(f"x{p}", f"y{p}"))
-        return _with_weight(moments.where(f"n_common >= {self.min_common}"))
+        in_tails = [F.max(value).alias(name) for name, value in tail_coratings(self._tail_length).items()]
+        moments = with_pairs(paired.groupBy(*PAIR).agg(*moments_agg(), *in_tails), self._tail_length)
+        return with_weight(moments.where(f"n_common >= {self.min_common}"))
 
     def neighbor_rows(self, requests: DataFrame, keep_zeros: bool) -> DataFrame:
         """(user_id, item_id, neighbor_id, weight, rating): the evidence on each request.
@@ -183,6 +189,7 @@ class CorrelationIndex:
         )
 
 
-def _with_weight(moments: DataFrame) -> DataFrame:
+def with_weight(moments: DataFrame) -> DataFrame:
+    """Each pair with its count, its means and the ``weight`` that its moments describe."""
     weight = computed_once({"weight": pearson_weight()})
     return moments.select(*PAIR, "n_common", "mean_a", "mean_b", weight)
