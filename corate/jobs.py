@@ -23,14 +23,7 @@ from corate.operators.neighbors import N_NEIGHBORS
 from corate.operators.pairs import ITEM_PAIR
 from corate.operators.user_cf import predict_user_based
 from corate.session import concurrently
-from corate.sources.csv_files import (
-    INTERACTIONS,
-    PAIRS,
-    RATINGS,
-    audit_lines,
-    parse_files,
-    read_csv,
-)
+from corate.sources.csv_files import INTERACTIONS, PAIRS, RATINGS, CsvFiles, audit_lines, read_csv
 from corate.sources.sinks import (
     finish_publishing,
     publish,
@@ -196,7 +189,7 @@ def compare_predictors(
 
 def audit_files(spark: SparkSession, ratings_path: str, output_path: str) -> DataFrame:
     """Write each rating file's counts of good and of malformed lines to ``audit``."""
-    audit = audit_lines(parse_files(scan_text(spark.read, ratings_path), RATINGS), ["file"])
+    audit = audit_lines(CsvFiles(scan_text(spark.read, ratings_path), RATINGS).numbered(), ["file"])
     return write_table(audit, f"{output_path}/audit")
 
 
@@ -204,7 +197,7 @@ def load_rating_files(
     spark: SparkSession, ratings_path: str, output_path: str, strict: bool = False
 ) -> DataFrame:
     """Add the files that are not loaded yet to the typed table ``ratings``."""
-    parsed = parse_files(scan_text(spark.read, ratings_path), RATINGS)
+    parsed = CsvFiles(scan_text(spark.read, ratings_path), RATINGS).numbered()
     return load_rating_lines(parsed, output_path, strict=strict)
 
 

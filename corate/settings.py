@@ -30,3 +30,7 @@ VECTORS_PER_LEAF = Setting("spark.corate.vectorsPerLeaf", 512)
 
 # An archived file is restored in parts of at most this many lines.
 LINES_PER_PART = Setting("spark.corate.linesPerPart", 1_000_000)
+
+# The summary of text files, a few numbers for each block, is broadcast up to this many blocks. With
+# blocks of 128 MB, that is 256 TB of text.
+BROADCAST_BLOCKS = Setting("spark.corate.broadcastBlocks", 2_000_000)

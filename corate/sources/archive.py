@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corate.operators.ordering import with_index
 from corate.operators.skew import lookup_join
 from corate.settings import LINES_PER_PART
-from corate.sources.csv_files import Layout, parse_files
+from corate.sources.csv_files import CsvFiles, Layout
 from corate.sources.sinks import publish
 from corate.sources.text_files import scan_text
 from corate.storage import Folder, materialize, scratch_folder
@@ -42,11 +42,11 @@ def restore_files(archive: DataFrame, has_header: bool = True, folder: str | Non
 
 
 def read_restored(archive: DataFrame, layout: Layout) -> DataFrame:
-    """Restore the files and ``parse_files``, with ``file_id`` and ``line_no`` as archived."""
+    """Restore the files and parse their lines, with ``file_id`` and ``line_no`` as archived."""
     parts = _parts(archive, layout.has_header).drop("line")
     places = with_index(parts, _PART, ["line_no"], hot=[]).where("line_no IS NOT NULL")
     folder = restore_files(archive, layout.has_header)
-    parsed = parse_files(scan_text(archive.sparkSession.read, folder), layout)
+    parsed = CsvFiles(scan_text(archive.sparkSession.read, folder), layout).numbered()
     content = parsed.drop("file", "line_no").columns
     pattern = r"/file_id=(-?\d+)/part=(-?\d+)/[^/]+$"
     lines = parsed.select(

@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 from corate.functions.parsing import parse_id, parse_rating
 from corate.functions.structure import computed_once
 from corate.sources.sinks import write_table
-from corate.sources.text_files import number_lines, scan_text
+from corate.sources.text_files import BYTE_ORDER_MARK, StagedLines, scan_text
 
 GOOD = "good"
 SHORT = "too few fields"
@@ -22,6 +22,11 @@ BAD_RATING = "invalid rating"
 
 _FIELD_RULES = {LongType(): (parse_id, BAD_ID), DoubleType(): (parse_rating, BAD_RATING)}
 
+# Whether a line equals the first of its file, from which the scan has dropped any byte order mark.
+_REPEATS_FIRST = f"""sequence = first_sequence OR first_digest = CASE
+    WHEN NOT is_marked THEN digest
+    WHEN startswith(line, '{BYTE_ORDER_MARK}') THEN xxhash64(substr(line, 2)) END"""
+
 
 class MalformedInputError(ValueError):
     """Strict reading met a line that does not fit the layout."""
@@ -58,31 +63,63 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def parse_files(scanned: DataFrame, layout: Layout) -> DataFrame:
-    """file, line_no, line, the layout's columns, status and is_header, from ``scan_text`` rows.
+class CsvFiles:
+    """The lines of ``scan_text`` rows, parsed once, in the scan.
 
-    Lines are parsed once, in the scan. A good one keeps no text, only a digest for the header test.
-    So if a byte order mark alone spoils a headerless file's first line, just its fields are shown.
+    A good line keeps no text, only a digest for the header test. Good lines are never shuffled, and
+    only those lines are numbered whose number is asked for.
     """
 
-    def condense(lines: DataFrame) -> DataFrame:
-        return parse_lines(lines, layout).withColumns(
-            {"digest": F.xxhash64("line"), "line": F.expr(f"IF(status = '{GOOD}', NULL, line)")}
+    def __init__(self, scanned: DataFrame, layout: Layout):
+        def condense(lines: DataFrame) -> DataFrame:
+            is_good = F.col("status") == GOOD
+            return parse_lines(lines, layout).withColumns(
+                {"is_good": is_good, "digest": F.xxhash64("line"), "line": F.when(~is_good, F.col("line"))}
+            )
+
+        self._layout = layout
+        self._staged = StagedLines(scanned, condense, openings=["is_good", "digest"])
+
+    def rows(self) -> DataFrame:
+        """The layout's columns for the good lines that are no header.
+
+        A true header is not a good line. So only a file that starts with a good line can lose any,
+        and if there is no such file, the rows come straight from the scan.
+        """
+        good = self._staged.lines.where("is_good")
+        suspects = self._staged.files.where("first_is_good")
+        if not self._layout.has_header:
+            suspects = suspects.where("is_marked")
+        if not suspects.isEmpty():
+            good = self._staged.with_file(good, suspects).where(f"({_REPEATS_FIRST}) IS NOT TRUE")
+        return good.select(*self._layout.schema.names)
+
+    def malformed(self) -> DataFrame:
+        """(file, line_no, line, reason) for the lines that are neither header nor good."""
+        rows = self._staged.lines.where("NOT is_good")
+        if not self._layout.has_header:
+            marked = self._staged.files.where("first_is_good AND is_marked")
+            firsts = self._staged.with_file(self._staged.lines.where("block = 0"), marked)
+            rows = rows.union(firsts.where("sequence = first_sequence").select(*rows.columns))
+        return malformed_lines(self._described(rows), self._layout)
+
+    def numbered(self) -> DataFrame:
+        """file, line_no, line, the layout's columns, status and is_header for every line."""
+        return self._described(self._staged.lines)
+
+    def _described(self, rows: DataFrame) -> DataFrame:
+        """If a byte order mark alone spoils a file's first line, just its fields are shown."""
+        fields, has_mark = self._layout.schema.names, "line_no = 1 AND is_marked"
+        rebuilt = f"'{BYTE_ORDER_MARK}' || coalesce(line, concat_ws(',', {', '.join(fields)}))"
+        return self._staged.numbered(rows).selectExpr(
+            "file",
+            "line_no",
+            f"IF({has_mark}, {rebuilt}, line) AS line",
+            *fields,
+            f"IF({has_mark} AND status != '{SHORT}', '{BAD_ID}', status) AS status",
+            f"{self._layout.has_header} AND ({_REPEATS_FIRST}) IS TRUE AS is_header",
         )
 
-    fields, is_marked = layout.schema.names, "line_no = 1 AND mark != ''"
-    past_mark = "IF(startswith(line, mark), xxhash64(substr(line, 2)), NULL)"
-    is_header = f"line_no = 1 OR IF(mark = '', digest, {past_mark}) <=> opening.digest"
-    rebuilt = f"concat_ws(',', {', '.join(fields)})"
-    return number_lines(scanned, condense).selectExpr(
-        "file",
-        "line_no",
-        f"IF({is_marked}, mark || coalesce(line, {rebuilt}), line) AS line",
-        *fields,
-        f"IF({is_marked} AND status != '{SHORT}', '{BAD_ID}', status) AS status",
-        f"{is_header if layout.has_header else 'false'} AS is_header",
-    )
-
 
 def good_rows(parsed: DataFrame) -> DataFrame:
     good = parsed.where(f"status = '{GOOD}' AND NOT is_header")
@@ -107,12 +144,12 @@ def read_csv(spark: SparkSession, path: str, layout: Layout, quarantine: str | N
     Malformed lines are written to the ``quarantine`` folder. Without one, reading is strict and
     raises ``MalformedInputError``.
     """
-    parsed = parse_files(scan_text(spark.read, path), layout)
+    files = CsvFiles(scan_text(spark.read, path), layout)
     if quarantine is None:
-        fail_on_any(malformed_lines(parsed, layout))
+        fail_on_any(files.malformed())
     else:
-        write_table(malformed_lines(parsed, layout), quarantine)
-    return good_rows(parsed).select(*layout.schema.names)
+        write_table(files.malformed(), quarantine)
+    return files.rows()
 
 
 def audit_lines(parsed: DataFrame, file: list[str]) -> DataFrame:

@@ -1,15 +1,16 @@
-"""Reading text files as numbered lines, while large files are still split across tasks."""
+"""Reading text files line by line, while large files are still split across tasks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from corate.operators.skew import can_broadcast
+from corate.operators.skew import lookup_join
+from corate.settings import BROADCAST_BLOCKS
 from corate.storage import materialize
 
-_PLACE = ["file", "file_size", "block", "n_bytes", "sequence"]
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -24,57 +25,78 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file, line_no, line, first_line) for the files under ``path``."""
-    return number_lines(scan_text(spark.read, path)).selectExpr(
-        "file",
-        "line_no",
-        "IF(line_no = 1, mark, '') || line AS line",
-        "mark || opening.line AS first_line",
-    )
+    """(file, line_no, line) for the files under ``path``. Lines count from 1."""
+    staged = StagedLines(scan_text(spark.read, path))
+    line = f"IF(line_no = 1 AND is_marked, '{BYTE_ORDER_MARK}', '') || line AS line"
+    return staged.numbered(staged.lines).selectExpr("file", "line_no", line)
 
 
-def number_lines(
-    scanned: DataFrame, condense: Callable[[DataFrame], DataFrame] = lambda lines: lines
-) -> DataFrame:
-    """(file, line_no, mark, opening, line) from the rows of ``scan_text``. Lines count from 1.
+class StagedLines:
+    """The rows of ``scan_text``, stored once, and a summary with a few numbers for each block.
 
     ``condense`` may change ``line`` and add columns within the scan, so that only what is needed is
-    stored. ``opening`` holds those columns for the file's first line.
+    stored. Of the numeric columns named in ``openings``, the summary keeps the value that each has
+    on its file's first line, as ``first_<name>``.
 
-    A task numbers the lines of its own block, and a summary with one row per block says where each
-    block starts. The same summary finds the byte order ``mark``, which the scan drops from the
+    A task puts the lines of its block in ``sequence``, and the summary says where each block starts.
+    It also tells whether a file ``is_marked`` with a byte order mark, which the scan drops from the
     start of a file but from no later line: the mark was there if three bytes are unaccounted for,
     or two if the last line has no line break.
     """
-    lines = scanned.selectExpr(
-        "* EXCEPT (value)",
-        "octet_length(value) + 1 AS n_bytes",
-        "monotonically_increasing_id() AS sequence",
-        "IF(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line",
-    )
-    staged = materialize(condense(lines))
-    content = staged.drop(*_PLACE).columns
-    whole_file = Window.partitionBy("file")
+
+    def __init__(
+        self,
+        scanned: DataFrame,
+        condense: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+        openings: Sequence[str] = (),
+    ):
+        lines = scanned.selectExpr(
+            "* EXCEPT (value)",
+            "xxhash64(file) AS file_key",
+            "octet_length(value) + 1 AS n_bytes",
+            "monotonically_increasing_id() AS sequence",
+            "IF(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line",
+        )
+        self.lines = materialize(condense(lines))
+        self._blocks = materialize(_summary(self.lines, ["sequence", *openings]))
+        self._is_small = self._blocks.count() <= BROADCAST_BLOCKS.of(scanned)
+
+    @property
+    def files(self) -> DataFrame:
+        """One row for each file: ``file_key``, ``is_marked`` and the values of its first line."""
+        return self._blocks.where("block = 0").drop("block", "shift")
+
+    def with_file(self, rows: DataFrame, files: DataFrame) -> DataFrame:
+        """Add to some of the ``lines`` their row among some of the ``files``, or nulls."""
+        return self._look_up(rows, files, ["file_key"])
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add ``line_no`` and the columns of ``files`` to some of the ``lines``."""
+        placed = self._look_up(rows, self._blocks, ["file_key", "block"])
+        return placed.withColumn("line_no", F.expr("sequence + shift"))
+
+    def _look_up(self, rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(summary), keys, "left")
+        return lookup_join(rows, summary, keys, "left")
+
+
+def _summary(lines: DataFrame, openings: Sequence[str]) -> DataFrame:
+    whole_file = Window.partitionBy("file_key")
     so_far = whole_file.orderBy("block")
     unaccounted = F.col("file_size") - F.sum("n_bytes").over(whole_file)
-    blocks = (
-        staged.groupBy("file", "block", "file_size")
+    return (
+        lines.groupBy("file_key", "block", "file_size")
         .agg(
             F.expr("count(*) AS n_lines"),
             F.expr("sum(n_bytes) AS n_bytes"),
-            F.expr("min(sequence) AS start"),
-            F.expr(f"min_by(struct({', '.join(content)}), sequence) AS opening"),
+            *[F.expr(f"min_by({name}, sequence) AS first_{name}") for name in openings],
         )
         .select(
-            "file",
+            "file_key",
             "block",
-            (F.sum("n_lines").over(so_far) - F.expr("n_lines + start - 1")).alias("shift"),
-            F.first("opening").over(so_far).alias("opening"),
-            F.when(unaccounted.isin(2, 3), "\ufeff").otherwise("").alias("mark"),
+            (F.sum("n_lines").over(so_far) - F.expr("n_lines + first_sequence - 1")).alias("shift"),
+            unaccounted.isin(2, 3).alias("is_marked"),
+            *[F.first(f"first_{name}").over(so_far).alias(f"first_{name}") for name in openings],
         )
     )
-    # The planner takes the summary to be as large as the lines until it is stored.
-    blocks = blocks if can_broadcast(staged) else materialize(blocks)
-    return staged.join(blocks, ["block", "file"]).selectExpr(
-        "file", "sequence + shift AS line_no", "mark", "opening", *content
-    )

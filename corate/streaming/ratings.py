@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from corate.functions.calendar import MICROS_PER_HOUR, micros_between, utc_day
 from corate.operators.changes import invalid_reason
 from corate.operators.matrix import KEY
-from corate.sources.csv_files import RATINGS, good_rows, malformed_lines, parse_files
+from corate.sources.csv_files import RATINGS, CsvFiles
 from corate.storage import materialize
 from corate.stores.ratings import REJECTED_CHANGES, RatingStore
 from corate.stores.versioned import VersionedTable, summing
@@ -33,10 +33,10 @@ class RatingFiles(StreamingJob):
         )
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        parsed = parse_files(batch, RATINGS)
-        self.quarantine.commit(malformed_lines(parsed, RATINGS), version)
+        files = CsvFiles(batch, RATINGS)
+        self.quarantine.commit(files.malformed(), version)
         sums = [F.expr("sum(rating) AS total"), F.expr("count(*) AS n_lines")]
-        self._totals.commit(good_rows(parsed).groupBy(*KEY).agg(*sums), version)
+        self._totals.commit(files.rows().groupBy(*KEY).agg(*sums), version)
 
     def result(self) -> DataFrame:
         return self._totals.read().selectExpr(*KEY, "total / n_lines AS rating", "n_lines")

@@ -48,7 +48,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, mark, s
     lines = [f"{mark}first"] + ["é" * (n % 7) for n in range(100)]
     (tmp_path / "lines.txt").write_bytes((separator.join(lines) + ending).encode())
     numbered = read_lines(session, str(tmp_path)).drop("file")
-    assert tuples(numbered) == [(n, line, lines[0]) for n, line in enumerate(lines, 1)]
+    assert tuples(numbered) == list(enumerate(lines, 1))
 
 
 def test_each_file_has_its_own_header_and_each_layout_its_own_rules(spark, tmp_path, output):
