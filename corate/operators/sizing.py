@@ -1,6 +1,6 @@
 """Measures of size and skew that tell what a similarity job will cost before it runs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.calendar import utc_month
@@ -48,14 +48,15 @@ def monthly_sketches(ratings: DataFrame) -> DataFrame:
 
 def estimate_cardinalities(sketches: DataFrame) -> DataFrame:
     """Distinct users and items per period and for ``all``, from sketches of one or more loads."""
+
+    def estimate(name: str) -> Column:
+        union = F.theta_union_agg(name, SKETCH_PRECISION)
+        return F.theta_sketch_estimate(union).alias(f"approx_{name}")
+
     return (
         sketches.withColumn("period", F.expr("explode(array(period, 'all'))"))
         .groupBy("period")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("theta_sketch_estimate(theta_union_agg(users)) AS approx_users"),
-            F.expr("theta_sketch_estimate(theta_union_agg(items)) AS approx_items"),
-        )
+        .agg(F.expr("sum(n_rows) AS n_rows"), estimate("users"), estimate("items"))
     )
 
 

@@ -51,6 +51,14 @@ def test_estimates_of_large_counts_ignore_repeats_and_partitioning(spark):
     assert once == [(name, approx(n, 0.05), approx(150_000, 0.05)) for name, n in counts.items()]
 
 
+def test_merging_sketches_keeps_their_precision(spark):
+    rows = spark.range(600 * 40_000).selectExpr(
+        "id AS user_id", "-id AS item_id", "timestamp(add_months('1970-01-15', id DIV 40000)) AS rated_at"
+    )
+    months = tuples(estimate_cardinalities(monthly_sketches(rows)).where("period != 'all'"))
+    assert [row[1:] for row in months] == 600 * [approx((40_000,) * 3, rel=0.03)]
+
+
 def test_listed_pairs_are_estimated_closely(tables):
     exact = sql_rows(tables.folder, LISTED_PAIR_JACCARD)
     expected = [(a, b, j) for a, b, n_a, n_b, _, j in exact if a < b and n_a and n_b]
