@@ -48,6 +48,11 @@ def root_mean_square(error: str) -> Column:
     return F.expr(f"sqrt(avg(({error}) * ({error})))")
 
 
+def half_of_sum(n_ordered: str) -> Column:
+    """Aggregate: unordered pairs from counts of ordered ones, whose partial sums may be huge."""
+    return F.expr(f"coalesce(sum(CAST({n_ordered} AS decimal(28))), 0) DIV 2")
+
+
 def dot(left: str, right: str, length: int) -> Column:
     """The dot product of two arrays, written out so that it stays in generated code."""
     return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(length)))

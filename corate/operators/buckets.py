@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.minhash import PRIME, MinHashScheme
+from corate.functions.numeric import half_of_sum
 from corate.operators.coratings import attach_to_both
+from corate.operators.crowds import count_meetings
 from corate.operators.pairs import PAIR, suffixed
-from corate.operators.skew import balanced_join, lookup_join, sampled_fraction, tiled_join
+from corate.operators.skew import lookup_join, sampled_fraction, tiled_join
 from corate.settings import TILE_ROWS
 from corate.storage import materialize
 
-KINDS = ["kind_a", "kind_b"]
-
 
 def bucket_key(scheme: MinHashScheme) -> list[str]:
     """The columns of ``band_buckets`` that name a bucket."""
@@ -43,40 +43,32 @@ def band_buckets(signed: DataFrame, scheme: MinHashScheme) -> DataFrame:
 class Buckets:
     """The buckets of a stored table of ``profile_signatures``.
 
-    A profile's *kind* is the set of crowds that it is in. Whether two profiles share a crowd
-    depends on their kinds alone, of which there are far fewer.
+    Each profile carries the ids of its crowds, at most one for each band. So whether two profiles
+    share a crowd is read off the pair itself.
     """
 
     def __init__(self, signed: DataFrame, scheme: MinHashScheme):
         self._signed = signed
         self._key = bucket_key(scheme)
-        self._rows = band_buckets(signed, scheme).withColumn("hashed", F.xxhash64(*self._key))
+        self._rows = band_buckets(signed, scheme)
         fraction = sampled_fraction(TILE_ROWS.of(signed))
-        sizes = self._rows.select("hashed").sample(fraction, seed=0).groupBy("hashed").count()
-        crowds = sizes.where(f"count >= {TILE_ROWS.of(signed) * fraction}").select("hashed")
+        sizes = self._rows.select(*self._key).sample(fraction, seed=0).groupBy(*self._key).count()
+        crowds = sizes.where(f"count >= {TILE_ROWS.of(signed) * fraction}").drop("count")
+        self._crowds = crowds.withColumn("crowd", F.monotonically_increasing_id())
         self.has_crowds = not crowds.isEmpty()
-        self._crowds = materialize(crowds) if self.has_crowds else crowds.limit(0)
+        if self.has_crowds:
+            self._crowds = materialize(self._crowds)
 
     @cached_property
+    def crowded(self) -> DataFrame:
+        """(id, copies, crowds) for every profile in a crowd, with their ids in a sorted array."""
+        seats = lookup_join(self._rows, self._crowds, self._key).groupBy("id", "copies")
+        return materialize(seats.agg(F.expr("sort_array(collect_list(crowd)) AS crowds")))
+
+    @property
     def crowd_members(self) -> DataFrame:
         """(crowd, id) for every profile in a crowd."""
-        crowd = F.concat_ws("/", *self._key).alias("crowd")
-        rows = lookup_join(self._rows, self._crowds, ["hashed"], "left_semi")
-        return materialize(rows.select(crowd, "id"))
-
-    @cached_property
-    def kinds(self) -> DataFrame:
-        """(id, kind) for every profile. Those in no crowd are of kind 0."""
-        if not self.has_crowds:
-            return self._signed.selectExpr("id", "0L AS kind")
-        kinds = self.crowd_members.groupBy("id").agg(F.expr("bit_xor(xxhash64(crowd)) AS kind"))
-        return materialize(self._signed.select("id").join(kinds, "id", "left").fillna(0))
-
-    @cached_property
-    def _meeting_kinds(self) -> DataFrame:
-        present = materialize(self.crowd_members.join(self.kinds, "id").drop("id").distinct())
-        sides = (suffixed(present, end, keep=["crowd"]) for end in "ab")
-        return materialize(balanced_join(*sides, ["crowd"], ["kind_a"]).select(*KINDS).distinct())
+        return self.crowded.selectExpr("explode(crowds) AS crowd", "id")
 
     def all_pairs(self) -> DataFrame:
         """(id_a, id_b, n_bands, first_band) for every two profiles that share a bucket."""
@@ -87,34 +79,38 @@ class Buckets:
     def pairs_outside_crowds(self) -> DataFrame:
         """The pairs, with sizes and copies, that share a bucket but no crowd."""
         columns = [*PAIR, "size_a", "size_b", "copies_a", "copies_b"]
-        rows = lookup_join(self._rows, self._crowds, ["hashed"], "left_anti")
+        if not self.has_crowds:
+            return self._collisions(self._rows).select(*columns).distinct()
+        rows = lookup_join(self._rows, self._crowds, self._key, "left_anti")
         pairs = self._collisions(rows).select(*columns).distinct()
-        return self._by_crowd(pairs, "left_anti") if self.has_crowds else pairs
+        return self._with_meeting(pairs, "left").where("meet IS NOT TRUE").drop("meet")
 
     def sharing_a_crowd(self, pairs: DataFrame) -> DataFrame:
-        """Those of the pairs of ids, or of kinds, whose partners are in the same crowd."""
-        return self._by_crowd(pairs, "left_semi") if self.has_crowds else pairs.limit(0)
+        """Those of the pairs whose partners are in the same crowd."""
+        return self._with_meeting(pairs, "inner").where("meet").drop("meet")
+
+    def uncrowded(self) -> DataFrame:
+        """(id, size, copies) of the profiles that are in no crowd."""
+        profiles = self._signed.select("id", "size", "copies")
+        return profiles.join(self.crowded, "id", "left_anti") if self.has_crowds else profiles
 
     def count_pairs(self) -> DataFrame:
         """One row with ``n_candidates``, the pairs of members that share a bucket."""
-        profiles = self._signed.select("id", "copies").join(self.kinds, "id")
         counts = self.pairs_outside_crowds().selectExpr("2 * copies_a * copies_b AS n_ordered")
-        counts = counts.union(profiles.where("kind = 0").selectExpr("copies * (copies - 1)"))
+        counts = counts.union(self.uncrowded().selectExpr("copies * (copies - 1)"))
         if self.has_crowds:
-            totals = profiles.groupBy(F.expr("kind AS id")).agg(F.expr("sum(copies) AS n"))
-            meetings = attach_to_both(self._meeting_kinds.toDF(*PAIR), materialize(totals))
-            counts = counts.union(meetings.selectExpr("n_a * (n_b - int(id_a = id_b))"))
-        return counts.selectExpr("coalesce(sum(n_ordered), 0) DIV 2 AS n_candidates")
+            meetings = count_meetings(self.crowded.selectExpr("*", "0 AS scope", "0 AS size"))
+            with_themselves = self.crowded.selectExpr("-copies")
+            counts = counts.union(meetings.select("n_ordered")).union(with_themselves)
+        return counts.select(half_of_sum("n_ordered").alias("n_candidates"))
 
     def _collisions(self, rows: DataFrame) -> DataFrame:
         """One row for each band in which two profiles agree."""
-        left, right = (suffixed(rows.drop("hashed"), end, keep=self._key) for end in "ab")
+        left, right = (suffixed(rows, end, keep=self._key) for end in "ab")
         if self.has_crowds:
             return tiled_join(left, right, self._key).where("id_a < id_b")
         return left.join(right.hint("merge"), self._key).where("id_a < id_b")
 
-    def _by_crowd(self, pairs: DataFrame, how: str) -> DataFrame:
-        rows = materialize(pairs)
-        if "kind_a" not in rows.columns:
-            rows = materialize(attach_to_both(rows, self.kinds))
-        return lookup_join(rows, self._meeting_kinds, KINDS, how).select(*pairs.columns)
+    def _with_meeting(self, pairs: DataFrame, how: str) -> DataFrame:
+        both = attach_to_both(materialize(pairs), self.crowded.select("id", "crowds"), how)
+        return both.selectExpr(*pairs.columns, "arrays_overlap(crowds_a, crowds_b) AS meet")

@@ -1,11 +1,11 @@
-"""Exact Jaccard similarity: of given pairs, above a threshold, and as a histogram."""
+"""Exact Jaccard similarity: of given pairs, and of all pairs above a threshold."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.functions.bitmaps import max_overlap
 from corate.functions.numeric import TOLERANCE, jaccard
-from corate.operators.coratings import index_entries, pair_up, probe_pairs, with_sizes, with_tails
+from corate.operators.coratings import probe_pairs, with_sizes
 from corate.operators.matrix import KEY, RatingMatrix, Side, opposite
 from corate.operators.pairs import ITEM_PAIR, PAIR, named_for, suffixed
 from corate.operators.profiles import DistinctProfiles
@@ -150,63 +150,3 @@ def _prefixes(
             "* EXCEPT (degree, short_end, long_end)", "degree <= short_end AS in_short_prefix"
         )
     )
-
-
-def overlap_histogram(profiles: DistinctProfiles, kinds: DataFrame) -> DataFrame:
-    """(n_common, n_either, kind_a, kind_b, n_pairs) over all pairs of members that overlap.
-
-    ``kinds`` sorts the profiles into a few classes, as (id, kind). Pairs that share only their tail
-    are counted from the sizes of the profiles with that tail, without being listed.
-    """
-    matrix, side = profiles.matrix, profiles.side
-    summary = profiles.summary.select("id", "size", "copies").join(kinds, "id")
-    index = index_entries(materialize(with_tails(summary, matrix, side)), matrix, side)
-    cell = [
-        "size_a + size_b AS sizes",
-        "least(kind_a, kind_b) AS low",
-        "greatest(kind_a, kind_b) AS high",
-    ]
-
-    # Every two members with the same tail are first counted as if they shared nothing else.
-    classes = index.where("in_tail").groupBy("via", "size", "kind").agg(F.expr("sum(copies) AS n"))
-    in_one_class = "size_a = size_b AND kind_a = kind_b"
-    assumed = (
-        balanced_join(suffixed(classes, "a", ["via"]), suffixed(classes, "b", ["via"]), ["via"])
-        .where("size_a < size_b OR size_a = size_b AND kind_a <= kind_b")
-        .selectExpr(
-            *cell, "1L AS n_common", f"IF({in_one_class}, n_a * (n_a - 1) DIV 2, n_a * n_b) AS n"
-        )
-    )
-
-    # Those that turn out to share more move from that count to their true one.
-    listed = _overlaps(index, "size", "copies", "kind").selectExpr(
-        *cell, "n_common", "copies_a * copies_b AS n", "same_tail"
-    )
-    copies = summary.selectExpr(
-        "2 * size", "kind", "kind AS high", "size", "copies * (copies - 1) DIV 2", "true"
-    )
-    corrections = listed.union(copies).selectExpr(
-        "sizes", "low", "high", "stack(2, n_common, n, 1L, IF(same_tail, -n, 0L))"
-    )
-    return (
-        assumed.union(corrections)
-        .selectExpr(
-            "n_common", "sizes - n_common AS n_either", "low AS kind_a", "high AS kind_b", "n"
-        )
-        .groupBy("n_common", "n_either", "kind_a", "kind_b")
-        .agg(F.expr("sum(n) AS n_pairs"))
-        .where("n_pairs > 0")
-    )
-
-
-def _overlaps(index: DataFrame, *carried: str) -> DataFrame:
-    """``n_common`` and ``same_tail`` of the pairs that share more than a one-entry tail."""
-    columns = [f"{name}_{end}" for name in carried for end in "ab"]
-    same_tail = F.expr("coalesce(tail_via_1_a = tail_via_1_b, false) AS same_tail")
-    return (
-        pair_up(index, index)
-        .where("id_a < id_b")
-        .groupBy(*PAIR, *columns, same_tail)
-        .count()
-        .selectExpr("* EXCEPT (count)", "count + int(same_tail) AS n_common")
-    )

@@ -10,10 +10,11 @@ from corate.functions.minhash import MinHashScheme
 from corate.operators.buckets import Buckets
 from corate.operators.coratings import pair_up
 from corate.operators.correlation import CorrelationIndex
-from corate.operators.jaccard import overlap_histogram, similar_pairs
+from corate.operators.jaccard import similar_pairs
 from corate.operators.matrix import RatingMatrix
 from corate.operators.neighbors import nearest_items
 from corate.operators.ordering import top_k, with_index, with_prior_totals
+from corate.operators.overlaps import overlap_histogram
 from corate.operators.profiles import DistinctProfiles
 from corate.operators.skew import can_broadcast, hot_keys, lookup_join, tiled_join
 from corate.plans.dataset import Dataset
@@ -23,15 +24,6 @@ from tests.support import frame, tuples
 KEYED = "key bigint, n bigint"
 
 
-@pytest.fixture(scope="module")
-def unbroadcast(spark):
-    """A session that shuffles every join and keeps each shuffle partition a task of its own."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    return session
-
-
 def rows_per_task(rows):
     return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
@@ -142,8 +134,7 @@ def test_billions_of_pairs_through_one_user_are_counted_without_listing_them(unb
     )
     copies = unbroadcast.range(n, 2 * n).selectExpr("-1", "id")
     profiles = DistinctProfiles(RatingMatrix(with_own_user.union(copies)))
-    one_kind = profiles.summary.selectExpr("id", "0 AS kind")
-    histogram = overlap_histogram(profiles, one_kind).drop("kind_a", "kind_b")
+    histogram = overlap_histogram(profiles).drop("n_crowded")
     within = n * (n - 1) // 2
     assert tuples(histogram) == [(1, 1, within), (1, 2, n * n), (1, 3, within)]
 
