@@ -32,12 +32,16 @@ class RatingMatrix:
         self.cells = materialize(cells)
         self._hot = HotKeys(self.cells, *KEY)
 
-    def where(self, condition: str) -> "RatingMatrix":
+    def where(self, condition: str, rating: str = "rating") -> "RatingMatrix":
         """The keys and ratings of the cells that meet a condition, without storing them again."""
         part = copy(self)
-        part.cells = self.cells.where(condition).select(*KEY, "rating")
+        part.cells = self.cells.where(condition).selectExpr(*KEY, f"{rating} AS rating")
         return part
 
+    def cells_of(self, ids: DataFrame) -> DataFrame:
+        """The cells of the distinct users or items in a column ``user_id`` or ``item_id``."""
+        return self._hot.join(self.cells, ids, ids.columns, "left_semi")
+
     def hot(self, side: Side) -> list[int]:
         """The users or items that have too many cells for one task."""
         return self._hot.of(f"{side}_id")
