@@ -72,7 +72,8 @@ def _watch(
     job, feed = RatingFiles(spark, output_path), scan_text(spark.readStream, ratings_path)
     if every is None:
         return job.catch_up(feed)
-    job.start(feed, processingTime=every).awaitTermination()
+    job.start(feed, every=every)
+    spark.streams.awaitAnyTermination()
     return job.result()
 
 

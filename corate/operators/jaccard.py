@@ -1,15 +1,17 @@
 """Exact Jaccard similarity: of given pairs, and of all pairs above a threshold."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.functions.bitmaps import max_overlap
 from corate.functions.numeric import TOLERANCE, jaccard
 from corate.operators.coratings import probe_pairs, with_sizes
-from corate.operators.matrix import KEY, RatingMatrix, Side, opposite
+from corate.operators.matrix import RatingMatrix, Side, opposite
 from corate.operators.pairs import ITEM_PAIR, PAIR, named_for, suffixed
 from corate.operators.profiles import DistinctProfiles
-from corate.operators.skew import HotKeys, balanced_join
+from corate.operators.skew import balanced_join, lookup_join
 from corate.storage import materialize
 
 SIMILARITY_THRESHOLD = 0.5
@@ -48,24 +50,27 @@ def similar_pairs(
     return member_pairs(profiles, similar_profiles(profiles, threshold, min_common, touched))
 
 
-def surroundings(cells: DataFrame, touched: DataFrame, threshold: float) -> RatingMatrix:
-    """The part of the stored ``cells`` that holds all items similar to the ``touched`` ones.
+def surroundings(
+    cells_of: Callable[[DataFrame], DataFrame], touched: DataFrame, threshold: float
+) -> RatingMatrix:
+    """The part of a matrix that holds all items similar to the ``touched`` ones.
 
     Such an item shares a user with a touched one, and is not too much smaller or larger than it.
+    The matrix is read through a function like ``RatingMatrix.cells_of``.
     """
 
-    def cells_of(items: DataFrame) -> DataFrame:
-        return hot.join(cells, items.select("item_id"), ["item_id"], "left_semi")
+    def sizes_of(items: DataFrame) -> DataFrame:
+        return cells_of(items.select("item_id")).groupBy("item_id").count()
 
-    hot, ratio = HotKeys(cells, *KEY), threshold * (1 - TOLERANCE)
-    sizes = cells_of(touched).groupBy("item_id").count()
-    bounds = sizes.selectExpr("item_id", f"count * {ratio}D AS low", f"count / {ratio}D AS high")
+    ratio = threshold * (1 - TOLERANCE)
+    limits = f"count * {ratio}D AS low", f"count / {ratio}D AS high"
+    bounds = materialize(sizes_of(touched).selectExpr("item_id", *limits))
     widest = [F.expr("min(low) AS low"), F.expr("max(high) AS high")]
     for known, reached in (("item_id", "user_id"), ("user_id", "item_id")):
-        bounds = hot.join(cells, materialize(bounds), [known]).groupBy(reached).agg(*widest)
-    bounds = materialize(bounds)
-    sizes = cells_of(bounds).groupBy("item_id").count().join(bounds, "item_id")
-    return RatingMatrix(cells_of(materialize(sizes.where("count BETWEEN low AND high"))))
+        passed_on = lookup_join(cells_of(bounds.select(known)), bounds, [known])
+        bounds = materialize(passed_on.groupBy(reached).agg(*widest))
+    fitting = sizes_of(bounds).join(bounds, "item_id").where("count BETWEEN low AND high")
+    return RatingMatrix(cells_of(materialize(fitting.select("item_id"))))
 
 
 def member_pairs(profiles: DistinctProfiles, scored: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def merge_rating_changes(
     store = RatingStore(spark, output_folder(spark, output_dir, "merged"))
     store.start_from(data.cells())
     store.merge(data.table("rating_changes"))
-    return store.states().where("NOT is_deleted").select(*KEY, "rating", "change_id")
+    return store.states().where("rating IS NOT NULL").select(*KEY, "rating", "change_id")
 
 
 def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

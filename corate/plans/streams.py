@@ -91,7 +91,7 @@ def stream_online_accuracy(
     """Track each system's daily error against the ratings given within a week of its scores."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output_dir, "online_accuracy")
     scores, ratings = _replay(data, "logged_scores", output), _replay(data, "ratings", output)
-    return OnlineAccuracy(spark, output).catch_up(OnlineAccuracy.feed(scores, ratings))
+    return OnlineAccuracy(spark, output).catch_up(scores, ratings)
 
 
 def stream_als_refresh(

@@ -1,11 +1,12 @@
 """Publishing results. A rerun replaces an output, and a failed rerun leaves it as it was."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextlib import ExitStack
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from corate.operators.matrix import KEY
 from corate.operators.pairs import ITEM_PAIR
@@ -14,6 +15,8 @@ from corate.storage import Folder, materialize
 
 PREDICTION_SCHEMA = "user_id bigint, item_id bigint, prediction double"
 
+_READY, _PARTITIONS_READY = "_ready", "_partitions"
+
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Have ``write`` fill a new folder, which then takes the place of ``path``.
@@ -23,29 +26,76 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     completes the swap, as the next run does by itself. Nothing is deleted: what was at ``path`` is
     kept in the folder ``_replaced`` beside it.
     """
+    _write_and_swap(spark, path, write, _READY)
+
+
+def publish_partitions(
+    spark: SparkSession, path: str, write: Callable[[str], None], names: Iterable[str]
+) -> None:
+    """``publish`` just the subfolders of these ``names``. One that ``write`` leaves out is emptied.
+
+    They are swapped in one by one, so whoever reads after a stop must ``finish_publishing`` first.
+    """
+
+    def write_all(incoming: str) -> None:
+        write(incoming)
+        for name in set(names) - set(Folder(spark, incoming).names()):
+            Folder(spark, f"{incoming}/{name}").create()
+
+    _write_and_swap(spark, path, write_all, _PARTITIONS_READY)
+
+
+def finish_publishing(spark: SparkSession, path: str) -> None:
+    """Swap in the output that is ready for ``path``, if any."""
+    target = Folder(spark, path)
+    whole, partitions = (target.sibling(f"{mark}-{target.name}") for mark in (_READY, _PARTITIONS_READY))
+    replaced = target.sibling(f"_replaced/{target.name}-{uuid4().hex}")
+    if Folder(spark, whole).exists():
+        _swap(spark, whole, path, replaced)
+    if (ready := Folder(spark, partitions)).exists():
+        for name in ready.names():
+            _swap(spark, f"{partitions}/{name}", f"{path}/{name}", f"{replaced}/{name}")
+        ready.move_to(f"{replaced}/{_PARTITIONS_READY}")
+
+
+def _write_and_swap(spark: SparkSession, path: str, write: Callable[[str], None], mark: str) -> None:
     finish_publishing(spark, path)
     target = Folder(spark, path)
     incoming = target.sibling(f"_incoming-{target.name}-{uuid4().hex}")
     write(incoming)
-    Folder(spark, incoming).move_to(target.sibling(f"_ready-{target.name}"))
+    Folder(spark, incoming).move_to(target.sibling(f"{mark}-{target.name}"))
     finish_publishing(spark, path)
 
 
-def finish_publishing(spark: SparkSession, path: str) -> None:
-    """Swap in the output that is ready for ``path``, if any. On failure, put the old one back."""
-    target = Folder(spark, path)
-    ready = Folder(spark, target.sibling(f"_ready-{target.name}"))
-    if not ready.exists():
-        return
+def _swap(spark: SparkSession, new: str, path: str, replaced: str) -> None:
+    """On failure, the old folder is put back."""
     with ExitStack() as on_failure:
-        if target.exists():
-            replaced = target.sibling(f"_replaced/{target.name}-{uuid4().hex}")
-            target.move_to(replaced)
-            on_failure.callback(Folder(spark, replaced).move_to, path)
-        ready.move_to(path)
+        if (old := Folder(spark, path)).exists():
+            old.move_to(replaced)
+            on_failure.callback(lambda: Folder(spark, replaced).move_to(path))
+        Folder(spark, new).move_to(path)
         on_failure.pop_all()
 
 
+def append_batch(rows: DataFrame, path: str, number: int | None = None) -> None:
+    """Add a subfolder of rows to a table. A batch with a ``number`` is added only once."""
+    batch = f"{path}/batch-{uuid4().hex if number is None else number}"
+    finish_publishing(rows.sparkSession, batch)
+    if not Folder(rows.sparkSession, batch).exists():
+        publish(rows.sparkSession, batch, rows.write.parquet)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """All that ``append_batch`` has added to a table; no rows if there is none."""
+    paths = [path] if Folder(spark, path).exists() else []
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def watch_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """``read_batches`` as a stream."""
+    return spark.readStream.schema(schema).parquet(f"{path}/batch-*")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Publish a Parquet table, and return it as read from there."""
     publish(rows.sparkSession, path, rows.write.parquet)

@@ -41,6 +41,9 @@ class Folder:
         """The path of ``name`` in this folder's parent."""
         return self._to_path(self._fs.makeQualified(self._path).getParent(), name).toString()
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def move_to(self, path: str) -> None:
         target = self._to_path(path)
         self._fs.mkdirs(self._fs.makeQualified(target).getParent())
@@ -54,7 +57,7 @@ class _OwnFolder(Folder):
     def __init__(self, spark: SparkSession):
         self.path = new_folder(spark, "scratch")
         super().__init__(spark, self.path)
-        self._fs.mkdirs(self._path)
+        self.create()
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

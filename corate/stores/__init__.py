@@ -1 +1 @@
-"""Stored tables that batch and streaming jobs keep up to date without rewriting them."""
+"""Stored ratings, indexes and models, as plain Parquet tables that jobs keep up to date."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from corate.operators.skew import lookup_join
 from corate.sources.csv_files import RATINGS, fail_on_any, good_rows, malformed_lines
-from corate.stores.versioned import VersionedTable
+from corate.sources.sinks import append_batch, read_batches
 
 
 def load_rating_lines(
@@ -23,8 +23,8 @@ def load_rating_lines(
 
 
 def _append_new_files(rows: DataFrame, path: str, file: str) -> DataFrame:
-    table = VersionedTable(rows.sparkSession, path, rows.schema)
-    if table.next_version() > 0:
-        rows = lookup_join(rows, table.read().select(file).distinct(), [file], "left_anti")
-    table.commit(rows)
-    return table.read()
+    loaded = read_batches(rows.sparkSession, path, rows.schema)
+    if loaded.inputFiles():
+        rows = lookup_join(rows, loaded.select(file).distinct(), [file], "left_anti")
+    append_batch(rows, path)
+    return read_batches(rows.sparkSession, path, loaded.schema)

@@ -1,59 +1,62 @@
 """A stored table of similar item pairs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from corate.operators.jaccard import SIMILARITY_THRESHOLD, similar_pairs, surroundings
 from corate.operators.matrix import RatingMatrix
-from corate.operators.pairs import ITEM_PAIR, involving
-from corate.storage import materialize
-from corate.stores.versioned import VersionedTable
+from corate.operators.pairs import ITEM_PAIR, involving, mirrored
+from corate.sources.partitioned import read_partitioned, upsert, write_partitioned
+from corate.storage import Folder, materialize
 
-_SCHEMA = "item_a bigint, item_b bigint, old_jaccard double, new_jaccard double"
+_SCHEMA = "item_a bigint, item_b bigint, jaccard double"
 
 
 class SimilarPairStore:
-    """Pairs with their Jaccard similarity. Only a pair with a touched item can change."""
+    """Pairs with their Jaccard similarity. Only a pair with a touched item can change.
+
+    A pair is stored in both directions, so that all those of an item lie in its partition.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = SIMILARITY_THRESHOLD):
         self.threshold = threshold
-        self._table = VersionedTable(spark, f"{folder}/pairs", _SCHEMA, ITEM_PAIR)
+        self._spark, self._path = spark, f"{folder}/pairs"
 
     def start_from(self, matrix: RatingMatrix) -> None:
         """Write the exact pairs of ``matrix`` as the starting table, unless there is one."""
-        if self._table.next_version() == 0:
-            pairs = similar_pairs(matrix, "item", self.threshold)
-            self._table.commit(
-                pairs.selectExpr("*", "NULL AS old_jaccard", "jaccard AS new_jaccard")
-            )
+        if not Folder(self._spark, self._path).exists():
+            pairs = similar_pairs(matrix, "item", self.threshold).select(*ITEM_PAIR, "jaccard")
+            write_partitioned(mirrored(pairs), self._path, "item_a")
+
+    def read(self) -> DataFrame:
+        """(item_a, item_b, jaccard), smaller id first."""
+        return read_partitioned(self._spark, self._path, _SCHEMA).where("item_a < item_b")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """(item_a, item_b, jaccard)."""
-        pairs = self._table.read(before).where("new_jaccard IS NOT NULL")
-        return pairs.selectExpr(*ITEM_PAIR, "new_jaccard AS jaccard")
+    def similar_to(self, items: DataFrame) -> DataFrame:
+        """The pairs of a column of distinct items, which come first in them."""
+        return read_partitioned(self._spark, self._path, _SCHEMA, items.toDF("item_a"))
 
     def refresh(self, matrix: RatingMatrix, touched: DataFrame) -> DataFrame:
         """Search exactly for the pairs of the distinct ``touched`` items, and ``replace`` them."""
-        nearby = surroundings(matrix.cells, touched, self.threshold)
+        nearby = surroundings(matrix.cells_of, touched, self.threshold)
         return self.replace(similar_pairs(nearby, "item", self.threshold, touched=touched), touched)
 
-    def replace(
-        self, pairs: DataFrame, touched: DataFrame, version: int | None = None
-    ) -> DataFrame:
+    def replace(self, pairs: DataFrame, touched: DataFrame) -> DataFrame:
         """Make the table agree with ``pairs`` on every pair with a ``touched`` item.
 
         Returns the differences: (item_a, item_b, status, old_jaccard, new_jaccard).
         """
-        old = self.read(version).withColumnRenamed("jaccard", "old_jaccard")
-        new = materialize(pairs.selectExpr(*ITEM_PAIR, "jaccard AS new_jaccard"))
-        differing = (
-            involving(old.unionByName(new, allowMissingColumns=True), touched)
-            .groupBy(*ITEM_PAIR)
-            .agg(*[F.max(name).alias(name) for name in ("old_jaccard", "new_jaccard")])
-            .where("NOT old_jaccard <=> new_jaccard")
-        )
+        old = mirrored(self.similar_to(touched)).where("item_a < item_b").distinct()
+        new = involving(materialize(pairs.select(*ITEM_PAIR, "jaccard")), touched)
         status = """CASE WHEN old_jaccard IS NULL THEN 'added'
                          WHEN new_jaccard IS NULL THEN 'removed'
                          ELSE 'changed' END AS status"""
-        written = self._table.commit(differing, version)
-        return written.selectExpr(*ITEM_PAIR, status, "old_jaccard", "new_jaccard")
+        differences = materialize(
+            old.toDF(*ITEM_PAIR, "old_jaccard")
+            .join(new.toDF(*ITEM_PAIR, "new_jaccard"), ITEM_PAIR, "full")
+            .where("NOT old_jaccard <=> new_jaccard")
+            .selectExpr(*ITEM_PAIR, status, "old_jaccard", "new_jaccard")
+        )
+        changes = differences.selectExpr(*ITEM_PAIR, "new_jaccard AS jaccard")
+        both_ways = changes.union(changes.select("item_b", "item_a", "jaccard"))
+        upsert(both_ways, self._path, ITEM_PAIR, keep="jaccard IS NOT NULL")
+        return differences

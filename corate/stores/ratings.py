@@ -1,63 +1,60 @@
-"""The current rating of every key, kept up to date from the change feed."""
+"""A stored table of the current rating of every key, into which the change feed is merged."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from corate.operators.changes import invalid_changes, latest_per_key, winning_changes
 from corate.operators.matrix import KEY
+from corate.session import concurrently
+from corate.sources.sinks import finish_publishing, write_table
 from corate.sources.tables import SCHEMAS
-from corate.stores.versioned import VersionedTable
+from corate.storage import Folder, materialize
 
 REJECTED_CHANGES = f"{SCHEMAS['rating_changes']}, reason string"
-
-_STATES = "user_id bigint, item_id bigint, rating double, change_id bigint, changed_at timestamp"
+STATES = "user_id bigint, item_id bigint, rating double, change_id bigint, changed_at timestamp"
 
 
 class RatingStore:
-    """Ratings with the change that set them.
+    """The table ``ratings``, each with the change that set it, and a ``quarantine``.
 
     A withdrawn key stays, with a null rating, so that an older put that arrives late is still seen
     to be older. Neither redelivery nor the order and batching of changes affects the result.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._states = VersionedTable(spark, f"{folder}/ratings", _STATES, KEY, latest_per_key)
-        self.quarantine = VersionedTable(
-            spark, f"{folder}/quarantine", REJECTED_CHANGES, ["change_id"]
-        )
-
-    def start_from(self, cells: DataFrame) -> DataFrame:
-        """Write the starting table, unless there is one, and return its cells."""
-        states = cells.selectExpr(*KEY, "rating", "NULL AS change_id", "NULL AS changed_at")
-        return self._states.commit(states, version=0).select(*KEY, "rating")
-
-    def merge(self, changes: DataFrame, version: int | None = None) -> DataFrame:
-        """Apply the valid changes and quarantine the others, without reading the stored ratings.
-
-        Returns the ``winning_changes`` among them.
-        """
-        version = max(self._states.next_version(), 1) if version is None else version
-        self.quarantine.commit(invalid_changes(changes), version)
-        return self._states.commit(winning_changes(changes), version)
-
-    def effects(self, winners: DataFrame, version: int) -> DataFrame:
-        """Those of a version's winners that were newer than what the table held.
-
-        Each has its ``rating`` and the ``previous_rating``; either is null where there is none.
-        """
-        stored = self._states.read(before=version, matching=winners.select(*KEY)).selectExpr(
-            *KEY, "rating AS previous_rating", "struct(changed_at, change_id) AS previous_change"
-        )
-        return winners.join(stored, KEY, "left").where(
-            "previous_change IS NULL OR previous_change < struct(changed_at, change_id)"
-        )
+        self._spark = spark
+        self._ratings, self._quarantine = f"{folder}/ratings", f"{folder}/quarantine"
+
+    def start_from(self, cells: DataFrame) -> None:
+        """Write the starting table, unless there is one."""
+        if not self._exists(self._ratings):
+            unchanged = "bigint(NULL) AS change_id", "timestamp(NULL) AS changed_at"
+            write_table(cells.selectExpr(*KEY, "rating", *unchanged), self._ratings)
+
+    def merge(self, changes: DataFrame) -> None:
+        """Apply the valid changes and quarantine the others. Only the edited keys are regrouped."""
+
+        def apply() -> None:
+            winners, stored = materialize(winning_changes(changes)), self.states()
+            edited = latest_per_key(stored.join(winners, KEY, "left_semi").union(winners))
+            write_table(stored.join(winners, KEY, "left_anti").union(edited), self._ratings)
+
+        def set_aside() -> None:
+            rejected = self.quarantine().unionByName(invalid_changes(changes))
+            write_table(rejected.distinct(), self._quarantine)
+
+        concurrently(self._spark, apply, set_aside)
 
     def states(self) -> DataFrame:
-        """(user_id, item_id, rating, is_deleted, change_id, changed_at), with withdrawn keys."""
-        return self._states.read().selectExpr(
-            *KEY, "rating", "rating IS NULL AS is_deleted", "change_id", "changed_at"
-        )
-
-    def cells(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current (user_id, item_id, rating) rows, or those of the ``matching`` ids."""
-        states = self._states.read(matching=matching)
-        return states.where("rating IS NOT NULL").select(*KEY, "rating")
+        """(user_id, item_id, rating, change_id, changed_at), with the withdrawn keys."""
+        return self._read(self._ratings, STATES)
+
+    def quarantine(self) -> DataFrame:
+        """The invalid changes, each once, with the ``reason``."""
+        return self._read(self._quarantine, REJECTED_CHANGES)
+
+    def _exists(self, path: str) -> bool:
+        finish_publishing(self._spark, path)
+        return Folder(self._spark, path).exists()
+
+    def _read(self, path: str, schema: str) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*filter(self._exists, [path]))

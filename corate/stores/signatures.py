@@ -6,11 +6,12 @@ from corate.functions.minhash import SEARCH_SCHEME, MinHashScheme
 from corate.operators.matrix import RatingMatrix
 from corate.operators.signatures import item_signatures, signatures
 from corate.operators.skew import hot_keys, lookup_join
+from corate.sources.partitioned import read_partitioned, upsert, write_partitioned
 from corate.sources.sinks import publish
+from corate.storage import materialize
 from corate.stores.parameters import load_parameters, save_parameters
-from corate.stores.versioned import VersionedTable
 
-_SCHEMA = "item_id bigint, n_users bigint, status string, signature array<bigint>"
+_SCHEMA = "item_id bigint, n_users bigint, signature array<bigint>"
 
 
 class SignatureIndex:
@@ -18,7 +19,7 @@ class SignatureIndex:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.scheme = MinHashScheme(**load_parameters(spark, folder))
-        self._table = _table(spark, folder)
+        self._spark, self._path = spark, f"{folder}/signatures"
 
     @classmethod
     def build(
@@ -32,30 +33,28 @@ class SignatureIndex:
 
         def write(path: str) -> None:
             if matrix is not None:
-                signed = item_signatures(matrix, scheme).selectExpr("*", "'added' AS status")
-                _table(spark, path).commit(signed, version=0)
+                write_partitioned(item_signatures(matrix, scheme), f"{path}/signatures", "item_id")
             save_parameters(spark, path, scheme)
 
         publish(spark, folder, write)
         return cls(spark, folder)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """(item_id, n_users, signature). ``extend`` and ``upsert`` leave the count null."""
-        return self._table.read(matching=matching).where("signature IS NOT NULL").drop("status")
+        """(item_id, n_users, signature). ``extend`` and ``lower`` leave the count null."""
+        return read_partitioned(self._spark, self._path, _SCHEMA, matching)
 
-    def extend(self, cells: DataFrame, version: int | None = None) -> DataFrame:
+    def extend(self, cells: DataFrame) -> DataFrame:
         """Take in more (user_id, item_id) rows. Known ones do no harm, as minima only fall."""
         entries = cells.selectExpr("item_id AS id", "user_id AS via")
-        signed = signatures(entries, self.scheme, hot_keys(entries, "id"))
-        stored = self._stored(cells.select("item_id").distinct(), version)
-        return self._lower(stored, signed, version)
+        return self.lower(signatures(entries, self.scheme, hot_keys(entries, "id")))
 
-    def upsert(self, signed: DataFrame, version: int) -> None:
-        """Take in (id, signature) rows that cover all users their items gained since ``build``.
-
-        Unlike ``extend``, this reads none of the updates in between.
-        """
-        self._lower(self._stored(signed.selectExpr("id AS item_id"), before=1), signed, version)
+    def lower(self, signed: DataFrame) -> DataFrame:
+        """Take in one (id, signature) for each of some items, made from any of its users."""
+        signed = materialize(signed.selectExpr("id AS item_id", "signature"))
+        merged = signed.join(self._stored(signed.select("item_id")), "item_id", "left")
+        lowest = "coalesce(zip_with(stored, signature, (x, y) -> least(x, y)), signature)"
+        columns = "item_id", "bigint(NULL) AS n_users", "stored", f"{lowest} AS signature"
+        return self._store(merged.selectExpr(*columns).where("NOT signature <=> stored"))
 
     def refresh(self, cells: DataFrame, touched: DataFrame) -> DataFrame:
         """Hash the distinct ``touched`` items again from the current ``cells``.
@@ -65,29 +64,16 @@ class SignatureIndex:
         """
         audiences = RatingMatrix(lookup_join(cells, touched, ["item_id"], "left_semi"))
         signed = item_signatures(audiences, self.scheme)
-        compared = signed.join(self._stored(touched, None), "item_id", "full")
-        return self._commit(compared, "NOT (signature <=> stored AND n_users <=> n_stored)", None)
+        compared = signed.join(self._stored(touched), "item_id", "full")
+        return self._store(compared.where("NOT (signature <=> stored AND n_users <=> n_stored)"))
 
-    def _stored(self, items: DataFrame, before: int | None) -> DataFrame:
-        rows = self._table.read(before, matching=items)
-        return rows.selectExpr("item_id", "n_users AS n_stored", "signature AS stored")
+    def _stored(self, items: DataFrame) -> DataFrame:
+        return self.read(matching=items).toDF("item_id", "n_stored", "stored")
 
-    def _lower(self, stored: DataFrame, signed: DataFrame, version: int | None) -> DataFrame:
-        lowest = "coalesce(zip_with(stored, signature, (x, y) -> least(x, y)), signature)"
-        merged = signed.withColumnRenamed("id", "item_id").join(stored, "item_id", "left")
-        return self._commit(
-            merged.selectExpr("item_id", "NULL AS n_users", "stored", f"{lowest} AS signature"),
-            "NOT signature <=> stored",
-            version,
-        )
-
-    def _commit(self, compared: DataFrame, differs: str, version: int | None) -> DataFrame:
+    def _store(self, differing: DataFrame) -> DataFrame:
         status = """CASE WHEN stored IS NULL THEN 'added'
                          WHEN signature IS NULL THEN 'removed'
                          WHEN signature != stored THEN 'changed' END AS status"""
-        written = self._table.commit(compared.where(differs).selectExpr("*", status), version)
-        return written.where("status IS NOT NULL").select("item_id", "status", "signature")
-
-
-def _table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/signatures", _SCHEMA, ["item_id"])
+        changes = materialize(differing.selectExpr("item_id", "n_users", status, "signature"))
+        upsert(changes.drop("status"), self._path, ["item_id"], keep="signature IS NOT NULL")
+        return changes.where("status IS NOT NULL").drop("n_users")

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Rows may arrive any time late and must still count, so no watermark could ever release state. The
-state therefore lives in versioned tables on shared storage, and none of it in the executors.
+Running sums, latest values, seen rows and unmatched join rows live in Spark's state store. Rows may
+arrive any time late and must still count, so no watermark releases that state.
 """

@@ -1,54 +1,79 @@
-"""What all streaming jobs share: exactly-once processing of micro-batches."""
+"""What all streaming jobs share: their sinks, and starting their queries from one folder."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from corate.storage import scratch_scope
+from corate.sources.partitioned import upsert
+from corate.storage import materialize, scratch_scope
+
+# Queries that can run side by side, by the names of their checkpoints.
+Stage = dict[str, DataStreamWriter]
 
 
 class StreamingJob(ABC):
-    """A job that keeps its checkpoint and its tables in one folder, and resumes from there.
+    """A job that keeps its checkpoints and its tables in one folder, and resumes from there.
 
-    After a stop, Spark hands over the unfinished micro-batch again under the same number. That
-    number is the version of all its writes, and it reads state as it was before that version. So
-    the second attempt fills in just the writes that are missing.
+    After a stop, Spark runs the unfinished micro-batch again from the same state. Every sink can
+    take a batch twice: it sets values and never adds to them, or it knows the batch by its number.
     """
 
-    def __init__(self, folder: str):
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.folder = folder
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        """What Spark does to the feed with its own state, such as dropping rows seen before.
-
-        An aggregate hands on the groups that a batch touched, with their values so far.
-
-        The state moves on only as a batch is read, so ``absorb`` must then store the batch first.
-        """
-        return feed
-
     @abstractmethod
-    def absorb(self, batch: DataFrame, version: int) -> None:
-        """Apply one micro-batch. Versions count from 1; 0 is kept for a starting table."""
+    def stages(self, *feeds: DataFrame) -> Iterator[Stage]:
+        """The job's queries. A later stage may read, as a stream, what an earlier one writes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The job's table as it stands."""
+        """The job's table as it stands. Ask again after a later batch, which replaces its files."""
 
-    def start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Run in the background; ``trigger`` is, for example, ``processingTime="5 minutes"``."""
-        checkpoint = f"{self.folder}/checkpoint"
-        writer = self.prepare(feed).writeStream.option("checkpointLocation", checkpoint)
-        if trigger:
-            writer = writer.trigger(**trigger)
-        return writer.outputMode("update").foreachBatch(self._process).start()
+    def start(self, *feeds: DataFrame, every: str = "0 seconds") -> list[StreamingQuery]:
+        """Run all stages in the background, with a micro-batch ``every`` "5 minutes", say."""
+        stages = self.stages(*feeds)
+        return [query for stage in stages for query in self._start(stage, processingTime=every)]
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
+    def catch_up(self, *feeds: DataFrame) -> DataFrame:
         """Absorb whatever has arrived since the last run, stop, and return the result."""
-        self.start(feed, availableNow=True).awaitTermination()
+        for stage in self.stages(*feeds):
+            queries = self._start(stage, availableNow=True)
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
         return self.result()
 
-    def _process(self, batch: DataFrame, number: int) -> None:
+    def _start(self, stage: Stage, **trigger: str | bool) -> list[StreamingQuery]:
+        return [
+            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+            for name, writer in stage.items()
+        ]
+
+
+def appending(rows: DataFrame, path: str) -> DataStreamWriter:
+    """Spark's Parquet file sink, which adds every row exactly once."""
+    return rows.writeStream.format("parquet").option("path", path)
+
+
+def upserting(aggregate: DataFrame, path: str, keys: Sequence[str]) -> DataStreamWriter:
+    """A sink that keeps a table equal to a streaming aggregate, by the groups that a batch changes."""
+    return for_each_batch(aggregate, lambda batch, _: upsert(materialize(batch), path, keys))
+
+
+def for_each_batch(rows: DataFrame, absorb: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand each batch and its number to ``absorb``, and then free the tables that it made.
+
+    Spark's state moves on as a batch is read, so ``absorb`` should store it before anything else.
+    """
+
+    def process(batch: DataFrame, number: int) -> None:
         with scratch_scope(batch.sparkSession):
-            self.absorb(batch, version=number + 1)
+            absorb(batch, number)
+
+    return rows.writeStream.outputMode("update").foreachBatch(process)

@@ -1,94 +1,128 @@
 """Live tables of ratings, and counts and means over them."""
 
+from abc import abstractmethod
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.functions.calendar import MICROS_PER_HOUR, micros_between, utc_day
-from corate.operators.changes import invalid_reason
+from corate.operators.changes import apply_changes, invalid_changes, invalid_reason, winning_changes
 from corate.operators.matrix import KEY
 from corate.sources.csv_files import RATINGS, CsvFiles
-from corate.storage import materialize
-from corate.stores.ratings import REJECTED_CHANGES, RatingStore
-from corate.stores.versioned import VersionedTable, summing
-from corate.streaming.job import StreamingJob
+from corate.sources.partitioned import read_partitioned, upsert, write_partitioned
+from corate.sources.sinks import append_batch, read_batches, watch_batches
+from corate.storage import Folder, materialize
+from corate.stores.ratings import REJECTED_CHANGES, STATES
+from corate.streaming.job import Stage, StreamingJob, appending, for_each_batch, upserting
 
 # A change that is received more than this many hours after it was made is late.
 ALLOWED_DELAY_HOURS = 24
 
+_CELLS = "user_id bigint, item_id bigint, rating double"
+
 
 class RatingFiles(StreamingJob):
-    """From arriving CSV files, as ``scan_text`` reads them, to the mean rating of each key."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
-        self._totals = VersionedTable(
-            spark,
-            f"{folder}/ratings",
-            "user_id bigint, item_id bigint, total double, n_lines bigint",
-            KEY,
-            summing(KEY, ["total", "n_lines"]),
-        )
-        self.quarantine = VersionedTable(
-            spark, f"{folder}/quarantine", "file string, line_no bigint, line string, reason string"
-        )
+    """From arriving CSV files, as ``scan_text`` reads them, to the mean rating of each key.
+
+    One query parses whole files into the table ``lines``, and a second aggregates that table.
+    """
+
+    def stages(self, feed: DataFrame) -> Iterator[Stage]:
+        yield {"lines": for_each_batch(feed, self._parse)}
+        lines = watch_batches(self.spark, f"{self.folder}/lines", _CELLS)
+        means = lines.groupBy(*KEY).agg(F.expr("avg(rating) AS rating"), F.expr("count(*) AS n_lines"))
+        yield {"ratings": upserting(means, f"{self.folder}/ratings", KEY)}
 
-    def absorb(self, batch: DataFrame, version: int) -> None:
+    def _parse(self, batch: DataFrame, number: int) -> None:
         files = CsvFiles(batch, RATINGS)
-        self.quarantine.commit(files.malformed(), version)
-        sums = [F.expr("sum(rating) AS total"), F.expr("count(*) AS n_lines")]
-        self._totals.commit(files.rows().groupBy(*KEY).agg(*sums), version)
+        append_batch(files.malformed(), f"{self.folder}/quarantine", number)
+        append_batch(files.rows(), f"{self.folder}/lines", number)
 
     def result(self) -> DataFrame:
-        return self._totals.read().selectExpr(*KEY, "total / n_lines AS rating", "n_lines")
+        return read_partitioned(self.spark, f"{self.folder}/ratings", f"{_CELLS}, n_lines bigint")
+
+    def quarantine(self) -> DataFrame:
+        schema = "file string, line_no bigint, line string, reason string"
+        return read_batches(self.spark, f"{self.folder}/quarantine", schema)
 
 
 class RatingUpserts(StreamingJob):
     """From the change feed to the latest state of every edited key, withdrawn ones included."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
-        self.store = RatingStore(spark, folder)
-
-    def absorb(self, batch: DataFrame, version: int) -> None:
-        self.store.merge(batch, version)
+    def stages(self, feed: DataFrame) -> Iterator[Stage]:
+        yield {
+            "quarantine": appending(invalid_changes(feed), f"{self.folder}/quarantine"),
+            "ratings": upserting(winning_changes(feed), f"{self.folder}/ratings", KEY),
+        }
 
     def result(self) -> DataFrame:
-        return self.store.states()
+        return read_partitioned(self.spark, f"{self.folder}/ratings", STATES).selectExpr(
+            *KEY, "rating", "rating IS NULL AS is_deleted", "change_id", "changed_at"
+        )
 
 
-class ItemMeans(StreamingJob):
-    """From starting ``cells`` and the change feed to each item's rater count and mean.
+class EditFollower(StreamingJob):
+    """A job that works out afresh what depends on the ratings that a batch of changes edits.
 
-    An edit moves its item's totals by a difference, so a hot item's audience is never read again.
+    The starting ``cells`` are stored once and never written again. Spark keeps the winning change of
+    each key, and a table of just those follows it. Both tables are partitioned by each of the ids in
+    ``looked_up_by``.
     """
 
-    def __init__(self, cells: DataFrame, folder: str):
-        super().__init__(folder)
-        self._store = RatingStore(cells.sparkSession, folder)
-        self._totals = VersionedTable(
-            cells.sparkSession,
-            f"{folder}/item_totals",
-            "item_id bigint, n_raters bigint, total double",
-            ["item_id"],
-            summing(["item_id"], ["n_raters", "total"]),
-        )
-        start = self._store.start_from(cells).selectExpr("*", "double(NULL) AS previous_rating")
-        self._add(start, version=0)
+    def __init__(self, cells: DataFrame, folder: str, looked_up_by: Sequence[str] = ("item_id",)):
+        super().__init__(cells.sparkSession, folder)
+        self._ids = looked_up_by
+        for name in looked_up_by:
+            if not Folder(self.spark, f"{folder}/start_by_{name}").exists():
+                write_partitioned(cells, f"{folder}/start_by_{name}", name)
 
-    def absorb(self, batch: DataFrame, version: int) -> None:
-        winners = self._store.merge(batch, version)
-        self._add(self._store.effects(winners, version), version)
+    @abstractmethod
+    def refresh(self, edits: DataFrame) -> None:
+        """Bring the job's table up to date with the ``cells`` of the edited keys' users or items."""
 
-    def _add(self, edits: DataFrame, version: int) -> None:
-        differences = edits.groupBy("item_id").agg(
-            F.expr("count(rating) - count(previous_rating) AS n_raters"),
-            F.expr("sum(zeroifnull(rating) - zeroifnull(previous_rating)) AS total"),
-        )
-        self._totals.commit(differences, version)
+    def stages(self, feed: DataFrame) -> Iterator[Stage]:
+        yield {
+            "quarantine": appending(invalid_changes(feed), f"{self.folder}/quarantine"),
+            "edits": for_each_batch(winning_changes(feed), self._absorb),
+        }
+
+    def cells(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current (user_id, item_id, rating) rows, or those ``matching`` a column of ids."""
+        name = self._ids[0] if matching is None else matching.columns[0]
+        start = read_partitioned(self.spark, f"{self.folder}/start_by_{name}", _CELLS, matching)
+        edits = read_partitioned(self.spark, f"{self.folder}/edits_by_{name}", STATES, matching)
+        return apply_changes(start, edits)
+
+    def _absorb(self, batch: DataFrame, _: int) -> None:
+        edits = materialize(batch)
+        for name in self._ids:
+            upsert(edits, f"{self.folder}/edits_by_{name}", KEY, by=name)
+        self.refresh(edits)
+
+
+class ItemMeans(EditFollower):
+    """From starting ``cells`` and the change feed to each item's rater count and mean."""
+
+    def __init__(self, cells: DataFrame, folder: str):
+        super().__init__(cells, folder)
+        self._path = f"{folder}/item_means"
+        if not Folder(self.spark, self._path).exists():
+            write_partitioned(_item_means(self.cells()), self._path, "item_id")
+
+    def refresh(self, edits: DataFrame) -> None:
+        items = edits.select("item_id").distinct()
+        means = materialize(items.join(_item_means(self.cells(items)), "item_id", "left"))
+        upsert(means, self._path, ["item_id"], keep="n_raters IS NOT NULL")
 
     def result(self) -> DataFrame:
-        rated = self._totals.read().where("n_raters > 0")
-        return rated.selectExpr("item_id", "n_raters", "total / n_raters AS mean_rating")
+        schema = "item_id bigint, n_raters bigint, mean_rating double"
+        return read_partitioned(self.spark, self._path, schema)
+
+
+def _item_means(cells: DataFrame) -> DataFrame:
+    figures = F.expr("count(*) AS n_raters"), F.expr("avg(rating) AS mean_rating")
+    return cells.groupBy("item_id").agg(*figures)
 
 
 class DailyChanges(StreamingJob):
@@ -97,38 +131,29 @@ class DailyChanges(StreamingJob):
     Lateness is read from the row itself, so a replay sets aside the same changes as the live run.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
-        self._days = VersionedTable(
-            spark,
-            f"{folder}/days",
-            "item_id bigint, day date, n_puts bigint, n_deletes bigint, total double",
-            ["item_id", "day"],
-            summing(["item_id", "day"], ["n_puts", "n_deletes", "total"]),
-        )
-        self.set_aside = VersionedTable(spark, f"{folder}/set_aside", REJECTED_CHANGES)
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.dropDuplicates(["change_id"])
-
-    def absorb(self, batch: DataFrame, version: int) -> None:
+    def stages(self, feed: DataFrame) -> Iterator[Stage]:
         delay = micros_between("changed_at", "received_at")
         is_late = delay > ALLOWED_DELAY_HOURS * MICROS_PER_HOUR
-        reason = F.coalesce(invalid_reason(), F.when(is_late, "late"))
-        fresh = materialize(batch).withColumn("reason", reason)
-        counts = (
-            fresh.where("reason IS NULL")
+        judged = feed.withColumn("reason", F.coalesce(invalid_reason(), F.when(is_late, "late")))
+        rejected = judged.where("reason IS NOT NULL").dropDuplicates(["change_id"])
+        days = (
+            judged.where("reason IS NULL")
+            .dropDuplicates(["change_id"])
             .groupBy("item_id", utc_day("changed_at").alias("day"))
             .agg(
                 F.expr("count_if(kind = 'put') AS n_puts"),
                 F.expr("count_if(kind = 'delete') AS n_deletes"),
-                F.expr("sum(IF(kind = 'put', rating, 0)) AS total"),
+                F.expr("avg(IF(kind = 'put', rating, NULL)) AS mean_put"),
             )
         )
-        self._days.commit(counts, version)
-        self.set_aside.commit(fresh.where("reason IS NOT NULL"), version)
+        yield {
+            "set_aside": appending(rejected, f"{self.folder}/set_aside"),
+            "days": upserting(days, f"{self.folder}/days", ["item_id", "day"]),
+        }
 
     def result(self) -> DataFrame:
-        return self._days.read().selectExpr(
-            "* EXCEPT (total)", "try_divide(total, n_puts) AS mean_put"
-        )
+        schema = "item_id bigint, day date, n_puts bigint, n_deletes bigint, mean_put double"
+        return read_partitioned(self.spark, f"{self.folder}/days", schema)
+
+    def set_aside(self) -> DataFrame:
+        return self.spark.read.schema(REJECTED_CHANGES).parquet(f"{self.folder}/set_aside")

@@ -1,24 +1,26 @@
 """Live predictions, their accuracy, and the model behind them."""
 
+from collections.abc import Iterator
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.functions.calendar import MICROS_PER_HOUR, micros_between, utc_day
-from corate.functions.numeric import clamp, rounded
+from corate.functions.numeric import clamp, root_mean_square, rounded
 from corate.operators import als
 from corate.operators.cleaning import usable_ratings
 from corate.operators.item_cf import link_index, predict_ungated
 from corate.operators.matrix import KEY, SIDES, RatingMatrix, opposite
 from corate.operators.scores import usable_scores
-from corate.operators.skew import balanced_join, lookup_join
+from corate.operators.skew import lookup_join
+from corate.sources.partitioned import read_partitioned
+from corate.sources.sinks import append_batch, read_batches
 from corate.storage import materialize
 from corate.stores.models import ModelStore
 from corate.stores.parameters import has_parameters
-from corate.stores.ratings import RatingStore
-from corate.stores.versioned import VersionedTable, summing
-from corate.streaming.job import StreamingJob
+from corate.streaming.job import Stage, StreamingJob, appending, for_each_batch, upserting
+from corate.streaming.ratings import EditFollower
 
 # A score is judged by the ratings that follow within this many hours.
 MATCH_HOURS = 168
@@ -33,19 +35,16 @@ class RequestScorer(StreamingJob):
     """
 
     def __init__(self, matrix: RatingMatrix, folder: str):
-        super().__init__(folder)
+        super().__init__(matrix.cells.sparkSession, folder)
         self._index = link_index(matrix)
         self._item_means = materialize(matrix.means("item"))
-        self._answers = VersionedTable(
-            matrix.cells.sparkSession,
-            f"{folder}/answers",
-            "request_id bigint, basis string, prediction double",
-        )
+        self._answers = f"{folder}/answers"
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.select("request_id", *KEY).dropDuplicates(["request_id"])
+    def stages(self, feed: DataFrame) -> Iterator[Stage]:
+        unseen = feed.select("request_id", *KEY).dropDuplicates(["request_id"])
+        yield {"answers": for_each_batch(unseen, self._answer)}
 
-    def absorb(self, batch: DataFrame, version: int) -> None:
+    def _answer(self, batch: DataFrame, number: int) -> None:
         requests = materialize(batch)
         scores = predict_ungated(self._index, requests).where("NOT used_fallback")
         rows = lookup_join(requests, self._item_means, ["item_id"], "left")
@@ -54,126 +53,104 @@ class RequestScorer(StreamingJob):
                         WHEN item_mean IS NOT NULL THEN 'item_mean'
                         ELSE 'none' END AS basis"""
         prediction = rounded(clamp("coalesce(raw_score, item_mean)")).alias("prediction")
-        self._answers.commit(rows.select("request_id", F.expr(basis), prediction), version)
+        append_batch(rows.select("request_id", F.expr(basis), prediction), self._answers, number)
 
     def result(self) -> DataFrame:
-        return self._answers.read()
+        schema = "request_id bigint, basis string, prediction double"
+        return read_batches(self.spark, self._answers, schema)
 
 
 class OnlineAccuracy(StreamingJob):
     """Each scorer's daily error against the ratings given within a week of a score.
 
-    Scores and ratings may arrive in either order, so both are kept. A batch adds the matches in
-    which its own rows take part.
+    Scores and ratings may arrive in either order, so a join of the two streams keeps both and appends
+    to the table ``matches``. A second query aggregates that table. The join spreads the ratings of a
+    key over its weeks and ``n_salts`` tasks, a number that must not change after the first run.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
-        self._scores = VersionedTable(
-            spark,
-            f"{folder}/scores",
-            "user_id bigint, item_id bigint, scorer string, score double, scored_at timestamp",
-            [*KEY, "scorer", "score", "scored_at"],
+    def __init__(self, spark: SparkSession, folder: str, n_salts: int = 4):
+        super().__init__(spark, folder)
+        self._n_salts = n_salts
+
+    def stages(self, scores: DataFrame, ratings: DataFrame) -> Iterator[Stage]:
+        matches, path = self._matches(scores, ratings), f"{self.folder}/matches"
+        yield {"matches": appending(matches, path)}
+        days = (
+            self.spark.readStream.schema(matches.schema)
+            .parquet(path)
+            .groupBy("scorer", utc_day("scored_at").alias("day"))
+            .agg(F.expr("count(*) AS n_matches"), root_mean_square("error").alias("rmse"))
         )
-        self._ratings = VersionedTable(
-            spark,
-            f"{folder}/ratings",
-            "user_id bigint, item_id bigint, rating double, rated_at timestamp",
-            [*KEY, "rating", "rated_at"],
+        yield {"days": upserting(days, f"{self.folder}/days", ["day", "scorer"])}
+
+    def _matches(self, scores: DataFrame, ratings: DataFrame) -> DataFrame:
+        """A range join by way of week-long buckets: a score looks in its own bucket and the next."""
+        span = MATCH_HOURS * MICROS_PER_HOUR
+        own = f"unix_micros(scored_at) DIV {span}"
+        scores = (
+            _distinct(usable_scores(scores), "score", "scorer", "scored_at")
+            .selectExpr("*", f"explode(array({own}, {own} + 1)) AS week")
+            .selectExpr("*", f"explode(sequence(0, {self._n_salts - 1})) AS salt")
         )
-        self._days = VersionedTable(
-            spark,
-            f"{folder}/days",
-            "scorer string, day date, n_matches bigint, squared_error double",
-            ["scorer", "day"],
-            summing(["scorer", "day"], ["n_matches", "squared_error"]),
+        ratings = _distinct(usable_ratings(ratings), "rating", "rated_at").selectExpr(
+            "*",
+            f"unix_micros(rated_at) DIV {span} AS week",
+            f"pmod(hash(rating, rated_at), {self._n_salts}) AS salt",
         )
-
-    @staticmethod
-    def feed(scores: DataFrame, ratings: DataFrame) -> DataFrame:
-        """The two streams as the one that this job takes."""
-        return scores.unionByName(ratings, allowMissingColumns=True)
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        # The state compares bytes, so adding zero is needed to make -0.0 a repeat of 0.0.
-        values = ["score + 0D AS score", "rating + 0D AS rating"]
-        return feed.selectExpr(*KEY, "scorer", "scored_at", "rated_at", *values).dropDuplicates()
-
-    def absorb(self, batch: DataFrame, version: int) -> None:
-        def add(table: VersionedTable, rows: DataFrame) -> DataFrame:
-            return table.commit(rows.select(*table.keys).dropna(), version)
-
-        def keys_of(rows: DataFrame) -> DataFrame:
-            return rows.select(*KEY).distinct()
-
-        fresh = materialize(batch)
-        scores = add(self._scores, usable_scores(fresh))
-        ratings = add(self._ratings, usable_ratings(fresh))
-        all_ratings = materialize(self._ratings.read(matching=keys_of(scores)))
-        older_scores = materialize(self._scores.read(before=version, matching=keys_of(ratings)))
-        matches = _matches(scores, all_ratings).unionByName(_matches(older_scores, ratings))
-        days = matches.groupBy("scorer", utc_day("scored_at").alias("day")).agg(
-            F.expr("count(*) AS n_matches"),
-            F.sum((F.col("rating") - clamp("score")) ** 2).alias("squared_error"),
+        return (
+            scores.join(ratings, [*KEY, "week", "salt"])
+            .where(micros_between("scored_at", "rated_at").between(0, span))
+            .select(*KEY, "scorer", "scored_at", (F.col("rating") - clamp("score")).alias("error"))
         )
-        self._days.commit(days, version)
 
     def result(self) -> DataFrame:
-        rmse = "sqrt(squared_error / n_matches) AS rmse"
-        return self._days.read().selectExpr("scorer", "day", "n_matches", rmse)
+        schema = "scorer string, day date, n_matches bigint, rmse double"
+        return read_partitioned(self.spark, f"{self.folder}/days", schema)
 
 
-def _matches(scores: DataFrame, ratings: DataFrame) -> DataFrame:
-    """A range join by way of week-long buckets: a score looks in its own bucket and the next."""
-    span = MATCH_HOURS * MICROS_PER_HOUR
-    own = f"unix_micros(scored_at) DIV {span}"
-    scores = scores.selectExpr("*", f"explode(array({own}, {own} + 1)) AS week")
-    ratings = ratings.selectExpr("*", f"unix_micros(rated_at) DIV {span} AS week")
-    joined = balanced_join(scores, ratings, [*KEY, "week"])
-    return joined.where(micros_between("scored_at", "rated_at").between(0, span))
+def _distinct(rows: DataFrame, value: str, *more: str) -> DataFrame:
+    """The state compares bytes, so adding zero is needed to make -0.0 a repeat of 0.0."""
+    return rows.selectExpr(*KEY, f"{value} + 0D AS {value}", *more).dropna().dropDuplicates()
 
 
-class ModelRefresh(StreamingJob):
+class ModelRefresh(EditFollower):
     """Keeps a factor model, first fitted to ``cells``, in step with the change feed.
 
     A batch does one alternation of least squares for just the edited users and items, over all
     their current ratings. Whenever an id gains a vector, its partners are solved again, until none
     is gained. So every id that touches an id with a vector has one, fitted to all its ratings, and
     an id without such a rating loses its vector. Other vectors stay, so fit afresh now and then.
+    A batch that is run again after its vectors were stored gives them one more alternation.
     """
 
     def __init__(
         self, cells: DataFrame, folder: str, settings: als.AlsSettings = als.AlsSettings()
     ):
-        super().__init__(folder)
-        spark, model_folder = cells.sparkSession, f"{folder}/model"
-        self._store = RatingStore(spark, folder)
-        start = self._store.start_from(cells)
-        if not has_parameters(spark, model_folder):
-            ModelStore.save(als.fit(RatingMatrix(start), settings), model_folder)
-        self.models = ModelStore(spark, model_folder)
-
-    def absorb(self, batch: DataFrame, version: int) -> None:
-        edits = self._store.merge(batch, version)
+        super().__init__(cells, folder, looked_up_by=KEY)
+        if not has_parameters(self.spark, f"{folder}/model"):
+            ModelStore.save(als.fit(RatingMatrix(self.cells()), settings), f"{folder}/model")
+        self.models = ModelStore(self.spark, f"{folder}/model")
+
+    def refresh(self, edits: DataFrame) -> None:
         due = {side: edits.select(f"{side}_id") for side in SIDES}
-        model = start = self.models.load(before=version)
-        changed = start.vectors.limit(0)
+        changed = self.models.load(matching=due["user"].limit(0)).vectors
         for side in cycle(SIDES):
             if due[side].isEmpty():
                 break
             own, other = f"{side}_id", opposite(side)
             ids, due[side] = due[side].distinct(), due[side].limit(0)
-            matrix = RatingMatrix(self._store.cells(matching=ids))
+            matrix = RatingMatrix(self.cells(ids))
+            ends = matrix.cells.select(own).union(matrix.cells.select(f"{other}_id")).distinct()
+            model = _overlaid(self.models.load(matching=ends), changed)
             wanted = ids.selectExpr(f"'{side}' AS side", f"{own} AS id")
             solved = wanted.join(model.solve(matrix, side), _NODE, "left")
             changed = materialize(changed.join(wanted, _NODE, "left_anti").union(solved))
 
-            before, model = model, _overlaid(start, changed)
-            gained = als.FactorModel(changed.dropna(), start.settings).of(side).select(own)
-            gained = gained.join(before.of(side), own, "left_anti")
+            gained = als.FactorModel(changed.dropna(), model.settings).of(side).select(own)
+            gained = gained.join(model.of(side), own, "left_anti")
             partners = matrix.attach(matrix.cells, gained, side, "left_semi").select(f"{other}_id")
             due[other] = materialize(due[other].union(partners))
-        self.models.upsert(changed, version)
+        self.models.upsert(changed)
 
     def result(self) -> DataFrame:
         return self.models.load().vectors
@@ -182,4 +159,4 @@ class ModelRefresh(StreamingJob):
 def _overlaid(model: als.FactorModel, changed: DataFrame) -> als.FactorModel:
     """The model with the ``changed`` vectors, of which those without features are removed."""
     vectors = model.vectors.join(changed, _NODE, "left_anti").union(changed.dropna())
-    return als.FactorModel(vectors, model.settings)
+    return als.FactorModel(materialize(vectors), model.settings)

@@ -1,39 +1,45 @@
 """Live MinHash signatures, similar pairs and pair weights."""
 
+from collections.abc import Iterator
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from corate.operators import lsh
 from corate.operators.cleaning import HAS_KEY, canonical_pairs, interactions
 from corate.operators.correlation import weigh_pairs
 from corate.operators.jaccard import surroundings
-from corate.operators.matrix import RatingMatrix
-from corate.operators.pairs import ITEM_PAIR, involving
+from corate.operators.matrix import KEY, RatingMatrix
+from corate.operators.pairs import ITEM_PAIR, mirrored
 from corate.operators.signatures import chunk_minima, join_chunks
-from corate.storage import materialize
+from corate.session import concurrently
+from corate.sources.partitioned import read_partitioned, upsert, write_partitioned
+from corate.storage import Folder, materialize
 from corate.stores.pairs import SimilarPairStore
 from corate.stores.parameters import has_parameters
-from corate.stores.ratings import RatingStore
 from corate.stores.signatures import SignatureIndex
-from corate.stores.versioned import VersionedTable
-from corate.streaming.job import StreamingJob
+from corate.streaming.job import Stage, StreamingJob, for_each_batch
+from corate.streaming.ratings import EditFollower
+
+_PAIRS = "item_a bigint, item_b bigint"
 
 
 class Signatures(StreamingJob):
     """From arriving ratings to the MinHash signature of every item.
 
-    Spark keeps the running minima in its state, so a batch reads nothing that earlier ones wrote.
+    Spark keeps the running minima in its state. They lower an index that is already in the folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self._index = _open_index(spark, f"{folder}/index")
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
+    def stages(self, feed: DataFrame) -> Iterator[Stage]:
         entries = feed.where(HAS_KEY).selectExpr("item_id AS id", "user_id AS via")
-        return chunk_minima(entries, self._index.scheme)
+        yield {"index": for_each_batch(chunk_minima(entries, self._index.scheme), self._absorb)}
 
-    def absorb(self, batch: DataFrame, version: int) -> None:
-        self._index.upsert(materialize(join_chunks(batch, self._index.scheme)), version)
+    def _absorb(self, batch: DataFrame, _: int) -> None:
+        self._index.lower(join_chunks(batch, self._index.scheme))
 
     def result(self) -> DataFrame:
         return self._index.read().select("item_id", "signature")
@@ -47,29 +53,35 @@ class SimilarItems(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
-        self._cells = VersionedTable(spark, f"{folder}/cells", "user_id bigint, item_id bigint")
+        super().__init__(spark, folder)
         self._index = _open_index(spark, f"{folder}/index")
         self._pairs = SimilarPairStore(spark, folder)
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return interactions(feed)
+    def stages(self, feed: DataFrame) -> Iterator[Stage]:
+        yield {"pairs": for_each_batch(interactions(feed), self._absorb)}
 
-    def absorb(self, batch: DataFrame, version: int) -> None:
-        added = self._cells.commit(materialize(batch), version)
-        touched = materialize(added.select("item_id").distinct())
-        self._index.extend(added, version)
+    def _absorb(self, batch: DataFrame, _: int) -> None:
+        added = materialize(batch)
+        touched, *_ = concurrently(
+            self.spark,
+            partial(materialize, added.select("item_id").distinct()),
+            partial(self._index.extend, added),
+            *[partial(upsert, added, f"{self.folder}/cells_by_{name}", KEY, by=name) for name in KEY],
+        )
         threshold, scheme = self._pairs.threshold, self._index.scheme
-        nearby = surroundings(self._cells.read(), touched, threshold)
+        nearby = surroundings(self._cells_of, touched, threshold)
         signed = self._index.read(matching=nearby.cells.select("item_id").distinct())
-        similar = lsh.similar_items(nearby, threshold, scheme, signed, touched)
-        self._pairs.replace(similar, touched, version)
+        self._pairs.replace(lsh.similar_items(nearby, threshold, scheme, signed, touched), touched)
+
+    def _cells_of(self, ids: DataFrame) -> DataFrame:
+        path = f"{self.folder}/cells_by_{ids.columns[0]}"
+        return read_partitioned(self.spark, path, "user_id bigint, item_id bigint", ids)
 
     def result(self) -> DataFrame:
         return self._pairs.read()
 
 
-class PairWeights(StreamingJob):
+class PairWeights(EditFollower):
     """From starting ``cells`` and the change feed to the Pearson weights of ``listed`` item pairs.
 
     The pairs of an edited item are weighed afresh. Taking ratings back out of running moments would
@@ -77,32 +89,26 @@ class PairWeights(StreamingJob):
     """
 
     def __init__(self, cells: DataFrame, listed: DataFrame, folder: str):
-        super().__init__(folder)
-        self._store = RatingStore(cells.sparkSession, folder)
-        self._weights = VersionedTable(
-            cells.sparkSession,
-            f"{folder}/weights",
-            "item_a bigint, item_b bigint, n_common bigint, weight double",
-            ITEM_PAIR,
-        )
-        self._pairs = materialize(canonical_pairs(listed).where("item_a < item_b").distinct())
-        self._store.start_from(cells)
-        if self._weights.next_version() == 0:
-            self._weigh(self._pairs, version=0)
-
-    def absorb(self, batch: DataFrame, version: int) -> None:
-        edits = self._store.merge(batch, version)
-        affected = involving(self._pairs, edits.select("item_id").distinct())
-        self._weigh(materialize(affected), version)
-
-    def _weigh(self, pairs: DataFrame, version: int) -> None:
+        super().__init__(cells, folder)
+        self._listed, self._weights = f"{folder}/listed", f"{folder}/weights"
+        if not Folder(self.spark, self._weights).exists():
+            pairs = materialize(canonical_pairs(listed).where("item_a < item_b").distinct())
+            write_partitioned(mirrored(pairs), self._listed, "item_a")
+            self._weigh(pairs)
+
+    def refresh(self, edits: DataFrame) -> None:
+        items = edits.selectExpr("item_id AS item_a").distinct()
+        affected = read_partitioned(self.spark, self._listed, _PAIRS, items)
+        self._weigh(materialize(canonical_pairs(affected).distinct()))
+
+    def _weigh(self, pairs: DataFrame) -> None:
         items = pairs.selectExpr("item_a AS item_id").union(pairs.select("item_b")).distinct()
-        matrix = RatingMatrix(self._store.cells(matching=items))
-        weights = pairs.join(weigh_pairs(pairs, matrix, "item"), ITEM_PAIR, "left")
-        self._weights.commit(weights.fillna(0, ["n_common", "weight"]), version)
+        weights = weigh_pairs(pairs, RatingMatrix(self.cells(items)), "item")
+        weights = pairs.join(weights, ITEM_PAIR, "left").select(*ITEM_PAIR, "n_common", "weight")
+        upsert(materialize(weights.fillna(0)), self._weights, ITEM_PAIR)
 
     def result(self) -> DataFrame:
-        return self._weights.read()
+        return read_partitioned(self.spark, self._weights, f"{_PAIRS}, n_common bigint, weight double")
 
 
 def _open_index(spark: SparkSession, folder: str) -> SignatureIndex:

@@ -49,6 +49,11 @@ def vectors_of(model):
     return sides["user"], sides["item"]
 
 
+def first_fit(runs, tables):
+    """The vectors that every query fits to all ratings before it changes any."""
+    return vectors_of(runs[factors.als_score_requests, tables].result()[1].load())
+
+
 def least_squares(cells, fixed, penalty=0.5):
     """The best vector for the first id of the cells, given the ``fixed`` ones of the second."""
     rated = defaultdict(list)
@@ -166,24 +171,27 @@ def test_similar_items_have_the_highest_cosines(runs, tables):
 
 def test_fold_in_adds_new_users_and_moves_nothing_else(runs, tables):
     rows, store = runs[factors.als_fold_in, tables].result()
-    users, items = vectors_of(store.load(before=1))
+    users, items = first_fit(runs, tables)
     puts = f"WITH {WINNERS} SELECT user_id, item_id, rating FROM winners WHERE kind = 'put'"
     used = sorted(
         (u, i, r) for u, i, r in sql_rows(tables.folder, puts) if u not in users and i in items
     )
     added = least_squares(used, items)
-    assert rows == [(u, i, r, list(items[i]), approx(list(added[u]))) for u, i, r in used]
+    assert rows == [
+        (u, i, r, approx(list(items[i]), abs=1e-12), approx(list(added[u]))) for u, i, r in used
+    ]
     for actual, expected in zip(vectors_of(store.load()), (users | added, items)):
         assert_same_vectors(actual, expected)
 
 
 def test_live_refresh_refits_what_was_edited_and_nothing_else(runs, tables):
     rows, store = runs[streams.stream_als_refresh, tables].result()
-    old_users, old_items = vectors_of(store.load(before=1))
+    old_users, old_items = first_fit(runs, tables)
     users, items = vectors_of(store.load())
     edited = sql_rows(tables.folder, f"WITH {WINNERS} SELECT user_id, item_id FROM winners")
     for end, (old, new) in enumerate([(old_users, users), (old_items, items)]):
-        assert all((old[n] == new[n]).all() for n in old.keys() - {key[end] for key in edited})
+        unedited = old.keys() - {key[end] for key in edited}
+        assert all(new[n] == approx(old[n], abs=1e-12) for n in unedited)
 
     cells = sql_rows(tables.folder, f"WITH {MERGED} SELECT user_id, item_id, rating FROM merged")
     assert users.keys() <= {row[0] for row in cells} and items.keys() <= {row[1] for row in cells}

@@ -13,12 +13,11 @@ from corate.operators.signatures import item_signatures
 from corate.plans.dataset import Dataset
 from corate.plans.ratings_sql import MERGE_RATING_CHANGES
 from corate.session import concurrently
+from corate.sources.partitioned import read_partitioned, upsert, write_partitioned
 from corate.storage import Folder, materialize, scratch_scope, shared_folder
-from corate.stores import versioned
 from corate.stores.pairs import SimilarPairStore
 from corate.stores.ratings import RatingStore
 from corate.stores.signatures import SignatureIndex
-from corate.stores.versioned import VersionedTable, summing
 from tests.support import assert_same_table, frame, matrix_of, run_sql, tuples
 
 COUNTS = "key bigint, n bigint"
@@ -36,35 +35,41 @@ def edit(data):
     return SimpleNamespace(before=before, after=after, items=winners.select("item_id").distinct())
 
 
-def test_the_latest_version_wins_and_a_version_is_written_once(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), COUNTS, ["key"])
-    assert tuples(table.read()) == []
-    table.commit(frame(spark, [(1, 10), (2, 20)], COUNTS))
-    table.commit(frame(spark, [(2, None), (3, 30)], COUNTS))
-    assert tuples(table.commit(frame(spark, [(9, 9)], COUNTS), version=1)) == [(2, None), (3, 30)]
-    assert tuples(table.read()) == [(1, 10), (2, None), (3, 30)]
-    assert tuples(table.read(before=1)) == [(1, 10), (2, 20)]
+def test_an_upsert_adds_replaces_and_deletes_and_can_be_repeated(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    assert tuples(read_partitioned(spark, path, COUNTS)) == []
+    upsert(frame(spark, [(1, 10), (2, 20), (3, 30)], COUNTS), path, ["key"])
+    for _ in range(2):
+        upsert(frame(spark, [(2, None), (3, 31), (4, 40)], COUNTS), path, ["key"], keep="n > 0")
+        assert tuples(read_partitioned(spark, path, COUNTS)) == [(1, 10), (3, 31), (4, 40)]
+    assert tuples(spark.read.parquet(path).select("key", "n")) == [(1, 10), (3, 31), (4, 40)]
 
 
-def test_an_unfinished_write_is_invisible(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), COUNTS, ["key"])
-    table.commit(frame(spark, [(1, 10)], COUNTS))
-    unfinished = frame(spark, [(1, 99)], COUNTS).write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(f"{tmp_path}/0000000001-update-ffff")
-    assert tuples(table.read()) == [(1, 10)] and table.next_version() == 1
-    table.commit(frame(spark, [(1, 11)], COUNTS), version=1)
-    assert tuples(table.read()) == [(1, 11)]
+def test_one_key_is_read_from_and_written_to_one_partition(spark, strained, tmp_path):
+    path = f"{tmp_path}/table"
+    write_partitioned(spark.range(500).selectExpr("id AS key", "id AS n"), path, "key")
+    before = set(read_partitioned(spark, path, COUNTS).inputFiles())
+    upsert(frame(strained, [(7, -7)], COUNTS), path, ["key"])
+    found = read_partitioned(strained, path, COUNTS, matching=frame(strained, [(7,)], "key int"))
+    after = set(read_partitioned(spark, path, COUNTS).inputFiles())
+    assert tuples(found) == [(7, -7)] and len(before) == 8
+    assert after - before == set(found.inputFiles()) and len(before - after) == 1
 
 
-def test_snapshots_bound_what_is_read_and_count_nothing_twice(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "SNAPSHOT_INTERVAL", 3)
-    table = VersionedTable(spark, str(tmp_path), COUNTS, ["key"], summing(["key"], ["n"]))
-    for _ in range(8):
-        table.commit(frame(spark, [(1, 1)], COUNTS))
-    assert [table.read(before).first().n for before in range(1, 9)] == list(range(1, 9))
-    folders = {file.split("/")[-2].rsplit("-", 1)[0] for file in table.read().inputFiles()}
-    assert folders == {"0000000000-update", "0000000006-snapshot", "0000000007-update"}
+@pytest.mark.parametrize("n_moves", [0, 1, 6, 7])
+def test_a_stop_amid_an_upsert_leaves_the_old_or_the_new_table(spark, tmp_path, monkeypatch, n_moves):
+    path, move_to, moves = f"{tmp_path}/table", Folder.move_to, iter(range(n_moves))
+
+    def move_or_stop(folder, target):
+        if next(moves, None) is None:
+            raise InterruptedError("made-up stop")
+        move_to(folder, target)
+
+    write_partitioned(spark.range(99).selectExpr("id AS key", "0L AS n"), path, "key")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", move_or_stop)
+        upsert(spark.range(99).selectExpr("id AS key", "1L AS n"), path, ["key"])
+    assert tuples(read_partitioned(spark, path, COUNTS)) == [(n, n_moves > 0) for n in range(99)]
 
 
 def test_merging_newest_first_and_twice_gives_the_same_table(data, tmp_path):
@@ -72,10 +77,12 @@ def test_merging_newest_first_and_twice_gives_the_same_table(data, tmp_path):
     store.start_from(data.cells())
     store.merge(changes.where("changed_at >= '2024-03-13'"))
     store.merge(changes)
-    assert store.effects(store.merge(changes, version=3), version=3).isEmpty()
-    table = store.states().where("NOT is_deleted").select(*KEY, "rating", "change_id")
+    merged = tuples(store.states())
+    store.merge(changes)
+    assert tuples(store.states()) == merged
+    table = store.states().where("rating IS NOT NULL").select(*KEY, "rating", "change_id")
     assert_same_table(table.toArrow(), run_sql(data.folder, MERGE_RATING_CHANGES))
-    assert store.quarantine.read().count() == invalid_changes(changes).count() > 0
+    assert store.quarantine().count() == invalid_changes(changes).count() > 0
 
 
 def test_a_refreshed_index_equals_a_rebuilt_one(spark, edit, tmp_path):

@@ -2,6 +2,7 @@
 
 import shutil
 from functools import partial
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -9,16 +10,19 @@ from pyspark.errors import StreamingQueryException
 
 from corate import cli
 from corate.functions.minhash import MinHashScheme
+from corate.operators.als import AlsSettings
 from corate.operators.signatures import item_signatures
 from corate.plans import streams, streams_sql
 from corate.plans.dataset import Dataset
 from corate.plans.dataset_sql import WINNERS
-from corate.sources.tables import watch_table
+from corate.sources import partitioned, sinks
+from corate.sources.tables import SCHEMAS, watch_table
+from corate.sources.text_files import scan_text
 from corate.stores.signatures import SignatureIndex
-from corate.stores.versioned import VersionedTable
-from corate.streaming.ratings import DailyChanges, RatingFiles
-from corate.streaming.serving import OnlineAccuracy
-from corate.streaming.similarity import Signatures, SimilarItems
+from corate.streaming.ratings import DailyChanges, ItemMeans, RatingFiles
+from corate.streaming.serving import ModelRefresh, OnlineAccuracy
+from corate.streaming.similarity import PairWeights, Signatures, SimilarItems
+from tests.odd_tables import START
 from tests.support import (
     assert_same_table,
     frame,
@@ -29,36 +33,35 @@ from tests.support import (
     tuples,
 )
 
-# For each job, a write of the last micro-batch. The job is stopped just after it, which is before
-# the batch's other writes and before Spark has marked the batch as done.
+# For each job, a table and which write to it is the last before the job is stopped. That is before
+# the batch's other writes, and before Spark has marked the batch as done.
 STOP_AFTER = {
-    streams.stream_rating_files: "ratings",
-    streams.stream_rating_upserts: "quarantine",
-    streams.stream_item_means: "ratings",
-    streams.stream_daily_changes: "days",
-    streams.stream_signatures: "signatures",
-    streams.stream_similar_items: "signatures",
-    streams.stream_pair_weights: "ratings",
-    streams.stream_score_requests: "answers",
-    streams.stream_online_accuracy: "scores",
-    streams.stream_als_refresh: "ratings",
+    streams.stream_rating_files: ("lines", 2),
+    streams.stream_rating_upserts: ("ratings", 2),
+    streams.stream_item_means: ("edits_by_item_id", 2),
+    streams.stream_daily_changes: ("days", 2),
+    streams.stream_signatures: ("signatures", 2),
+    streams.stream_similar_items: ("signatures", 2),
+    streams.stream_pair_weights: ("edits_by_item_id", 2),
+    streams.stream_score_requests: ("answers", 2),
+    streams.stream_online_accuracy: ("days", 1),
+    streams.stream_als_refresh: ("edits_by_user_id", 2),
 }
 
 
 @pytest.fixture(scope="module")
 def resumed(spark, odd_dir, tmp_path_factory):
-    """Each job's result after it was stopped amid its second batch and started again."""
+    """Each job's result after it was stopped amid its last batch and started again."""
     folders = {query: tmp_path_factory.mktemp(query.__name__) for query in STOP_AFTER}
-    pending = {folders[query]: table for query, table in STOP_AFTER.items()}
-    write = VersionedTable._write
-
-    def write_and_stop(table, rows, version, kind):
-        path = write(table, rows, version, kind)
-        for folder in Path(path).parents:
-            if version == 2 and pending.get(folder) == Path(path).parent.name:
-                del pending[folder]
+    writes_left = {(folders[query], table): n for query, (table, n) in STOP_AFTER.items()}
+    write = sinks._write_and_swap
+
+    def write_and_stop(session, path, *more):
+        write(session, path, *more)
+        for table in writes_left.keys() & product(Path(path).parents, Path(path).parts[-2:]):
+            writes_left[table] -= 1
+            if writes_left[table] == 0:
                 raise InterruptedError("made-up stop")
-        return path
 
     def run(query):
         with pytest.raises(StreamingQueryException, match="made-up stop"):
@@ -66,7 +69,7 @@ def resumed(spark, odd_dir, tmp_path_factory):
         return query(spark, odd_dir, str(folders[query])).toArrow(), folders[query]
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(VersionedTable, "_write", write_and_stop)
+        patch.setattr(sinks, "_write_and_swap", write_and_stop)
         yield from in_background({query: partial(run, query) for query in STOP_AFTER})
 
 
@@ -92,27 +95,44 @@ def test_a_pair_leaves_the_table_when_audiences_drift_apart(spark, tmp_path):
     assert deliver((1, 10), (3, 11), (4, 11), (2, 13)) == [(12, 13, 1.0)]
 
 
-def test_live_signatures_lower_a_built_index_and_read_no_earlier_batch(
-    spark, tmp_path, monkeypatch
-):
-    scheme, scan, scanned = MinHashScheme(bands=4, rows=5), VersionedTable._scan, []
-
-    def scan_and_note(table, *paths):
-        scanned.extend(int(Path(path).name.split("-")[0]) for path in paths)
-        return scan(table, *paths)
-
+def test_live_signatures_lower_a_built_index(spark, tmp_path):
+    scheme = MinHashScheme(bands=4, rows=5)
     start, *batches = [[(1, 10, 3.0), (1, 11, 3.0)], [(2, 10, 3.0), (2, 12, 3.0)], [(3, 10, 3.0)]]
     SignatureIndex.build(spark, f"{tmp_path}/job/index", matrix_of(spark, start), scheme)
-    monkeypatch.setattr(VersionedTable, "_scan", scan_and_note)
     for batch in batches:
-        scanned.clear()
         frame(spark, batch).write.mode("append").parquet(f"{tmp_path}/in")
-        job = Signatures(spark, f"{tmp_path}/job")
         feed = watch_table(spark, f"{tmp_path}/in", "ratings")
-        job.start(feed, availableNow=True).awaitTermination()
-    assert scanned == [0, 2]
+        index = Signatures(spark, f"{tmp_path}/job").catch_up(feed)
     rebuilt = item_signatures(matrix_of(spark, sum(batches, start)), scheme)
-    assert tuples(job.result()) == tuples(rebuilt.drop("n_users"))
+    assert tuples(index) == tuples(rebuilt.drop("n_users"))
+
+
+@pytest.mark.parametrize("kind", [ItemMeans, PairWeights, ModelRefresh, SimilarItems])
+def test_a_batch_of_one_key_reads_only_that_keys_partitions(spark, tmp_path, monkeypatch, kind):
+    def deliver(keys):
+        rows = [(len(keys) + n, n, n, "put", 4.0, START, START) for n in keys]
+        frame(spark, rows, SCHEMAS["rating_changes"]).write.mode("append").parquet(f"{tmp_path}/in")
+        for query in job.start(watch_table(spark, f"{tmp_path}/in", "rating_changes")):
+            query.processAllAvailable()
+            query.stop()
+
+    def scan_and_note(session, path, schema, partitions):
+        scanned.update(name.split("=")[1] for name in partitions)
+        return scan(session, path, schema, partitions)
+
+    cells, folder = frame(spark, [(n, n, 3.0) for n in range(100)]), f"{tmp_path}/job"
+    listed = cells.where("item_id < 50").selectExpr("item_id AS item_a", "item_id + 1 AS item_b")
+    arguments = {
+        ItemMeans: (cells, folder),
+        PairWeights: (cells, listed, folder),
+        ModelRefresh: (cells, folder, AlsSettings(iterations=1)),
+        SimilarItems: (spark, folder),
+    }
+    job, scan, scanned = kind(*arguments[kind]), partitioned._scan, set()
+    deliver(range(60))
+    monkeypatch.setattr(partitioned, "_scan", scan_and_note)
+    deliver([77])
+    assert len(scanned) == 1
 
 
 def test_scores_and_ratings_delivered_again_match_once(spark, tmp_path):
@@ -125,7 +145,7 @@ def test_scores_and_ratings_delivered_again_match_once(spark, tmp_path):
         for name, rows in (("logged_scores", score), ("ratings", rating)):
             rows.write.mode("append").parquet(f"{tmp_path}/{name}")
             feeds.append(watch_table(spark, f"{tmp_path}/{name}", name))
-        days = OnlineAccuracy(spark, f"{tmp_path}/job").catch_up(OnlineAccuracy.feed(*feeds))
+        days = OnlineAccuracy(spark, f"{tmp_path}/job").catch_up(*feeds)
         assert tuples(days.drop("day")) == [("a", 1, 2.0)]
 
 
@@ -140,8 +160,8 @@ def test_a_change_delivered_again_in_a_later_batch_counts_once(spark, odd_dir, t
 
     n_valid = len(sql_rows(odd_dir, f"WITH {WINNERS} SELECT change_id FROM valid"))
     n_counted = sum(row["n_puts"] + row["n_deletes"] for row in expected.to_pylist())
-    assert job.set_aside.read().where("reason = 'late'").count() == n_valid - n_counted
-    assert job.set_aside.read().count() == changes.distinct().count() - n_counted
+    assert job.set_aside().where("reason = 'late'").count() == n_valid - n_counted
+    assert job.set_aside().count() == changes.distinct().count() - n_counted
 
 
 def test_watch_command_takes_each_file_once(spark, tmp_path):
@@ -153,4 +173,17 @@ def test_watch_command_takes_each_file_once(spark, tmp_path):
         cli.main(["watch-ratings", str(inbox), output])
     job = RatingFiles(spark, output)
     assert tuples(job.result()) == [(1, 2, 3.0, 2), (1, 3, 5.0, 1)]
-    assert tuples(job.quarantine.read().select("line_no", "line")) == [(3, "broken")]
+    assert tuples(job.quarantine().select("line_no", "line")) == [(3, "broken")]
+
+
+def test_a_running_job_passes_new_files_through_both_of_its_stages(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = RatingFiles(spark, f"{tmp_path}/job")
+    queries = job.start(scan_text(spark.readStream, f"{tmp_path}/inbox"))
+    # A made-up delivery, moved in whole.
+    (tmp_path / "a.csv").write_text("u,i,r\n1,2,2\n1,2,5\n")
+    (tmp_path / "a.csv").rename(tmp_path / "inbox" / "a.csv")
+    for query in queries:
+        query.processAllAvailable()
+        query.stop()
+    assert tuples(job.result()) == [(1, 2, 3.5, 2)]
