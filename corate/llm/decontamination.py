@@ -1,15 +1,18 @@
 """Finding the passages of documents that repeat a benchmark item, in Spark's own functions.
 
 1. Every *window* of a document that has as many word shingles as some item gets a SimHash
-   fingerprint. Shingles that occur nowhere in the benchmark have no vote in it. A window that is
-   made mostly of those cannot reach the threshold with any item and is skipped, so clean text is
-   scanned once and never shuffled.
+   fingerprint. Only its *hits* vote in it: the shingles that occur in the benchmark. A window whose
+   hits cover too little of it cannot reach the threshold with any item and is skipped. A Bloom
+   filter does most of that skipping in the scan, so clean text is read once and never shuffled.
 2. A multi-index (Norouzi et al., 2012) finds every item of the window's size whose fingerprint is
    within ``radius`` bits: one of m blocks must differ in at most radius / m bits, and the index
    lists each block of an item with all such variants.
-3. The weighted Jaccard similarity of the shingles, each weighing as often as it occurs, decides.
+3. The weighted Jaccard similarity of the shingles decides. A shingle weighs as many words as it adds
+   to the one before it, so a changed word costs one word and not all five shingles that hold it.
+   Repeats count only as often as the item has them.
 
-An item that is shorter than one shingle matches where a document has all its words in a row.
+A text that is too short for a shingle is one by itself. So an item like "Yes" matches a document that
+says just that, and not every one that has the word.
 
 Words are runs of letters and digits in lower case, so layout and punctuation hide nothing. In
 scripts without spaces they are single characters.
@@ -21,6 +24,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.llm.bloom import probably_among
 from corate.llm.corpus import DOC_KEY, keyed, letter_words, without
 from corate.llm.hamming import bit_blocks
 from corate.operators.skew import lookup_join, tiled_join
@@ -30,11 +34,6 @@ from corate.storage import materialize
 # The multi-index, whose rows are five numbers, is broadcast if it has at most this many.
 INDEX_BROADCAST_ROWS = Setting("spark.corate.llm.indexBroadcastRows", 1_000_000)
 
-# The benchmark's shingles form a Bloom filter of at most 2^20 rows of 64 bits, however many they
-# are. A shingle that passes it by chance adds one stray vote, and nothing to the similarity.
-_FILTER_SLOT = "shiftrightunsigned(shingle, 44)"
-_FILTER_BITS = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {n}) & 63))" for n in (0, 6, 12))
-
 # One 64-bit sum counts the votes for two bits, one in either half.
 _LANES = range(32)
 _LANE_ONES = f"{1 + (1 << 32)}L"
@@ -46,13 +45,16 @@ _PASSAGE = [*DOC_KEY, "passage"]
 
 @dataclass(frozen=True)
 class MatchSettings:
-    """An exact copy is always found. One at the threshold differs in 7 bits on average, and lies
-    within the default radius 997 times in 1000."""
+    """An exact copy is always found. An edited one must also lie within the radius.
+
+    One changed word moves the fingerprint of 40 words by 8 bits on average, and that of 15 words by
+    15. A wider radius finds more of the short ones, and makes the index less selective.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 14
-    n_blocks: int = 5
+    radius: int = 17
+    n_blocks: int = 6
 
     def __post_init__(self) -> None:
         if min(self.shingle_words, self.n_blocks, self.radius + 1) < 1:
@@ -67,9 +69,9 @@ def benchmark_matches(
     """Key, doc_id, item_id, similarity and first_word of each item's best window in a document.
 
     ``benchmark`` has ``item_id`` and ``text``. Words count from 0, and the earlier window wins a
-    tie. A document that is shorter than an item is compared whole. An item that is too short for one
-    shingle matches only exactly, and a text without words matches nothing. Null ids are carried
-    like others, and repeated rows are reported once.
+    tie. A document that is shorter than an item is compared whole. Texts of any length are searched
+    to their end, and a null text or one without words matches nothing, nor does an empty table. Null
+    ids are carried like others, repeated rows are reported once, and other columns are ignored.
     """
     items = materialize(_items(benchmark, settings))
     # Items of n different sizes hold n^2 / 2 words or more, so the sizes are few.
@@ -83,21 +85,22 @@ def benchmark_matches(
             "item",
             "doc_size",
             "hits[start].position AS first_word",
-            "slice(hits.shingle, start + 1, n_hits) AS found",
+            "slice(hits, start + 1, n_hits) AS hits",
         )
     )
-    times_found = "size(found) - size(array_remove(found, r.shingle))"
-    common = (
-        "aggregate(repeats, bigint(size(array_intersect(found, shingles))), "
+    foreign = "array_except(hits.shingle, shingles)"
+    own = f"transform(array({foreign}), others -> filter(hits, h -> !array_contains(others, h.shingle)))"
+    times_found = "size(hits) - size(array_remove(hits.shingle, r.shingle))"
+    n_shared = (
+        "aggregate(repeats, bigint(size(array_distinct(hits.shingle))), "
         f"(total, r) -> total + greatest(least(r.weight, {times_found}) - 1, 0))"
     )
     similar = (
         lookup_join(compared, items, ["item"])
-        .withColumn("common", F.expr(common))
-        .withColumn("similarity", F.expr("common / (size + least(size, doc_size) - common)"))
+        .withColumn("hits", F.expr(f"explode({own})"))
+        .withColumn("common", F.expr(f"try_divide({_covered(settings)} * {n_shared}, size(hits))"))
+        .withColumn("similarity", F.expr(_similarity("coalesce(common, 0)", "size", settings)))
     )
-    if (exact := _short_matches(docs, benchmark, settings)) is not None:
-        similar = similar.select(*exact.columns).union(exact)
     return (
         similar.groupBy(*DOC_KEY, "doc_id", "item_id")
         .agg(
@@ -111,10 +114,11 @@ def benchmark_matches(
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:
-    """(doc_id, contaminated, n_items, item_id, similarity, first_word) for each row of ``docs``.
+    """(doc_id, contaminated, n_items, item_id, similarity, first_word, n_short_items) for each row.
 
-    The last three describe the closest of its ``benchmark_matches``, the lowest item id among
-    equals. A clean document has similarity 0 and neither item nor word.
+    Item, similarity and word describe the closest of its ``benchmark_matches``, the lowest item id
+    among equals. A clean document has similarity 0 and neither item nor word. ``n_short_items``
+    counts the items under one shingle that occur anywhere in it, which proves nothing by itself.
     """
     found = (
         benchmark_matches(docs, benchmark, settings)
@@ -125,7 +129,7 @@ def contamination_report(
         )
     )
     return (
-        keyed(docs)
+        _with_short_items(keyed(docs), benchmark, settings)
         .join(found, DOC_KEY, "left")
         .selectExpr(
             "doc_id",
@@ -134,6 +138,7 @@ def contamination_report(
             "best.item_id",
             "coalesce(best.similarity, 0) AS similarity",
             "best.first_word",
+            "n_short_items",
         )
     )
 
@@ -147,53 +152,37 @@ def decontaminate(
 
 def _shingles(texts: DataFrame, width: int) -> DataFrame:
     """One row for each ``position`` in a text, with its hashed ``shingle`` and their number."""
-    words = ", ".join(f"words[position + {place}]" for place in range(width))
+    words = ", ".join(f"get(words, position + {place})" for place in range(width))
     return (
         texts.withColumn("words", letter_words("text"))
-        .withColumn("doc_size", F.expr(f"array_size(words) - {width - 1}"))
-        .selectExpr("*", "explode(IF(doc_size > 0, sequence(0, doc_size - 1), NULL)) AS position")
+        .withColumn("doc_size", F.expr(f"greatest(array_size(words) - {width - 1}, 1)"))
+        .selectExpr("*", "explode(IF(size(words) > 0, sequence(0, doc_size - 1), NULL)) AS position")
         .withColumn("shingle", F.expr(f"xxhash64({words})"))
         .drop("text", "words")
     )
 
 
-def _probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``shingle`` passes a Bloom filter of the ``wanted`` ones."""
-    by_slot = wanted.groupBy(F.expr(f"{_FILTER_SLOT} AS slot"))
-    known = by_slot.agg(F.expr(f"bit_or({_FILTER_BITS}) AS bits"))
-    is_known = F.expr(f"slot = {_FILTER_SLOT} AND (({_FILTER_BITS}) & ~bits) = 0")
-    return rows.join(F.broadcast(known), is_known, "left_semi")
-
-
-def _short_matches(
-    docs: DataFrame, benchmark: DataFrame, settings: MatchSettings
-) -> DataFrame | None:
-    """The first copy in each document of the items under one shingle; None without such items."""
+def _with_short_items(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Add ``n_short_items``. That takes another scan, if the benchmark has any such items."""
     items = materialize(
         benchmark.select("item_id", letter_words("text").alias("phrase"))
         .where(f"array_size(phrase) BETWEEN 1 AND {settings.shingle_words - 1}")
         .distinct()
-        .withColumn("shingle", F.xxhash64("phrase"))
     )
     widths = [width for (width,) in items.select(F.size("phrase")).distinct().collect()]
     if not widths:
-        return None
+        return docs.selectExpr("*", "0L AS n_short_items")
     phrases = (
-        keyed(docs)
-        .withColumn("words", letter_words("text"))
+        docs.withColumn("words", letter_words("text"))
         .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("position", F.expr("explode(sequence(0, greatest(size(words) - width, 0)))"))
-        .withColumn("phrase", F.expr("slice(words, position + 1, width)"))
-        .withColumn("shingle", F.xxhash64("phrase"))
-    )
-    firsts = materialize(
-        _probably_among(phrases, items)
-        .groupBy(*DOC_KEY, "doc_id", "shingle", "phrase")
-        .agg(F.expr("min(position) AS first_word"))
-    )
-    return lookup_join(firsts, items, ["shingle", "phrase"]).selectExpr(
-        *DOC_KEY, "doc_id", "item_id", "1D AS similarity", "first_word"
+        .selectExpr(*DOC_KEY, "slice(words, position + 1, width) AS phrase")
     )
+    phrases = materialize(probably_among(phrases, items, "xxhash64(phrase)").distinct())
+    sides = phrases, items.groupBy("phrase").count()
+    sides = (side.withColumn("phrase", F.array_join("phrase", " ")) for side in sides)
+    counts = lookup_join(*sides, ["phrase"]).groupBy(*DOC_KEY).agg(F.sum("count").alias("n_short_items"))
+    return docs.join(counts, DOC_KEY, "left").fillna(0, ["n_short_items"])
 
 
 def _votes(weight: str = "1", over: str = "") -> str:
@@ -233,10 +222,25 @@ def _items(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     )
 
 
-def _could_match(n_hits: str, size: str, settings: MatchSettings) -> str:
+def _added_words(n: str, settings: MatchSettings) -> str:
+    """The weight of the ``n``-th of the ``hits``."""
+    return f"least(hits[{n}].position - get(hits, {n} - 1).position, {settings.shingle_words})"
+
+
+def _covered(settings: MatchSettings) -> str:
+    return f"aggregate(transform(hits, (h, n) -> {_added_words('n', settings)}), 0, (a, b) -> a + b)"
+
+
+def _similarity(n_words: str, size: str, settings: MatchSettings) -> str:
+    """That of a window and an item of ``size`` shingles that have so many words in common."""
+    overhang = settings.shingle_words - 1
+    common = f"least({n_words}, {size} + {overhang})"
+    return f"{common} / ({size} + least({size}, doc_size) + {2 * overhang} - {common})"
+
+
+def _could_match(n_words: str, size: str, settings: MatchSettings) -> str:
     """Whether a window would reach the threshold if an item of this size held all its hits."""
-    common = f"least({n_hits}, {size})"
-    return f"{common} / ({size} + least({size}, doc_size) - {common}) >= {settings.threshold}D"
+    return f"{_similarity(n_words, size, settings)} >= {settings.threshold}D"
 
 
 def _passage_starts(sizes: list[int]) -> int:
@@ -246,50 +250,60 @@ def _passage_starts(sizes: list[int]) -> int:
 def _passages(
     docs: DataFrame, items: DataFrame, sizes: list[int], settings: MatchSettings
 ) -> DataFrame:
-    """The passages with enough ``hits``: (position, shingle) of the shingles that some item has."""
+    """The passages with enough ``hits``: (position, shingle) of the shingles that some item has.
+
+    What passes the Bloom filter is looked up exactly, so its load never changes a fingerprint.
+    """
+
+    def with_enough(hits: DataFrame) -> DataFrame:
+        passages = hits.groupBy(*_PASSAGE, "doc_id", "doc_size")
+        listed = passages.agg(F.expr("sort_array(collect_set(struct(position, shingle))) AS hits"))
+        return listed.where(_could_match(_covered(settings), str(sizes[0]), settings))
+
     stride = _passage_starts(sizes)
     earliest_start = f"greatest(position - {sizes[-1] - 1}, 0)"
-    reached = f"sequence({earliest_start} DIV {stride}, position DIV {stride})"
-    wanted = items.selectExpr("explode(shingles) AS shingle")
-    return (
-        _probably_among(_shingles(keyed(docs), settings.shingle_words), wanted)
-        .withColumn("passage", F.expr(f"explode({reached})"))
-        .groupBy(*_PASSAGE, "doc_id", "doc_size")
-        .agg(F.expr("sort_array(collect_set(struct(position, shingle))) AS hits"))
-        .where(_could_match("size(hits)", str(sizes[0]), settings))
-    )
+    reached = F.expr(f"explode(sequence({earliest_start} DIV {stride}, position DIV {stride}))")
+    wanted = materialize(items.selectExpr("explode(shingles) AS shingle").distinct())
+    passed = probably_among(_shingles(keyed(docs), settings.shingle_words), wanted, "shingle")
+    suspects = materialize(with_enough(passed.withColumn("passage", reached)))
+    hits = suspects.selectExpr("* EXCEPT (hits)", "inline(hits)")
+    return with_enough(lookup_join(hits, wanted, ["shingle"], "left_semi"))
 
 
 def _windows(passages: DataFrame, sizes: list[int], settings: MatchSettings) -> DataFrame:
     """(passage, start, n_hits, size, fingerprint) of the windows that could match an item.
 
     A window loses no hit by sliding right until it starts with one, so only those are listed. Its
-    votes are the difference of two running sums. ``seen`` counts the hits up to each position.
+    votes and its words are differences of running sums. ``seen`` counts the hits up to each position.
     """
     so_far = f"OVER (PARTITION BY {', '.join(_PASSAGE)} ORDER BY position ROWS UNBOUNDED PRECEDING)"
     no_votes = f"struct({', '.join(f'0L AS lane{lane}' for lane in _LANES)})"
     gap = "coalesce(get(positions, n + 1) - here, 1)"
     tallied = (
-        passages.selectExpr(*_PASSAGE, "doc_size", "inline(hits)")
+        passages.selectExpr("*", "explode(sequence(0, size(hits) - 1)) AS n")
+        .selectExpr("*", "hits[n].position AS position", "hits[n].shingle AS shingle")
+        .withColumn("words", F.expr(f"sum({_added_words('n', settings)}) {so_far}"))
         .withColumn("votes", F.expr(_votes(over=so_far)))
         .groupBy(*_PASSAGE, "doc_size")
-        .agg(F.expr("sort_array(collect_list(struct(position, votes))) AS hits"))
+        .agg(F.expr("sort_array(collect_list(struct(position, words, votes))) AS hits"))
         .selectExpr(
             *_PASSAGE,
             "doc_size",
             "hits.position AS positions",
+            "hits.words AS words",
             f"concat(array({no_votes}), hits.votes) AS tallies",
             f"flatten(transform(positions, (here, n) -> array_repeat(n + 1, {gap}))) AS seen",
         )
     )
     last_place = "least(position + size - positions[0], size(seen)) - 1"
+    covered = f"words[start + n_hits - 1] - words[start] + {settings.shingle_words}"
     votes = [f"through.lane{lane} - before.lane{lane}" for lane in _LANES]
     return (
         tallied.selectExpr("*", "posexplode_outer(positions) AS (start, position)")
         .where(f"position DIV {_passage_starts(sizes)} = passage")
         .withColumn("size", F.expr(f"explode(array({', '.join(map(str, sizes))}))"))
         .withColumn("n_hits", F.expr(f"seen[{last_place}] - start"))
-        .where(_could_match("n_hits", "size", settings))
+        .where(_could_match(covered, "size", settings))
         .selectExpr("*", "tallies[start] AS before", "tallies[start + n_hits] AS through")
         .withColumn("fingerprint", F.expr(_fingerprint(votes, "n_hits")))
         .select(*_PASSAGE, "start", "n_hits", "size", "fingerprint")

@@ -117,19 +117,22 @@ def best_windows(rows, items):
         return re.findall(r"[^\W_]+", (text or "").lower())
 
     @cache
-    def shingles(text, width):
-        return list(zip(*(words_of(text)[n:] for n in range(width))))
+    def shingles(text):
+        words = words_of(text)
+        return [tuple(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words)))]
 
-    widths = {text: min(len(words_of(text)), 5) for _, text in items}
-    wanted = [(n, widths[text], Counter(shingles(text, widths[text]))) for n, text in set(items)]
+    def similarity(window, item, doc_size):
+        places = [n for n, shingle in enumerate(window) if shingle in item]
+        covered = len({n + step for n in places for step in range(5)})
+        common = covered * (Counter(window) & item).total() / len(places)
+        return common / (item.total() + min(item.total(), doc_size) + 8 - common)
+
+    wanted = [(item_id, Counter(shingles(text))) for item_id, text in set(items)]
     found = []
     for doc_id, text in set(rows):
-        for item_id, width, item in wanted:
-            own = shingles(text, width)
-            if item.keys().isdisjoint(own):
-                continue
-            size = item.total()
-            windows = (Counter(own[n : n + size]) for n in range(max(len(own) - size, 0) + 1))
-            best = max((window & item).total() / (window | item).total() for window in windows)
+        own = shingles(text)
+        for item_id, item in wanted:
+            windows = [own[n : n + item.total()] for n, first in enumerate(own) if first in item]
+            best = max((similarity(window, item, len(own)) for window in windows), default=0)
             found += [(doc_id, item_id, best)] * (best >= 0.8)
     return nulls_first(found)

@@ -3,6 +3,8 @@
 import pytest
 from pytest import approx
 
+from corate.llm.bloom import FILTER_BITS
+from corate.llm.corpus import read_table
 from corate.llm.decontamination import (
     INDEX_BROADCAST_ROWS,
     MatchSettings,
@@ -60,15 +62,40 @@ def test_edits_repeats_passage_borders_and_odd_rows_without_a_broadcast(spark):
     ]
     rows = [(n, " ".join(prose(n, 30) + part + prose(-n, 9))) for n, part in enumerate(passages)]
     rows += [(at, " ".join(prose(at, at) + long)) for at in (650, 695, 696, 697)]
+    rows += [(21, " ".join(prose(21, 100_000) + long)), (22, "W1!")]
     rows += [(20, " ".join(long[:50])), (None, " ".join(long)), rows[0], *ODD_DOCS]
 
     found = benchmark_matches(documents(session, rows), frame(session, items, ITEMS))
     expected = [(doc, item, approx(best)) for doc, item, best in best_windows(rows, items)]
     assert tuples(found.select("doc_id", "item_id", "similarity")) == expected
-    shingled = [row for row in expected if row[1] != 4]
-    assert {2, 4, 8}.isdisjoint(row[0] for row in shingled) and len(shingled) == 15
-    holders = {doc_id for doc_id, text in rows if "w1" in (text or "").split()}
-    assert {row[0] for row in expected if row[1] == 4} == holders
+    assert {4, 8}.isdisjoint(row[0] for row in expected) and len(expected) == 18
+    assert [row[0] for row in expected if row[1] == 4] == [22]
+
+
+def test_very_short_items_remove_only_documents_that_say_nothing_else(spark, larger_sample_dir):
+    docs = table_rows(larger_sample_dir, "documents", "doc_id", "text")
+    items = table_rows(larger_sample_dir, "benchmark", "item_id", "text")
+    clean = {doc_id for doc_id, _ in docs} - {row[0] for row in best_windows(docs, items)}
+    benchmark = frame(spark, [*items, (-1, "A."), (-2, "Yes")], ITEMS)
+    kept = decontaminate(documents(spark, [*docs, (-1, "yes!"), (-2, "Yes, it is")]), benchmark)
+    assert {doc_id for (doc_id,) in kept.select("doc_id").collect()} == clean | {-2}
+
+
+def test_a_changed_word_hides_few_items_however_full_the_bloom_filter_is(spark, larger_sample_dir):
+    rows = []
+    for item_id, text in table_rows(larger_sample_dir, "benchmark", "item_id", "text"):
+        words = text.split()
+        words[len(words) // 2] = "changed"
+        rows.append((item_id, " ".join(prose(item_id, 40) + words + prose(-item_id, 40))))
+
+    def matches(filter_bits):
+        session = spark.newSession()
+        session.conf.set(FILTER_BITS.key, str(filter_bits))
+        benchmark = read_table(session, larger_sample_dir, "benchmark")
+        return tuples(benchmark_matches(documents(session, rows), benchmark))
+
+    found = matches(FILTER_BITS.default)
+    assert found == matches(1) and len(found) >= 0.9 * len(rows)
 
 
 def test_short_items_and_unspaced_scripts_are_found(spark):
@@ -85,14 +112,16 @@ def test_short_items_and_unspaced_scripts_are_found(spark):
         (7, "くろいねこがいる"),
         (8, "name three"),
     ]
-    found = benchmark_matches(documents(spark, rows), frame(spark, items, ITEMS))
-    assert tuples(found.select("doc_id", "item_id", "similarity", "first_word")) == [
-        (1, 1, 1.0, 1),
-        (2, 1, 1.0, 0),
-        (4, 2, 1.0, 2),
-        (5, 2, approx(23 / 25), 2),
-        (6, 3, 1.0, 1),
-        (7, 4, 1.0, 3),
+    report = contamination_report(documents(spark, rows), frame(spark, items, ITEMS))
+    assert tuples(report.drop("n_items")) == [
+        (1, False, None, 0.0, None, 1),
+        (2, True, 1, 1.0, 0, 1),
+        (3, False, None, 0.0, None, 0),
+        (4, True, 2, 1.0, 2, 0),
+        (5, True, 2, approx(27 / 29), 2, 0),
+        (6, True, 3, 1.0, 1, 0),
+        (7, False, None, 0.0, None, 1),
+        (8, False, None, 0.0, None, 0),
     ]
 
 
@@ -101,7 +130,7 @@ def test_the_radius_bounds_the_candidates(spark):
     rows = [(1, " ".join(["x", "y"] + item)), (2, " ".join(item[:30] + ["changed"] + item[31:]))]
     benchmark = frame(spark, [(9, " ".join(item))], ITEMS)
     report = contamination_report(documents(spark, rows), benchmark, MatchSettings(radius=0))
-    assert tuples(report) == [(1, True, 1, 9, 1.0, 2), (2, False, 0, None, 0.0, None)]
+    assert tuples(report) == [(1, True, 1, 9, 1.0, 2, 0), (2, False, 0, None, 0.0, None, 0)]
 
 
 @pytest.mark.parametrize("rows, items", [([], [(1, "a b c d e f")]), (ODD_DOCS, [])])
