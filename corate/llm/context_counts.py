@@ -2,12 +2,15 @@
 
 Events that end in the same three bytes share a shard, which thus holds all that is known of their
 three longest contexts. The two shortest span the shards, but the alphabet bounds their number.
+Three very common bytes get shards of their own, over which their events are spread by the word so
+far. Each of those has a copy of their orders 3 and 4, which the alphabet bounds too.
 
 A *tally* is a (2 x n) array: distinct keys in ascending order, and how often each was seen. A key is
 the part of an event that a context sees, with the byte that followed.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,8 @@ from corate.llm.bit_predictors import hashed
 # The keys of orders 1 to 4. The fifth tally is of whole events, which also tell the word so far.
 ORDER_MASKS = (0xFFFF, 0xFFFFFF, 0xFFFFFFFF, 0xFFFFFFFFFF)
 
+TRIGRAM_MASK = 0xFFFFFF00
+
 _PAIRS_AT_ONCE = 1 << 20
 _EVENTS_PER_SEARCH = 1 << 17
 _EVENTS_AT_ONCE = 2_000
@@ -52,13 +57,29 @@ def shortened(longer: np.ndarray, order: int) -> np.ndarray:
     return tally([np.stack([longer[0] & ORDER_MASKS[order - 1], longer[1]])])
 
 
-def shard_of(events: np.ndarray, n_shards: int) -> np.ndarray:
-    return (hashed(events & 0xFFFFFF00, 32) % n_shards).astype(np.min_scalar_type(n_shards))
+class Layout(NamedTuple):
+    """The shards below ``starts[0]`` are common. The n-th ``hot`` trigram's begin at ``starts[n]``."""
+
+    hot: np.ndarray
+    starts: np.ndarray
+
+    def shard_of(self, events: np.ndarray) -> np.ndarray:
+        trigrams = events & TRIGRAM_MASK
+        shards = hashed(trigrams, 32) % self.starts[0]
+        spread = np.flatnonzero(np.append(self.hot, -1)[self.hot.searchsorted(trigrams)] == trigrams)
+        n = self.hot.searchsorted(trigrams[spread])
+        shards[spread] = self.starts[n] + hashed(events[spread] >> 8, 32) % np.diff(self.starts)[n]
+        return shards.astype(np.min_scalar_type(self.starts[-1]))
+
+    def siblings(self, shard: int) -> range:
+        """All shards of the hot trigram that has this one."""
+        n = self.starts.searchsorted(shard, side="right")
+        return range(self.starts[n - 1], self.starts[n])
 
 
-def dealt(pairs: np.ndarray, n_shards: int) -> pa.RecordBatch:
+def dealt(pairs: np.ndarray, layout: Layout) -> pa.RecordBatch:
     """(shard, piece): events, each with a number, compressed by the shard that they belong to."""
-    shards = shard_of(pairs[0], n_shards)
+    shards = layout.shard_of(pairs[0])
     order = shards.argsort(kind="stable")
     shards, starts = np.unique(shards[order], return_index=True)
     pieces = [compress(pairs.take(part, axis=1).tobytes()) for part in np.split(order, starts)[1:]]

@@ -36,11 +36,12 @@ from corate.llm.bit_predictors import (
     text_events,
 )
 from corate.llm.context_counts import (
+    TRIGRAM_MASK,
+    Layout,
     dealt,
     evidence,
     gathered,
     pairs_of,
-    shard_of,
     shortened,
     tally,
 )
@@ -48,7 +49,7 @@ from corate.llm.corpus import DOC_KEY, keyed
 from corate.settings import SHUFFLE_PARTITIONS, Setting
 from corate.storage import materialize, materialize_result, releasing_shuffles
 
-# The broadcast costs have 2^22 places, or 48 MB. Their number decides speed, and never a score.
+# The broadcast costs have 2^22 places, or 64 MB. Their number decides speed, and never a score.
 TABLE_BITS = 22
 
 # The counts get one shard for so many bytes of training text.
@@ -57,6 +58,10 @@ BYTES_PER_SHARD = Setting("spark.corate.llm.bytesPerShard", 4 << 20)
 # The shares of the corpus that have been learnt from after each batch.
 _PROGRESS = (0, *(2.0**-n for n in range(7, -1, -1)))
 
+# Hot trigrams are looked for in so many bytes of text for each shard. That decides only where
+# events are kept.
+_SAMPLED_BYTES_PER_SHARD = 1 << 15
+
 _EVENTS_PER_SORT = 3 << 20
 _EVENTS_PER_LOOKUP = 1 << 17
 _PAGE = 1 << 15
@@ -65,12 +70,16 @@ _PAGE = 1 << 15
 # was measured on an earlier model, and fades by this factor.
 _DAMPING, _MAX_STEP, _MEMORY = 20.0, 0.4, 0.5
 
-_PRICED = np.dtype([("event", np.int64), ("cost", np.float32)])
+# An event has two costs: by the counts as they are, and with one occurrence of it left out.
+_COSTS = ["bits", "left_out_bits"]
+_PRICED = np.dtype([("event", np.int64), *[(name, np.float32) for name in _COSTS]])
+_SHARDS, _PIECES = "shard bigint, tallies binary", "shard bigint, piece binary"
 
 # A row is either a document with the cost of its frequent events, or a piece of the other events.
 _PARTLY_SCORED = pa.schema(
     dict.fromkeys([*DOC_KEY, "doc_id", "row", "n_bytes", "shard"], pa.int64())
-    | {"bits": pa.float64(), "piece": pa.binary()}
+    | dict.fromkeys(_COSTS, pa.float64())
+    | {"piece": pa.binary()}
 )
 
 
@@ -87,9 +96,11 @@ class Mixer:
         return [self._first_order, self.counts.value, *unpack(shard)]
 
     def costs(self, events: np.ndarray, tallies: list[np.ndarray]) -> np.ndarray:
-        costs = np.empty(len(events), np.float32)
+        """The (2 x n) ``_COSTS`` of the events."""
+        costs = np.empty((2, len(events)), np.float32)
         for part, seen in evidence(events, tallies):
-            costs[part] = code_lengths(predict(events[part], seen, self.weights, self.corrections))
+            made = partial(predict, events[part], seen, self.weights, self.corrections)
+            costs[:, part] = code_lengths(made()), code_lengths(made(counted=True))
         return costs
 
     @cached_property
@@ -102,7 +113,7 @@ class MixingModel(Mixer):
     """A mixer with its table of (shard, tallies): those of orders 3 and 4 and of whole events."""
 
     shards: DataFrame
-    n_shards: int
+    layout: Layout
     table_bits: int
 
     @property
@@ -111,7 +122,7 @@ class MixingModel(Mixer):
 
     def predict(self, events: np.ndarray, counted: bool = False) -> Prediction:
         """Inspect a few events outside Spark, fetching their shards one at a time."""
-        homes = shard_of(events, self.n_shards)
+        homes = self.layout.shard_of(events)
         counts = np.zeros((N_INPUTS - 1, len(events), 8, 2), np.float32)
         for shard in np.unique(homes):
             stored = self.shards.where(f"shard = {shard}").first()
@@ -130,18 +141,17 @@ def fit_mixer(docs: DataFrame, table_bits: int = TABLE_BITS) -> MixingModel:
     if not 14 <= table_bits <= 26:
         raise ValueError("table_bits must be from 14 to 26")
     spark, texts = docs.sparkSession, _texts(docs).select("text")
-    n_bytes = texts.selectExpr("coalesce(sum(octet_length(text) + 1L), 1)").first()[0]
-    n_shards = ceil(n_bytes / BYTES_PER_SHARD.of(docs))
+    layout = _layout(texts)
     with releasing_shuffles(spark):
-        pieces = texts.mapInArrow(partial(_tally_events, n_shards), "shard bigint, piece binary")
-        by_shard = _by_shard(pieces).groupBy("shard")
-        shards = materialize(by_shard.applyInArrow(_count_shard, "shard bigint, tallies binary"))
+        shards = _counted_shards(texts, layout)
+    starts = layout.starts.tolist()
+    without_copies = shards.where((F.col("shard") < starts[0]) | F.col("shard").isin(starts))
     model = MixingModel(
-        spark.sparkContext.broadcast(_second_order(shards)),
+        spark.sparkContext.broadcast(_second_order(without_copies)),
         weights=np.repeat(np.float32([[0.25]] * (N_INPUTS - 1) + [[0]]), N_GATES, axis=1),
         corrections=np.zeros(N_KNOTS, np.float32),
         shards=shards,
-        n_shards=n_shards,
+        layout=layout,
         table_bits=table_bits,
     )
     curvature = (0.0, 0.0)
@@ -151,30 +161,34 @@ def fit_mixer(docs: DataFrame, table_bits: int = TABLE_BITS) -> MixingModel:
 
 
 def score_bits(docs: DataFrame, model: MixingModel) -> DataFrame:
-    """Key, doc_id, n_bytes, bits and bits_per_byte for each row. Only rare events are shuffled.
+    """Key, doc_id, n_bytes, bits, left_out_bits and bits_per_byte for each row.
 
     What is coded is the text's words in ASCII lower case with single spaces, and then an end mark.
     A null or empty text is thus one byte. Each row is scored alone, whatever its id.
+
+    The model knows its training texts by heart, junk included. Judge those by ``left_out_bits``, for
+    which each byte is first taken out of the counts, as it was when the mixer learnt.
     """
     spark = docs.sparkSession
     head = spark.sparkContext.broadcast(_frequent_costs(model))
 
     def score() -> DataFrame:
         texts = _texts(docs).withColumn("row", F.monotonically_increasing_id())
-        score_frequent = partial(_score_frequent, head, model.n_shards)
+        score_frequent = partial(_score_frequent, head, model.layout)
         partly = materialize(texts.mapInArrow(score_frequent, from_arrow_schema(_PARTLY_SCORED)))
         pieces = partly.where("row IS NULL").select("shard", "piece")
         rare = (
             _by_shard(pieces.unionByName(model.shards, allowMissingColumns=True))
             .sortWithinPartitions("shard", F.isnull("tallies"))
-            .mapInArrow(partial(_score_rare, model.mixer), "row bigint, bits double")
+            .mapInArrow(partial(_score_rare, model.mixer), "row bigint, bits double, left_out_bits double")
             .groupBy("row")
-            .agg(F.expr("sum(bits) AS rare_bits"))
+            .agg(*[F.expr(f"sum({name}) AS rare_{name}") for name in _COSTS])
         )
+        totals = [f"{name} + coalesce(rare_{name}, 0) AS {name}" for name in _COSTS]
         return (
             partly.where("row IS NOT NULL")
             .join(rare, "row", "left")
-            .selectExpr(*DOC_KEY, "doc_id", "n_bytes", "bits + coalesce(rare_bits, 0) AS bits")
+            .selectExpr(*DOC_KEY, "doc_id", "n_bytes", *totals)
         )
 
     with releasing_shuffles(spark):
@@ -212,16 +226,16 @@ def _event_groups(
         yield rows, starts, events[:size]
 
 
-def _tally_events(n_shards: int, batches: Batches) -> Batches:
+def _tally_events(layout: Layout, batches: Batches) -> Batches:
     """A task's distinct events with their counts, handed on every million or two."""
     counted = tally([])
     texts = (text for batch in batches for text in batch["text"])
     for _, _, group in _event_groups(texts, _EVENTS_PER_SORT):
         if counted.size > _EVENTS_PER_SORT:
-            yield dealt(counted, n_shards)
+            yield dealt(counted, layout)
             counted = tally([])
         counted = tally([counted, np.stack(np.unique(group, return_counts=True))])
-    yield dealt(counted, n_shards)
+    yield dealt(counted, layout)
 
 
 def _packed_tallies(pieces: Iterable[np.ndarray]) -> bytes:
@@ -235,6 +249,63 @@ def _count_shard(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
     yield pa.record_batch({"shard": [key[0]], "tallies": [_packed_tallies(pieces)]})
 
 
+def _layout(texts: DataFrame) -> Layout:
+    """A trigram gets as many shards as its share of the distinct events would fill, if that is two.
+
+    So there are fewer hot trigrams than shards.
+    """
+
+    def count_trigrams(batches: Batches) -> Batches:
+        sample = (text for batch in batches for text in batch["text"])
+        for _, _, events in _event_groups(sample, _EVENTS_PER_SORT):
+            distinct, _ = np.unique(events, return_counts=True)
+            counted = np.unique(distinct & TRIGRAM_MASK, return_counts=True)
+            yield pa.record_batch(list(counted), ["trigram", "n"])
+
+    n_bytes = texts.selectExpr("coalesce(sum(octet_length(text) + 1L), 1)").first()[0]
+    n_shards = ceil(n_bytes / BYTES_PER_SHARD.of(texts))
+    sample = texts.sample(min(n_shards * _SAMPLED_BYTES_PER_SHARD / n_bytes, 1.0), seed=0)
+    counts = sample.mapInArrow(count_trigrams, "trigram bigint, n bigint").groupBy("trigram")
+    counts = materialize(counts.agg(F.expr("sum(n) AS n")))
+    n_own = F.round(F.col("n") / counts.selectExpr("sum(n)").scalar() * n_shards).cast("bigint")
+    hot = sorted(counts.select("trigram", n_own.alias("n")).where("n > 1").collect())
+    trigrams, sizes = np.array(hot, np.int64).reshape(-1, 2).T
+    return Layout(trigrams, np.cumsum([n_shards, *sizes]))
+
+
+def _counted_shards(texts: DataFrame, layout: Layout) -> DataFrame:
+    """Count the events by shard. A hot trigram's shards then pool their tallies of order 4."""
+
+    def contribute(batches: Batches) -> Batches:
+        for shard in (row for batch in batches for row in batch.to_struct_array()):
+            _, fourth_order, _ = unpack(shard["tallies"].as_py())
+            first = layout.siblings(shard["shard"].as_py())[0]
+            yield pa.record_batch({"shard": [first], "piece": [pack([fourth_order])]})
+
+    def pool(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        pieces = (next(unpack(piece.as_py())) for batch in batches for piece in batch["piece"])
+        pooled = pack([tally(pieces)])
+        for shard in layout.siblings(key[0].as_py()):
+            yield pa.record_batch({"shard": [shard], "piece": [pooled]})
+
+    def complete(batches: Batches) -> Batches:
+        for shard in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            *_, events = unpack(shard["tallies"] or _packed_tallies([]))
+            (pooled,) = unpack(shard["piece"])
+            tallies = pack([shortened(pooled, 3), pooled, events])
+            yield pa.record_batch({"shard": [shard["shard"]], "tallies": [tallies]})
+
+    pieces = _by_shard(texts.mapInArrow(partial(_tally_events, layout), _PIECES))
+    shards = materialize(pieces.groupBy("shard").applyInArrow(_count_shard, _SHARDS))
+    if not len(layout.hot):
+        return shards
+    is_hot = F.expr(f"shard >= {layout.starts[0]}")
+    parts = shards.where(is_hot)
+    pooled = parts.mapInArrow(contribute, _PIECES).groupBy("shard").applyInArrow(pool, _PIECES)
+    completed = pooled.join(parts.hint("merge"), "shard", "left").mapInArrow(complete, _SHARDS)
+    return shards.where(~is_hot).union(materialize(completed))
+
+
 def _each_shard(batches: Batches) -> Iterator[bytes]:
     return (shard.as_py() for batch in batches for shard in batch["tallies"])
 
@@ -280,16 +351,17 @@ def _frequent_costs(model: MixingModel) -> np.ndarray:
         for tallies in map(mixer.tallies, _each_shard(batches)):
             classes = _frequency_class(tallies[-1][1])
             events, classes = tallies[-1][0][classes >= least], classes[classes >= least]
-            columns = {"event": events, "cost": mixer.costs(events, tallies), "class": classes}
-            yield pa.record_batch(columns)
+            columns = [events, *mixer.costs(events, tallies), classes]
+            yield pa.record_batch(columns, [*_PRICED.names, "class"])
 
-    head = model.shards.mapInArrow(price, "event bigint, cost float, class smallint").toArrow()
+    schema = "event bigint, bits float, left_out_bits float, class smallint"
+    head = model.shards.mapInArrow(price, schema).toArrow()
     waiting, order = np.empty(len(head), _PRICED), head["class"].to_numpy().argsort(kind="stable")
     for name in _PRICED.names:
         waiting[name] = head[name].to_numpy()[order]
     del head, order
     pa.default_memory_pool().release_unused()
-    table = np.full((2, n_hashes), np.array((0, np.nan), _PRICED))
+    table = np.full((2, n_hashes), np.array((0, np.nan, np.nan), _PRICED))
     for entries in table:
         places = hashed(waiting["event"], model.table_bits - 1)
         entries[places] = waiting
@@ -297,36 +369,36 @@ def _frequent_costs(model: MixingModel) -> np.ndarray:
     return table
 
 
-def _known_costs(table: np.ndarray, events: np.ndarray) -> np.ndarray:
-    """Each event's cost in the table of ``_frequent_costs``, or NaN."""
+def _known_costs(table: np.ndarray, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each event's entry of ``_frequent_costs``, and the places of those with none, which cost 0."""
     places = hashed(events, table.shape[1].bit_length() - 1)
-    first = table[0].take(places)
-    missing = np.flatnonzero(first["event"] != events)
-    second, costs = table[1].take(places[missing]), first["cost"].astype(np.float64)
-    costs[missing] = np.where(second["event"] == events[missing], second["cost"], np.nan)
-    return costs
+    entries = table[0].take(places)
+    missing = np.flatnonzero((entries["event"] != events) | np.isnan(entries["bits"]))
+    entries[missing] = second = table[1].take(places[missing])
+    missing = missing[(second["event"] != events[missing]) | np.isnan(second["bits"])]
+    entries[missing] = 0
+    return entries, missing
 
 
-def _score_frequent(head: Broadcast, n_shards: int, batches: Batches) -> Batches:
+def _score_frequent(head: Broadcast, layout: Layout, batches: Batches) -> Batches:
     """Frequent events are summed where the text lies; the others go on with their ``row``."""
 
-    def widened(part: pa.RecordBatch) -> pa.RecordBatch:
+    def widened(part: pa.RecordBatch, **more: np.ndarray) -> pa.RecordBatch:
         nulls = {field.name: pa.nulls(len(part), field.type) for field in _PARTLY_SCORED}
-        return pa.record_batch(nulls | dict(zip(part.column_names, part.columns)))
+        return pa.record_batch(nulls | dict(zip(part.column_names, part.columns)) | more)
 
     for batch in filter(len, batches):
-        n_bytes, bits, rare = np.zeros(len(batch), np.int64), np.zeros(len(batch)), []
+        n_bytes, rare = np.zeros(len(batch), np.int64), []
+        sums = {name: np.zeros(len(batch)) for name in _COSTS}
         for rows, starts, events in _event_groups(batch["text"], _EVENTS_PER_LOOKUP):
-            costs = _known_costs(head.value, events)
-            missing = np.flatnonzero(np.isnan(costs))
-            costs[missing] = 0
+            costs, missing = _known_costs(head.value, events)
             owners = batch["row"].to_numpy()[rows][np.searchsorted(starts, missing, "right") - 1]
             rare.append(np.stack([events[missing], owners]))
-            np.add.at(bits, rows, np.add.reduceat(costs, starts))
+            for name, total in sums.items():
+                np.add.at(total, rows, np.add.reduceat(costs[name].astype(np.float64), starts))
             np.add.at(n_bytes, rows, np.diff(starts, append=len(events)))
-        scored = batch.drop_columns("text").append_column("n_bytes", n_bytes)
-        yield widened(scored.append_column("bits", bits))
-        yield from (widened(dealt(pairs, n_shards)) for pairs in gathered(rare))
+        yield widened(batch.drop_columns("text"), n_bytes=n_bytes, **sums)
+        yield from (widened(dealt(pairs, layout)) for pairs in gathered(rare))
 
 
 def _score_rare(mixer: Mixer, batches: Batches) -> Batches:
@@ -339,8 +411,9 @@ def _score_rare(mixer: Mixer, batches: Batches) -> Batches:
         for events, owners in gathered(pieces):
             events, which = np.unique(events, return_inverse=True)
             firsts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
-            bits = np.add.reduceat(mixer.costs(events, tallies)[which], firsts, dtype=np.float64)
-            yield pa.record_batch({"row": owners[firsts], "bits": bits})
+            costs = mixer.costs(events, tallies)
+            sums = [np.add.reduceat(cost[which], firsts, dtype=np.float64) for cost in costs]
+            yield pa.record_batch([owners[firsts], *sums], ["row", *_COSTS])
 
 
 def _learn(model: MixingModel, curvature: tuple, batch: tuple) -> tuple[MixingModel, tuple]:

@@ -1,17 +1,20 @@
 """The word baseline against counting, and context mixing by its laws and its held-out loss."""
 
+import random
 import re
 import zlib
 from collections import Counter
 from dataclasses import replace
-from math import log10
+from math import exp, floor, log, log2, log10
 
 import numpy as np
 import pytest
 from pytest import approx
 
+from corate.llm import context_mixing
+from corate.llm.batches import unpack
 from corate.llm.bit_predictors import code_lengths, text_events
-from corate.llm.context_mixing import fit_mixer, score_bits
+from corate.llm.context_mixing import BYTES_PER_SHARD, fit_mixer, score_bits
 from corate.llm.corpus import DOC_KEY, keyed
 from corate.llm.queries import language_model_scores
 from corate.llm.unigram import unigram_scores
@@ -40,6 +43,43 @@ def bits_of(model, text):
     return code_lengths(model.predict(events_of(text))).sum()
 
 
+def contexts_of(text):
+    """For each byte: its bits, its five contexts and the length of the word so far."""
+    spelt = b"\n" * 16 + " ".join(plain_words(text)).encode() + b"\n"
+    for place in range(16, len(spelt)):
+        word = re.split(rb"\s", spelt[place - 16 : place])[-1]
+        contexts = [spelt[place - order : place] for order in (1, 2, 3, 4)]
+        contexts.append(contexts[len(word)] if len(word) < 4 else word)
+        yield f"{spelt[place]:08b}", contexts, len(word)
+
+
+def nodes(text):
+    for bits, contexts, _ in contexts_of(text):
+        for kind, context in enumerate(contexts):
+            yield from ((kind, context, bits[: n + 1]) for n in range(8))
+
+
+def mixed_bit_by_bit(model, seen, text, left_out):
+    def confidence(pair):
+        return 5 * sum(min(pair) >= n for n in (1, 4)) + sum(max(pair) >= n for n in (1, 3, 12, 64))
+
+    total = 0
+    for bits, contexts, in_word in contexts_of(text):
+        for n, bit in enumerate(bits):
+            counts = [
+                [seen[kind, at, bits[:n] + b] - (left_out and b == bit) for b in "01"]
+                for kind, at in enumerate(contexts)
+            ]
+            gate = (min(in_word, 4) * 15 + confidence(counts[3])) * 15 + confidence(counts[4])
+            inputs = [log((ones + 0.15) / (zeros + 0.15)) for zeros, ones in counts] + [1]
+            mixed = sum(given * float(weight) for given, weight in zip(inputs, model.weights[:, gate]))
+            place = min(max(mixed, -12), 12) + 12
+            lower, upper = model.corrections[26 * int("1" + bits[:n], 2) + floor(place) :][:2]
+            refined = mixed + lower + place % 1 * (upper - lower)
+            total += log2(1 + exp(-refined if bit == "1" else refined))
+    return total
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_mixer(documents(spark, TRAINING + ODD_DOCS).coalesce(1), table_bits=18)
@@ -113,15 +153,6 @@ def test_the_model_does_not_depend_on_the_partitioning(strained, model):
 
 
 def test_every_context_reads_its_own_counts_and_no_others(model):
-    def nodes(text):
-        spelt = b"\n" * 16 + " ".join(plain_words(text)).encode() + b"\n"
-        for place in range(16, len(spelt)):
-            word = re.split(rb"\s", spelt[place - 16 : place])[-1]
-            contexts = [spelt[place - order : place] for order in (1, 2, 3, 4)]
-            contexts.append(contexts[len(word)] if len(word) < 4 else word)
-            for kind, context in enumerate(contexts):
-                yield from ((kind, context, f"{spelt[place]:08b}"[: n + 1]) for n in range(8))
-
     seen = Counter(node for _, text in TRAINING + ODD_DOCS for node in nodes(text))
     text = " ".join(prose(-3, 100)) + " the quick zebra, never seen: ÉCOLE 漢字"
     expected = [
@@ -145,6 +176,36 @@ def test_scores_depend_on_neither_the_shards_nor_the_broadcast_share(spark):
     assert scores(session, 14) == [(doc_id, approx(bits)) for doc_id, bits in scores(spark, 20)]
 
 
+def test_both_scores_are_those_of_a_plain_mixer(spark, model):
+    seen = Counter(node for _, text in TRAINING + ODD_DOCS for node in nodes(text))
+    found = score_bits(documents(spark, TRAINING[:3]), model).select("doc_id", "bits", "left_out_bits")
+    assert tuples(found) == [
+        (n, *[approx(mixed_bit_by_bit(model, seen, text, out), rel=1e-4) for out in (False, True)])
+        for n, text in TRAINING[:3]
+    ]
+
+
+def test_junk_that_was_trained_on_is_costly_once_left_out(spark):
+    junk = [(-1, "".join(random.Random(0).choices([chr(n) for n in range(33, 127)], k=2_000)))]
+    model = fit_mixer(documents(spark, TRAINING + junk), table_bits=14)
+    scored = score_bits(documents(spark, junk), model).first()
+    assert scored.left_out_bits / scored.n_bytes > 5 > scored.bits_per_byte
+
+
+def test_the_largest_shard_stays_level_in_unspaced_text_with_a_very_common_character(spark):
+    session, draw = spark.newSession(), random.Random(0)
+    session.conf.set(BYTES_PER_SHARD.key, "5000")
+    alphabet = ["的"] * 1_500 + [chr(0x4E00 + n) for n in range(3_000)]
+
+    def largest_shard(n_docs):
+        rows = [(n, "".join(draw.choices(alphabet, k=500))) for n in range(n_docs)]
+        texts = documents(session, rows).selectExpr("binary(text) AS text")
+        shards = context_mixing._counted_shards(texts, context_mixing._layout(texts)).collect()
+        return max(list(unpack(shard.tallies))[-1].shape[1] for shard in shards)
+
+    assert largest_shard(800) < 1.25 * largest_shard(400)
+
+
 def test_without_training_rows(spark):
     none, one = documents(spark, []), documents(spark, [(1, "abc")])
     untrained = fit_mixer(none, table_bits=14)
