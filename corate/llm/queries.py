@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, over a folder of tables.
 
 The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark``
-(item_id, text) and ``embeddings`` (vec_id, embedding), each in ``<name>.parquet``.
+(item_id, text) and ``embeddings`` (vec_id, embedding), each in ``<name>.parquet``. Two queries take
+a folder of files instead.
 """
 
 import os
@@ -20,14 +21,21 @@ from corate.llm.decontamination import contamination_report
 from corate.llm.exact_dedup import exact_duplicate_groups
 from corate.llm.inner_product import quantize, top_inner_products
 from corate.llm.line_dedup import dedup_lines
+from corate.llm.revisits import RESOLVED, resolve_revisits, with_payloads
 from corate.llm.sharding import assign_shards
 from corate.llm.simhash import near_duplicate_groups
+from corate.llm.token_files import count_tokens
 from corate.llm.toxicity import judge_toxicity
 from corate.llm.unigram import unigram_scores
+from corate.llm.warc import read_warc
+from corate.storage import materialize
 
 TOXICITY_FOLDS = 5
 LANGUAGE_MODEL_FOLDS = 10
 
+# The id that ends a document in the default vocabulary.
+END_OF_TEXT = 50_256
+
 
 def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     """The 50,257 byte-level tokens, from ``folder`` or the one that ``TOKENIZER_DIR`` names."""
@@ -48,6 +56,14 @@ def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+def restored_revisits(spark: SparkSession, warc_dir: str) -> DataFrame:
+    """Every "not modified" record of some WARC files; a resolved one with the page it stands for."""
+    records = materialize(read_warc(spark, warc_dir))
+    revisits = materialize(resolve_revisits(records))
+    unresolved = revisits.where(F.col("outcome") != RESOLVED)
+    return with_payloads(revisits, records).unionByName(unresolved, allowMissingColumns=True)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learnt without the labels of a held-out fifth.
 
@@ -92,11 +108,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by context mixing, and by word frequencies as a base.
 
-    Both models learn from all documents but a held-out tenth.
+    Both models learn from all documents but a held-out tenth. They know the others by heart, so filter
+    by ``unseen_bits_per_byte``, for which each byte of a training text is left out of the counts.
     """
     docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(LANGUAGE_MODEL_FOLDS)
     training = docs.where(~held_out)
     scored = score_bits(docs, fit_mixer(training)).join(unigram_scores(docs, training), DOC_KEY)
+    unseen_bits = F.when(held_out, F.col("bits")).otherwise(F.col("left_out_bits"))
     return scored.select(
         "doc_id",
         held_out.alias("held_out"),
@@ -107,6 +125,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("bits") * -log10(2)).alias("score"),
         "n_bytes",
         "bits_per_byte",
+        (unseen_bits / F.col("n_bytes")).alias("unseen_bits_per_byte"),
     )
 
 
@@ -131,6 +150,11 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flat_token_counts(spark: SparkSession, token_dir: str) -> DataFrame:
+    """The place and length of every document in some flat files of 16-bit token ids."""
+    return count_tokens(spark, token_dir, END_OF_TEXT)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the largest id with the very same text, and how many have that text."""
     return exact_duplicate_groups(read_table(spark, data_dir, "documents")).selectExpr(

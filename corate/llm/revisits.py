@@ -8,6 +8,9 @@ The join never moves payloads. It runs on ranges of (URL, time), so a URL with a
 records is spread over a third of the tasks.
 """
 
+import hashlib
+from base64 import b16encode, b32encode
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +45,13 @@ PROTECTED_HEADERS = (
     "content-type",
 )
 
+# How crawlers spell the digest of no bytes at all, in lower case and without padding.
+_EMPTY_DIGESTS = [
+    f"{name}:{encode(hashlib.new(name, usedforsecurity=False).digest()).decode()}".lower().rstrip("=")
+    for name in ("md5", "sha1", "sha256", "sha512")
+    for encode in (b16encode, b32encode)
+]
+
 _IS_FULL = "warc_type <=> 'response' AND status <=> 200 AND truncated IS NULL"
 _IS_NOT_MODIFIED = (
     "warc_type IN ('revisit', 'response') AND status = 304 "
@@ -56,14 +66,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     and headers. A full response has status 200 and is not truncated. It must be strictly earlier,
     and the greatest record id wins among those of one instant. Records without URL or date match
     nothing. The digest and the merged headers are given only if the ``outcome`` is ``RESOLVED``.
-    Null headers are none, and a repeated record is answered each time.
+    Null headers are none, and a repeated record is answered each time. Payloads, however long, and
+    other columns are never read. An empty table gives no rows.
     """
     captures = records.where(f"{_IS_FULL} OR {_IS_NOT_MODIFIED}").select(
         canonical_url(F.col("target_uri")).alias("url"),
         "warc_date",
         F.expr(_IS_FULL).alias("is_full"),
         "record_id",
-        "payload_digest",
+        _digest_of_the_page().alias("payload_digest"),
         F.expr("filter(coalesce(headers, array()), field -> field.name IS NOT NULL) AS headers"),
     )
     revisits = _with_latest_response(materialize(captures)).withColumn("outcome", _outcome())
@@ -94,6 +105,13 @@ def with_payloads(revisits: DataFrame, records: DataFrame) -> DataFrame:
     return joined.select(*resolved.columns, "payload")
 
 
+def _digest_of_the_page() -> Column:
+    """A 304 that is stored as a response has the digest of its own body, as do some revisits."""
+    is_of_nothing = F.rtrim(F.lower("payload_digest"), F.lit("=")).isin(_EMPTY_DIGESTS)
+    vouches = F.expr(_IS_FULL) | (F.col("warc_type") == "revisit") & ~is_of_nothing
+    return F.when(vouches, F.col("payload_digest"))
+
+
 def _with_latest_response(captures: DataFrame) -> DataFrame:
     """The revisits, each with the last ``response`` before it if that has the same URL."""
     order = ["url", "warc_date", "is_full", "record_id"]

@@ -1,7 +1,9 @@
 """Reading WARC files (ISO 28500), plain or gzipped, as one row for each record."""
 
+import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,9 +19,13 @@ RECORD_SCHEMA = (
     "headers array<struct<name: string, value: string>>, payload binary"
 )
 
+# A record that claims to be longer has a corrupt length, or would not fit into a row.
+MAX_RECORD_BYTES = 1 << 30
+
 _FRAME = pa.schema({"warc_head": pa.string(), "http_head": pa.string(), "payload": pa.binary()})
 _BYTES_PER_BATCH = 1 << 24
-_CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*([0-9]+)")
+_BYTES_AT_ONCE = 1 << 20
+_CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*0*([0-9]{1,20})")
 _HTTP_HEAD = re.compile(rb"(?s)HTTP/.*?(?:\r?\n\r?\n|\Z)")
 
 
@@ -28,7 +34,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is streamed by one task, through ``pyarrow.fs``. ``status`` and ``headers`` are those
     of the HTTP response in a record, if it has one. A field that is missing or malformed is null.
-    Lines between records are skipped, and a record that its file cuts short is ``truncated``.
+    Lines between records are skipped. A record is ``truncated`` if its file, or the readable part of
+    a damaged gzip file, ends within it. So is one that claims over ``MAX_RECORD_BYTES``: it gets no
+    payload, and reading goes on at the next record.
     """
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     frames = (
@@ -73,8 +81,9 @@ def _read_files(batches: Batches) -> Batches:
     frames, size = [], 0
     for uri in (uri for batch in batches for uri in batch["file"].to_pylist()):
         system, path = file_system(uri)
-        with system.open_input_stream(path, compression="detect") as stream:
-            for frame in _frames(io.BufferedReader(stream)):
+        is_gzip = path.endswith(".gz")
+        with system.open_input_stream(path, compression=None if is_gzip else "detect") as stream:
+            for frame in _frames(io.BufferedReader(_Unzipped(stream) if is_gzip else stream)):
                 frames.append(frame)
                 size += sum(map(len, frame.values()))
                 if size >= _BYTES_PER_BATCH:
@@ -83,16 +92,42 @@ def _read_files(batches: Batches) -> Batches:
     yield pa.RecordBatch.from_pylist(frames, _FRAME)
 
 
+class _Unzipped(io.RawIOBase):
+    """A gzip stream that ends where it is damaged. Errors of the file system still fail the task."""
+
+    def __init__(self, stream: pa.NativeFile):
+        self._source = gzip.GzipFile(fileobj=stream, mode="rb")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._source.readinto1(buffer)
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            self._source = io.BytesIO()
+            return 0
+
+
+def _read_up_to(stream: io.BufferedReader, length: int) -> bytes:
+    """Memory follows the bytes that are there, and not the length that is claimed."""
+    pieces = []
+    while length and (piece := stream.read(min(length, _BYTES_AT_ONCE))):
+        pieces.append(piece)
+        length -= len(piece)
+    return b"".join(pieces)
+
+
 def _frames(stream: io.BufferedReader) -> Iterator[dict[str, str | bytes]]:
-    for head in stream:
+    while head := stream.readline(_BYTES_AT_ONCE):
         if not head.startswith(b"WARC/"):
             continue
-        while (line := stream.readline()).strip():
+        while (line := stream.readline(max(_BYTES_AT_ONCE - len(head), 0))).strip():
             head += line
         declared = _CONTENT_LENGTH.search(head)
         length = int(declared[1]) if declared else 0
-        block = stream.read(length)
-        if len(block) < length:
+        block = _read_up_to(stream, length) if length <= MAX_RECORD_BYTES else b""
+        if len(block) < length or not line:
             head += b"\r\nWARC-Truncated: unspecified"
         http_head = found[0] if (found := _HTTP_HEAD.match(block)) else b""
         yield {

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from corate.llm.queries import restored_revisits
 from corate.llm.revisits import (
     MISMATCH,
     NO_RESPONSE,
@@ -153,6 +154,51 @@ def test_from_files_to_merged_headers_and_payloads(spark, tmp_path):
     ]
 
 
+def fetch(number, kind, digest, http, path="a"):
+    fields = [f"WARC-Type: {kind}", f"WARC-Record-ID: <{number}>", f"WARC-Payload-Digest: {digest}"]
+    place = [f"WARC-Date: 2024-01-0{number}T00:00:00Z", f"WARC-Target-URI: http://example.com/{path}"]
+    return warc_record(fields + place, http)
+
+
+def test_query_restores_a_very_long_page_whatever_digest_a_304_has_of_itself(spark, tmp_path):
+    page, unchanged = b"long " * 4_000_000, b'HTTP/1.1 304 Not Modified\r\nETag: "v"\r\n\r\n'
+    of_nothing = "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
+    crawl = [
+        fetch(1, "response", "sha1:PAGE", b'HTTP/1.1 200 OK\r\nETag: "v"\r\n\r\n' + page),
+        fetch(2, "response", of_nothing, unchanged),
+        fetch(3, "response", "other:OWN", unchanged),
+        fetch(4, "revisit", of_nothing, unchanged),
+        fetch(5, "revisit", "sha1:OTHER", unchanged),
+        fetch(6, "revisit", "sha1:PAGE", unchanged, path="b"),
+    ]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, crawl)))
+    found = restored_revisits(spark, str(tmp_path))
+    assert tuples(found.selectExpr("record_id", "outcome", "length(payload)")) == [
+        *[(f"<{n}>", RESOLVED, len(page)) for n in (2, 3, 4)],
+        ("<5>", MISMATCH, None),
+        ("<6>", NO_RESPONSE, None),
+    ]
+
+
+def test_a_damaged_file_gives_a_truncated_row_and_loses_no_earlier_one(spark, tmp_path):
+    def named(name, length=None):
+        return warc_record([f"WARC-Record-ID: {name}"], noise + b"\n", length)
+
+    # All these files are corrupted on purpose.
+    noise = random.Random(0).randbytes(3_000)
+    files = {
+        "cut.warc.gz": gzip.compress(named("a1")) + gzip.compress(named("a2"))[:1_500],
+        "cut whole.warc.gz": gzip.compress(named("b1") + named("b2", 9_000) + noise[::-1])[:-900],
+        "junk.warc.gz": gzip.compress(named("c1")) + b"no gzip",
+        "length.warc": named("d1") + named("d2", length=10**30) + named("d3"),
+        "head.warc": named("e1") + named("e2")[:34],
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    read = read_warc(spark, str(tmp_path)).selectExpr("record_id", "truncated IS NOT NULL")
+    assert tuples(read) == [(name, "2" in name) for name in "a1 a2 b1 b2 c1 d1 d2 d3 e1 e2".split()]
+
+
 def test_empty_table_and_records_of_nothing_but_nulls(spark):
     assert resolve_revisits(records(spark, [])).count() == 0
     assert resolve_revisits(records(spark, [{}])).count() == 0

@@ -1,9 +1,14 @@
 """The separator scan against the lengths that went into the files."""
 
+import os
+
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
+from corate.llm.queries import END_OF_TEXT, flat_token_counts
 from corate.llm.token_files import count_tokens
+from tests.llm.support import table_rows
 from tests.support import tuples
 
 
@@ -34,6 +39,14 @@ def test_documents_run_on_across_blocks(spark, tmp_path, token_bytes, separator,
     assert len({row[0] for row in found}) == 3
 
 
+def test_query_finds_the_lengths_of_the_encoded_sample(spark, sample_dir, tmp_path):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    encoded = [tokenizer.encode(text).ids for (text,) in table_rows(sample_dir, "documents", "text")]
+    np.concatenate([[*ids, END_OF_TEXT] for ids in encoded]).astype("<u2").tofile(tmp_path / "a.bin")
+    counts = flat_token_counts(spark, str(tmp_path)).select("ordinal", "n_tokens")
+    assert tuples(counts) == list(enumerate(map(len, encoded)))
+
+
 def test_empty_folder_and_a_separator_that_does_not_fit(spark, tmp_path):
     assert count_tokens(spark, str(tmp_path), 0).count() == 0
     with pytest.raises(ValueError, match="must fit"):
