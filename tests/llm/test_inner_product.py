@@ -6,7 +6,7 @@ import pytest
 from corate.llm import inner_product, queries_sql
 from corate.llm.inner_product import quantize, top_inner_products
 from corate.llm.queries import nearest_by_inner_product
-from tests.llm.support import run_sql
+from tests.llm.support import documents, run_sql, table_rows
 from tests.support import assert_same_table, frame, tuples
 
 VECTORS = "vec_id bigint, vector array<bigint>"
@@ -35,13 +35,20 @@ def test_query_matches_its_sql(spark, sample_dir):
     assert_same_table(nearest_by_inner_product(spark, sample_dir).toArrow(), expected)
 
 
+def test_query_matches_brute_force(spark, sample_dir):
+    rows = table_rows(sample_dir, "embeddings", "vec_id", "embedding")
+    rows = [(n, np.floor(64 * np.array(vector)).astype(int).tolist()) for n, vector in rows]
+    expected = brute_force([row for row in rows if row[0] % 20 == 0], rows, 20)
+    assert tuples(nearest_by_inner_product(spark, sample_dir)) == expected
+
+
 @pytest.mark.parametrize("n_numbers", [2, 16])
 def test_exact_over_several_waves_among_copies_zeros_and_opposites(strained, n_numbers):
     draw = np.random.default_rng(n_numbers)
     matrix = np.rint(draw.normal(5, 20, (600, n_numbers)) * draw.lognormal(0, 1, (600, 1)))
     matrix[::3], matrix[1:20:3], matrix[5] = matrix[0], 0, -np.abs(matrix[0])
     rows = list(enumerate(matrix.astype(int).tolist()))
-    queries, candidates = (frame(strained, part, VECTORS) for part in (rows[:90], rows))
+    queries, candidates = (documents(strained, part, VECTORS) for part in (rows[:90], rows))
     found = top_inner_products(queries, candidates, 7, bucket_rows=25, block_rows=20)
     assert tuples(found) == brute_force(rows[:90], rows, 7)
 

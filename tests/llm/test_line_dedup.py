@@ -1,6 +1,7 @@
 """Line removal against a dictionary of lines, and the upkeep of its sorted runs."""
 
 import random
+from hashlib import sha256
 
 import pytest
 
@@ -14,6 +15,7 @@ from tests.llm.support import (
     documents,
     nulls_first,
     run_sql,
+    table_rows,
     without_repeated_lines,
 )
 from tests.support import assert_same_table, frame, tuples
@@ -21,10 +23,14 @@ from tests.support import assert_same_table, frame, tuples
 HOLDERS = "line_hash binary, doc_id bigint"
 
 
-def test_query_matches_its_sql(spark, sample_dir):
+def test_query_matches_brute_force_and_its_sql(spark, sample_dir):
     expected = run_sql(sample_dir, queries_sql.REPEATED_LINE_REMOVAL)
     assert sum(expected["n_dropped"].to_pylist()) > 0
-    assert_same_table(repeated_line_removal(spark, sample_dir).toArrow(), expected)
+    result = repeated_line_removal(spark, sample_dir)
+    assert_same_table(result.toArrow(), expected)
+    plain = without_repeated_lines(table_rows(sample_dir, "documents", "doc_id", "text"))
+    digested = [(n, *counts, sha256(text.encode()).hexdigest()) for n, text, *counts in plain]
+    assert tuples(result) == sorted(digested)
 
 
 @pytest.mark.parametrize("n_batches", [1, 5])

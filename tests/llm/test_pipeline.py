@@ -17,20 +17,30 @@ def with_details(rows):
     return [(doc_id, text, None, "web", text and len(text) or None) for doc_id, text in rows]
 
 
+def write_tables(spark, folder, rows, labels, items):
+    tables = {
+        "documents": documents(spark, with_details(rows), DOCS),
+        "labels": frame(spark, labels, "doc_id long, toxic int"),
+        "benchmark": frame(spark, items, "item_id bigint, text string"),
+    }
+    for name, table in tables.items():
+        table.coalesce(2).write.parquet(str(folder / f"{name}.parquet"))
+
+
+def test_empty_tables(spark, tmp_path):
+    write_tables(spark, tmp_path, [], [], [])
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
 def test_each_stage_removes_its_own_kind_and_clean_documents_stay(spark, tmp_path):
     clean = {n: " ".join(prose(n, 50)) for n in range(150)}
+    clean[160] = " ".join(f"n{n % 5_003}" for n in range(100_000))
     toxic = [(n, " ".join(prose(n, 40)) + " zorble w1 grumph") for n in range(200, 260)]
     footed = {n: f"{clean[n]}\n{FOOTER}" for n in (10, 11, 12)}
     copies = [(300, clean[20].upper().replace(" ", "  ")), (301, clean[21])]
     leaked = [(302, f"{' '.join(prose(302, 60))} {QUESTION.upper()} w1 w2")]
     rows = [*(clean | footed).items(), *toxic, *copies, *leaked, *ODD_DOCS]
-    tables = {
-        "documents": documents(spark, with_details(rows), DOCS),
-        "labels": frame(spark, [(n, n // 200) for n in range(50, 240)], "doc_id long, toxic int"),
-        "benchmark": frame(spark, [(1, QUESTION)], "item_id bigint, text string"),
-    }
-    for name, table in tables.items():
-        table.coalesce(2).write.parquet(str(tmp_path / f"{name}.parquet"))
+    write_tables(spark, tmp_path, rows, [(n, n // 200) for n in range(50, 240) if n != 160], [(1, QUESTION)])
 
     kept = {*(clean | {12: footed[12]}).items(), *ODD_DOCS} - set(ODD_DOCS[1:3])
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
