@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, encode.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``, further ones included, whatever their names. Every stage
+reads whole texts, takes a null text as an empty one, and turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,19 @@ from corate.storage import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose toxicity reaches the threshold of their language."""
+    """Drop the documents whose toxicity reaches the threshold of their language.
+
+    A null language takes the pooled threshold. An empty text is scored too, and repeated rows stay
+    or go together.
+    """
     return drop_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take widely repeated lines out of the texts, and correct ``n_chars``. All documents stay."""
+    """Take widely repeated lines out of the texts, and correct ``n_chars``. All documents stay.
+
+    A null or empty text stays as it is, and a repeated row counts as one holder of its lines.
+    """
     recounted = F.col("row").withField("n_chars", F.length("row.text").cast("bigint"))
     unchanged = F.col("row").withField("n_chars", F.col("row.n_chars").cast("bigint"))
     row = F.when(F.col("n_dropped") > 0, recounted).otherwise(unchanged)
@@ -31,17 +39,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts without words form one group. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat a benchmark item."""
+    """Drop the documents that repeat a benchmark item.
+
+    Texts without words stay, and repeated rows stay or go together. An item of under five words
+    removes only a document that says nothing else.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, token_ids, n_tokens, text), where the text is decoded from the ids."""
+    """(doc_id, token_ids, n_tokens, text), where the text is decoded from the ids.
+
+    A null or empty text has no tokens, and each repeated row is encoded.
+    """
     vocabulary = default_vocabulary()
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     return decoded.selectExpr("doc_id", "ids AS token_ids", "bigint(size(ids)) AS n_tokens", "text")
