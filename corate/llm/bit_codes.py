@@ -67,7 +67,8 @@ def encode_queries(vectors: np.ndarray, rotation: np.ndarray, n_codes: int) -> Q
         turns.append(turns[-1] @ rotation)
     rotated, top = np.array(turns[1:]), 2**_QUERY_PLANES - 1
     steps = np.abs(rotated).max(axis=(0, 2))[:, None] * 2 / (top + 1)
-    levels = np.rint(rotated / np.where(steps > 0, steps, 1) + top / 2).clip(0, top).astype(np.uint8)
+    scaled = rotated / np.where(steps > 0, steps, 1)
+    levels = np.rint(scaled + top / 2).clip(0, top).astype(np.uint8)
     errors = np.abs(rotated - (levels - top / 2) * steps).sum(axis=2)
     planes = [[_words(code >> n & 1) for n in reversed(range(_QUERY_PLANES))] for code in levels]
     return QueryCodes(np.array(planes), steps[:, 0], errors, np.linalg.norm(turns[0], axis=1))

@@ -10,7 +10,7 @@ FILTER_BITS = Setting("spark.corate.llm.filterBits", 20)
 
 
 def probably_among(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
-    """All rows whose 64-bit hash, the expression ``hashed``, occurs in ``wanted``, and some more."""
+    """The rows whose 64-bit value of ``hashed`` occurs in ``wanted``, and a few more."""
     slot = f"shiftrightunsigned({hashed}, {64 - FILTER_BITS.of(rows)})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (0, 6, 12))
     known = wanted.groupBy(F.expr(f"{slot} AS _slot")).agg(F.expr(f"bit_or({bits}) AS _bits"))

@@ -5,8 +5,8 @@ three longest contexts. The two shortest span the shards, but the alphabet bound
 Three very common bytes get shards of their own, over which their events are spread by the word so
 far. Each of those has a copy of their orders 3 and 4, which the alphabet bounds too.
 
-A *tally* is a (2 x n) array: distinct keys in ascending order, and how often each was seen. A key is
-the part of an event that a context sees, with the byte that followed.
+A *tally* is a (2 x n) array: distinct keys in ascending order, and how often each was seen. A key
+is the part of an event that a context sees, with the byte that followed.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -58,7 +58,7 @@ def shortened(longer: np.ndarray, order: int) -> np.ndarray:
 
 
 class Layout(NamedTuple):
-    """The shards below ``starts[0]`` are common. The n-th ``hot`` trigram's begin at ``starts[n]``."""
+    """The n-th ``hot`` trigram's shards begin at ``starts[n]``. All lower ones are common."""
 
     hot: np.ndarray
     starts: np.ndarray
@@ -66,8 +66,9 @@ class Layout(NamedTuple):
     def shard_of(self, events: np.ndarray) -> np.ndarray:
         trigrams = events & TRIGRAM_MASK
         shards = hashed(trigrams, 32) % self.starts[0]
-        spread = np.flatnonzero(np.append(self.hot, -1)[self.hot.searchsorted(trigrams)] == trigrams)
-        n = self.hot.searchsorted(trigrams[spread])
+        places = self.hot.searchsorted(trigrams)
+        spread = np.flatnonzero(np.append(self.hot, -1)[places] == trigrams)
+        n = places[spread]
         shards[spread] = self.starts[n] + hashed(events[spread] >> 8, 32) % np.diff(self.starts)[n]
         return shards.astype(np.min_scalar_type(self.starts[-1]))
 

@@ -73,6 +73,7 @@ _DAMPING, _MAX_STEP, _MEMORY = 20.0, 0.4, 0.5
 # An event has two costs: by the counts as they are, and with one occurrence of it left out.
 _COSTS = ["bits", "left_out_bits"]
 _PRICED = np.dtype([("event", np.int64), *[(name, np.float32) for name in _COSTS]])
+_RARE_COSTS = "row bigint, bits double, left_out_bits double"
 _SHARDS, _PIECES = "shard bigint, tallies binary", "shard bigint, piece binary"
 
 # A row is either a document with the cost of its frequent events, or a piece of the other events.
@@ -166,8 +167,8 @@ def score_bits(docs: DataFrame, model: MixingModel) -> DataFrame:
     What is coded is the text's words in ASCII lower case with single spaces, and then an end mark.
     A null or empty text is thus one byte. Each row is scored alone, whatever its id.
 
-    The model knows its training texts by heart, junk included. Judge those by ``left_out_bits``, for
-    which each byte is first taken out of the counts, as it was when the mixer learnt.
+    The model knows its training texts by heart, junk included. Judge those by ``left_out_bits``,
+    for which each byte is first taken out of the counts, as it was when the mixer learnt.
     """
     spark = docs.sparkSession
     head = spark.sparkContext.broadcast(_frequent_costs(model))
@@ -180,7 +181,7 @@ def score_bits(docs: DataFrame, model: MixingModel) -> DataFrame:
         rare = (
             _by_shard(pieces.unionByName(model.shards, allowMissingColumns=True))
             .sortWithinPartitions("shard", F.isnull("tallies"))
-            .mapInArrow(partial(_score_rare, model.mixer), "row bigint, bits double, left_out_bits double")
+            .mapInArrow(partial(_score_rare, model.mixer), _RARE_COSTS)
             .groupBy("row")
             .agg(*[F.expr(f"sum({name}) AS rare_{name}") for name in _COSTS])
         )
@@ -370,7 +371,7 @@ def _frequent_costs(model: MixingModel) -> np.ndarray:
 
 
 def _known_costs(table: np.ndarray, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each event's entry of ``_frequent_costs``, and the places of those with none, which cost 0."""
+    """Each event's entry of ``_frequent_costs``, or zeros, and the places of those without one."""
     places = hashed(events, table.shape[1].bit_length() - 1)
     entries = table[0].take(places)
     missing = np.flatnonzero((entries["event"] != events) | np.isnan(entries["bits"]))
@@ -402,7 +403,7 @@ def _score_frequent(head: Broadcast, layout: Layout, batches: Batches) -> Batche
 
 
 def _score_rare(mixer: Mixer, batches: Batches) -> Batches:
-    """(row, bits) from a stream in which a shard's tallies, if any, come before its pieces."""
+    """Each row's costs, from a stream in which a shard's tallies, if any, come before its pieces."""
     rows = (row for part in batches for row in zip(part["shard"], part["tallies"], part["piece"]))
     for _, shard in groupby(rows, key=lambda row: row[0].as_py()):
         first = next(shard)

@@ -62,7 +62,7 @@ def repair_conversations(turns: DataFrame, piece_rows: int = 128) -> DataFrame:
 
 
 def repaired_turns(pieces: DataFrame) -> DataFrame:
-    """(conv_id, piece, position, role, text, edit, source_turn), to be read by piece and position."""
+    """(conv_id, piece, position, role, text, edit, source_turn); read by piece and position."""
     placed = pieces.selectExpr("conv_id", "piece", "posexplode(turns) AS (position, repaired)")
     return placed.select("conv_id", "piece", "position", "repaired.*")
 
@@ -70,10 +70,10 @@ def repaired_turns(pieces: DataFrame) -> DataFrame:
 def repair_report(pieces: DataFrame) -> DataFrame:
     """One row per conversation: conv_id, the ``COUNTS``, audit and repaired_sha256.
 
-    ``gaps`` counts the turn numbers that are missing between the lowest and the highest, and is null
-    if that does not fit 64 bits. ``illegal`` counts the neighbours whose roles may not follow each
-    other. The digest is that of the lines ``role:text``. SHA-256 cannot be split, so the pieces of
-    a long conversation stream through one task for it.
+    ``gaps`` counts the turn numbers that are missing between the lowest and the highest, and is
+    null if that does not fit 64 bits. ``illegal`` counts the neighbours whose roles may not follow
+    each other. The digest is that of the lines ``role:text``. SHA-256 cannot be split, so the
+    pieces of a long conversation stream through one task for it.
     """
     lines = F.expr("array_join(transform(turns, t -> t.role || ':' || t.text), '\\n')")
     streamed = (
@@ -203,6 +203,7 @@ def _applied(pieces: DataFrame) -> DataFrame:
                       IF(edit = 'I', '', {source}.text) AS text,
                       edit AS edit,
                       IF(edit = 'I', NULL, {source}.turn) AS source_turn)"""
+    edits = f"transform(split(move.audit, ''), (edit, n) -> {turn})"
     faults = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
     return pieces.selectExpr(
         "conv_id",
@@ -213,7 +214,7 @@ def _applied(pieces: DataFrame) -> DataFrame:
         f"size(filter({neighbors}, pair -> pair NOT IN ('su', 'ua', 'au'))) AS illegal",
         "move.cost",
         "move.audit",
-        f"filter(transform(split(move.audit, ''), (edit, n) -> {turn}), t -> t.edit != 'D') AS turns",
+        f"filter({edits}, t -> t.edit != 'D') AS turns",
     )
 
 

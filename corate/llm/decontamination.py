@@ -7,12 +7,12 @@
 2. A multi-index (Norouzi et al., 2012) finds every item of the window's size whose fingerprint is
    within ``radius`` bits: one of m blocks must differ in at most radius / m bits, and the index
    lists each block of an item with all such variants.
-3. The weighted Jaccard similarity of the shingles decides. A shingle weighs as many words as it adds
-   to the one before it, so a changed word costs one word and not all five shingles that hold it.
-   Repeats count only as often as the item has them.
+3. The weighted Jaccard similarity of the shingles decides. A shingle weighs as many words as it
+   adds to the one before it, so a changed word costs one word and not all five shingles that hold
+   it. Repeats count only as often as the item has them.
 
-A text that is too short for a shingle is one by itself. So an item like "Yes" matches a document that
-says just that, and not every one that has the word.
+A text that is too short for a shingle is one by itself. So an item like "Yes" matches a document
+that says just that, and not every one that has the word.
 
 Words are runs of letters and digits in lower case, so layout and punctuation hide nothing. In
 scripts without spaces they are single characters.
@@ -24,6 +24,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.functions.structure import computed_once
 from corate.llm.bloom import probably_among
 from corate.llm.corpus import DOC_KEY, keyed, letter_words, without
 from corate.llm.hamming import bit_blocks
@@ -70,8 +71,9 @@ def benchmark_matches(
 
     ``benchmark`` has ``item_id`` and ``text``. Words count from 0, and the earlier window wins a
     tie. A document that is shorter than an item is compared whole. Texts of any length are searched
-    to their end, and a null text or one without words matches nothing, nor does an empty table. Null
-    ids are carried like others, repeated rows are reported once, and other columns are ignored.
+    to their end, and a null text or one without words matches nothing, nor does an empty table.
+    Null ids are carried like others, repeated rows are reported once, and other columns are
+    ignored.
     """
     items = materialize(_items(benchmark, settings))
     # Items of n different sizes hold n^2 / 2 words or more, so the sizes are few.
@@ -88,8 +90,6 @@ def benchmark_matches(
             "slice(hits, start + 1, n_hits) AS hits",
         )
     )
-    foreign = "array_except(hits.shingle, shingles)"
-    own = f"transform(array({foreign}), others -> filter(hits, h -> !array_contains(others, h.shingle)))"
     times_found = "size(hits) - size(array_remove(hits.shingle, r.shingle))"
     n_shared = (
         "aggregate(repeats, bigint(size(array_distinct(hits.shingle))), "
@@ -97,7 +97,8 @@ def benchmark_matches(
     )
     similar = (
         lookup_join(compared, items, ["item"])
-        .withColumn("hits", F.expr(f"explode({own})"))
+        .select("*", computed_once({"others": F.array_except("hits.shingle", "shingles")}))
+        .withColumn("hits", F.expr("filter(hits, hit -> NOT array_contains(others, hit.shingle))"))
         .withColumn("common", F.expr(f"try_divide({_covered(settings)} * {n_shared}, size(hits))"))
         .withColumn("similarity", F.expr(_similarity("coalesce(common, 0)", "size", settings)))
     )
@@ -153,10 +154,11 @@ def decontaminate(
 def _shingles(texts: DataFrame, width: int) -> DataFrame:
     """One row for each ``position`` in a text, with its hashed ``shingle`` and their number."""
     words = ", ".join(f"get(words, position + {place})" for place in range(width))
+    positions = "IF(size(words) > 0, sequence(0, doc_size - 1), NULL)"
     return (
         texts.withColumn("words", letter_words("text"))
         .withColumn("doc_size", F.expr(f"greatest(array_size(words) - {width - 1}, 1)"))
-        .selectExpr("*", "explode(IF(size(words) > 0, sequence(0, doc_size - 1), NULL)) AS position")
+        .withColumn("position", F.expr(f"explode({positions})"))
         .withColumn("shingle", F.expr(f"xxhash64({words})"))
         .drop("text", "words")
     )
@@ -181,7 +183,8 @@ def _with_short_items(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
     phrases = materialize(probably_among(phrases, items, "xxhash64(phrase)").distinct())
     sides = phrases, items.groupBy("phrase").count()
     sides = (side.withColumn("phrase", F.array_join("phrase", " ")) for side in sides)
-    counts = lookup_join(*sides, ["phrase"]).groupBy(*DOC_KEY).agg(F.sum("count").alias("n_short_items"))
+    mentions = lookup_join(*sides, ["phrase"])
+    counts = mentions.groupBy(*DOC_KEY).agg(F.sum("count").alias("n_short_items"))
     return docs.join(counts, DOC_KEY, "left").fillna(0, ["n_short_items"])
 
 
@@ -228,7 +231,9 @@ def _added_words(n: str, settings: MatchSettings) -> str:
 
 
 def _covered(settings: MatchSettings) -> str:
-    return f"aggregate(transform(hits, (h, n) -> {_added_words('n', settings)}), 0, (a, b) -> a + b)"
+    """The weight of all ``hits``, which is the number of words that they cover."""
+    weights = f"transform(hits, (hit, n) -> {_added_words('n', settings)})"
+    return f"aggregate({weights}, 0, (total, weight) -> total + weight)"
 
 
 def _similarity(n_words: str, size: str, settings: MatchSettings) -> str:
@@ -274,7 +279,8 @@ def _windows(passages: DataFrame, sizes: list[int], settings: MatchSettings) ->
     """(passage, start, n_hits, size, fingerprint) of the windows that could match an item.
 
     A window loses no hit by sliding right until it starts with one, so only those are listed. Its
-    votes and its words are differences of running sums. ``seen`` counts the hits up to each position.
+    votes and its words are differences of running sums. ``seen`` counts the hits up to each
+    position.
     """
     so_far = f"OVER (PARTITION BY {', '.join(_PASSAGE)} ORDER BY position ROWS UNBOUNDED PRECEDING)"
     no_votes = f"struct({', '.join(f'0L AS lane{lane}' for lane in _LANES)})"

@@ -89,7 +89,8 @@ def _probe(probes: pa.Table, shard: pa.Table) -> pa.Table:
     if len(probes) and len(shard):
         digests = _words(probes["digest"])
         stored = np.frombuffer(shard["digests"][0].as_py(), np.uint64).reshape(len(winners), -1)
-        slots = PerfectHash(shard["level_sizes"][0].as_py(), shard["bits"][0].as_py()).slots(digests)
+        function = PerfectHash(*[shard[name][0].as_py() for name in PerfectHash._fields])
+        slots = function.slots(digests)
         slots[(stored[slots] != digests).any(axis=1)] = -1
     held = winners.take(pa.array(slots, mask=slots < 0))
     return probes.drop_columns(["shard", "part"]).append_column("held", held)

@@ -1,9 +1,9 @@
 """The cheapest edits that make a piece of a conversation alternate, by branch and bound.
 
 A repaired conversation is empty, or has an optional system turn and then pairs of a user and an
-assistant turn. Its *state* so far is the initial of its last role. The search runs through *layers*,
-one for each row, and picks one move in each. An *audit* spells the moves with the letters of Delete,
-Insert, Keep and Rerole. Of two equally cheap audits, the first in ASCII order wins.
+assistant turn. Its *state* so far is the initial of its last role. The search runs through
+*layers*, one for each row, and picks one move in each. An *audit* spells the moves with the letters
+of Delete, Insert, Keep and Rerole. Of two equally cheap audits, the first in ASCII order wins.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -104,8 +104,8 @@ def _suffix_bounds(rows: Sequence[tuple[str, str]]) -> Bounds:
             unpaired, may_open = unpaired + 1, may_open or initial == SYSTEM
             edits = dict.fromkeys(_STATES, unpaired)
         certain += TRUNCATED_COST * (fault == TRUNCATED)
-        spared = {START: int(may_open)}
-        bounds.append({s: certain + _CHEAPEST_EDIT * (n - spared.get(s, 0)) for s, n in edits.items()})
+        needed = edits | {START: edits[START] - may_open}
+        bounds.append({state: certain + _CHEAPEST_EDIT * n for state, n in needed.items()})
     return bounds[::-1]
 
 
@@ -124,8 +124,8 @@ def _cheapest(layers: list[Layer], bounds: Bounds, entry: str, usable: str) -> l
     """The best move through all layers by way of the ``usable`` states; none if there is no way.
 
     The incumbent starts as a cost to beat, which is raised until some audit does. Prefixes leave
-    the stack in ASCII order, so one that reaches a node no cheaper than an earlier one is dominated.
-    When the stack is empty, the incumbent is proved to be the best.
+    the stack in ASCII order, so one that reaches a node no cheaper than an earlier one is
+    dominated. When the stack is empty, the incumbent is proved to be the best.
     """
     slack = _CHEAPEST_EDIT
     while True:

@@ -54,7 +54,7 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def kept_documents(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, given their ``exact_duplicate_groups`` or ``find_repeats``."""
+    """The rows that stay, given their ``exact_duplicate_groups`` or ``find_repeats``."""
     once = whole_rows(docs).dropDuplicates(DOC_KEY)
     return once.join(groups.where("kept"), DOC_KEY, "left_semi").select("row.*")
 
@@ -118,7 +118,8 @@ def _refuted(rows: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _regrouped(rows: DataFrame, refuted: DataFrame) -> DataFrame:
     by_text = refuted.groupBy("checksum", "text").agg(F.expr(f"max({_OWN}) AS true_winner"))
-    corrections = lookup_join(refuted, by_text, ["checksum", "text"]).select(*DOC_KEY, "true_winner")
+    corrections = lookup_join(refuted, by_text, ["checksum", "text"])
+    corrections = corrections.select(*DOC_KEY, "true_winner")
     corrected = {
         "winner": F.coalesce("true_winner", "winner"),
         "in_history": F.expr("in_history AND true_winner IS NULL"),

@@ -75,16 +75,16 @@ def mine_hard_negatives(
     the first rows of other labels within its band, so a positive with a score below 0 has none.
 
     A row takes no part if its id, label, vector or a component is null, and an empty table gives no
-    rows. A shorter vector counts as padded with zeros. A repeated candidate takes a place each time.
-    A repeated anchor id is searched once, with its greatest label and vector. The search fails if a
-    score that it needs does not fit 64 bits.
+    rows. A shorter vector counts as padded with zeros. A repeated candidate takes a place each
+    time. A repeated anchor id is searched once, with its greatest label and vector. The search
+    fails if a score that it needs does not fit 64 bits.
     """
     index = _CodeIndex(materialize(_usable(vectors)), settings)
     anchors = _usable(anchors).groupBy("id").agg(F.expr("max(struct(label, vector)) AS one"))
     anchors = materialize(anchors.select("id", "one.*"))
     search = partial(index.best_in_bands, n_anchors=anchors.count())
 
-    any_score = anchors.selectExpr("*", f"array({_LOWEST}L) AS lows", f"array({_HIGHEST}L) AS highs")
+    any_score = anchors.withColumns({"lows": F.lit([_LOWEST]), "highs": F.lit([_HIGHEST])})
     share = "CAST(score AS decimal(19)) * {} * 0.01".format
     positives = materialize(
         search(any_score, settings.n_positives, same_label=True).selectExpr(
@@ -193,7 +193,7 @@ def _search_tiles(rotation: Broadcast, k: int, same_label: bool, batches: Batche
     for batch in batches:
         for anchors, candidates in zip(batch["anchors"], batch["candidates"]):
             tile = _Tile(anchors.as_py(), candidates.as_py(), rotation.value)
-            yield pa.record_batch(tile.best(k, same_label), ["anchor_id", "band", "vec_id", "score"])
+            yield tile.best(k, same_label)
 
 
 class _Tile:
@@ -208,16 +208,18 @@ class _Tile:
         n_codes = len(self._codes.signs)
         self._queries = bit_codes.encode_queries(self._anchors.matrix, rotation, n_codes)
 
-    def best(self, k: int, same_label: bool) -> list[np.ndarray]:
-        found = [np.empty((4, 0), np.int64)]
+    def best(self, k: int, same_label: bool) -> pa.RecordBatch:
+        no_hits = np.empty((4, 0), np.int64)
+        found = [no_hits]
         for anchors, rows in self._meetings(same_label):
             for few in _cut(anchors, _ANCHORS_AT_ONCE):
-                best = found[0]
+                best = no_hits
                 for some in _cut(rows, _ROWS_AT_ONCE):
                     best = self._keep_best(np.hstack([best, self._hits(few, some, same_label)]), k)
                 found.append(best)
-        anchor, *rest = np.hstack(found)
-        return [self._anchors.ids[anchor], *rest]
+        anchor, band, ids, scores = np.hstack(found)
+        columns = [self._anchors.ids[anchor], band, ids, scores]
+        return pa.record_batch(columns, ["anchor_id", "band", "vec_id", "score"])
 
     def _meetings(self, same_label: bool) -> Iterator[list[range]]:
         sides = self._anchors.labels, self._rows.labels
@@ -225,7 +227,7 @@ class _Tile:
             yield [range(len(side)) for side in sides]
             return
         for label in np.intersect1d(*sides):
-            yield [range(side.searchsorted(label), side.searchsorted(label, "right")) for side in sides]
+            yield [range(s.searchsorted(label), s.searchsorted(label, "right")) for s in sides]
 
     def _hits(self, few: slice, some: slice, same_label: bool) -> np.ndarray:
         anchors, rows, lows, highs = self._anchors, self._rows, self._lows[few], self._highs[few]
@@ -242,7 +244,7 @@ class _Tile:
             survives &= anchors.labels[few, None] != rows.labels[some]
         anchor, row = np.nonzero(survives)
         scores = _products(anchors.matrix[few][anchor], rows.matrix[some][row], may_overflow)
-        hit, band = np.nonzero((lows[anchor] <= scores[:, None]) & (scores[:, None] <= highs[anchor]))
+        band, hit = np.nonzero((lows[anchor].T <= scores) & (scores <= highs[anchor].T))
         return np.array([few.start + anchor[hit], band, rows.ids[some][row[hit]], scores[hit]])
 
     def _keep_best(self, hits: np.ndarray, k: int) -> np.ndarray:

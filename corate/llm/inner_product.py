@@ -68,8 +68,8 @@ def top_inner_products(
     never finds its own id. A shorter vector counts as padded with zeros. A row takes no part if its
     id, its vector or a component is null. A repeated candidate takes a place each time. A repeated
     query id is searched once, with its greatest vector. The search fails if a score that belongs in
-    the result does not fit 64 bits, whose two lowest values are reserved. Other columns are ignored,
-    and an empty table gives no rows.
+    the result does not fit 64 bits, whose two lowest values are reserved. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if min(k, bucket_rows, block_rows) < 1:
         raise ValueError("k, bucket_rows and block_rows must be positive")

@@ -57,7 +57,7 @@ def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restored_revisits(spark: SparkSession, warc_dir: str) -> DataFrame:
-    """Every "not modified" record of some WARC files; a resolved one with the page it stands for."""
+    """Every "not modified" record of some WARC files; each resolved one with its page."""
     records = materialize(read_warc(spark, warc_dir))
     revisits = materialize(resolve_revisits(records))
     unresolved = revisits.where(F.col("outcome") != RESOLVED)
@@ -108,8 +108,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by context mixing, and by word frequencies as a base.
 
-    Both models learn from all documents but a held-out tenth. They know the others by heart, so filter
-    by ``unseen_bits_per_byte``, for which each byte of a training text is left out of the counts.
+    Both models learn from all documents but a held-out tenth. They know the others by heart, so
+    filter by ``unseen_bits_per_byte``, for which each byte of a training text is left out of the
+    counts.
     """
     docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(LANGUAGE_MODEL_FOLDS)
     training = docs.where(~held_out)

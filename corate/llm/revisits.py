@@ -47,8 +47,9 @@ PROTECTED_HEADERS = (
 
 # How crawlers spell the digest of no bytes at all, in lower case and without padding.
 _EMPTY_DIGESTS = [
-    f"{name}:{encode(hashlib.new(name, usedforsecurity=False).digest()).decode()}".lower().rstrip("=")
+    f"{name}:{encode(digest).decode().lower().rstrip('=')}"
     for name in ("md5", "sha1", "sha256", "sha512")
+    for digest in [hashlib.new(name, usedforsecurity=False).digest()]
     for encode in (b16encode, b32encode)
 ]
 

@@ -34,9 +34,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is streamed by one task, through ``pyarrow.fs``. ``status`` and ``headers`` are those
     of the HTTP response in a record, if it has one. A field that is missing or malformed is null.
-    Lines between records are skipped. A record is ``truncated`` if its file, or the readable part of
-    a damaged gzip file, ends within it. So is one that claims over ``MAX_RECORD_BYTES``: it gets no
-    payload, and reading goes on at the next record.
+    Lines between records are skipped. A record is ``truncated`` if its file, or the readable part
+    of a damaged gzip file, ends within it. So is one that claims over ``MAX_RECORD_BYTES``: it gets
+    no payload, and reading goes on at the next record.
     """
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     frames = (
@@ -93,7 +93,7 @@ def _read_files(batches: Batches) -> Batches:
 
 
 class _Unzipped(io.RawIOBase):
-    """A gzip stream that ends where it is damaged. Errors of the file system still fail the task."""
+    """A gzip stream that ends where it is damaged. Errors of the file system are raised."""
 
     def __init__(self, stream: pa.NativeFile):
         self._source = gzip.GzipFile(fileobj=stream, mode="rb")

@@ -65,7 +65,8 @@ def plain_report(rows):
         said, faults = [turn[1:] for turn in nulls_first(turns)], ""
         for n, (role, text) in enumerate(said):
             last = text.rstrip(" \t\n\v\f\r")[-1:]
-            faults += "b" if not last else "d" if (role, text) in said[:n] else "-t"[last not in ".!?"]
+            has = {"b": not last, "d": (role, text) in said[:n], "t": last not in ".!?", "-": True}
+            faults += next(filter(has.get, has))
         numbers = {turn[0] for turn in turns} - {None}
         gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
         illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in pairwise(said))

@@ -72,7 +72,7 @@ def mixed_bit_by_bit(model, seen, text, left_out):
             ]
             gate = (min(in_word, 4) * 15 + confidence(counts[3])) * 15 + confidence(counts[4])
             inputs = [log((ones + 0.15) / (zeros + 0.15)) for zeros, ones in counts] + [1]
-            mixed = sum(given * float(weight) for given, weight in zip(inputs, model.weights[:, gate]))
+            mixed = sum(x * float(weight) for x, weight in zip(inputs, model.weights[:, gate]))
             place = min(max(mixed, -12), 12) + 12
             lower, upper = model.corrections[26 * int("1" + bits[:n], 2) + floor(place) :][:2]
             refined = mixed + lower + place % 1 * (upper - lower)
@@ -178,8 +178,8 @@ def test_scores_depend_on_neither_the_shards_nor_the_broadcast_share(spark):
 
 def test_both_scores_are_those_of_a_plain_mixer(spark, model):
     seen = Counter(node for _, text in TRAINING + ODD_DOCS for node in nodes(text))
-    found = score_bits(documents(spark, TRAINING[:3]), model).select("doc_id", "bits", "left_out_bits")
-    assert tuples(found) == [
+    found = score_bits(documents(spark, TRAINING[:3]), model)
+    assert tuples(found.select("doc_id", "bits", "left_out_bits")) == [
         (n, *[approx(mixed_bit_by_bit(model, seen, text, out), rel=1e-4) for out in (False, True)])
         for n, text in TRAINING[:3]
     ]

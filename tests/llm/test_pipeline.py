@@ -40,7 +40,8 @@ def test_each_stage_removes_its_own_kind_and_clean_documents_stay(spark, tmp_pat
     copies = [(300, clean[20].upper().replace(" ", "  ")), (301, clean[21])]
     leaked = [(302, f"{' '.join(prose(302, 60))} {QUESTION.upper()} w1 w2")]
     rows = [*(clean | footed).items(), *toxic, *copies, *leaked, *ODD_DOCS]
-    write_tables(spark, tmp_path, rows, [(n, n // 200) for n in range(50, 240) if n != 160], [(1, QUESTION)])
+    labels = [(n, n // 200) for n in range(50, 240) if n != 160]
+    write_tables(spark, tmp_path, rows, labels, [(1, QUESTION)])
 
     kept = {*(clean | {12: footed[12]}).items(), *ODD_DOCS} - set(ODD_DOCS[1:3])
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")

@@ -156,8 +156,8 @@ def test_from_files_to_merged_headers_and_payloads(spark, tmp_path):
 
 def fetch(number, kind, digest, http, path="a"):
     fields = [f"WARC-Type: {kind}", f"WARC-Record-ID: <{number}>", f"WARC-Payload-Digest: {digest}"]
-    place = [f"WARC-Date: 2024-01-0{number}T00:00:00Z", f"WARC-Target-URI: http://example.com/{path}"]
-    return warc_record(fields + place, http)
+    fields.append(f"WARC-Date: 2024-01-0{number}T00:00:00Z")
+    return warc_record([*fields, f"WARC-Target-URI: http://example.com/{path}"], http)
 
 
 def test_query_restores_a_very_long_page_whatever_digest_a_304_has_of_itself(spark, tmp_path):

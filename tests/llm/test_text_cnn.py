@@ -25,11 +25,8 @@ def model():
 
 def plain_probability(model, words, own_class=None):
     def ratio(rows):
-        clean, positive = (
-            log1p((min(int(model.counts[row, n]) for row in rows) - (n == own_class)) / model.prior[n])
-            for n in (0, 1)
-        )
-        return positive - clean
+        seen = [min(int(model.counts[row, n]) for row in rows) - (n == own_class) for n in (0, 1)]
+        return log1p(seen[1] / model.prior[1]) - log1p(seen[0] / model.prior[0])
 
     vectors = []
     for rows in model.rows(words).T:
@@ -38,7 +35,7 @@ def plain_probability(model, words, own_class=None):
     total = float(model.output_bias)
     for taps, (bias,), weights in zip(model.filters, model.filter_bias, model.output):
         responses = [
-            bias + sum(w * x for tap, vector in zip(taps, vectors[at:]) for w, x in zip(tap, vector))
+            bias + sum(w * x for pair in zip(taps, vectors[at:]) for w, x in zip(*pair))
             for at in range(max(len(words), len(weights)))
         ]
         peaks = sorted(responses)[-len(weights) :]

@@ -41,8 +41,10 @@ def test_documents_run_on_across_blocks(spark, tmp_path, token_bytes, separator,
 
 def test_query_finds_the_lengths_of_the_encoded_sample(spark, sample_dir, tmp_path):
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
-    encoded = [tokenizer.encode(text).ids for (text,) in table_rows(sample_dir, "documents", "text")]
-    np.concatenate([[*ids, END_OF_TEXT] for ids in encoded]).astype("<u2").tofile(tmp_path / "a.bin")
+    texts = table_rows(sample_dir, "documents", "text")
+    encoded = [tokenizer.encode(text).ids for (text,) in texts]
+    tokens = np.concatenate([[*ids, END_OF_TEXT] for ids in encoded])
+    tokens.astype("<u2").tofile(tmp_path / "a.bin")
     counts = flat_token_counts(spark, str(tmp_path)).select("ordinal", "n_tokens")
     assert tuples(counts) == list(enumerate(map(len, encoded)))
 
