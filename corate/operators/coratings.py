@@ -53,7 +53,7 @@ def pair_up(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def tail_coratings(length: int) -> dict[str, Column]:
-    """For each place of the ``_a`` tail: its rating ``x<n>``, and ``y<n>`` from the other or null."""
+    """For each place of the ``_a`` tail: its rating ``x<n>``, and the other's ``y<n>``."""
     places = range(1, length + 1)
     matches = " ".join(f"WHEN tail_via_{p}_b THEN tail_rating_{p}_b" for p in places)
     own = {f"x{p}": F.col(f"tail_rating_{p}_a") for p in places}

@@ -90,8 +90,9 @@ class CorrelationIndex:
         """Reduce the rows of ``pair_up`` to one weighted row per pair with enough co-ratings."""
         if self.min_common > 1:
             paired = paired.where(max_overlap() >= self.min_common)
-        in_tails = [F.max(value).alias(name) for name, value in tail_coratings(self._tail_length).items()]
-        moments = with_pairs(paired.groupBy(*PAIR).agg(*moments_agg(), *in_tails), self._tail_length)
+        tails = tail_coratings(self._tail_length)
+        carried = [F.max(value).alias(name) for name, value in tails.items()]
+        moments = with_pairs(paired.groupBy(*PAIR).agg(*moments_agg(), *carried), self._tail_length)
         return with_weight(moments.where(f"n_common >= {self.min_common}"))
 
     def neighbor_rows(self, requests: DataFrame, keep_zeros: bool) -> DataFrame:

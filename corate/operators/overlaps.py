@@ -1,8 +1,8 @@
 """How many pairs of profiles overlap by how much, even if some users have rated everything.
 
 All pairs are first counted as if they shared nothing outside their tails (see ``coratings``). That
-takes only the number of profiles of each size that hold each part of a tail. The pairs that do share
-more are then listed, and moved from that count to their true one.
+takes only the number of profiles of each size that hold each part of a tail. The pairs that do
+share more are then listed, and moved from that count to their true one.
 """
 
 from itertools import combinations
@@ -27,7 +27,8 @@ _LONGEST_TAIL = 6
 def overlap_histogram(profiles: DistinctProfiles, crowded: DataFrame | None = None) -> DataFrame:
     """(n_common, n_either, n_pairs, n_crowded) over all pairs of members that overlap.
 
-    ``n_crowded`` counts the pairs that share a crowd, given the (id, crowds) of ``Buckets.crowded``.
+    ``n_crowded`` counts the pairs that share a crowd, given the (id, crowds) of
+    ``Buckets.crowded``.
     """
     matrix, side = profiles.matrix, profiles.side
     length = min(max(len(matrix.hot(opposite(side))), 1), _LONGEST_TAIL)
@@ -37,7 +38,8 @@ def overlap_histogram(profiles: DistinctProfiles, crowded: DataFrame | None = No
     else:
         summary = summary.join(crowded.select("id", "crowds"), "id", "left")
     summary = materialize(with_tails(summary, matrix, side, length))
-    corrections = _listed(index_entries(summary, matrix, side), length).union(_copies(summary, length))
+    index = index_entries(summary, matrix, side)
+    corrections = _listed(index, length).union(_copies(summary, length))
     return (
         _by_tails(summary, length, has_crowds=crowded is not None)
         .union(corrections.selectExpr("sizes", "n_common", "n", "IF(meet, n, 0)"))
@@ -54,8 +56,8 @@ def _by_tails(summary: DataFrame, length: int, has_crowds: bool) -> DataFrame:
     A pair that shares j entries is counted for C(j, t) parts of t entries, which the factors undo.
     """
     vias = [f"tail_via_{place}" for place in range(1, length + 1)]
-    parts = [f"array({', '.join(part)})" for t in range(length) for part in combinations(vias, t + 1)]
-    holders = summary.selectExpr("*", f"explode(array({', '.join(parts)})) AS scope")
+    parts = [F.array(*part) for t in range(length) for part in combinations(vias, t + 1)]
+    holders = summary.withColumn("scope", F.explode(F.array(*parts)))
     holders = holders.where("element_at(scope, -1) IS NOT NULL")
     classes = materialize(holders.groupBy("scope", "size").agg(F.expr("sum(copies) AS n")))
     sides = (suffixed(classes, end, keep=["scope"]) for end in "ab")
@@ -63,7 +65,8 @@ def _by_tails(summary: DataFrame, length: int, has_crowds: bool) -> DataFrame:
         "scope", "size_a + size_b AS sizes", "n_a * n_b AS n_pairs", "0L AS n_crowded"
     )
     if has_crowds:
-        counts = counts.union(count_meetings(holders).selectExpr("scope", "sizes", "0L", "n_ordered"))
+        meetings = count_meetings(holders)
+        counts = counts.union(meetings.selectExpr("scope", "sizes", "0L", "n_ordered"))
     factors = [[(-1) ** (t + j) * comb(t, j) for j in range(length + 1)] for t in range(length + 1)]
     factor = F.lit(factors)[F.col("t")][F.col("j")]
     totals = ("n_pairs", "n_crowded")
@@ -71,7 +74,8 @@ def _by_tails(summary: DataFrame, length: int, has_crowds: bool) -> DataFrame:
         counts.groupBy("sizes", F.size("scope").alias("t"))
         .agg(*[F.expr(f"sum(CAST({name} AS decimal(19))) AS {name}") for name in totals])
         .selectExpr("*", "explode(sequence(1, t)) AS j")
-        .select("sizes", F.expr("bigint(j) AS n_common"), *[(factor * F.col(n)).alias(n) for n in totals])
+        .withColumns({name: factor * F.col(name) for name in totals})
+        .selectExpr("sizes", "bigint(j) AS n_common", *totals)
     )
 
 

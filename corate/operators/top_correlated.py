@@ -69,7 +69,8 @@ def _fingerprints(matrix: RatingMatrix, side: Side, min_common: int) -> DataFram
         .groupBy("id")
         .agg(
             F.expr(f"count(*) >= {min_common} AND min(rating) < max(rating) AS can_correlate"),
-            *[F.expr(f"bit_xor(xxhash64('{name}', via, rating)) AS {name}") for name in _FINGERPRINT],
+            F.expr("bit_xor(xxhash64(1, via, rating)) AS print_1"),
+            F.expr("bit_xor(xxhash64(2, via, rating)) AS print_2"),
         )
         .where("can_correlate")
     )
@@ -137,7 +138,7 @@ class _Classes:
     def _weigh(self, asking: DataFrame) -> DataFrame:
         """Both tails are at hand, so a pair is weighed in the join, at its rarest shared entry."""
         own = self._entries.join(asking.toDF("id"), "id", "left_semi")
-        sides = (suffixed(rows, end, keep=["via"]) for rows, end in ((own, "a"), (self._entries, "b")))
+        sides = suffixed(own, "a", keep=["via"]), suffixed(self._entries, "b", keep=["via"])
         places = range(1, self._length + 1)
         paired = (
             balanced_join(*sides, ["via"], cluster_by=["id_a"])
@@ -186,9 +187,12 @@ def _best_cut(heads: DataFrame, min_common: int) -> tuple[int, int]:
         .count()
         .selectExpr("*", f"explode(slice(vias, {min_common}, {_LONGEST_TAIL})) AS via")
         .groupBy("cut", "via")
-        .agg(F.expr("pow(sum(count), 2) - pow(count(*), 2) AS saved"), F.expr("max(size(vias)) AS n"))
+        .agg(
+            F.expr("pow(sum(count), 2) - pow(count(*), 2) AS saved"),
+            F.expr("max(size(vias)) AS length"),
+        )
         .groupBy("cut")
-        .agg(F.expr("sum(saved) AS saved"), F.expr("max(n) AS length"))
+        .agg(F.expr("sum(saved) AS saved"), F.expr("max(length) AS length"))
     )
     best = savings.where("saved > 0").orderBy(F.desc("saved"), F.desc("cut")).first()
     return (best.cut, best.length) if best else (2**63 - 1, min(min_common - 1, _LONGEST_TAIL))

@@ -13,15 +13,19 @@ dated AS (
     SELECT *, make_timestamp(epoch_us(rated_at))::DATE AS day
     FROM ratings WHERE {HAS_KEY} AND isfinite(rating)
 ),
-train AS (SELECT user_id, item_id, avg(rating) AS rating FROM dated WHERE day < '{start}' GROUP BY ALL),
+train AS (
+    SELECT user_id, item_id, avg(rating) AS rating FROM dated WHERE day < '{start}' GROUP BY ALL
+),
 asked AS (
-    SELECT user_id, item_id, avg(rating) AS truth FROM dated ANTI JOIN train USING (user_id, item_id)
-    WHERE day < '{end}' GROUP BY ALL
+    SELECT user_id, item_id, avg(rating) AS truth
+    FROM dated ANTI JOIN train USING (user_id, item_id) WHERE day < '{end}' GROUP BY ALL
 )"""
+    scaled = "(user_mean + sum(w * deviation) / sum(abs(w))) * ln(3374 / n_raters)"
     by_user = f"""WITH {split}, {RATERS}
-SELECT user_id, item_id, round(coalesce(
-    (user_mean + sum(w * deviation) / sum(abs(w))) * ln(3374 / n_raters), user_mean), 9) AS user_score
-FROM scorable LEFT JOIN raters USING (user_id, item_id) GROUP BY user_id, item_id, user_mean, n_raters"""
+SELECT user_id, item_id, round(coalesce({scaled}, user_mean), 9) AS user_score
+FROM scorable LEFT JOIN raters USING (user_id, item_id)
+GROUP BY user_id, item_id, user_mean, n_raters"""
     return f"""WITH {split}, {hashed_neighbors("train")}, {item_scores(gated=True)}
 SELECT DATE '{start}' AS cutoff, user_id, item_id, truth, user_score, raw_score AS item_score
-FROM asked LEFT JOIN item_scores USING (user_id, item_id) LEFT JOIN ({by_user}) USING (user_id, item_id)"""
+FROM asked LEFT JOIN item_scores USING (user_id, item_id)
+LEFT JOIN ({by_user}) USING (user_id, item_id)"""

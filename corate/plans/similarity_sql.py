@@ -64,7 +64,8 @@ def _top_correlated(side: str, other: str) -> str:
 SELECT {side}_id, row_number() OVER (
            PARTITION BY {side}_id ORDER BY weight DESC, neighbor_id DESC)::INT AS position,
        neighbor_id, n_common, weight
-FROM (SELECT unnest([{side}_a, {side}_b]) AS {side}_id, unnest([{side}_b, {side}_a]) AS neighbor_id, *
+FROM (SELECT unnest([{side}_a, {side}_b]) AS {side}_id,
+             unnest([{side}_b, {side}_a]) AS neighbor_id, *
       FROM ({_pearson(side, other, 3)}) WHERE weight > 0)
 QUALIFY position <= 10"""
 

@@ -5,6 +5,7 @@ Spark's CSV reader cannot do this job: it skips blank lines silently and knows n
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,9 @@ BAD_RATING = "invalid rating"
 _FIELD_RULES = {LongType(): (parse_id, BAD_ID), DoubleType(): (parse_rating, BAD_RATING)}
 
 # Whether a line equals the first of its file, from which the scan has dropped any byte order mark.
-_REPEATS_FIRST = f"""sequence = first_sequence OR first_digest = CASE
+_REPEATS_FIRST = f"""(sequence = first_sequence OR first_digest = CASE
     WHEN NOT is_marked THEN digest
-    WHEN startswith(line, '{BYTE_ORDER_MARK}') THEN xxhash64(substr(line, 2)) END"""
+    WHEN startswith(line, '{BYTE_ORDER_MARK}') THEN xxhash64(substr(line, 2)) END) IS TRUE"""
 
 
 class MalformedInputError(ValueError):
@@ -73,9 +74,8 @@ class CsvFiles:
     def __init__(self, scanned: DataFrame, layout: Layout):
         def condense(lines: DataFrame) -> DataFrame:
             is_good = F.col("status") == GOOD
-            return parse_lines(lines, layout).withColumns(
-                {"is_good": is_good, "digest": F.xxhash64("line"), "line": F.when(~is_good, F.col("line"))}
-            )
+            kept = {"digest": F.xxhash64("line"), "line": F.when(~is_good, F.col("line"))}
+            return parse_lines(lines, layout).withColumns(kept | {"is_good": is_good})
 
         self._layout = layout
         self._staged = StagedLines(scanned, condense, openings=["is_good", "digest"])
@@ -87,19 +87,15 @@ class CsvFiles:
         and if there is no such file, the rows come straight from the scan.
         """
         good = self._staged.lines.where("is_good")
-        suspects = self._staged.files.where("first_is_good")
-        if not self._layout.has_header:
-            suspects = suspects.where("is_marked")
-        if not suspects.isEmpty():
-            good = self._staged.with_file(good, suspects).where(f"({_REPEATS_FIRST}) IS NOT TRUE")
+        if self._suspects is not None:
+            good = self._staged.with_file(good, self._suspects).where(f"NOT ({_REPEATS_FIRST})")
         return good.select(*self._layout.schema.names)
 
     def malformed(self) -> DataFrame:
         """(file, line_no, line, reason) for the lines that are neither header nor good."""
         rows = self._staged.lines.where("NOT is_good")
-        if not self._layout.has_header:
-            marked = self._staged.files.where("first_is_good AND is_marked")
-            firsts = self._staged.with_file(self._staged.lines.where("block = 0"), marked)
+        if not self._layout.has_header and self._suspects is not None:
+            firsts = self._staged.with_file(self._staged.lines.where("block = 0"), self._suspects)
             rows = rows.union(firsts.where("sequence = first_sequence").select(*rows.columns))
         return malformed_lines(self._described(rows), self._layout)
 
@@ -107,6 +103,13 @@ class CsvFiles:
         """file, line_no, line, the layout's columns, status and is_header for every line."""
         return self._described(self._staged.lines)
 
+    @cached_property
+    def _suspects(self) -> DataFrame | None:
+        """The files, if any, whose first line only looks good: it is a header, or had a mark."""
+        is_spoilt = "true" if self._layout.has_header else "is_marked"
+        files = self._staged.files.where(f"first_is_good AND {is_spoilt}")
+        return None if files.isEmpty() else files
+
     def _described(self, rows: DataFrame) -> DataFrame:
         """If a byte order mark alone spoils a file's first line, just its fields are shown."""
         fields, has_mark = self._layout.schema.names, "line_no = 1 AND is_marked"
@@ -117,7 +120,7 @@ class CsvFiles:
             f"IF({has_mark}, {rebuilt}, line) AS line",
             *fields,
             f"IF({has_mark} AND status != '{SHORT}', '{BAD_ID}', status) AS status",
-            f"{self._layout.has_header} AND ({_REPEATS_FIRST}) IS TRUE AS is_header",
+            f"{self._layout.has_header} AND {_REPEATS_FIRST} AS is_header",
         )
 
 

@@ -1,8 +1,8 @@
 """Plain Parquet tables that are partitioned by a hash of one key column.
 
-A folder is named like ``item_id_hash_of_200=17``, so any reader can tell the layout, and Spark reads
-the whole table as it is. A lookup reads, and an upsert writes, only the partitions of its keys. A new
-table gets ``spark.sql.shuffle.partitions`` of them. There must be one writer at a time.
+A folder is named like ``item_id_hash_of_200=17``, so any reader can tell the layout, and Spark
+reads the whole table as it is. A lookup reads, and an upsert writes, only the partitions of its
+keys. A new table gets ``spark.sql.shuffle.partitions`` of them. There must be one writer at a time.
 """
 
 import re
@@ -78,7 +78,9 @@ def _partitions_of(rows: DataFrame, key: str, n_partitions: int) -> set[str]:
     return {f"{name}={number}" for (number,) in rows.select(value).distinct().collect()}
 
 
-def _scan(spark: SparkSession, path: str, schema: str | StructType, partitions: set[str]) -> DataFrame:
+def _scan(
+    spark: SparkSession, path: str, schema: str | StructType, partitions: set[str]
+) -> DataFrame:
     return spark.read.schema(schema).parquet(*[f"{path}/{name}" for name in sorted(partitions)])
 
 

@@ -48,7 +48,8 @@ def publish_partitions(
 def finish_publishing(spark: SparkSession, path: str) -> None:
     """Swap in the output that is ready for ``path``, if any."""
     target = Folder(spark, path)
-    whole, partitions = (target.sibling(f"{mark}-{target.name}") for mark in (_READY, _PARTITIONS_READY))
+    whole = target.sibling(f"{_READY}-{target.name}")
+    partitions = target.sibling(f"{_PARTITIONS_READY}-{target.name}")
     replaced = target.sibling(f"_replaced/{target.name}-{uuid4().hex}")
     if Folder(spark, whole).exists():
         _swap(spark, whole, path, replaced)
@@ -58,7 +59,9 @@ def finish_publishing(spark: SparkSession, path: str) -> None:
         ready.move_to(f"{replaced}/{_PARTITIONS_READY}")
 
 
-def _write_and_swap(spark: SparkSession, path: str, write: Callable[[str], None], mark: str) -> None:
+def _write_and_swap(
+    spark: SparkSession, path: str, write: Callable[[str], None], mark: str
+) -> None:
     finish_publishing(spark, path)
     target = Folder(spark, path)
     incoming = target.sibling(f"_incoming-{target.name}-{uuid4().hex}")

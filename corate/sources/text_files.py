@@ -38,10 +38,10 @@ class StagedLines:
     stored. Of the numeric columns named in ``openings``, the summary keeps the value that each has
     on its file's first line, as ``first_<name>``.
 
-    A task puts the lines of its block in ``sequence``, and the summary says where each block starts.
-    It also tells whether a file ``is_marked`` with a byte order mark, which the scan drops from the
-    start of a file but from no later line: the mark was there if three bytes are unaccounted for,
-    or two if the last line has no line break.
+    A task puts the lines of its block in ``sequence``, and the summary says where each block
+    starts. It also tells whether a file ``is_marked`` with a byte order mark, which the scan drops
+    from the start of a file but from no later line: the mark was there if three bytes are
+    unaccounted for, or two if the last line has no line break.
     """
 
     def __init__(

@@ -62,7 +62,7 @@ def appending(rows: DataFrame, path: str) -> DataStreamWriter:
 
 
 def upserting(aggregate: DataFrame, path: str, keys: Sequence[str]) -> DataStreamWriter:
-    """A sink that keeps a table equal to a streaming aggregate, by the groups that a batch changes."""
+    """A sink that keeps a table equal to a streaming aggregate, by upserting changed groups."""
     return for_each_batch(aggregate, lambda batch, _: upsert(materialize(batch), path, keys))
 
 

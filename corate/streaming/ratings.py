@@ -3,7 +3,7 @@
 from abc import abstractmethod
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.calendar import MICROS_PER_HOUR, micros_between, utc_day
@@ -31,7 +31,8 @@ class RatingFiles(StreamingJob):
     def stages(self, feed: DataFrame) -> Iterator[Stage]:
         yield {"lines": for_each_batch(feed, self._parse)}
         lines = watch_batches(self.spark, f"{self.folder}/lines", _CELLS)
-        means = lines.groupBy(*KEY).agg(F.expr("avg(rating) AS rating"), F.expr("count(*) AS n_lines"))
+        figures = F.expr("avg(rating) AS rating"), F.expr("count(*) AS n_lines")
+        means = lines.groupBy(*KEY).agg(*figures)
         yield {"ratings": upserting(means, f"{self.folder}/ratings", KEY)}
 
     def _parse(self, batch: DataFrame, number: int) -> None:
@@ -65,9 +66,9 @@ class RatingUpserts(StreamingJob):
 class EditFollower(StreamingJob):
     """A job that works out afresh what depends on the ratings that a batch of changes edits.
 
-    The starting ``cells`` are stored once and never written again. Spark keeps the winning change of
-    each key, and a table of just those follows it. Both tables are partitioned by each of the ids in
-    ``looked_up_by``.
+    The starting ``cells`` are stored once and never written again. Spark keeps the winning change
+    of each key, and a table of just those follows it. Both tables are partitioned by each of the
+    ids in ``looked_up_by``.
     """
 
     def __init__(self, cells: DataFrame, folder: str, looked_up_by: Sequence[str] = ("item_id",)):
@@ -79,7 +80,7 @@ class EditFollower(StreamingJob):
 
     @abstractmethod
     def refresh(self, edits: DataFrame) -> None:
-        """Bring the job's table up to date with the ``cells`` of the edited keys' users or items."""
+        """Bring the job's table up to date with the ``cells`` of the edited users or items."""
 
     def stages(self, feed: DataFrame) -> Iterator[Stage]:
         yield {

@@ -63,9 +63,10 @@ class RequestScorer(StreamingJob):
 class OnlineAccuracy(StreamingJob):
     """Each scorer's daily error against the ratings given within a week of a score.
 
-    Scores and ratings may arrive in either order, so a join of the two streams keeps both and appends
-    to the table ``matches``. A second query aggregates that table. The join spreads the ratings of a
-    key over its weeks and ``n_salts`` tasks, a number that must not change after the first run.
+    Scores and ratings may arrive in either order, so a join of the two streams keeps both and
+    appends to the table ``matches``. A second query aggregates that table. The join spreads the
+    ratings of a key over its weeks and ``n_salts`` tasks, a number that must not change after the
+    first run.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n_salts: int = 4):
@@ -84,7 +85,7 @@ class OnlineAccuracy(StreamingJob):
         yield {"days": upserting(days, f"{self.folder}/days", ["day", "scorer"])}
 
     def _matches(self, scores: DataFrame, ratings: DataFrame) -> DataFrame:
-        """A range join by way of week-long buckets: a score looks in its own bucket and the next."""
+        """A range join by week-long buckets: a score looks in its own bucket and the next."""
         span = MATCH_HOURS * MICROS_PER_HOUR
         own = f"unix_micros(scored_at) DIV {span}"
         scores = (

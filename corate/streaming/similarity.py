@@ -56,6 +56,7 @@ class SimilarItems(StreamingJob):
         super().__init__(spark, folder)
         self._index = _open_index(spark, f"{folder}/index")
         self._pairs = SimilarPairStore(spark, folder)
+        self._cells = {name: f"{folder}/cells_by_{name}" for name in KEY}
 
     def stages(self, feed: DataFrame) -> Iterator[Stage]:
         yield {"pairs": for_each_batch(interactions(feed), self._absorb)}
@@ -66,7 +67,7 @@ class SimilarItems(StreamingJob):
             self.spark,
             partial(materialize, added.select("item_id").distinct()),
             partial(self._index.extend, added),
-            *[partial(upsert, added, f"{self.folder}/cells_by_{name}", KEY, by=name) for name in KEY],
+            *[partial(upsert, added, self._cells[name], KEY, by=name) for name in KEY],
         )
         threshold, scheme = self._pairs.threshold, self._index.scheme
         nearby = surroundings(self._cells_of, touched, threshold)
@@ -74,7 +75,7 @@ class SimilarItems(StreamingJob):
         self._pairs.replace(lsh.similar_items(nearby, threshold, scheme, signed, touched), touched)
 
     def _cells_of(self, ids: DataFrame) -> DataFrame:
-        path = f"{self.folder}/cells_by_{ids.columns[0]}"
+        path = self._cells[ids.columns[0]]
         return read_partitioned(self.spark, path, "user_id bigint, item_id bigint", ids)
 
     def result(self) -> DataFrame:
@@ -108,7 +109,8 @@ class PairWeights(EditFollower):
         upsert(materialize(weights.fillna(0)), self._weights, ITEM_PAIR)
 
     def result(self) -> DataFrame:
-        return read_partitioned(self.spark, self._weights, f"{_PAIRS}, n_common bigint, weight double")
+        schema = f"{_PAIRS}, n_common bigint, weight double"
+        return read_partitioned(self.spark, self._weights, schema)
 
 
 def _open_index(spark: SparkSession, folder: str) -> SignatureIndex:

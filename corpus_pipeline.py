@@ -1,8 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, encode.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables. All but
-the last return the columns of ``documents``, further ones included, whatever their names. Every stage
-reads whole texts, takes a null text as an empty one, and turns an empty table into an empty table.
+the last return the columns of ``documents``, further ones included, whatever their names. Every
+stage reads whole texts, takes a null text as an empty one, and turns an empty table into an empty
+table.
 """
 
 from pyspark.sql import DataFrame, SparkSession

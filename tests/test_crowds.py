@@ -69,6 +69,6 @@ def test_with_a_user_who_rated_everything_few_kinds_ever_meet(spark, monkeypatch
 
     monkeypatch.setattr(crowds, "balanced_join", join_and_count)
     n = 60_000
-    cells = spark.range(n).selectExpr("explode(array(-1, xxhash64(id))) AS user_id", "id AS item_id")
+    cells = spark.range(n).selectExpr("explode(array(-1L, hash(id))) AS user_id", "id AS item_id")
     _, buckets = hash_items(RatingMatrix(cells), SEARCH_SCHEME)
     assert buckets.count_pairs().first().n_candidates > 1_000 * n and meetings[0] < n

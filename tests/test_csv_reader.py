@@ -12,7 +12,7 @@ from corate.sources.csv_files import INTERACTIONS, PAIRS, RATINGS, CsvFiles, rea
 from corate.sources.text_files import scan_text
 from tests.support import tuples
 
-FIRST_LINES = ["u,i,r", "﻿u,i,r", "1,2,3", "﻿1,2,3", "1,2,3,a review", ""]
+FIRST_LINES = ["u,i,r", "\ufeffu,i,r", "1,2,3", "\ufeff1,2,3", "1,2,3,a review", ""]
 
 
 def deliver(folder, first_lines):
@@ -30,7 +30,9 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("layout, broadcast", [(RATINGS, 99), (INTERACTIONS, 0), (PAIRS, 0), (PAIRS, 99)])
+@pytest.mark.parametrize(
+    "layout, broadcast", [(RATINGS, 999), (INTERACTIONS, 0), (PAIRS, 0), (PAIRS, 999)]
+)
 def test_headers_and_line_numbers_hold_across_blocks(spark, tmp_path, layout, broadcast):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "150")

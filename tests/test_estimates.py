@@ -53,7 +53,9 @@ def test_estimates_of_large_counts_ignore_repeats_and_partitioning(spark):
 
 def test_merging_sketches_keeps_their_precision(spark):
     rows = spark.range(600 * 40_000).selectExpr(
-        "id AS user_id", "-id AS item_id", "timestamp(add_months('1970-01-15', id DIV 40000)) AS rated_at"
+        "id AS user_id",
+        "-id AS item_id",
+        "timestamp(add_months('1970-01-15', id DIV 40000)) AS rated_at",
     )
     months = tuples(estimate_cardinalities(monthly_sketches(rows)).where("period != 'all'"))
     assert [row[1:] for row in months] == 600 * [approx((40_000,) * 3, rel=0.03)]

@@ -57,7 +57,7 @@ def test_one_key_is_read_from_and_written_to_one_partition(spark, strained, tmp_
 
 
 @pytest.mark.parametrize("n_moves", [0, 1, 6, 7])
-def test_a_stop_amid_an_upsert_leaves_the_old_or_the_new_table(spark, tmp_path, monkeypatch, n_moves):
+def test_a_stopped_upsert_leaves_the_old_or_the_new_table(spark, tmp_path, monkeypatch, n_moves):
     path, move_to, moves = f"{tmp_path}/table", Folder.move_to, iter(range(n_moves))
 
     def move_or_stop(folder, target):

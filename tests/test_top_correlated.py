@@ -1,4 +1,4 @@
-"""The search for the most correlated profiles against weighing all pairs, and how its work grows."""
+"""The most correlated profiles against weighing all pairs, and how the search for them grows."""
 
 import random
 
@@ -36,7 +36,8 @@ def depths(monkeypatch):
 
 
 def test_neighbours_worked_by_hand(spark):
-    stars = {1: [1, 2, 3], 2: [2, 3, 4], 3: [1, 3, 5], 4: [1, 3, 2], 5: [3, 2, 1], 6: [4, 4, 4], 7: [1, 2]}
+    stars = {1: [1, 2, 3], 2: [2, 3, 4], 3: [1, 3, 5], 4: [1, 3, 2], 5: [3, 2, 1]}
+    stars |= {6: [4, 4, 4], 7: [1, 2]}
     cells = [(user, item, float(n)) for user, row in stars.items() for item, n in enumerate(row)]
     found = top_correlated.top_correlated(matrix_of(spark, cells), "user", k=2)
     assert tuples(found.drop("n_common")) == [
@@ -53,10 +54,11 @@ def test_neighbours_worked_by_hand(spark):
 
 def test_many_blockbusters_and_a_large_group_of_copies(strained, tmp_path, depths):
     draw = random.Random(1)
-    keys = [(user, -item) for user in range(300) for item in range(1, 11) if draw.random() < 2 / item]
+    keys = [(user, -n) for user in range(300) for n in range(1, 11) if draw.random() < 2 / n]
     keys += [(user, draw.randrange(100)) for user in range(300)]
     keys += [(user, -item) for user in range(0, 300, 30) for item in range(1, 11)]
-    copies = [(user, item, item % 3.0) for user in range(-150, 0) for item in (-1, -2, -3, *range(200, 212))]
+    copied = [-1, -2, -3, *range(200, 212)]
+    copies = [(user, item, item % 3.0) for user in range(-150, 0) for item in copied]
     assert_equal_to_all_pairs(strained, tmp_path, rated(keys) + copies)
     assert depths
 
@@ -66,7 +68,8 @@ def test_users_linked_to_the_top_of_their_ranking_read_on(spark, tmp_path, depth
     session.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "200")
     cells = [(user, -item, float(item)) for user in range(600) for item in (1, 2, 3)]
     cells += [(user, user, 0.0) for user in range(2, 600)]
-    cells += [(0, item, 9.0) for item in range(20, 600)] + [(1, item, 9.0) for item in range(550, 600)]
+    cells += [(0, item, 9.0) for item in range(20, 600)]
+    cells += [(1, item, 9.0) for item in range(550, 600)]
     assert_equal_to_all_pairs(session, tmp_path, cells)
     assert depths == [22, 132, None]
 
@@ -78,7 +81,7 @@ def test_items_of_middling_popularity_do_not_break_up_the_classes(strained):
     assert popular_from > 20 and length == 3
 
 
-def test_with_three_items_that_all_rated_recommendations_join_linearly_many_rows(spark, monkeypatch):
+def test_with_three_items_that_all_rated_the_joined_rows_grow_linearly(spark, monkeypatch):
     join, counts = top_correlated.balanced_join, []
 
     def join_and_count(*sides, **options):
