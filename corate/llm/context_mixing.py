@@ -403,7 +403,7 @@ def _score_frequent(head: Broadcast, layout: Layout, batches: Batches) -> Batche
 
 
 def _score_rare(mixer: Mixer, batches: Batches) -> Batches:
-    """Each row's costs, from a stream in which a shard's tallies, if any, come before its pieces."""
+    """Each row's costs, from a stream where a shard's tallies, if any, come before its pieces."""
     rows = (row for part in batches for row in zip(part["shard"], part["tallies"], part["piece"]))
     for _, shard in groupby(rows, key=lambda row: row[0].as_py()):
         first = next(shard)
