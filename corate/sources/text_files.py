@@ -58,8 +58,13 @@ class StagedLines:
             "IF(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line",
         )
         self.lines = materialize(condense(lines))
-        self._blocks = materialize(_summary(self.lines, ["sequence", *openings]))
-        self._is_small = self._blocks.count() <= BROADCAST_BLOCKS.of(scanned)
+        blocks, most = _summary(self.lines, ["sequence", *openings]), BROADCAST_BLOCKS.of(scanned)
+        fetched = blocks.limit(most + 1).toArrow()
+        self._is_small = len(fetched) <= most
+        if self._is_small:
+            self._blocks = scanned.sparkSession.createDataFrame(fetched, blocks.schema)
+        else:
+            self._blocks = materialize(blocks)
 
     @property
     def files(self) -> DataFrame:
