@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from corate.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS, TILE_ROWS
+from corate.storage import materialize_bucketed
 
 # A key is split if it brings more than one part in this many of an average task's work. So there
 # are at most this many hot keys for each shuffle partition, which bounds what is collected.
@@ -59,14 +60,33 @@ class HotKeys:
         hot = self.of(like or keys[0])
         if not hot:
             return rows.join(lookup, keys, how)
-        n_salts, is_salted = SHUFFLE_PARTITIONS.of(rows), is_hot(keys[0], hot)
-        one_salt = F.when(is_salted, _scatter(rows, keys, str(n_salts))).otherwise(0)
-        all_salts = F.sequence(F.lit(0), F.when(is_salted, n_salts - 1).otherwise(0))
-        salted = rows.withColumn("_salt", one_salt)
-        copied = lookup.withColumn("_salt", F.explode(all_salts))
+        salted, copied = _salted(rows, keys, hot), _for_every_salt(lookup, keys[0], hot)
         return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+class BucketedRows:
+    """Rows that are joined on the same key again and again. They are salted and shuffled once."""
+
+    def __init__(self, rows: DataFrame, key: str, hot: Sequence):
+        self._key, self._hot = key, hot
+        self._rows = materialize_bucketed(_salted(rows, [key], hot), [key, "_salt"])
+
+    def join(self, lookup: DataFrame) -> DataFrame:
+        """An inner join with a table of one row per key, which alone is moved."""
+        copied = _for_every_salt(lookup, self._key, self._hot).hint("shuffle_hash")
+        return self._rows.join(copied, [self._key, "_salt"]).drop("_salt")
+
+
+def _salted(rows: DataFrame, keys: list[str], hot: Sequence) -> DataFrame:
+    salt = _scatter(rows, keys, str(SHUFFLE_PARTITIONS.of(rows)))
+    return rows.withColumn("_salt", F.when(is_hot(keys[0], hot), salt).otherwise(0))
+
+
+def _for_every_salt(lookup: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    last = F.when(is_hot(key, hot), SHUFFLE_PARTITIONS.of(lookup) - 1).otherwise(0)
+    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+
+
 def sampled_fraction(least_rows: int) -> float:
     """How much of a table to sample in order to see the keys that have ``least_rows``."""
     return min(1.0, _SAMPLED_ROWS / least_rows)
@@ -93,12 +113,22 @@ def can_broadcast(rows: DataFrame) -> bool:
     return _has_small_input(rows) and "Generate " not in _optimized_plan(rows).toString()
 
 
+def fits_broadcast(rows: DataFrame, row_bytes: int) -> bool:
+    """Whether as many rows as these, of ``row_bytes`` each, may be broadcast. Counts them."""
+    limit = _broadcast_limit(rows)
+    return limit >= 0 and rows.count() * row_bytes <= limit
+
+
 def _has_small_input(rows: DataFrame) -> bool:
     """Whether the stored bytes behind ``rows`` are within ``autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(rows)
     return limit >= 0 and int(str(_optimized_plan(rows).stats().sizeInBytes())) <= limit
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _optimized_plan(rows: DataFrame) -> JavaObject:
     return rows._jdf.queryExecution().optimizedPlan()
 

@@ -1,13 +1,15 @@
 """Access to the cluster's shared storage, where intermediate results outlive any executor."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corate.settings import SHUFFLE_PARTITIONS
+
 _application_scratch: dict[str, str] = {}
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 
@@ -130,6 +132,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _store(frame, scratch_folder(frame.sparkSession))
 
 
+def materialize_bucketed(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``materialize`` in buckets, so that joins on ``keys`` need not shuffle it.
+
+    Spark writes buckets only to a named table. The name is given up as soon as it has been read.
+    """
+    spark, name = frame.sparkSession, f"corate_scratch_{uuid4().hex}"
+    n_buckets = SHUFFLE_PARTITIONS.of(frame)
+    writer = frame.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys)
+    writer.saveAsTable(name, format="parquet", path=scratch_folder(spark))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """``materialize`` what ``compute`` returns, and remove the tables that it made on the way."""
     path = scratch_folder(spark)

@@ -16,7 +16,7 @@ from corate.operators.neighbors import nearest_items
 from corate.operators.ordering import top_k, with_index, with_prior_totals
 from corate.operators.overlaps import overlap_histogram
 from corate.operators.profiles import DistinctProfiles
-from corate.operators.skew import can_broadcast, hot_keys, lookup_join, tiled_join
+from corate.operators.skew import BucketedRows, can_broadcast, hot_keys, lookup_join, tiled_join
 from corate.plans.dataset import Dataset
 from corate.storage import materialize
 from tests.support import frame, tuples
@@ -61,6 +61,15 @@ def test_lookup_join_spreads_a_third_of_the_rows(unbroadcast, hot):
     assert max(rows_per_task(joined)) < 30_000 / 4
 
 
+def test_bucketed_rows_are_spread_and_stay_where_they_are(unbroadcast, capsys):
+    lookup = unbroadcast.range(40_000).selectExpr("id AS key", "-id AS looked_up")
+    joined = BucketedRows(skewed(unbroadcast), "key", hot=[7]).join(lookup)
+    assert joined.where("looked_up = -key").count() == 30_000
+    assert max(rows_per_task(joined)) < 30_000 / 4 and not unbroadcast.catalog.listTables()
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_tiled_join_spreads_the_output_of_one_key(unbroadcast):
     left = unbroadcast.range(3_000).selectExpr("0 AS key", "id AS x")
     joined = tiled_join(left, left.toDF("key", "y"), ["key"])
