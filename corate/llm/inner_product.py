@@ -3,8 +3,9 @@
 The method is LEMP (Teflioudi et al., 2015). The candidates are sorted by length and cut into
 buckets, which are searched in growing waves, longest first. A query's k-th best score so far is its
 *floor*. Divided by the query's length and the bucket's greatest, it is the cosine that a vector of
-that bucket needs. That local threshold rules out the bucket, or chooses how it is pruned. What is
-left is verified by exact integer products.
+that bucket needs. That local threshold rules out the bucket, or chooses how it is pruned: by one
+coordinate if it is high, by a partial product over many if it stands out from chance, and else by
+length. What is left is verified by exact integer products.
 
 A task meets one block of queries and one bucket at a time, and both have a bounded size even if
 most vectors are equal.
@@ -28,6 +29,7 @@ from corate.storage import materialize
 _FOUND = "query_id bigint, vec_id bigint, score bigint"
 _WAVE_GROWTH = 8
 _QUERIES_AT_ONCE = 128
+_QUERIES_PER_SHORTLIST = 8
 _NO_FLOOR = -(2**63) + 1
 _MAX_SCORE = 2**63 - 1
 _OVERFLOW = "An inner product among the best does not fit 64 bits"
@@ -35,6 +37,10 @@ _OVERFLOW = "An inner product among the best does not fit 64 bits"
 # Lengths fall into classes of a quarter of an octave; the last of them has no upper end.
 _N_CLASSES = 128
 
+# Unrelated directions have cosines of about 1 / sqrt(dimensions). A partial product prunes enough
+# from so many times that.
+_TELLING_COSINE = 2.0
+
 # Bounds are loosened by this much, so that rounding never prunes a tie.
 _SLACK = 1e-6
 
@@ -170,9 +176,9 @@ def _search(k: int, batches: Batches) -> Batches:
     for batch in batches:
         for tile in zip(batch["queries"], batch["candidates"]):
             queries, bucket = (_Vectors(*unpack(side.as_py())) for side in tile)
-            for rows, columns in _prune(queries, bucket):
-                if len(columns):
-                    yield _verify(queries, rows, bucket, columns, k)
+            groups = (group for group in _prune(queries, bucket) if len(group[1]))
+            if found := [_verify(queries, rows, bucket, columns, k) for rows, columns in groups]:
+                yield pa.concat_batches(found)
 
 
 def _prune(queries: _Vectors, bucket: _Vectors) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -198,11 +204,31 @@ def _prune(queries: _Vectors, bucket: _Vectors) -> Iterator[tuple[np.ndarray, np
         values = bucket.matrix[:end, chosen // 2] / bucket.lengths[:end]
         yield rows, np.flatnonzero((values >= low[rows].min()) & (values <= high[rows].max()))
 
-    by_length = np.flatnonzero(~by_coordinate & (n_long_enough > 0))
-    by_length = by_length[np.argsort(n_long_enough[by_length])]
-    for start in range(0, len(by_length), _QUERIES_AT_ONCE):
-        rows = by_length[start : start + _QUERIES_AT_ONCE]
-        yield rows, np.arange(n_long_enough[rows[-1]])
+    is_telling = cosine * np.sqrt(shared.shape[1]) >= _TELLING_COSINE
+    for by_product in (False, True):
+        left = np.flatnonzero(~by_coordinate & (n_long_enough > 0) & (is_telling == by_product))
+        left = left[np.argsort(n_long_enough[left])]
+        for start in range(0, len(left), _QUERIES_AT_ONCE):
+            rows = left[start : start + _QUERIES_AT_ONCE]
+            end = n_long_enough[rows[-1]]
+            if not by_product:
+                yield rows, np.arange(end)
+                continue
+            vectors = bucket.matrix[:end, : shared.shape[1]] / np.float32(bucket.lengths[0])
+            bounds = _product_bounds(shared[rows] / queries.lengths[rows, None], vectors)
+            survives = bounds >= np.float32(cosine[rows, None] - _SLACK * shared.shape[1])
+            for first in range(0, len(rows), _QUERIES_PER_SHORTLIST):
+                few = slice(first, first + _QUERIES_PER_SHORTLIST)
+                yield rows[few], np.flatnonzero(survives[few].any(axis=0))
+
+
+def _product_bounds(directions: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The products without each direction's smallest quarter, plus the most that this could add."""
+    directions, vectors = np.float32(directions), np.float32(vectors)
+    is_small = np.abs(directions).argsort().argsort() < directions.shape[1] // 4
+    bounds = np.sqrt(np.float32(is_small) @ np.square(vectors).T)
+    bounds *= np.linalg.norm(directions * is_small, axis=1, keepdims=True)
+    return bounds + (directions * ~is_small) @ vectors.T
 
 
 def _verify(

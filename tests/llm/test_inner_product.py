@@ -101,3 +101,14 @@ def test_empty_tables(spark):
     none, some = frame(spark, [], VECTORS), frame(spark, [(1, [1])], VECTORS)
     assert top_inner_products(none, some, 3).count() == 0
     assert top_inner_products(some, none, 3).count() == 0
+
+
+def test_partial_products_prune_equally_long_vectors_and_lose_none_that_reach_the_floor():
+    directions = np.random.default_rng(5).normal(size=(4_200, 64))
+    matrix = np.floor(64 * directions / np.linalg.norm(directions, axis=1, keepdims=True))
+    matrix = matrix[np.argsort(-np.linalg.norm(matrix, axis=1))].astype(np.int8)
+    scores = matrix[::21].astype(int) @ matrix.T
+    floors, verified = np.sort(scores)[:, -20], np.zeros(scores.shape, bool)
+    for rows, columns in inner_product._prune(vectors_of(matrix[::21], floors), vectors_of(matrix)):
+        verified[np.ix_(rows, columns)] = True
+    assert verified[scores >= floors[:, None]].all() and verified.mean() < 0.2
