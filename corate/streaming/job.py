@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from corate.sources.partitioned import upsert
-from corate.storage import materialize, scratch_scope
+from corate.storage import scratch_folder, scratch_scope
 
 # Queries that can run side by side, by the names of their checkpoints.
 Stage = dict[str, DataStreamWriter]
 
+Absorb = Callable[[DataFrame, int], None]
+
 
 class StreamingJob(ABC):
     """A job that keeps its checkpoints and its tables in one folder, and resumes from there.
@@ -63,15 +65,27 @@ def appending(rows: DataFrame, path: str) -> DataStreamWriter:
 
 def upserting(aggregate: DataFrame, path: str, keys: Sequence[str]) -> DataStreamWriter:
     """A sink that keeps a table equal to a streaming aggregate, by upserting changed groups."""
-    return for_each_batch(aggregate, lambda batch, _: upsert(materialize(batch), path, keys))
+    return for_each_update(aggregate, lambda batch, _: upsert(batch, path, keys))
 
 
-def for_each_batch(rows: DataFrame, absorb: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand each batch and its number to ``absorb``, and then free the tables that it made.
+def for_each_update(rows: DataFrame, absorb: Absorb) -> DataStreamWriter:
+    """``for_each_batch`` for a query with state, which moves on whenever a batch is read.
 
-    Spark's state moves on as a batch is read, so ``absorb`` should store it before anything else.
+    So the batch is stored first. It is read back in the job's own session, because Spark turns
+    adaptive execution off in that of the query.
     """
 
+    def store_and_absorb(batch: DataFrame, number: int) -> None:
+        path = scratch_folder(batch.sparkSession)
+        batch.write.parquet(path)
+        absorb(rows.sparkSession.read.schema(batch.schema).parquet(path), number)
+
+    return for_each_batch(rows, store_and_absorb)
+
+
+def for_each_batch(rows: DataFrame, absorb: Absorb) -> DataStreamWriter:
+    """Hand each batch and its number to ``absorb``, and then free the tables that it made."""
+
     def process(batch: DataFrame, number: int) -> None:
         with scratch_scope(batch.sparkSession):
             absorb(batch, number)

@@ -14,7 +14,14 @@ from corate.sources.partitioned import read_partitioned, upsert, write_partition
 from corate.sources.sinks import append_batch, read_batches, watch_batches
 from corate.storage import Folder, materialize
 from corate.stores.ratings import REJECTED_CHANGES, STATES
-from corate.streaming.job import Stage, StreamingJob, appending, for_each_batch, upserting
+from corate.streaming.job import (
+    Stage,
+    StreamingJob,
+    appending,
+    for_each_batch,
+    for_each_update,
+    upserting,
+)
 
 # A change that is received more than this many hours after it was made is late.
 ALLOWED_DELAY_HOURS = 24
@@ -85,7 +92,7 @@ class EditFollower(StreamingJob):
     def stages(self, feed: DataFrame) -> Iterator[Stage]:
         yield {
             "quarantine": appending(invalid_changes(feed), f"{self.folder}/quarantine"),
-            "edits": for_each_batch(winning_changes(feed), self._absorb),
+            "edits": for_each_update(winning_changes(feed), self._absorb),
         }
 
     def cells(self, matching: DataFrame | None = None) -> DataFrame:
@@ -95,8 +102,7 @@ class EditFollower(StreamingJob):
         edits = read_partitioned(self.spark, f"{self.folder}/edits_by_{name}", STATES, matching)
         return apply_changes(start, edits)
 
-    def _absorb(self, batch: DataFrame, _: int) -> None:
-        edits = materialize(batch)
+    def _absorb(self, edits: DataFrame, _: int) -> None:
         for name in self._ids:
             upsert(edits, f"{self.folder}/edits_by_{name}", KEY, by=name)
         self.refresh(edits)

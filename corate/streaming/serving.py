@@ -19,7 +19,7 @@ from corate.sources.sinks import append_batch, read_batches
 from corate.storage import materialize
 from corate.stores.models import ModelStore
 from corate.stores.parameters import has_parameters
-from corate.streaming.job import Stage, StreamingJob, appending, for_each_batch, upserting
+from corate.streaming.job import Stage, StreamingJob, appending, for_each_update, upserting
 from corate.streaming.ratings import EditFollower
 
 # A score is judged by the ratings that follow within this many hours.
@@ -42,10 +42,9 @@ class RequestScorer(StreamingJob):
 
     def stages(self, feed: DataFrame) -> Iterator[Stage]:
         unseen = feed.select("request_id", *KEY).dropDuplicates(["request_id"])
-        yield {"answers": for_each_batch(unseen, self._answer)}
+        yield {"answers": for_each_update(unseen, self._answer)}
 
-    def _answer(self, batch: DataFrame, number: int) -> None:
-        requests = materialize(batch)
+    def _answer(self, requests: DataFrame, number: int) -> None:
         scores = predict_ungated(self._index, requests).where("NOT used_fallback")
         rows = lookup_join(requests, self._item_means, ["item_id"], "left")
         rows = lookup_join(rows, scores.select(*KEY, "raw_score"), KEY, "left")

@@ -18,7 +18,7 @@ from corate.storage import Folder, materialize
 from corate.stores.pairs import SimilarPairStore
 from corate.stores.parameters import has_parameters
 from corate.stores.signatures import SignatureIndex
-from corate.streaming.job import Stage, StreamingJob, for_each_batch
+from corate.streaming.job import Stage, StreamingJob, for_each_update
 from corate.streaming.ratings import EditFollower
 
 _PAIRS = "item_a bigint, item_b bigint"
@@ -36,7 +36,7 @@ class Signatures(StreamingJob):
 
     def stages(self, feed: DataFrame) -> Iterator[Stage]:
         entries = feed.where(HAS_KEY).selectExpr("item_id AS id", "user_id AS via")
-        yield {"index": for_each_batch(chunk_minima(entries, self._index.scheme), self._absorb)}
+        yield {"index": for_each_update(chunk_minima(entries, self._index.scheme), self._absorb)}
 
     def _absorb(self, batch: DataFrame, _: int) -> None:
         self._index.lower(join_chunks(batch, self._index.scheme))
@@ -59,10 +59,9 @@ class SimilarItems(StreamingJob):
         self._cells = {name: f"{folder}/cells_by_{name}" for name in KEY}
 
     def stages(self, feed: DataFrame) -> Iterator[Stage]:
-        yield {"pairs": for_each_batch(interactions(feed), self._absorb)}
+        yield {"pairs": for_each_update(interactions(feed), self._absorb)}
 
-    def _absorb(self, batch: DataFrame, _: int) -> None:
-        added = materialize(batch)
+    def _absorb(self, added: DataFrame, _: int) -> None:
         touched, *_ = concurrently(
             self.spark,
             partial(materialize, added.select("item_id").distinct()),
