@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.functions.numeric import COARSE_DECIMALS
 from corate.functions.pearson import no_moments, with_pairs
 from corate.functions.structure import list_in_order
 from corate.operators.coratings import pair_up, tail_coratings
@@ -107,7 +108,8 @@ class _Classes:
 
     def __init__(self, tails: DataFrame, length: int, min_common: int):
         self._length, self._min_common = length, min_common
-        tails = materialize(tails.where(f"size(vias) >= {min_common} AND shape[0] IS NOT NULL"))
+        varies = "array_min(ratings) < array_max(ratings)"
+        tails = materialize(tails.where(f"size(vias) >= {min_common} AND {varies}"))
         classes = materialize(
             tails.groupBy("vias", "shape").agg(
                 F.expr("max(id) AS class"), F.expr("max_by(ratings, id) AS ratings")
@@ -159,9 +161,13 @@ def _most_popular_entries(matrix: RatingMatrix, side: Side) -> DataFrame:
 
 
 def _tails(heads: DataFrame, popular_from: str, min_common: int) -> DataFrame:
-    """Replace ``head`` by the tail's ``vias``, ``ratings`` and their ``shape``, from 0 to 1."""
+    """Replace ``head`` by the tail's ``vias``, ``ratings`` and their ``shape``, from 0 to 1.
+
+    Ratings that hardly differ are their own shape, since stretching would magnify rounding noise.
+    """
     tail = f"filter(head, (entry, n) -> n < {min_common - 1} OR entry.degree >= {popular_from})"
-    stretched = "try_divide(x - array_min(ratings), array_max(ratings) - array_min(ratings))"
+    low, span = "array_min(ratings)", "(array_max(ratings) - array_min(ratings))"
+    stretched = f"IF({span} > 1e-{COARSE_DECIMALS} * abs({low}), (x - {low}) / {span}, x)"
     return (
         heads.withColumn("head", F.expr(tail))
         .selectExpr("* EXCEPT (head)", "head.via AS vias", "head.rating AS ratings")

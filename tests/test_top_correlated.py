@@ -74,6 +74,12 @@ def test_users_linked_to_the_top_of_their_ranking_read_on(spark, tmp_path, depth
     assert depths == [22, 132, None]
 
 
+def test_rounding_noise_does_not_put_a_constant_tail_into_a_class(strained, tmp_path):
+    cells = [(user, -n, 1.0 + (n == 2) * (user + 1)) for user in range(15) for n in (1, 2, 3)]
+    noisy = [(99, -1, 0.3), (99, -2, 0.1 + 0.2), (99, -3, 0.3), (99, 7, 5.0)]
+    assert_equal_to_all_pairs(strained, tmp_path, cells + noisy)
+
+
 def test_items_of_middling_popularity_do_not_break_up_the_classes(strained):
     keys = [(user, item) for user in range(2_000) for item in (-1, -2, -3, user // 20)]
     heads = top_correlated._most_popular_entries(matrix_of(strained, rated(keys)), "user")
