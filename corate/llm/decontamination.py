@@ -28,7 +28,7 @@ from corate.functions.structure import computed_once
 from corate.llm.bloom import probably_among
 from corate.llm.corpus import DOC_KEY, keyed, letter_words, without
 from corate.llm.hamming import bit_blocks
-from corate.operators.skew import lookup_join, tiled_join
+from corate.operators.skew import lookup_join, task_count, tiled_join
 from corate.settings import Setting
 from corate.storage import materialize
 
@@ -286,7 +286,8 @@ def _windows(passages: DataFrame, sizes: list[int], settings: MatchSettings) ->
     no_votes = f"struct({', '.join(f'0L AS lane{lane}' for lane in _LANES)})"
     gap = "coalesce(get(positions, n + 1) - here, 1)"
     tallied = (
-        passages.selectExpr("*", "explode(sequence(0, size(hits) - 1)) AS n")
+        passages.repartition(task_count(passages), *_PASSAGE)
+        .selectExpr("*", "explode(sequence(0, size(hits) - 1)) AS n")
         .selectExpr("*", "hits[n].position AS position", "hits[n].shingle AS shingle")
         .withColumn("words", F.expr(f"sum({_added_words('n', settings)}) {so_far}"))
         .withColumn("votes", F.expr(_votes(over=so_far)))
