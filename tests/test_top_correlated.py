@@ -104,4 +104,5 @@ def test_with_three_items_that_all_rated_the_joined_rows_grow_linearly(spark, mo
         )
         cells = keys.selectExpr("*", "1D + pmod(hash(user_id, item_id), 5) AS rating")
         assert recommend.from_similar_users(RatingMatrix(cells)).count() > 5 * n_users
-    assert counts[1] < 2.1 * counts[0] and counts[1] < 60 * 8_000
+    # A user has 4 links, reads 22 places of a ranking, and gets 4 items from each of 10 neighbours.
+    assert counts[1] < 2.1 * counts[0] and counts[1] < 1.05 * (4 + 22 + 40) * 8_000
