@@ -1,6 +1,6 @@
 """Each user's, or item's, most correlated others: exactly, and without weighing all pairs.
 
-If everyone has rated the same three items, then every two users have a weight. Three steps keep the
+If everyone has rated the same three items, then every two users have a weight. Four steps keep the
 search for the best few linear all the same.
 
 1. Of a group of equal profiles, only the largest ids can be anybody's neighbour. The rest take no
@@ -11,6 +11,8 @@ search for the best few linear all the same.
    *class*, and so do those whose ratings differ only by a shift and a stretch, which no correlation
    notices. Classes are weighed once, which ranks all profiles for each class. A member reads that
    ranking past its own links, until nothing further down could beat its k-th best.
+4. Fine-grained ratings, or many popular entries, make the classes nearly as many as the profiles.
+   Such classes find their best partners in a tree (see ``cohorts``).
 """
 
 from collections.abc import Iterator
@@ -21,13 +23,14 @@ from pyspark.sql import functions as F
 from corate.functions.numeric import COARSE_DECIMALS
 from corate.functions.pearson import no_moments, with_pairs
 from corate.functions.structure import list_in_order
+from corate.operators.cohorts import Cohorts
 from corate.operators.coratings import pair_up, tail_coratings
 from corate.operators.correlation import CorrelationIndex, with_weight
 from corate.operators.matrix import RatingMatrix, Side, opposite
 from corate.operators.ordering import top_k
 from corate.operators.pairs import PAIR, mirrored, suffixed
 from corate.operators.skew import balanced_join, lookup_join
-from corate.settings import TILE_ROWS, Setting
+from corate.settings import COHORT_CLASSES, TILE_ROWS, Setting
 from corate.storage import materialize
 
 _LONGEST_TAIL = 8
@@ -117,6 +120,7 @@ class _Classes:
         )
         members = lookup_join(tails.drop("ratings"), classes, ["vias", "shape"])
         self.members = materialize(members.select("class", "id"))
+        self._cohorts = Cohorts(classes.drop("shape"), length, min_common)
         # The rarest entry that two tails share has at least min_common - 1 before it in both.
         late = f"explode(sequence({min_common}, size(vias))) AS place"
         entries = classes.selectExpr("class AS id", "vias", "ratings", late)
@@ -131,7 +135,12 @@ class _Classes:
         def cut(rows: DataFrame, group: str, *order: str) -> DataFrame:
             return top_k(rows, [group], list(map(F.desc, order)), depth) if depth else rows
 
-        pairs = self._weigh(asking).toDF("class", "partner", "n_common", "weight")
+        if depth and self._cohorts.exist:
+            alone = asking.join(self._cohorts.members, "class", "left_anti")
+            pairs = self._weigh(alone).union(self._cohorts.best_partners(asking, depth))
+        else:
+            pairs = self._weigh(asking)
+        pairs = pairs.toDF("class", "partner", "n_common", "weight")
         partners = materialize(cut(pairs, "class", "weight", "partner").drop("position"))
         members = cut(self.members.toDF("partner", "id_b"), "partner", "id_b").drop("position")
         listed = balanced_join(partners, members, ["partner"], cluster_by=["class"]).drop("partner")
@@ -179,7 +188,7 @@ def _best_cut(heads: DataFrame, min_common: int) -> tuple[int, int]:
     """The degree from which an entry counts as popular, and the length of the longest tail then.
 
     A lower cut keeps more entries out of the join, but breaks the classes up. So for each power of
-    four, the pairs that the classes would save are counted, and the best one is taken.
+    four, the pairs that classes and cohorts would save are counted, and the best one is taken.
     """
     least, degree = TILE_ROWS.of(heads), f"get(head, {min_common - 1}).degree"
     cuts = (
@@ -187,14 +196,15 @@ def _best_cut(heads: DataFrame, min_common: int) -> tuple[int, int]:
         .selectExpr("head", f"explode(sequence(0, int(log(4, {degree} / {least})))) AS power")
         .selectExpr("head", f"shiftleft({least}L, 2 * power) AS cut")
     )
+    n_weighed = f"double(sum(n_classes)) * sum(least(n_classes, {COHORT_CLASSES.of(heads)}))"
     savings = (
         _tails(cuts, "cut", min_common)
-        .groupBy("cut", "vias", "shape")
-        .count()
+        .groupBy("cut", "vias")
+        .agg(F.expr("count(*) AS count"), F.expr("count(DISTINCT shape) AS n_classes"))
         .selectExpr("*", f"explode(slice(vias, {min_common}, {_LONGEST_TAIL})) AS via")
         .groupBy("cut", "via")
         .agg(
-            F.expr("pow(sum(count), 2) - pow(count(*), 2) AS saved"),
+            F.expr(f"pow(sum(count), 2) - {n_weighed} AS saved"),
             F.expr("max(size(vias)) AS length"),
         )
         .groupBy("cut")

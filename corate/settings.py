@@ -28,6 +28,10 @@ TILE_ROWS = Setting("spark.corate.tileRows", 512)
 # Vectors in one leaf of the nearest-vector search.
 VECTORS_PER_LEAF = Setting("spark.corate.vectorsPerLeaf", 512)
 
+# If the same popular items were rated in more ways than this, the search for the most correlated
+# users walks a tree instead of weighing all of those ways.
+COHORT_CLASSES = Setting("spark.corate.cohortClasses", 512)
+
 # An archived file is restored in parts of at most this many lines.
 LINES_PER_PART = Setting("spark.corate.linesPerPart", 1_000_000)
 
