@@ -12,13 +12,20 @@ from corate.storage import materialize
 
 BYTE_ORDER_MARK = "\ufeff"
 
+# The extensions of the files that Spark unpacks as it reads them.
+_COMPRESSED = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
+
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The raw lines of all files under ``path``, each with its file and its block in that file."""
+    """The raw lines of all files under ``path``, each with its file and its block in that file.
+
+    Compressed files are unpacked, and have a null ``file_size``.
+    """
     files = reader.schema("value string").text(path, lineSep="\n", recursiveFileLookup=True)
+    is_compressed = f"substring_index(_metadata.file_name, '.', -1) IN {_COMPRESSED}"
     return files.selectExpr(
         "_metadata.file_path AS file",
-        "_metadata.file_size AS file_size",
+        f"IF({is_compressed}, NULL, _metadata.file_size) AS file_size",
         "_metadata.file_block_start AS block",
         "value",
     )
@@ -41,7 +48,8 @@ class StagedLines:
     A task puts the lines of its block in ``sequence``, and the summary says where each block
     starts. It also tells whether a file ``is_marked`` with a byte order mark, which the scan drops
     from the start of a file but from no later line: the mark was there if three bytes are
-    unaccounted for, or two if the last line has no line break.
+    unaccounted for, or two if the last line has no line break. A compressed file counts as
+    unmarked.
     """
 
     def __init__(
@@ -101,7 +109,7 @@ def _summary(lines: DataFrame, openings: Sequence[str]) -> DataFrame:
             "file_key",
             "block",
             (F.sum("n_lines").over(so_far) - F.expr("n_lines + first_sequence - 1")).alias("shift"),
-            unaccounted.isin(2, 3).alias("is_marked"),
+            F.zeroifnull(unaccounted).isin(2, 3).alias("is_marked"),
             *[F.first(f"first_{name}").over(so_far).alias(f"first_{name}") for name in openings],
         )
     )

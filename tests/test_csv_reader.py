@@ -3,6 +3,8 @@
 The files are made up for the tests, with deliberately broken lines.
 """
 
+import bz2
+import gzip
 import re
 
 import pytest
@@ -67,3 +69,15 @@ def test_good_lines_of_ordinary_files_join_nothing(unbroadcast, tmp_path, capsys
     deliver(tmp_path / "in", firsts)
     rows = read_csv(unbroadcast, f"{tmp_path}/in", layout, f"{tmp_path}/quarantine")
     assert not re.search("Exchange|Join", plan_of(rows, capsys))
+
+
+def test_the_size_of_a_compressed_file_is_not_taken_for_a_byte_order_mark(spark, tmp_path):
+    content = b"1,2\n" + b"3,4\n" * 30
+    # The name inside the archive makes it three bytes longer than its content.
+    name = "x" * (len(content) + 2 - len(gzip.compress(content)))
+    with open(tmp_path / "a.csv.gz", "wb") as file, gzip.GzipFile(name, "wb", 9, file) as packed:
+        packed.write(content)
+    assert (tmp_path / "a.csv.gz").stat().st_size == len(content) + 3
+    (tmp_path / "b.csv.bz2").write_bytes(bz2.compress(b"5,6\n"))
+    rows = read_csv(spark, str(tmp_path), PAIRS, quarantine=None)
+    assert tuples(rows) == [(1, 2), *[(3, 4)] * 30, (5, 6)]
