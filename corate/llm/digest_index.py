@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corate.llm.batches import Batches
 from corate.llm.perfect_hash import PerfectHash
 from corate.settings import SHUFFLE_PARTITIONS, Setting
 from corate.sources.sinks import publish
@@ -60,6 +61,11 @@ class DigestIndex:
         publish(spark, folder, shards.write.option("maxRecordsPerFile", _SHARDS_PER_FILE).parquet)
         return cls(spark, folder)
 
+    def entries(self) -> DataFrame:
+        """The (digest, winner) rows from which the index was built."""
+        slots = self.shards.select("digests", "winners")
+        return slots.mapInArrow(_slots_as_rows, f"digest binary, winner {LOCATOR}")
+
     def look_up(self, probes: DataFrame) -> DataFrame:
         """Add ``held`` to a stored table of distinct digests: the locator, or null for a stranger.
 
@@ -82,6 +88,14 @@ def _words(digests: pa.ChunkedArray) -> np.ndarray:
     return words[: len(packed) * _DIGEST_BYTES // 8].reshape(len(packed), -1)
 
 
+def _slots_as_rows(batches: Batches) -> Batches:
+    for batch in batches:
+        for packed, winners in zip(batch["digests"], batch["winners"]):
+            buffers = [None, packed.as_buffer()]
+            digests = pa.Array.from_buffers(pa.binary(_DIGEST_BYTES), len(winners), buffers)
+            yield pa.record_batch({"digest": digests.cast(pa.binary()), "winner": winners.values})
+
+
 def _probe(probes: pa.Table, shard: pa.Table) -> pa.Table:
     """The hash names one slot, and the digest in that slot tells a member from a stranger."""
     winners = pc.list_flatten(shard["winners"])

@@ -41,6 +41,18 @@ def find_repeats(docs: DataFrame, index: DigestIndex, history: DataFrame) -> Dat
     return groups.withColumn("kept", F.expr("kept AND NOT in_history"))
 
 
+def extend_history(index: DigestIndex, repeats: DataFrame, folder: str) -> DigestIndex:
+    """Publish ``index`` plus the rows that ``find_repeats`` kept, without reading any text again.
+
+    ``folder`` may be that of ``index``, which the result then supersedes. A kept row takes over the
+    slot of a withdrawn document with its digest. Adding no rows, or the same ones twice, changes
+    nothing.
+    """
+    added = _distinct(repeats.where("kept"))
+    staying = index.entries().join(added, "digest", "left_anti")
+    return DigestIndex.build(materialize(staying.union(added)), folder)
+
+
 def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Key, doc_id, digest, keep_id, group_size and kept for every row. The largest id stays.
 

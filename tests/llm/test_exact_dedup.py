@@ -11,6 +11,7 @@ from corate.llm import exact_dedup
 from corate.llm.digest_index import SHARD_DIGESTS, DigestIndex
 from corate.llm.exact_dedup import (
     exact_duplicate_groups,
+    extend_history,
     find_repeats,
     index_history,
     kept_documents,
@@ -97,6 +98,22 @@ def test_a_delivery_loses_the_texts_that_the_history_holds(spark, tmp_path):
     ]
 
 
+def test_an_extended_index_knows_the_texts_of_every_delivery(spark, tmp_path):
+    folder, old = f"{tmp_path}/index", [(n, f"old {n}") for n in range(40)]
+    new = [(50, "old 1"), (51, "withdrawn"), (52, "new"), (53, "new"), (None, None)]
+    index = index_history(documents(spark, [*old, (99, "withdrawn")]), folder)
+    repeats = find_repeats(documents(spark, new), index, documents(spark, old))
+    for added in (repeats, repeats, repeats.limit(0)):
+        index = extend_history(index, added, folder)
+
+    held = [*old, (51, "withdrawn"), (53, "new"), (None, "")]
+    entries = index.entries().selectExpr("winner.doc_id", "lower(hex(digest))")
+    assert tuples(entries) == nulls_first((n, sha256(t.encode()).hexdigest()) for n, t in held)
+    later = documents(spark, [(60, "new"), (61, "withdrawn"), (62, "old 1"), (63, "newer")])
+    found = find_repeats(later, index, documents(spark, held))
+    assert tuples(found.select("doc_id", "keep_id")) == [(60, 53), (61, 51), (62, 1), (63, 63)]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None), (None, "")]])
 def test_tables_without_any_id(spark, rows):
     groups = exact_duplicate_groups(documents(spark, rows))
