@@ -1,8 +1,8 @@
 """The corpus operators with their production settings, over a folder of tables.
 
 The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark``
-(item_id, text) and ``embeddings`` (vec_id, embedding), each in ``<name>.parquet``. Two queries take
-a folder of files instead.
+(item_id, text), ``embeddings`` (vec_id, embedding, label) and ``conversations`` (conv_id, turn,
+role, text), each in ``<name>.parquet``. Two queries take a folder of files instead.
 """
 
 import os
@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from corate.llm import bpe
 from corate.llm.batches import each_list
 from corate.llm.context_mixing import fit_mixer, score_bits
+from corate.llm.conversations import repair_conversations, repair_report
 from corate.llm.corpus import DOC_KEY, is_held_out, read_table
 from corate.llm.decontamination import contamination_report
 from corate.llm.exact_dedup import exact_duplicate_groups
+from corate.llm.hard_negatives import mine_hard_negatives
 from corate.llm.inner_product import quantize, top_inner_products
 from corate.llm.line_dedup import dedup_lines
 from corate.llm.revisits import RESOLVED, resolve_revisits, with_payloads
@@ -161,3 +163,15 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicate_groups(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256"
     )
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that make its roles alternate."""
+    return repair_report(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def contrastive_triples(spark: SparkSession, data_dir: str, anchor_every: int = 50) -> DataFrame:
+    """Three hard negatives for each of five positives of every anchor, in steps of 1/256."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", "label", quantize("embedding", 256).alias("vector"))
+    return mine_hard_negatives(vectors.where(F.col("vec_id") % anchor_every == 0), vectors)

@@ -10,8 +10,8 @@ from itertools import pairwise, product
 import pytest
 
 from corate.llm.conversations import repair_conversations, repair_report, repaired_turns
-from corate.llm.corpus import read_table
 from corate.llm.edit_search import moves_through_rows
+from corate.llm.queries import conversation_repairs
 from tests.llm.support import documents, nulls_first, table_rows
 from tests.support import frame, tuples
 
@@ -117,7 +117,7 @@ def test_a_conversation_worked_by_hand(spark):
 
 
 def test_the_sample_conversations_match_brute_force(spark, sample_dir):
-    report = repair_report(repair_conversations(read_table(spark, sample_dir, "conversations")))
+    report = conversation_repairs(spark, sample_dir)
     rows = table_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
     assert tuples(report) == plain_report(rows)
 
