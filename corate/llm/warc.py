@@ -1,4 +1,4 @@
-"""Reading WARC files (ISO 28500), plain or gzipped, as one row for each record."""
+"""Reading and writing WARC files (ISO 28500), plain or gzipped, with one row for each record."""
 
 import gzip
 import io
@@ -60,11 +60,57 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_warc(records: DataFrame, path: str) -> None:
+    """Write a table in ``RECORD_SCHEMA`` to a new folder, as one gzip stream for each task.
+
+    Spark's own file sink commits the files, so a repeated task adds no record twice. Null fields,
+    null headers and other columns are left out, and a null payload is empty. A record without
+    ``status`` has no HTTP head, and so no headers. Line breaks in a field become a space, and
+    characters that HTTP cannot carry a question mark. Repeated rows are all written, and an empty
+    table gives a folder without records.
+    """
+    in_utc = "TIMESTAMP_NTZ '1970-01-01' + unix_micros(warc_date) * INTERVAL 1 MICROSECOND"
+    fields = {
+        "WARC-Type": F.col("warc_type"),
+        "WARC-Record-ID": F.col("record_id"),
+        "WARC-Date": F.expr(f"replace(string({in_utc}), ' ', 'T') || 'Z'"),
+        "WARC-Target-URI": F.col("target_uri"),
+        "WARC-Profile": F.col("profile"),
+        "WARC-Truncated": F.col("truncated"),
+        "WARC-Payload-Digest": F.col("payload_digest"),
+        "Content-Type": F.when(F.isnotnull("status"), "application/http; msgtype=response"),
+        "Content-Length": F.length("block").cast("string"),
+    }
+    lines = (_field_line(F.lit(name), value) for name, value in fields.items())
+    head = _head(F.lit("WARC/1.1"), *lines).cast("binary")
+    block = F.concat(*(F.coalesce(part, F.lit(b"")) for part in (_http_head(), F.col("payload"))))
+    # The text sink writes the bytes of a string as they are, whether or not they are UTF-8.
+    framed = records.withColumn("block", block).select(F.concat(head, "block").cast("string"))
+    writer = framed.write.option("zlib.compress.level", "BEST_SPEED")
+    writer.text(path, compression="gzip", lineSep="\r\n\r\n")
+
+
 def header(headers: Column, name: str) -> Column:
     """The first value in a list of (name, value) for a ``name`` given in lower case, or null."""
     return F.get(F.filter(headers, lambda field: F.lower(field["name"]) == name), 0)["value"]
 
 
+def _http_head() -> Column:
+    lines = F.transform("headers", lambda field: _field_line(field["name"], field["value"]))
+    head = _head(F.expr("'HTTP/1.1 ' || status || ' '"), lines)
+    in_latin_1 = F.encode(F.regexp_replace(head, r"[^\x00-\xFF]", "?"), "ISO-8859-1")
+    return F.when(F.isnotnull("status"), in_latin_1)
+
+
+def _head(*lines: Column) -> Column:
+    """The lines that are not null, and a blank one."""
+    return F.concat_ws("\r\n", *lines, F.lit("\r\n"))
+
+
+def _field_line(name: Column, value: Column) -> Column:
+    return F.regexp_replace(F.concat(name, F.lit(": "), value), r"[\r\n]+", " ")
+
+
 def _named_fields(head: str) -> Column:
     """The ``name: value`` lines of a head in order, with folded lines joined."""
     unfolded = F.regexp_replace(head, r"\r?\n[ \t]+", " ")

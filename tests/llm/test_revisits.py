@@ -1,4 +1,4 @@
-"""Reading WARC files and resolving their revisits. All URLs and records here are made up."""
+"""WARC files, and resolving their revisits. All URLs and records here are made up."""
 
 import gzip
 import random
@@ -19,7 +19,7 @@ from corate.llm.revisits import (
     with_payloads,
 )
 from corate.llm.urls import canonical_url
-from corate.llm.warc import RECORD_SCHEMA, read_warc
+from corate.llm.warc import RECORD_SCHEMA, read_warc, write_warc
 from tests.support import frame, tuples
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -199,6 +199,39 @@ def test_a_damaged_file_gives_a_truncated_row_and_loses_no_earlier_one(spark, tm
     assert tuples(read) == [(name, "2" in name) for name in "a1 a2 b1 b2 c1 d1 d2 d3 e1 e2".split()]
 
 
+def test_written_records_are_read_back_unchanged_far_from_utc(strained, tmp_path):
+    payloads = [b"", bytes(range(256)), b"\r\n\r\nWARC/1.1\r\n\r\n", b"long " * 1_000_000]
+    headers = {"ETag": '"caf\u00e9"', "Link": "<a:b>"}
+    # Both instants read 01:30 in the session's time zone.
+    dates = [datetime(2024, 11, 3, hour, 30, 0, 250, timezone.utc) for hour in (8, 9)]
+    rows = [
+        record(f"<{n}>", "http://example.com/\u6587", 0, 200, headers)
+        | {"payload": payload, "warc_date": dates[n % 2], "payload_digest": f"sha1:{n}"}
+        for n, payload in enumerate(payloads)
+    ]
+    rows += [rows[1], rows[0] | {"truncated": "length", "profile": "made-up", "warc_date": None}]
+    given = records(strained, rows).withColumn("block", F.lit(1))
+    write_warc(given.repartition(3), f"{tmp_path}/crawl")
+    read = read_warc(strained, f"{tmp_path}/crawl")
+    assert read.count() == len(rows) and read.exceptAll(given.select(*read.columns)).isEmpty()
+
+
+def test_no_field_can_break_out_of_its_line_when_written(spark, tmp_path):
+    headers = {"X-Note": "\u6587\r\n\r\nbody", "X-Null": None}
+    forged = record("<1>", "http://example.com/\r\nContent-Length: 0", 0, 200, headers)
+    write_warc(records(spark, [forged | {"payload": b"page"}, {}]), f"{tmp_path}/crawl")
+    read = read_warc(spark, f"{tmp_path}/crawl").select("target_uri", "headers", "payload")
+    assert tuples(read) == [
+        (None, [], b""),
+        ("http://example.com/ Content-Length: 0", [("X-Note", "? body")], b"page"),
+    ]
+
+
+def test_an_empty_table_is_written_as_a_crawl_without_revisits(spark, tmp_path):
+    write_warc(records(spark, []), f"{tmp_path}/crawl")
+    assert restored_revisits(spark, f"{tmp_path}/crawl").count() == 0
+
+
 def test_empty_table_and_records_of_nothing_but_nulls(spark):
     assert resolve_revisits(records(spark, [])).count() == 0
     assert resolve_revisits(records(spark, [{}])).count() == 0
