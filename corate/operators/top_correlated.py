@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import COARSE_DECIMALS
 from corate.functions.pearson import no_moments, with_pairs
-from corate.functions.structure import list_in_order
+from corate.functions.structure import computed_once, list_in_order
 from corate.operators.cohorts import Cohorts
 from corate.operators.coratings import pair_up, tail_coratings
 from corate.operators.correlation import CorrelationIndex, with_weight
@@ -30,10 +30,15 @@ from corate.operators.matrix import RatingMatrix, Side, opposite
 from corate.operators.ordering import top_k
 from corate.operators.pairs import PAIR, mirrored, suffixed
 from corate.operators.skew import balanced_join, lookup_join
-from corate.settings import COHORT_CLASSES, TILE_ROWS, Setting
+from corate.settings import COHORT_CLASSES, LONGEST_TAIL, TILE_ROWS, Setting
 from corate.storage import materialize
 
-_LONGEST_TAIL = 8
+# Every place in a tail widens all joined rows, so only dominant entries make tails any longer.
+_USUAL_TAIL = 8
+
+# An entry is dominant if it alone would join this many pairs for each cell of the matrix.
+_DOMINANT_PAIRS_PER_CELL = 16
+
 _WIDENING = 6
 _WEIGHED = [*PAIR, "n_common", "weight"]
 _FINGERPRINT = ["print_1", "print_2"]
@@ -82,7 +87,7 @@ def _fingerprints(matrix: RatingMatrix, side: Side, min_common: int) -> DataFram
 
 def _search(matrix: RatingMatrix, side: Side, k: int, min_common: int) -> DataFrame:
     """A stored table of each profile's best ``k`` directed pairs."""
-    heads = _most_popular_entries(matrix, side)
+    heads = _most_popular_entries(matrix, side, _tail_room(matrix.degrees(side)))
     popular_from, length = _best_cut(heads, min_common)
     tails = _tails(heads, f"{popular_from}L", min_common)
     index = CorrelationIndex(matrix, side, min_common, _as_columns(tails, length))
@@ -150,21 +155,29 @@ class _Classes:
         """Both tails are at hand, so a pair is weighed in the join, at its rarest shared entry."""
         own = self._entries.join(asking.toDF("id"), "id", "left_semi")
         sides = suffixed(own, "a", keep=["via"]), suffixed(self._entries, "b", keep=["via"])
-        places = range(1, self._length + 1)
+        places, coratings = range(1, self._length + 1), tail_coratings(self._length)
         paired = (
             balanced_join(*sides, ["via"], cluster_by=["id_a"])
-            .withColumns(tail_coratings(self._length))
+            .withColumns(coratings)
             .where(" AND ".join(f"(place_a >= {p} OR y{p} IS NULL)" for p in places))
+            .select(*PAIR, computed_once(coratings))
         )
         moments = with_pairs(paired.withColumns(no_moments()), self._length)
         weighed = with_weight(moments.where(f"n_common >= {self._min_common}"))
         return weighed.where("weight > 0").select(*_WEIGHED)
 
 
-def _most_popular_entries(matrix: RatingMatrix, side: Side) -> DataFrame:
+def _tail_room(degrees: DataFrame) -> int:
+    """How long a tail may be: long enough for all dominant entries, within the setting."""
+    n_cells = degrees.agg(F.zeroifnull(F.sum("degree"))).first()[0]
+    dominant = degrees.where(F.pow("degree", 2) > _DOMINANT_PAIRS_PER_CELL * n_cells)
+    return max(min(dominant.count(), LONGEST_TAIL.of(degrees)), _USUAL_TAIL)
+
+
+def _most_popular_entries(matrix: RatingMatrix, side: Side, room: int) -> DataFrame:
     """(id, head): the (degree, via, rating) of the entries that may go into each tail, in order."""
     entries = matrix.attach(matrix.entries(side), matrix.degrees(side), opposite(side))
-    ranked = top_k(entries, ["id"], [F.desc("degree"), F.desc("via")], _LONGEST_TAIL)
+    ranked = top_k(entries, ["id"], [F.desc("degree"), F.desc("via")], room)
     ranked = ranked.selectExpr("id", "position", "struct(degree, via, rating) AS entry")
     return materialize(ranked.groupBy("id").agg(list_in_order("entry").alias("head")))
 
@@ -201,7 +214,7 @@ def _best_cut(heads: DataFrame, min_common: int) -> tuple[int, int]:
         _tails(cuts, "cut", min_common)
         .groupBy("cut", "vias")
         .agg(F.expr("count(*) AS count"), F.expr("count(DISTINCT shape) AS n_classes"))
-        .selectExpr("*", f"explode(slice(vias, {min_common}, {_LONGEST_TAIL})) AS via")
+        .selectExpr("*", f"explode(slice(vias, {min_common}, size(vias))) AS via")
         .groupBy("cut", "via")
         .agg(
             F.expr(f"pow(sum(count), 2) - {n_weighed} AS saved"),
@@ -211,7 +224,7 @@ def _best_cut(heads: DataFrame, min_common: int) -> tuple[int, int]:
         .agg(F.expr("sum(saved) AS saved"), F.expr("max(length) AS length"))
     )
     best = savings.where("saved > 0").orderBy(F.desc("saved"), F.desc("cut")).first()
-    return (best.cut, best.length) if best else (2**63 - 1, min(min_common - 1, _LONGEST_TAIL))
+    return (best.cut, best.length) if best else (2**63 - 1, min(min_common - 1, _USUAL_TAIL))
 
 
 def _as_columns(tails: DataFrame, length: int, *more: str) -> DataFrame:

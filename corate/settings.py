@@ -32,6 +32,10 @@ VECTORS_PER_LEAF = Setting("spark.corate.vectorsPerLeaf", 512)
 # users walks a tree instead of weighing all of those ways.
 COHORT_CLASSES = Setting("spark.corate.cohortClasses", 512)
 
+# That search keeps up to eight popular items of a user out of its join, and up to this many if more
+# than eight items have a large share of all users.
+LONGEST_TAIL = Setting("spark.corate.longestTail", 24)
+
 # An archived file is restored in parts of at most this many lines.
 LINES_PER_PART = Setting("spark.corate.linesPerPart", 1_000_000)
 

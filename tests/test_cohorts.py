@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from corate.operators import cohorts, coratings, directions, top_correlated
 from corate.operators.matrix import RatingMatrix
 from corate.operators.ordering import top_k
-from corate.settings import COHORT_CLASSES, TILE_ROWS, VECTORS_PER_LEAF
+from corate.settings import COHORT_CLASSES, LONGEST_TAIL, TILE_ROWS, VECTORS_PER_LEAF
 from tests.support import frame, tuples
 from tests.test_top_correlated import assert_equal_to_all_pairs
 
@@ -72,6 +72,31 @@ def test_cohorts_of_stars_and_of_fine_ratings_match_all_pairs(spark, tmp_path, m
     assert depths == [22, 132]
 
 
+def test_the_raters_of_twelve_blockbusters_are_not_joined_on_them(spark, tmp_path, monkeypatch):
+    session, draw, n_linked, n_users = spark.newSession(), random.Random(3), [], 600
+    for setting, value in ((TILE_ROWS, 64), (COHORT_CLASSES, 40)):
+        session.conf.set(setting.key, str(value))
+
+    def pair_up_and_count(left, right):
+        paired = coratings.pair_up(left, right)
+        n_linked.append(paired.count())
+        return paired
+
+    monkeypatch.setattr(top_correlated, "pair_up", pair_up_and_count)
+    keys = [(user, -n) for user in range(n_users) for n in range(1, 13) if draw.random() < 0.99]
+    # Beside the blockbusters, each user shares one item with one other user.
+    keys += [(user, user // 2) for user in range(n_users)]
+    cells = [(*key, float(draw.randint(1, 5))) for key in keys]
+    assert_equal_to_all_pairs(session, tmp_path, cells)
+    assert n_linked == [n_users]
+
+
+@pytest.mark.parametrize("n_dominant, room", [(0, 8), (3, 8), (12, 12), (50, LONGEST_TAIL.default)])
+def test_only_dominant_entries_lengthen_the_tails(spark, n_dominant, room):
+    degrees = spark.range(10_000).selectExpr(f"IF(id < {n_dominant}, 100000, 600) AS degree")
+    assert top_correlated._tail_room(degrees) == room
+
+
 def test_with_continuous_ratings_each_user_meets_a_leaf_or_two(spark, monkeypatch):
     join, n_joined, n_users = directions.balanced_join, [], 30_000
 
