@@ -9,12 +9,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _MAX_CONCURRENT = 4
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def get_session(app_name: str = "corate") -> SparkSession:
     """The active session, or a new one that takes master and sizing from ``spark-submit``."""
-    return (
+    spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
@@ -22,6 +23,18 @@ def get_session(app_name: str = "corate") -> SparkSession:
         .config("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
         .getOrCreate()
     )
+    use_small_batches(spark)
+    return spark
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send 8 MB to a Python worker at a time, unless the session names a size itself.
+
+    A worker needs several times the size of its batch, and the JVM buffers each one twice. Results
+    are lazy, so the size has to stay set. That is why whole jobs call this, and operators never do.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
 
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> tuple[Any, ...]:
