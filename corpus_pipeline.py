@@ -3,7 +3,7 @@
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables. All but
 the last return the columns of ``documents``, further ones included, whatever their names. Every
 stage reads whole texts, takes a null text as an empty one, and turns an empty table into an empty
-table.
+table. The first and the last call ``use_small_batches`` on the session.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from corate.llm.line_dedup import dedup_lines
 from corate.llm.queries import default_vocabulary
 from corate.llm.simhash import drop_near_duplicates
 from corate.llm.toxicity import drop_toxic
+from corate.session import use_small_batches
 from corate.storage import scratch_folder, scratch_scope
 
 
@@ -25,6 +26,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     A null language takes the pooled threshold. An empty text is scored too, and repeated rows stay
     or go together.
     """
+    use_small_batches(spark)
     return drop_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
@@ -61,6 +63,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens, and each repeated row is encoded.
     """
+    use_small_batches(spark)
     vocabulary = default_vocabulary()
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     return decoded.selectExpr("doc_id", "ids AS token_ids", "bigint(size(ids)) AS n_tokens", "text")
