@@ -8,23 +8,11 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
 from zstandard import compress, decompress
 
 Batches = Iterator[pa.RecordBatch]
 Rows = TypeVar("Rows", pa.RecordBatch, pa.Array)
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Have Spark send 8 MB to a Python worker at a time, unless the session names a size itself.
-
-    A worker needs several times the size of its batch, and the JVM buffers each one twice.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
-
 
 def flatten(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of a list column end to end, and the n + 1 offsets that bound its n lists."""

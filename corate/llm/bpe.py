@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from corate.llm.batches import Batches, slices, use_small_batches
+from corate.llm.batches import Batches, slices
 from corate.llm.corpus import DOC_KEY, keyed
 from corate.llm.word_counts import BROADCAST_WORDS, count_words, head_and_tail, with_words
 from corate.storage import materialize, releasing_shuffles
@@ -129,7 +129,6 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null or empty ids give an empty text, null and unknown ids are skipped, and bytes that are not
     UTF-8 become U+FFFD. A given column ``text`` is replaced, and all others stay.
     """
-    use_small_batches(encoded.sparkSession)
     table = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
 
     @F.arrow_udf("string")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from corate.llm.batches import Batches, pack, unpack, use_small_batches
+from corate.llm.batches import Batches, pack, unpack
 from corate.llm.bit_predictors import (
     N_GATES,
     N_INPUTS,
@@ -204,7 +204,6 @@ def _by_shard(rows: DataFrame) -> DataFrame:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    use_small_batches(docs.sparkSession)
     return keyed(docs).select(*DOC_KEY, "doc_id", F.col("text").cast("binary"))
 
 

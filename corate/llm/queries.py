@@ -3,6 +3,7 @@
 The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark``
 (item_id, text), ``embeddings`` (vec_id, embedding, label) and ``conversations`` (conv_id, turn,
 role, text), each in ``<name>.parquet``. Two queries take a folder of files instead.
+Those that score or tokenise whole texts call ``use_small_batches`` on their session.
 """
 
 import os
@@ -30,6 +31,7 @@ from corate.llm.token_files import count_tokens
 from corate.llm.toxicity import judge_toxicity
 from corate.llm.unigram import unigram_scores
 from corate.llm.warc import read_warc
+from corate.session import use_small_batches
 from corate.storage import materialize
 
 TOXICITY_FOLDS = 5
@@ -71,6 +73,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``predicted`` cuts the score at 0.5, and ``rejected`` at the ``threshold`` of its language.
     """
+    use_small_batches(spark)
     held_out = is_held_out(TOXICITY_FOLDS)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     return judge_toxicity(read_table(spark, data_dir, "documents"), labels).select(
@@ -97,6 +100,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         digests = (sha256(row.astype("<u4")).hexdigest() for row in each_list(ids))
         return pa.array(digests, pa.string())
 
+    use_small_batches(spark)
     vocabulary = default_vocabulary()
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
     return bpe.decode(encoded, vocabulary).select(
@@ -114,6 +118,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     filter by ``unseen_bits_per_byte``, for which each byte of a training text is left out of the
     counts.
     """
+    use_small_batches(spark)
     docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(LANGUAGE_MODEL_FOLDS)
     training = docs.where(~held_out)
     scored = score_bits(docs, fit_mixer(training)).join(unigram_scores(docs, training), DOC_KEY)

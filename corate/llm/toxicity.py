@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.llm import text_cnn
-from corate.llm.batches import Batches, each_list, pack, unpack, use_small_batches
+from corate.llm.batches import Batches, each_list, pack, unpack
 from corate.llm.corpus import DOC_KEY, keyed, letter_words, without
 from corate.llm.text_cnn import STEM_BITS, CnnSettings, TextCnn
 from corate.operators.skew import lookup_join
@@ -79,7 +79,6 @@ def drop_toxic(
 
 def score_texts(docs: DataFrame, model: TextCnn) -> DataFrame:
     """Key, doc_id, lang and the model's ``score``, from 0 to 1, for each row."""
-    use_small_batches(docs.sparkSession)
     weights = docs.sparkSession.sparkContext.broadcast(pack(model))
 
     @F.arrow_udf("double")
@@ -173,7 +172,6 @@ def _fit(sample: DataFrame, network: CnnSettings) -> TextCnn:
     def train(batches: Batches) -> Batches:
         yield pa.record_batch({"weights": [pack(_train(batches, network))]})
 
-    use_small_batches(sample.sparkSession)
     rows = sample.repartition(1).sortWithinPartitions("draw")
     rows = rows.select(F.xxhash64("words").alias("content"), "toxic", "words")
     fitted = rows.mapInArrow(train, "weights binary").collect()

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.llm.batches import Batches, slices, use_small_batches
+from corate.llm.batches import Batches, slices
 
 # Cuts a column of texts into a column of lists of words.
 Splitter = Callable[[pa.Array], pa.ListArray]
@@ -34,7 +34,6 @@ def count_words(texts: DataFrame, split: Splitter) -> DataFrame:
         for _, words in with_words(split, batches):
             yield pa.record_batch(words.flatten().value_counts().flatten(), ["word", "count"])
 
-    use_small_batches(texts.sparkSession)
     tallies = texts.select("text").mapInArrow(tally, "word string, count bigint")
     return tallies.groupBy("word").agg(F.expr("sum(count) AS count"))
 
