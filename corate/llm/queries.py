@@ -62,7 +62,7 @@ def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restored_revisits(spark: SparkSession, warc_dir: str) -> DataFrame:
     """Every "not modified" record of some WARC files; each resolved one with its page."""
-    records = materialize(read_warc(spark, warc_dir))
+    records = materialize(read_warc(spark, warc_dir, payloads=False))
     revisits = materialize(resolve_revisits(records))
     unresolved = revisits.where(F.col("outcome") != RESOLVED)
     return with_payloads(revisits, records).unionByName(unresolved, allowMissingColumns=True)

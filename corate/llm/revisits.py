@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.llm.urls import canonical_url
-from corate.llm.warc import header
+from corate.llm.warc import fetch_payloads, header
 from corate.operators.ordering import cut_into_ranges
 from corate.operators.skew import lookup_join
 from corate.storage import materialize
@@ -94,11 +94,20 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def with_payloads(revisits: DataFrame, records: DataFrame) -> DataFrame:
-    """The resolved rows of ``resolve_revisits`` with the ``payload`` of their response."""
-    resolved = materialize(revisits.where(F.col("outcome") == RESOLVED))
+    """The resolved rows of ``resolve_revisits`` with the ``payload`` of their response.
+
+    If the records were read without payloads, only their places are joined, and the payloads come
+    straight from the files. ``revisits`` is then read twice, so it should be stored.
+    """
+    resolved, responses = revisits.where(F.col("outcome") == RESOLVED), records.where(_IS_FULL)
+    if "payload" not in records.columns:
+        by_id = responses.groupBy(F.expr("record_id AS response_id"))
+        places = materialize(by_id.agg(F.expr("min(payload_at) AS payload_at")))
+        placed = lookup_join(resolved, places, ["response_id"], "left")
+        return fetch_payloads(placed.select(*resolved.columns, "payload_at"))
+    resolved = materialize(resolved)
     payloads = (
-        records.where(_IS_FULL)
-        .selectExpr("record_id AS response_id", "payload")
+        responses.selectExpr("record_id AS response_id", "payload")
         .join(resolved.select("response_id").distinct(), "response_id", "left_semi")
         .dropDuplicates(["response_id"])
     )

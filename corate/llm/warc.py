@@ -5,10 +5,13 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from corate.llm.batches import Batches, file_system
 from corate.settings import SHUFFLE_PARTITIONS
@@ -22,14 +25,18 @@ RECORD_SCHEMA = (
 # A record that claims to be longer has a corrupt length, or would not fit into a row.
 MAX_RECORD_BYTES = 1 << 30
 
-_FRAME = pa.schema({"warc_head": pa.string(), "http_head": pa.string(), "payload": pa.binary()})
+# Where a payload lies. The offset counts the bytes of the file after decompression.
+_PLACE = pa.struct({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
+
+_HEADS = {"warc_head": pa.string(), "http_head": pa.string()}
 _BYTES_PER_BATCH = 1 << 24
 _BYTES_AT_ONCE = 1 << 20
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*0*([0-9]{1,20})")
+_FOLD = re.compile(rb"\r?\n[ \t]+")
 _HTTP_HEAD = re.compile(rb"(?s)HTTP/.*?(?:\r?\n\r?\n|\Z)")
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """The records of the files under ``path``, in ``RECORD_SCHEMA``.
 
     Each file is streamed by one task, through ``pyarrow.fs``. ``status`` and ``headers`` are those
@@ -37,29 +44,42 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     Lines between records are skipped. A record is ``truncated`` if its file, or the readable part
     of a damaged gzip file, ends within it. So is one that claims over ``MAX_RECORD_BYTES``: it gets
     no payload, and reading goes on at the next record.
+
+    Without ``payloads``, the last column is ``payload_at``, a place for ``fetch_payloads``.
     """
+    schema = pa.schema(_HEADS | ({"payload": pa.binary()} if payloads else {"payload_at": _PLACE}))
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     frames = (
         files.selectExpr("_metadata.file_path AS file")
         .repartition(SHUFFLE_PARTITIONS.of(files), "file")
-        .mapInArrow(_read_files, "warc_head string, http_head string, payload binary")
-        .withColumn("fields", _named_fields("warc_head"))
+        .mapInArrow(partial(_read_files, schema), from_arrow_schema(schema))
     )
-    fields = F.col("fields")
     return frames.select(
-        header(fields, "warc-record-id").alias("record_id"),
-        header(fields, "warc-type").alias("warc_type"),
-        header(fields, "warc-target-uri").alias("target_uri"),
-        header(fields, "warc-date").try_cast("timestamp").alias("warc_date"),
-        header(fields, "warc-profile").alias("profile"),
-        header(fields, "warc-truncated").alias("truncated"),
-        header(fields, "warc-payload-digest").alias("payload_digest"),
+        _warc_field("warc-record-id").alias("record_id"),
+        _warc_field("warc-type").alias("warc_type"),
+        _warc_field("warc-target-uri").alias("target_uri"),
+        _warc_field("warc-date").try_cast("timestamp").alias("warc_date"),
+        _warc_field("warc-profile").alias("profile"),
+        _warc_field("warc-truncated").alias("truncated"),
+        _warc_field("warc-payload-digest").alias("payload_digest"),
         F.regexp_extract("http_head", r"^\S+ +([0-9]{3})", 1).try_cast("int").alias("status"),
         _named_fields("http_head").alias("headers"),
-        "payload",
+        schema.names[-1],
     )
 
 
+def fetch_payloads(rows: DataFrame) -> DataFrame:
+    """Replace ``payload_at`` by the ``payload`` that lies there; null where there is no place.
+
+    The rows, which have a ``record_id``, are sent to the files, so no payload is ever shuffled.
+    A task takes a range of places and streams each of its files once. Many rows with one place are
+    spread over many tasks.
+    """
+    ranges = rows.repartitionByRange(SHUFFLE_PARTITIONS.of(rows), "payload_at", "record_id")
+    schema = rows.drop("payload_at").select("*", F.expr("binary(NULL) AS payload")).schema
+    return ranges.sortWithinPartitions("payload_at").mapInArrow(_fetch, schema)
+
+
 def write_warc(records: DataFrame, path: str) -> None:
     """Write a table in ``RECORD_SCHEMA`` to a new folder, as one gzip stream for each task.
 
@@ -111,11 +131,15 @@ def _field_line(name: Column, value: Column) -> Column:
     return F.regexp_replace(F.concat(name, F.lit(": "), value), r"[\r\n]+", " ")
 
 
+def _warc_field(name: str) -> Column:
+    values = F.regexp_extract_all("warc_head", F.lit(rf"\n(?i:{name}):([^\r\n]*)"))
+    return F.btrim(F.get(values, 0), F.lit(" \t"))
+
+
 def _named_fields(head: str) -> Column:
-    """The ``name: value`` lines of a head in order, with folded lines joined."""
-    unfolded = F.regexp_replace(head, r"\r?\n[ \t]+", " ")
+    """The ``name: value`` lines of a head in order."""
     return F.transform(
-        F.regexp_extract_all(unfolded, F.lit(r"(?<=\n)[^\s:]+:[^\r\n]*"), 0),
+        F.regexp_extract_all(head, F.lit(r"\n([^\s:]+:[^\r\n]*)")),
         lambda line: F.struct(
             F.substring_index(line, ":", 1).alias("name"),
             F.btrim(F.split(line, ":", 2)[1], F.lit(" \t")).alias("value"),
@@ -123,19 +147,56 @@ def _named_fields(head: str) -> Column:
     )
 
 
-def _read_files(batches: Batches) -> Batches:
+def _read_files(schema: pa.Schema, batches: Batches) -> Batches:
     frames, size = [], 0
     for uri in (uri for batch in batches for uri in batch["file"].to_pylist()):
-        system, path = file_system(uri)
-        is_gzip = path.endswith(".gz")
-        with system.open_input_stream(path, compression=None if is_gzip else "detect") as stream:
-            for frame in _frames(io.BufferedReader(_Unzipped(stream) if is_gzip else stream)):
+        with _open(uri) as stream:
+            for frame in _frames(uri, stream):
                 frames.append(frame)
-                size += sum(map(len, frame.values()))
+                size += len(frame["warc_head"]) + len(frame["http_head"]) + len(frame["payload"])
                 if size >= _BYTES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(frames, _FRAME)
+                    yield pa.RecordBatch.from_pylist(frames, schema)
                     frames, size = [], 0
-    yield pa.RecordBatch.from_pylist(frames, _FRAME)
+    yield pa.RecordBatch.from_pylist(frames, schema)
+
+
+def _fetch(batches: Batches) -> Batches:
+    with _Cursor() as cursor:
+        for batch in batches:
+            rows, payloads, size = batch.drop_columns("payload_at"), [], 0
+            for end, place in enumerate(batch["payload_at"].to_pylist(), 1):
+                payloads.append(place and cursor.read(**place))
+                size += len(payloads[-1] or b"")
+                if size >= _BYTES_PER_BATCH or end == len(rows):
+                    part = rows[end - len(payloads) : end]
+                    yield part.append_column("payload", pa.array(payloads, pa.binary()))
+                    payloads, size = [], 0
+
+
+class _Cursor(ExitStack):
+    """Reads places that come in order, and keeps the last payload for a place that is repeated."""
+
+    _file = None
+
+    def read(self, file: str, offset: int, length: int) -> bytes:
+        if file != self._file:
+            self.close()
+            self._file, self._stream, self._end = file, self.enter_context(_open(file)), 0
+        if offset >= self._end:
+            for start in range(self._end, offset, _BYTES_AT_ONCE):
+                self._stream.read(min(offset - start, _BYTES_AT_ONCE))
+            self._payload, self._end = _read_up_to(self._stream, length), offset + length
+        if len(self._payload) != length:
+            raise OSError(f"{file} has changed since its records were read")
+        return self._payload
+
+
+@contextmanager
+def _open(uri: str) -> Iterator[io.BufferedReader]:
+    system, path = file_system(uri)
+    is_gzip = path.endswith(".gz")
+    with system.open_input_stream(path, compression=None if is_gzip else "detect") as stream:
+        yield io.BufferedReader(_Unzipped(stream) if is_gzip else stream)
 
 
 class _Unzipped(io.RawIOBase):
@@ -164,20 +225,30 @@ def _read_up_to(stream: io.BufferedReader, length: int) -> bytes:
     return b"".join(pieces)
 
 
-def _frames(stream: io.BufferedReader) -> Iterator[dict[str, str | bytes]]:
+def _frames(uri: str, stream: io.BufferedReader) -> Iterator[dict[str, str | bytes | tuple]]:
+    end = 0
     while head := stream.readline(_BYTES_AT_ONCE):
         if not head.startswith(b"WARC/"):
+            end += len(head)
             continue
         while (line := stream.readline(max(_BYTES_AT_ONCE - len(head), 0))).strip():
             head += line
         declared = _CONTENT_LENGTH.search(head)
         length = int(declared[1]) if declared else 0
         block = _read_up_to(stream, length) if length <= MAX_RECORD_BYTES else b""
+        end += len(head) + len(line) + len(block)
         if len(block) < length or not line:
             head += b"\r\nWARC-Truncated: unspecified"
         http_head = found[0] if (found := _HTTP_HEAD.match(block)) else b""
+        payload = block[len(http_head) :]
         yield {
-            "warc_head": head.decode("utf-8", "replace"),
-            "http_head": http_head.decode("latin-1"),
-            "payload": block[len(http_head) :],
+            "warc_head": _unfolded(head).decode("utf-8", "replace"),
+            "http_head": _unfolded(http_head).decode("latin-1"),
+            "payload": payload,
+            "payload_at": (uri, end - len(payload), len(payload)),
         }
+
+
+def _unfolded(head: bytes) -> bytes:
+    """Folded lines are rare, and looking for one is far quicker than the pattern."""
+    return _FOLD.sub(b" ", head) if b"\n " in head or b"\n\t" in head else head

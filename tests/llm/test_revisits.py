@@ -19,7 +19,7 @@ from corate.llm.revisits import (
     with_payloads,
 )
 from corate.llm.urls import canonical_url
-from corate.llm.warc import RECORD_SCHEMA, read_warc, write_warc
+from corate.llm.warc import RECORD_SCHEMA, fetch_payloads, read_warc, write_warc
 from tests.support import frame, tuples
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -197,6 +197,19 @@ def test_a_damaged_file_gives_a_truncated_row_and_loses_no_earlier_one(spark, tm
         (tmp_path / name).write_bytes(content)
     read = read_warc(spark, str(tmp_path)).selectExpr("record_id", "truncated IS NOT NULL")
     assert tuples(read) == [(name, "2" in name) for name in "a1 a2 b1 b2 c1 d1 d2 d3 e1 e2".split()]
+    fetched = fetch_payloads(read_warc(spark, str(tmp_path), payloads=False))
+    assert tuples(fetched) == tuples(read_warc(spark, str(tmp_path)))
+
+
+def test_the_many_revisits_of_one_page_fetch_it_in_many_tasks(strained, tmp_path):
+    pages = [warc_record([f"WARC-Record-ID: {name}"], name.encode()) for name in ("cold", "hot")]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(pages))
+    hot = read_warc(strained, str(tmp_path), payloads=False).where("record_id = 'hot'")
+    rows = hot.selectExpr("explode(sequence(0, 4000)) AS record_id", "payload_at")
+    rows = rows.withColumn("payload_at", F.expr("IF(record_id = 0, NULL, payload_at)"))
+    fetched = fetch_payloads(rows).selectExpr("string(payload)", "spark_partition_id() AS task")
+    assert tuples(fetched.groupBy("payload").count()) == [(None, 1), ("hot", 4000)]
+    assert max(n for _, n in tuples(fetched.groupBy("task").count())) < 2000
 
 
 def test_written_records_are_read_back_unchanged_far_from_utc(strained, tmp_path):
