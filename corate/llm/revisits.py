@@ -14,6 +14,7 @@ from base64 import b16encode, b32encode
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corate.functions.structure import computed_once
 from corate.llm.urls import canonical_url
 from corate.llm.warc import fetch_payloads, header
 from corate.operators.ordering import cut_into_ranges
@@ -78,7 +79,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         _digest_of_the_page().alias("payload_digest"),
         F.expr("filter(coalesce(headers, array()), field -> field.name IS NOT NULL) AS headers"),
     )
-    revisits = _with_latest_response(materialize(captures)).withColumn("outcome", _outcome())
+    revisits = _with_latest_response(materialize(captures))
+    revisits = revisits.select("*", computed_once(_validators())).withColumn("outcome", _outcome())
     is_resolved = F.col("outcome") == RESOLVED
     merged = _merged_headers(F.col("response.headers"), F.col("headers"))
     return revisits.select(
@@ -143,17 +145,22 @@ def _with_latest_response(captures: DataFrame) -> DataFrame:
     )
 
 
+def _validators() -> dict[str, Column]:
+    """The revisit's own entity tag and modification time, and those of the stored response."""
+    return {
+        f"{whose}_{kind}": F.trim(header(F.col(headers), name))
+        for kind, name in (("tag", "etag"), ("time", "last-modified"))
+        for whose, headers in (("own", "headers"), ("stored", "response.headers"))
+    }
+
+
 def _outcome() -> Column:
     """Entity tags decide if both sides have one, then modification times, then payload digests.
 
     A weak tag accepts the same tag, weak or strong, but a strong tag accepts only itself. Differing
     digests refute any match. Without a validator in common, only a revisit with none is believed.
     """
-    tag, stored_tag, time, stored_time = (
-        F.nullif(F.trim(header(F.col(headers), name)), F.lit(""))
-        for name in ("etag", "last-modified")
-        for headers in ("headers", "response.headers")
-    )
+    tag, stored_tag, time, stored_time = (F.nullif(name, F.lit("")) for name in _validators())
     same_digest = F.col("payload_digest") == F.col("response.payload_digest")
     same_tag = (tag == stored_tag) | (tag == F.concat(F.lit("W/"), stored_tag))
     agrees = F.coalesce(same_tag, time == stored_time, same_digest)
@@ -170,13 +177,17 @@ def _merged_headers(stored: Column, fresh: Column) -> Column:
     connection = F.filter(fresh, lambda field: F.lower(field["name"]) == "connection")["value"]
     one_hop = F.split(F.lower(F.array_join(connection, ",")), r"[\s,]+")
     barred = F.concat(F.lit(list(PROTECTED_HEADERS)), one_hop)
-    updates = F.filter(fresh, lambda field: ~F.array_contains(barred, F.lower(field["name"])))
 
     def merge(updates: Column) -> Column:
-        def is_replaced(old: Column) -> Column:
-            return F.exists(updates, lambda new: F.lower(new["name"]) == F.lower(old["name"]))
+        replaced = F.transform(updates, lambda field: F.lower(field["name"]))
+        return F.concat(_headers_except(stored, replaced), updates)
+
+    return F.transform(F.array(_headers_except(fresh, barred)), merge)[0]
+
 
-        return F.concat(F.filter(stored, lambda old: ~is_replaced(old)), updates)
+def _headers_except(headers: Column, names: Column) -> Column:
+    def others(names: Column) -> Column:
+        return F.filter(headers, lambda field: ~F.array_contains(names, F.lower(field["name"])))
 
-    # Passing the updates as an argument works them out once, not once for each stored header.
-    return F.transform(F.array(updates), merge)[0]
+    # Passing the names as an argument works them out once, not once for each header.
+    return F.transform(F.array(names), others)[0]

@@ -23,18 +23,24 @@ def canonical_url(url: Column) -> Column:
     absolute URL stays as it is, without blanks and angle brackets around it. Null stays null.
     """
     url = F.btrim(url, F.lit(" \t\r\n<>"))
-    scheme, host, port, path, query = (F.regexp_extract(url, _PARTS, n) for n in range(1, 6))
+    # Only a bracketed host can hold a "#", so it goes last. As an argument, the parts are cut once.
+    parts = F.split(F.regexp_replace(url, _PARTS, "$1#$3#$4#$5#$2"), "#", 5)
+    return F.when(url.rlike(_PARTS), F.transform(F.array(parts), _assembled)[0]).otherwise(url)
+
+
+def _assembled(parts: Column) -> Column:
+    scheme, port, path, query, host = (parts[n] for n in range(5))
     is_default = F.concat_ws(":", F.lower(scheme), port).rlike(":$|^http:80$|^https:443$")
     wanted = F.filter(
         F.split(_plain_escapes(query), "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING)
     )
-    canonical = F.concat(
+    ordered = F.regexp_replace(F.array_join(F.sort_array(wanted), "&"), "(?s)^(?=.)", "?")
+    return F.concat(
         F.lower(F.concat(scheme, F.lit("://"), host)),
         F.when(is_default, "").otherwise(F.concat(F.lit(":"), port)),
         _without_dot_segments(_plain_escapes(path)),
-        F.regexp_replace(F.array_join(F.sort_array(wanted), "&"), "(?s)^(?=.)", "?"),
+        F.when(query == "", "").otherwise(ordered),
     )
-    return F.when(url.rlike(_PARTS), canonical).otherwise(url)
 
 
 def _plain_escapes(text: Column) -> Column:
@@ -47,7 +53,8 @@ def _plain_escapes(text: Column) -> Column:
             .otherwise(F.concat(F.lit("%"), piece))
         )
 
-    return F.array_join(F.transform(F.split(text, "%"), restored), "")
+    plain = F.array_join(F.transform(F.split(text, "%"), restored), "")
+    return F.when(text.contains("%"), plain).otherwise(text)
 
 
 def _without_dot_segments(path: Column) -> Column:
@@ -59,4 +66,5 @@ def _without_dot_segments(path: Column) -> Column:
         )
 
     closed = F.regexp_replace(path, r"(^|/\.\.?)$", "$1/")
-    return F.aggregate(F.regexp_extract_all(closed, F.lit("/[^/]*"), 0), F.lit(""), step)
+    walked = F.aggregate(F.regexp_extract_all(closed, F.lit("/[^/]*"), 0), F.lit(""), step)
+    return F.when((path == "") | path.contains("/."), walked).otherwise(path)

@@ -128,7 +128,9 @@ def _head(*lines: Column) -> Column:
 
 
 def _field_line(name: Column, value: Column) -> Column:
-    return F.regexp_replace(F.concat(name, F.lit(": "), value), r"[\r\n]+", " ")
+    line = F.concat(name, F.lit(": "), value)
+    is_broken = line.contains("\r") | line.contains("\n")
+    return F.when(is_broken, F.regexp_replace(line, r"[\r\n]+", " ")).otherwise(line)
 
 
 def _warc_field(name: str) -> Column:
@@ -138,13 +140,9 @@ def _warc_field(name: str) -> Column:
 
 def _named_fields(head: str) -> Column:
     """The ``name: value`` lines of a head in order."""
-    return F.transform(
-        F.regexp_extract_all(head, F.lit(r"\n([^\s:]+:[^\r\n]*)")),
-        lambda line: F.struct(
-            F.substring_index(line, ":", 1).alias("name"),
-            F.btrim(F.split(line, ":", 2)[1], F.lit(" \t")).alias("value"),
-        ),
-    )
+    names = F.regexp_extract_all(head, F.lit(r"\n([^\s:]++):"))
+    values = F.regexp_extract_all(head, F.lit(r"\n[^\s:]++:[ \t]*+([^\r\n]*[^\r\n \t])?"))
+    return F.arrays_zip(names, values).cast("array<struct<name: string, value: string>>")
 
 
 def _read_files(schema: pa.Schema, batches: Batches) -> Batches:
