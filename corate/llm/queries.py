@@ -24,13 +24,13 @@ from corate.llm.exact_dedup import exact_duplicate_groups
 from corate.llm.hard_negatives import mine_hard_negatives
 from corate.llm.inner_product import quantize, top_inner_products
 from corate.llm.line_dedup import dedup_lines
-from corate.llm.revisits import RESOLVED, resolve_revisits, with_payloads
+from corate.llm.revisits import resolve_revisits
 from corate.llm.sharding import assign_shards
 from corate.llm.simhash import near_duplicate_groups
 from corate.llm.token_files import count_tokens
 from corate.llm.toxicity import judge_toxicity
 from corate.llm.unigram import unigram_scores
-from corate.llm.warc import read_warc
+from corate.llm.warc import fetch_payloads, read_warc
 from corate.session import use_small_batches
 from corate.storage import materialize
 
@@ -62,10 +62,8 @@ def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restored_revisits(spark: SparkSession, warc_dir: str) -> DataFrame:
     """Every "not modified" record of some WARC files; each resolved one with its page."""
-    records = materialize(read_warc(spark, warc_dir, payloads=False))
-    revisits = materialize(resolve_revisits(records))
-    unresolved = revisits.where(F.col("outcome") != RESOLVED)
-    return with_payloads(revisits, records).unionByName(unresolved, allowMissingColumns=True)
+    records = read_warc(spark, warc_dir, payloads=False)
+    return fetch_payloads(materialize(resolve_revisits(records)))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.structure import computed_once
 from corate.llm.urls import canonical_url
-from corate.llm.warc import fetch_payloads, header
+from corate.llm.warc import header
 from corate.operators.ordering import cut_into_ranges
 from corate.operators.skew import lookup_join
 from corate.storage import materialize
@@ -70,7 +70,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     nothing. The digest and the merged headers are given only if the ``outcome`` is ``RESOLVED``.
     Null headers are none, and a repeated record is answered each time. Payloads, however long, and
     other columns are never read. An empty table gives no rows.
+
+    If the records have ``payload_at`` instead of a payload, each resolved row gets that of its
+    response, for ``warc.fetch_payloads``.
     """
+    places = {"payload_at"} & set(records.columns) if "payload" not in records.columns else set()
     captures = records.where(f"{_IS_FULL} OR {_IS_NOT_MODIFIED}").select(
         canonical_url(F.col("target_uri")).alias("url"),
         "warc_date",
@@ -78,6 +82,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "record_id",
         _digest_of_the_page().alias("payload_digest"),
         F.expr("filter(coalesce(headers, array()), field -> field.name IS NOT NULL) AS headers"),
+        *[F.when(F.expr(_IS_FULL), F.col(name)).alias(name) for name in places],
     )
     revisits = _with_latest_response(materialize(captures))
     revisits = revisits.select("*", computed_once(_validators())).withColumn("outcome", _outcome())
@@ -92,24 +97,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("response.warc_date").alias("response_date"),
         F.when(is_resolved, F.col("response.payload_digest")).alias("payload_digest"),
         F.when(is_resolved, merged).alias("headers"),
+        *[F.when(is_resolved, F.col("response")[name]).alias(name) for name in places],
     )
 
 
 def with_payloads(revisits: DataFrame, records: DataFrame) -> DataFrame:
-    """The resolved rows of ``resolve_revisits`` with the ``payload`` of their response.
-
-    If the records were read without payloads, only their places are joined, and the payloads come
-    straight from the files. ``revisits`` is then read twice, so it should be stored.
-    """
-    resolved, responses = revisits.where(F.col("outcome") == RESOLVED), records.where(_IS_FULL)
-    if "payload" not in records.columns:
-        by_id = responses.groupBy(F.expr("record_id AS response_id"))
-        places = materialize(by_id.agg(F.expr("min(payload_at) AS payload_at")))
-        placed = lookup_join(resolved, places, ["response_id"], "left")
-        return fetch_payloads(placed.select(*resolved.columns, "payload_at"))
-    resolved = materialize(resolved)
+    """The resolved rows of ``resolve_revisits`` with the ``payload`` of their response."""
+    resolved = materialize(revisits.where(F.col("outcome") == RESOLVED))
     payloads = (
-        responses.selectExpr("record_id AS response_id", "payload")
+        records.where(_IS_FULL)
+        .selectExpr("record_id AS response_id", "payload")
         .join(resolved.select("response_id").distinct(), "response_id", "left_semi")
         .dropDuplicates(["response_id"])
     )

@@ -28,10 +28,24 @@ MAX_RECORD_BYTES = 1 << 30
 # Where a payload lies. The offset counts the bytes of the file after decompression.
 _PLACE = pa.struct({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 
-_HEADS = {"warc_head": pa.string(), "http_head": pa.string()}
+_WARC_FIELDS = {
+    "record_id": "warc-record-id",
+    "warc_type": "warc-type",
+    "target_uri": "warc-target-uri",
+    "warc_date": "warc-date",
+    "profile": "warc-profile",
+    "truncated": "warc-truncated",
+    "payload_digest": "warc-payload-digest",
+}
+_HEADS = dict.fromkeys(_WARC_FIELDS, pa.string()) | {
+    "status": pa.int32(),
+    "headers": pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})),
+}
 _BYTES_PER_BATCH = 1 << 24
 _BYTES_AT_ONCE = 1 << 20
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*0*([0-9]{1,20})")
+_FIELD = re.compile(r"\n([^\s:]+):[ \t]*([^\r\n]*[^\r\n \t])?", re.ASCII)
+_STATUS = re.compile(rb"\S+ +([0-9]{3})")
 _FOLD = re.compile(rb"\r?\n[ \t]+")
 _HTTP_HEAD = re.compile(rb"(?s)HTTP/.*?(?:\r?\n\r?\n|\Z)")
 
@@ -49,22 +63,11 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
     """
     schema = pa.schema(_HEADS | ({"payload": pa.binary()} if payloads else {"payload_at": _PLACE}))
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    frames = (
+    return (
         files.selectExpr("_metadata.file_path AS file")
         .repartition(SHUFFLE_PARTITIONS.of(files), "file")
         .mapInArrow(partial(_read_files, schema), from_arrow_schema(schema))
-    )
-    return frames.select(
-        _warc_field("warc-record-id").alias("record_id"),
-        _warc_field("warc-type").alias("warc_type"),
-        _warc_field("warc-target-uri").alias("target_uri"),
-        _warc_field("warc-date").try_cast("timestamp").alias("warc_date"),
-        _warc_field("warc-profile").alias("profile"),
-        _warc_field("warc-truncated").alias("truncated"),
-        _warc_field("warc-payload-digest").alias("payload_digest"),
-        F.regexp_extract("http_head", r"^\S+ +([0-9]{3})", 1).try_cast("int").alias("status"),
-        _named_fields("http_head").alias("headers"),
-        schema.names[-1],
+        .withColumn("warc_date", F.col("warc_date").try_cast("timestamp"))
     )
 
 
@@ -133,25 +136,13 @@ def _field_line(name: Column, value: Column) -> Column:
     return F.when(is_broken, F.regexp_replace(line, r"[\r\n]+", " ")).otherwise(line)
 
 
-def _warc_field(name: str) -> Column:
-    values = F.regexp_extract_all("warc_head", F.lit(rf"\n(?i:{name}):([^\r\n]*)"))
-    return F.btrim(F.get(values, 0), F.lit(" \t"))
-
-
-def _named_fields(head: str) -> Column:
-    """The ``name: value`` lines of a head in order."""
-    names = F.regexp_extract_all(head, F.lit(r"\n([^\s:]++):"))
-    values = F.regexp_extract_all(head, F.lit(r"\n[^\s:]++:[ \t]*+([^\r\n]*[^\r\n \t])?"))
-    return F.arrays_zip(names, values).cast("array<struct<name: string, value: string>>")
-
-
 def _read_files(schema: pa.Schema, batches: Batches) -> Batches:
     frames, size = [], 0
     for uri in (uri for batch in batches for uri in batch["file"].to_pylist()):
         with _open(uri) as stream:
             for frame in _frames(uri, stream):
                 frames.append(frame)
-                size += len(frame["warc_head"]) + len(frame["http_head"]) + len(frame["payload"])
+                size += frame["size"]
                 if size >= _BYTES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(frames, schema)
                     frames, size = [], 0
@@ -223,7 +214,7 @@ def _read_up_to(stream: io.BufferedReader, length: int) -> bytes:
     return b"".join(pieces)
 
 
-def _frames(uri: str, stream: io.BufferedReader) -> Iterator[dict[str, str | bytes | tuple]]:
+def _frames(uri: str, stream: io.BufferedReader) -> Iterator[dict]:
     end = 0
     while head := stream.readline(_BYTES_AT_ONCE):
         if not head.startswith(b"WARC/"):
@@ -237,16 +228,25 @@ def _frames(uri: str, stream: io.BufferedReader) -> Iterator[dict[str, str | byt
         end += len(head) + len(line) + len(block)
         if len(block) < length or not line:
             head += b"\r\nWARC-Truncated: unspecified"
-        http_head = found[0] if (found := _HTTP_HEAD.match(block)) else b""
-        payload = block[len(http_head) :]
-        yield {
-            "warc_head": _unfolded(head).decode("utf-8", "replace"),
-            "http_head": _unfolded(http_head).decode("latin-1"),
-            "payload": payload,
-            "payload_at": (uri, end - len(payload), len(payload)),
-        }
-
-
-def _unfolded(head: bytes) -> bytes:
-    """Folded lines are rare, and looking for one is far quicker than the pattern."""
-    return _FOLD.sub(b" ", head) if b"\n " in head or b"\n\t" in head else head
+        frame = _parsed(head, block)
+        frame["payload_at"] = uri, end - len(frame["payload"]), len(frame["payload"])
+        yield frame
+
+
+def _parsed(head: bytes, block: bytes) -> dict:
+    """The columns of a record, and its ``size``. Of a repeated WARC field, the first counts."""
+    fields = {name.lower(): value for name, value in reversed(_named_fields(head, "utf-8"))}
+    http_head = found[0] if (found := _HTTP_HEAD.match(block)) else b""
+    return {column: fields.get(name) for column, name in _WARC_FIELDS.items()} | {
+        "status": int(status[1]) if (status := _STATUS.match(http_head)) else None,
+        "headers": _named_fields(http_head, "latin-1"),
+        "payload": block[len(http_head) :],
+        "size": len(head) + len(block),
+    }
+
+
+def _named_fields(head: bytes, encoding: str) -> list[tuple[str, str]]:
+    """The ``name: value`` lines of a head in order, with the rare folded lines joined."""
+    if b"\n " in head or b"\n\t" in head:
+        head = _FOLD.sub(b" ", head)
+    return _FIELD.findall(head.decode(encoding, "replace"))
