@@ -87,7 +87,7 @@ def _fingerprints(matrix: RatingMatrix, side: Side, min_common: int) -> DataFram
 
 def _search(matrix: RatingMatrix, side: Side, k: int, min_common: int) -> DataFrame:
     """A stored table of each profile's best ``k`` directed pairs."""
-    heads = _most_popular_entries(matrix, side, _tail_room(matrix.degrees(side)))
+    heads = _most_popular_entries(matrix, side)
     popular_from, length = _best_cut(heads, min_common)
     tails = _tails(heads, f"{popular_from}L", min_common)
     index = CorrelationIndex(matrix, side, min_common, _as_columns(tails, length))
@@ -174,8 +174,9 @@ def _tail_room(degrees: DataFrame) -> int:
     return max(min(dominant.count(), LONGEST_TAIL.of(degrees)), _USUAL_TAIL)
 
 
-def _most_popular_entries(matrix: RatingMatrix, side: Side, room: int) -> DataFrame:
+def _most_popular_entries(matrix: RatingMatrix, side: Side) -> DataFrame:
     """(id, head): the (degree, via, rating) of the entries that may go into each tail, in order."""
+    room = _tail_room(matrix.degrees(side))
     entries = matrix.attach(matrix.entries(side), matrix.degrees(side), opposite(side))
     ranked = top_k(entries, ["id"], [F.desc("degree"), F.desc("via")], room)
     ranked = ranked.selectExpr("id", "position", "struct(degree, via, rating) AS entry")
