@@ -16,9 +16,6 @@ from corate.operators.skew import is_hot, task_count
 from corate.settings import SHUFFLE_PARTITIONS
 from corate.storage import materialize
 
-# Hashes per aggregate row. A whole signature is too wide for whole-stage code generation.
-_CHUNK = 18
-
 
 def unsigned(entries: DataFrame, scheme: MinHashScheme, hot: Sequence[int]) -> DataFrame:
     """(id, size, vias, minima): what ``MinHashScheme.signature`` needs of each profile.
@@ -50,30 +47,6 @@ def signatures(entries: DataFrame, scheme: MinHashScheme, hot: Sequence[int]) ->
     return unsigned(entries, scheme, hot).select("id", "size", signature)
 
 
-def chunk_minima(entries: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """(id, start, size, minima): signatures in chunks, by one aggregate that a stream can keep."""
-    chunks = []
-    for start in range(0, scheme.length, _CHUNK):
-        coefficients = [scheme.coefficients(start + i) for i in range(_CHUNK)]
-        fields = ", ".join(f"{a}L AS a{i}, {b}L AS b{i}" for i, (a, b) in enumerate(coefficients))
-        chunks.append(f"struct({start} AS start, {fields})")
-    minima = ", ".join(f"min((a{i} * x + b{i}) % {PRIME}L)" for i in range(_CHUNK))
-    return (
-        entries.selectExpr("id", f"pmod(via, {PRIME}) AS x")
-        .selectExpr("id", "x", f"inline(array({', '.join(chunks)}))")
-        .groupBy("id", "start")
-        .agg(F.expr("count(*) AS size"), F.expr(f"array({minima}) AS minima"))
-    )
-
-
-def join_chunks(chunks: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """(id, size, signature) from all ``chunk_minima`` of each id."""
-    in_order = "flatten(sort_array(collect_list(struct(start, minima))).minima)"
-    return chunks.groupBy("id").agg(
-        F.expr("max(size) AS size"), F.expr(f"slice({in_order}, 1, {scheme.length}) AS signature")
-    )
-
-
 def item_signatures(matrix: RatingMatrix, scheme: MinHashScheme = SEARCH_SCHEME) -> DataFrame:
     """(item_id, n_users, signature) for every item."""
     signed = signatures(matrix.entries("item"), scheme, matrix.hot("item"))

@@ -6,7 +6,7 @@ keys. A new table gets ``spark.sql.shuffle.partitions`` of them. There must be o
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +38,13 @@ def read_partitioned(
     return lookup_join(rows, matching, matching.columns, "left_semi").select(*rows.columns)
 
 
+def read_around(keys: DataFrame, path: str, schema: str) -> DataFrame:
+    """All rows of the partitions that a column of keys falls into."""
+    stored = _stored_partitions(keys.sparkSession, path)
+    wanted = _partitions_of(keys, *_layout(stored)) if stored else set()
+    return _scan(keys.sparkSession, path, schema, stored & wanted)
+
+
 def upsert(
     changes: DataFrame, path: str, keys: Sequence[str], keep: str = "true", by: str | None = None
 ) -> None:
@@ -58,6 +65,43 @@ def upsert(
         publish_partitions(spark, path, partial(_write, merged, *layout), touched)
 
 
+def merge(
+    changes: DataFrame,
+    path: str,
+    schema: str,
+    carried: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+) -> None:
+    """An upsert for wide rows, which shuffles an old row once and a new one never.
+
+    The table and the ``changes`` have one row for each key, their first column. The changes are
+    fully joined with the ``carried`` expressions of the old rows in their partitions. ``combine``
+    adds the table's columns to that, and leaves out the keys to delete. A missing table is made.
+    """
+    spark, key = changes.sparkSession, changes.columns[0]
+    stored = _stored_partitions(spark, path)
+    n_partitions = _layout(stored)[1] if stored else SHUFFLE_PARTITIONS.of(changes)
+    touched = _partitions_of(changes, key, n_partitions) if stored else set()
+
+    def write(incoming: str) -> None:
+        old = _scan(spark, path, schema, stored & touched)
+        both = changes.unionByName(old.selectExpr(key, *carried), allowMissingColumns=True)
+        name, value = _partition(key, n_partitions)
+        joined = (
+            both.withColumn(name, value)
+            .repartition(n_partitions, name)
+            .groupBy(name, key)
+            .agg(*[F.first(column, ignorenulls=True).alias(column) for column in both.columns[1:]])
+        )
+        merged = combine(joined.sortWithinPartitions(name)).select(*old.columns, name)
+        merged.write.partitionBy(name).parquet(incoming, compression="zstd")
+
+    if not stored:
+        publish(spark, path, write)
+    elif touched:
+        publish_partitions(spark, path, write, touched)
+
+
 def _stored_partitions(spark: SparkSession, path: str) -> set[str]:
     finish_publishing(spark, path)
     return set(filter(_PARTITION.fullmatch, Folder(spark, path).names()))

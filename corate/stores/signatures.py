@@ -1,17 +1,25 @@
 """A stored MinHash index of item audiences."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corate.functions.minhash import SEARCH_SCHEME, MinHashScheme
 from corate.operators.matrix import RatingMatrix
-from corate.operators.signatures import item_signatures, signatures
+from corate.operators.signatures import unsigned
 from corate.operators.skew import hot_keys, lookup_join
-from corate.sources.partitioned import read_partitioned, upsert, write_partitioned
+from corate.sources.partitioned import merge, read_around, read_partitioned
 from corate.sources.sinks import publish
 from corate.storage import materialize
 from corate.stores.parameters import load_parameters, save_parameters
 
 _SCHEMA = "item_id bigint, n_users bigint, signature array<bigint>"
+_CARRIED = ["n_users AS n_stored", "CAST(signature AS array<int>) AS stored"]
+
+# Signatures are compared by 128 bits, so that they need not be joined.
+_PRINT = "array(xxhash64(1, signature), xxhash64(2, signature))"
+_STATUS = f"""CASE WHEN signature IS NULL THEN IF(stored_print IS NULL, NULL, 'removed')
+                   WHEN stored_print IS NULL THEN 'added'
+                   WHEN stored_print != {_PRINT} THEN 'changed' END AS status"""
 
 
 class SignatureIndex:
@@ -33,7 +41,7 @@ class SignatureIndex:
 
         def write(path: str) -> None:
             if matrix is not None:
-                write_partitioned(item_signatures(matrix, scheme), f"{path}/signatures", "item_id")
+                _replace(_audiences(matrix, scheme), f"{path}/signatures", scheme)
             save_parameters(spark, path, scheme)
 
         publish(spark, folder, write)
@@ -46,15 +54,15 @@ class SignatureIndex:
     def extend(self, cells: DataFrame) -> DataFrame:
         """Take in more (user_id, item_id) rows. Known ones do no harm, as minima only fall."""
         entries = cells.selectExpr("item_id AS id", "user_id AS via")
-        return self.lower(signatures(entries, self.scheme, hot_keys(entries, "id")))
+        return self._lower(unsigned(entries, self.scheme, hot_keys(entries, "id")))
 
     def lower(self, signed: DataFrame) -> DataFrame:
-        """Take in one (id, signature) for each of some items, made from any of its users."""
-        signed = materialize(signed.selectExpr("id AS item_id", "signature"))
-        merged = signed.join(self._stored(signed.select("item_id")), "item_id", "left")
-        lowest = "coalesce(zip_with(stored, signature, (x, y) -> least(x, y)), signature)"
-        columns = "item_id", "bigint(NULL) AS n_users", "stored", f"{lowest} AS signature"
-        return self._store(merged.selectExpr(*columns).where("NOT signature <=> stored"))
+        """Take in one (id, signature) for each of some items, made from any of its users.
+
+        This and ``extend`` return what ``refresh`` does, to be read before the index changes again.
+        """
+        no_vias = "CAST(NULL AS array<int>) AS vias"
+        return self._lower(signed.selectExpr("id", no_vias, "signature AS minima"))
 
     def refresh(self, cells: DataFrame, touched: DataFrame) -> DataFrame:
         """Hash the distinct ``touched`` items again from the current ``cells``.
@@ -62,18 +70,48 @@ class SignatureIndex:
         A withdrawal can raise a minimum, so unlike ``extend`` this needs their whole audiences.
         Returns (item_id, status, signature) of the signatures that were added, changed or removed.
         """
-        audiences = RatingMatrix(lookup_join(cells, touched, ["item_id"], "left_semi"))
-        signed = item_signatures(audiences, self.scheme)
-        compared = signed.join(self._stored(touched), "item_id", "full")
-        return self._store(compared.where("NOT (signature <=> stored AND n_users <=> n_stored)"))
-
-    def _stored(self, items: DataFrame) -> DataFrame:
-        return self.read(matching=items).toDF("item_id", "n_stored", "stored")
-
-    def _store(self, differing: DataFrame) -> DataFrame:
-        status = """CASE WHEN stored IS NULL THEN 'added'
-                         WHEN signature IS NULL THEN 'removed'
-                         WHEN signature != stored THEN 'changed' END AS status"""
-        changes = materialize(differing.selectExpr("item_id", "n_users", status, "signature"))
-        upsert(changes.drop("status"), self._path, ["item_id"], keep="signature IS NOT NULL")
-        return changes.where("status IS NOT NULL").drop("n_users")
+        matrix = RatingMatrix(lookup_join(cells, touched, ["item_id"], "left_semi"))
+        audiences = _audiences(matrix, self.scheme)
+        signature = self.scheme.signature("vias", "minima").alias("signature")
+        compared = materialize(
+            self._with_prints(touched)
+            .join(audiences.hint("merge"), "item_id", "left")
+            .select("*", signature)
+            .selectExpr(*audiences.columns, "n_stored", _STATUS)
+        )
+        differing = compared.where("status IS NOT NULL OR NOT size <=> n_stored")
+        _replace(differing.select(*audiences.columns), self._path, self.scheme)
+        return compared.where("status IS NOT NULL").select("item_id", "status", signature)
+
+    def _lower(self, audiences: DataFrame) -> DataFrame:
+        def lowered(rows: DataFrame) -> DataFrame:
+            rows = rows.withColumn("signature", self.scheme.signature("vias", "minima", "stored"))
+            is_same = "signature = CAST(stored AS array<bigint>)"
+            return rows.selectExpr("*", f"IF({is_same}, n_stored, NULL) AS n_users")
+
+        audiences = materialize(audiences.selectExpr("id AS item_id", "vias", "minima"))
+        before = materialize(self._with_prints(audiences.select("item_id")))
+        merge(audiences, self._path, _SCHEMA, _CARRIED, lowered)
+        after = read_around(before, self._path, _SCHEMA).join(before, "item_id")
+        return after.selectExpr("item_id", _STATUS, "signature").where("status IS NOT NULL")
+
+    def _with_prints(self, items: DataFrame) -> DataFrame:
+        stored = read_around(items, self._path, _SCHEMA)
+        prints = stored.selectExpr("item_id", "n_users AS n_stored", f"{_PRINT} AS stored_print")
+        return items.join(prints.hint("merge"), "item_id", "left")
+
+
+def _audiences(matrix: RatingMatrix, scheme: MinHashScheme) -> DataFrame:
+    lists = unsigned(matrix.entries("item"), scheme, matrix.hot("item"))
+    return lists.withColumnRenamed("id", "item_id")
+
+
+def _replace(audiences: DataFrame, path: str, scheme: MinHashScheme) -> None:
+    """Upsert the signatures of whole audiences. One without a ``size`` deletes its item."""
+
+    def replaced(rows: DataFrame) -> DataFrame:
+        signature = scheme.signature("vias", "minima", F.expr("IF(is_new, NULL, stored)"))
+        columns = {"n_users": F.coalesce("size", "n_stored"), "signature": signature}
+        return rows.where("is_new IS NULL OR size IS NOT NULL").withColumns(columns)
+
+    merge(audiences.withColumn("is_new", F.lit(True)), path, _SCHEMA, _CARRIED, replaced)

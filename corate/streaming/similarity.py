@@ -11,7 +11,6 @@ from corate.operators.correlation import weigh_pairs
 from corate.operators.jaccard import surroundings
 from corate.operators.matrix import KEY, RatingMatrix
 from corate.operators.pairs import ITEM_PAIR, mirrored
-from corate.operators.signatures import chunk_minima, join_chunks
 from corate.session import concurrently
 from corate.sources.partitioned import read_partitioned, upsert, write_partitioned
 from corate.storage import Folder, materialize
@@ -27,7 +26,8 @@ _PAIRS = "item_a bigint, item_b bigint"
 class Signatures(StreamingJob):
     """From arriving ratings to the MinHash signature of every item.
 
-    Spark keeps the running minima in its state. They lower an index that is already in the folder.
+    The stored index, which may already be in the folder, is the only state. Each batch lowers its
+    minima, so one that is run again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,11 +35,10 @@ class Signatures(StreamingJob):
         self._index = _open_index(spark, f"{folder}/index")
 
     def stages(self, feed: DataFrame) -> Iterator[Stage]:
-        entries = feed.where(HAS_KEY).selectExpr("item_id AS id", "user_id AS via")
-        yield {"index": for_each_update(chunk_minima(entries, self._index.scheme), self._absorb)}
+        yield {"index": for_each_update(feed.where(HAS_KEY).select(*KEY), self._absorb)}
 
     def _absorb(self, batch: DataFrame, _: int) -> None:
-        self._index.lower(join_chunks(batch, self._index.scheme))
+        self._index.extend(batch)
 
     def result(self) -> DataFrame:
         return self._index.read().select("item_id", "signature")
