@@ -13,13 +13,13 @@ from corate.operators.cleaning import usable_ratings
 from corate.operators.item_cf import link_index, predict_ungated
 from corate.operators.matrix import KEY, SIDES, RatingMatrix, opposite
 from corate.operators.scores import usable_scores
-from corate.operators.skew import lookup_join
+from corate.operators.skew import balanced_join, can_broadcast, lookup_join
 from corate.sources.partitioned import read_partitioned
-from corate.sources.sinks import append_batch, read_batches
+from corate.sources.sinks import append_batch, read_batches, watch_batches
 from corate.storage import materialize
 from corate.stores.models import ModelStore
 from corate.stores.parameters import has_parameters
-from corate.streaming.job import Stage, StreamingJob, appending, for_each_update, upserting
+from corate.streaming.job import Stage, StreamingJob, for_each_update, upserting
 from corate.streaming.ratings import EditFollower
 
 # A score is judged by the ratings that follow within this many hours.
@@ -27,6 +27,10 @@ MATCH_HOURS = 168
 
 _NODE = ["side", "id"]
 
+# An event is a score, or without a scorer a rating.
+_EVENTS = "user_id bigint, item_id bigint, value double, at timestamp, scorer string, batch bigint"
+_MATCHES = "user_id bigint, item_id bigint, scorer string, scored_at timestamp, error double"
+
 
 class RequestScorer(StreamingJob):
     """Answers each score request once, from the user's best correlated items in ``matrix``.
@@ -62,55 +66,76 @@ class RequestScorer(StreamingJob):
 class OnlineAccuracy(StreamingJob):
     """Each scorer's daily error against the ratings given within a week of a score.
 
-    Scores and ratings may arrive in either order, so a join of the two streams keeps both and
-    appends to the table ``matches``. A second query aggregates that table. The join spreads the
-    ratings of a key over its weeks and ``n_salts`` tasks, a number that must not change after the
-    first run.
+    Scores and ratings may arrive in either order and however late, so all of them are kept: in the
+    table ``events``, since they would outgrow Spark's state. A batch adds those that are new, and
+    appends their matches to the table ``matches``. A second query aggregates that table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n_salts: int = 4):
-        super().__init__(spark, folder)
-        self._n_salts = n_salts
-
     def stages(self, scores: DataFrame, ratings: DataFrame) -> Iterator[Stage]:
-        matches, path = self._matches(scores, ratings), f"{self.folder}/matches"
-        yield {"matches": appending(matches, path)}
+        events = _events(usable_scores(scores), "score", "scored_at", "scorer").unionByName(
+            _events(usable_ratings(ratings), "rating", "rated_at"), allowMissingColumns=True
+        )
+        yield {"matches": for_each_update(events, self._absorb)}
         days = (
-            self.spark.readStream.schema(matches.schema)
-            .parquet(path)
+            watch_batches(self.spark, f"{self.folder}/matches", _MATCHES)
             .groupBy("scorer", utc_day("scored_at").alias("day"))
             .agg(F.expr("count(*) AS n_matches"), root_mean_square("error").alias("rmse"))
         )
         yield {"days": upserting(days, f"{self.folder}/days", ["day", "scorer"])}
 
-    def _matches(self, scores: DataFrame, ratings: DataFrame) -> DataFrame:
-        """A range join by week-long buckets: a score looks in its own bucket and the next."""
-        span = MATCH_HOURS * MICROS_PER_HOUR
-        own = f"unix_micros(scored_at) DIV {span}"
-        scores = (
-            _distinct(usable_scores(scores), "score", "scorer", "scored_at")
-            .selectExpr("*", f"explode(array({own}, {own} + 1)) AS week")
-            .selectExpr("*", f"explode(sequence(0, {self._n_salts - 1})) AS salt")
-        )
-        ratings = _distinct(usable_ratings(ratings), "rating", "rated_at").selectExpr(
-            "*",
-            f"unix_micros(rated_at) DIV {span} AS week",
-            f"pmod(hash(rating, rated_at), {self._n_salts}) AS salt",
-        )
-        return (
-            scores.join(ratings, [*KEY, "week", "salt"])
-            .where(micros_between("scored_at", "rated_at").between(0, span))
-            .select(*KEY, "scorer", "scored_at", (F.col("rating") - clamp("score")).alias("error"))
-        )
+    def _absorb(self, events: DataFrame, number: int) -> None:
+        path, earlier = f"{self.folder}/events", f"batch < {number}"
+        fresh = events.distinct()
+        if number:
+            known = read_batches(self.spark, path, _EVENTS).where(earlier).drop("batch")
+            fresh = events.subtract(_near(known, events))
+        append_batch(fresh.selectExpr("*", f"{number}L AS batch"), path, number)
+
+        kept = _near(read_batches(self.spark, path, _EVENTS), events)
+        new = kept.where(f"batch = {number}")
+        matches = _matches(new, kept)
+        if number:
+            matches = matches.union(_matches(kept.where(earlier), new))
+        append_batch(matches, f"{self.folder}/matches", number)
 
     def result(self) -> DataFrame:
         schema = "scorer string, day date, n_matches bigint, rmse double"
         return read_partitioned(self.spark, f"{self.folder}/days", schema)
 
 
-def _distinct(rows: DataFrame, value: str, *more: str) -> DataFrame:
-    """The state compares bytes, so adding zero is needed to make -0.0 a repeat of 0.0."""
-    return rows.selectExpr(*KEY, f"{value} + 0D AS {value}", *more).dropna().dropDuplicates()
+def _events(rows: DataFrame, value: str, time: str, *more: str) -> DataFrame:
+    """Adding zero makes -0.0 a repeat of 0.0."""
+    ids = [f"bigint({name}) AS {name}" for name in KEY]
+    events = rows.selectExpr(*ids, f"{value} + 0D AS value", f"timestamp({time}) AS at", *more)
+    return events.dropna()
+
+
+def _near(known: DataFrame, events: DataFrame) -> DataFrame:
+    """At least the ``known`` rows with the keys of ``events``. A small batch shuffles no others."""
+    if not can_broadcast(events):
+        return known
+    return known.join(F.broadcast(events.select(*KEY)), KEY, "left_semi")
+
+
+def _matches(scores: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The scores among some events against the ratings among others.
+
+    It is a range join by week-long buckets: a score looks in its own bucket and the next.
+    """
+    span = MATCH_HOURS * MICROS_PER_HOUR
+    week = f"unix_micros(at) DIV {span}"
+    both_weeks = f"explode(array({week}, {week} + 1)) AS week"
+    scores = scores.where("scorer IS NOT NULL").selectExpr(
+        *KEY, "scorer", "value AS score", "at AS scored_at", both_weeks
+    )
+    ratings = ratings.where("scorer IS NULL").selectExpr(
+        *KEY, "value AS rating", "at AS rated_at", f"{week} AS week"
+    )
+    return (
+        balanced_join(scores, ratings, [*KEY, "week"])
+        .where(micros_between("scored_at", "rated_at").between(0, span))
+        .select(*KEY, "scorer", "scored_at", (F.col("rating") - clamp("score")).alias("error"))
+    )
 
 
 class ModelRefresh(EditFollower):
