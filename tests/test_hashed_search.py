@@ -17,3 +17,16 @@ def test_a_neighbor_search_stores_no_signatures(spark, monkeypatch):
     matrix = audiences_of(spark, {1: range(10), 2: range(9), 3: [50]})
     assert tuples(lsh.hashed_neighbors(matrix)) == [(1, 1, 2, 9, 0.9), (2, 1, 1, 9, 0.9)]
     assert stored and "signature" not in stored
+
+
+def test_candidates_of_too_different_sizes_are_not_verified(spark, monkeypatch):
+    verified = []
+
+    def verify_and_note(pairs, entries):
+        verified.extend(tuples(pairs.select("id_a", "id_b")))
+        return jaccard.verify(pairs, entries)
+
+    monkeypatch.setattr(lsh, "verify", verify_and_note)
+    matrix = audiences_of(spark, {1: range(2), 2: range(4), 3: range(9)})
+    found = lsh.similar_items(matrix, 0.5, MinHashScheme(bands=60, rows=1))
+    assert tuples(found) == [(1, 2, 0.5)] and verified == [(1, 2)]
