@@ -8,6 +8,7 @@ way of its own that is just as exact.
 
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from corate.functions.minhash import PRIME, MinHashScheme
 from corate.functions.numeric import half_of_sum
 from corate.operators.coratings import attach_to_both
 from corate.operators.crowds import count_meetings
+from corate.operators.pages import Columns, reduce_in_parts
 from corate.operators.pairs import PAIR, suffixed
 from corate.operators.skew import lookup_join, sampled_fraction, tiled_join
 from corate.settings import TILE_ROWS
@@ -41,14 +43,14 @@ def band_buckets(signed: DataFrame, scheme: MinHashScheme) -> DataFrame:
 
 
 class Buckets:
-    """The buckets of a stored table of ``profile_signatures``.
+    """The buckets of ``profile_signatures`` or ``signed_on_reading``.
 
     Each profile carries the ids of its crowds, at most one for each band. So whether two profiles
     share a crowd is read off the pair itself.
     """
 
     def __init__(self, signed: DataFrame, scheme: MinHashScheme):
-        self._signed = signed
+        self._signed, self._n_bands = signed, scheme.bands
         self._key = bucket_key(scheme)
         self._rows = band_buckets(signed, scheme)
         fraction = sampled_fraction(TILE_ROWS.of(signed))
@@ -72,7 +74,8 @@ class Buckets:
 
     def all_pairs(self) -> DataFrame:
         """(id_a, id_b, n_bands, first_band) for every two profiles that share a bucket."""
-        return self._collisions(self._rows).groupBy(*PAIR).agg(
+        rows = self._rows if self.has_crowds else self._accompanied(self._rows)
+        return self._collisions(rows).groupBy(*PAIR).agg(
             F.expr("int(count(*)) AS n_bands"), F.expr("min(band) AS first_band")
         )
 
@@ -80,9 +83,9 @@ class Buckets:
         """The pairs, with sizes and copies, that share a bucket but no crowd."""
         columns = [*PAIR, "size_a", "size_b", "copies_a", "copies_b"]
         if not self.has_crowds:
-            return self._collisions(self._rows).select(*columns).distinct()
+            return self._collisions(self._accompanied(self._rows)).select(*columns).distinct()
         rows = lookup_join(self._rows, self._crowds, self._key, "left_anti")
-        pairs = self._collisions(rows).select(*columns).distinct()
+        pairs = self._collisions(self._accompanied(rows)).select(*columns).distinct()
         return self._with_meeting(pairs, "left").where("meet IS NOT TRUE").drop("meet")
 
     def sharing_a_crowd(self, pairs: DataFrame) -> DataFrame:
@@ -104,6 +107,25 @@ class Buckets:
             counts = counts.union(meetings.select("n_ordered")).union(with_themselves)
         return counts.select(half_of_sum("n_ordered").alias("n_candidates"))
 
+    def _accompanied(self, rows: DataFrame) -> DataFrame:
+        """Store the few rows that are not alone in their bucket. None may be in a crowd.
+
+        A row that is alone can slip through, which does no harm: the join compares whole keys.
+        """
+        key = self._key
+
+        def accompanied(part: Columns) -> Columns:
+            mixed = np.bitwise_xor.reduce([part[name] * (2 * n + 1) for n, name in enumerate(key)])
+            _, bucket, sizes = np.unique(mixed, return_inverse=True, return_counts=True)
+            kept = sizes[bucket] > 1
+            return {name: column[kept] for name, column in part.items()}
+
+        values = {name: F.col(name) for name in rows.columns}
+        n_rows = self._signed.count() * self._n_bands
+        schema = ", ".join(f"{name} bigint" for name in values)
+        kept = reduce_in_parts(rows, values, list(map(F.col, key)), n_rows, accompanied, schema)
+        return materialize(kept.select(*[F.col(name).cast(kind) for name, kind in rows.dtypes]))
+
     def _collisions(self, rows: DataFrame) -> DataFrame:
         """One row for each band in which two profiles agree."""
         left, right = (suffixed(rows, end, keep=self._key) for end in "ab")

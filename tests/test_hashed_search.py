@@ -30,3 +30,17 @@ def test_candidates_of_too_different_sizes_are_not_verified(spark, monkeypatch):
     matrix = audiences_of(spark, {1: range(2), 2: range(4), 3: range(9)})
     found = lsh.similar_items(matrix, 0.5, MinHashScheme(bands=60, rows=1))
     assert tuples(found) == [(1, 2, 0.5)] and verified == [(1, 2)]
+
+
+def test_profiles_that_are_alone_in_a_bucket_stay_out_of_the_join(spark, monkeypatch):
+    joined, collisions = [], Buckets._collisions
+
+    def count_and_join(buckets, rows):
+        joined.append(rows.count())
+        return collisions(buckets, rows)
+
+    monkeypatch.setattr(Buckets, "_collisions", count_and_join)
+    signature = "array(id, 7, greatest(id, 1), 7) AS signature"
+    signed = spark.range(1_000).selectExpr("id", "1 AS size", "1 AS copies", signature)
+    assert tuples(Buckets(signed, MinHashScheme(bands=2, rows=2)).all_pairs()) == [(0, 1, 1, 1)]
+    assert joined == [2]
