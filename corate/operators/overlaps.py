@@ -8,6 +8,7 @@ share more are then listed, and moved from that count to their true one.
 from itertools import combinations
 from math import comb
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from corate.functions.numeric import half_of_sum
 from corate.operators.coratings import index_entries, pair_up, with_tails
 from corate.operators.crowds import count_meetings
 from corate.operators.matrix import opposite
+from corate.operators.pages import Columns, distinct_pairs, pair_slices, reduce_in_parts
 from corate.operators.pairs import PAIR, suffixed
 from corate.operators.profiles import DistinctProfiles
 from corate.operators.skew import balanced_join
@@ -84,15 +86,25 @@ def _listed(index: DataFrame, length: int) -> DataFrame:
     places = range(1, length + 1)
     theirs = ", ".join(f"tail_via_{place}_b" for place in places)
     in_tails = " + ".join(f"IF(tail_via_{place}_a IN ({theirs}), 1L, 0L)" for place in places)
-    facts = [
-        "size_a + size_b AS sizes",
-        "2 * copies_a * copies_b AS n",
-        "arrays_overlap(crowds_a, crowds_b) AS meet",
-        f"{in_tails} AS in_tails",
-    ]
-    pairs = pair_up(index, index).where("id_a < id_b").groupBy(*PAIR, *map(F.expr, facts)).count()
+    facts = {
+        "sizes": "size_a + size_b",
+        "n": "2 * copies_a * copies_b",
+        "meet": "IF(arrays_overlap(crowds_a, crowds_b), 1, 0)",
+        "in_tails": in_tails,
+    }
+
+    def counted(rows: Columns) -> Columns:
+        row, pair = distinct_pairs(rows["id_a"], rows["id_b"])
+        return {name: rows[name][row] for name in facts} | {"count": np.bincount(pair)}
+
+    per_via = index.groupBy("via").agg(F.expr("double(count_if(NOT in_tail)) * count(*) AS n"))
+    n_rows = per_via.selectExpr("sum(n)").first()[0] or 0
+    meetings = pair_up(index, index).where("id_a < id_b")
+    values = {name: F.expr(facts.get(name, name)) for name in [*PAIR, *facts]}
+    schema = ", ".join(f"{name} bigint" for name in [*facts, "count"])
+    pairs = reduce_in_parts(meetings, values, pair_slices(), n_rows, counted, schema)
     moves = "stack(2, count + in_tails, n, in_tails, -n) AS (n_common, n)"
-    return pairs.selectExpr("sizes", "meet", moves)
+    return pairs.selectExpr("sizes", "meet = 1 AS meet", moves)
 
 
 def _copies(summary: DataFrame, length: int) -> DataFrame:
