@@ -51,6 +51,10 @@ class SignatureIndex:
         """(item_id, n_users, signature). ``extend`` and ``lower`` leave the count null."""
         return read_partitioned(self._spark, self._path, _SCHEMA, matching)
 
+    def around(self, items: DataFrame) -> DataFrame:
+        """``read`` of the partitions that a column of items falls into, which shuffles nothing."""
+        return read_around(items, self._path, _SCHEMA)
+
     def extend(self, cells: DataFrame) -> DataFrame:
         """Take in more (user_id, item_id) rows. Known ones do no harm, as minima only fall."""
         entries = cells.selectExpr("item_id AS id", "user_id AS via")

@@ -69,7 +69,7 @@ class SimilarItems(StreamingJob):
         )
         threshold, scheme = self._pairs.threshold, self._index.scheme
         nearby = surroundings(self._cells_of, touched, threshold)
-        signed = self._index.read(matching=nearby.cells.select("item_id").distinct())
+        signed = self._index.around(nearby.cells.select("item_id"))
         self._pairs.replace(lsh.similar_items(nearby, threshold, scheme, signed, touched), touched)
 
     def _cells_of(self, ids: DataFrame) -> DataFrame:
