@@ -45,3 +45,14 @@ def test_overlaps_are_counted_without_a_shuffled_row_for_each_pair(unbroadcast,
     pairs = combinations(map(set, RATED.values()), 2)
     expected = Counter((len(a & b), len(a | b)) for a, b in pairs)
     assert tuples(histogram) == sorted((*overlap, n, 0) for overlap, n in expected.items())
+
+
+def test_listed_pairs_are_weighed_in_pages_whichever_partner_is_larger_or_hot(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.corate.hotKeyRows", "9")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    matrix, pairs = matrix_of(session, CELLS), [(a, b) for a in USERS for b in USERS]
+    listed = frame(session, [*pairs, (3, 99), (None, 3)], "a bigint, b bigint")
+    weighed = correlation.weigh_pairs(listed, matrix, "user")
+    assert matrix.hot("user") and shuffles_of("id_b", weighed, capsys) == 0
+    assert tuples(weighed) == weights(pairs, 1)
