@@ -56,3 +56,10 @@ def test_listed_pairs_are_weighed_in_pages_whichever_partner_is_larger_or_hot(sp
     weighed = correlation.weigh_pairs(listed, matrix, "user")
     assert matrix.hot("user") and shuffles_of("id_b", weighed, capsys) == 0
     assert tuples(weighed) == weights(pairs, 1)
+
+
+def test_proposals_are_barred_scored_and_ranked_in_one_shuffle(unbroadcast, capsys):
+    lists = recommend.from_similar_items(matrix_of(unbroadcast, CELLS))
+    assert shuffles_of("because_item", lists, capsys) == 0
+    proposed = tuples(lists.select("user_id", "item_id", "because_item"))
+    assert proposed and all(i not in RATED[u] and why in RATED[u] for u, i, why in proposed)
