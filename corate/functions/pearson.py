@@ -1,4 +1,4 @@
-"""The Pearson correlation of paired ratings, from moments that merge across partitions.
+"""The Pearson correlation of paired ratings, from their moments.
 
 The moments are centred, so they stay accurate where a rater's values hardly differ. Spark's
 ``corr`` is no substitute: it fails on a constant side, and takes no further pairs afterwards.
@@ -13,18 +13,6 @@ from corate.functions.numeric import DECIMALS
 NOISE = 1e-12
 
 
-def moments_agg(x: str = "rating_a", y: str = "rating_b") -> list[Column]:
-    """Aggregates: count, means and centred second moments of the rows that have both values."""
-    return [
-        F.expr(f"regr_count({y}, {x}) AS n_common"),
-        F.expr(f"regr_avgx({y}, {x}) AS mean_a"),
-        F.expr(f"regr_avgy({y}, {x}) AS mean_b"),
-        F.expr(f"regr_sxx({y}, {x}) AS spread_a"),
-        F.expr(f"regr_syy({y}, {x}) AS spread_b"),
-        F.expr(f"regr_sxy({y}, {x}) AS co_spread"),
-    ]
-
-
 def no_moments() -> dict[str, Column]:
     """The moment columns before any pair of values."""
     sums = ["mean_a", "mean_b", "spread_a", "spread_b", "co_spread"]

@@ -1,24 +1,22 @@
 """Pearson weights between users or between items, with means taken over their co-ratings only."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.bitmaps import bitmap_agg, max_overlap, may_intersect
-from corate.functions.pearson import moments_agg, pearson_weight, with_pairs
+from corate.functions.pearson import pearson_weight
 from corate.functions.structure import computed_once
 from corate.operators.coratings import (
     index_entries,
     pair_up,
     probe_pairs,
     shared_ratings,
-    tail_coratings,
     with_sizes,
     with_tails,
 )
 from corate.operators.matrix import RatingMatrix, Side, opposite
 from corate.operators.moments import pair_moments
+from corate.operators.pages import pair_slices
 from corate.operators.pairs import PAIR, named_for, suffixed
 from corate.operators.skew import balanced_join, can_broadcast, lookup_join, tiled_join
 from corate.storage import materialize
@@ -88,15 +86,23 @@ class CorrelationIndex:
             summary = summary.join(tails, "id")
         self._tail_length = sum(name.startswith("tail_via") for name in summary.columns)
         self.entries = index_entries(summary, matrix, side)
+        # For each via, how many profiles hold it, how many outside their tail, and their sizes.
+        self._holders = materialize(
+            self.entries.groupBy("via").agg(
+                F.expr("count(*) AS n_holders"),
+                F.expr("count_if(NOT in_tail) AS n_outside_tails"),
+                F.expr("sum(size) AS their_entries"),
+            )
+        )
 
     def weigh(self, paired: DataFrame) -> DataFrame:
         """Reduce the rows of ``pair_up`` to one weighted row per pair with enough co-ratings."""
         if self.min_common > 1:
             paired = paired.where(max_overlap() >= self.min_common)
-        tails = tail_coratings(self._tail_length)
-        carried = [F.max(value).alias(name) for name, value in tails.items()]
-        moments = with_pairs(paired.groupBy(*PAIR).agg(*moments_agg(), *carried), self._tail_length)
-        return with_weight(moments.where(f"n_common >= {self.min_common}"))
+        n_joined = "sum(double(n_outside_tails) * (2 * n_holders - n_outside_tails - 1))"
+        n_rows = self._holders.selectExpr(n_joined).first()[0] or 0
+        moments = pair_moments(paired, pair_slices(), n_rows, self.min_common, self._tail_length)
+        return with_weight(moments)
 
     def neighbor_rows(self, requests: DataFrame, keep_zeros: bool) -> DataFrame:
         """(user_id, item_id, neighbor_id, weight, rating): the evidence on each request.
@@ -161,15 +167,6 @@ class CorrelationIndex:
             return F.broadcast(asked).join(holders, "via")
         return tiled_join(asked, holders, ["via"])
 
-    @cached_property
-    def _holders(self) -> DataFrame:
-        """For each via, how many profiles hold it, how many outside their tail, and their sizes."""
-        return self.entries.groupBy("via").agg(
-            F.expr("count(*) AS n_holders"),
-            F.expr("count_if(NOT in_tail) AS n_outside_tails"),
-            F.expr("sum(size) AS their_entries"),
-        )
-
     def _common_neighbors(self, asked: DataFrame, weights: DataFrame) -> DataFrame:
         """The profiles that both have a weight with a request's ``id`` and hold its ``via``.
 

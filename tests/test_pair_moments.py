@@ -63,3 +63,27 @@ def test_proposals_are_barred_scored_and_ranked_in_one_shuffle(unbroadcast, caps
     assert shuffles_of("because_item", lists, capsys) == 0
     proposed = tuples(lists.select("user_id", "item_id", "because_item"))
     assert proposed and all(i not in RATED[u] and why in RATED[u] for u, i, why in proposed)
+
+
+def test_an_index_weighs_batch_after_batch_in_small_pages(unbroadcast, monkeypatch, capsys):
+    monkeypatch.setattr(pages, "_NUMBERS_AT_ONCE", 1)
+    monkeypatch.setattr(pages, "_NUMBERS_PER_PART", 300)
+    monkeypatch.setattr(pages, "_ENTRIES_PER_SLICE", 2)
+    index = correlation.CorrelationIndex(matrix_of(unbroadcast, CELLS), "user", min_common=3)
+    for user in USERS[:2]:
+        with scratch_scope(unbroadcast):
+            own = index.entries.where(index.entries.id == user)
+            weighed = index.weigh(coratings.pair_up(own, index.entries))
+            assert shuffles_of("id_b", weighed, capsys) == 1
+            assert tuples(weighed) == weights([(user, b) for b in USERS if b != user], 3)
+
+
+def note_joined_rows(monkeypatch):
+    joined, join = [], coratings.balanced_join
+
+    def count_and_join(left, right, *keys, **options):
+        joined.append((left.count(), right.count()))
+        return join(left, right, *keys, **options)
+
+    monkeypatch.setattr(coratings, "balanced_join", count_and_join)
+    return joined
