@@ -87,3 +87,10 @@ def note_joined_rows(monkeypatch):
 
     monkeypatch.setattr(coratings, "balanced_join", count_and_join)
     return joined
+
+
+def test_the_search_for_the_best_partners_doubles_no_entry(spark, monkeypatch):
+    joined = note_joined_rows(monkeypatch)
+    assert not top_correlated.top_correlated(matrix_of(spark, CELLS), "user").isEmpty()
+    ((n_left, n_right),) = joined
+    assert n_left < n_right
