@@ -94,3 +94,17 @@ def test_the_search_for_the_best_partners_doubles_no_entry(spark, monkeypatch):
     assert not top_correlated.top_correlated(matrix_of(spark, CELLS), "user").isEmpty()
     ((n_left, n_right),) = joined
     assert n_left < n_right
+
+
+def test_the_nearest_raters_are_sought_among_positive_weights_only(spark, monkeypatch):
+    lowest, walk = [], correlation.CorrelationIndex._common_neighbors
+
+    def note_and_walk(index, asked, weighed):
+        lowest.append(weighed.selectExpr("min(weight)").first()[0])
+        return walk(index, asked, weighed)
+
+    monkeypatch.setattr(correlation.CorrelationIndex, "_common_neighbors", note_and_walk)
+    requests = frame(spark, [(user, 1, None) for user in USERS if 1 not in RATED[user]])
+    for n_nearest in (None, 2):
+        predict_user_based(matrix_of(spark, CELLS), requests, n_nearest=n_nearest)
+    assert lowest[0] < 0 < lowest[1]
