@@ -169,7 +169,7 @@ class CorrelationIndex:
             for rows, end in ((direct, "a"), (self.entries, "b"))
         )
         listed = self._join_holders(*ends).where("id_a != id_b").drop("via")
-        return pair_up(indexed, self.entries), listed.distinct()
+        return pair_up(materialize(indexed), self.entries), materialize(listed.distinct())
 
     def _join_holders(self, asked: DataFrame, holders: DataFrame) -> DataFrame:
         """Join on ``via``. Spark takes a few columns of the index for far smaller than they are."""

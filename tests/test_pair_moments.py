@@ -108,3 +108,10 @@ def test_the_nearest_raters_are_sought_among_positive_weights_only(spark, monkey
     for n_nearest in (None, 2):
         predict_user_based(matrix_of(spark, CELLS), requests, n_nearest=n_nearest)
     assert lowest[0] < 0 < lowest[1]
+
+
+def test_the_partners_of_requests_are_listed_once(unbroadcast, capsys):
+    index = correlation.CorrelationIndex(matrix_of(unbroadcast, CELLS), "user", min_common=2)
+    asked = frame(unbroadcast, [(0, 2, len(RATED[0]))], "id bigint, via bigint, size bigint")
+    _, listed = index.partners(asked)
+    assert shuffles_of("id_a", listed, capsys) == 0
