@@ -8,6 +8,7 @@ from corate.functions.pearson import pearson_weight
 from corate.functions.structure import computed_once
 from corate.operators.coratings import (
     index_entries,
+    outside_tails,
     pair_up,
     probe_pairs,
     shared_ratings,
@@ -57,8 +58,8 @@ def pearson_pairs(matrix: RatingMatrix, side: Side, min_common: int = 2) -> Data
     if min_common < 2:
         raise ValueError("A correlation needs at least two co-ratings")
     index = CorrelationIndex(matrix, side, min_common)
-    pairs = pair_up(index.entries, index.entries).where("id_a < id_b")
-    return named_for(index.weigh(pairs), side)
+    pairs = pair_up(outside_tails(index.entries), index.entries)
+    return named_for(index.weigh(pairs, unordered=True), side)
 
 
 class CorrelationIndex:

@@ -115,3 +115,10 @@ def test_the_partners_of_requests_are_listed_once(unbroadcast, capsys):
     asked = frame(unbroadcast, [(0, 2, len(RATED[0]))], "id bigint, via bigint, size bigint")
     _, listed = index.partners(asked)
     assert shuffles_of("id_a", listed, capsys) == 0
+
+
+def test_all_pairs_are_found_from_the_entries_outside_tails(spark, monkeypatch):
+    joined = note_joined_rows(monkeypatch)
+    found = correlation.pearson_pairs(matrix_of(spark, CELLS), "user", min_common=3)
+    assert tuples(found) == weights(combinations(USERS, 2), 3)
+    assert joined == [(len(CELLS) - 2 * len(USERS), len(CELLS))]
