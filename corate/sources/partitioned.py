@@ -69,7 +69,7 @@ def merge(
     changes: DataFrame,
     path: str,
     schema: str,
-    carried: Sequence[str],
+    carried: Sequence[Column],
     combine: Callable[[DataFrame], DataFrame],
 ) -> None:
     """An upsert for wide rows, which shuffles an old row once and a new one never.
@@ -85,7 +85,7 @@ def merge(
 
     def write(incoming: str) -> None:
         old = _scan(spark, path, schema, stored & touched)
-        both = changes.unionByName(old.selectExpr(key, *carried), allowMissingColumns=True)
+        both = changes.unionByName(old.select(key, *carried), allowMissingColumns=True)
         name, value = _partition(key, n_partitions)
         joined = (
             both.withColumn(name, value)

@@ -1,6 +1,6 @@
 """A stored MinHash index of item audiences."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.functions.minhash import SEARCH_SCHEME, MinHashScheme
@@ -13,7 +13,6 @@ from corate.storage import materialize
 from corate.stores.parameters import load_parameters, save_parameters
 
 _SCHEMA = "item_id bigint, n_users bigint, signature array<bigint>"
-_CARRIED = ["n_users AS n_stored", "CAST(signature AS array<int>) AS stored"]
 
 # Signatures are compared by 128 bits, so that they need not be joined.
 _PRINT = "array(xxhash64(1, signature), xxhash64(2, signature))"
@@ -89,13 +88,14 @@ class SignatureIndex:
 
     def _lower(self, audiences: DataFrame) -> DataFrame:
         def lowered(rows: DataFrame) -> DataFrame:
-            rows = rows.withColumn("signature", self.scheme.signature("vias", "minima", "stored"))
-            is_same = "signature = CAST(stored AS array<bigint>)"
-            return rows.selectExpr("*", f"IF({is_same}, n_stored, NULL) AS n_users")
+            both = "concat(coalesce(vias, array()), coalesce(holders, array())) AS united"
+            new, old = self.scheme.signature("united", "minima"), self.scheme.signature("holders")
+            rows = rows.selectExpr("*", both).withColumns({"signature": new, "stored": old})
+            return rows.selectExpr("*", "IF(signature = stored, n_stored, NULL) AS n_users")
 
         audiences = materialize(audiences.selectExpr("id AS item_id", "vias", "minima"))
         before = materialize(self._with_prints(audiences.select("item_id")))
-        merge(audiences, self._path, _SCHEMA, _CARRIED, lowered)
+        merge(audiences, self._path, _SCHEMA, _carried(self.scheme), lowered)
         after = read_around(before, self._path, _SCHEMA).join(before, "item_id")
         return after.selectExpr("item_id", _STATUS, "signature").where("status IS NOT NULL")
 
@@ -110,12 +110,18 @@ def _audiences(matrix: RatingMatrix, scheme: MinHashScheme) -> DataFrame:
     return lists.withColumnRenamed("id", "item_id")
 
 
+def _carried(scheme: MinHashScheme) -> list[Column]:
+    """A stored signature is shuffled as the few users who hold its minima."""
+    return [F.expr("n_users AS n_stored"), scheme.holders("signature").alias("holders")]
+
+
 def _replace(audiences: DataFrame, path: str, scheme: MinHashScheme) -> None:
     """Upsert the signatures of whole audiences. One without a ``size`` deletes its item."""
 
     def replaced(rows: DataFrame) -> DataFrame:
-        signature = scheme.signature("vias", "minima", F.expr("IF(is_new, NULL, stored)"))
+        rows = rows.withColumn("vias", F.expr("IF(is_new, vias, holders)"))
+        signature = scheme.signature("vias", "minima")
         columns = {"n_users": F.coalesce("size", "n_stored"), "signature": signature}
         return rows.where("is_new IS NULL OR size IS NOT NULL").withColumns(columns)
 
-    merge(audiences.withColumn("is_new", F.lit(True)), path, _SCHEMA, _CARRIED, replaced)
+    merge(audiences.withColumn("is_new", F.lit(True)), path, _SCHEMA, _carried(scheme), replaced)

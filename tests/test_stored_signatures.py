@@ -25,3 +25,20 @@ def test_a_search_by_known_signatures_does_not_copy_them(spark, monkeypatch):
     monkeypatch.setattr(storage, "_store", lambda *to: stored.extend(to[0].columns) or store(*to))
     assert tuples(lsh.similar_items(matrix, signed=signed)) == [(1, 2, 0.9)]
     assert stored and "signature" not in stored
+
+
+def test_a_refresh_keeps_other_signatures_without_moving_them(spark, tmp_path, monkeypatch, capsys):
+    session, write = spark.newSession(), DataFrameWriter.parquet
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    index = SignatureIndex.build(session, str(tmp_path / "index"), matrix_of(session, CELLS))
+
+    def explain_and_write(writer, *path, **options):
+        writer._df.explain("formatted")
+        write(writer, *path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    after = matrix_of(session, CELLS[:-1])
+    index.refresh(after.cells, frame(session, [(3,)], "item_id bigint"))
+    moved = " ".join(re.findall(r"Exchange\nInput .*", capsys.readouterr().out))
+    assert "holders#" in moved and not re.search(r"\b(stored|signature)#", moved)
+    assert tuples(index.read()) == tuples(item_signatures(after))
