@@ -1,0 +1,12 @@
+"""A search reads the distinct profiles many times, so they are collapsed only once."""
+
+from corate.operators.profiles import DistinctProfiles
+from tests.support import matrix_of, tuples
+
+
+def test_reading_profiles_and_members_shuffles_nothing(spark, capsys):
+    profiles = DistinctProfiles(matrix_of(spark, [(1, 7, 1.0), (1, 8, 1.0), (2, 9, 1.0)]))
+    profiles.summary.explain()
+    profiles.members.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert tuples(profiles.members) == [(8, 7), (8, 8), (9, 9)]
