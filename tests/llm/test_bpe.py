@@ -5,13 +5,15 @@ import random
 import struct
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corate.llm import bpe
 from corate.llm.queries import bpe_round_trip, default_vocabulary
 from tests.llm.support import CLASHING, ODD_DOCS, documents, nulls_first, prose, table_rows
-from tests.support import tuples
+from tests.support import python_steps, tuples
 
 # Fragments at whose borders a careless split would change the tokens.
 FRAGMENTS = [
@@ -72,3 +74,20 @@ def test_tables_without_words(spark, rows):
     vocabulary = default_vocabulary()
     decoded = bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary)
     assert tuples(decoded) == [(doc_id, [], "") for doc_id, _ in rows]
+
+
+def test_a_round_trip_needs_one_python_worker_for_each_task(spark, sample_dir):
+    assert python_steps(bpe_round_trip(spark, sample_dir)) == ["ArrowEvalPython"]
+
+
+def test_repetitive_texts_are_filled_in_a_few_at_a_time(spark):
+    @F.arrow_udf("bigint")
+    def ids_in_batch(ids: pa.Array) -> pa.Array:
+        return pa.repeat(len(ids.flatten()), len(ids))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64k")
+    docs = documents(session, [(n, " the" * 5_000) for n in range(200)])
+    encoded = bpe.encode(docs, default_vocabulary())
+    sizes = tuples(encoded.select(F.size("ids"), ids_in_batch("ids")))
+    assert len(sizes) == 200 and set(sizes) <= {(5_000, 5_000), (5_000, 10_000)}

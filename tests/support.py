@@ -1,5 +1,6 @@
 """Helpers that the tests share."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -65,6 +66,12 @@ def in_background(tasks):
     pool.shutdown(cancel_futures=True)
 
 
+def python_steps(result):
+    """The operators after a plan's last join that each hold a Python worker while a task runs."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"\w+EvalPython|MapIn\w+", plan.partition("Join")[0])
+
+
 def written_lines(folder):
     """The lines of a written folder, its files taken in name order."""
     files = sorted(Path(folder).glob("part-*"))
