@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import CLASHING, ODD_DOCS, documents, nulls_first, prose
-from tests.support import frame, tuples
+from tests.support import frame, python_steps, tuples
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 FOOTER = "A footer that several documents share"
@@ -56,3 +56,9 @@ def test_removing_lines_keeps_the_columns_and_corrects_the_length(spark):
     expected = with_details([(0, "é0"), (1, "é1"), (2, f"é2\n{FOOTER}")])
     assert stripped.dtypes == docs.dtypes
     assert tuples(stripped) == [(*row, *CLASHING) for row in expected]
+
+
+def test_the_last_stage_starts_no_second_python_worker(spark):
+    tokens = corpus_pipeline.tokenize(spark, documents(spark, [(1, " the the")]), "unused")
+    assert python_steps(tokens) == ["ArrowEvalPython"]
+    assert tuples(tokens.drop("token_ids")) == [(1, 2, " the the")]
