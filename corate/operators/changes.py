@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from corate.functions.numeric import is_finite
 from corate.operators.cleaning import HAS_KEY
 from corate.operators.matrix import KEY
+from corate.operators.skew import Join, row_join
 
 
 def invalid_reason() -> Column:
@@ -41,7 +42,7 @@ def latest_per_key(states: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(cells: DataFrame, winners: DataFrame) -> DataFrame:
+def apply_changes(cells: DataFrame, winners: DataFrame, using: Join = row_join) -> DataFrame:
     """The cells after the ``winning_changes``: puts set or add a key, withdrawals remove it."""
     puts = winners.where("rating IS NOT NULL").select(*cells.columns)
-    return cells.join(winners, KEY, "left_anti").unionByName(puts)
+    return using(cells, winners, KEY, "left_anti").unionByName(puts)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from corate.functions.calendar import MICROS_PER_HOUR, micros_between, utc_day
 from corate.operators.changes import apply_changes, invalid_changes, invalid_reason, winning_changes
 from corate.operators.matrix import KEY
+from corate.operators.paged_rows import paged_join
+from corate.operators.skew import HotKeys, can_broadcast
 from corate.sources.csv_files import RATINGS, CsvFiles
-from corate.sources.partitioned import read_partitioned, upsert, write_partitioned
+from corate.sources.partitioned import read_around, read_partitioned, upsert, write_partitioned
 from corate.sources.sinks import append_batch, read_batches, watch_batches
 from corate.storage import Folder, materialize
 from corate.stores.ratings import REJECTED_CHANGES, STATES
@@ -82,8 +84,10 @@ class EditFollower(StreamingJob):
         super().__init__(cells.sparkSession, folder)
         self._ids = looked_up_by
         for name in looked_up_by:
-            if not Folder(self.spark, f"{folder}/start_by_{name}").exists():
-                write_partitioned(cells, f"{folder}/start_by_{name}", name)
+            path = f"{folder}/start_by_{name}"
+            if not Folder(self.spark, path).exists():
+                write_partitioned(cells, path, name, in_pages=True)
+            cells = read_partitioned(self.spark, path, _CELLS)
 
     @abstractmethod
     def refresh(self, edits: DataFrame) -> None:
@@ -98,9 +102,14 @@ class EditFollower(StreamingJob):
     def cells(self, matching: DataFrame | None = None) -> DataFrame:
         """The current (user_id, item_id, rating) rows, or those ``matching`` a column of ids."""
         name = self._ids[0] if matching is None else matching.columns[0]
-        start = read_partitioned(self.spark, f"{self.folder}/start_by_{name}", _CELLS, matching)
+        path = f"{self.folder}/start_by_{name}"
         edits = read_partitioned(self.spark, f"{self.folder}/edits_by_{name}", STATES, matching)
-        return apply_changes(start, edits)
+        if matching is None or can_broadcast(matching):
+            return apply_changes(read_partitioned(self.spark, path, _CELLS, matching), edits)
+        start = read_around(matching, path, _CELLS)
+        start = HotKeys(start, name).join(start, matching, [name], "left_semi", using=paged_join)
+        edits = materialize(edits.select(*KEY, "rating"))
+        return apply_changes(start.select(*KEY, "rating"), edits, using=paged_join)
 
     def _absorb(self, edits: DataFrame, _: int) -> None:
         for name in self._ids:

@@ -163,20 +163,27 @@ class ModelRefresh(EditFollower):
             if due[side].isEmpty():
                 break
             own, other = f"{side}_id", opposite(side)
-            ids, due[side] = due[side].distinct(), due[side].limit(0)
+            ids, due[side] = materialize(due[side].distinct()), due[side].limit(0)
             matrix = RatingMatrix(self.cells(ids))
-            ends = matrix.cells.select(own).union(matrix.cells.select(f"{other}_id")).distinct()
-            model = _overlaid(self.models.load(matching=ends), changed)
+            model = self._model_for(matrix.cells, changed)
             wanted = ids.selectExpr(f"'{side}' AS side", f"{own} AS id")
             solved = wanted.join(model.solve(matrix, side), _NODE, "left")
             changed = materialize(changed.join(wanted, _NODE, "left_anti").union(solved))
 
             gained = als.FactorModel(changed.dropna(), model.settings).of(side).select(own)
-            gained = gained.join(model.of(side), own, "left_anti")
-            partners = matrix.attach(matrix.cells, gained, side, "left_semi").select(f"{other}_id")
-            due[other] = materialize(due[other].union(partners))
+            gained = materialize(gained.join(model.of(side), own, "left_anti"))
+            partners = matrix.attach_in_pages(matrix.cells.select(*KEY), gained, side, "left_semi")
+            due[other] = materialize(due[other].union(partners.select(f"{other}_id")))
         self.models.upsert(changed)
 
+    def _model_for(self, cells: DataFrame, changed: DataFrame) -> als.FactorModel:
+        """At least the current vectors of the cells' ids. Picking out many would shuffle all."""
+        if not can_broadcast(cells):
+            return _overlaid(self.models.load(), changed)
+        ends = cells.select("user_id").union(cells.select("item_id")).distinct()
+        model = _overlaid(self.models.load(matching=ends), changed)
+        return als.FactorModel(materialize(model.vectors), model.settings)
+
     def result(self) -> DataFrame:
         return self.models.load().vectors
 
@@ -184,4 +191,4 @@ class ModelRefresh(EditFollower):
 def _overlaid(model: als.FactorModel, changed: DataFrame) -> als.FactorModel:
     """The model with the ``changed`` vectors, of which those without features are removed."""
     vectors = model.vectors.join(changed, _NODE, "left_anti").union(changed.dropna())
-    return als.FactorModel(materialize(vectors), model.settings)
+    return als.FactorModel(vectors, model.settings)
