@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 WORDS = 8
 
 
-def bitmap_agg(element: str, name: str = "bits") -> list[Column]:
-    """Aggregates: the bitmap of a group's elements."""
+def bitmap_agg(element: str, name: str = "bits", over: str = "") -> list[Column]:
+    """Aggregates: the bitmap of a group's elements, or with an ``over`` clause of a window's."""
     bit = f"(hash({element}) & {64 * WORDS - 1})"
     return [
-        F.expr(f"bit_or(IF({bit} >> 6 = {word}, shiftleft(1L, {bit}), 0L)) AS {name}_{word}")
+        F.expr(f"bit_or(IF({bit} >> 6 = {word}, shiftleft(1L, {bit}), 0L)) {over} AS {name}_{word}")
         for word in range(WORDS)
     ]
 

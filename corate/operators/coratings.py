@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corate.functions.bitmaps import bitmap_agg
 from corate.operators.matrix import RatingMatrix, Side, opposite
 from corate.operators.ordering import top_k
 from corate.operators.pages import Columns, distinct_pairs, reduce_in_parts
@@ -36,8 +37,28 @@ def with_tails(summary: DataFrame, matrix: RatingMatrix, side: Side, length: int
 
 def index_entries(summary: DataFrame, matrix: RatingMatrix, side: Side) -> DataFrame:
     """Store the entries of the profiles in ``summary`` with its columns and ``in_tail``."""
-    in_tail = " OR ".join(f"via <=> {name}" for name in summary.columns if "tail_via" in name)
-    indexed = matrix.attach(matrix.entries(side), summary, side)
+    return _stored_index(matrix.attach(matrix.entries(side), summary, side))
+
+
+def index_in_windows(matrix: RatingMatrix, side: Side, min_size: int, length: int) -> DataFrame:
+    """``index_entries`` with size, bitmap and tail, from one shuffle by id. No id may be hot."""
+    entries = matrix.entries(side)
+    over = """OVER (PARTITION BY id ORDER BY degree DESC, via DESC
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+    tail = [
+        F.expr(f"nth_value({name}, {place}) {over} AS tail_{name}_{place}")
+        for place in range(1, length + 1)
+        for name in ("via", "rating")
+        if name in entries.columns
+    ]
+    indexed = matrix.attach_in_pages(entries, matrix.degrees(side), opposite(side)).select(
+        *entries.columns, F.expr(f"count(*) {over} AS size"), *bitmap_agg("via", over=over), *tail
+    )
+    return _stored_index(indexed.where(f"size >= {min_size}"))
+
+
+def _stored_index(indexed: DataFrame) -> DataFrame:
+    in_tail = " OR ".join(f"via <=> {name}" for name in indexed.columns if "tail_via" in name)
     return materialize(indexed.selectExpr("*", f"{in_tail} AS in_tail"))
 
 
@@ -132,7 +153,7 @@ def shared_ratings(
 
     entries = matrix.entries(side).selectExpr("id", "via", "double(rating) AS rating")
     # ``end`` tells an entry (0) from a probe of a pair's first (1) or second (2) partner.
-    probes = _probes(pairs, entries).selectExpr(
+    probes = _probes(pairs, entries, in_pages=True).selectExpr(
         "id_large", "via", "rating_small", "id_small", "IF(size_a <= size_b, 1, 2)"
     )
     rows = entries.selectExpr("*", "id AS owner", "0 AS end").union(probes)
@@ -143,7 +164,7 @@ def shared_ratings(
     return shared.withColumns({end: F.col(end).cast(pairs.schema[end].dataType) for end in PAIR})
 
 
-def _probes(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+def _probes(pairs: DataFrame, entries: DataFrame, in_pages: bool = False) -> DataFrame:
     """Each pair with ``id_large``, and with every entry of ``id_small``."""
     oriented = pairs.selectExpr(
         "*",
@@ -151,4 +172,4 @@ def _probes(pairs: DataFrame, entries: DataFrame) -> DataFrame:
         "IF(size_a <= size_b, id_b, id_a) AS id_large",
     )
     sources = suffixed(entries, "small", keep=["via"])
-    return balanced_join(oriented, sources, ["id_small"], cluster_by=PAIR)
+    return balanced_join(oriented, sources, ["id_small"], cluster_by=PAIR, in_pages=in_pages)

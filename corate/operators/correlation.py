@@ -8,6 +8,7 @@ from corate.functions.pearson import pearson_weight
 from corate.functions.structure import computed_once
 from corate.operators.coratings import (
     index_entries,
+    index_in_windows,
     outside_tails,
     pair_up,
     probe_pairs,
@@ -82,12 +83,14 @@ class CorrelationIndex:
             .agg(F.expr("count(*) AS size"), *bitmap_agg("via"))
             .where(f"size >= {min_common}")
         )
-        if tails is None:
-            summary = with_tails(summary, matrix, side, min(max(min_common - 1, 1), _LONGEST_TAIL))
+        length = min(max(min_common - 1, 1), _LONGEST_TAIL)
+        if tails is not None:
+            self.entries = index_entries(summary.join(tails, "id"), matrix, side)
+        elif can_broadcast(matrix.cells) or matrix.hot(side):
+            self.entries = index_entries(with_tails(summary, matrix, side, length), matrix, side)
         else:
-            summary = summary.join(tails, "id")
-        self._tail_length = sum(name.startswith("tail_via") for name in summary.columns)
-        self.entries = index_entries(summary, matrix, side)
+            self.entries = index_in_windows(matrix, side, min_common, length)
+        self._tail_length = sum(name.startswith("tail_via") for name in self.entries.columns)
         # For each via, how many profiles hold it, how many outside their tail, and their sizes.
         self._holders = materialize(
             self.entries.groupBy("via").agg(

@@ -83,9 +83,9 @@ def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _pages(rows: pa.Table, types: dict[str, type]) -> pa.RecordBatch:
-    """A page for each part. Bytes of like significance are compressed together."""
+    """A page for each part, sorted by its first column. Like bytes are compressed together."""
     parts = rows["part"].to_numpy()
-    order = np.argsort(parts, kind="stable")
+    order = np.lexsort((rows[0].to_numpy(), parts))
     parts, counts = np.unique(parts, return_counts=True)
     planes = np.empty((len(types), 8, len(rows)), np.uint8)
     for own, (name, kind) in zip(planes, types.items()):

@@ -122,3 +122,11 @@ def test_all_pairs_are_found_from_the_entries_outside_tails(spark, monkeypatch):
     found = correlation.pearson_pairs(matrix_of(spark, CELLS), "user", min_common=3)
     assert tuples(found) == weights(combinations(USERS, 2), 3)
     assert joined == [(len(CELLS) - 2 * len(USERS), len(CELLS))]
+
+
+def test_listed_pairs_fetch_their_smaller_profiles_in_pages(strained, capsys):
+    pairs = list(combinations(USERS, 2))
+    listed = frame(strained, pairs, "a bigint, b bigint")
+    weighed = correlation.weigh_pairs(listed, matrix_of(strained, CELLS), "user")
+    assert shuffles_of("rating_small", weighed, capsys) == 0
+    assert tuples(weighed) == weights(pairs, 1)
